@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from modelward.functions.sql import named
 from modelward.functions.vectors import content_key
 from modelward.operators.cell_index import REACH, CellIndex, route, search_cells
-from modelward.operators.joins import lookup_join
+from modelward.operators.joins import lookup_join, stack
 from modelward.operators.ordering import top_rows
 from modelward.operators.search import rank_hits, ranked_lists, score_pairs, top_k
 from modelward.workspace import checkpoint
@@ -39,15 +39,27 @@ def entry_points(index: CellIndex) -> DataFrame:
     return checkpoint(central.select("doc_id", "embedding"))
 
 
+def adjacency(links: DataFrame, degree: int) -> DataFrame:
+    """The ``ids`` to which a walk can step from each ``doc_id``.
+
+    A document that is nobody's close neighbour could never be reached, so links are followed
+    backwards too. A hub offers ``degree`` such steps, to the documents that rank it highest.
+    """
+    incoming = top_rows(links, ["neighbour_id"], ["hit_rank", "doc_id"], degree, "_rank")
+    backwards = incoming.selectExpr("neighbour_id AS doc_id", "doc_id AS neighbour_id")
+    steps = stack(links, backwards).groupBy("doc_id").agg(*named(ids="collect_set(neighbour_id)"))
+    return checkpoint(steps)
+
+
 def walk_graph(
-    queries: DataFrame, docs: DataFrame, links: DataFrame, entries: DataFrame, beam: int
+    queries: DataFrame, docs: DataFrame, neighbours: DataFrame, entries: DataFrame, beam: int
 ) -> Iterator[DataFrame]:
     """Beam search for all queries at once; yields every pair scored so far after each hop.
 
-    Queries start at their best ``entries``. A hop scores the unvisited neighbours of each query's
-    ``beam`` best documents. ``rank_hits`` turns any of the yielded tables into results.
+    Queries start at their best ``entries``. A hop scores the unvisited ``neighbours`` (see
+    ``adjacency``) of each query's ``beam`` best documents. ``rank_hits`` turns any of the yielded
+    tables into results.
     """
-    neighbours = checkpoint(links.groupBy("doc_id").agg(*named(ids="collect_list(neighbour_id)")))
     visited = checkpoint(top_k(queries, entries, beam).drop("hit_rank"))
     while True:
         unvisited = (

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from modelward.functions.sql import named, quoted
 from modelward.functions.text import id_set, listed_ids, tokens
+from modelward.functions.vectors import EMBEDDING_WIDTH
+from modelward.operators.embeddings import usable_vectors
 from modelward.operators.joins import lookup_join, stack
 from modelward.operators.search import ranked_lists, score_pairs, standings, top_k
 from modelward.workspace import checkpoint
@@ -63,10 +65,14 @@ def exact_match(ranked: DataFrame, truth: DataFrame) -> DataFrame:
 
 
 def retrieval_report(
-    queries: DataFrame, docs: DataFrame, truth: DataFrame, k: int = 3
+    queries: DataFrame, docs: DataFrame, truth: DataFrame, k: int = 3, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
-    """Search exactly and grade: ``q_id, gt_ids, doc_ids, recall, is_exact`` for every question."""
-    ranked = ranked_lists(top_k(queries, docs, k)).drop("scores")
+    """Search exactly and grade: ``q_id, gt_ids, doc_ids, recall, is_exact``.
+
+    Every query and every judged question gets a row; unusable vectors find and match nothing.
+    """
+    hits = top_k(usable_vectors(queries, width=width), usable_vectors(docs, width=width), k)
+    ranked = ranked_lists(hits, queries).drop("scores")
     return grade_lists(align_judgements(ranked, truth.select("q_id", "gt_ids"), "full"))
 
 

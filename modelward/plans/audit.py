@@ -1,6 +1,7 @@
 """The two end-to-end runs: train, audit fairness, measure drift, grade retrieval, sum up latency."""
 
 import logging
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,21 @@ from modelward.plans.latency import latency_report
 from modelward.plans.retrieval import retrieval_report
 from modelward.plans.training import hold_out, write_fairness, write_metrics, write_predictions
 from modelward.sources.folders import folder_bytes
-from modelward.sources.schemas import MONITORED, PROTECTED
+from modelward.sources.schemas import FEATURES, LABEL, MONITORED, PROTECTED
 from modelward.sources.sinks import write_report
-from modelward.sources.tables import table_path
+from modelward.sources.tables import read_table
 from modelward.workspace import concurrently, output_folder
 
-INPUTS = (
-    "patients",
-    "patients_shifted",
-    "doc_vectors",
-    "query_vectors",
-    "qa_pairs",
-    "retrieval_timings",
-)
+__all__ = ["full_audit_run", "baseline_audit_run"]
+
+INPUTS = {
+    "patients": ("patient_id", *FEATURES, LABEL),
+    "patients_shifted": (*MONITORED, LABEL),
+    "doc_vectors": ("doc_id", "embedding"),
+    "query_vectors": ("q_id", "embedding"),
+    "qa_pairs": ("q_id", "gt_doc_ids"),
+    "retrieval_timings": ("batch_id", "n_queries", "elapsed_ms"),
+}
 HEADLINES = {
     "metrics": ("roc_auc", "f1", "brier", "n_train", "n_test"),
     "fairness": (
@@ -71,8 +74,8 @@ def baseline_audit_run(
 def _audit(
     spark: SparkSession, data_dir: str, folder: str, class_weight: str | None, binned_only: bool
 ) -> DataFrame:
-    for table in INPUTS:
-        table_path(spark, data_dir, table)
+    # Check every input first, so that a bad one leaves the previous run's artefacts whole.
+    concurrently(spark, *(partial(read_table, spark, data_dir, *needs) for needs in INPUTS.items()))
 
     def audit_classifier() -> None:
         holdout = hold_out(spark, data_dir, class_weight)

@@ -16,6 +16,15 @@ from modelward.sources.sinks import write_report, write_table
 from modelward.sources.tables import read_table
 from modelward.workspace import checkpoint, concurrently, output_folder, spread
 
+__all__ = [
+    "ingest_patient_csv",
+    "ingest_qa_csv",
+    "ingest_npy_vectors",
+    "file_manifest",
+    "verify_mirror_files",
+    "dataset_summary",
+]
+
 
 def ingest_patient_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

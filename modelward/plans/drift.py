@@ -22,6 +22,19 @@ from modelward.sources.tables import read_table
 from modelward.sources.versioned_table import VersionedTable
 from modelward.workspace import checkpoint, concurrently, output_folder
 
+__all__ = [
+    "drift_report",
+    "snapshot_feature_profile",
+    "drift_histograms",
+    "feature_psi_bands",
+    "approx_feature_drift",
+    "site_feature_drift",
+    "site_label_drift",
+    "score_drift",
+    "drift_classifier",
+    "retrain_on_drift",
+]
+
 BASELINE_WEEKS = 4
 
 

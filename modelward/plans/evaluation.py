@@ -21,6 +21,19 @@ from modelward.plans.inputs import graded_log, score_log
 from modelward.sources.sinks import write_table
 from modelward.workspace import checkpoint, output_folder
 
+__all__ = [
+    "logged_model_metrics",
+    "rolling_model_auc",
+    "roc_curve",
+    "best_f1_threshold",
+    "calibration_table",
+    "recalibrate_scores",
+    "model_agreement",
+    "top_risk_patients",
+    "approx_roc_auc",
+    "bootstrap_metric_errors",
+]
+
 BY_MODEL = ("model_name",)
 TRAILING_WEEKS = 4
 FOLLOW_UP_PLACES = 20

@@ -13,6 +13,16 @@ from modelward.sources.sinks import write_report
 from modelward.sources.tables import read_table
 from modelward.workspace import output_folder
 
+__all__ = [
+    "logged_fairness_report",
+    "cohort_label_rates",
+    "intersectional_rates",
+    "attribute_fairness_gaps",
+    "fairness_threshold_sweep",
+    "equal_opportunity_thresholds",
+    "site_scorecard",
+]
+
 BY_MODEL = ("model_name",)
 FLAG_GROUPS = {"smoker": BINARY_GROUPS, "sex": BINARY_GROUPS}
 TARGET_RECALL = 0.8

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelward.functions.sql import literal, named
 from modelward.operators.cell_index import CellIndex, build_index, route, search_cells
-from modelward.operators.graph_index import entry_points, neighbour_graph, walk_graph
+from modelward.operators.graph_index import adjacency, entry_points, neighbour_graph, walk_graph
 from modelward.operators.joins import side_by_side, stack
 from modelward.operators.judgements import align_judgements, grade_lists
 from modelward.operators.search import rank_hits, ranked_lists, top_k
@@ -17,6 +17,8 @@ from modelward.plans.retrieval import TOP_K
 from modelward.sources.sinks import write_report, write_table
 from modelward.workspace import checkpoint, concurrently, output_folder
 
+__all__ = ["index_cells", "approx_top_documents", "approx_neighbour_graph", "index_recall_tradeoff"]
+
 GRAPH_DEGREE = 5
 
 # The settings that the trade-off job compares, and the score gap within which documents tie.
@@ -72,7 +74,8 @@ def index_recall_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     queries, docs = checkpoint(question_vectors(spark, data_dir)), document_vectors(spark, data_dir)
     index = CellIndex(*map(checkpoint, build_index(docs)))
-    links, entries = checkpoint(neighbour_graph(index, WALK_DEGREE)), entry_points(index)
+    neighbours = adjacency(checkpoint(neighbour_graph(index, WALK_DEGREE)), WALK_DEGREE)
+    entries = entry_points(index)
     n_queries, n_docs, n_entries = queries.count(), index.members.count(), entries.count()
 
     exact, exact_seconds = _timed(lambda: checkpoint(top_k(queries, docs, TOP_K)))
@@ -82,7 +85,7 @@ def index_recall_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
         hits, searching = _timed(lambda: checkpoint(search_cells(routes, index, TOP_K)))
         n_scored = routes.selectExpr("coalesce(sum(n_candidates), 0)").head()[0]
         trials.append(("cells", f"reach={reach}", hits, n_scored, routing + searching))
-    walk, seconds = walk_graph(queries, docs, links, entries, WALK_BEAM), 0.0
+    walk, seconds = walk_graph(queries, docs, neighbours, entries, WALK_BEAM), 0.0
     for hops in range(1, WALK_HOPS + 1):
         visited, hopping = _timed(lambda: next(walk))
         seconds += hopping

@@ -10,6 +10,8 @@ from modelward.sources.sinks import write_report
 from modelward.sources.tables import read_table
 from modelward.workspace import output_folder
 
+__all__ = ["latency_report", "latency_by_run", "approx_latency_percentiles"]
+
 
 def latency_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report mean and 95th-percentile time per query over all batches, with the corpus's size.

@@ -13,6 +13,19 @@ from modelward.sources.sinks import write_csv, write_report
 from modelward.sources.tables import read_table
 from modelward.workspace import checkpoint, output_folder
 
+__all__ = [
+    "retrieval_report",
+    "embedding_profile",
+    "normalize_vectors",
+    "similarity_join",
+    "ground_truth_neighbours",
+    "question_context",
+    "judgement_audit",
+    "recall_curve",
+    "tie_aware_recall",
+    "judged_document_ranks",
+]
+
 # Documents fetched per question, listed in the ground truth and graded by the recall curve, and
 # the score from which a pair counts as similar.
 TOP_K = 3
@@ -29,7 +42,8 @@ def retrieval_report(
     Writes the ``ranked_lists`` and the overall scores, ``retrieval``, which every row repeats.
     """
     folder = output_folder(spark, output_dir, "retrieval_report")
-    graded = judgements.retrieval_report(*_search_inputs(spark, data_dir), TOP_K)
+    queries, docs = (read_table(spark, data_dir, name) for name in ("query_vectors", "doc_vectors"))
+    graded = judgements.retrieval_report(queries, docs, inputs.judgements(spark, data_dir), TOP_K)
     lists, overall = write_grades(graded, folder)
     scores = {name: F.lit(value).cast("double") for name, value in overall.head().asDict().items()}
     return lists.drop("n_true").withColumns(scores)

@@ -22,6 +22,14 @@ from modelward.sources.tables import read_table
 from modelward.sources.versioned_table import VersionedTable
 from modelward.workspace import output_folder
 
+__all__ = [
+    "score_with_saved_models",
+    "saved_model_audit",
+    "export_predictions_csv",
+    "prediction_fingerprints",
+    "merge_late_outcomes",
+]
+
 
 def score_with_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -18,6 +18,14 @@ from modelward.sources.sinks import write_table
 from modelward.sources.tables import read_table
 from modelward.workspace import concurrently, output_folder
 
+__all__ = [
+    "tfidf_weights",
+    "tfidf_retrieval",
+    "svd_spectrum",
+    "svd_text_embeddings",
+    "text_retrieval_report",
+]
+
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the terms of every document and question by TF-IDF."""

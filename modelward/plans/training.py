@@ -28,6 +28,21 @@ from modelward.sources.sinks import save_model, write_csv, write_report, write_t
 from modelward.sources.tables import read_table
 from modelward.workspace import checkpoint, concurrently, output_folder
 
+__all__ = [
+    "stratified_split",
+    "prepared_features",
+    "train_readmission_model",
+    "model_metrics_report",
+    "fairness_audit",
+    "final_model_parameters",
+    "class_weight_comparison",
+    "regularization_sweep",
+    "feature_ablation",
+    "cross_validation",
+    "site_models",
+    "model_decay_by_month",
+]
+
 MODEL_NAME = "readmission"
 N_FOLDS = 5
 C_EXPONENTS = (-6, -4, -2, 0, 2)

@@ -26,6 +26,8 @@ from modelward.sources.versioned_table import VersionedTable
 from modelward.streaming.feeds import Feed, monitor, read_stream
 from modelward.workspace import checkpoint, output_folder
 
+__all__ = ["stream_ingest_patient_files", "stream_score_patients", "stream_drift_monitor"]
+
 _BINNING = Binning(MONITORED, MEDIAN_FILLED)
 
 

@@ -11,6 +11,8 @@ from modelward.plans.retrieval import GROUND_TRUTH_K, TOP_K
 from modelward.streaming.feeds import Feed, first_arrivals, monitor, read_stream
 from modelward.workspace import output_folder
 
+__all__ = ["stream_query_retrieval", "stream_corpus_neighbours", "stream_latency_monitor"]
+
 
 def answer_queries(queries: DataFrame, docs: DataFrame, folder: str, k: int = TOP_K) -> Feed:
     """Append each arriving query's exact best ``k`` documents to ``query_hits``."""

@@ -21,6 +21,13 @@ from modelward.sources.tables import read_table
 from modelward.streaming.feeds import Feed, first_arrivals, monitor, read_stream
 from modelward.workspace import concurrently, output_folder
 
+__all__ = [
+    "stream_model_metrics",
+    "stream_fairness_monitor",
+    "stream_latest_risk",
+    "stream_outcome_matching",
+]
+
 WINDOW_DAYS = 7
 OUTCOME_DAYS = 60
 
