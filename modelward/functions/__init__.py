@@ -1 +1 @@
-"""Column expressions shared by the operators. Arguments are column names or SQL expressions."""
+"""Column expressions, whose arguments are column names or SQL, and helpers for Python tasks."""

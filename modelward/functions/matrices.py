@@ -25,6 +25,12 @@ def from_binary(column: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(data, dtype).reshape(len(rows), -1)
 
 
+def from_column(column: pa.Array) -> np.ndarray:
+    """The matrix held by a column of lists, or of float32 rows as bytes."""
+    is_list = pa.types.is_nested(column.type)
+    return from_lists(column) if is_list else from_binary(column, np.float32)
+
+
 def to_binary(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a binary column, which the JVM moves without reading elements."""
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)

@@ -41,4 +41,4 @@ def named(**expressions: str | Column) -> list[Column]:
 
 def constant(value: list | dict, data_type: DataType | str) -> Column:
     """A nested constant of any length, which the optimizer folds into a single literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

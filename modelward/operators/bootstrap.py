@@ -8,14 +8,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelward.functions.sql import named
-from modelward.operators.metrics import score_levels
-from modelward.operators.ordering import running_totals, sum_before
+from modelward.operators.metrics import area_under_levels, score_levels
+from modelward.operators.ordering import running_totals
 from modelward.operators.split import SEED
+from modelward.workspace import checkpoint
 
 SCORES_PER_BLOCK = 4096
 
@@ -48,19 +49,21 @@ def bootstrap_errors(
         .groupBy(*by, "block")
         .applyInArrow(resample_block, schema)
     )
-    in_score_order = Window.partitionBy(*by, "resample").orderBy("block")
-    pairs = "double(sum(positives)) * sum(negatives)"
-    resamples = (
-        blocks.withColumn("below", sum_before("negatives", in_score_order))
-        .groupBy(*by, "resample")
-        .agg(
-            *named(
-                n_positive="sum(positives)",
-                n_negative="sum(negatives)",
-                roc_auc=f"try_divide(sum(wins + double(positives) * below), {pairs})",
-                brier="sum(errors) / sum(positives + negatives)",
-            )
-        )
+    # Taken as one score each, blocks tie internally; the surplus wins correct for that.
+    resamples = area_under_levels(
+        checkpoint(blocks).withColumnRenamed("block", "y_score"),
+        [*by, "resample"],
+        surplus="wins - double(positives) * negatives / 2",
+        errors="errors",
+    ).select(
+        *by,
+        "resample",
+        *named(
+            n_positive="positives",
+            n_negative="negatives",
+            roc_auc="roc_auc + try_divide(surplus, double(positives) * negatives)",
+            brier="errors / (positives + negatives)",
+        ),
     )
     observed = ("n_positive", "n_negative", "roc_auc", "brier")
     return resamples.groupBy(*by).agg(
@@ -78,7 +81,8 @@ def _resample(levels: pa.Table, n_resamples: int, seed: int) -> dict[str, np.nda
     observed = np.concatenate([levels["positives"].to_numpy(), levels["negatives"].to_numpy()])
     start, total = levels["size_before"][0].as_py(), levels["size_total"][0].as_py()
     end = start + int(observed.sum())
-    draws = draws_below(end, total, n_resamples, seed) - draws_below(start, total, n_resamples, seed)
+    before, through = (draws_below(rank, total, n_resamples, seed) for rank in (start, end))
+    draws = through - before
 
     counts = np.tile(observed, (n_resamples + 1, 1))
     cells = np.flatnonzero(observed)

@@ -7,9 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from modelward.functions.matrices import blocks_of, from_binary, from_lists, to_lists
+from modelward.functions.matrices import blocks_of, from_column, from_lists, to_binary, to_lists
 from modelward.functions.similarity import PANEL_CELLS, Screen, norms
 from modelward.functions.sql import named
 from modelward.functions.vectors import content_key
@@ -18,17 +20,21 @@ from modelward.operators.ordering import top_rows, with_position
 from modelward.operators.search import PAIR_SCHEMA, best_pairs, rank_hits
 from modelward.operators.tiles import scan_corpus
 from modelward.operators.vector_sums import VECTOR_ROWS, sum_by_key, sum_vectors, vector_rows
-from modelward.workspace import block_bytes, checkpoint
+from modelward.workspace import block_bytes, checkpoint, spread
 
 REACH = 0.15
+MIN_CANDIDATES_PER_HIT = 100
 
-_MEMBER_SCHEMA = "doc_id bigint, embedding array<float>, cell_id int, distance double, was_in int"
+_CHECKPOINT_EVERY = 8
 
 logger = logging.getLogger(__name__)
 
 
 class CellIndex(NamedTuple):
-    """``cells``: cell_id, centre, radius, n_docs. ``members``: doc_id, embedding, cell_id, distance."""
+    """The two tables of an index.
+
+    ``cells``: cell_id, centre, radius, n_docs. ``members``: doc_id, embedding, cell_id, distance.
+    """
 
     cells: DataFrame
     members: DataFrame
@@ -41,35 +47,34 @@ def build_index(docs: DataFrame, unsettled_share: float = 0.045, max_iter: int =
     of the documents have a nearer centre than their own. Seeds are chosen by content, so the cells
     do not depend on row order, and identical vectors always share one.
     """
-    members = docs.selectExpr("doc_id", "embedding", "-1 AS cell_id")
-    members = _reassign(members, _seeds(docs))
-    centres = _means(members)
-    for _ in range(max_iter):
-        proposal = _reassign(members, centres)
-        unsettled = proposal.selectExpr("avg(int(cell_id != was_in))").collect()[0][0]
-        if unsettled is None or unsettled <= unsettled_share:
-            break
-        members, centres = proposal, _means(proposal)
-    else:
-        logger.warning("cells still unsettled after %d iterations", max_iter)
-
-    squares = "zip_with(embedding, centre, (x, c) -> (x - c) * (x - c))"
-    members = lookup_join(members, centres, ["cell_id"]).selectExpr(
-        "doc_id",
-        "embedding",
-        "cell_id",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
-    )
-    extents = members.groupBy("cell_id").agg(*named(radius="max(distance)", n_docs="count(*)"))
-    return CellIndex(centres.join(extents.hint("merge"), "cell_id"), members)
+    docs = docs.select("doc_id", "embedding")
+    members = proposal = _reassign(spread(docs).withColumn("cell_id", F.lit(-1)), _seeds(docs))
+    try:
+        centres = _means(members)
+        for iteration in range(1, max_iter + 1):
+            source = members if iteration % _CHECKPOINT_EVERY else checkpoint(members)
+            proposal = _reassign(source, centres)
+            if _share_moved(proposal) <= unsettled_share:
+                break
+            members.unpersist()
+            members, centres = proposal, _means(proposal)
+        else:
+            logger.warning("cells still unsettled after %d iterations", max_iter)
+        schema = "doc_id bigint, embedding array<float>, cell_id int, distance double"
+        placed = checkpoint(scan_corpus(centres, members, _measure, schema))
+    finally:
+        proposal.unpersist()
+        members.unpersist()
+    extents = placed.groupBy("cell_id").agg(*named(radius="max(distance)", n_docs="count(*)"))
+    return CellIndex(checkpoint(centres.join(extents.hint("merge"), "cell_id")), placed)
 
 
 def route(queries: DataFrame, index: CellIndex, k: int, reach: float = REACH) -> DataFrame:
     """Add the ``cells`` that each query should visit, and the ``n_candidates`` they hold.
 
-    A query visits its ``k`` best cells, and any other in which a document ``reach`` radii from the
-    centre could beat the best centre. So a query close to one cell visits few, and one close to
-    none visits many. A higher ``reach`` buys recall with time.
+    A query visits every cell in which a document ``reach`` radii from the centre could beat the
+    best centre, and up to ``k`` of its best cells if these are small. So a query close to one cell
+    visits few, and one close to none visits many. A higher ``reach`` buys recall with time.
     """
     schema = "q_id bigint, embedding array<float>, cells array<int>, n_candidates bigint"
     kernel = partial(_choose_cells, k=k, reach=reach)
@@ -100,11 +105,22 @@ def _seeds(docs: DataFrame) -> DataFrame:
 
 
 def _reassign(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Move every document to its nearest centre, noting the cell that it ``was_in``.
+
+    The result is cached with its lineage, so a lost executor's share is simply computed again.
+    Embeddings leave as bytes, which the later iterations move faster than arrays.
+    """
+
     def nearest_overall(candidates: DataFrame) -> DataFrame:
-        return top_rows(candidates, ["doc_id"], ["distance", "cell_id"], 1, "_rank").drop("_rank")
+        return top_rows(candidates, ["doc_id"], [F.desc("closeness"), "cell_id"], 1, "_rank")
 
-    docs = members.select("doc_id", "embedding", "cell_id")
-    return checkpoint(scan_corpus(centres, docs, _nearest, _MEMBER_SCHEMA, combine=nearest_overall))
+    schema = "doc_id bigint, embedding binary, cell_id int, was_in int, closeness double"
+    moved = scan_corpus(centres, members, _nearest, schema, combine=nearest_overall)
+    return moved.select("doc_id", "embedding", "cell_id", "was_in").persist()
+
+
+def _share_moved(members: DataFrame) -> float:
+    return members.selectExpr("avg(int(cell_id != was_in))").collect()[0][0] or 0.0
 
 
 def _nearest(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,25 +129,39 @@ def _nearest(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterato
     # The nearest centre c has the greatest x.c - c.c / 2, a dot product with one more element.
     targets = np.column_stack([-(norms(centres) ** 2) / 2, centres])
     for block in blocks:
-        vectors = from_lists(block["embedding"])
-        _, nearest, _ = Screen(np.insert(vectors, 0, 1, axis=1), targets).best(1)
+        vectors = from_column(block["embedding"])
+        _, nearest, closeness = Screen(np.insert(vectors, 0, 1, axis=1), targets).best(1)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
-                "embedding": block["embedding"],
+                "embedding": to_binary(vectors),
                 "cell_id": cells["cell_id"].take(nearest),
-                "distance": norms(vectors - centres[nearest]),
                 "was_in": block["cell_id"],
+                "closeness": closeness,
             }
         )
 
 
+def _measure(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    centres = from_lists(cells["centre"])
+    for block in blocks:
+        own = pc.index_in(block["cell_id"], cells["cell_id"])
+        vectors = from_column(block["embedding"])
+        measured = {
+            "doc_id": block["doc_id"],
+            "embedding": to_lists(vectors),
+            "cell_id": block["cell_id"],
+            "distance": norms(vectors - centres[own.fill_null(0).to_numpy()]),
+        }
+        yield pa.record_batch(measured).filter(own.is_valid())
+
+
 def _means(members: DataFrame) -> DataFrame:
     limit = block_bytes(members.sparkSession)
 
     def count_and_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, limit):
-            counted = np.insert(from_lists(block["embedding"]), 0, 1, axis=1)
+            counted = np.insert(from_column(block["embedding"]), 0, 1, axis=1)
             yield vector_rows(*sum_by_key(block["cell_id"].to_numpy(), counted))
 
     def divide(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
@@ -147,18 +177,21 @@ def _choose_cells(
 ) -> Iterator[pa.RecordBatch]:
     cells = cells.sort_by("cell_id")
     centres, radii = from_lists(cells["centre"]), cells["radius"].to_numpy()
-    step = PANEL_CELLS // len(cells) + 1
+    sizes, step = cells["n_docs"].to_numpy(), PANEL_CELLS // len(cells) + 1
     for queries in (block.slice(at, step) for block in blocks for at in range(0, len(block), step)):
         vectors = from_lists(queries["embedding"])
         scores = vectors @ centres.T
         visited = scores + reach * np.outer(norms(vectors), radii) > scores.max(axis=1)[:, None]
-        np.put_along_axis(visited, np.argsort(-scores, kind="stable")[:, :k], True, axis=1)
+        best = np.argsort(-scores, kind="stable")[:, :k]
+        still_short = sizes[best].cumsum(axis=1) - sizes[best] < MIN_CANDIDATES_PER_HIT * k
+        visited[still_short.nonzero()[0], best[still_short]] = True
+        _, chosen = visited.nonzero()
         offsets = np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32)
         yield pa.record_batch(
             {
                 "q_id": queries["q_id"],
                 "embedding": queries["embedding"],
-                "cells": pa.ListArray.from_arrays(offsets, cells["cell_id"].take(visited.nonzero()[1])),
-                "n_candidates": visited @ cells["n_docs"].to_numpy(),
+                "cells": pa.ListArray.from_arrays(offsets, cells["cell_id"].take(chosen)),
+                "n_candidates": visited @ sizes,
             }
         )

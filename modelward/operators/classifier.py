@@ -26,10 +26,10 @@ from modelward.operators.quantiles import profile_counts, value_counts
 from modelward.operators.scoring import (
     INTERCEPT,
     TERM_COLUMNS,
+    contributions,
     model_rows,
     prediction_table,
     score,
-    standardized,
 )
 from modelward.operators.split import SEED, TEST_SIZE, labelled, stratified_split
 from modelward.workspace import block_bytes, checkpoint
@@ -125,9 +125,10 @@ def fit_groups(
     """A separate model for each non-null group that has both labels, with its ``n_train``."""
     rows = labelled(df, label).where(f"{quoted(group)} IS NOT NULL").select(group, *features, label)
     scalers = checkpoint(fit_scaler(rows, features, [group]).drop("n_rows"))
-    lookup = model_rows(scalers.withColumn("coefficient", F.lit(0.0)), features, [group])
+    # Under coefficients of 1, a feature's contribution is its standardised value.
+    lookup = model_rows(scalers.withColumn("coefficient", F.lit(1.0)), features, [group])
     prepared = lookup_join(rows, checkpoint(lookup), [group], "left").select(
-        group, label, *named(**standardized(features))
+        group, label, *named(**contributions(features))
     )
     coefficients = group_coefficients(prepared, group, features, label, settings)
     unscaled = {"train_median": 0.0, "train_mean": 0.0, "train_scale": 1.0}

@@ -5,9 +5,9 @@ kept. A missing value falls in no bin, except that the features named in ``fill`
 median of their own side.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,15 @@ from modelward.functions.measures import (
     stability_index,
 )
 from modelward.functions.sql import finite, literal, literals, named, quoted
-from modelward.operators.joins import lookup_join, side_by_side
+from modelward.operators.joins import fits_broadcast, lookup_join, salted_join, side_by_side
 from modelward.operators.metrics import label_summary
-from modelward.operators.quantiles import melt, quantile, rank_values, value_counts
+from modelward.operators.quantiles import (
+    even_quantiles,
+    melt,
+    name_slots,
+    rank_values,
+    value_counts,
+)
 from modelward.workspace import checkpoint
 
 
@@ -49,76 +55,55 @@ class Binning:
         return [*self.by, "feature"]
 
     @property
-    def fractions(self) -> list[Fraction]:
-        return [Fraction(step, self.n_bins) for step in range(1, self.n_bins)]
+    def is_filled(self) -> str:
+        return f"feature IN ({literals(self.fill)})" if self.fill else "false"
+
+
+class Baseline(NamedTuple):
+    """A baseline's checkpointed ``edges``, and its ``bins``: the same rows with their counts."""
+
+    edges: DataFrame
+    bins: DataFrame
 
 
 def quantile_edges(base: DataFrame, binning: Binning) -> DataFrame:
     """Each feature's exact interior ``edges``, NULL if the baseline has no values for it."""
-    ranked = rank_values(value_counts(base, binning.cols, binning.by), binning.keys)
-    n_filled = None
-    if binning.fill:
-        n_filled = "n_filled"
-        filled = f"if(feature IN ({literals(binning.fill)}), n_missing, 0)"
-        ranked = ranked.withColumn(n_filled, F.expr(filled))
-    cuts = ", ".join(quantile(fraction, n_filled) for fraction in binning.fractions)
-    edges = f"if(max(n_values) > 0, array({cuts}), NULL)"
-    return ranked.groupBy(*binning.keys).agg(*named(edges=edges))
-
-
-def approximate_edges(base: DataFrame, binning: Binning, accuracy: int = 10000) -> DataFrame:
-    """``edges`` whose ranks are off by ``1 / accuracy`` at most, from one scan and no sort."""
-    fractions = f"array({literals(map(float, binning.fractions))})"
-    sketches = {
-        name: f"approx_percentile({finite(name)}, {fractions}, {accuracy})" for name in binning.cols
-    }
-    wide = base.groupBy(*binning.by).agg(*named(**sketches))
-    return wide.unpivot(list(binning.by), list(binning.cols), "feature", "edges")
+    return _exact_edges(_ranked(base, binning), binning)
 
 
-def histogram(
-    df: DataFrame,
-    edges: DataFrame,
-    binning: Binning,
-    per: Sequence[str] = (),
-    means: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """``n_rows`` and the array of bin ``counts`` per feature, group and ``per`` columns.
+def approximate_edges(base: DataFrame, binning: Binning, sketch_size: int = 16384) -> DataFrame:
+    """``edges`` from one scan and no sort, by a KLL sketch of each feature.
 
-    This is one aggregation of fixed size, so ``df`` may be a stream. Filling needs no median
-    either: it lies below an edge if most values do, and if exactly half do, the nearest value on
-    each side decides. ``means`` names columns to average along the way.
+    At the default size an edge's rank is off by less than 0.02% of the rows, 99 times in 100.
     """
-    means = means or {}
-    cells = melt(df, binning.cols, [*binning.by, *per, *means.values()])
-    if binning.by:
-        cells = lookup_join(cells, edges, binning.keys)
-    else:
-        cells = cells.join(F.broadcast(edges), "feature")
-
-    gaps = [f"value - (edges[{i}] - {literal(binning.tolerance)})" for i in range(binning.n_bins - 1)]
-    below = [f"count_if({gap} < 0)" for gap in gaps]
-    binned = "count(value)"
-    if binning.fill:
-        fills = f"feature IN ({literals(binning.fill)}) AND count(value) > 0"
-        n_filled = f"if({fills}, count(*) - count(value), 0)"
-        middles = (f"max(if({g} < 0, {g}, NULL)) + min(if({g} < 0, NULL, {g}))" for g in gaps)
-        below = [
-            f"{n} + if(if(2 * {n} = {binned}, {middle} < 0, 2 * {n} > {binned}), {n_filled}, 0)"
-            for n, middle in zip(below, middles)
-        ]
-        binned = f"{binned} + {n_filled}"
-    totals = cells.groupBy(*binning.keys, *per).agg(
-        *named(n_rows="count(*)", below=f"array(0L, {', '.join(below)}, {binned})"),
-        *named(**{name: f"avg({quoted(column)})" for name, column in means.items()}),
+    sketches = {
+        name: f"kll_sketch_agg_double({finite(name)}, {sketch_size:d})" for name in binning.cols
+    }
+    fractions = literals(step / binning.n_bins for step in range(1, binning.n_bins))
+    cuts = f"kll_sketch_get_quantile_double(sketch, array({fractions}))"
+    return (
+        base.groupBy(*binning.by)
+        .agg(*named(**sketches))
+        .unpivot(list(binning.by), list(binning.cols), "feature", "sketch")
+        .withColumn("edges", F.expr(f"if(kll_sketch_get_n_double(sketch) > 0, {cuts}, NULL)"))
+        .drop("sketch")
     )
-    counts = f"transform(sequence(1, {binning.n_bins}), i -> below[i] - below[i - 1])"
-    return totals.withColumn("counts", F.expr(counts)).drop("below")
 
 
-def as_side(histograms: DataFrame, side: str) -> DataFrame:
-    """Name the columns of ``histogram`` after their side, 'baseline' or 'current'."""
-    return histograms.withColumnsRenamed({"n_rows": f"n_{side}", "counts": f"{side}_counts"})
+def baseline_bins(base: DataFrame, binning: Binning, edges: DataFrame | None = None) -> Baseline:
+    """Cut the baseline at ``edges``, by default its exact quantiles, and count its rows per bin.
+
+    Exact quantiles need the baseline's value counts, and those also give its bin counts, so the
+    table is read only once.
+    """
+    if edges is None:
+        ranked = _ranked(base, binning)
+        edges = checkpoint(_exact_edges(ranked, binning))
+        tallies = _tally(ranked.select(*binning.by, "slot", "value", "n"), edges, binning, ())
+    else:
+        edges = checkpoint(edges)
+        tallies = bin_tallies(base, edges, binning)
+    return Baseline(edges, with_counts(edges, tallies, binning, "baseline"))
 
 
 def compare_bins(
@@ -130,13 +115,92 @@ def compare_bins(
 ) -> DataFrame:
     """``edges, n_baseline, baseline_counts, n_current, current_counts`` for each feature.
 
-    ``per`` splits the current rows, for example by week. A side without rows has NULL columns.
-    ``edges`` defaults to ``quantile_edges``.
+    A side without rows has a NULL size. ``per`` splits the current rows, for example by week,
+    and gives one row for each part that occurs.
     """
-    edges = checkpoint(quantile_edges(base, binning) if edges is None else edges)
-    before = as_side(histogram(base, edges, binning), "baseline")
-    after = as_side(histogram(current, edges, binning, per), "current")
-    return edges.join(before, binning.keys, "left").join(after, binning.keys, "left")
+    baseline = baseline_bins(base, binning, edges)
+    tallies = bin_tallies(current, baseline.edges, binning, per)
+    return with_counts(baseline.bins, tallies, binning, "current", per)
+
+
+def histogram(df: DataFrame, edges: DataFrame, binning: Binning) -> DataFrame:
+    """The count ``n`` and the ``share`` of all rows in every ``bin``, empty ones included."""
+    bins = baseline_bins(df, binning, edges.where("edges IS NOT NULL")).bins
+    rows = bins.selectExpr("*", "posexplode(baseline_counts) AS (bin, n)")
+    return rows.select(*binning.keys, "bin", "n", *named(share="n / n_baseline"))
+
+
+def bin_tallies(
+    df: DataFrame, edges: DataFrame, binning: Binning, per: Sequence[str] = ()
+) -> DataFrame:
+    """The count ``n`` and the ``low`` and ``high`` value per ``bin``, NULL for missing values.
+
+    This is one aggregation with a few rows per feature and group, so ``df`` may be a stream.
+    """
+    cells = melt(df, binning.cols, [*binning.by, *per])
+    return _tally(cells.selectExpr("*", "1 AS n"), edges, binning, per)
+
+
+def with_counts(
+    edges: DataFrame, tallies: DataFrame, binning: Binning, side: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """Add a side's row count ``n_<side>`` and its array of bin counts ``<side>_counts`` to edges.
+
+    Filling needs only the median's bin, and the tallies tell that: either one bin holds both middle
+    values, or these are the highest of one bin and the lowest of the next.
+    """
+    keys = [*binning.keys, *per]
+    present, group = "sum(if(bin IS NULL, 0, n))", f"PARTITION BY {', '.join(map(quoted, keys))}"
+    past_middle = f"2 * {present} OVER ({group} ORDER BY bin) - {present} OVER ({group})"
+    gathered = (
+        tallies.selectExpr("*", f"{past_middle} AS past")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                **{f"n_{side}": "sum(n)"},
+                _sizes="map_from_entries(collect_list((coalesce(bin, -1), n)))",
+                _middle="(min(if(past >= 0, high, NULL)) + min(if(past > 0, low, NULL))) / 2",
+            )
+        )
+    )
+    is_middle = f"b = size(filter(edges, e -> _middle >= e - {literal(binning.tolerance)}))"
+    filled = f"if({binning.is_filled} AND _middle IS NOT NULL AND {is_middle}, _sizes[-1], 0)"
+    count = f"coalesce(_sizes[b], 0) + coalesce({filled}, 0)"
+    counts = f"transform(sequence(0, {binning.n_bins - 1}), b -> {count}) AS {side}_counts"
+    if not per:
+        joined = edges.join(gathered, binning.keys, "left")
+    elif binning.by:
+        joined = lookup_join(gathered, checkpoint(edges), binning.keys)
+    else:
+        joined = gathered.join(F.broadcast(edges), "feature")
+    return joined.selectExpr("*", counts).drop("_sizes", "_middle")
+
+
+def _ranked(base: DataFrame, binning: Binning) -> DataFrame:
+    return rank_values(value_counts(base, binning.cols, binning.by), binning.keys)
+
+
+def _exact_edges(ranked: DataFrame, binning: Binning) -> DataFrame:
+    n_filled = f"if({binning.is_filled}, n_missing, 0)"
+    cuts = even_quantiles(ranked, binning.keys, binning.n_bins, n_filled)
+    return cuts.withColumnRenamed("quantiles", "edges")
+
+
+def _tally(cells: DataFrame, edges: DataFrame, binning: Binning, per: Sequence[str]) -> DataFrame:
+    slot = f"int(array_position(array({literals(binning.cols)}), feature) - 1) AS slot"
+    edges = edges.selectExpr(*map(quoted, binning.by), slot, "edges")
+    # Without groups there is one row of edges per column, whatever the size of the data.
+    if not binning.by or fits_broadcast(edges):
+        cells = cells.join(F.broadcast(edges), [*binning.by, "slot"])
+    else:
+        counts = cells.groupBy(*binning.by, *per, "slot", "value").agg(*named(n="sum(n)"))
+        cells = salted_join(counts, edges, [*binning.by, "slot"], key_source=cells)
+    lowered = (f"edges[{at}] - {literal(binning.tolerance)}" for at in range(binning.n_bins - 1))
+    passed = " + ".join(f"int(value >= {edge})" for edge in lowered)
+    tallies = cells.groupBy(*binning.by, *per, "slot", *named(bin=passed)).agg(
+        *named(n="sum(n)", low="min(value)", high="max(value)")
+    )
+    return name_slots(tallies, binning.cols)
 
 
 def with_psi(bins: DataFrame, eps: float = SHARE_FLOOR, binned_only: bool = False) -> DataFrame:

@@ -9,7 +9,9 @@ from modelward.functions.vectors import EMBEDDING_WIDTH, all_finite, norm
 UNIT_TOLERANCE = 0.001
 
 
-def usable_vectors(df: DataFrame, col: str = "embedding", width: int = EMBEDDING_WIDTH) -> DataFrame:
+def usable_vectors(
+    df: DataFrame, col: str = "embedding", width: int = EMBEDDING_WIDTH
+) -> DataFrame:
     """The rows whose embedding is exactly ``width`` finite numbers."""
     return df.where(f"array_size({quoted(col)}) = {width:d}").where(all_finite(quoted(col)))
 

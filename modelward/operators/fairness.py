@@ -16,6 +16,7 @@ from modelward.operators.scoring import apply_threshold
 
 Groups = Sequence[int] | Sequence[str]
 BINARY_GROUPS = (0, 1)
+GAPS = ("demographic_parity_diff", "equal_opportunity_diff")
 
 # What is counted in each group: all rows, those predicted 1, those labelled 1, and those with both.
 _CELLS = {

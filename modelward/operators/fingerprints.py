@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from modelward.functions.sql import named, quoted
+from modelward.operators.scoring import TERM_COLUMNS
 
 # Fifteen hex digits always fit a bigint; four such slices keep 240 bits of each row's digest.
 _SLICE_DIGITS = 15
@@ -35,3 +36,8 @@ def fingerprint(
         .groupBy(*by)
         .agg(*named(n_rows="count(*)", sha256=f"sha2(concat_ws(':', count(*), {sums}), 256)"))
     )
+
+
+def model_digest(params: DataFrame) -> DataFrame:
+    """The ``fingerprint`` that identifies a model: that of its terms, to eight decimals."""
+    return fingerprint(params, TERM_COLUMNS, decimals=8)

@@ -29,7 +29,8 @@ def neighbour_graph(index: CellIndex, k: int = 5, reach: float = REACH) -> DataF
     return (
         lookup_join(members.select("doc_id", "key"), lists, ["key"])
         .selectExpr("doc_id", f"posexplode({others}) AS (place, hit)")
-        .select("doc_id", *named(hit_rank="place + 1", neighbour_id="hit.doc_ids", score="hit.scores"))
+        .selectExpr("doc_id", "place + 1 AS hit_rank", "hit.doc_ids AS neighbour_id", "hit.scores")
+        .withColumnRenamed("scores", "score")
     )
 
 

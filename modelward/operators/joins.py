@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from modelward.functions.sql import literals, named, quoted
 from modelward.workspace import broadcast_bytes
 
-HOT_KEY_SHARE = 0.001
+MAX_HOT_KEYS = 1000
 MAX_LANES = 2048
 
 
@@ -36,15 +36,26 @@ def table_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes(df))).collect()[0][0] or 0
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether a table is within the broadcast limit."""
+    return table_bytes(df) <= broadcast_bytes(df.sparkSession)
+
+
 def key_hash(on: Sequence[str]) -> str:
     """SQL for one number that stands for a join key of any columns, NULL included."""
     return f"xxhash64({', '.join(map(quoted, on))})"
 
 
+def content_hash(df: DataFrame) -> str:
+    """SQL for a hash of each row's scalar columns, by which rows are dealt out repeatably."""
+    return key_hash([f.name for f in df.schema if isinstance(f.dataType, T.AtomicType)])
+
+
 def hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of at most 1,000 keys, among them all that hold over a thousandth of the rows."""
+    """Hashes of at most ``MAX_HOT_KEYS`` keys, among them all that would overload their task."""
+    share = 1 / min(4 * lane_count(df.sparkSession), MAX_HOT_KEYS)
     hashes = df.selectExpr(f"{key_hash(on)} AS key")
-    return sorted(hashes.freqItems(["key"], HOT_KEY_SHARE).collect()[0][0])
+    return sorted(hashes.freqItems(["key"], share).collect()[0][0])
 
 
 def lane_count(spark: SparkSession) -> int:
@@ -67,7 +78,7 @@ def salt(
     """
     width = f"if({key_hash(on)} IN ({literals(hot)}), {lanes}, 1)" if hot else "1"
     return (
-        facts.withColumn(lane, F.expr(f"int(pmod({key_hash(facts.columns)}, {width}))")),
+        facts.withColumn(lane, F.expr(f"int(pmod({content_hash(facts)}, {width}))")),
         partners.withColumn(lane, F.expr(f"explode(sequence(0, {width} - 1))")),
     )
 
@@ -81,16 +92,28 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts, whose keys may be badly skewed, to a table with one row per key.
 
-    The lookup is measured, so it should be a scan or a checkpoint. It is broadcast if it is small.
-    Otherwise both sides are shuffled and the facts' hot keys are salted. Those keys are looked for
-    in ``key_source`` if given: a table with much the same keys that is cheaper to read than the
-    facts. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    The lookup is measured, so it should be a scan or a checkpoint. It is broadcast if it is small,
+    and else this is a ``salted_join``. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, how, key_source)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join in which the facts' hot keys are split over many tasks.
+
+    Those keys are looked for in ``key_source`` if given: a table with much the same keys that is
+    cheaper to read than the facts.
     """
-    spark, on = facts.sparkSession, list(on)
-    if table_bytes(lookup) <= broadcast_bytes(spark):
-        return facts.join(F.broadcast(lookup), on, how)
     hot = hot_keys(facts if key_source is None else key_source, on)
-    facts, lookup = salt(facts, lookup, on, hot, lane_count(spark), "_lane")
+    facts, lookup = salt(facts, lookup, on, hot, lane_count(facts.sparkSession), "_lane")
     return facts.join(lookup.hint("merge"), [*on, "_lane"], how).drop("_lane")
 
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from modelward.functions.measures import THRESHOLD, f1
 from modelward.functions.sql import literal, named, quoted
-from modelward.operators.fingerprints import fingerprint
+from modelward.operators.fingerprints import model_digest
 from modelward.operators.joins import side_by_side
 from modelward.operators.ordering import RANGE, in_ranges, running_totals, sum_before
-from modelward.operators.scoring import TERM_COLUMNS
 
 CONFUSION_COUNTS = {
     "tn": "count_if(y_true = 0 AND y_pred = 0)",
@@ -137,7 +136,7 @@ def classification_report(predictions: DataFrame, rows: DataFrame, params: DataF
     return side_by_side(
         classification_metrics(predictions),
         rows.selectExpr("count(*) AS n_split"),
-        fingerprint(params, TERM_COLUMNS, decimals=8).select("sha256"),
+        model_digest(params).select("sha256"),
     ).selectExpr(
         "roc_auc",
         "f1",

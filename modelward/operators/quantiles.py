@@ -13,23 +13,34 @@ from pyspark.sql import functions as F
 from modelward.functions.sql import finite, literals, named, quoted
 from modelward.operators.ordering import running_totals
 
+HALF = Fraction(1, 2)
+
 
 def melt(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``feature, value`` row per input row and column; a non-finite value becomes NULL."""
-    cells = ", ".join(f"{literals([name])}, {finite(name)}" for name in cols)
-    return df.selectExpr(*map(quoted, keep), f"stack({len(cols)}, {cells}) AS (feature, value)")
+    """One ``slot, value`` row per input row and column; a non-finite value becomes NULL.
+
+    ``slot`` is the column's position in ``cols``, which is much cheaper to group by than its name.
+    """
+    kept, cells = list(map(quoted, keep)), ", ".join(f"double({quoted(name)})" for name in cols)
+    raw = df.selectExpr(*kept, f"posexplode(array({cells})) AS (slot, value)")
+    return raw.selectExpr(*kept, "slot", f"{finite('value')} AS value")
+
+
+def name_slots(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add the name of each ``slot`` as ``feature``."""
+    return df.withColumn("feature", F.expr(f"array({literals(cols)})[slot]"))
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often (``n``) each ``feature`` takes each ``value``; NULL counts the missing ones.
 
-    Without ``by`` every feature is listed, even for an empty table.
+    Without ``by`` every feature is listed, even for an empty table, by a NULL that occurs 0 times.
     """
-    cells = melt(df, cols, by).withColumn("n", F.lit(1))
+    counts = melt(df, cols, by).groupBy(*by, "slot", "value").agg(*named(n="count(*)"))
     if not by:
-        listed = f"explode(array({literals(cols)}))", "double(NULL)", "0"
-        cells = cells.union(df.sparkSession.range(0, 1, 1, 1).selectExpr(*listed))
-    return cells.groupBy(*by, "feature", "value").agg(*named(n="sum(n)"))
+        slots = df.sparkSession.range(0, len(cols), 1, 1)
+        counts = counts.union(slots.selectExpr("int(id)", "double(NULL)", "0L"))
+    return name_slots(counts, cols)
 
 
 def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -53,29 +64,54 @@ def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def quantile(fraction: Fraction, n_filled: str | None = None) -> str:
-    """SQL aggregate over ``rank_values`` for a linearly interpolated quantile.
+def quantile(fraction: Fraction) -> str:
+    """SQL aggregate over ``rank_values`` for one linearly interpolated quantile."""
+    step, n_steps = fraction.as_integer_ratio()
+    low, high = (_value_at(position) for position in _neighbours(step, n_steps, "n_values"))
+    return _interpolated(low, high, step, n_steps, "max(n_values)")
+
+
+def even_quantiles(
+    ranked: DataFrame, by: Sequence[str], n_steps: int, n_filled: str = "0"
+) -> DataFrame:
+    """The ``quantiles`` that cut each group of ``rank_values`` into ``n_steps`` equal parts.
 
-    ``n_filled`` names a number of further values that all equal the median. They would sit in the
+    ``n_filled`` is a number of further values that all equal the median. They would sit in the
     middle of the sorted list, so filling gaps with the median needs no second sort.
     """
+    filled = ranked.selectExpr(
+        "*",
+        f"n_values + {n_filled} AS n_all",
+        f"reached + if(reached > n_values div 2, {n_filled}, 0) AS reached_all",
+    )
+    lows, highs = (
+        ", ".join(_value_at(position, "reached_all") for position in side)
+        for side in zip(*(_neighbours(step, n_steps, "n_all") for step in range(1, n_steps)))
+    )
+    picked = filled.groupBy(*by, "n_values", "n_all").agg(
+        *named(lows=f"array({lows})", highs=f"array({highs})", median=quantile(HALF))
+    )
+    low, high = (
+        f"if({at} - n_values div 2 BETWEEN 0 AND n_all - n_values - 1, median, {side}[step - 1])"
+        for at, side in zip(_neighbours("step", n_steps, "n_all"), ("lows", "highs"))
+    )
+    cut = _interpolated(low, high, "step", n_steps, "n_all")
+    cuts = f"if(n_values > 0, transform(sequence(1, {n_steps - 1}), step -> {cut}), NULL)"
+    return picked.selectExpr(*map(quoted, by), f"{cuts} AS quantiles")
+
+
+def _neighbours(step: int | str, n_steps: int, size: str) -> tuple[str, str]:
+    """The sorted positions at or on either side of a quantile, in exact integer arithmetic."""
+    scaled = f"{step} * ({size} - 1)"
+    return f"({scaled}) div {n_steps}", f"({scaled} + {n_steps - 1}) div {n_steps}"
 
-    def value_at(position: str) -> str:
-        if n_filled is None:
-            return f"min(if(reached > {position}, value, NULL))"
-        past_middle = f"{position} - n_values div 2"
-        unfilled = f"{position} - if({past_middle} < 0, 0, {n_filled})"
-        is_filled = f"{past_middle} >= 0 AND {past_middle} < {n_filled}"
-        return f"if(any({is_filled}), {MEDIAN}, min(if(reached > {unfilled}, value, NULL)))"
 
-    steps, whole = fraction.as_integer_ratio()
-    scaled = f"{steps} * (n_values + {n_filled or 0} - 1)"
-    low = value_at(f"({scaled}) div {whole}")
-    high = value_at(f"({scaled} + {whole - 1}) div {whole}")
-    return f"({low} + max(({scaled}) % {whole}) / {whole} * ({high} - {low}))"
+def _value_at(position: str, reached: str = "reached") -> str:
+    return f"min(if({reached} > {position}, value, NULL))"
 
 
-MEDIAN = quantile(Fraction(1, 2))
+def _interpolated(low: str, high: str, step: int | str, n_steps: int, size: str) -> str:
+    return f"{low} + {step} * ({size} - 1) % {n_steps} / {n_steps} * ({high} - {low})"
 
 
 def profile_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -90,7 +126,7 @@ def profile_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *named(
                 n_rows="sum(n)",
                 n_missing="max(n_missing)",
-                median_value=MEDIAN,
+                median_value=quantile(HALF),
                 mean_value=f"if({constant}, min(value), max(mean))",
                 deviation=f"if({constant}, 0D, sqrt({variance}))",
                 min_value="min(value)",

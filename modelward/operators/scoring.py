@@ -1,20 +1,22 @@
 """Scoring with parameter tables, which hold ``TERM_COLUMNS``: one row per model and term."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from modelward.functions.measures import THRESHOLD, sigmoid
-from modelward.functions.sql import constant, finite, literal, literals, named, quoted
-from modelward.operators.joins import key_hash, lane_count, lookup_join
+from modelward.functions.sql import constant, finite, literal, named, quoted
+from modelward.operators.joins import content_hash, lane_count, lookup_join
 from modelward.operators.preparation import SCALER_COLUMNS
 from modelward.workspace import checkpoint
 
 INTERCEPT = "intercept"
 TERM_COLUMNS = (*SCALER_COLUMNS, "coefficient")
-MAX_INLINED_MODELS = 256
+MAX_INLINED_TERMS = 4096
 
 
 def score(
@@ -26,20 +28,20 @@ def score(
     training median, a feature that a model lacks plays no part, and a model that holds a
     non-finite number is skipped. ``df`` may be a stream.
 
-    A few models become a constant of the plan, so scoring is a shuffle-free projection. More than
-    ``MAX_INLINED_MODELS`` are copied to lanes over which the rows are dealt.
+    A few models become a constant of the plan, so scoring is a shuffle-free projection. Beyond
+    ``MAX_INLINED_TERMS`` they are copied to lanes over which the rows are dealt.
     """
-    models = model_rows(params, features, by)
-    few = models.take(MAX_INLINED_MODELS + 1)
-    if len(few) <= MAX_INLINED_MODELS:
-        inlined = constant([model.asDict() for model in few], ArrayType(models.schema))
-        paired = df.select("*", F.inline(inlined))
+    terms = params.select(*by, *TERM_COLUMNS).take(MAX_INLINED_TERMS + 1)
+    if len(terms) <= MAX_INLINED_TERMS:
+        numbers = [StructField(name, DoubleType()) for name in _model_columns(features)]
+        layout = ArrayType(StructType([*(params.schema[name] for name in by), *numbers]))
+        paired = df.select("*", F.inline(constant(_model_records(terms, features, by), layout)))
     else:
-        lanes = lane_count(df.sparkSession)
-        dealt = df.withColumn("_lane", F.expr(f"int(pmod({key_hash(df.columns)}, {lanes}))"))
+        lanes, models = lane_count(df.sparkSession), model_rows(params, features, by)
+        dealt = df.withColumn("_lane", F.expr(f"int(pmod({content_hash(df)}, {lanes}))"))
         copies = models.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
         paired = dealt.join(copies.hint("merge"), "_lane").drop("_lane")
-    return paired.withColumn("y_score", _probability(features)).drop("_model")
+    return _with_probability(paired, features)
 
 
 def score_by_group(
@@ -51,35 +53,55 @@ def score_by_group(
 ) -> DataFrame:
     """Add the ``y_score`` and ``keep`` columns of each row's own model; NULL if it has none."""
     models = checkpoint(model_rows(params, features, [*on, *keep]))
-    paired = lookup_join(df, models, on, "left")
-    return paired.withColumn("y_score", _probability(features)).drop("_model")
+    return _with_probability(lookup_join(df, models, on, "left"), features)
 
 
 def model_rows(params: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per model, whose array ``_model`` holds four numbers per feature and intercept."""
-    terms = literals([*features, INTERCEPT])
-    numbers = "array(train_median, train_mean, if(train_scale = 0, 1D, train_scale), coefficient)"
+    """One row per sound model, with its bias and each feature's fill, mean and weight."""
+
+    def of_term(term: str, value: str) -> str:
+        return f"coalesce(max(if(term = {literal(term)}, {value}, NULL)), 0D)"
+
+    per_feature = "train_median", "train_mean", "coefficient / if(train_scale = 0, 1D, train_scale)"
+    numbers = [of_term(name, value) for name in features for value in per_feature]
+    columns = dict(zip(_model_columns(features), [*numbers, of_term(INTERCEPT, "coefficient")]))
     sound = " AND ".join(f"{finite(name)} IS NOT NULL" for name in TERM_COLUMNS[1:])
-    gathered = named(
-        _terms=f"map_from_entries(collect_list(if(term IN ({terms}), (term, {numbers}), NULL)))",
-        _sound=f"every({sound})",
-    )
-    in_order = f"transform(array({terms}), t -> coalesce(_terms[t], array(0D, 0D, 1D, 0D)))"
-    models = params.groupBy(*by).agg(*gathered).where("_sound")
-    return models.select(*by, *named(_model=f"flatten({in_order})"))
+    models = params.groupBy(*by).agg(*named(**columns, _sound=f"every({sound})"))
+    return models.where("_sound").drop("_sound")
 
 
-def standardized(features: Sequence[str]) -> dict[str, str]:
-    """SQL for each feature as filled and scaled by the ``_model`` array on its row."""
+def contributions(features: Sequence[str]) -> dict[str, str]:
+    """SQL for each feature's part of the log-odds, under the ``model_rows`` columns of its row."""
     return {
-        name: f"(coalesce({finite(name)}, _model[{at}]) - _model[{at + 1}]) / _model[{at + 2}]"
-        for name, at in zip(features, range(0, 4 * len(features), 4))
+        name: f"(coalesce({finite(name)}, _fill_{at}) - _mean_{at}) * _weight_{at}"
+        for at, name in enumerate(features)
     }
 
 
-def _probability(features: Sequence[str]) -> Column:
-    inputs = [*standardized(features).values(), "1"]
-    return sigmoid(" + ".join(f"_model[{4 * i + 3}] * ({x})" for i, x in enumerate(inputs)))
+def _model_columns(features: Sequence[str]) -> list[str]:
+    parts = "fill", "mean", "weight"
+    return [*(f"_{part}_{at}" for at in range(len(features)) for part in parts), "_bias"]
+
+
+def _model_records(terms: Sequence[Row], features: Sequence[str], by: Sequence[str]) -> list[dict]:
+    """``model_rows`` for terms that have been collected."""
+    models = defaultdict(dict)
+    for *key, term, median, mean, scale, coefficient in terms:
+        is_sound = all(map(math.isfinite, (median, mean, scale, coefficient)))
+        weight = coefficient / scale if scale and term != INTERCEPT else coefficient
+        models[tuple(key)][term] = (median, mean, weight) if is_sound else None
+    names, absent = [*by, *_model_columns(features)], (0.0, 0.0, 0.0)
+    records = []
+    for key, model in models.items():
+        if all(model.values()):
+            numbers = [number for name in features for number in model.get(name, absent)]
+            records.append(dict(zip(names, [*key, *numbers, model.get(INTERCEPT, absent)[2]])))
+    return records
+
+
+def _with_probability(paired: DataFrame, features: Sequence[str]) -> DataFrame:
+    log_odds = " + ".join([*contributions(features).values(), "_bias"])
+    return paired.withColumn("y_score", sigmoid(log_odds)).drop(*_model_columns(features))
 
 
 def apply_threshold(
@@ -91,6 +113,6 @@ def apply_threshold(
 
 
 def prediction_table(scored: DataFrame, id_col: str, label: str = "y_true") -> DataFrame:
-    """The id with ``y_true``, ``y_score`` and ``y_pred``. Rows are put in order only when written."""
+    """The id with ``y_true``, ``y_score`` and ``y_pred``. Only the writer puts them in order."""
     columns = quoted(id_col), f"{quoted(label)} AS y_true", "y_score", "y_pred"
     return apply_threshold(scored).selectExpr(*columns)

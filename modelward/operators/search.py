@@ -1,4 +1,4 @@
-"""Exact search by dot product. Queries hold ``q_id, embedding`` and documents ``doc_id, embedding``.
+"""Exact search of documents (``doc_id, embedding``) for queries (``q_id, embedding``).
 
 All embeddings must be finite and equally wide; see ``usable_vectors``. Scores are in double
 precision, and equal scores rank by ascending ``doc_id``.
@@ -48,7 +48,8 @@ def ranked_lists(hits: DataFrame, queries: DataFrame | None = None) -> DataFrame
     """``q_id, doc_ids, scores``, best first. Any ``queries`` without hits get empty lists."""
     rows = hits if queries is None else stack(hits, queries.select("q_id"))
     in_order = "sort_array(collect_list(if(doc_id IS NULL, NULL, (hit_rank, doc_id, score))))"
-    return rows.groupBy("q_id").agg(*named(doc_ids=f"{in_order}.doc_id", scores=f"{in_order}.score"))
+    lists = named(doc_ids=f"{in_order}.doc_id", scores=f"{in_order}.score")
+    return rows.groupBy("q_id").agg(*lists)
 
 
 def neighbour_table(queries: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame:
@@ -104,20 +105,25 @@ def best_pairs(
     vectors = scaled(from_lists(queries["embedding"]))
     best = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
     for block in blocks:
-        ids, docs = block["doc_id"].to_numpy(), from_lists(block["embedding"])
-        # Of a group of identical documents only the k lowest ids can be hits.
-        kept = leaders(copy_groups(docs), ids, np.zeros(len(ids)), k)
-        kept = kept[np.argsort(ids[kept])]
-        screen, panels = Screen(vectors, scaled(docs[kept])), None
+        block = contenders(block, k)
+        screen, panels = Screen(vectors, scaled(from_lists(block["embedding"]))), None
         if "cells" in queries.column_names:
-            panels = _cell_panels(screen, queries["cells"], block["cell_id"].to_numpy()[kept])
+            panels = _cell_panels(screen, queries["cells"], block["cell_id"].to_numpy())
         rows, columns, scores = screen.best(k, panels)
-        merged = [np.concatenate(pair) for pair in zip(best, (rows, ids[kept][columns], scores))]
+        found = rows, block["doc_id"].to_numpy()[columns], scores
+        merged = [np.concatenate(pair) for pair in zip(best, found)]
         winners = leaders(*merged, k)
         best = tuple(column[winners] for column in merged)
     yield _pairs(queries["q_id"].take(best[0]), *best[1:])
 
 
+def contenders(docs: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """A block in id order, with only the ``k`` lowest ids of each group of identical vectors."""
+    ids = docs["doc_id"].to_numpy()
+    kept = leaders(copy_groups(from_lists(docs["embedding"])), ids, np.zeros(len(ids)), k)
+    return docs.take(kept[np.argsort(ids[kept])])
+
+
 def _cell_panels(screen: Screen, probed: pa.Array, cell_ids: np.ndarray) -> Iterator[Panel]:
     members, probers = dict(runs(cell_ids)), pc.list_parent_indices(probed).to_numpy()
     for cell, visits in runs(probed.flatten().to_numpy()):

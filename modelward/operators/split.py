@@ -101,6 +101,6 @@ def _bucket_sizes(digests: DataFrame, parents: Mapping[int, str]) -> dict[int, d
     digits = max(map(len, parents.values())) + _DIGITS_PER_PASS
     buckets = digests.where(" OR ".join(inside)).groupBy("label", F.substring("digest", 1, digits))
     sizes: dict[int, dict[str, int]] = {}
-    for label, bucket, size in buckets.count().collect():
+    for label, bucket, size in zip(*buckets.count().toArrow().to_pydict().values()):
         sizes.setdefault(label, {})[bucket] = size
     return sizes

@@ -1,13 +1,12 @@
 """Truncated SVD of a document-by-term matrix, and the text embeddings that it defines.
 
 This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). The basis has one row
-per term and stays a table, so the vocabulary can be of any size. Documents are hashed into
-blocks, and a join sends each block the basis rows of just the terms that it uses. Only square
-matrices as wide as the basis are ever collected.
+per term and stays a table; only square matrices as wide as the basis are ever collected.
 """
 
+import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -16,86 +15,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import from_binary, from_lists, pieces, runs, to_lists
+from modelward.functions.matrices import from_column, to_lists
 from modelward.functions.similarity import unit_rows
 from modelward.functions.vectors import EMBEDDING_WIDTH
-from modelward.operators.joins import lookup_join, table_bytes
+from modelward.operators.joins import lookup_join
+from modelward.operators.sparse_blocks import PARTIAL_ROWS, Block, BlockedMatrix
 from modelward.operators.split import SEED
 from modelward.operators.tfidf import Corpus
-from modelward.operators.vector_sums import VECTOR_ROWS, collect_sums, sum_sorted, vector_rows
-from modelward.workspace import block_bytes, broadcast_bytes, checkpoint
+from modelward.operators.vector_sums import VECTOR_ROWS, collect_sums, vector_rows
+from modelward.workspace import block_bytes
 
 N_COMPONENTS = 258
 
 # Singular values below this share of the largest count as zero; so do projections this short.
 NEGLIGIBLE = 1e-6
 
-_MIN_ITER, _MAX_ITER = 3, 20
-# Room per matrix entry in a block, which also bounds the block's distinct terms and documents.
-_ENTRY_BYTES = 128
-# A term's partial rows are summed in two steps when more blocks than this may send one.
-_MAX_FAN_IN = 4096
+# A matrix with over three times this many entries takes its first guess from a part this large.
+_GUESS_ENTRIES = 2_000_000
+# The guess counts only if even its weakest component carries the weight of this many documents.
+# Otherwise a leading component of the whole matrix might have no document in the part at all.
+_MIN_GUESS_ENERGY = 8
+_MAX_ITER = 30
+
+logger = logging.getLogger(__name__)
 
 
 class Decomposition(NamedTuple):
-    """Leading singular values, and the vocabulary with each term's row of the ``projection``."""
+    """A matrix, its leading singular values, and its vocabulary with each term's ``projection``."""
 
+    matrix: BlockedMatrix
     singular_values: np.ndarray
     terms: DataFrame
 
 
-class _Block(NamedTuple):
-    """Some rows of the sparse matrix, with their texts and terms numbered from 0."""
-
-    item_ids: np.ndarray
-    keys: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, entries: pa.Table) -> "_Block":
-        entries = entries.sort_by([("item_id", "ascending"), ("key", "ascending")])
-        item_ids, rows = np.unique(entries["item_id"].to_numpy(), return_inverse=True)
-        keys, columns = np.unique(entries["key"].to_numpy(), return_inverse=True)
-        weights = entries["weight"].to_numpy()
-        lengths = np.sqrt(np.bincount(rows, weights**2))
-        return cls(item_ids, keys, rows, columns, weights / lengths[rows])
-
-    def times(self, per_term: np.ndarray) -> np.ndarray:
-        return _weighted_sums(self.rows, self.columns, self.weights, per_term)
-
-    def transposed_times(self, per_text: np.ndarray) -> np.ndarray:
-        return _weighted_sums(self.columns, self.rows, self.weights, per_text)
-
+class _Basis(NamedTuple):
+    """Term rows, the ``rotation`` that orthonormalises them, and the ``stretches`` it undoes."""
 
-class _BlockedMatrix:
-    """TF-IDF weights hashed into blocks of whole texts, with terms known by a 64-bit ``key``."""
-
-    def __init__(self, weights: DataFrame) -> None:
-        entries = checkpoint(weights.selectExpr("item_id", "xxhash64(term) AS key", "weight"))
-        self.n_entries = entries.count()
-        self.n_blocks = self.n_entries * _ENTRY_BYTES // block_bytes(weights.sparkSession) + 1
-        self.entries = entries.withColumn("block", F.expr(f"pmod(xxhash64(item_id), {self.n_blocks})"))
-        self.usage = checkpoint(self.entries.select("key", "block").distinct())
-        self.usage_is_small = table_bytes(self.usage) <= broadcast_bytes(weights.sparkSession)
-
-    def with_term_rows(
-        self, term_rows: DataFrame, kernel: Callable[[_Block, pa.Array], pa.Table], schema: str
-    ) -> DataFrame:
-        """Run ``kernel`` on each block and the ``vector`` of each of its terms, in key order."""
-        if self.usage_is_small:
-            routed = term_rows.join(F.broadcast(self.usage), "key")
-        else:
-            routed = lookup_join(self.usage, term_rows, ["key"])
-
-        def apply(entries: pa.Table, own_rows: pa.Table) -> pa.Table:
-            _, in_key_order = np.unique(own_rows["term_key"].to_numpy(), return_index=True)
-            return kernel(_Block.of(entries), own_rows["vector"].take(in_key_order).combine_chunks())
-
-        routed = routed.selectExpr("block AS term_block", "key AS term_key", "vector")
-        blocks = self.entries.groupBy("block").cogroup(routed.groupBy("term_block"))
-        return blocks.applyInArrow(apply, schema)
+    rows: DataFrame
+    rotation: np.ndarray
+    stretches: np.ndarray
 
 
 def decompose(
@@ -103,131 +61,118 @@ def decompose(
 ) -> Decomposition:
     """The leading components of the uncentred matrix of unit-length TF-IDF rows.
 
-    There are fewer than ``n_components`` if the rank is lower. Iteration stops once no singular
-    value moves by more than ``tolerance``, at which point about half of that is left as error.
+    There are fewer than ``n_components`` if the rank is lower. Iteration over the whole matrix
+    stops once no singular value moves by more than ``tolerance``, at which point about half of
+    that is left as error. A large matrix needs few such passes, as they start from the components
+    of a part of it.
     """
-    spark, width = corpus.weights.sparkSession, 2 * n_components
-    matrix = _BlockedMatrix(corpus.weights)
-    if matrix.n_entries == 0:
-        no_rows = F.expr("CAST(array() AS array<float>)")
-        return Decomposition(np.empty(0), corpus.vocabulary.withColumn("projection", no_rows))
-    n_parts = math.ceil(corpus.vocabulary.count() * width * 8 * 8 / block_bytes(spark))
-    partial_schema = f"{VECTOR_ROWS}, sender bigint"
-
-    def start(entries: pa.Table) -> pa.Table:
-        block = _Block.of(entries)
-        generator = np.random.default_rng([seed, entries["block"][0].as_py()])
-        return _partial_rows(block, generator.standard_normal((len(block.item_ids), width)))
-
-    def multiply(block: _Block, vectors: pa.Array, rotation: np.ndarray) -> pa.Table:
-        return _partial_rows(block, block.times(from_binary(vectors, np.float32)) @ rotation)
-
-    partials = matrix.entries.groupBy("block").applyInArrow(start, partial_schema)
-    basis = _sum_by_term(partials, n_parts, matrix.n_blocks)
-    _, rotation = _orthonormaliser(basis, n_parts, width, NEGLIGIBLE / 2)
-    # A basis that has lost columns spans the whole matrix, and one iteration is exact.
-    is_complete, values = rotation.shape[1] < width, None
-    for iteration in range(1, _MAX_ITER + 1):
-        partials = matrix.with_term_rows(basis, partial(multiply, rotation=rotation), partial_schema)
-        basis = _sum_by_term(partials, n_parts, matrix.n_blocks)
-        squares, rotation = _orthonormaliser(basis, n_parts, width, NEGLIGIBLE**2)
-        previous, values = values, np.sqrt(squares[:n_components])
-        if is_complete or (
-            iteration >= _MIN_ITER and np.allclose(previous[: len(values)], values, tolerance, 0)
-        ):
-            break
-
-    leading = rotation[:, : len(values)]
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows = from_binary(batch["vector"], np.float32) @ leading
-            yield pa.record_batch({"key": batch["key"], "projection": to_lists(np.float32(rows))})
-
-    projection = basis.mapInArrow(project, "key bigint, projection array<float>")
-    keyed = corpus.vocabulary.withColumn("key", F.xxhash64("term"))
-    terms = lookup_join(projection, keyed, ["key"]).select(*corpus.vocabulary.columns, "projection")
-    return Decomposition(values, terms)
+    matrix = BlockedMatrix.of(corpus.weights)
+    n_terms, width = corpus.vocabulary.count(), 2 * n_components
+    if n_terms == 0:
+        no_terms = corpus.vocabulary.selectExpr("*", "CAST(array() AS array<float>) AS projection")
+        return Decomposition(matrix, np.empty(0), no_terms)
+    n_parts = math.ceil(n_terms * width * 8 * 4 / block_bytes(corpus.weights.sparkSession))
+
+    def random_start(blocks: BlockedMatrix) -> _Basis:
+        partials = blocks.apply(partial(_random_sums, width=width, seed=seed), PARTIAL_ROWS)
+        return _orthonormalised(blocks.sum_by_term(partials, n_parts), width, NEGLIGIBLE / 2)
+
+    def iterate(blocks: BlockedMatrix, basis: _Basis, min_iter: int) -> _Basis:
+        for iteration in range(1, _MAX_ITER + 1):
+            kernel, previous = partial(_gram_times, rotation=basis.rotation), basis.stretches
+            rows = blocks.sum_by_term(blocks.apply_with(basis.rows, kernel, PARTIAL_ROWS), n_parts)
+            basis = _orthonormalised(rows, width, NEGLIGIBLE**2)
+            squares = basis.stretches[:n_components]
+            change = np.abs(np.sqrt(previous[: len(squares)] / squares) - 1).max()
+            logger.info("pass %d over %d blocks: change %.3f", iteration, blocks.n_blocks, change)
+            # A basis that has lost columns spans the whole matrix, and one pass is exact.
+            if len(previous) < width or (iteration >= min_iter and change <= tolerance):
+                return basis
+        raise ArithmeticError("the decomposition did not converge")
+
+    def first_guess() -> _Basis | None:
+        part = matrix.part(_GUESS_ENTRIES)
+        if part.n_texts < width:
+            return None
+        guess = iterate(part, random_start(part), min_iter=2)
+        is_full = len(guess.stretches) == width
+        return guess if is_full and guess.stretches[n_components - 1] >= _MIN_GUESS_ENERGY else None
+
+    if matrix.n_entries > 3 * _GUESS_ENTRIES and (guess := first_guess()):
+        basis = iterate(matrix, guess, min_iter=2)
+    else:
+        basis = iterate(matrix, random_start(matrix), min_iter=3)
+
+    values = np.sqrt(basis.stretches[:n_components])
+    return Decomposition(matrix, values, _with_projection(corpus.vocabulary, basis, len(values)))
 
 
 def svd_embed(
-    items: DataFrame, weights: DataFrame, terms: DataFrame, width: int = EMBEDDING_WIDTH
+    items: DataFrame, matrix: BlockedMatrix, terms: DataFrame, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
-    """Give each ``item_id`` the ``embedding`` of its TF-IDF ``weights``.
+    """Give each ``item_id`` the ``embedding`` of its row of a TF-IDF matrix.
 
-    That is their projection by ``Decomposition.terms``, scaled to unit length and padded with
+    That is its projection by ``Decomposition.terms``, scaled to unit length and padded with
     zeros to ``width``. A text that projects to nothing gets the zero vector.
     """
 
-    def embed(block: _Block, projection: pa.Array) -> pa.Table:
-        unit = unit_rows(block.times(from_lists(projection)), NEGLIGIBLE)
-        padded = np.pad(np.float32(unit), [(0, 0), (0, width - unit.shape[1])])
+    def embed(block: Block, term_rows: pa.Table) -> pa.Table:
+        n_components = len(term_rows["vector"][0])
+        unit = unit_rows(block.times(term_rows, n_components), NEGLIGIBLE)
+        padded = np.pad(np.float32(unit), [(0, 0), (0, width - n_components)])
         return pa.table({"item_id": np.int64(block.item_ids), "embedding": to_lists(padded)})
 
-    term_rows = terms.selectExpr("xxhash64(term) AS key", "projection AS vector")
+    projection = terms.selectExpr("xxhash64(term) AS key", "projection AS vector")
     schema = "item_id bigint, embedding array<float>"
-    embedded = _BlockedMatrix(weights).with_term_rows(term_rows, embed, schema)
+    embedded = matrix.apply_with(projection, embed, schema)
     or_zero = F.expr(f"coalesce(embedding, array_repeat(0F, {width:d}))")
     return items.join(embedded.hint("merge"), "item_id", "left").withColumn("embedding", or_zero)
 
 
-def _weighted_sums(
-    targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, dense: np.ndarray
-) -> np.ndarray:
-    """A sparse matrix times a dense one; rows with equally many entries are done together."""
-    order, sizes = np.argsort(targets, kind="stable"), np.bincount(targets)
-    starts, product = sizes.cumsum() - sizes, np.empty((len(sizes), dense.shape[1]))
-    for size, alike in runs(sizes):
-        for rows in pieces(alike, 256 // size):
-            at = order[starts[rows, None] + np.arange(size)]
-            product[rows] = (weights[at][:, None] @ dense[sources[at]])[:, 0]
-    return product
-
-
-def _partial_rows(block: _Block, per_text: np.ndarray) -> pa.Table:
-    rows = vector_rows(block.keys, np.float32(block.transposed_times(per_text)))
-    sender = np.full(len(rows), block.item_ids[0], np.int64)
-    return pa.Table.from_batches([rows.append_column("sender", pa.array(sender))])
-
-
-def _sum_by_term(partials: DataFrame, n_parts: int, n_blocks: int) -> DataFrame:
-    """Add up the blocks' rows of each term, always in the same order, so that reruns agree."""
+def _random_sums(block: Block, width: int, seed: int) -> pa.Table:
+    generator = np.random.default_rng([seed, block.number])
+    return block.transposed_times(generator.standard_normal((len(block.item_ids), width)))
 
-    def total(rows: DataFrame, *order: str) -> DataFrame:
-        in_order = rows.sortWithinPartitions("key", *order)
-        return sum_sorted(
-            in_order, np.float32, lambda keys, sums: vector_rows(keys, np.float32(sums)), VECTOR_ROWS
-        )
 
-    if n_blocks <= _MAX_FAN_IN:
-        return checkpoint(total(partials.repartition(n_parts, "key"), "sender"))
-    lane = F.expr(f"pmod(xxhash64(sender), {math.isqrt(n_blocks)})")
-    subtotals = total(partials.repartition(n_blocks, "key", lane), "sender")
-    return checkpoint(total(subtotals.repartition(n_parts, "key"), "vector"))
+def _gram_times(block: Block, term_rows: pa.Table, rotation: np.ndarray) -> pa.Table:
+    return block.transposed_times(block.times(term_rows, len(rotation)) @ rotation)
 
 
-def _orthonormaliser(
-    basis: DataFrame, n_parts: int, width: int, cut: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The singular values of a tall basis, and the matrix that turns it into its left vectors.
+def _orthonormalised(rows: DataFrame, width: int, cut: float) -> _Basis:
+    """Find the left singular vectors of a tall matrix, without those below ``cut`` of the largest.
 
-    Directions below ``cut`` times the largest are dropped. Columns are brought to equal length
-    first, which keeps small singular values accurate although they come from a Gram matrix.
+    Columns are brought to equal length first, which keeps small singular values accurate although
+    they come from a Gram matrix.
     """
 
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.float64(from_binary(b["vector"], np.float32)) for b in filter(len, batches))
+        parts = (np.float64(from_column(batch["vector"])) for batch in filter(len, batches))
         gram = sum(part.T @ part for part in parts)
         if np.ndim(gram):
             yield vector_rows(np.arange(len(gram)), gram)
 
-    _, gram = collect_sums(basis.mapInArrow(partial_gram, VECTOR_ROWS), n_parts * 8 * width**2)
+    partial_bytes = rows.rdd.getNumPartitions() * 8 * width**2
+    _, gram = collect_sums(rows.mapInArrow(partial_gram, VECTOR_ROWS), partial_bytes)
     lengths = np.sqrt(np.diag(gram))
     energies, axes = np.linalg.eigh(gram / np.outer(lengths, lengths))
     real = energies > 1e-13 * energies[-1]
     scales, axes = np.sqrt(energies[real]), axes[:, real]
-    turn, values, _ = np.linalg.svd((axes * scales).T * lengths, full_matrices=False)
+    turn, stretches, _ = np.linalg.svd((axes * scales).T * lengths, full_matrices=False)
     rotation = (axes / scales / lengths[:, None]) @ turn
     # A singular vector's sign is arbitrary; make the largest entry of each column positive.
-    rotation *= np.sign(rotation[np.abs(rotation).argmax(axis=0), np.arange(len(values))])
-    return values[values >= cut * values[0]], rotation[:, values >= cut * values[0]]
+    rotation *= np.sign(rotation[np.abs(rotation).argmax(axis=0), np.arange(len(stretches))])
+    kept = stretches >= cut * stretches[0]
+    return _Basis(rows, rotation[:, kept], stretches[kept])
+
+
+def _with_projection(vocabulary: DataFrame, basis: _Basis, n_components: int) -> DataFrame:
+    leading = basis.rotation[:, :n_components]
+
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = np.float32(from_column(batch["vector"]) @ leading)
+            yield pa.record_batch({"key": batch["key"], "projection": to_lists(rows)})
+
+    projection = basis.rows.mapInArrow(rotate, "key bigint, projection array<float>")
+    keyed = vocabulary.withColumn("key", F.xxhash64("term"))
+    return lookup_join(projection, keyed, ["key"]).select(*vocabulary.columns, "projection")

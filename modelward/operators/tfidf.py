@@ -1,4 +1,4 @@
-"""TF-IDF weights over an uncapped vocabulary, and exact search by them."""
+"""TF-IDF weights of texts, and exact search by them."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -14,6 +14,7 @@ from modelward.functions.similarity import PANEL_CELLS, leaders, peak_columns
 from modelward.functions.sql import named, quoted
 from modelward.functions.text import terms
 from modelward.operators.joins import lookup_join
+from modelward.operators.ordering import with_position
 from modelward.operators.search import PAIR_SCHEMA, rank_hits
 from modelward.operators.tiles import scan_corpus
 from modelward.workspace import checkpoint, spread
@@ -40,11 +41,18 @@ def term_counts(texts: DataFrame, id_col: str, text: str) -> DataFrame:
     return words.groupBy("item_id", "term").agg(*named(term_count="count(*)"))
 
 
-def fit_corpus(docs: DataFrame, id_col: str, text: str) -> Corpus:
-    """Learn the vocabulary of the documents and weight them by it, tokenising them only once."""
+def fit_corpus(docs: DataFrame, id_col: str, text: str, max_features: int | None = None) -> Corpus:
+    """Learn the vocabulary of the documents and weight them by it, tokenising them only once.
+
+    All terms are kept unless ``max_features`` asks for just those in the most documents.
+    """
     counts = checkpoint(term_counts(docs, id_col, text))
     idf = f"ln({1 + docs.count()} / (1 + count(*))) + 1"
     vocabulary = checkpoint(counts.groupBy("term").agg(*named(doc_freq="count(*)", idf=idf)))
+    if max_features is not None:
+        ranked = with_position(vocabulary, [], [F.desc("doc_freq"), "term"])
+        kept = ranked.where(f"position < {max_features:d}")
+        vocabulary = checkpoint(kept.select(vocabulary.columns))
     return Corpus(vocabulary, _weighted(counts, vocabulary))
 
 

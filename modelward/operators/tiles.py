@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from modelward.functions.matrices import blocks_of
-from modelward.functions.sql import named
 from modelward.operators.joins import key_hash, lookup_join, row_bytes, table_bytes
 from modelward.workspace import block_bytes, broadcast_bytes, checkpoint, spread
 
@@ -60,7 +59,8 @@ def _scan_tiles(
     schema: str,
     routing: tuple[str, str] | None,
 ) -> DataFrame:
-    limit = block_bytes(probes.sparkSession)
+    # Each side is copied once per block of the other, so tiles are as large as either limit allows.
+    limit = max(block_bytes(probes.sparkSession), broadcast_bytes(probes.sparkSession))
     probe_shard = corpus_shard = "0"
     if routing is not None:
         n_shards = table_bytes(corpus) // limit + 1

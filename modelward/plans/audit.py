@@ -1,4 +1,4 @@
-"""The two end-to-end runs: train, audit fairness, measure drift, grade retrieval, sum up latency."""
+"""The two end-to-end runs, which cover training, fairness, drift, retrieval and latency."""
 
 import logging
 from functools import partial

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelward.functions.sql import named
 from modelward.functions.text import terms
+from modelward.operators.drift import Binning, compare_bins, with_psi
 from modelward.operators.embeddings import embedding_shape
 from modelward.operators.joins import side_by_side
 from modelward.operators.metrics import label_summary
@@ -11,7 +13,7 @@ from modelward.operators.ordering import latest
 from modelward.sources.csv_records import patient_records, quarantined, question_records, valid
 from modelward.sources.manifests import checksums, compare_manifests
 from modelward.sources.npy import decode_shards
-from modelward.sources.schemas import LABEL, PATIENT_RECORD
+from modelward.sources.schemas import LABEL, MEDIAN_FILLED, MONITORED, PATIENT_RECORD
 from modelward.sources.sinks import write_report, write_table
 from modelward.sources.tables import read_table
 from modelward.workspace import checkpoint, concurrently, output_folder, spread
@@ -20,6 +22,7 @@ __all__ = [
     "ingest_patient_csv",
     "ingest_qa_csv",
     "ingest_npy_vectors",
+    "delivery_quality",
     "file_manifest",
     "verify_mirror_files",
     "dataset_summary",
@@ -29,7 +32,10 @@ __all__ = [
 def ingest_patient_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered patient files into ``records``; what breaks the schema goes to ``quarantine``."""
+    """Load the delivered patient files into a typed table, setting aside what breaks the schema.
+
+    Writes the valid ``records``, and the others to ``quarantine`` with their text and reason.
+    """
     folder = output_folder(spark, output_dir, "ingest_patient_csv")
     records = patient_records(spread(delivered(_files(spark, data_dir), "patients.csv")))
     return _load(records, ["file_id", *PATIENT_RECORD], folder)
@@ -52,6 +58,28 @@ def ingest_npy_vectors(
     return write_table(shards.vectors, f"{folder}/vectors")
 
 
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vet each delivered patient file before its records are used for training.
+
+    One row per file with records: how many it has, how many are valid, and the monitored feature
+    whose valid values are furthest from the baseline, with that PSI. Small files drift by chance,
+    so read ``max_psi`` together with ``n_valid``.
+    """
+    files = spread(delivered(_files(spark, data_dir), "patients.csv"))
+    columns = "file_id", "file_path", "reason", *MONITORED
+    records = checkpoint(patient_records(files).select(*columns))
+    base = read_table(spark, data_dir, "patients", MONITORED)
+    bins = compare_bins(base, valid(records), Binning(MONITORED, MEDIAN_FILLED), per=["file_id"])
+    worst = "max(if(psi IS NULL, NULL, struct(psi, feature)))"
+    drifts = named(max_psi=f"{worst}.psi", worst_feature=f"{worst}.feature")
+    sizes = named(n_records="count(*)", n_valid="count_if(reason IS NULL)")
+    return (
+        records.groupBy("file_id", "file_path")
+        .agg(*sizes)
+        .join(with_psi(bins).groupBy("file_id").agg(*drifts), "file_id", "left")
+    )
+
+
 def file_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the size and SHA-256 of every dataset file. Writes the ``manifest`` of each store."""
     folder = output_folder(spark, output_dir, "file_manifest")
@@ -78,7 +106,10 @@ def verify_mirror_files(
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarise a release: label rates, vocabulary size and embedding shapes. Writes ``summary``."""
+    """Summarise a release by its label rates, vocabulary size and embedding shapes.
+
+    Writes the ``summary``.
+    """
 
     def rate(table: str, name: str) -> DataFrame:
         labels = read_table(spark, data_dir, table, [LABEL])
@@ -86,7 +117,8 @@ def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def shape(table: str, name: str) -> DataFrame:
         vectors = read_table(spark, data_dir, table, ["embedding"])
-        return embedding_shape(vectors).selectExpr(f"array(n_vectors, ifnull(max_dim, 0)) AS {name}")
+        both = f"array(n_vectors, coalesce(max_dim, 0)) AS {name}"
+        return embedding_shape(vectors).selectExpr(both)
 
     folder = output_folder(spark, output_dir, "dataset_summary")
     guides = spread(read_table(spark, data_dir, "guide_docs", ["text"]))
@@ -107,7 +139,8 @@ def delivered(files: DataFrame, suffix: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dataset_files", ["file_id", "store", "file_path", "payload"])
+    columns = ["file_id", "store", "file_path", "payload"]
+    return read_table(spark, data_dir, "dataset_files", columns)
 
 
 def _load(records: DataFrame, columns: list[str], folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ _SHAPE = "[count(embedding), coalesce(max(len(embedding)), 0)]"
 DATASET_SUMMARY = f"""
 SELECT {label_rate("patients")} AS readmission_positive_rate,
        {label_rate("patients_shifted")} AS shifted_positive_rate,
-       (SELECT count(DISTINCT term) FROM (SELECT {terms("text")} AS term FROM guide_docs)) AS n_terms,
+       (SELECT count(*) FROM (SELECT DISTINCT {terms("text")} FROM guide_docs)) AS n_terms,
        (SELECT {_SHAPE} FROM doc_vectors) AS doc_embeddings_shape,
        (SELECT {_SHAPE} FROM query_vectors) AS query_embeddings_shape
 """

@@ -75,7 +75,7 @@ def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
             "get(edges, bin - 1) AS low_edge",
             "get(edges, bin) AS high_edge",
             "in_bin AS n_baseline",
-            "coalesce(current_counts[bin], 0) AS n_current",
+            "current_counts[bin] AS n_current",
             "in_bin / n_baseline AS baseline_share",
             "current_counts[bin] / n_current AS current_share",
         )
@@ -152,8 +152,9 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     binning = Binning(["y_score"], by=["model_name"])
-    bins = compare_bins(scores.where("is_early"), scores.where("NOT is_early"), binning, ["week_start"])
-    return psi_band(with_psi(bins.where("n_current > 0"))).select(
+    early, later = scores.where("is_early"), scores.where("NOT is_early")
+    bins = compare_bins(early, later, binning, per=["week_start"])
+    return psi_band(with_psi(bins)).select(
         "model_name", "week_start", "n_baseline", "n_current", "psi", "band"
     )
 

@@ -100,7 +100,8 @@ FROM bins WHERE has_values
 
 FEATURE_PSI_BANDS = f"""
 {binned(cells("patients", FEATURES), cells("patients_shifted", FEATURES))}
-SELECT feature, psi, {BAND} FROM unnest({list(FEATURES)}) a(feature) LEFT JOIN indices USING (feature)
+SELECT feature, psi, {BAND}
+FROM unnest({list(FEATURES)}) a(feature) LEFT JOIN indices USING (feature)
 """
 
 SITE_FEATURE_DRIFT = f"""
@@ -129,7 +130,9 @@ _WEEKLY_SCORES = f"""(
     FROM {VALID_SCORES}
 )"""
 _EARLY_SCORES = cells(f"{_WEEKLY_SCORES} WHERE days_in < 28", ["y_score"], "model_name")
-_LATE_SCORES = cells(f"{_WEEKLY_SCORES} WHERE days_in >= 28", ["y_score"], "model_name", "week_start")
+_LATE_SCORES = cells(
+    f"{_WEEKLY_SCORES} WHERE days_in >= 28", ["y_score"], "model_name", "week_start"
+)
 
 SCORE_DRIFT = f"""
 {binned(_EARLY_SCORES, _LATE_SCORES)}

@@ -15,14 +15,18 @@ from modelward.operators.classifier import group_coefficients
 from modelward.operators.joins import lookup_join
 from modelward.operators.logistic import Settings
 from modelward.operators.ordering import top_rows
+from modelward.operators.outcomes import reported_labels
 from modelward.operators.score_log import current_scores, graded_scores, valid_scores
 from modelward.operators.scoring import apply_threshold
 from modelward.plans.inputs import graded_log, score_log
+from modelward.sources.schemas import LABEL
 from modelward.sources.sinks import write_table
+from modelward.sources.tables import read_table
 from modelward.workspace import checkpoint, output_folder
 
 __all__ = [
     "logged_model_metrics",
+    "corrected_model_metrics",
     "rolling_model_auc",
     "roc_curve",
     "best_f1_threshold",
@@ -46,10 +50,31 @@ def logged_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("model_name", "n_rows", "tn", "fp", "fn", "tp", "f1", "brier", "roc_auc")
 
 
+def corrected_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what late outcomes do to each model's grades.
+
+    Two rows per model: ``labels`` 'logged' uses the outcomes known at scoring time, and 'corrected'
+    lets each patient's latest outcome report fill or overrule them.
+    """
+    columns = ["patient_id", LABEL, "reported_at", "report_id"]
+    reports = read_table(spark, data_dir, "outcome_reports", columns)
+    outcomes = checkpoint(reported_labels(reports, "patient_id", LABEL).select("patient_id", LABEL))
+    log = valid_scores(score_log(spark, data_dir, "patient_id"))
+    both = f"stack(2, 'logged', y_true, 'corrected', coalesce({LABEL}, y_true)) AS (labels, y_true)"
+    scores = (
+        lookup_join(log.distinct(), outcomes, ["patient_id"], "left", key_source=log)
+        .selectExpr("model_name", "y_score", both)
+        .where("y_true IN (0, 1)")
+    )
+    graded = metrics.classification_metrics(scores, ["model_name", "labels"])
+    return graded.select("model_name", "labels", "n_rows", "f1", "brier", "roc_auc")
+
+
 def rolling_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track ROC-AUC and Brier score over each active week and the three weeks before it."""
     scores = graded_log(spark, data_dir, "scored_at").withColumn("week", week_start("scored_at"))
-    windows = scores.selectExpr("*", f"explode(sequence(0, {TRAILING_WEEKS - 1})) AS age").selectExpr(
+    ages = f"explode(sequence(0, {TRAILING_WEEKS - 1})) AS age"
+    windows = scores.selectExpr("*", ages).selectExpr(
         "model_name", "date_add(week, 7 * age) AS week_start", "age", "y_true", "y_score"
     )
     graded = metrics.classification_metrics(

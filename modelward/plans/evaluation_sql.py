@@ -16,6 +16,21 @@ SELECT model_name, count(*) AS n_rows, {CONFUSION}, {f1()} AS f1, {BRIER} AS bri
 FROM {with_midranks(GRADED_SCORES, "model_name")} GROUP BY model_name
 """
 
+CORRECTED_MODEL_METRICS = f"""
+WITH winners AS (
+    SELECT patient_id, last(readmitted_30d ORDER BY reported_at, report_id) AS reported
+    FROM outcome_reports WHERE readmitted_30d IN (0, 1) GROUP BY patient_id
+),
+labelled AS (
+    SELECT model_name, y_score, unnest(['logged', 'corrected']) AS labels,
+           unnest([y_true, coalesce(reported, y_true)]) AS y_true
+    FROM {VALID_SCORES} LEFT JOIN winners USING (patient_id)
+)
+SELECT model_name, labels, count(*) AS n_rows, {f1()} AS f1, {BRIER} AS brier, {AUC} AS roc_auc
+FROM {with_midranks("labelled WHERE y_true IN (0, 1)", "model_name, labels")}
+GROUP BY model_name, labels
+"""
+
 ROLLING_MODEL_AUC = f"""
 WITH weekly AS (SELECT *, date_trunc('week', scored_at)::DATE AS own_week FROM {GRADED_SCORES}),
 pooled AS (
@@ -34,7 +49,8 @@ SELECT DISTINCT model_name, y_score AS threshold,
        tp / nullif(sum(y_true) OVER model, 0) AS tpr,
        fp / nullif(sum(1 - y_true) OVER model, 0) AS fpr, tp / (tp + fp) AS ppv
 FROM {GRADED_SCORES}
-WINDOW model AS (PARTITION BY model_name), reached AS (PARTITION BY model_name ORDER BY y_score DESC)
+WINDOW model AS (PARTITION BY model_name),
+       reached AS (PARTITION BY model_name ORDER BY y_score DESC)
 """
 
 BEST_F1_THRESHOLD = f"""

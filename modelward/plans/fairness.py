@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelward.functions.sql import named
 from modelward.operators import fairness
-from modelward.operators.fairness import BINARY_GROUPS
+from modelward.operators.fairness import BINARY_GROUPS, GAPS
 from modelward.operators.joins import lookup_join, stack
 from modelward.operators.scoring import apply_threshold
 from modelward.plans.inputs import attributed_log, snapshots
@@ -61,7 +61,8 @@ def attribute_fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fairness_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how F1 and both gaps trade off as each model's threshold moves from 0 to 1."""
-    sweep = fairness.threshold_sweep(attributed_log(spark, data_dir, [PROTECTED]), PROTECTED, BY_MODEL)
+    scores = attributed_log(spark, data_dir, [PROTECTED])
+    sweep = fairness.threshold_sweep(scores, PROTECTED, BY_MODEL)
     return sweep.withColumnRenamed("step", "threshold_pct")
 
 
@@ -78,7 +79,7 @@ def site_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None =
     record per site with its models nested.
     """
     folder = output_folder(spark, output_dir, "site_scorecard")
-    figures = "n_rows", "roc_auc", "f1", "brier", "demographic_parity_diff", "equal_opportunity_diff"
+    figures = "n_rows", "roc_auc", "f1", "brier", *GAPS
     scores = attributed_log(spark, data_dir, [PROTECTED], "site_id", how="left")
     cards = (
         fairness.metrics_with_gaps(scores, PROTECTED, ["site_id", "model_name"])

@@ -38,7 +38,8 @@ FROM cohorts GROUP BY snapshot, attribute, group_value
 
 INTERSECTIONAL_RATES = f"""
 WITH cohorts AS (
-    SELECT *, smoker_group IN ('all', smoker::VARCHAR) AND sex_group IN ('all', sex::VARCHAR) AS inside
+    SELECT *, smoker_group IN ('all', smoker::VARCHAR)
+              AND sex_group IN ('all', sex::VARCHAR) AS inside
     FROM {ATTRIBUTED_SCORES}, unnest(['0', '1', 'all']) a(smoker_group),
          unnest(['0', '1', 'all']) b(sex_group)
 )

@@ -73,7 +73,7 @@ def index_recall_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     The times are wall-clock seconds of this run and leave out building the index.
     """
     queries, docs = checkpoint(question_vectors(spark, data_dir)), document_vectors(spark, data_dir)
-    index = CellIndex(*map(checkpoint, build_index(docs)))
+    index = build_index(docs)
     neighbours = adjacency(checkpoint(neighbour_graph(index, WALK_DEGREE)), WALK_DEGREE)
     entries = entry_points(index)
     n_queries, n_docs, n_entries = queries.count(), index.members.count(), entries.count()
@@ -111,7 +111,8 @@ def index_recall_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_index(index: CellIndex, folder: str) -> CellIndex:
     """Write an index and return it as saved. A large cell is written by several tasks."""
-    by_cell = index.members.repartitionByRange("cell_id", "doc_id")
+    n_tasks = max(index.members.rdd.getNumPartitions(), 1)
+    by_cell = index.members.repartitionByRange(n_tasks, "cell_id", "doc_id")
     return CellIndex(
         *concurrently(
             by_cell.sparkSession,

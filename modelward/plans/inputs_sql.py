@@ -6,7 +6,9 @@ ATTRIBUTED_SCORES = f"""(
     SELECT s.*, p.smoker, p.sex FROM {GRADED_SCORES} s JOIN patients_shifted p USING (patient_id)
 )"""
 IS_LATEST = """
-    row_number() OVER (PARTITION BY model_name, patient_id ORDER BY scored_at DESC, score_id DESC) = 1
+    1 = row_number() OVER (
+        PARTITION BY model_name, patient_id ORDER BY scored_at DESC, score_id DESC
+    )
 """
 
 TIMED_BATCHES = """(

@@ -5,12 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from modelward.functions.periods import month_start
 from modelward.operators.embeddings import embedding_shape
 from modelward.operators.joins import side_by_side
-from modelward.operators.latency import latency_summary, sketched_latency, timed_batches
-from modelward.sources.sinks import write_report
+from modelward.operators.latency import (
+    latency_summary,
+    sketched_latency,
+    time_search,
+    timed_batches,
+)
+from modelward.plans.inputs import document_vectors, question_vectors
+from modelward.plans.retrieval import TOP_K
+from modelward.sources.sinks import write_report, write_table
 from modelward.sources.tables import read_table
 from modelward.workspace import output_folder
 
-__all__ = ["latency_report", "latency_by_run", "approx_latency_percentiles"]
+__all__ = [
+    "latency_report",
+    "measured_search_latency",
+    "latency_by_run",
+    "approx_latency_percentiles",
+]
+
+QUERIES_PER_BATCH = 30
 
 
 def latency_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,6 +47,20 @@ def latency_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_report(report.selectExpr("*", notes), f"{folder}/latency")
 
 
+def measured_search_latency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Time the exact search itself on this cluster's cores, for batches of 30 queries.
+
+    Writes one row per batch to ``timings`` and returns their summary, so a corpus can be sized up
+    before any timing log exists.
+    """
+    folder = output_folder(spark, output_dir, "measured_search_latency")
+    queries, docs = question_vectors(spark, data_dir), document_vectors(spark, data_dir)
+    timings = time_search(queries, docs, TOP_K, QUERIES_PER_BATCH)
+    return latency_summary(write_table(timings, f"{folder}/timings"))
+
+
 def latency_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each benchmark run by mean and 95th-percentile time per query and by throughput."""
     return latency_summary(_timings(spark, data_dir, "run_id"), by=["run_id"])

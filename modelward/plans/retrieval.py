@@ -53,12 +53,13 @@ def write_grades(graded: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write and return graded lists and the one-row report of their mean grades."""
     columns = "q_id", "doc_ids AS top_doc_ids", "size(gt_ids) AS n_true", "recall", "is_exact"
     lists = write_report(graded.selectExpr(*columns), f"{folder}/ranked_lists")
-    overall = judgements.mean_grades(lists).selectExpr(f"recall AS recall_at_{TOP_K}", "exact_match")
+    means = judgements.mean_grades(lists)
+    overall = means.selectExpr(f"recall AS recall_at_{TOP_K}", "exact_match")
     return lists, write_report(overall, f"{folder}/retrieval")
 
 
 def embedding_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the shape of both vector tables and the unit length that retrieval takes for granted."""
+    """Check the shape of both vector tables, and the unit length that retrieval relies on."""
     profiles = (
         embeddings.embedding_profile(read_table(spark, data_dir, table, ["embedding"]))
         .selectExpr(f"'{table}' AS table_name", "*")
@@ -97,13 +98,16 @@ def ground_truth_neighbours(
 def question_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the three guides closest to each question by true cosine, as context for an answer.
 
-    Texts are looked up after the search, so only those of the hits are ever shuffled.
+    Guides and vectors are matched by their ids alone, and texts are looked up after the search, so
+    neither table is shuffled.
     """
     guides = read_table(spark, data_dir, "guide_docs").where("text IS NOT NULL")
     questions = read_table(spark, data_dir, "qa_pairs", ["q_id", "question"])
     queries = question_vectors(spark, data_dir).where(~all_zero("embedding"))
     docs = document_vectors(spark, data_dir).where(~all_zero("embedding"))
-    docs = lookup_join(docs, guides.select("doc_id"), ["doc_id"], "left_semi")
+    all_ids = read_table(spark, data_dir, "doc_vectors", ["doc_id"])
+    without_text = checkpoint(all_ids.join(guides, "doc_id", "left_anti"))
+    docs = lookup_join(docs, without_text, ["doc_id"], "left_anti")
     hits = checkpoint(search.top_k(queries, docs, TOP_K, cosine=True))
     return (
         search.fetch_documents(hits, guides)

@@ -6,7 +6,8 @@ from modelward.plans.inputs_sql import FULL_RANKING, ID_TOKENS, JUDGEMENTS, LIST
 def best_lists(k: int) -> str:
     """Each query's best ``k`` documents as ``doc_ids`` and ``scores``."""
     return f"""(
-        SELECT q_id, list(doc_id ORDER BY doc_rank) AS doc_ids, list(score ORDER BY doc_rank) AS scores
+        SELECT q_id, list(doc_id ORDER BY doc_rank) AS doc_ids,
+               list(score ORDER BY doc_rank) AS scores
         FROM {FULL_RANKING} WHERE doc_rank <= {k} GROUP BY q_id
     )"""
 
@@ -63,8 +64,8 @@ d AS (
     FROM {usable("doc_vectors")} JOIN guide_docs USING (doc_id) WHERE text IS NOT NULL
 ),
 pairs AS MATERIALIZED (
-    SELECT q_id, doc_id, list_dot_product(q.vector, d.vector) / nullif(q.norm * d.norm, 0) AS cosine,
-           question, title, text
+    SELECT q_id, doc_id, question, title, text,
+           list_dot_product(q.vector, d.vector) / nullif(q.norm * d.norm, 0) AS cosine
     FROM q, d
 )
 SELECT q_id, (row_number() OVER (PARTITION BY q_id ORDER BY cosine DESC, doc_id))::INT AS hit_rank,

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelward.operators.fairness import metrics_with_gaps
+from modelward.operators.fairness import GAPS, metrics_with_gaps
 from modelward.operators.fingerprints import fingerprint
 from modelward.operators.outcomes import (
     label_status,
@@ -47,15 +47,7 @@ def saved_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = labelled(patient_rows(spark, data_dir, "patients_shifted"), LABEL)
     scored = score(patients, read_table(spark, data_dir, "saved_models"), FEATURES, ["model_name"])
     audit = metrics_with_gaps(scored.withColumnRenamed(LABEL, "y_true"), PROTECTED, ["model_name"])
-    return audit.select(
-        "model_name",
-        "n_rows",
-        "roc_auc",
-        "f1",
-        "brier",
-        "demographic_parity_diff",
-        "equal_opportunity_diff",
-    )
+    return audit.select("model_name", "n_rows", "roc_auc", "f1", "brier", *GAPS)
 
 
 def export_predictions_csv(

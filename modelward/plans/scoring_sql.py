@@ -42,7 +42,9 @@ FROM {VALID_SCORES} QUALIFY {IS_LATEST}
 MERGED_OUTCOMES = """
 WITH winners AS (
     SELECT * FROM outcome_reports WHERE readmitted_30d IN (0, 1)
-    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY reported_at DESC, report_id DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY patient_id ORDER BY reported_at DESC, report_id DESC
+    )
 )
 SELECT patient_id, coalesce(w.readmitted_30d, p.readmitted_30d) AS readmitted_30d, report_id,
        CASE WHEN p.patient_id IS NULL THEN 'inserted'

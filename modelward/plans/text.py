@@ -3,6 +3,8 @@
 Everything is learned from the guides alone; questions never change a document's result.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelward.functions.vectors import all_zero
 from modelward.operators.joins import stack
 from modelward.operators.judgements import retrieval_report
+from modelward.operators.sparse_blocks import BlockedMatrix
 from modelward.operators.svd import decompose, svd_embed
 from modelward.operators.tfidf import Corpus, fit_corpus, sparse_top_k, tfidf
 from modelward.plans.inputs import judgements
@@ -43,14 +46,12 @@ def tfidf_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svd_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the corpus's leading singular values, to choose how many components to keep."""
-    corpus = _corpus(_guides(spark, data_dir))
-    values = decompose(corpus).singular_values
-    # Every document with a term is a row of length 1, so their number is the total energy.
-    energy = corpus.weights.select("item_id").distinct().count()
+    matrix, values, _ = decompose(_corpus(_guides(spark, data_dir)))
     spectrum = {
         "component": np.arange(1, len(values) + 1, dtype=np.int32),
         "singular_value": values,
-        "energy_share": np.cumsum(values**2) / energy,
+        # Every document with a term is a row of length 1, so their number is the total energy.
+        "energy_share": np.cumsum(values**2) / matrix.n_texts,
     }
     return spark.createDataFrame(pa.table(spectrum))
 
@@ -84,18 +85,19 @@ def text_retrieval_report(
 def _embed(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
     guides, questions = _guides(spark, data_dir), _questions(spark, data_dir)
     corpus = _corpus(guides)
-    terms = write_table(decompose(corpus).terms, f"{folder}/terms")
+    learned = decompose(corpus)
+    terms = write_table(learned.terms, f"{folder}/terms")
 
-    def write_vectors(texts: DataFrame, id_col: str, weights: DataFrame, name: str) -> DataFrame:
-        vectors = svd_embed(texts.selectExpr(f"{id_col} AS item_id"), weights, terms)
+    def write_vectors(texts: DataFrame, id_col: str, matrix: BlockedMatrix, name: str) -> DataFrame:
+        vectors = svd_embed(texts.selectExpr(f"{id_col} AS item_id"), matrix, terms)
         return write_table(vectors.toDF(id_col, "embedding"), f"{folder}/{name}")
 
-    asked = tfidf(questions, "q_id", "question", corpus.vocabulary)
-    return concurrently(
-        spark,
-        lambda: write_vectors(guides, "doc_id", corpus.weights, "doc_embeddings"),
-        lambda: write_vectors(questions, "q_id", asked, "query_embeddings"),
-    )
+    def embed_questions() -> DataFrame:
+        asked = BlockedMatrix.of(tfidf(questions, "q_id", "question", corpus.vocabulary))
+        return write_vectors(questions, "q_id", asked, "query_embeddings")
+
+    embed_guides = partial(write_vectors, guides, "doc_id", learned.matrix, "doc_embeddings")
+    return concurrently(spark, embed_guides, embed_questions)
 
 
 def _guides(spark: SparkSession, data_dir: str) -> DataFrame:

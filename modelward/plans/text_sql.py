@@ -22,10 +22,12 @@ TFIDF_RETRIEVAL = f"""
 WITH weights AS ({TFIDF_WEIGHTS}),
 pairs AS (
     SELECT q.item_id AS q_id, d.item_id AS doc_id, sum(q.unit_weight * d.unit_weight) AS score
-    FROM weights q JOIN weights d USING (term) WHERE q.kind = 'query' AND d.kind = 'doc' GROUP BY ALL
+    FROM weights q JOIN weights d USING (term)
+    WHERE q.kind = 'query' AND d.kind = 'doc' GROUP BY ALL
 )
 SELECT q_id,
-       (row_number() OVER (PARTITION BY q_id ORDER BY round(score, 9) DESC, doc_id))::INT AS hit_rank,
+       (row_number() OVER (PARTITION BY q_id ORDER BY round(score, 9) DESC, doc_id))::INT
+           AS hit_rank,
        doc_id, score
 FROM pairs QUALIFY hit_rank <= 3
 """

@@ -17,6 +17,7 @@ from modelward.operators.classifier import (
     train_predict,
 )
 from modelward.operators.fairness import fairness_report, metrics_with_gaps
+from modelward.operators.fingerprints import fingerprint, model_digest
 from modelward.operators.joins import stack
 from modelward.operators.logistic import Settings
 from modelward.operators.metrics import classification_metrics, classification_report
@@ -34,6 +35,7 @@ __all__ = [
     "train_readmission_model",
     "model_metrics_report",
     "fairness_audit",
+    "reproducibility_check",
     "final_model_parameters",
     "class_weight_comparison",
     "regularization_sweep",
@@ -111,6 +113,37 @@ def fairness_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_fairness(hold_out(spark, data_dir), folder)
 
 
+def reproducibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train twice, on differently arranged rows, and compare what the two runs produce.
+
+    One row per ``artefact`` (split, model, predictions) with both runs' digests and whether they
+    are equal. Run it after a change of cluster or Spark version, before trusting a model digest.
+    """
+    patients = patient_rows(spark, data_dir, "patients")
+
+    def digests(rows: DataFrame, run: str) -> DataFrame:
+        params, predictions, parts = train_predict(rows, "patient_id", FEATURES, LABEL)
+        artefacts = {
+            "split": fingerprint(parts, ["patient_id", "split"]),
+            "model": model_digest(params),
+            "predictions": fingerprint(predictions, predictions.columns),
+        }
+        return stack(
+            *(
+                digest.selectExpr(f"'{name}' AS artefact", "n_rows", f"sha256 AS {run}_sha256")
+                for name, digest in artefacts.items()
+            )
+        )
+
+    first, second = concurrently(
+        spark,
+        lambda: digests(patients, "first"),
+        lambda: digests(checkpoint(patients.orderBy(F.hash("patient_id"))), "second"),
+    )
+    both = first.join(second.drop("n_rows"), "artefact")
+    return both.selectExpr("*", "first_sha256 = second_sha256 AS is_equal")
+
+
 def final_model_parameters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -181,7 +214,8 @@ def site_models(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def model_decay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the baseline-trained classifier on its test rows and on each month of production."""
-    holdout = train_predict(patient_rows(spark, data_dir, "patients"), "patient_id", FEATURES, LABEL)
+    patients = patient_rows(spark, data_dir, "patients")
+    holdout = train_predict(patients, "patient_id", FEATURES, LABEL)
     production = patient_rows(spark, data_dir, "patients_shifted", "discharged_at")
     monthly = score(split.labelled(production, LABEL), holdout.params, FEATURES).select(
         *named(period=month_label("discharged_at"), y_true=LABEL), "y_score"

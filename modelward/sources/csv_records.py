@@ -40,7 +40,8 @@ def split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("raw", F.expr("get(lines, int(header_no) - 1)"))
         .withColumn("header", F.expr(_fields("raw")))
         .select("*", *named(n_columns="array_size(header)", places=places))
-        .selectExpr(*kept, "header_no", "n_columns", "places", "posexplode_outer(lines) AS (at, raw)")
+        .drop("raw")
+        .selectExpr("*", "posexplode_outer(lines) AS (at, raw)")
         .where("at >= header_no AND raw != ''")
         .selectExpr(
             *kept, "n_columns", "places", "at + 1 AS line_no", "raw", f"{_fields('raw')} AS fields"

@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """The number of files at or below a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below a path."""
     file_system, location = _resolve(spark, path)
@@ -30,7 +36,8 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the subfolders that a Spark write has completed."""
     file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers) or ()]
+    found = file_system.globStatus(markers) or ()
+    return [marker.getPath().getParent().getName() for marker in found]
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:

@@ -45,13 +45,8 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def conform(df: DataFrame, schema: Mapping[str, str], source: str) -> DataFrame:
     """The declared columns in their declared types, or an error that names the absent ones."""
     _require(df, schema, source)
-    stored = dict(df.dtypes)
-    return df.selectExpr(
-        *(
-            quoted(name) if stored[name] == kind else f"CAST({quoted(name)} AS {kind}) {quoted(name)}"
-            for name, kind in schema.items()
-        )
-    )
+    casts = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items())
+    return df.selectExpr(*casts)
 
 
 def read_csv(
@@ -79,7 +74,8 @@ def _from_text(name: str, kind: str) -> str:
     value = f"trim({quoted(name)})"
     # Tools without nullable integers write 1 as 1.0 in a column with gaps.
     digits = f"regexp_replace({value}, '[.]0+$', '')" if kind in ("int", "bigint") else value
-    return f"CAST(if({value} IN ({literals(MISSING_MARKS)}), NULL, {digits}) AS {kind}) {quoted(name)}"
+    present = f"if({value} IN ({literals(MISSING_MARKS)}), NULL, {digits})"
+    return f"CAST({present} AS {kind}) AS {quoted(name)}"
 
 
 def _require(df: DataFrame, schema: Mapping[str, str], source: str) -> None:

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from modelward.operators.ordering import latest
-from modelward.sources.folders import exists, is_folder
+from modelward.sources.folders import exists, file_count, is_folder
 from modelward.sources.sinks import replacing
-from modelward.sources.tables import read_table, table_path
+from modelward.sources.tables import conform, read_table, table_path
 from modelward.sources.versioned_table import VersionedTable
 from modelward.workspace import is_local
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4096
 
-# State that remembers every id outgrows the heap, so it goes to RocksDB unless the session has
-# chosen otherwise.
-_STATE_DEFAULTS = {
+# State that remembers every id outgrows an executor's heap, so on a cluster it goes to RocksDB
+# unless the session has chosen otherwise.
+CLUSTER_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -66,8 +66,9 @@ class Feed:
                 table.commit(self.changes(batch, number), number)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(commit)
+        writer = writer.trigger(**trigger) if trigger else writer
         with _state_defaults(spark):
-            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=progress)
+            return writer.start(checkpointLocation=progress)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table's rows."""
@@ -76,12 +77,17 @@ class Feed:
 
 
 def monitor(
-    figures: DataFrame, folder: str, name: str, key: Sequence[str], finish: Step = lambda rows: rows
+    figures: DataFrame,
+    folder: str,
+    name: str,
+    key: Sequence[str],
+    finish: Step = lambda rows: rows,
+    output_mode: str = "update",
 ) -> Feed:
-    """A feed that upserts the changed groups of a streaming aggregate, after ``finish``, by ``key``.
+    """A feed that upserts what a streaming aggregate emits, after ``finish``, by ``key``.
 
-    Such a table is small, so each version is a complete snapshot. ``batch`` tells when a row last
-    changed.
+    Such a table is small, so each version is a complete snapshot. ``batch`` tells when a row was
+    last written.
     """
     return Feed(
         figures,
@@ -90,7 +96,7 @@ def monitor(
         changes=lambda batch, number: finish(batch).selectExpr("*", f"{number}L AS batch"),
         merge=lambda rows: latest(rows, key, ["batch"]),
         snapshot_every=1,
-        output_mode="update",
+        output_mode=output_mode,
     )
 
 
@@ -119,21 +125,23 @@ def read_stream(
     """
     table, path = read_table(spark, data_dir, name, columns), table_path(spark, data_dir, name)
     if path.endswith(".parquet") and is_folder(spark, path):
-        per_batch = min(max(len(table.inputFiles()) // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
+        stored, per_batch = spark.read.parquet(path), file_count(spark, path) // BACKLOG_BATCHES
     else:
-        path, per_batch = f"{folder}/{name}_arrivals", 1
+        stored, path = table, f"{folder}/{name}_arrivals"
+        per_batch = max(table.rdd.getNumPartitions(), 1)
         if not exists(spark, f"{path}/_SUCCESS"):
-            replacing(table.repartition(BACKLOG_BATCHES)).parquet(path)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+            replacing(table.repartition(BACKLOG_BATCHES * per_batch)).parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", min(per_batch or 1, MAX_FILES_PER_BATCH))
+    return conform(reader.schema(stored.schema).parquet(path), dict(table.dtypes), path)
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings while a query starts; it takes its own copy of them."""
-    defaults = dict(_STATE_DEFAULTS)
+    defaults = CLUSTER_STATE_SETTINGS
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

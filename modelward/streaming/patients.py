@@ -8,12 +8,13 @@ from modelward.functions.periods import week_start
 from modelward.functions.sql import named
 from modelward.operators.drift import (
     Binning,
-    as_side,
-    histogram,
+    baseline_bins,
+    bin_tallies,
     psi_columns,
-    quantile_edges,
+    with_counts,
     with_psi,
 )
+from modelward.operators.joins import stack
 from modelward.operators.ordering import latest
 from modelward.operators.scoring import apply_threshold, score
 from modelward.plans.deliveries import delivered
@@ -28,7 +29,7 @@ from modelward.workspace import checkpoint, output_folder
 
 __all__ = ["stream_ingest_patient_files", "stream_score_patients", "stream_drift_monitor"]
 
-_BINNING = Binning(MONITORED, MEDIAN_FILLED)
+_BINNING = Binning((*MONITORED, LABEL), MEDIAN_FILLED)
 
 
 def load_patient_files(files: DataFrame, folder: str) -> Feed:
@@ -78,33 +79,46 @@ def stream_score_patients(
     return score_arrivals(_discharges(spark, data_dir, folder), models, folder).catch_up()
 
 
-def baseline_bins(base: DataFrame) -> DataFrame:
-    """What drift is measured against: each monitored feature's edges and counts, and the label rate."""
-    edges = checkpoint(quantile_edges(base, _BINNING))
-    counts = histogram(_with_outcome(base), edges, _BINNING, means={"baseline_rate": "outcome"})
-    shares = "transform(baseline_counts, n -> n / n_baseline) AS baseline_shares"
-    return edges.join(as_side(counts, "baseline"), "feature", "left").selectExpr("*", shares)
+def drift_baseline(base: DataFrame) -> DataFrame:
+    """What drift is measured against: the edges, counts and shares of each monitored feature.
+
+    The label has a row as well, whose edges part just its zeros from its ones.
+    """
+    halves = f"array_repeat(0.5D, {_BINNING.n_bins - 1}) AS edges"
+    label_edges = base.sparkSession.sql(f"SELECT '{LABEL}' AS feature, {halves}")
+    label_tallies = bin_tallies(_with_known_label(base), label_edges, Binning([LABEL]))
+    bins = stack(
+        baseline_bins(base, Binning(MONITORED, MEDIAN_FILLED)).bins,
+        with_counts(label_edges, label_tallies, _BINNING, "baseline"),
+    )
+    shares = "transform(baseline_counts, n -> try_divide(n, n_baseline)) AS baseline_shares"
+    return bins.selectExpr("*", shares)
 
 
 def track_drift(patients: DataFrame, baseline: DataFrame, folder: str) -> Feed:
-    """Keep ``weekly_drift`` current: each week's PSI and label KL against ``baseline_bins``.
+    """Keep ``weekly_drift`` current: each week's PSI and label KL against ``drift_baseline``.
 
-    The state is a few counts per week and feature, so any week can be revised at any time.
+    The state is one small tally per week, feature and bin, so any week can be revised at any time.
     """
-    weekly = _with_outcome(patients).withColumn("week_start", week_start("discharged_at"))
-    edges = baseline.select("feature", "edges")
-    counts = histogram(weekly, edges, _BINNING, ["week_start"], means={"current_rate": "outcome"})
-
-    def one_row_per_week(changed: DataFrame) -> DataFrame:
-        figures = named(
-            n_rows="max(n_current)",
-            **psi_columns(MONITORED),
-            kl_label=F.max(bernoulli_kl("current_rate", "baseline_rate")),
+
+    def label_rate(side: str) -> str:
+        zeros, ones = f"{side}_counts[0]", f"element_at({side}_counts, -1)"
+        return f"max(if(feature = '{LABEL}', try_divide({ones}, {zeros} + {ones}), NULL))"
+
+    def one_row_per_week(tallies: DataFrame) -> DataFrame:
+        bins = with_counts(baseline, tallies, _BINNING, "current", ["week_start"])
+        rates = named(baseline_rate=label_rate("baseline"), current_rate=label_rate("current"))
+        return (
+            with_psi(bins)
+            .groupBy("week_start")
+            .agg(*named(n_rows="max(n_current)", **psi_columns(MONITORED)), *rates)
+            .withColumn("kl_label", bernoulli_kl("current_rate", "baseline_rate"))
+            .drop("baseline_rate", "current_rate")
         )
-        bins = as_side(changed, "current").join(F.broadcast(baseline), "feature")
-        return with_psi(bins).groupBy("week_start").agg(*figures)
 
-    return monitor(counts, folder, "weekly_drift", ["week_start"], one_row_per_week)
+    weekly = _with_known_label(patients).withColumn("week_start", week_start("discharged_at"))
+    tallies = bin_tallies(weekly, baseline, _BINNING, per=["week_start"])
+    return monitor(tallies, folder, "weekly_drift", ["week_start"], one_row_per_week, "complete")
 
 
 def stream_drift_monitor(
@@ -120,12 +134,13 @@ def stream_drift_monitor(
         baseline = spark.read.parquet(saved)
     else:
         base = read_table(spark, data_dir, "patients", [*MONITORED, LABEL])
-        baseline = write_table(baseline_bins(base), saved)
-    return track_drift(_discharges(spark, data_dir, folder), baseline, folder).catch_up().drop("batch")
+        baseline = write_table(drift_baseline(base), saved)
+    patients = _discharges(spark, data_dir, folder)
+    return track_drift(patients, baseline, folder).catch_up().drop("batch")
 
 
-def _with_outcome(patients: DataFrame) -> DataFrame:
-    return patients.selectExpr("*", f"if({LABEL} IN (0, 1), {LABEL}, NULL) AS outcome")
+def _with_known_label(patients: DataFrame) -> DataFrame:
+    return patients.withColumn(LABEL, F.expr(f"if({LABEL} IN (0, 1), {LABEL}, NULL)"))
 
 
 def _discharges(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -60,7 +60,8 @@ def track_latency(timings: DataFrame, folder: str, max_delay: str | None = None)
     batches = first_arrivals(timed_batches(timings), "batch_id", "started_at", max_delay)
     key = ["backend", "hour_start"]
     hourly = sketched_latency(batches.withColumn("hour_start", hour_start("started_at")), key, [95])
-    return monitor(hourly.withColumnRenamed("p95_ms", "p95_ms_per_query"), folder, "hourly_latency", key)
+    figures = hourly.withColumnRenamed("p95_ms", "p95_ms_per_query")
+    return monitor(figures, folder, "hourly_latency", key)
 
 
 def stream_latency_monitor(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelward.functions.measures import f1
 from modelward.functions.sql import named
-from modelward.operators.fairness import group_counts, with_gaps
+from modelward.operators.fairness import GAPS, group_counts, with_gaps
 from modelward.operators.joins import hot_keys, lane_count, salt
 from modelward.operators.metrics import CONFUSION_COUNTS, SQUARED_ERROR
 from modelward.operators.score_log import graded_scores, valid_scores
@@ -75,7 +75,8 @@ def track_fairness(
             .agg(*named(**counts))
         )
         starts = f"explode(transform(sequence(0, {WINDOW_DAYS - 1}), age -> date_sub(day, age)))"
-        return with_gaps(daily.select("model_name", *named(window_start=starts), *counts), PROTECTED)
+        windows = daily.select("model_name", *named(window_start=starts), *counts)
+        return with_gaps(windows, PROTECTED)
 
     def add_up(rows: DataFrame) -> DataFrame:
         totals = named(**{name: f"sum({name})" for name in counts})
@@ -92,9 +93,7 @@ def stream_fairness_monitor(
     folder = output_folder(spark, output_dir, "stream_fairness_monitor")
     patients = read_table(spark, data_dir, "patients_shifted", ["patient_id", PROTECTED])
     windows = track_fairness(_log(spark, data_dir, folder), patients, folder).catch_up()
-    return windows.select(
-        "model_name", "window_start", "n_rows", "demographic_parity_diff", "equal_opportunity_diff"
-    )
+    return windows.select("model_name", "window_start", "n_rows", *GAPS)
 
 
 def track_latest_risk(log: DataFrame, folder: str) -> Feed:
@@ -104,12 +103,20 @@ def track_latest_risk(log: DataFrame, folder: str) -> Feed:
     """
 
     def one_per_patient(rows: DataFrame) -> DataFrame:
-        newest = named(newest="max(struct(scored_at, score_id, y_score))", peak_score="max(peak_score)")
+        newest = named(
+            newest="max(struct(scored_at, score_id, y_score))", peak_score="max(peak_score)"
+        )
         current = rows.groupBy("model_name", "patient_id").agg(*newest)
         return apply_threshold(current.select("model_name", "patient_id", "newest.*", "peak_score"))
 
     scores = valid_scores(log).selectExpr("*", "y_score AS peak_score")
-    return Feed(scores, folder, "latest_risk", lambda batch, _: one_per_patient(batch), one_per_patient)
+    return Feed(
+        scores,
+        folder,
+        "latest_risk",
+        changes=lambda batch, number: one_per_patient(batch),
+        merge=one_per_patient,
+    )
 
 
 def stream_latest_risk(

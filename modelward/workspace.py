@@ -60,14 +60,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits, ahead of expensive per-row work."""
+    """Give every core a share of a small scan or checkpoint, ahead of expensive per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    partitions = scan.rdd.getNumPartitions()
+    # Spark cuts small files into one split per core, but splits without a row group stay empty.
+    has_idle_cores = partitions < cores or (partitions == cores and scan.inputFiles())
+    return scan.repartition(cores) if has_idle_cores else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that one's idle cores run another's tasks."""
-    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(in_this_job_group(step)) for step in steps]
+        # Each step gets its own copy of the caller's job group and other thread properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

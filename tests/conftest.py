@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from modelward.streaming.feeds import CLUSTER_STATE_SETTINGS
 from modelward.workspace import BLOCK_SETTING, BROADCAST_SETTING
 from tests.support.datasets import Case, odd_tables, write_tables
 
@@ -34,6 +35,7 @@ def cramped(spark):
     """
     session = spark.newSession()
     settings = {
+        **CLUSTER_STATE_SETTINGS,
         BROADCAST_SETTING: 0,
         BLOCK_SETTING: 16 << 10,
         "spark.sql.shuffle.partitions": 4,

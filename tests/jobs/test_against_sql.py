@@ -36,6 +36,7 @@ SQL_OF = {
     scoring.export_predictions_csv: scoring_sql.CURRENT_PREDICTIONS,
     scoring.merge_late_outcomes: scoring_sql.MERGED_OUTCOMES,
     evaluation.logged_model_metrics: evaluation_sql.LOGGED_MODEL_METRICS,
+    evaluation.corrected_model_metrics: evaluation_sql.CORRECTED_MODEL_METRICS,
     evaluation.rolling_model_auc: evaluation_sql.ROLLING_MODEL_AUC,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.best_f1_threshold: evaluation_sql.BEST_F1_THRESHOLD,

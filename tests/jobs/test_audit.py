@@ -49,7 +49,8 @@ def test_full_run_returns_what_it_writes(case, tmp_path):
     assert len(headlines) == 22
     assert_same_rows(headlines, expected_headlines(case, balanced=True), 1e-6)
     for row in headlines:
-        assert json_records(tmp_path / "new" / row["report"])[0][row["metric"]] == row["metric_value"]
+        (written,) = json_records(tmp_path / "new" / row["report"])
+        assert written[row["metric"]] == row["metric_value"]
     sizes = {name: len(data) for name, data in contents(tmp_path / "new").items()}
     listed = json_records(tmp_path / "new" / "artefacts")
     assert listed == [{"artefact": name, "n_bytes": sizes[name]} for name in audit.ARTEFACTS]
@@ -65,7 +66,8 @@ def test_rerun_repairs_the_folder_and_the_baseline_run_leaves_it_alone(spark, od
     case.run(audit.full_audit_run, tmp_path)
     assert contents(tmp_path) == first
 
-    base, current = (plain.finite(case.frame(name).bmi) for name in ("patients", "patients_shifted"))
+    base = plain.finite(case.frame("patients").bmi)
+    current = case.frame("patients_shifted").bmi
     edges = base.quantile(np.arange(1, 10) / 10) - 1e-9
     expected = expected_headlines(case, False, psi_bmi=plain.psi(base, current, edges, True))
     assert_same_rows(case.run(audit.baseline_audit_run, tmp_path), expected, 1e-6)
@@ -86,7 +88,8 @@ def test_csv_and_npy_inputs_give_the_same_audit(spark, tmp_path):
         stored.frame(name)[columns].to_csv(files / f"{name}.csv", index=False, na_rep="NA")
     for name in ("qa_pairs", "retrieval_timings"):
         stored.frame(name).to_csv(files / f"{name}.csv", index=False)
-    assert_same_rows(audit.full_audit_run(spark, str(files)), expected_headlines(stored, True), 1e-6)
+    headlines = audit.full_audit_run(spark, str(files))
+    assert_same_rows(headlines, expected_headlines(stored, balanced=True), 1e-6)
 
 
 def test_an_absent_table_or_column_stops_the_run_before_it_writes(spark, tmp_path):

@@ -3,10 +3,13 @@
 import re
 from urllib.parse import unquote, unquote_plus
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from modelward.plans import deliveries, fairness, retrieval, scoring
+from modelward.sources.schemas import MONITORED
 from modelward.sources.versioned_table import VersionedTable
 from modelward.streaming.patients import stream_ingest_patient_files
 from tests.support import brute_force as plain
@@ -41,6 +44,24 @@ def test_streamed_patient_files(case, tmp_path):
     assert quarantine.count() == sum(record is None for _, record in records)
 
 
+def test_delivery_quality(case):
+    def prepared(rows: pd.DataFrame) -> pd.DataFrame:
+        values = plain.finite(rows[list(MONITORED)])
+        return values.fillna({"hba1c": values.hba1c.dropna().median()})
+
+    base, expected = prepared(case.frame("patients")), []
+    edges = base.quantile(np.arange(1, 10) / 10) - 1e-9
+    for file in plain.delivered(case.rows("dataset_files"), "patients.csv"):
+        records = plain.patient_records(file)
+        good, worst = pd.DataFrame(filter(None, records)), (None, None)
+        if len(good):
+            worst = max((plain.psi(base[c], prepared(good)[c], edges[c]), c) for c in MONITORED)
+        if records:
+            expected.append((file["file_id"], file["file_path"], len(records), len(good), *worst))
+    result = case.run(deliveries.delivery_quality)
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
+
+
 def test_question_files(case, tmp_path):
     is_id = re.compile("[0-9]{1,18}").fullmatch
     files = plain.delivered(case.rows("dataset_files"), "qa.csv")
@@ -114,8 +135,8 @@ def test_exported_predictions_ascend_across_each_models_files(cramped, odd_dir,
 
 
 def test_ground_truth_file_is_in_query_order(cramped, odd_dir, tmp_path):
-    neighbours = sorted(retrieval.ground_truth_neighbours(cramped, odd_dir, str(tmp_path)).collect())
-    expected = [{"q_id": str(q_id), "top_doc_ids": ids} for q_id, ids in neighbours]
+    neighbours = retrieval.ground_truth_neighbours(cramped, odd_dir, str(tmp_path)).collect()
+    expected = [{"q_id": str(q_id), "top_doc_ids": ids} for q_id, ids in sorted(neighbours)]
     assert csv_records(tmp_path / "ground_truth") == expected
 
 

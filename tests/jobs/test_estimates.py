@@ -63,8 +63,10 @@ def test_sketched_deciles_and_their_psi(case):
 
 
 def times_by(case, period: str) -> dict[tuple, list[float]]:
-    query = f"""SELECT backend, {period} AS period, list(ms_per_query ORDER BY ms_per_query) AS times
-                FROM {TIMED_BATCHES} GROUP BY ALL"""
+    query = f"""
+        SELECT backend, {period} AS period, list(ms_per_query ORDER BY ms_per_query) AS times
+        FROM {TIMED_BATCHES} GROUP BY ALL
+    """
     return {(row["backend"], row["period"]): row["times"] for row in case.sql(query)}
 
 
@@ -76,7 +78,8 @@ def assert_near_rank(value: float, times: list[float], fraction: float, slack: f
 
 def test_monthly_latency_percentiles(case):
     expected = times_by(case, "date_trunc('month', started_at)::DATE")
-    for backend, month, n_batches, *estimates in case.run(latency.approx_latency_percentiles).collect():
+    result = case.run(latency.approx_latency_percentiles).collect()
+    for backend, month, n_batches, *estimates in result:
         times = expected.pop((backend, month))
         assert n_batches == len(times)
         for estimate, fraction in zip(estimates, (0.5, 0.95, 0.99), strict=True):
@@ -84,6 +87,17 @@ def test_monthly_latency_percentiles(case):
     assert not expected
 
 
+def test_measured_latency_times_every_query_once(case, tmp_path, monkeypatch):
+    monkeypatch.setattr(latency, "QUERIES_PER_BATCH", 4)
+    summary = case.run(latency.measured_search_latency, tmp_path).head()
+    timings = pd.read_parquet(tmp_path / "timings").sort_values("batch_id")
+    full, rest = divmod(len(plain.usable(case.rows("query_vectors"))[0]), 4)
+    assert timings.n_queries.tolist() == [4] * full + [rest] * bool(rest)
+    per_query = timings.elapsed_ms / timings.n_queries
+    assert per_query.min() > 0
+    assert summary[:3] == pytest.approx((len(timings), per_query.mean(), per_query.quantile(0.95)))
+
+
 def test_hourly_latency_stream(case):
     expected = times_by(case, "date_trunc('hour', started_at)")
     for row in rows_of(case.run(stream_latency_monitor)):

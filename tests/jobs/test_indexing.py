@@ -18,7 +18,7 @@ from tests.support.outputs import json_records
 
 def assert_good_hits(result, probe_ids, doc_ids, scores: np.ndarray, k: int) -> None:
     """Each probe has k distinct hits with true scores in rank order, nine in ten among its best."""
-    hits = pd.DataFrame(map(dict.values, rows_of(result)), columns=["probe", "rank", "doc", "score"])
+    hits = pd.DataFrame(rows_of(result)).set_axis(["probe", "rank", "doc", "score"], axis=1)
     hits = hits.sort_values(["probe", "score", "doc"], ascending=[True, False, True])
     assert hits.probe.tolist() == np.repeat(probe_ids, k).tolist()
     assert hits["rank"].tolist() == list(range(1, k + 1)) * len(probe_ids)

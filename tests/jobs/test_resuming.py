@@ -98,10 +98,12 @@ def test_a_maximum_delay_drops_only_what_is_later(spark, tmp_path):
 
 def test_a_maximum_delay_lets_waiting_scores_expire(spark, tmp_path):
     moments = [datetime(2024, 1, 1) + timedelta(days=day) for day in (-1, 0, 60, 61, 300)]
-    deliver(tmp_path, "outcome_reports", [(at, 1, 1, when, when) for at, when in enumerate(moments)])
+    reports = [(report_id, 1, 1, when, when) for report_id, when in enumerate(moments)]
+    deliver(tmp_path, "outcome_reports", reports)
     deliver(tmp_path, "score_log", [scoring(1, 0, None), scoring(2, 300, None)])
     folder = str(tmp_path)
-    streams = (read_stream(spark, folder, name, folder) for name in ("score_log", "outcome_reports"))
+    tables = "score_log", "outcome_reports"
+    streams = (read_stream(spark, folder, name, folder) for name in tables)
     feed = scores.match_outcomes(*streams, folder, max_delay="10 days")
     query = feed.start(availableNow=True)
     query.awaitTermination()

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from modelward.operators import svd
+from modelward.operators.sparse_blocks import BlockedMatrix
 from modelward.operators.svd import decompose, svd_embed
 from modelward.operators.tfidf import fit_corpus, tfidf
 from modelward.plans import text
 from modelward.plans.inputs_sql import JUDGEMENTS
+from modelward.workspace import BLOCK_SETTING
 from tests.support import brute_force as plain
 from tests.support.compare import rows_of
 from tests.support.datasets import Case, odd_tables, write_tables
@@ -50,7 +53,7 @@ def test_embeddings_and_the_saved_projection(case, exact, tmp_path):
 
     terms = case.spark.read.parquet(f"{tmp_path}/terms")
     later = case.spark.createDataFrame(list(texts(case)[1].items()), "item_id long, text string")
-    again = svd_embed(later, tfidf(later, "item_id", "text", terms), terms)
+    again = svd_embed(later, BlockedMatrix.of(tfidf(later, "item_id", "text", terms)), terms)
     np.testing.assert_array_equal(matrix(rows_of(again)), queries)
 
 
@@ -63,7 +66,8 @@ def test_retrieval_from_raw_text(case, exact, tmp_path):
     for row, query in zip(report, queries):
         scores, wanted, found = docs @ query, truth[row.q_id], set(row.top_doc_ids)
         best = np.sort(scores)[:-4:-1] if query.any() else []
-        np.testing.assert_allclose([scores[doc_ids.index(d)] for d in row.top_doc_ids], best, atol=1e-3)
+        returned = [scores[doc_ids.index(doc_id)] for doc_id in row.top_doc_ids]
+        np.testing.assert_allclose(returned, best, atol=1e-3)
         grades = (len(found & wanted) / len(wanted), found == wanted) if wanted else (None, None)
         assert row[2:] == (len(wanted), *grades)
     recalls = [row.recall for row in report if row.n_true]
@@ -79,11 +83,43 @@ def test_a_truncated_decomposition_is_close_and_repeatable(spark, data_root):
         corpus = fit_corpus(docs, "item_id", "text")
         found = decompose(corpus, n_components=60)
         np.testing.assert_allclose(found.singular_values, values, rtol=0.05)
-        runs.append(matrix(rows_of(svd_embed(docs, corpus.weights, found.terms))))
+        runs.append(matrix(rows_of(svd_embed(docs, found.matrix, found.terms))))
     assert np.sqrt(np.mean((runs[0] @ runs[0].T - exact_docs @ exact_docs.T) ** 2)) < 0.025
     np.testing.assert_array_equal(*runs)
 
 
+@pytest.mark.parametrize("guess_entries", [4000, 100])
+def test_a_first_guess_from_some_documents_leads_to_the_values_of_all(
+    spark, data_root, monkeypatch, guess_entries
+):
+    contents = list(texts(Case(spark, str(data_root / "sf0.01")))[0].values())
+    values, _, _ = plain.exact_embeddings(contents, [], rank=25)
+    session = spark.newSession()
+    session.conf.set(BLOCK_SETTING, 256 << 10)
+    monkeypatch.setattr(svd, "_GUESS_ENTRIES", guess_entries)
+    docs = session.createDataFrame(list(enumerate(contents)), "item_id long, text string")
+    found = decompose(fit_corpus(docs, "item_id", "text"), n_components=25)
+    np.testing.assert_allclose(found.singular_values, values, rtol=0.05)
+
+
+def test_a_large_corpus_needs_two_passes_after_its_first_guess(spark, monkeypatch, caplog):
+    rng = np.random.default_rng(0)
+    contents = [
+        " ".join([*(f"t{n % 12}w{w}" for w in rng.zipf(2, 5) % 20), f"rare{rng.integers(500)}"])
+        for n in rng.zipf(1.3, 2400)
+    ]
+    session = spark.newSession()
+    session.conf.set(BLOCK_SETTING, 256 << 10)
+    monkeypatch.setattr(svd, "_GUESS_ENTRIES", 2500)
+    docs = session.createDataFrame(list(enumerate(contents)), "item_id long, text string")
+    with caplog.at_level("INFO", svd.__name__):
+        found = decompose(fit_corpus(docs, "item_id", "text"), n_components=8)
+    values, _, _ = plain.exact_embeddings(contents, [], rank=8)
+    np.testing.assert_allclose(found.singular_values, values, rtol=0.005)
+    whole_passes = [m for m in caplog.messages if f"over {found.matrix.n_blocks} blocks" in m]
+    assert len(whole_passes) == 2 < len(caplog.messages)
+
+
 def test_a_corpus_without_terms_gives_zero_vectors(spark, tmp_path):
     guides = [(1, None, None), (2, None, "a ?")]
     data_dir = write_tables(tmp_path, odd_tables() | {"guide_docs": guides})

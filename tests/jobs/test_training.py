@@ -103,7 +103,8 @@ def test_cross_validation(case):
     folds, expected = rows.groupby(LABEL).cumcount() % 5, []
     for fold in range(5):
         train, test = rows[folds != fold], rows[folds == fold]
-        quality = plain.grades(test[LABEL], plain.fit(train).predict(test), "roc_auc", "f1", "brier")
+        scores = plain.fit(train).predict(test)
+        quality = plain.grades(test[LABEL], scores, "roc_auc", "f1", "brier")
         expected.append({"fold": fold, "n_train": len(train), "n_test": len(test), **quality})
     assert_same_rows(case.run(training.cross_validation), expected, FITTED)
 
@@ -188,7 +189,8 @@ def test_recalibration(case):
 
 def test_model_ignores_row_order_and_the_features_of_test_rows(spark, odd_dir, tmp_path):
     original = Case(spark, odd_dir)
-    held_out = {row["patient_id"] for row in original.sql(STRATIFIED_SPLIT) if row["split"] == "test"}
+    parts = original.sql(STRATIFIED_SPLIT)
+    held_out = {row["patient_id"] for row in parts if row["split"] == "test"}
     patients = [
         (row[0], 999, -5.0, *row[3:]) if row[0] in held_out else row
         for row in reversed(odd_tables()["patients"])
@@ -199,6 +201,14 @@ def test_model_ignores_row_order_and_the_features_of_test_rows(spark, odd_dir, t
     assert before.brier != after.brier
 
 
+def test_two_trainings_agree(case, parts):
+    train, test = parts
+    found = {row.artefact: row for row in case.run(training.reproducibility_check).collect()}
+    sizes = {"split": len(train) + len(test), "model": len(FEATURES) + 1, "predictions": len(test)}
+    assert {name: row.n_rows for name, row in found.items()} == sizes
+    assert all(row.is_equal and row.first_sha256 == row.second_sha256 for row in found.values())
+
+
 @pytest.mark.parametrize("kept_labels", [(0,), ()])
 def test_training_needs_both_classes(spark, tmp_path, kept_labels):
     patients = [row for row in odd_tables()["patients"] if row[-2] in kept_labels]

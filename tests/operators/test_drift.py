@@ -57,6 +57,14 @@ def test_median_filled_bins_equal_numpy_on_many_tiny_groups(session):
         np.testing.assert_array_equal([row.baseline_counts, row.current_counts], counts)
 
 
+def test_histogram_keeps_empty_bins_and_counts_missing_rows_in_shares(spark):
+    binning = Binning(["x"], n_bins=4)
+    edges = drift.quantile_edges(values(spark, [1, 1, 1, 5, 9]), binning)
+    assert edges.collect() == [("x", [1, 1, 5])]
+    bins = drift.histogram(values(spark, [-7, 1, 4.9, None]), edges, binning).collect()
+    assert [row[1:] for row in bins] == [(0, 1, 0.25), (1, 0, 0), (2, 2, 0.5), (3, 0, 0)]
+
+
 def test_bands(spark):
     banded = drift.psi_band(values(spark, [0.099, 0.1, 0.2, 0.201, None]), "x")
     expected = ["stable", "moderate", "moderate", "significant", None]
@@ -68,7 +76,8 @@ def test_label_kl_is_that_of_current_from_baseline(spark):
         return spark.range(1000).selectExpr(f"int(id < {n_positive}) AS y")
 
     expected = 0.3 * math.log(0.3 / 0.2) + 0.7 * math.log(0.7 / 0.8)
-    assert drift.label_kl(labels(200), labels(300), "y").head() == (pytest.approx(expected), 0.2, 0.3)
+    divergence = drift.label_kl(labels(200), labels(300), "y").head()
+    assert divergence == (pytest.approx(expected), 0.2, 0.3)
     assert drift.label_kl(labels(0), labels(0), "y").head() == (0, 0, 0)
     assert drift.label_kl(labels(0), labels(1000), "y").head()[0] == pytest.approx(-math.log(1e-9))
     assert drift.label_kl(labels(5), labels(5).limit(0), "y").head() == (None, 0.005, None)

@@ -30,7 +30,8 @@ def predictions(spark):
 def noisy_scores(spark, n_rows: int):
     label = "int(id % 4 = 0)"
     score = f"(pmod(xxhash64(id), 1000000) / 1e6 + 0.3 * {label}) / 1.3"
-    return spark.range(n_rows).selectExpr(f"{label} AS y_true", f"if(id % 3 = 0, 0.5, {score}) y_score")
+    columns = f"{label} AS y_true", f"if(id % 3 = 0, 0.5, {score}) AS y_score"
+    return spark.range(n_rows).selectExpr(*columns)
 
 
 def test_confusion_matrix_and_f1(predictions):
@@ -79,8 +80,8 @@ def test_summaries_stay_small_and_accurate_for_tightly_packed_scores(spark):
     )
     summaries = metrics.score_summaries(rows, ["part"])
     assert {len(row.points) for row in summaries.collect()} == {metrics.SUMMARY_POINTS}
-    exact = metrics.roc_auc(rows).head().roc_auc
-    assert metrics.summary_auc(summaries, []).head() == (50_000, 150_000, pytest.approx(exact, abs=7e-4))
+    near_exact = pytest.approx(metrics.roc_auc(rows).head().roc_auc, abs=7e-4)
+    assert metrics.summary_auc(summaries, []).head() == (50_000, 150_000, near_exact)
 
 
 @given(st.integers(1, 10**12), st.lists(st.floats(0, 1), max_size=4))
@@ -112,7 +113,8 @@ def test_fingerprint_sees_the_multiset_of_rounded_values(spark):
         "two others": [(1, 0.25), (2, 0.0), (4, 1.0), (4, 1.0)],
     }
     rows = [(name, *row) for name, table in tables.items() for row in table]
-    digested = fingerprint(spark.createDataFrame(rows, ["name", "id", "x"]), ["id", "x"], by=["name"])
+    named_tables = spark.createDataFrame(rows, ["name", "id", "x"])
+    digested = fingerprint(named_tables, ["id", "x"], by=["name"])
     digests = {row.name: row.sha256 for row in digested.collect()}
     assert digests.pop("same") == digests["plain"]
     assert len(set(digests.values())) == len(digests)

@@ -131,10 +131,10 @@ def test_large_groups_get_the_same_models_as_small_ones(examples, monkeypatch):
 
 def test_many_models_score_like_few(spark, examples, monkeypatch):
     params = spark.createDataFrame(
-        [(model, term, 0.0, 1.0, 2.0, model / 10) for model in range(5) for term in ("a", "intercept")],
+        [(n, term, 0.0, 1.0, 2.0, n / 10) for n in range(5) for term in ("a", "intercept")],
         ["model", *scoring.TERM_COLUMNS],
     )
     inlined = score(examples, params, ["a", "b"], by=["model"]).toArrow()
-    monkeypatch.setattr(scoring, "MAX_INLINED_MODELS", 2)
+    monkeypatch.setattr(scoring, "MAX_INLINED_TERMS", 2)
     assert len(inlined) == 5 * 300
     assert_same_rows(score(examples, params, ["a", "b"], by=["model"]), inlined)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelward import workspace
-from modelward.operators import svd
+from modelward.operators import sparse_blocks, svd
 from modelward.operators.joins import hot_keys, lookup_join, salt
 from modelward.operators.ordering import RANGE, in_ranges, running_totals
 from modelward.operators.tfidf import fit_corpus
@@ -22,7 +22,8 @@ def plan_of(df, capsys) -> str:
 
 
 def skewed(spark, n_rows: int = 6000):
-    return spark.range(n_rows).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    return spark.range(n_rows).selectExpr("id", key)
 
 
 def test_running_totals_carry_over_from_range_to_range(session):
@@ -68,13 +69,14 @@ def test_scans_are_pruned_and_filtered(spark, odd_dir, capsys):
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_dir, capsys):
-    assert "row_number(), 20, Partial" in plan_of(evaluation.top_risk_patients(spark, odd_dir), capsys)
+    plan = plan_of(evaluation.top_risk_patients(spark, odd_dir), capsys)
+    assert "row_number(), 20, Partial" in plan
 
 
 def test_summing_a_terms_rows_in_two_steps_changes_nothing(cramped, odd_dir, monkeypatch):
     corpus = fit_corpus(cramped.read.parquet(f"{odd_dir}/guide_docs.parquet"), "doc_id", "text")
     in_one_step = svd.decompose(corpus, 40).singular_values
-    monkeypatch.setattr(svd, "_MAX_FAN_IN", 1)
+    monkeypatch.setattr(sparse_blocks, "_MAX_FAN_IN", 1)
     np.testing.assert_allclose(svd.decompose(corpus, 40).singular_values, in_one_step, rtol=1e-5)
 
 

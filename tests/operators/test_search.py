@@ -19,7 +19,8 @@ def vectors(spark, id_col: str, matrix):
 @given(st.integers(0, 10**6), st.integers(1, 12), st.sampled_from([0, 1, 30]))
 def test_screening_never_loses_a_winner(seed, k, spread):
     rng = np.random.default_rng(seed)
-    near_copies = rng.normal(size=(3, 24))[rng.integers(3, size=90)] + rng.normal(size=(90, 24)) / 1e7
+    copies = rng.normal(size=(3, 24))[rng.integers(3, size=90)]
+    near_copies = copies + rng.normal(size=(90, 24)) / 1e7
     matrix = np.float32(near_copies * 10.0 ** rng.integers(-spread, spread + 1, size=(90, 1)))
     matrix[::17] = 0
     queries, docs = matrix[:10], matrix[10 : 11 + seed % 80]
@@ -85,4 +86,11 @@ def test_a_word_in_every_document_is_still_searched_exactly(session):
     corpus = fit_corpus(session.createDataFrame(texts, ["id", "text"]), "id", "text")
     asked = session.createDataFrame([(1, "THE"), (2, "w7x0"), (3, "unseen")], ["id", "text"])
     hits = sparse_top_k(tfidf(asked, "id", "text", corpus.vocabulary), corpus.weights)
-    assert sorted(row[:3] for row in hits.collect()) == [(1, 1, 50), (1, 2, 100), (1, 3, 1), (2, 1, 7)]
+    found = sorted(row[:3] for row in hits.collect())
+    assert found == [(1, 1, 50), (1, 2, 100), (1, 3, 1), (2, 1, 7)]
+
+
+def test_a_vocabulary_can_be_limited_to_the_most_widespread_terms(spark):
+    docs = spark.createDataFrame([(1, "zz bb bb"), (2, "zz aa")], ["id", "text"])
+    vocabulary = fit_corpus(docs, "id", "text", max_features=2).vocabulary
+    assert sorted(row[:2] for row in vocabulary.collect()) == [("aa", 1), ("zz", 2)]

@@ -27,7 +27,8 @@ def test_csv_columns_are_typed_by_name_or_inferred(spark, tmp_path):
 
 def test_csv_round_trip_loses_no_digits_or_characters(spark, tmp_path):
     rows = [(1, 0.1 + 0.2, ' a,"b"\n'), (2, 5e-324, None)]
-    written = write_csv(spark.createDataFrame(rows[::-1], ["id", "x", "t"]), f"{tmp_path}/t", ["id"])
+    table = spark.createDataFrame(rows[::-1], ["id", "x", "t"])
+    written = write_csv(table, f"{tmp_path}/table", ["id"])
     assert sorted(written.collect()) == rows
 
 
@@ -68,7 +69,8 @@ def test_versioned_table_merges_changes_and_takes_snapshots(spark, tmp_path):
     with pytest.raises(InputError, match="nothing has been committed"):
         opened().read()
     for version in range(5):
-        assert opened().commit(spark.range(version, version + 2).selectExpr("id", f"{version} AS v"))
+        changes = spark.range(version, version + 2).selectExpr("id", f"{version} AS v")
+        assert opened().commit(changes)
         expected = [(key, min(key, version)) for key in range(version + 2)]
         assert sorted(opened().read().collect()) == expected
     assert not opened().commit(spark.range(9).selectExpr("id", "9 AS v"), version=4)

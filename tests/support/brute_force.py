@@ -123,7 +123,8 @@ def unit(matrix: np.ndarray) -> np.ndarray:
 
 def exact_embeddings(docs: list, questions: list, rank: int = 258) -> tuple[np.ndarray, ...]:
     """Singular values, document vectors and question vectors from a dense decomposition."""
-    bags = [Counter(regex.findall(r"[\p{L}\p{N}]{2,}", (t or "").lower())) for t in docs + questions]
+    term = regex.compile(r"[\p{L}\p{N}]{2,}")
+    bags = [Counter(term.findall((text or "").lower())) for text in docs + questions]
     frequencies = Counter(term for bag in bags[: len(docs)] for term in bag)
     idf = np.log((1 + len(docs)) / (1 + np.array(list(frequencies.values())))) + 1
     weights = unit(np.array([[bag[term] for term in frequencies] for bag in bags]) * idf)

@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All patients, texts and damaged files are made up for the tests."""
+"""Small tables full of odd rows. All patients, texts and damaged files are made up for tests."""
 
 import io
 import random
@@ -223,7 +223,7 @@ def _files(rng: random.Random, vectors: np.random.Generator) -> list[tuple]:
         f"4,{good},extra",
         "5,50",
         f'6,"{good}',
-        *(f"7,{good.replace('27.5', bad)}" for bad in ("NA", "inf", "1e999", '"27,5"', "1d", "\t2")),
+        *(f"7,{good.replace('27.5', x)}" for x in ("NA", "inf", "1e999", '"27,5"', "1d", "\t2")),
         *(f"8,{good.replace('50', bad)}" for bad in ("50.0", "2147483648", "٥", "")),
         f"9,{good[:-1]}2",
         f"{2**63},{good}",

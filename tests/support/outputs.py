@@ -10,8 +10,10 @@ def part_files(folder: Path) -> list[Path]:
 
 
 def json_records(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in part_files(folder) for line in part.read_bytes().splitlines()]
+    files = (part.read_bytes().splitlines() for part in part_files(folder))
+    return [json.loads(line) for lines in files for line in lines]
 
 
 def csv_records(folder: Path) -> list[dict]:
-    return [row for part in part_files(folder) for row in csv.DictReader(part.read_text().splitlines())]
+    files = (part.read_text().splitlines() for part in part_files(folder))
+    return [row for lines in files for row in csv.DictReader(lines)]
