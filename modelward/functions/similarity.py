@@ -61,7 +61,8 @@ class Screen:
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The score of each pair, equal to the last bit to ``functions.vectors.dot``."""
         scores = np.zeros(len(rows))
-        for at in pieces(np.arange(len(rows)), 256):
+        # Only a pair with a zero vector has no slack, and its score is 0.
+        for at in pieces(np.flatnonzero(self.slack(rows, columns)), 256):
             products = np.multiply(self.queries[rows[at]], self.docs[columns[at]], dtype=np.float64)
             scores[at] += products.cumsum(axis=1)[:, -1]
         return scores

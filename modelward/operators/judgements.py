@@ -87,6 +87,38 @@ def recall_by_depth(hits: DataFrame, truth: DataFrame, max_k: int) -> DataFrame:
     return mean_grades(stack(grade_lists(cut), depths), ["k"])
 
 
+def compare_searches(
+    trials: Sequence[DataFrame], exact: DataFrame, truth: DataFrame, tie_margin: float = 1e-6
+) -> DataFrame:
+    """Grade the hits of several searches, numbered as ``trial``, against those of exact search.
+
+    ``exact_agreement`` is the share of the exact hits that are matched by a hit as good, within
+    ``tie_margin``. ``judged_recall`` is the recall by the judgements, and ``recall_lost`` its drop.
+    """
+    yardsticks = grade_lists(align_judgements(ranked_lists(exact), truth, "full")).selectExpr(
+        f"explode(sequence(0, {len(trials) - 1})) AS trial",
+        "q_id",
+        "gt_ids",
+        "scores AS exact_scores",
+        "recall AS exact_recall",
+    )
+    found = (
+        stack(*(hits.withColumn("trial", F.lit(number)) for number, hits in enumerate(trials)))
+        .groupBy("trial", "q_id")
+        .agg(*named(doc_ids="collect_list(doc_id)", scores="collect_list(score)"))
+    )
+    aligned = yardsticks.join(found, ["trial", "q_id"], "left")
+    graded = grade_lists(aligned.withColumn("doc_ids", F.expr("coalesce(doc_ids, array())")))
+    as_good = f"array_size(filter(scores, s -> s >= array_min(exact_scores) - {tie_margin}))"
+    return graded.groupBy("trial").agg(
+        *named(
+            exact_agreement=f"try_divide(sum({as_good}), sum(array_size(exact_scores)))",
+            judged_recall="avg(recall)",
+            recall_lost="avg(exact_recall - recall)",
+        )
+    )
+
+
 def judged_pairs(truth: DataFrame) -> DataFrame:
     """One ``q_id, doc_id`` row per true id."""
     return truth.selectExpr("q_id", "explode(gt_ids) AS doc_id")

@@ -63,6 +63,8 @@ class Fit:
                 "training needs both classes, but has "
                 f"{class_sizes[0]} rows labelled 0 and {class_sizes[1]} labelled 1"
             )
+        if not np.isfinite(scaler).all():
+            raise ValueError("a feature's values are too large to standardise")
         balance = class_weights(class_sizes) if settings.class_weight else (1.0, 1.0)
         self.scaler, self.parts, self.passes_left = scaler, parts, settings.max_iter
         self.costs = settings.C * np.array(balance)

@@ -37,14 +37,14 @@ def ingest_patient_csv(
     Writes the valid ``records``, and the others to ``quarantine`` with their text and reason.
     """
     folder = output_folder(spark, output_dir, "ingest_patient_csv")
-    records = patient_records(spread(delivered(_files(spark, data_dir), "patients.csv")))
+    records = patient_records(delivered(_files(spark, data_dir), "patients.csv"))
     return _load(records, ["file_id", *PATIENT_RECORD], folder)
 
 
 def ingest_qa_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered question files into ``records``; broken ones go to ``quarantine``."""
     folder = output_folder(spark, output_dir, "ingest_qa_csv")
-    records = question_records(spread(delivered(_files(spark, data_dir), "qa.csv")))
+    records = question_records(delivered(_files(spark, data_dir), "qa.csv"))
     return _load(records, ["file_id", "q_id", "question", "answer", "gt_ids"], folder)
 
 
@@ -65,7 +65,7 @@ def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     whose valid values are furthest from the baseline, with that PSI. Small files drift by chance,
     so read ``max_psi`` together with ``n_valid``.
     """
-    files = spread(delivered(_files(spark, data_dir), "patients.csv"))
+    files = delivered(_files(spark, data_dir), "patients.csv")
     columns = "file_id", "file_path", "reason", *MONITORED
     records = checkpoint(patient_records(files).select(*columns))
     base = read_table(spark, data_dir, "patients", MONITORED)

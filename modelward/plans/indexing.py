@@ -1,30 +1,38 @@
 """Jobs that build approximate search indexes, use them and measure what they cost in recall."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from modelward.functions.sql import literal, named
+from modelward.functions.sql import literal
 from modelward.operators.cell_index import CellIndex, build_index, route, search_cells
 from modelward.operators.graph_index import adjacency, entry_points, neighbour_graph, walk_graph
-from modelward.operators.joins import side_by_side, stack
-from modelward.operators.judgements import align_judgements, grade_lists
-from modelward.operators.search import rank_hits, ranked_lists, top_k
+from modelward.operators.joins import side_by_side
+from modelward.operators.judgements import compare_searches
+from modelward.operators.search import rank_hits, top_k
 from modelward.plans.inputs import document_vectors, judgements, question_vectors
 from modelward.plans.retrieval import TOP_K
+from modelward.sources.indexes import save_index
 from modelward.sources.sinks import write_report, write_table
-from modelward.workspace import checkpoint, concurrently, output_folder
+from modelward.workspace import checkpoint, output_folder
 
 __all__ = ["index_cells", "approx_top_documents", "approx_neighbour_graph", "index_recall_tradeoff"]
 
 GRAPH_DEGREE = 5
 
-# The settings that the trade-off job compares, and the score gap within which documents tie.
+# The settings that the trade-off job compares.
 REACHES = (0.05, 0.15, 0.3)
 WALK_DEGREE, WALK_BEAM, WALK_HOPS = 12, 6, 3
-TIE_MARGIN = 1e-6
+
+
+class _Trial(NamedTuple):
+    method: str
+    setting: str
+    n_scored: int
+    seconds: float
+    hits: DataFrame
 
 
 def index_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,85 +82,48 @@ def index_recall_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     queries, docs = checkpoint(question_vectors(spark, data_dir)), document_vectors(spark, data_dir)
     index = build_index(docs)
-    neighbours = adjacency(checkpoint(neighbour_graph(index, WALK_DEGREE)), WALK_DEGREE)
-    entries = entry_points(index)
-    n_queries, n_docs, n_entries = queries.count(), index.members.count(), entries.count()
-
-    exact, exact_seconds = _timed(lambda: checkpoint(top_k(queries, docs, TOP_K)))
-    trials = [("exact", "all documents", exact, n_queries * n_docs, exact_seconds)]
-    for reach in REACHES:
-        routes, routing = _timed(lambda: route(queries, index, TOP_K, reach))
-        hits, searching = _timed(lambda: checkpoint(search_cells(routes, index, TOP_K)))
-        n_scored = routes.selectExpr("coalesce(sum(n_candidates), 0)").head()[0]
-        trials.append(("cells", f"reach={reach}", hits, n_scored, routing + searching))
-    walk, seconds = walk_graph(queries, docs, neighbours, entries, WALK_BEAM), 0.0
-    for hops in range(1, WALK_HOPS + 1):
-        visited, hopping = _timed(lambda: next(walk))
-        seconds += hopping
-        n_scored = visited.count() + n_queries * max(n_entries - WALK_BEAM, 0)
-        trials.append(("graph", f"hops={hops}", rank_hits(visited, TOP_K), n_scored, seconds))
+    n_pairs = queries.count() * index.members.count()
+    started = time.perf_counter()
+    hits = checkpoint(top_k(queries, docs, TOP_K))
+    exact = _Trial("exact", "all documents", n_pairs, time.perf_counter() - started, hits)
+    trials = [exact, *_cell_trials(queries, index), *_graph_trials(queries, index)]
 
     costs = spark.createDataFrame(
-        [(number, *trial[:2], *trial[3:]) for number, trial in enumerate(trials)],
+        [(number, *trial[:-1]) for number, trial in enumerate(trials)],
         "trial int, method string, setting string, n_scored bigint, seconds double",
     )
-    grades = _grade_trials([trial[2] for trial in trials], exact, judgements(spark, data_dir))
+    truth = judgements(spark, data_dir)
+    grades = compare_searches([trial.hits for trial in trials], exact.hits, truth)
     return costs.join(grades, "trial", "left").selectExpr(
         "method",
         "setting",
         "exact_agreement",
         "judged_recall",
         "recall_lost",
-        f"try_divide(n_scored, {literal(float(n_queries * n_docs))}) AS scored_share",
+        f"try_divide(n_scored, {literal(float(n_pairs))}) AS scored_share",
         "seconds",
-        f"{literal(exact_seconds)} - seconds AS seconds_saved",
-    )
-
-
-def save_index(index: CellIndex, folder: str) -> CellIndex:
-    """Write an index and return it as saved. A large cell is written by several tasks."""
-    n_tasks = max(index.members.rdd.getNumPartitions(), 1)
-    by_cell = index.members.repartitionByRange(n_tasks, "cell_id", "doc_id")
-    return CellIndex(
-        *concurrently(
-            by_cell.sparkSession,
-            lambda: write_table(index.cells, f"{folder}/cells"),
-            lambda: write_table(by_cell, f"{folder}/members", partition_by=["cell_id"]),
-        )
+        f"{literal(exact.seconds)} - seconds AS seconds_saved",
     )
 
 
-def load_index(spark: SparkSession, folder: str) -> CellIndex:
-    """Open the index that an earlier run saved in a folder."""
-    return CellIndex(spark.read.parquet(f"{folder}/cells"), spark.read.parquet(f"{folder}/members"))
-
-
-def _timed(step: Callable[[], DataFrame]) -> tuple[DataFrame, float]:
-    started = time.perf_counter()
-    return step(), time.perf_counter() - started
+def _cell_trials(queries: DataFrame, index: CellIndex) -> Iterator[_Trial]:
+    for reach in REACHES:
+        started = time.perf_counter()
+        routes = route(queries, index, TOP_K, reach)
+        hits = checkpoint(search_cells(routes, index, TOP_K))
+        seconds = time.perf_counter() - started
+        n_scored = routes.selectExpr("coalesce(sum(n_candidates), 0)").head()[0]
+        yield _Trial("cells", f"reach={reach}", n_scored, seconds, hits)
 
 
-def _grade_trials(results: list[DataFrame], exact: DataFrame, truth: DataFrame) -> DataFrame:
-    """Grade each ``trial``'s hits against the exact hits and against the judgements."""
-    yardsticks = grade_lists(align_judgements(ranked_lists(exact), truth, "full")).selectExpr(
-        f"explode(sequence(0, {len(results) - 1})) AS trial",
-        "q_id",
-        "gt_ids",
-        "scores AS exact_scores",
-        "recall AS exact_recall",
-    )
-    found = (
-        stack(*(hits.withColumn("trial", F.lit(number)) for number, hits in enumerate(results)))
-        .groupBy("trial", "q_id")
-        .agg(*named(ids="collect_list(doc_id)", scores="collect_list(score)"))
-    )
-    aligned = yardsticks.join(found, ["trial", "q_id"], "left").selectExpr(
-        "*", "coalesce(ids, array()) AS doc_ids"
-    )
-    as_good = f"array_size(filter(scores, s -> s >= array_min(exact_scores) - {TIE_MARGIN}))"
-    grades = named(
-        exact_agreement=f"try_divide(sum({as_good}), sum(array_size(exact_scores)))",
-        judged_recall="avg(recall)",
-        recall_lost="avg(exact_recall - recall)",
-    )
-    return grade_lists(aligned).groupBy("trial").agg(*grades)
+def _graph_trials(queries: DataFrame, index: CellIndex) -> Iterator[_Trial]:
+    neighbours = adjacency(checkpoint(neighbour_graph(index, WALK_DEGREE)), WALK_DEGREE)
+    entries = entry_points(index)
+    n_entries_passed_over = queries.count() * max(entries.count() - WALK_BEAM, 0)
+    walk, seconds = walk_graph(queries, index.members, neighbours, entries, WALK_BEAM), 0.0
+    for hops in range(1, WALK_HOPS + 1):
+        started = time.perf_counter()
+        visited = next(walk)
+        seconds += time.perf_counter() - started
+        n_scored = visited.count() + n_entries_passed_over
+        yield _Trial("graph", f"hops={hops}", n_scored, seconds, rank_hits(visited, TOP_K))

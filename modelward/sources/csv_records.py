@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from modelward.functions.sql import literal, literals, named
 from modelward.functions.text import ID_PATTERN, id_set
 from modelward.sources.schemas import PATIENT_FLAGS, PATIENT_OPTIONAL, PATIENT_RECORD
+from modelward.workspace import spread
 
 # How a missing number is written, and the forms of whole and decimal numbers.
 MISSING_MARKS = ("", "NA", "NaN")
@@ -34,19 +35,18 @@ def split_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     kept = [name for name in files.columns if name != "payload"]
     text = r"regexp_replace(make_valid_utf8(string(payload)), r'\A\x{FEFF}', '')"
     places = f"transform(array({literals(columns)}), name -> int(array_position(header, name)))"
-    return (
+    lines = (
         files.selectExpr(*kept, rf"split({text}, '\r?\n') AS lines")
         .withColumn("header_no", F.expr("array_position(transform(lines, l -> l != ''), true)"))
-        .withColumn("raw", F.expr("get(lines, int(header_no) - 1)"))
-        .withColumn("header", F.expr(_fields("raw")))
+        .withColumn("header", F.expr("get(lines, int(header_no) - 1)"))
+        .withColumn("header", F.expr(_fields("header")))
         .select("*", *named(n_columns="array_size(header)", places=places))
-        .drop("raw")
         .selectExpr("*", "posexplode_outer(lines) AS (at, raw)")
         .where("at >= header_no AND raw != ''")
-        .selectExpr(
-            *kept, "n_columns", "places", "at + 1 AS line_no", "raw", f"{_fields('raw')} AS fields"
-        )
+        .selectExpr(*kept, "n_columns", "places", "at + 1 AS line_no", "raw")
     )
+    # Lines rather than files are spread, so that one long file is not validated by one task.
+    return spread(lines).withColumn("fields", F.expr(_fields("raw")))
 
 
 def _fields(line: str) -> str:

@@ -39,6 +39,9 @@ PATIENT_OPTIONAL = ("hba1c", "sdoh_index")
 
 PREDICTIONS = {"patient_id": "bigint", "y_true": "int", "y_score": "double", "y_pred": "int"}
 
+# The tables whose values may hold line breaks.
+FREE_TEXT_TABLES = ("guide_docs", "qa_pairs", "sites")
+
 TABLES = {
     "patients": {**PATIENT_RECORD, "site_id": "bigint"},
     "patients_shifted": {

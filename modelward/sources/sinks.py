@@ -70,7 +70,7 @@ def _write(
     return stored.withColumns(decoded).select(df.columns) if partition_by else stored
 
 
-def save_model(params: DataFrame, path: str, model_name: str) -> DataFrame:
+def save_model(params: DataFrame, path: str, model_name: str = "model") -> DataFrame:
     """Write one model in the layout of ``saved_models``."""
     return write_table(in_model_layout(params, model_name), path)
 

@@ -8,7 +8,7 @@ from modelward.functions.sql import literals, quoted
 from modelward.sources.csv_records import MISSING_MARKS
 from modelward.sources.folders import exists
 from modelward.sources.npy import read_embeddings
-from modelward.sources.schemas import TABLES
+from modelward.sources.schemas import FREE_TEXT_TABLES, TABLES
 
 
 class InputError(ValueError):
@@ -26,7 +26,7 @@ def read_table(
     declared = {column: TABLES[name][column] for column in columns or TABLES[name]}
     path = table_path(spark, data_dir, name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, declared, multi_line="string" in TABLES[name].values())
+        return read_csv(spark, path, declared, multi_line=name in FREE_TEXT_TABLES)
     if path.endswith(".npy"):
         return conform(read_embeddings(spark, path).toDF(*TABLES[name]), declared, path)
     return conform(spark.read.parquet(path), declared, path)

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +28,14 @@ CLUSTER_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk the default checkpoint manager starts several processes for each file it commits.
+LOCAL_STATE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -33,9 +43,9 @@ Step = Callable[[DataFrame], DataFrame]
 class Feed:
     """A stream and the versioned table ``name`` in ``folder`` that it keeps current.
 
-    ``changes`` turns a micro-batch into rows for the table, and ``merge`` and ``snapshot_every``
-    are those of ``VersionedTable``. A batch is committed as the version of its own number, so one
-    that Spark replays after a failure is not applied twice.
+    ``changes`` turns a micro-batch into rows for the table; set ``cache`` if it reads the batch
+    more than once. ``merge`` and ``snapshot_every`` are those of ``VersionedTable``. A batch is
+    committed as the version of its own number, so one that Spark replays is not applied twice.
     """
 
     stream: DataFrame
@@ -45,6 +55,7 @@ class Feed:
     merge: Step | None = None
     snapshot_every: int = 16
     output_mode: str = "append"
+    cache: bool = False
 
     def table(self) -> VersionedTable:
         """The table as it is now."""
@@ -62,8 +73,11 @@ class Feed:
             if number < table.next_version:
                 # The table has this batch, but Spark's own state needs it to run once more.
                 batch.write.save(format="noop", mode="append")
-            else:
-                table.commit(self.changes(batch, number), number)
+                return
+            try:
+                table.commit(self.changes(batch.persist() if self.cache else batch, number), number)
+            finally:
+                batch.unpersist()
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(commit)
         writer = writer.trigger(**trigger) if trigger else writer
@@ -108,6 +122,13 @@ def first_arrivals(
     By default every row counts however late it is, so every id is remembered. A ``max_delay`` such
     as '45 days' bounds the state instead, and rows later than that are dropped.
     """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_col], return_index=True)[1])
+
+    # Streaming deduplication has no map-side step, so a flood of copies would all reach one task.
+    stream = stream.mapInArrow(thin, stream.schema)
     if max_delay is None:
         return stream.dropDuplicates([id_col])
     mark = f"{event_time}_mark"
@@ -141,7 +162,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = CLUSTER_STATE_SETTINGS
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 are too many for one machine.
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults = {**LOCAL_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -25,7 +25,7 @@ from modelward.sources.sinks import write_table
 from modelward.sources.tables import read_table
 from modelward.sources.versioned_table import VersionedTable
 from modelward.streaming.feeds import Feed, monitor, read_stream
-from modelward.workspace import checkpoint, output_folder
+from modelward.workspace import output_folder
 
 __all__ = ["stream_ingest_patient_files", "stream_score_patients", "stream_drift_monitor"]
 
@@ -41,15 +41,15 @@ def load_patient_files(files: DataFrame, folder: str) -> Feed:
     precedence = ["delivered_at", "file_id", "line_no"]
     quarantine = VersionedTable(files.sparkSession, f"{folder}/patient_quarantine")
 
-    def valid_records(batch: DataFrame, number: int) -> DataFrame:
-        records = checkpoint(patient_records(batch))
+    def valid_records(records: DataFrame, number: int) -> DataFrame:
         quarantine.commit(quarantined(records), number)
         return valid(records).select(*PATIENT_RECORD, *precedence)
 
     def one_per_patient(records: DataFrame) -> DataFrame:
         return latest(records, ["patient_id"], precedence)
 
-    return Feed(files, folder, "current_patients", valid_records, one_per_patient)
+    parsed = patient_records(files)
+    return Feed(parsed, folder, "current_patients", valid_records, one_per_patient, cache=True)
 
 
 def stream_ingest_patient_files(

@@ -61,6 +61,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan or checkpoint, ahead of expensive per-row work."""
+    if scan.isStreaming:
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     partitions = scan.rdd.getNumPartitions()
     # Spark cuts small files into one split per core, but splits without a row group stay empty.

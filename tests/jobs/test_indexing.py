@@ -10,6 +10,7 @@ from modelward.operators.cell_index import route, search_cells
 from modelward.plans import indexing
 from modelward.plans.inputs import question_vectors
 from modelward.plans.retrieval_sql import RETRIEVAL_REPORT
+from modelward.sources.indexes import load_index
 from tests.support import brute_force as plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import Case, write_tables
@@ -57,7 +58,7 @@ def test_search_through_the_saved_index(case, tmp_path):
     assert_good_hits(hits, q_ids, doc_ids, queries @ docs.T, 3)
     assert 0 < json_records(tmp_path / "search_cost")[0]["scored_share"] < 1
 
-    index = indexing.load_index(case.spark, str(tmp_path))
+    index = load_index(case.spark, str(tmp_path))
     assert_same_rows(search_cells(route(question_vectors(*case), index, 3), index, 3), hits)
 
 

@@ -74,6 +74,16 @@ def test_retrieval_from_raw_text(case, exact, tmp_path):
     assert json_records(tmp_path / "retrieval")[0]["recall_at_3"] == pytest.approx(np.mean(recalls))
 
 
+def test_embeddings_of_a_corpus_of_far_higher_rank_than_is_kept(spark, data_root):
+    case = Case(spark, str(data_root / "sf0.1"))
+    _, *exact_sides = plain.exact_embeddings(*(list(side.values()) for side in texts(case)))
+    rows = rows_of(case.run(text.svd_text_embeddings))
+    sides = [matrix([row for row in rows if row["kind"] == kind]) for kind in ("doc", "query")]
+    for side, exact_side in zip(sides, exact_sides):
+        errors = side @ sides[0].T - exact_side @ exact_sides[0].T
+        assert np.sqrt(np.mean(errors**2)) < 0.01
+
+
 def test_a_truncated_decomposition_is_close_and_repeatable(spark, data_root):
     contents = list(texts(Case(spark, str(data_root / "sf0.01")))[0].values())
     values, exact_docs, _ = plain.exact_embeddings(contents, [], rank=60)

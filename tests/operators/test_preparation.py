@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
-from modelward.operators import classifier, scoring
+from modelward.operators import classifier, logistic, scoring
 from modelward.operators.classifier import fit_groups, fit_logistic
 from modelward.operators.logistic import Fit, Settings
 from modelward.operators.preparation import (
@@ -23,6 +23,7 @@ from modelward.operators.preparation import (
 )
 from modelward.operators.scoring import apply_threshold, score
 from modelward.operators.split import stratified_split, training_quotas
+from modelward.operators.vector_sums import collect_sums
 from tests.support.compare import assert_same_rows
 
 
@@ -121,6 +122,21 @@ def test_fit_fails_rather_than_returning_an_unfinished_model(examples):
         fit_logistic(examples, ["a", "b"], "y", max_iter=2)
 
 
+def test_fit_survives_the_loss_of_its_cached_blocks(spark, examples, monkeypatch):
+    def lose_blocks_then_sum(*arguments):
+        spark.catalog.clearCache()
+        return collect_sums(*arguments)
+
+    expected = fit_logistic(examples, ["a", "b"], "y").collect()
+    monkeypatch.setattr(logistic, "collect_sums", lose_blocks_then_sum)
+    assert fit_logistic(examples, ["a", "b"], "y").collect() == expected
+
+
+def test_values_whose_variance_overflows_are_refused(examples):
+    with pytest.raises(ValueError, match="too large"):
+        fit_logistic(examples.selectExpr("a * 1e300 AS a", "y"), ["a"], "y")
+
+
 def test_large_groups_get_the_same_models_as_small_ones(examples, monkeypatch):
     rows = examples.selectExpr("*", "id % 3 AS ward")
     in_one_task_each = fit_groups(rows, "ward", ["a", "b"], "y").toArrow()

@@ -127,7 +127,8 @@ def exact_embeddings(docs: list, questions: list, rank: int = 258) -> tuple[np.n
     bags = [Counter(term.findall((text or "").lower())) for text in docs + questions]
     frequencies = Counter(term for bag in bags[: len(docs)] for term in bag)
     idf = np.log((1 + len(docs)) / (1 + np.array(list(frequencies.values())))) + 1
-    weights = unit(np.array([[bag[term] for term in frequencies] for bag in bags]) * idf)
+    counts = pd.DataFrame(bags, columns=list(frequencies), dtype=float).fillna(0)
+    weights = unit(counts.to_numpy() * idf)
     _, values, axes = np.linalg.svd(weights[: len(docs)], full_matrices=False)
     rank = min(rank, (values >= 1e-6 * values[0]).sum())
     embedded = unit(weights @ axes[:rank].T)
