@@ -19,6 +19,7 @@ from modelward.operators.logistic import (
     Settings,
     as_block,
     run_fits,
+    training_blocks,
     training_columns,
 )
 from modelward.operators.preparation import Scaler, fit_scaler, scaler_terms, select_features
@@ -32,7 +33,7 @@ from modelward.operators.scoring import (
     score,
 )
 from modelward.operators.split import SEED, TEST_SIZE, labelled, stratified_split
-from modelward.workspace import block_bytes, checkpoint
+from modelward.workspace import block_bytes, checkpoint, concurrently
 
 LARGE_GROUPS_PER_WAVE = 4096
 
@@ -65,11 +66,14 @@ def fit_variants(
     variants: Mapping[str, Settings] | Mapping[int, Settings],
 ) -> DataFrame:
     """Fit one model per ``variant`` on the same rows, in the passes that a single model needs."""
-    train = labelled(train, label)
-    terms = fit_scaler(train, [*features, label]).collect()
-    fits = {name: _start(terms, features, label, settings) for name, settings in variants.items()}
-    run_fits(train, features, label, list(fits.values()))
-    return _parameter_table(train.sparkSession, features, "variant", fits)
+    spark, train = train.sparkSession, labelled(train, label)
+    with training_blocks(train, features, label) as blocks:
+        terms, _ = concurrently(
+            spark, lambda: fit_scaler(train, [*features, label]).collect(), blocks.count
+        )
+        fits = {name: _start(terms, features, label, chosen) for name, chosen in variants.items()}
+        run_fits(blocks, list(fits.values()))
+    return _parameter_table(spark, features, "variant", fits)
 
 
 def fit_folds(
@@ -93,7 +97,8 @@ def fit_folds(
         own_terms = [row for row in terms if row.fold == fold]
         parts = [part for part in range(n_folds) if part != fold]
         fits[fold] = _start(own_terms, features, label, settings, parts)
-    run_fits(rows, features, label, list(fits.values()), part="fold")
+    with training_blocks(rows, features, label, part="fold") as blocks:
+        run_fits(blocks, list(fits.values()))
     params = _parameter_table(rows.sparkSession, features, "fold", fits)
     return params.withColumn("fold", F.expr("int(fold)"))
 
@@ -174,7 +179,8 @@ def group_coefficients(
         slots = spark.createDataFrame(pa.table({"_group": keys, "_slot": range(len(wave))}))
         members = rows.join(F.broadcast(slots), "_group").sortWithinPartitions("_slot")
         fits = [Fit(features, unscaled, row[1:], settings, [slot]) for slot, row in enumerate(wave)]
-        run_fits(members, features, label, fits, part="_slot")
+        with training_blocks(members, features, label, part="_slot") as blocks:
+            run_fits(blocks, fits)
         tables = [coefficient_rows(row[0], sum(row[1:]), fit) for row, fit in zip(wave, fits)]
         return spark.createDataFrame(pa.concat_tables(tables).combine_chunks())
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from modelward.functions.sql import named, quoted
 from modelward.operators.scoring import TERM_COLUMNS
 
-# Fifteen hex digits always fit a bigint; four such slices keep 240 bits of each row's digest.
-_SLICE_DIGITS = 15
-_SLICES = 4
+# Each row's SHA-256 is folded into this many 64-bit words, which can be added up.
+_WORDS = 4
 
 
 def fingerprint(
@@ -27,10 +26,8 @@ def fingerprint(
         else f"'{index}', {quoted(name)}"
         for index, name in enumerate(cols)
     )
-    sums = ", ".join(
-        f"sum(CAST(bigint(conv(substr(digest, {start}, {_SLICE_DIGITS}), 16, 10)) AS decimal(28)))"
-        for start in range(1, _SLICES * _SLICE_DIGITS, _SLICE_DIGITS)
-    )
+    words = (f"CAST(xxhash64({index}, digest) AS decimal(28))" for index in range(_WORDS))
+    sums = ", ".join(f"sum({word})" for word in words)
     return (
         df.select(*by, *named(digest=f"sha2(to_json(named_struct({values})), 256)"))
         .groupBy(*by)

@@ -58,6 +58,12 @@ def hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
     return sorted(hashes.freqItems(["key"], share).collect()[0][0])
 
 
+def keys_with_many_rows(df: DataFrame, on: Sequence[str], min_rows: int) -> list[int]:
+    """Like ``hot_keys`` but counted exactly, which costs a shuffle and flags no key needlessly."""
+    sizes = df.groupBy(*named(key=key_hash(on))).count().where(f"count >= {min_rows}")
+    return sorted(row.key for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+
+
 def lane_count(spark: SparkSession) -> int:
     """Over how many tasks a hot key is split."""
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_LANES)

@@ -7,6 +7,7 @@ per-group fits all share them.
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,27 +121,32 @@ def as_block(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def run_fits(
-    rows: DataFrame, features: Sequence[str], label: str, fits: Sequence[Fit], part: str = "0"
-) -> None:
-    """Advance all fits to their optimum. Each trains on the rows whose ``part`` it lists.
+@contextmanager
+def training_blocks(
+    rows: DataFrame, features: Sequence[str], label: str, part: str = "0"
+) -> Iterator[DataFrame]:
+    """The rows packed into dense blocks by ``part``, cached for as long as fits need them.
 
-    The rows are packed into dense blocks once and cached. The cache keeps its lineage, so blocks
-    lost with an executor are rebuilt.
+    The cache keeps its lineage, so blocks that are lost with an executor are packed again.
     """
     columns = rows.selectExpr(f"int({part}) AS _part", *training_columns(features, label))
     blocks = columns.mapInArrow(_pack, "part int, block binary")
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bytes_per_fit = blocks.rdd.getNumPartitions() * 8 * (len(features) + 2) ** 2
-        while active := {index: fit for index, fit in enumerate(fits) if not fit.converged}:
-            partials = _partial_sums(blocks, active, len(features) + 1)
-            for index, sums in zip(*collect_sums(partials, len(active) * bytes_per_fit)):
-                fits[index].advance(sums)
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:
         blocks.unpersist()
 
 
+def run_fits(blocks: DataFrame, fits: Sequence[Fit]) -> None:
+    """Advance all fits to their optimum. Each trains on the blocks of the parts that it lists."""
+    size = len(fits[0].weights)
+    bytes_per_fit = blocks.rdd.getNumPartitions() * 8 * (1 + size + size**2)
+    while active := {index: fit for index, fit in enumerate(fits) if not fit.converged}:
+        partials = _partial_sums(blocks, active, size)
+        for index, sums in zip(*collect_sums(partials, len(active) * bytes_per_fit)):
+            fits[index].advance(sums)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         block = as_block(batch.columns[1:])

@@ -97,9 +97,11 @@ def _cut_offs(digests: DataFrame, test_size: float) -> dict[int, str]:
 
 def _bucket_sizes(digests: DataFrame, parents: Mapping[int, str]) -> dict[int, dict[str, int]]:
     """Sizes of the at most 4,096 sub-buckets of each class's parent bucket."""
-    inside = (f"label = {c} AND startswith(digest, '{bucket}')" for c, bucket in parents.items())
-    digits = max(map(len, parents.values())) + _DIGITS_PER_PASS
-    buckets = digests.where(" OR ".join(inside)).groupBy("label", F.substring("digest", 1, digits))
+    depth = max(map(len, parents.values()))
+    if depth:
+        cases = " ".join(f"WHEN {label} THEN '{bucket}'" for label, bucket in parents.items())
+        digests = digests.where(f"startswith(digest, CASE label {cases} END)")
+    buckets = digests.groupBy("label", F.substring("digest", 1, depth + _DIGITS_PER_PASS))
     sizes: dict[int, dict[str, int]] = {}
     for label, bucket, size in zip(*buckets.count().toArrow().to_pydict().values()):
         sizes.setdefault(label, {})[bucket] = size

@@ -35,10 +35,20 @@ class Corpus(NamedTuple):
 
 
 def term_counts(texts: DataFrame, id_col: str, text: str) -> DataFrame:
-    """``item_id, term, term_count`` for every distinct term of every text."""
+    """``item_id, term, term_count`` for every distinct term of every text.
+
+    The counts are the lengths of the runs in a text's sorted terms, which needs no shuffle.
+    """
     rows = spread(texts.selectExpr(f"{quoted(id_col)} AS item_id", f"{quoted(text)} AS text"))
-    words = rows.select("item_id", F.explode(terms("text")).alias("term"))
-    return words.groupBy("item_id", "term").agg(*named(term_count="count(*)"))
+    breaks = "filter(sequence(0, size(words)), i -> NOT get(words, i) <=> get(words, i - 1))"
+    run_length = "bigint(breaks[run + 1] - start)"
+    return (
+        rows.select("item_id", *named(words=F.sort_array(terms("coalesce(text, '')"))))
+        .withColumn("breaks", F.expr(breaks))
+        .selectExpr("*", "posexplode_outer(breaks) AS (run, start)")
+        .where("start < size(words)")
+        .selectExpr("item_id", "words[start] AS term", f"{run_length} AS term_count")
+    )
 
 
 def fit_corpus(docs: DataFrame, id_col: str, text: str, max_features: int | None = None) -> Corpus:

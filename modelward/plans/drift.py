@@ -15,8 +15,7 @@ from modelward.operators.quantiles import feature_profile
 from modelward.operators.score_log import valid_scores
 from modelward.operators.scoring import INTERCEPT, score
 from modelward.plans.inputs import snapshots
-from modelward.plans.training import MODEL_NAME
-from modelward.sources.schemas import FEATURES, LABEL, MEDIAN_FILLED, MONITORED
+from modelward.sources.schemas import FEATURES, LABEL, MEDIAN_FILLED, MODEL_NAME, MONITORED
 from modelward.sources.sinks import in_model_layout, write_report
 from modelward.sources.tables import read_table
 from modelward.sources.versioned_table import VersionedTable

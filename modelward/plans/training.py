@@ -24,7 +24,7 @@ from modelward.operators.metrics import classification_metrics, classification_r
 from modelward.operators.preparation import Scaler, apply_scaler, balanced_weights, fit_scaler
 from modelward.operators.scoring import INTERCEPT, score, score_by_group
 from modelward.plans.inputs import patient_rows
-from modelward.sources.schemas import FEATURES, LABEL, PROTECTED
+from modelward.sources.schemas import FEATURES, LABEL, MODEL_NAME, PROTECTED
 from modelward.sources.sinks import save_model, write_csv, write_report, write_table
 from modelward.sources.tables import read_table
 from modelward.workspace import checkpoint, concurrently, output_folder
@@ -45,7 +45,6 @@ __all__ = [
     "model_decay_by_month",
 ]
 
-MODEL_NAME = "readmission"
 N_FOLDS = 5
 C_EXPONENTS = (-6, -4, -2, 0, 2)
 
@@ -66,9 +65,12 @@ def prepared_features(
     folder = output_folder(spark, output_dir, "prepared_features")
     rows = _split_patients(spark, data_dir)
     train = rows.where("split = 'train'")
-    terms = write_table(fit_scaler(train, FEATURES), f"{folder}/scaler").collect()
-    scaled = apply_scaler(rows, FEATURES, Scaler.from_terms(terms, FEATURES))
-    prepared = balanced_weights(scaled, LABEL, fit_on=train).selectExpr(
+    terms, weighted = concurrently(
+        spark,
+        lambda: write_table(fit_scaler(train, FEATURES), f"{folder}/scaler").collect(),
+        lambda: balanced_weights(rows, LABEL, fit_on=train),
+    )
+    prepared = apply_scaler(weighted, FEATURES, Scaler.from_terms(terms, FEATURES)).selectExpr(
         "patient_id",
         "split",
         LABEL,

@@ -37,8 +37,8 @@ moments AS (
     FROM filled WHERE split = 'train' GROUP BY place
 ),
 vectors AS (
-    SELECT patient_id, list((x - mean) / scale ORDER BY place) AS features
-    FROM filled JOIN moments USING (place) GROUP BY patient_id
+    SELECT patient_id, list(coalesce((x - mean) / scale, x) ORDER BY place) AS features
+    FROM filled LEFT JOIN moments USING (place) GROUP BY patient_id
 )
 SELECT patient_id, split, readmitted_30d, features,
        CASE WHEN split = 'train' THEN count(*) OVER (PARTITION BY split)

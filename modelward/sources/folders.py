@@ -33,6 +33,15 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def holds_foreign_data(spark: SparkSession, path: str) -> bool:
+    """Whether something is at the path that no Spark write, finished or stopped, has left."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+        return False
+    traces = file_system.globStatus(location.suffix("/{_temporary,part-*,*=*}"))
+    return not traces and file_count(spark, path) > 0
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the subfolders that a Spark write has completed."""
     file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
@@ -43,7 +52,8 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The files at or below a path as ``file_path`` (relative to it), ``n_bytes, payload``.
 
-    Each file is one row and must stay under 2 GB. Contents are read only if they are used.
+    Each file is one row and must stay under 2 GB. Spark passes over empty files and over names that
+    start with a dot or an underscore.
     """
     file_system, location = _resolve(spark, path)
     folder = location if is_folder(spark, path) else location.getParent()

@@ -13,7 +13,7 @@ def checksums(files: DataFrame) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, n_bytes, sha256`` of every file below a folder."""
+    """``file_path, n_bytes, sha256`` of the files that ``read_files`` finds below a folder."""
     return checksums(read_files(spark, path))
 
 

@@ -1,6 +1,9 @@
 """The declared columns of the input tables."""
 
-# The classifier's features in model order, its label, and the attribute it must be fair to.
+from collections.abc import Sequence
+
+# The classifier's name, its features in model order, its label, and the protected attribute.
+MODEL_NAME = "readmission"
 FEATURES = (
     "age",
     "bmi",
@@ -102,3 +105,8 @@ TABLES = {
         "delivered_at": "timestamp_ntz",
     },
 }
+
+
+def declared_columns(table: str, columns: Sequence[str] | None = None) -> dict[str, str]:
+    """The types of some of a table's columns, by default of all."""
+    return {name: TABLES[table][name] for name in columns or TABLES[table]}

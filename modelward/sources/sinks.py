@@ -6,11 +6,11 @@ was written. That also cuts the lineage of the result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.functions.sql import quoted
-from modelward.sources.folders import exists
+from modelward.sources.folders import exists, holds_foreign_data
 from modelward.sources.schemas import TABLES
 from modelward.sources.tables import InputError, conform
 
@@ -22,13 +22,24 @@ _CSV_OPTIONS = {
 }
 
 
-def replacing(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces all of its folder and marks success, whatever the session says."""
-    return (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def replace_folder(
+    df: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: str | bool,
+) -> None:
+    """Write a folder in place of an earlier write's, and mark it as finished.
+
+    Anything else at the path is left alone, so that a mistyped output folder destroys nothing.
+    """
+    if holds_foreign_data(df.sparkSession, path):
+        raise FileExistsError(f"{path} is not the output of an earlier run and is not replaced")
+    whole_folder = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    df.write.save(path, file_format, "overwrite", list(partition_by), **whole_folder, **options)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +76,7 @@ def _write(
 
     rows = df.withColumns(encoded) if texts else df
     rows = rows.orderBy(*partition_by, *order_by) if order_by else rows
-    replacing(rows).save(path, file_format, partitionBy=list(partition_by), **options)
+    replace_folder(rows, path, file_format, partition_by, **options)
     stored = df.sparkSession.read.load(path, file_format, df.schema, **options)
     return stored.withColumns(decoded).select(df.columns) if partition_by else stored
 

@@ -8,7 +8,7 @@ from modelward.functions.sql import literals, quoted
 from modelward.sources.csv_records import MISSING_MARKS
 from modelward.sources.folders import exists
 from modelward.sources.npy import read_embeddings
-from modelward.sources.schemas import FREE_TEXT_TABLES, TABLES
+from modelward.sources.schemas import FREE_TEXT_TABLES, TABLES, declared_columns
 
 
 class InputError(ValueError):
@@ -23,8 +23,7 @@ def read_table(
     The table is the file or folder ``<name>.parquet``, ``<name>.csv`` or, for vectors,
     ``<name>.npy``. Columns that are not asked for need not exist.
     """
-    declared = {column: TABLES[name][column] for column in columns or TABLES[name]}
-    path = table_path(spark, data_dir, name)
+    path, declared = table_path(spark, data_dir, name), declared_columns(name, columns)
     if path.endswith(".csv"):
         return read_csv(spark, path, declared, multi_line=name in FREE_TEXT_TABLES)
     if path.endswith(".npy"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from modelward.sources.folders import finished_folders
-from modelward.sources.sinks import replacing
+from modelward.sources.sinks import replace_folder
 from modelward.sources.tables import InputError
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -81,6 +81,6 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:010d}-{kind}"
-        replacing(rows).parquet(f"{self.path}/{name}")
+        replace_folder(rows, f"{self.path}/{name}")
         self._folders.append(name)
         self._schema = rows.schema

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelward.operators.ordering import latest
 from modelward.sources.folders import exists, file_count, is_folder
-from modelward.sources.sinks import replacing
+from modelward.sources.schemas import declared_columns
+from modelward.sources.sinks import replace_folder
 from modelward.sources.tables import conform, read_table, table_path
 from modelward.sources.versioned_table import VersionedTable
 from modelward.workspace import is_local
@@ -144,16 +145,19 @@ def read_stream(
     A folder of Parquet files is followed in place, including files that arrive later. A table in
     one file cannot be, so its rows are dealt once into a few files under ``folder``.
     """
-    table, path = read_table(spark, data_dir, name, columns), table_path(spark, data_dir, name)
+    path, declared = table_path(spark, data_dir, name), declared_columns(name, columns)
+    stored = ", ".join(f"{column} {kind}" for column, kind in declared.items())
     if path.endswith(".parquet") and is_folder(spark, path):
-        stored, per_batch = spark.read.parquet(path), file_count(spark, path) // BACKLOG_BATCHES
+        n_files = file_count(spark, path)
+        per_batch = n_files // BACKLOG_BATCHES
+        stored = spark.read.parquet(path).schema if n_files else stored
     else:
-        stored, path = table, f"{folder}/{name}_arrivals"
+        table, path = read_table(spark, data_dir, name, columns), f"{folder}/{name}_arrivals"
         per_batch = max(table.rdd.getNumPartitions(), 1)
         if not exists(spark, f"{path}/_SUCCESS"):
-            replacing(table.repartition(BACKLOG_BATCHES * per_batch)).parquet(path)
+            replace_folder(table.repartition(BACKLOG_BATCHES * per_batch), path)
     reader = spark.readStream.option("maxFilesPerTrigger", min(per_batch or 1, MAX_FILES_PER_BATCH))
-    return conform(reader.schema(stored.schema).parquet(path), dict(table.dtypes), path)
+    return conform(reader.schema(stored).parquet(path), declared, path)
 
 
 @contextmanager

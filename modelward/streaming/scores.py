@@ -1,14 +1,15 @@
 """Streams over the score log, whose rows arrive late, twice and out of order."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.functions.measures import f1
-from modelward.functions.sql import named
+from modelward.functions.sql import constant, named
 from modelward.operators.fairness import GAPS, group_counts, with_gaps
-from modelward.operators.joins import hot_keys, lane_count, salt
+from modelward.operators.joins import keys_with_many_rows, lane_count, salt
 from modelward.operators.metrics import CONFUSION_COUNTS, SQUARED_ERROR
 from modelward.operators.score_log import graded_scores, valid_scores
 from modelward.operators.scoring import apply_threshold
@@ -19,7 +20,7 @@ from modelward.sources.schemas import LABEL, PROTECTED
 from modelward.sources.sinks import write_report
 from modelward.sources.tables import read_table
 from modelward.streaming.feeds import Feed, first_arrivals, monitor, read_stream
-from modelward.workspace import concurrently, output_folder
+from modelward.workspace import block_bytes, concurrently, output_folder
 
 __all__ = [
     "stream_model_metrics",
@@ -31,10 +32,20 @@ __all__ = [
 WINDOW_DAYS = 7
 OUTCOME_DAYS = 60
 
+# A patient is hot whose waiting rows, at about this size each, would fill a block.
+_STATE_ROW_BYTES = 512
 _LOG_COLUMNS = (*SCORE_COLUMNS, "patient_id", "scored_at")
 _REPORT_COLUMNS = ("report_id", "patient_id", LABEL, "reported_at")
 
 
+class HotPatients(NamedTuple):
+    """The ``key_hash`` of each patient whose scores or reports are split over ``lanes`` tasks."""
+
+    often_scored: Sequence[int] = ()
+    often_reported: Sequence[int] = ()
+    lanes: int = 1
+
+
 def track_model_metrics(log: DataFrame, folder: str, max_delay: str | None = None) -> Feed:
     """Keep ``model_metrics`` current: each model's daily confusion matrix, F1 and Brier score."""
     scores = first_arrivals(graded_scores(log), "score_id", "scored_at", max_delay)
@@ -134,21 +145,19 @@ def match_outcomes(
     log: DataFrame,
     reports: DataFrame,
     folder: str,
-    often_scored: Sequence[int] = (),
-    often_reported: Sequence[int] = (),
+    hot: HotPatients = HotPatients(),
     max_delay: str | None = None,
 ) -> Feed:
     """Append to ``matched_outcomes`` each pending score with each report of the next 60 days.
 
-    Either side waits in the join's state for the other. ``often_scored`` and ``often_reported``
-    are the ``hot_keys`` of patients whose rows are split over several tasks; they must stay the
-    same for the life of the feed.
+    Either side waits in the join's state for the other, so ``hot`` must stay the same for the life
+    of the feed.
     """
     pending = first_arrivals(_pending(log), "score_id", "scored_at", max_delay).drop("y_true")
     outcomes = first_arrivals(labelled(reports, LABEL), "report_id", "reported_at", max_delay)
-    key, lanes = ["patient_id"], lane_count(log.sparkSession)
-    pending, outcomes = salt(pending, outcomes, key, often_scored, lanes, "score_lane")
-    outcomes, pending = salt(outcomes, pending, key, often_reported, lanes, "report_lane")
+    key = ["patient_id"]
+    pending, outcomes = salt(pending, outcomes, key, hot.often_scored, hot.lanes, "score_lane")
+    outcomes, pending = salt(outcomes, pending, key, hot.often_reported, hot.lanes, "report_lane")
 
     conditions = [f"s.{name} = r.{name}" for name in ("patient_id", "score_lane", "report_lane")]
     conditions.append(f"reported_at BETWEEN scored_at AND scored_at + INTERVAL {OUTCOME_DAYS} DAYS")
@@ -178,19 +187,22 @@ def stream_outcome_matching(
         lambda: read_stream(spark, data_dir, "outcome_reports", folder, _REPORT_COLUMNS),
         lambda: _hot_patients(spark, data_dir, f"{folder}/hot_patients"),
     )
-    return match_outcomes(log, reports, folder, *hot).catch_up()
+    return match_outcomes(log, reports, folder, hot).catch_up()
 
 
-def _hot_patients(spark: SparkSession, data_dir: str, path: str) -> Sequence[Sequence[int]]:
-    schema = "often_scored array<bigint>, often_reported array<bigint>"
+def _hot_patients(spark: SparkSession, data_dir: str, path: str) -> HotPatients:
+    schema = "often_scored array<bigint>, often_reported array<bigint>, lanes int"
     if exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.json(path, schema).head()
+        return HotPatients(*spark.read.json(path, schema).head())
     sides = (
         _pending(read_table(spark, data_dir, "score_log", _LOG_COLUMNS)),
         read_table(spark, data_dir, "outcome_reports", _REPORT_COLUMNS),
     )
-    hot = [hot_keys(side, ["patient_id"]) for side in sides]
-    write_report(spark.createDataFrame([hot], schema).coalesce(1), path)
+    many = block_bytes(spark) // _STATE_ROW_BYTES
+    scored, reported = (keys_with_many_rows(side, ["patient_id"], many) for side in sides)
+    hot = HotPatients(scored, reported, lane_count(spark))
+    record = spark.range(0, 1, 1, 1).select(constant(hot._asdict(), schema).alias("hot"))
+    write_report(record.select("hot.*"), path)
     return hot
 
 

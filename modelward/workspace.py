@@ -56,7 +56,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Fresh column identities let the result be joined with the table that it was derived from.
+    return df.checkpoint().toDF(*df.columns)
 
 
 def spread(scan: DataFrame) -> DataFrame:

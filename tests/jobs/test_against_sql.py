@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from modelward.plans import (
@@ -85,17 +87,34 @@ SQL_OF = {
 }
 
 
+def run_jobs(case: Case, request: pytest.FixtureRequest) -> dict:
+    """Run the selected tests' jobs a few at a time; on small tables one alone leaves cores idle."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+        return {job: pool.submit(lambda job: case.run(job).toArrow(), job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def results(case, request):
+    return run_jobs(case, request)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir, request):
+    return run_jobs(Case(spark, empty_dir), request)
+
+
 @pytest.mark.parametrize("job", SQL_OF)
-def test_job_equals_its_sql(case, job):
+def test_job_equals_its_sql(case, results, job):
     expected = case.sql(SQL_OF[job])
     assert expected
-    assert_same_rows(case.run(job), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", SQL_OF)
-def test_job_equals_its_sql_on_empty_tables(spark, empty_dir, job):
-    case = Case(spark, empty_dir)
-    assert_same_rows(case.run(job), case.sql(SQL_OF[job]))
+def test_job_equals_its_sql_on_empty_tables(spark, empty_dir, empty_results, job):
+    assert_same_rows(empty_results[job].result(), Case(spark, empty_dir).sql(SQL_OF[job]))
 
 
 @pytest.mark.parametrize(
@@ -117,3 +136,11 @@ def test_job_equals_its_sql_on_empty_tables(spark, empty_dir, job):
 def test_job_equals_its_sql_with_one_empty_table(spark, tmp_path, emptied, job):
     case = Case(spark, write_tables(tmp_path, odd_tables() | {emptied: []}))
     assert_same_rows(case.run(job), case.sql(SQL_OF[job]))
+
+
+@pytest.mark.parametrize("job", [drift.score_drift, retrieval.judgement_audit])
+def test_job_needs_neither_adaptive_execution_nor_ansi_mode(spark, odd_dir, job):
+    case = Case(spark.newSession(), odd_dir)
+    case.spark.conf.set("spark.sql.adaptive.enabled", False)
+    case.spark.conf.set("spark.sql.ansi.enabled", False)
+    assert_same_rows(case.run(job), case.sql(SQL_OF[job]))

@@ -83,6 +83,21 @@ def scoring(score_id: int, day: int, label: int | None) -> tuple:
     return score_id, "model", 1, None, label, 0.9, moment, moment
 
 
+def test_a_running_feed_picks_up_files_from_a_folder_that_began_empty(spark, tmp_path):
+    (tmp_path / "score_log.parquet").mkdir()
+    log = read_stream(spark, str(tmp_path), "score_log", str(tmp_path))
+    feed = scores.track_latest_risk(log, str(tmp_path))
+    query = feed.start()
+    try:
+        query.processAllAvailable()
+        arrived = as_arrow("score_log", [scoring(2, 5, None), scoring(3, 4, None)])
+        spark.createDataFrame(arrived).write.parquet(f"{tmp_path}/score_log.parquet", "append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [row.score_id for row in feed.catch_up().collect()] == [2]
+
+
 def test_a_maximum_delay_drops_only_what_is_later(spark, tmp_path):
     arrivals = [
         [scoring(1, 0, 1), scoring(2, 100, 1)],

@@ -38,6 +38,16 @@ def test_reports_keep_nested_values_and_nulls(spark, tmp_path):
     assert json_records(tmp_path / "report") == [{"m": [[1, 2]], "ids": {"1": [7]}, "n": None}]
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    for _ in range(2):
+        assert write_report(spark.range(3), f"{tmp_path}/report").count() == 3
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_report(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_vector_ids_are_row_positions(spark, tmp_path):
     np.save(tmp_path / "b.npy", np.full((1, 2), 3.0))
     np.save(tmp_path / "a.npy", np.float32([[1, 0], [2, 0]]))
