@@ -16,7 +16,7 @@ from modelward.functions.sql import named
 from modelward.operators.metrics import area_under_levels, score_levels
 from modelward.operators.ordering import running_totals
 from modelward.operators.split import SEED
-from modelward.workspace import checkpoint
+from modelward.workspace import checkpoint, shuffle_partitions
 
 SCORES_PER_BLOCK = 4096
 
@@ -42,10 +42,9 @@ def bootstrap_errors(
         return pa.table({**dict(zip(keys.column_names, keys.columns)), **figures})
 
     # The levels are small but costly to resample, so they keep all the shuffle partitions.
-    partitions = int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = (
         ranked.withColumn("block", F.expr(f"level_before div {SCORES_PER_BLOCK}"))
-        .repartition(partitions, *by, "block")
+        .repartition(shuffle_partitions(predictions.sparkSession), *by, "block")
         .groupBy(*by, "block")
         .applyInArrow(resample_block, schema)
     )

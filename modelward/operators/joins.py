@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelward.functions.sql import literals, named, quoted
-from modelward.workspace import broadcast_bytes
+from modelward.workspace import broadcast_bytes, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 MAX_LANES = 2048
@@ -66,7 +66,7 @@ def keys_with_many_rows(df: DataFrame, on: Sequence[str], min_rows: int) -> list
 
 def lane_count(spark: SparkSession) -> int:
     """Over how many tasks a hot key is split."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_LANES)
+    return min(shuffle_partitions(spark), MAX_LANES)
 
 
 def salt(

@@ -13,6 +13,7 @@ from modelward.functions.sql import literal, named, quoted
 from modelward.operators.fingerprints import model_digest
 from modelward.operators.joins import side_by_side
 from modelward.operators.ordering import RANGE, in_ranges, running_totals, sum_before
+from modelward.workspace import shuffle_partitions
 
 CONFUSION_COUNTS = {
     "tn": "count_if(y_true = 0 AND y_pred = 0)",
@@ -77,6 +78,7 @@ def area_under_levels(levels: DataFrame, by: Sequence[str], **sums: str) -> Data
     within = Window.partitionBy(*by, RANGE).orderBy("y_score")
     ranges = (
         in_ranges(levels, by, ["y_score"])
+        .repartitionById(shuffle_partitions(levels.sparkSession), RANGE)
         .withColumn("below", sum_before("negatives", within))
         .groupBy(*by, RANGE)
         .agg(

@@ -36,21 +36,29 @@ def running_totals(
     the sums of the ranges before it, so no task sees more than one range of a group.
     """
     ranged = checkpoint(in_ranges(df, by, order))
-    if ranged.rdd.getNumPartitions() <= 1:
+    n_ranges = ranged.rdd.getNumPartitions()
+    if n_ranges <= 1:
         return _windowed_totals(ranged, by or [RANGE], order, columns).drop(RANGE)
 
+    # Only a group that crosses a cut needs shifting, so there are at most two offsets per range.
     # Keys are wrapped in a struct, in which NULL equals NULL.
     slice_key = F.struct(*by, RANGE).alias("_slice")
     sums = ranged.groupBy(*by, RANGE).agg(*(F.sum(name).alias(name) for name in columns))
-    offsets = _windowed_totals(sums, by, [RANGE], columns).select(
-        slice_key, *(f"{name}_{part}" for name in columns for part in ("before", "total"))
+    across = _windowed_totals(sums.withColumn("_span", F.lit(1)), by, [RANGE], [*columns, "_span"])
+    totals = [f"{name}_{part}" for name in columns for part in ("before", "total")]
+    offsets = across.where("_span_total > 1").select(slice_key, F.struct(*totals).alias("_offset"))
+
+    shifted = {}
+    for name in columns:
+        shifted[f"{name}_before"] = F.expr(f"{name}_before + coalesce(_offset.{name}_before, 0)")
+        shifted[f"{name}_total"] = F.expr(f"coalesce(_offset.{name}_total, {name}_total)")
+    return (
+        _windowed_totals(ranged.repartitionById(n_ranges, RANGE), [*by, RANGE], order, columns)
+        .select("*", slice_key)
+        .join(F.broadcast(offsets), "_slice", "left")
+        .withColumns(shifted)
+        .drop("_slice", "_offset", RANGE)
     )
-    within = Window.partitionBy("_slice").orderBy(*order)
-    shifted = {
-        f"{name}_before": F.col(f"{name}_before") + sum_before(name, within) for name in columns
-    }
-    joined = ranged.select("*", slice_key).join(offsets.hint("shuffle_hash"), "_slice")
-    return joined.withColumns(shifted).drop("_slice", RANGE)
 
 
 def _windowed_totals(

@@ -52,13 +52,13 @@ def measured_search_latency(
 ) -> DataFrame:
     """Time the exact search itself on this cluster's cores, for batches of 30 queries.
 
-    Writes one row per batch to ``timings`` and returns their summary, so a corpus can be sized up
-    before any timing log exists.
+    Writes one row per batch to ``retrieval_timings.parquet`` and returns their summary. Where no
+    timing log exists yet, that table can stand in for one in the audit.
     """
     folder = output_folder(spark, output_dir, "measured_search_latency")
     queries, docs = question_vectors(spark, data_dir), document_vectors(spark, data_dir)
     timings = time_search(queries, docs, TOP_K, QUERIES_PER_BATCH)
-    return latency_summary(write_table(timings, f"{folder}/timings"))
+    return latency_summary(write_table(timings, f"{folder}/retrieval_timings.parquet"))
 
 
 def latency_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to the folder has completed."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path names a folder rather than a single file."""
     file_system, location = _resolve(spark, path)
@@ -36,7 +41,7 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 def holds_foreign_data(spark: SparkSession, path: str) -> bool:
     """Whether something is at the path that no Spark write, finished or stopped, has left."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+    if not file_system.exists(location) or is_finished(spark, path):
         return False
     traces = file_system.globStatus(location.suffix("/{_temporary,part-*,*=*}"))
     return not traces and file_count(spark, path) > 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.functions.sql import quoted
-from modelward.sources.folders import exists, holds_foreign_data
+from modelward.sources.folders import holds_foreign_data, is_finished
 from modelward.sources.schemas import TABLES
 from modelward.sources.tables import InputError, conform
 
@@ -94,6 +94,6 @@ def in_model_layout(params: DataFrame, model_name: str) -> DataFrame:
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``save_model`` wrote, refusing a write that never finished."""
-    if not exists(spark, f"{path}/_SUCCESS"):
+    if not is_finished(spark, path):
         raise InputError(f"there is no completely written model at {path}")
     return conform(spark.read.parquet(path), TABLES["saved_models"], path)

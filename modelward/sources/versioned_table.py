@@ -9,6 +9,7 @@ from modelward.sources.folders import finished_folders
 from modelward.sources.sinks import replace_folder
 from modelward.sources.tables import InputError
 
+# Folder names end in these, so that a version's snapshot sorts after its changes.
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -62,9 +63,14 @@ class VersionedTable:
             self._write(self.merge(rows), version, _SNAPSHOT)
         return True
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, in one step as readers see it."""
-        self._write(rows, self.next_version, _SNAPSHOT)
+        self._write(rows, max(version or 0, self.next_version), _SNAPSHOT)
+
+    def compact(self) -> None:
+        """Write the current version as a snapshot, which any Parquet reader can use as it is."""
+        if self.merge is not None and self._folders and self._folders[-1].endswith(_CHANGES):
+            self._write(self.read(), self.next_version - 1, _SNAPSHOT)
 
     def superseded(self) -> list[str]:
         """Folders that only readers of older versions still need, for a retention job to expire."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from modelward.operators.ordering import latest
-from modelward.sources.folders import exists, file_count, is_folder
+from modelward.sources.folders import exists, file_count, is_finished, is_folder
 from modelward.sources.schemas import declared_columns
 from modelward.sources.sinks import replace_folder
 from modelward.sources.tables import conform, read_table, table_path
@@ -37,23 +37,22 @@ LOCAL_STATE_SETTINGS = {
     ),
 }
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Feed:
     """A stream and the versioned table ``name`` in ``folder`` that it keeps current.
 
-    ``changes`` turns a micro-batch into rows for the table; set ``cache`` if it reads the batch
-    more than once. ``merge`` and ``snapshot_every`` are those of ``VersionedTable``. A batch is
-    committed as the version of its own number, so one that Spark replays is not applied twice.
+    ``changes`` turns a micro-batch into rows for the table, or in 'complete' mode into the whole
+    table; set ``cache`` if it reads the batch more than once. ``merge`` and ``snapshot_every`` are
+    those of ``VersionedTable``. A batch is committed as the version of its own number, so one that
+    Spark replays is not applied twice.
     """
 
     stream: DataFrame
     folder: str
     name: str
     changes: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch
-    merge: Step | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 16
     output_mode: str = "append"
     cache: bool = False
@@ -70,13 +69,15 @@ class Feed:
         if table.next_version and not exists(spark, progress):
             raise ValueError(f"{table.path} cannot be continued without its checkpoint {progress}")
 
+        write = table.replace if self.output_mode == "complete" else table.commit
+
         def commit(batch: DataFrame, number: int) -> None:
             if number < table.next_version:
                 # The table has this batch, but Spark's own state needs it to run once more.
                 batch.write.save(format="noop", mode="append")
                 return
             try:
-                table.commit(self.changes(batch.persist() if self.cache else batch, number), number)
+                write(self.changes(batch.persist() if self.cache else batch, number), number)
             finally:
                 batch.unpersist()
 
@@ -85,21 +86,21 @@ class Feed:
         with _state_defaults(spark):
             return writer.start(checkpointLocation=progress)
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table's rows."""
+    def catch_up(self, compact: bool = True) -> DataFrame:
+        """Process everything that has arrived, stop, and return the table's rows.
+
+        The table is left as one snapshot. Frequent runs on a large table can spare themselves that
+        rewrite with ``compact=False``.
+        """
         self.start(availableNow=True).awaitTermination()
-        return self.table().read()
+        table = self.table()
+        if compact:
+            table.compact()
+        return table.read()
 
 
-def monitor(
-    figures: DataFrame,
-    folder: str,
-    name: str,
-    key: Sequence[str],
-    finish: Step = lambda rows: rows,
-    output_mode: str = "update",
-) -> Feed:
-    """A feed that upserts what a streaming aggregate emits, after ``finish``, by ``key``.
+def monitor(figures: DataFrame, folder: str, name: str, key: Sequence[str]) -> Feed:
+    """A feed that upserts the changed groups of a streaming aggregate by their ``key``.
 
     Such a table is small, so each version is a complete snapshot. ``batch`` tells when a row was
     last written.
@@ -108,10 +109,10 @@ def monitor(
         figures,
         folder,
         name,
-        changes=lambda batch, number: finish(batch).selectExpr("*", f"{number}L AS batch"),
+        changes=lambda batch, number: batch.selectExpr("*", f"{number}L AS batch"),
         merge=lambda rows: latest(rows, key, ["batch"]),
         snapshot_every=1,
-        output_mode=output_mode,
+        output_mode="update",
     )
 
 
@@ -154,7 +155,7 @@ def read_stream(
     else:
         table, path = read_table(spark, data_dir, name, columns), f"{folder}/{name}_arrivals"
         per_batch = max(table.rdd.getNumPartitions(), 1)
-        if not exists(spark, f"{path}/_SUCCESS"):
+        if not is_finished(spark, path):
             replace_folder(table.repartition(BACKLOG_BATCHES * per_batch), path)
     reader = spark.readStream.option("maxFilesPerTrigger", min(per_batch or 1, MAX_FILES_PER_BATCH))
     return conform(reader.schema(stored).parquet(path), declared, path)

@@ -19,13 +19,13 @@ from modelward.operators.ordering import latest
 from modelward.operators.scoring import apply_threshold, score
 from modelward.plans.deliveries import delivered
 from modelward.sources.csv_records import patient_records, quarantined, valid
-from modelward.sources.folders import exists
+from modelward.sources.folders import is_finished
 from modelward.sources.schemas import FEATURES, LABEL, MEDIAN_FILLED, MONITORED, PATIENT_RECORD
 from modelward.sources.sinks import write_table
 from modelward.sources.tables import read_table
 from modelward.sources.versioned_table import VersionedTable
-from modelward.streaming.feeds import Feed, monitor, read_stream
-from modelward.workspace import output_folder
+from modelward.streaming.feeds import Feed, read_stream
+from modelward.workspace import concurrently, output_folder
 
 __all__ = ["stream_ingest_patient_files", "stream_score_patients", "stream_drift_monitor"]
 
@@ -105,8 +105,9 @@ def track_drift(patients: DataFrame, baseline: DataFrame, folder: str) -> Feed:
         zeros, ones = f"{side}_counts[0]", f"element_at({side}_counts, -1)"
         return f"max(if(feature = '{LABEL}', try_divide({ones}, {zeros} + {ones}), NULL))"
 
-    def one_row_per_week(tallies: DataFrame) -> DataFrame:
-        bins = with_counts(baseline, tallies, _BINNING, "current", ["week_start"])
+    def one_row_per_week(tallies: DataFrame, number: int) -> DataFrame:
+        by_week = tallies.repartition("week_start")
+        bins = with_counts(baseline, by_week, _BINNING, "current", per=["week_start"])
         rates = named(baseline_rate=label_rate("baseline"), current_rate=label_rate("current"))
         return (
             with_psi(bins)
@@ -118,7 +119,7 @@ def track_drift(patients: DataFrame, baseline: DataFrame, folder: str) -> Feed:
 
     weekly = _with_known_label(patients).withColumn("week_start", week_start("discharged_at"))
     tallies = bin_tallies(weekly, baseline, _BINNING, per=["week_start"])
-    return monitor(tallies, folder, "weekly_drift", ["week_start"], one_row_per_week, "complete")
+    return Feed(tallies, folder, "weekly_drift", one_row_per_week, output_mode="complete")
 
 
 def stream_drift_monitor(
@@ -129,14 +130,19 @@ def stream_drift_monitor(
     The first run fixes the baseline by saving it to ``baseline_bins``.
     """
     folder = output_folder(spark, output_dir, "stream_drift_monitor")
-    saved = f"{folder}/baseline_bins"
-    if exists(spark, f"{saved}/_SUCCESS"):
-        baseline = spark.read.parquet(saved)
-    else:
-        base = read_table(spark, data_dir, "patients", [*MONITORED, LABEL])
-        baseline = write_table(drift_baseline(base), saved)
-    patients = _discharges(spark, data_dir, folder)
-    return track_drift(patients, baseline, folder).catch_up().drop("batch")
+    patients, baseline = concurrently(
+        spark,
+        lambda: _discharges(spark, data_dir, folder),
+        lambda: _fixed_baseline(spark, data_dir, f"{folder}/baseline_bins"),
+    )
+    return track_drift(patients, baseline, folder).catch_up()
+
+
+def _fixed_baseline(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    if is_finished(spark, path):
+        return spark.read.parquet(path)
+    base = read_table(spark, data_dir, "patients", [*MONITORED, LABEL])
+    return write_table(drift_baseline(base), path)
 
 
 def _with_known_label(patients: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from modelward.operators.score_log import graded_scores, valid_scores
 from modelward.operators.scoring import apply_threshold
 from modelward.operators.split import labelled
 from modelward.plans.inputs import SCORE_COLUMNS
-from modelward.sources.folders import exists
+from modelward.sources.folders import is_finished
 from modelward.sources.schemas import LABEL, PROTECTED
 from modelward.sources.sinks import write_report
 from modelward.sources.tables import read_table
@@ -192,7 +192,7 @@ def stream_outcome_matching(
 
 def _hot_patients(spark: SparkSession, data_dir: str, path: str) -> HotPatients:
     schema = "often_scored array<bigint>, often_reported array<bigint>, lanes int"
-    if exists(spark, f"{path}/_SUCCESS"):
+    if is_finished(spark, path):
         return HotPatients(*spark.read.json(path, schema).head())
     sides = (
         _pending(read_table(spark, data_dir, "score_log", _LOG_COLUMNS)),

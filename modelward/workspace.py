@@ -24,6 +24,11 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_SETTING, str(32 << 20)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on a single machine."""
     return spark.sparkContext.master.startswith("local")

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from modelward.plans.scoring import merge_late_outcomes
 from modelward.plans.scoring_sql import MERGED_OUTCOMES
+from modelward.sources import versioned_table
+from modelward.sources.sinks import replace_folder
 from modelward.sources.versioned_table import VersionedTable
 from modelward.streaming import patients, retrieval, scores
 from modelward.streaming.feeds import read_stream
@@ -37,15 +39,13 @@ def deliver(data_dir: Path, table: str, rows: list[tuple]) -> None:
 
 def stop_after_writing(monkeypatch, version: int) -> None:
     """Fail once the table has this version, but before Spark has noted the batch as done."""
-    commit = VersionedTable.commit
 
-    def commit_then_stop(table, changes, number=None):
-        committed = commit(table, changes, number)
-        if number == version:
+    def write_then_stop(rows, path: str) -> None:
+        replace_folder(rows, path)
+        if int(Path(path).name.split("-")[0]) == version:
             raise InterruptedError("stopped by the test")
-        return committed
 
-    monkeypatch.setattr(VersionedTable, "commit", commit_then_stop)
+    monkeypatch.setattr(versioned_table, "replace_folder", write_then_stop)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)

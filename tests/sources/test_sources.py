@@ -86,3 +86,7 @@ def test_versioned_table_merges_changes_and_takes_snapshots(spark, tmp_path):
     assert not opened().commit(spark.range(9).selectExpr("id", "9 AS v"), version=4)
     assert sorted(opened().read().collect()) == expected
     assert [path[-9:] for path in opened().superseded()] == ["0-changes", "1-changes"]
+
+    opened().compact()
+    assert sorted(spark.read.parquet(f"{tmp_path}/0000000004-snapshot").collect()) == expected
+    assert (opened().next_version, len(opened().superseded())) == (5, 5)
