@@ -149,21 +149,29 @@ def _close_pairs(
 def _count_rivals(
     pairs: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Kernel that counts the documents scoring above, level with, and level but ahead of a pair."""
+    pairs = pairs.sort_by("q_id")
     vectors, marks = from_lists(pairs["embedding"]), pairs["score"].to_numpy()
+    same_query = copy_groups(vectors)
     above, tied, tied_ahead = np.zeros((3, len(marks)), np.int64)
     for block in blocks:
         block = block.sort_by("doc_id")
         docs, size = from_lists(block["embedding"]), len(block)
-        originals, group, copies = np.unique(copy_groups(docs), False, True, True)
+        originals, group, copies = np.unique(
+            copy_groups(docs), return_inverse=True, return_counts=True
+        )
         # Sorted (group, position) keys tell how many copies of a vector lie before a position.
         members = np.sort(group * size + np.arange(size))
         own_place = np.searchsorted(block["doc_id"].to_numpy(), pairs["doc_id"].to_numpy())
         screen = Screen(vectors, docs[originals])
         for rows, columns in screen.panels():
-            upper, mark = screen.upper(rows, columns), marks[rows, None]
-            surely = upper - screen.slack(rows[:, None], columns) > mark
+            # The pairs of one query share its bounds; only close calls are scored exactly.
+            distinct, own = np.unique(same_query[rows], return_inverse=True)
+            upper = screen.upper(distinct, columns)
+            lower = upper - screen.slack(distinct[:, None], columns)
+            surely, possibly = lower[own] > marks[rows, None], upper[own] >= marks[rows, None]
             above[rows] += np.einsum("ij,j->i", surely, copies[columns])
-            row, column = np.nonzero((upper >= mark) & ~surely)
+            row, column = np.divmod(np.flatnonzero(possibly & ~surely), len(columns))
             row, column = rows[row], columns[column]
             scores = screen.exact(row, column)
             first, last = np.searchsorted(members, [column * size, column * size + own_place[row]])

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from modelward.functions.matrices import blocks_of
 from modelward.operators.joins import key_hash, lookup_join, row_bytes, table_bytes
-from modelward.workspace import block_bytes, broadcast_bytes, checkpoint, spread
+from modelward.workspace import block_bytes, broadcast_bytes, checkpoint, shuffle_partitions, spread
 
 Kernel = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # With this much probe data, scoring a corpus row costs more than moving it to an idle core.
 _COMPUTE_BOUND_BYTES = 1 << 20
+_TASKS_PER_PARTITION = 8
 
 
 def scan_corpus(
@@ -30,10 +31,10 @@ def scan_corpus(
 ) -> DataFrame:
     """Run ``kernel`` so that every probe meets every corpus row exactly once.
 
-    The probes are measured, and both inputs should be scans or checkpoints. Probes within the
-    broadcast limit go to every corpus partition, and the corpus stays where it is. Otherwise both
-    sides are cut into blocks and cogrouped on a grid of tiles; no kernel call then sees all probes,
-    and ``combine`` is applied to the findings.
+    Both inputs should be scans or checkpoints whose first column is an id. The probes are measured.
+    Within the broadcast limit they go to every corpus partition, and the corpus stays where it is.
+    Otherwise both sides are dealt into blocks by id and cogrouped on a grid of tiles; no kernel
+    call then sees all probes, and ``combine`` is applied to the findings.
 
     ``routing`` names an integer array column of the probes and an integer column of the corpus. A
     probe then only has to meet the rows whose value it lists.
@@ -74,15 +75,17 @@ def _scan_tiles(
 
     # Each shard gets its own grid, so a shard that is hot on either side is cut finer.
     grids = checkpoint(lanes(probes, "_rows").join(lanes(corpus, "_columns"), "_shard"))
+    # Tiles are few for their cost, so they get enough partitions to seldom share one.
+    n_tiles = grids.selectExpr("coalesce(sum(_rows * _columns), 1)").collect()[0][0]
+    n_tasks = min(4 * n_tiles, _TASKS_PER_PARTITION * shuffle_partitions(probes.sparkSession))
 
     def tiled(side: DataFrame, dealt: str, copied: str) -> GroupedData:
-        ids = [name for name, kind in side.dtypes if kind in ("int", "bigint")]
         position = {
-            dealt: F.expr(f"pmod({key_hash(ids)}, {dealt})"),
+            dealt: F.expr(f"pmod({key_hash(side.columns[:1])}, {dealt})"),
             copied: F.expr(f"explode(sequence(0L, {copied} - 1))"),
         }
         placed = lookup_join(side, grids, ["_shard"]).withColumns(position)
-        return placed.groupBy("_shard", "_rows", "_columns")
+        return placed.repartition(n_tasks, *grids.columns).groupBy(*grids.columns)
 
     empty = probes.sparkSession.createDataFrame([], schema).limit(0).toArrow()
 

@@ -66,10 +66,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan or checkpoint, ahead of expensive per-row work."""
-    if scan.isStreaming:
-        return scan
+    """Give every core a share of a small scan or a micro-batch, ahead of expensive per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming:
+        return scan.repartition(cores)
     partitions = scan.rdd.getNumPartitions()
     # Spark cuts small files into one split per core, but splits without a row group stay empty.
     has_idle_cores = partitions < cores or (partitions == cores and scan.inputFiles())
