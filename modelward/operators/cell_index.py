@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelward.functions.matrices import blocks_of, from_column, from_lists, to_binary, to_lists
-from modelward.functions.similarity import PANEL_CELLS, Screen, norms
+from modelward.functions.similarity import PANEL_CELLS, Screen, norms, unit_rows
 from modelward.functions.sql import named
 from modelward.functions.vectors import content_key
 from modelward.operators.joins import lookup_join
@@ -25,6 +25,9 @@ from modelward.workspace import block_bytes, checkpoint, spread
 REACH = 0.15
 MIN_CANDIDATES_PER_HIT = 100
 
+# REACH suits vectors that vary in about this many dimensions. In fewer, more of a member's offset
+# from its centre points along any one query, and the cell's radius is stretched to match.
+_REACH_DIMENSIONS = 256
 _CHECKPOINT_EVERY = 8
 
 logger = logging.getLogger(__name__)
@@ -60,13 +63,15 @@ def build_index(docs: DataFrame, unsettled_share: float = 0.045, max_iter: int =
             members, centres = proposal, _means(proposal)
         else:
             logger.warning("cells still unsettled after %d iterations", max_iter)
-        schema = "doc_id bigint, embedding array<float>, cell_id int, distance double"
+        schema = "doc_id bigint, embedding array<float>, cell_id int, distance double, sway double"
         placed = checkpoint(scan_corpus(centres, members, _measure, schema))
     finally:
         proposal.unpersist()
         members.unpersist()
-    extents = placed.groupBy("cell_id").agg(*named(radius="max(distance)", n_docs="count(*)"))
-    return CellIndex(checkpoint(centres.join(extents.hint("merge"), "cell_id")), placed)
+    radius = f"greatest(max(distance), sqrt({_REACH_DIMENSIONS} * avg(sway)))"
+    extents = placed.groupBy("cell_id").agg(*named(radius=radius, n_docs="count(*)"))
+    cells = checkpoint(centres.join(extents.hint("merge"), "cell_id"))
+    return CellIndex(cells, placed.drop("sway"))
 
 
 def route(queries: DataFrame, index: CellIndex, k: int, reach: float = REACH) -> DataFrame:
@@ -143,15 +148,23 @@ def _nearest(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _measure(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kernel for each member's ``distance`` from its centre, and its ``sway``.
+
+    That is the mean square of its offset along the centres' directions, which stand in for queries.
+    """
+    cells = cells.sort_by("cell_id")
     centres = from_lists(cells["centre"])
+    directions = unit_rows(centres[:_REACH_DIMENSIONS])
     for block in blocks:
         own = pc.index_in(block["cell_id"], cells["cell_id"])
         vectors = from_column(block["embedding"])
+        offsets = vectors - centres[own.fill_null(0).to_numpy()]
         measured = {
             "doc_id": block["doc_id"],
             "embedding": to_lists(vectors),
             "cell_id": block["cell_id"],
-            "distance": norms(vectors - centres[own.fill_null(0).to_numpy()]),
+            "distance": norms(offsets),
+            "sway": np.square(offsets @ directions.T).mean(axis=1),
         }
         yield pa.record_batch(measured).filter(own.is_valid())
 

@@ -35,7 +35,7 @@ _GUESS_ENTRIES = 2_000_000
 # The guess counts only if even its weakest component carries the weight of this many documents.
 # Otherwise a leading component of the whole matrix might have no document in the part at all.
 _MIN_GUESS_ENERGY = 8
-_MAX_ITER = 30
+_MAX_PASSES = 30
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +56,54 @@ class _Basis(NamedTuple):
     stretches: np.ndarray
 
 
+class _SubspaceSearch(NamedTuple):
+    """The iteration, for a basis of ``width`` columns that is kept in ``n_parts`` partitions."""
+
+    n_components: int
+    width: int
+    n_parts: int
+    tolerance: float
+    seed: int
+
+    def from_scratch(self, matrix: BlockedMatrix) -> _Basis:
+        """Refine random sums of the documents.
+
+        The more documents there are, the fainter a component starts out, and the more passes it
+        needs before it shows in the singular values at all.
+        """
+        sums = matrix.apply(partial(_random_sums, width=self.width, seed=self.seed), PARTIAL_ROWS)
+        start = _orthonormalised(matrix.sum_by_term(sums, self.n_parts), self.width, NEGLIGIBLE / 2)
+        min_passes = max(3, 1 + math.ceil(math.log(matrix.n_texts / self.width, 4)))
+        return self.refine(matrix, start, min_passes)
+
+    def first_guess(self, matrix: BlockedMatrix) -> _Basis | None:
+        """The components of a part of a large matrix, if they can stand for those of the whole."""
+        if matrix.n_entries <= 3 * _GUESS_ENTRIES:
+            return None
+        part = matrix.part(_GUESS_ENTRIES)
+        if part.n_texts < self.width:
+            return None
+        guess = self.from_scratch(part)
+        if len(guess.stretches) < self.width:
+            return None
+        return guess if guess.stretches[self.n_components - 1] >= _MIN_GUESS_ENERGY else None
+
+    def refine(self, matrix: BlockedMatrix, basis: _Basis, min_passes: int) -> _Basis:
+        """Multiply the basis by the matrix and its transpose until the singular values settle."""
+        for number in range(1, _MAX_PASSES + 1):
+            kernel, previous = partial(_gram_times, rotation=basis.rotation), basis.stretches
+            partials = matrix.apply_with(basis.rows, kernel, PARTIAL_ROWS)
+            rows = matrix.sum_by_term(partials, self.n_parts)
+            basis = _orthonormalised(rows, self.width, NEGLIGIBLE**2)
+            squares = basis.stretches[: self.n_components]
+            change = np.abs(np.sqrt(previous[: len(squares)] / squares) - 1).max()
+            logger.info("pass %d over %d blocks: change %.3f", number, matrix.n_blocks, change)
+            # A basis that has lost columns spans the whole matrix, and one pass is exact.
+            if len(previous) < self.width or (number >= min_passes and change <= self.tolerance):
+                return basis
+        raise ArithmeticError("the decomposition did not converge")
+
+
 def decompose(
     corpus: Corpus, n_components: int = N_COMPONENTS, tolerance: float = 0.04, seed: int = SEED
 ) -> Decomposition:
@@ -71,38 +119,11 @@ def decompose(
     if n_terms == 0:
         no_terms = corpus.vocabulary.selectExpr("*", "CAST(array() AS array<float>) AS projection")
         return Decomposition(matrix, np.empty(0), no_terms)
+    # A part of the basis is held in double precision and a few copies while it is summed.
     n_parts = math.ceil(n_terms * width * 8 * 4 / block_bytes(corpus.weights.sparkSession))
-
-    def random_start(blocks: BlockedMatrix) -> _Basis:
-        partials = blocks.apply(partial(_random_sums, width=width, seed=seed), PARTIAL_ROWS)
-        return _orthonormalised(blocks.sum_by_term(partials, n_parts), width, NEGLIGIBLE / 2)
-
-    def iterate(blocks: BlockedMatrix, basis: _Basis, min_iter: int) -> _Basis:
-        for iteration in range(1, _MAX_ITER + 1):
-            kernel, previous = partial(_gram_times, rotation=basis.rotation), basis.stretches
-            rows = blocks.sum_by_term(blocks.apply_with(basis.rows, kernel, PARTIAL_ROWS), n_parts)
-            basis = _orthonormalised(rows, width, NEGLIGIBLE**2)
-            squares = basis.stretches[:n_components]
-            change = np.abs(np.sqrt(previous[: len(squares)] / squares) - 1).max()
-            logger.info("pass %d over %d blocks: change %.3f", iteration, blocks.n_blocks, change)
-            # A basis that has lost columns spans the whole matrix, and one pass is exact.
-            if len(previous) < width or (iteration >= min_iter and change <= tolerance):
-                return basis
-        raise ArithmeticError("the decomposition did not converge")
-
-    def first_guess() -> _Basis | None:
-        part = matrix.part(_GUESS_ENTRIES)
-        if part.n_texts < width:
-            return None
-        guess = iterate(part, random_start(part), min_iter=2)
-        is_full = len(guess.stretches) == width
-        return guess if is_full and guess.stretches[n_components - 1] >= _MIN_GUESS_ENERGY else None
-
-    if matrix.n_entries > 3 * _GUESS_ENTRIES and (guess := first_guess()):
-        basis = iterate(matrix, guess, min_iter=2)
-    else:
-        basis = iterate(matrix, random_start(matrix), min_iter=3)
-
+    search = _SubspaceSearch(n_components, width, n_parts, tolerance, seed)
+    guess = search.first_guess(matrix)
+    basis = search.from_scratch(matrix) if guess is None else search.refine(matrix, guess, 2)
     values = np.sqrt(basis.stretches[:n_components])
     return Decomposition(matrix, values, _with_projection(corpus.vocabulary, basis, len(values)))
 

@@ -68,8 +68,10 @@ def test_neighbour_graph(case):
     assert_good_hits(case.run(indexing.approx_neighbour_graph), ids, ids, scores, 5)
 
 
-def test_recall_holds_for_vectors_without_any_clusters(spark, tmp_path):
+@pytest.mark.parametrize("dimensions", [16, 384])
+def test_recall_holds_for_vectors_without_any_clusters(spark, tmp_path, dimensions):
     vectors = np.random.default_rng(3).normal(size=(540, 384)).astype(np.float32).astype(float)
+    vectors[:, dimensions:] = 0
     queries, docs = vectors[:40], vectors[40:]
     tables = {"query_vectors": list(enumerate(queries)), "doc_vectors": list(enumerate(docs))}
     hits = indexing.approx_top_documents(spark, write_tables(tmp_path, tables))

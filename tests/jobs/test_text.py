@@ -130,6 +130,12 @@ def test_a_large_corpus_needs_two_passes_after_its_first_guess(spark, monkeypatc
     assert len(whole_passes) == 2 < len(caplog.messages)
 
 
+def test_a_few_copied_documents_stand_out_among_many_unrelated_ones(spark):
+    docs = spark.range(6000).selectExpr("id", "concat('w', if(id < 8, id div 2, id)) AS text")
+    found = decompose(fit_corpus(docs, "id", "text"), n_components=8)
+    np.testing.assert_allclose(found.singular_values, [2**0.5] * 4 + [1] * 4, rtol=0.05)
+
+
 def test_a_corpus_without_terms_gives_zero_vectors(spark, tmp_path):
     guides = [(1, None, None), (2, None, "a ?")]
     data_dir = write_tables(tmp_path, odd_tables() | {"guide_docs": guides})
