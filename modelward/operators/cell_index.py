@@ -26,7 +26,7 @@ REACH = 0.15
 MIN_CANDIDATES_PER_HIT = 100
 
 # REACH suits vectors that vary in about this many dimensions. In fewer, more of a member's offset
-# from its centre points along any one query, and the cell's radius is stretched to match.
+# from its centre points along any one query, and the cell's own reach is stretched to match.
 _REACH_DIMENSIONS = 256
 _CHECKPOINT_EVERY = 8
 
@@ -36,7 +36,8 @@ logger = logging.getLogger(__name__)
 class CellIndex(NamedTuple):
     """The two tables of an index.
 
-    ``cells``: cell_id, centre, radius, n_docs. ``members``: doc_id, embedding, cell_id, distance.
+    ``cells``: cell_id, centre, radius, reach, n_docs.
+    ``members``: doc_id, embedding, cell_id, distance.
     """
 
     cells: DataFrame
@@ -51,7 +52,8 @@ def build_index(docs: DataFrame, unsettled_share: float = 0.045, max_iter: int =
     do not depend on row order, and identical vectors always share one.
     """
     docs = docs.select("doc_id", "embedding")
-    members = proposal = _reassign(spread(docs).withColumn("cell_id", F.lit(-1)), _seeds(docs))
+    seeds = _seeds(docs)
+    members = proposal = _reassign(spread(docs).withColumn("cell_id", F.lit(-1)), seeds)
     try:
         centres = _means(members)
         for iteration in range(1, max_iter + 1):
@@ -64,22 +66,26 @@ def build_index(docs: DataFrame, unsettled_share: float = 0.045, max_iter: int =
         else:
             logger.warning("cells still unsettled after %d iterations", max_iter)
         schema = "doc_id bigint, embedding array<float>, cell_id int, distance double, sway double"
-        placed = checkpoint(scan_corpus(centres, members, _measure, schema))
+        seeded = centres.join(seeds.withColumnRenamed("centre", "seed").hint("merge"), "cell_id")
+        placed = checkpoint(scan_corpus(checkpoint(seeded), members, _measure, schema))
     finally:
         proposal.unpersist()
         members.unpersist()
-    radius = f"greatest(max(distance), sqrt({_REACH_DIMENSIONS} * avg(sway)))"
-    extents = placed.groupBy("cell_id").agg(*named(radius=radius, n_docs="count(*)"))
+    stretch = f"try_divide(sqrt({_REACH_DIMENSIONS} * avg(sway)), max(distance))"
+    extents = placed.groupBy("cell_id").agg(
+        *named(radius="max(distance)", reach=f"{REACH} * greatest({stretch}, 1)", n_docs="count(*)")
+    )
     cells = checkpoint(centres.join(extents.hint("merge"), "cell_id"))
     return CellIndex(cells, placed.drop("sway"))
 
 
-def route(queries: DataFrame, index: CellIndex, k: int, reach: float = REACH) -> DataFrame:
+def route(queries: DataFrame, index: CellIndex, k: int, reach: float | None = None) -> DataFrame:
     """Add the ``cells`` that each query should visit, and the ``n_candidates`` they hold.
 
     A query visits every cell in which a document ``reach`` radii from the centre could beat the
     best centre, and up to ``k`` of its best cells if these are small. So a query close to one cell
-    visits few, and one close to none visits many. A higher ``reach`` buys recall with time.
+    visits few, and one close to none visits many. A higher ``reach`` buys recall with time; by
+    default each cell has its own, which is higher the fewer dimensions its members vary in.
     """
     schema = "q_id bigint, embedding array<float>, cells array<int>, n_candidates bigint"
     kernel = partial(_choose_cells, k=k, reach=reach)
@@ -150,11 +156,12 @@ def _nearest(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterato
 def _measure(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Kernel for each member's ``distance`` from its centre, and its ``sway``.
 
-    That is the mean square of its offset along the centres' directions, which stand in for queries.
+    That is the mean square of its offset along the offsets of the cells' ``seed`` documents. The
+    fewer dimensions the offsets vary in, the larger it is.
     """
     cells = cells.sort_by("cell_id")
     centres = from_lists(cells["centre"])
-    directions = unit_rows(centres[:_REACH_DIMENSIONS])
+    directions = unit_rows((from_lists(cells["seed"]) - centres)[:_REACH_DIMENSIONS])
     for block in blocks:
         own = pc.index_in(block["cell_id"], cells["cell_id"])
         vectors = from_column(block["embedding"])
@@ -186,15 +193,16 @@ def _means(members: DataFrame) -> DataFrame:
 
 
 def _choose_cells(
-    cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], k: int, reach: float
+    cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], k: int, reach: float | None
 ) -> Iterator[pa.RecordBatch]:
     cells = cells.sort_by("cell_id")
-    centres, radii = from_lists(cells["centre"]), cells["radius"].to_numpy()
+    centres = from_lists(cells["centre"])
+    margins = cells["radius"].to_numpy() * (cells["reach"].to_numpy() if reach is None else reach)
     sizes, step = cells["n_docs"].to_numpy(), PANEL_CELLS // len(cells) + 1
     for queries in (block.slice(at, step) for block in blocks for at in range(0, len(block), step)):
         vectors = from_lists(queries["embedding"])
         scores = vectors @ centres.T
-        visited = scores + reach * np.outer(norms(vectors), radii) > scores.max(axis=1)[:, None]
+        visited = scores + np.outer(norms(vectors), margins) > scores.max(axis=1)[:, None]
         best = np.argsort(-scores, kind="stable")[:, :k]
         still_short = sizes[best].cumsum(axis=1) - sizes[best] < MIN_CANDIDATES_PER_HIT * k
         visited[still_short.nonzero()[0], best[still_short]] = True

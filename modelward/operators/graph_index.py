@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from modelward.functions.sql import named
 from modelward.functions.vectors import content_key
-from modelward.operators.cell_index import REACH, CellIndex, route, search_cells
+from modelward.operators.cell_index import CellIndex, route, search_cells
 from modelward.operators.joins import lookup_join, stack
 from modelward.operators.ordering import top_rows
 from modelward.operators.search import rank_hits, ranked_lists, score_pairs, top_k
 from modelward.workspace import checkpoint
 
 
-def neighbour_graph(index: CellIndex, k: int = 5, reach: float = REACH) -> DataFrame:
+def neighbour_graph(index: CellIndex, k: int = 5, reach: float | None = None) -> DataFrame:
     """Link every document to ``k`` close others: ``doc_id, hit_rank, neighbour_id, score``.
 
     A group of identical vectors, however large, is searched for once and offers only its lowest

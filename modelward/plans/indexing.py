@@ -107,13 +107,14 @@ def index_recall_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cell_trials(queries: DataFrame, index: CellIndex) -> Iterator[_Trial]:
-    for reach in REACHES:
+    for reach in (*REACHES, None):
         started = time.perf_counter()
         routes = route(queries, index, TOP_K, reach)
         hits = checkpoint(search_cells(routes, index, TOP_K))
         seconds = time.perf_counter() - started
         n_scored = routes.selectExpr("coalesce(sum(n_candidates), 0)").head()[0]
-        yield _Trial("cells", f"reach={reach}", n_scored, seconds, hits)
+        names = ("default cells", "own reach") if reach is None else ("cells", f"reach={reach}")
+        yield _Trial(*names, n_scored, seconds, hits)
 
 
 def _graph_trials(queries: DataFrame, index: CellIndex) -> Iterator[_Trial]:

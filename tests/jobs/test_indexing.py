@@ -90,7 +90,7 @@ def test_wider_settings_score_more_pairs_and_agree_more(spark, data_root):
     exact = trials[trials.method == "exact"].iloc[0]
     assert (exact.exact_agreement, exact.recall_lost, exact.scored_share) == (1, 0, 1)
     assert exact.judged_recall == pytest.approx(case.sql(RETRIEVAL_REPORT)[0]["recall_at_3"])
-    for method in ("cells", "graph"):
+    for method in ("cells", "default cells", "graph"):
         settings = trials[trials.method == method]
         assert settings.scored_share.is_monotonic_increasing and settings.scored_share.max() < 0.7
         assert settings.exact_agreement.is_monotonic_increasing
