@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.modelward.broadcastBytes"
 BLOCK_SETTING = "spark.modelward.blockBytes"
 
+# The folder behind each intermediate table that this process has written.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data that is ever collected or broadcast; larger inputs are shuffled instead."""
@@ -61,8 +65,35 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
+    saved = df.checkpoint()
     # Fresh column identities let the result be joined with the table that it was derived from.
-    return df.checkpoint().toDF(*df.columns)
+    table = saved.toDF(*df.columns)
+    _own_folders[table] = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return table
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers prune its columns and know its true size.
+
+    Spark's own cleaner does not know of it, so ``release`` it once it is spent.
+    """
+    folder = output_folder(df.sparkSession, None, "scratch")
+    df.write.parquet(folder, mode="errorifexists")
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _own_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables from ``checkpoint`` or ``scratch_table``; others are left alone.
+
+    Nothing that is still to be computed may depend on them.
+    """
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            spark = table.sparkSession
+            location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def spread(scan: DataFrame) -> DataFrame:
