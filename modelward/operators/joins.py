@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from modelward.functions.sql import literals, named, quoted
 from modelward.workspace import broadcast_bytes, shuffle_partitions
 
-MAX_HOT_KEYS = 1000
 MAX_LANES = 2048
 
 
@@ -52,16 +51,21 @@ def content_hash(df: DataFrame) -> str:
 
 
 def hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of at most ``MAX_HOT_KEYS`` keys, among them all that would overload their task."""
-    share = 1 / min(4 * lane_count(df.sparkSession), MAX_HOT_KEYS)
+    """Hashes of a few keys per lane, among them all that hold a ``hot_share`` of the rows."""
     hashes = df.selectExpr(f"{key_hash(on)} AS key")
-    return sorted(hashes.freqItems(["key"], share).collect()[0][0])
+    return sorted(hashes.freqItems(["key"], hot_share(df.sparkSession)).collect()[0][0])
 
 
 def keys_with_many_rows(df: DataFrame, on: Sequence[str], min_rows: int) -> list[int]:
-    """Like ``hot_keys`` but counted exactly, which costs a shuffle and flags no key needlessly."""
-    sizes = df.groupBy(*named(key=key_hash(on))).count().where(f"count >= {min_rows}")
-    return sorted(row.key for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    """Like ``hot_keys``, but counted exactly, and only keys with at least ``min_rows``."""
+    least = max(min_rows, df.count() * hot_share(df.sparkSession))
+    sizes = df.groupBy(*named(key=key_hash(on))).count().where(F.col("count") >= least)
+    return sorted(row.key for row in sizes.collect())
+
+
+def hot_share(spark: SparkSession) -> float:
+    """The share of all rows from which a key is split: a quarter of one lane's fair share."""
+    return 1 / (4 * lane_count(spark))
 
 
 def lane_count(spark: SparkSession) -> int:

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,6 +18,8 @@ BLOCK_SETTING = "spark.modelward.blockBytes"
 
 # The folder behind each intermediate table that this process has written.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The intermediate tables and broadcasts of the innermost ``scratch_scope``.
+_scope: ContextVar[list[DataFrame | Broadcast]] = ContextVar("scratch_scope")
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -67,9 +71,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     saved = df.checkpoint()
     # Fresh column identities let the result be joined with the table that it was derived from.
-    table = saved.toDF(*df.columns)
-    _own_folders[table] = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    return table
+    return _owned(saved.toDF(*df.columns), saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
@@ -79,11 +81,48 @@ def scratch_table(df: DataFrame) -> DataFrame:
     """
     folder = output_folder(df.sparkSession, None, "scratch")
     df.write.parquet(folder, mode="errorifexists")
-    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _owned(df.sparkSession.read.schema(df.schema).parquet(folder), folder)
+
+
+def _owned(table: DataFrame, folder: str) -> DataFrame:
     _own_folders[table] = folder
+    _scope.get([]).append(table)
     return table
 
 
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Send a value of measured size to the executors, until the ``scratch_scope`` ends."""
+    shared = spark.sparkContext.broadcast(value)
+    _scope.get([]).append(shared)
+    return shared
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, release the intermediate tables and broadcasts that were made inside.
+
+    It yields ``keep``, which hands a table on to the enclosing scope instead, and returns it.
+    """
+    made, outer = [], _scope.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table in made:
+            made.remove(table)
+            outer.append(table)
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for spent in made:
+            if isinstance(spent, Broadcast):
+                spent.destroy()
+            else:
+                release(spent)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables from ``checkpoint`` or ``scratch_table``; others are left alone.
 
@@ -111,5 +150,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that one's idle cores run another's tasks."""
     with ThreadPoolExecutor(len(steps)) as pool:
         # Each step gets its own copy of the caller's job group and other thread properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
