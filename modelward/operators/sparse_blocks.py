@@ -1,126 +1,151 @@
 """A text-by-term matrix cut into blocks of texts, and its products with tables of term rows.
 
-Tables of term rows hold ``VECTOR_ROWS`` of float32, keyed by the 64-bit hash of the term. A join
-sends each block the rows of just the terms that it uses, so the vocabulary can be of any size.
+Each block is packed once into a few byte strings in a partition of its own. Tables of term rows
+hold ``VECTOR_ROWS`` of float32, keyed by the 64-bit hash of the term. The rows of the most widely
+used terms are broadcast, as far as the limit allows; a join sends the other rows to just the blocks
+that use them, so the vocabulary can be of any size.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import from_column, pieces, runs
+from modelward.functions.matrices import from_binary, pieces, runs, to_binary
+from modelward.functions.sql import named
 from modelward.operators.joins import lookup_join
 from modelward.operators.vector_sums import VECTOR_ROWS, sum_sorted, vector_rows
-from modelward.workspace import block_bytes, broadcast_bytes, checkpoint
+from modelward.workspace import block_bytes, broadcast, broadcast_bytes, checkpoint, release
 
-PARTIAL_ROWS = f"{VECTOR_ROWS}, sender int"
+# Blocks, their results and the term rows sent to them all travel as such rows. ``part`` says what
+# a row is: one of a block's packed arrays, the row of a text or of a term, or something else.
+BLOCK_ROWS = f"block int, part int, {VECTOR_ROWS}"
+PACKED, TEXT, TERM, OTHER = range(4)
 
-# A term's row is shuffled once per block that uses it, so blocks are as large as memory allows.
-# Against the block limit, an entry counts this many bytes, and so does each text or term.
+# A shared term's row is shuffled once per block that uses it, so blocks are as large as memory
+# allows. Against the block limit, an entry counts this many bytes, and so does each text or term.
 _ENTRY_BYTES, _ROW_BYTES = 16, 256
 # A small matrix is still cut into a few blocks, as long as each is worth a task.
 _MIN_BLOCKS, _MIN_BLOCK_ENTRIES = 8, 32768
 # A term's partial rows are summed in two steps when more blocks than this may send one.
 _MAX_FAN_IN = 4096
-_USE_BYTES = 32
 _ROWS_PER_BATCH = 2048
+_PACKED_TYPES = np.int64, np.int64, np.bool_, np.int32, np.int32, np.float64
 
 
 class Block(NamedTuple):
-    """One block's unit-length rows, with its texts and terms numbered from 0."""
+    """One block's unit-length rows, with its texts and terms numbered from 0.
+
+    A term ``is_private`` if no other block uses it.
+    """
 
-    number: int
     item_ids: np.ndarray
     keys: np.ndarray
+    is_private: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def of(cls, entries: pa.Table) -> "Block":
-        entries = entries.sort_by([("item_id", "ascending"), ("key", "ascending")])
-        item_ids, rows = np.unique(entries["item_id"].to_numpy(), return_inverse=True)
-        keys, columns = np.unique(entries["key"].to_numpy(), return_inverse=True)
-        weights = entries["weight"].to_numpy()
-        unit_weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-        return cls(entries["block"][0].as_py(), item_ids, keys, rows, columns, unit_weights)
+    def times(self, per_term: np.ndarray) -> np.ndarray:
+        """The block times one row per term, giving one row per text."""
+        return _weighted_sums(self.rows, self.columns, self.weights, per_term, np.float64)
 
-    def times(self, term_rows: pa.Table, width: int) -> np.ndarray:
-        """The block times its terms' rows, one row per text. A term without a row adds nothing."""
-        dense = np.zeros((len(self.keys), width), np.float32)
-        for batch in filter(len, term_rows.to_batches()):
-            dense[np.searchsorted(self.keys, batch["term_key"])] = from_column(batch["vector"])
-        return _weighted_sums(self.rows, self.columns, self.weights, dense, np.float64)
+    def transposed_times(self, per_text: np.ndarray, only_private: bool = False) -> np.ndarray:
+        """The transposed block times one row per text, giving one row per term or private term."""
+        wanted = self.is_private if only_private else np.ones(len(self.keys), bool)
+        own = wanted[self.columns]
+        columns = (wanted.cumsum() - 1)[self.columns[own]]
+        return _weighted_sums(columns, self.rows[own], self.weights[own], per_text, np.float32)
 
-    def transposed_times(self, per_text: np.ndarray) -> pa.Table:
-        """The transposed block times one row per text, as ``PARTIAL_ROWS`` of its terms."""
-        product = _weighted_sums(self.columns, self.rows, self.weights, per_text, np.float32)
-        sender = pa.array(np.full(len(product), self.number, np.int32))
-        table = pa.table(vector_rows(self.keys, product).append_column("sender", sender))
-        return pa.Table.from_batches(table.to_batches(_ROWS_PER_BATCH))
+
+# A kernel takes a block and its terms' rows, and yields batches.
+Kernel = Callable[[Block, np.ndarray], Iterable[pa.RecordBatch]]
 
 
 class BlockedMatrix(NamedTuple):
-    """``entries``: item_id, key, weight, block. ``usage``: the distinct key and block pairs."""
+    """``blocks``: the packed ``BLOCK_ROWS``. ``usage``: each key and block, with the key's uses."""
 
-    entries: DataFrame
+    blocks: DataFrame
     usage: DataFrame
     n_texts: int
-    n_entries: int
     n_blocks: int
-    usage_is_small: bool
 
     @classmethod
     def of(cls, weights: DataFrame) -> "BlockedMatrix":
         """Hash TF-IDF weights into the fewest blocks whose texts and terms fit in a task."""
-        return cls._cut(weights.selectExpr("item_id", "xxhash64(term) AS key", "weight"), salt=0)
-
-    def part(self, n_entries: int) -> "BlockedMatrix":
-        """A random part of the texts with about this many entries, cut into blocks anew."""
-        n_blocks = math.ceil(self.n_blocks * n_entries / self.n_entries)
-        return self._cut(self.entries.where(f"block < {n_blocks}").drop("block"), salt=1)
-
-    @classmethod
-    def _cut(cls, entries: DataFrame, salt: int) -> "BlockedMatrix":
-        spark, entries = entries.sparkSession, checkpoint(entries)
+        spark = weights.sparkSession
+        entries = checkpoint(weights.selectExpr("item_id", "xxhash64(term) AS key", "weight"))
         n_entries, n_texts = entries.selectExpr("count(*)", "count(DISTINCT item_id)").head()
         needed = n_entries * _ENTRY_BYTES // block_bytes(spark) + 1
         n_blocks = max(needed, min(n_entries // _MIN_BLOCK_ENTRIES, _MIN_BLOCKS))
         while True:
-            block = f"int(pmod(xxhash64({salt}, item_id), {n_blocks})) AS block"
-            usage = checkpoint(entries.selectExpr("key", block).distinct())
-            n_uses = usage.count()
-            fits = (n_uses + n_texts) * _ROW_BYTES <= n_blocks * block_bytes(spark)
+            block = f"int(pmod(xxhash64(0, item_id), {n_blocks}))"
+            users = entries.groupBy("key").agg(*named(blocks=f"collect_set({block})"))
+            uses = "key", "explode(blocks) AS block", "size(blocks) AS n_uses"
+            usage = checkpoint(users.selectExpr(*uses))
+            fits = (usage.count() + n_texts) * _ROW_BYTES <= n_blocks * block_bytes(spark)
             if fits or n_blocks >= n_texts:
                 break
+            release(usage)
             n_blocks *= 2
-        is_small = n_uses * _USE_BYTES <= broadcast_bytes(spark)
-        return cls(entries.selectExpr("*", block), usage, n_texts, n_entries, n_blocks, is_small)
-
-    def apply(self, kernel: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        """Run ``kernel`` on each block."""
-        blocks = self._by_block(self.entries, "block")
-        return blocks.applyInArrow(lambda entries: kernel(Block.of(entries)), schema)
-
-    def apply_with(
-        self, term_rows: DataFrame, kernel: Callable[[Block, pa.Table], pa.Table], schema: str
+        private = usage.where("n_uses = 1").drop("n_uses")
+        rows = entries.withColumn("block", F.expr(block)).unionByName(private, True)
+        # One task per block; hashing would give some tasks several and others none.
+        blocks = checkpoint(rows.repartitionById(n_blocks, "block").mapInArrow(_pack, BLOCK_ROWS))
+        release(entries)
+        return cls(blocks, usage, n_texts, n_blocks)
+
+    def apply(
+        self,
+        kernel: Kernel,
+        schema: str,
+        term_rows: DataFrame | None = None,
+        width: int = 0,
+        state: DataFrame | None = None,
     ) -> DataFrame:
-        """Run ``kernel`` on each block and the rows of its terms, which ``Block.times`` takes."""
-        if self.usage_is_small:
-            routed = term_rows.join(F.broadcast(self.usage), "key")
-        else:
-            routed = lookup_join(self.usage, term_rows, ["key"])
-        routed = routed.selectExpr("block AS term_block", "key AS term_key", "vector")
-        blocks = self._by_block(self.entries, "block").cogroup(self._by_block(routed, "term_block"))
-        return blocks.applyInArrow(lambda entries, rows: kernel(Block.of(entries), rows), schema)
-
-    def sum_by_term(self, partials: DataFrame, n_parts: int) -> DataFrame:
-        """Add up each term's ``PARTIAL_ROWS``, always in the same order so that reruns agree."""
+        """Run ``kernel`` on each block and the ``width`` columns of its ``term_rows``.
+
+        A term without a row gets zeros. ``state`` is an earlier result that holds ``packed_rows``
+        and a row per text; the rows of private terms are then rebuilt from those, and never move.
+        """
+        blocks = self.blocks if state is None else state.where(f"part IN ({PACKED}, {TEXT})")
+        common = pa.table({})
+        if term_rows is not None:
+            common, others = self._common_rows(term_rows, width)
+            if others is not None:
+                routed = lookup_join(self.usage, others, ["key"])
+                routed = routed.selectExpr("block", f"{TERM} AS part", "key", "vector")
+                blocks = blocks.union(routed).repartitionById(self.n_blocks, "block")
+        shared = broadcast(blocks.sparkSession, common.to_batches(_ROWS_PER_BATCH))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = {PACKED: [], TEXT: [], TERM: []}
+            for batch in batches:
+                for part, rows in runs(batch["part"].to_numpy()):
+                    parts[part].append(batch.take(rows))
+            if parts[PACKED]:
+                block = _unpack(parts.pop(PACKED))
+                given = [*shared.value, *parts.pop(TERM)]
+                yield from kernel(block, _term_matrix(block, width, given, parts.pop(TEXT)))
+
+        return blocks.mapInArrow(run, schema)
+
+    def _common_rows(self, term_rows: DataFrame, width: int) -> tuple[pa.Table, DataFrame | None]:
+        """As many rows as may be broadcast, most used first, and the others if there are any."""
+        room = broadcast_bytes(term_rows.sparkSession) // (4 * width + 16)
+        if term_rows.count() <= room:
+            return term_rows.toArrow(), None
+        uses = self.usage.where("n_uses > 1").select("key", "n_uses").distinct()
+        chosen = F.broadcast(checkpoint(uses.orderBy(F.desc("n_uses"), "key").limit(room)))
+        return term_rows.join(chosen, "key", "semi").toArrow(), term_rows.join(chosen, "key", "anti")
+
+    def sum_by_term(self, results: DataFrame, n_parts: int) -> DataFrame:
+        """Add up the blocks' rows of each term, always in the same order so that reruns agree."""
 
         def total(rows: DataFrame, order: str) -> DataFrame:
             return sum_sorted(
@@ -130,15 +155,70 @@ class BlockedMatrix(NamedTuple):
                 VECTOR_ROWS,
             )
 
+        partials = results.where(f"part = {TERM}").drop("part")
         if self.n_blocks <= _MAX_FAN_IN:
-            return checkpoint(total(partials.repartition(n_parts, "key"), "sender"))
-        lane = F.expr(f"sender % {math.isqrt(self.n_blocks)}")
-        subtotals = total(partials.repartition(self.n_blocks, "key", lane), "sender")
+            return checkpoint(total(partials.repartition(n_parts, "key"), "block"))
+        lane = F.expr(f"block % {math.isqrt(self.n_blocks)}")
+        subtotals = total(partials.repartition(self.n_blocks, "key", lane), "block")
         return checkpoint(total(subtotals.repartition(n_parts, "key"), "vector"))
 
-    def _by_block(self, rows: DataFrame, block: str) -> GroupedData:
-        # One task per block; hashing would give some tasks several and others none.
-        return rows.repartitionById(self.n_blocks, block).groupBy(block)
+
+def block_rows(part: int, keys: np.ndarray, vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A matrix as ``BLOCK_ROWS`` of the running task's block."""
+    for start in range(0, len(keys), _ROWS_PER_BATCH):
+        rows = slice(start, start + _ROWS_PER_BATCH)
+        yield _labelled(part, keys[rows], to_binary(vectors[rows]))
+
+
+def packed_rows(block: Block) -> pa.RecordBatch:
+    """A block as ``BLOCK_ROWS``, one for each of its arrays."""
+    arrays = [np.asarray(values, kind).tobytes() for values, kind in zip(block, _PACKED_TYPES)]
+    return _labelled(PACKED, np.arange(len(arrays)), pa.array(arrays))
+
+
+def _labelled(part: int, keys: np.ndarray, vectors: pa.Array) -> pa.RecordBatch:
+    labels = {"block": TaskContext.get().partitionId(), "part": part}
+    columns = {name: np.full(len(keys), label, np.int32) for name, label in labels.items()}
+    return pa.record_batch({**columns, "key": keys, "vector": vectors})
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack a block's entries. The rows without a weight name its private terms."""
+    if batches := list(filter(len, batches)):
+        table = pa.Table.from_batches(batches)
+        entries = table.drop_null().sort_by([("item_id", "ascending"), ("key", "ascending")])
+        item_ids, rows = np.unique(entries["item_id"].to_numpy(), return_inverse=True)
+        keys, columns = np.unique(entries["key"].to_numpy(), return_inverse=True)
+        is_private = np.isin(keys, table["key"].filter(table["weight"].is_null()).to_numpy())
+        weights = entries["weight"].to_numpy()
+        unit_weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+        yield packed_rows(Block(item_ids, keys, is_private, rows, columns, unit_weights))
+
+
+def _unpack(batches: list[pa.RecordBatch]) -> Block:
+    arrays = pa.concat_batches(batches).sort_by("key")["vector"].to_pylist()
+    return Block(*map(np.frombuffer, arrays, _PACKED_TYPES))
+
+
+def _term_matrix(
+    block: Block, width: int, term_rows: list[pa.RecordBatch], text_rows: list[pa.RecordBatch]
+) -> np.ndarray:
+    matrix = _gathered(block.keys, width, term_rows)
+    if text_rows:
+        per_text = _gathered(np.arange(len(block.item_ids)), width, text_rows)
+        matrix[block.is_private] = block.transposed_times(per_text, only_private=True)
+    return matrix
+
+
+def _gathered(keys: np.ndarray, width: int, batches: list[pa.RecordBatch]) -> np.ndarray:
+    """The rows of some ascending keys; zeros for those that the batches lack. Empties the list."""
+    matrix = np.zeros((len(keys), width), np.float32)
+    while batches:
+        if len(batch := batches.pop()):
+            places = np.searchsorted(keys, batch["key"]).clip(max=len(keys) - 1)
+            wanted = keys[places] == batch["key"].to_numpy()
+            matrix[places[wanted]] = from_binary(batch["vector"], np.float32)[wanted]
+    return matrix
 
 
 def _weighted_sums(

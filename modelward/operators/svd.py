@@ -1,7 +1,8 @@
 """Truncated SVD of a document-by-term matrix, and the text embeddings that it defines.
 
-This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). The basis has one row
-per term and stays a table; only square matrices as wide as the basis are ever collected.
+This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011), over all documents at
+every size. The basis has one row per term. The rows of terms that several blocks share form a
+table; the others stay inside their block and show only in the Gram matrix.
 """
 
 import logging
@@ -12,30 +13,38 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import from_column, to_lists
-from modelward.functions.similarity import unit_rows
+from modelward.functions.matrices import from_column, from_lists, pieces, to_lists
+from modelward.functions.similarity import norms, unit_rows
 from modelward.functions.vectors import EMBEDDING_WIDTH
+from modelward.operators.components import connected_components, smallest_reachable
 from modelward.operators.joins import lookup_join
-from modelward.operators.sparse_blocks import PARTIAL_ROWS, Block, BlockedMatrix
+from modelward.operators.sparse_blocks import (
+    BLOCK_ROWS,
+    OTHER,
+    TERM,
+    TEXT,
+    Block,
+    BlockedMatrix,
+    Kernel,
+    block_rows,
+    packed_rows,
+)
 from modelward.operators.split import SEED
 from modelward.operators.tfidf import Corpus
 from modelward.operators.vector_sums import VECTOR_ROWS, collect_sums, vector_rows
-from modelward.workspace import block_bytes
+from modelward.workspace import block_bytes, checkpoint, concurrently, release, scratch_scope
 
 N_COMPONENTS = 258
 
 # Singular values below this share of the largest count as zero; so do projections this short.
 NEGLIGIBLE = 1e-6
 
-# A matrix with over three times this many entries takes its first guess from a part this large.
-_GUESS_ENTRIES = 2_000_000
-# The guess counts only if even its weakest component carries the weight of this many documents.
-# Otherwise a leading component of the whole matrix might have no document in the part at all.
-_MIN_GUESS_ENERGY = 8
 _MAX_PASSES = 30
+_PROJECTED = "key bigint, projection array<float>, leverage double"
 
 logger = logging.getLogger(__name__)
 
@@ -49,83 +58,34 @@ class Decomposition(NamedTuple):
 
 
 class _Basis(NamedTuple):
-    """Term rows, the ``rotation`` that orthonormalises them, and the ``stretches`` it undoes."""
+    """The blocks' ``state``, the ``shared`` term rows, and their ``_orthonormalising`` rotation."""
 
-    rows: DataFrame
+    state: DataFrame
+    shared: DataFrame
     rotation: np.ndarray
     stretches: np.ndarray
 
 
-class _SubspaceSearch(NamedTuple):
-    """The iteration, for a basis of ``width`` columns that is kept in ``n_parts`` partitions."""
-
-    n_components: int
-    width: int
-    n_parts: int
-    tolerance: float
-    seed: int
-
-    def from_scratch(self, matrix: BlockedMatrix) -> _Basis:
-        """Refine random sums of the documents.
-
-        The more documents there are, the fainter a component starts out, and the more passes it
-        needs before it shows in the singular values at all.
-        """
-        sums = matrix.apply(partial(_random_sums, width=self.width, seed=self.seed), PARTIAL_ROWS)
-        start = _orthonormalised(matrix.sum_by_term(sums, self.n_parts), self.width, NEGLIGIBLE / 2)
-        min_passes = max(3, 1 + math.ceil(math.log(matrix.n_texts / self.width, 4)))
-        return self.refine(matrix, start, min_passes)
-
-    def first_guess(self, matrix: BlockedMatrix) -> _Basis | None:
-        """The components of a part of a large matrix, if they can stand for those of the whole."""
-        if matrix.n_entries <= 3 * _GUESS_ENTRIES:
-            return None
-        part = matrix.part(_GUESS_ENTRIES)
-        if part.n_texts < self.width:
-            return None
-        guess = self.from_scratch(part)
-        if len(guess.stretches) < self.width:
-            return None
-        return guess if guess.stretches[self.n_components - 1] >= _MIN_GUESS_ENERGY else None
-
-    def refine(self, matrix: BlockedMatrix, basis: _Basis, min_passes: int) -> _Basis:
-        """Multiply the basis by the matrix and its transpose until the singular values settle."""
-        for number in range(1, _MAX_PASSES + 1):
-            kernel, previous = partial(_gram_times, rotation=basis.rotation), basis.stretches
-            partials = matrix.apply_with(basis.rows, kernel, PARTIAL_ROWS)
-            rows = matrix.sum_by_term(partials, self.n_parts)
-            basis = _orthonormalised(rows, self.width, NEGLIGIBLE**2)
-            squares = basis.stretches[: self.n_components]
-            change = np.abs(np.sqrt(previous[: len(squares)] / squares) - 1).max()
-            logger.info("pass %d over %d blocks: change %.3f", number, matrix.n_blocks, change)
-            # A basis that has lost columns spans the whole matrix, and one pass is exact.
-            if len(previous) < self.width or (number >= min_passes and change <= self.tolerance):
-                return basis
-        raise ArithmeticError("the decomposition did not converge")
-
-
 def decompose(
     corpus: Corpus, n_components: int = N_COMPONENTS, tolerance: float = 0.04, seed: int = SEED
 ) -> Decomposition:
     """The leading components of the uncentred matrix of unit-length TF-IDF rows.
 
-    There are fewer than ``n_components`` if the rank is lower. Iteration over the whole matrix
-    stops once no singular value moves by more than ``tolerance``, at which point about half of
-    that is left as error. A large matrix needs few such passes, as they start from the components
-    of a part of it.
+    There are fewer than ``n_components`` if the rank is lower. Iteration stops once no singular
+    value moves by more than ``tolerance``, at which point about half of that is left as error.
     """
-    matrix = BlockedMatrix.of(corpus.weights)
-    n_terms, width = corpus.vocabulary.count(), 2 * n_components
-    if n_terms == 0:
+    spark, matrix = corpus.weights.sparkSession, BlockedMatrix.of(corpus.weights)
+    if matrix.n_texts == 0:
         no_terms = corpus.vocabulary.selectExpr("*", "CAST(array() AS array<float>) AS projection")
         return Decomposition(matrix, np.empty(0), no_terms)
-    # A part of the basis is held in double precision and a few copies while it is summed.
-    n_parts = math.ceil(n_terms * width * 8 * 4 / block_bytes(corpus.weights.sparkSession))
-    search = _SubspaceSearch(n_components, width, n_parts, tolerance, seed)
-    guess = search.first_guess(matrix)
-    basis = search.from_scratch(matrix) if guess is None else search.refine(matrix, guess, 2)
+    search = partial(_leading_subspace, matrix, n_components, tolerance, seed)
+    basis, islands = concurrently(spark, search, partial(_islands, matrix))
     values = np.sqrt(basis.stretches[:n_components])
-    return Decomposition(matrix, values, _with_projection(corpus.vocabulary, basis, len(values)))
+    projection = _without_stray_islands(_projection(matrix, basis, len(values)), islands)
+    release(basis.state, basis.shared)
+    keyed = corpus.vocabulary.withColumn("key", F.xxhash64("term"))
+    terms = lookup_join(projection, keyed, ["key"]).select(*corpus.vocabulary.columns, "projection")
+    return Decomposition(matrix, values, terms)
 
 
 def svd_embed(
@@ -137,43 +97,96 @@ def svd_embed(
     zeros to ``width``. A text that projects to nothing gets the zero vector.
     """
 
-    def embed(block: Block, term_rows: pa.Table) -> pa.Table:
-        n_components = len(term_rows["vector"][0])
-        unit = unit_rows(block.times(term_rows, n_components), NEGLIGIBLE)
-        padded = np.pad(np.float32(unit), [(0, 0), (0, width - n_components)])
-        return pa.table({"item_id": np.int64(block.item_ids), "embedding": to_lists(padded)})
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield vector_rows(batch["key"], from_lists(batch["projection"]))
+
+    def embed(block: Block, per_term: np.ndarray) -> Iterator[pa.RecordBatch]:
+        unit = unit_rows(block.times(per_term), NEGLIGIBLE)
+        padded = np.pad(np.float32(unit), [(0, 0), (0, width - unit.shape[1])])
+        yield pa.record_batch({"item_id": block.item_ids, "embedding": to_lists(padded)})
 
-    projection = terms.selectExpr("xxhash64(term) AS key", "projection AS vector")
+    n_components = sum(len(row.projection) for row in terms.take(1))
+    rows = terms.selectExpr("xxhash64(term) AS key", "projection").mapInArrow(as_bytes, VECTOR_ROWS)
     schema = "item_id bigint, embedding array<float>"
-    embedded = matrix.apply_with(projection, embed, schema)
+    embedded = matrix.apply(embed, schema, checkpoint(rows), n_components)
     or_zero = F.expr(f"coalesce(embedding, array_repeat(0F, {width:d}))")
     return items.join(embedded.hint("merge"), "item_id", "left").withColumn("embedding", or_zero)
 
 
-def _random_sums(block: Block, width: int, seed: int) -> pa.Table:
-    generator = np.random.default_rng([seed, block.number])
-    return block.transposed_times(generator.standard_normal((len(block.item_ids), width)))
+def _leading_subspace(
+    matrix: BlockedMatrix, n_components: int, tolerance: float, seed: int
+) -> _Basis:
+    """Multiply random sums of the documents by the matrix and its transpose until they settle.
 
+    The more documents there are, the fainter a component starts out, and the more passes it needs
+    before it shows in the singular values at all.
+    """
+    width = 2 * n_components
+    min_passes = max(3, 1 + math.ceil(math.log(matrix.n_texts / width, 4)))
+    # A part of the basis is held in double precision and a few copies while it is summed.
+    n_shared = matrix.usage.selectExpr("sum(if(n_uses > 1, 1 / n_uses, 0))").first()[0]
+    n_parts = int(n_shared * width * 8 * 4 / block_bytes(matrix.usage.sparkSession)) + 1
 
-def _gram_times(block: Block, term_rows: pa.Table, rotation: np.ndarray) -> pa.Table:
-    return block.transposed_times(block.times(term_rows, len(rotation)) @ rotation)
+    def step(kernel: Kernel, earlier: _Basis | None, cut: float) -> _Basis:
+        given = () if earlier is None else (earlier.shared, len(earlier.rotation), earlier.state)
+        with scratch_scope() as keep:
+            state = keep(checkpoint(matrix.apply(kernel, BLOCK_ROWS, *given)))
+        shared = matrix.sum_by_term(state, n_parts)
+        grams = state.where(f"part = {OTHER}").select("key", "vector")
+        grams = grams.union(shared.mapInArrow(_partial_gram, VECTOR_ROWS))
+        _, gram = collect_sums(grams, (matrix.n_blocks + n_parts) * 8 * width**2)
+        return _Basis(state, shared, *_orthonormalising(gram, cut))
 
+    basis = step(partial(_random_start, width=width, seed=seed), None, NEGLIGIBLE / 2)
+    for number in range(1, _MAX_PASSES + 1):
+        earlier = basis
+        basis = step(partial(_power_step, rotation=earlier.rotation), earlier, NEGLIGIBLE**2)
+        release(earlier.state, earlier.shared)
+        squares = basis.stretches[:n_components]
+        change = np.abs(np.sqrt(earlier.stretches[: len(squares)] / squares) - 1).max()
+        logger.info("pass %d over %d blocks: change %.3f", number, matrix.n_blocks, change)
+        # A basis that has lost columns spans the whole matrix, and one pass is exact.
+        if len(earlier.stretches) < width or (number >= min_passes and change <= tolerance):
+            return basis
+    raise ArithmeticError("the decomposition did not converge")
 
-def _orthonormalised(rows: DataFrame, width: int, cut: float) -> _Basis:
-    """Find the left singular vectors of a tall matrix, without those below ``cut`` of the largest.
 
-    Columns are brought to equal length first, which keeps small singular values accurate although
-    they come from a Gram matrix.
-    """
+def _random_start(block: Block, _: np.ndarray, width: int, seed: int) -> Iterator[pa.RecordBatch]:
+    generator = np.random.default_rng([seed, TaskContext.get().partitionId()])
+    return _new_state(block, generator.standard_normal((len(block.item_ids), width), np.float32))
+
+
+def _power_step(block: Block, per_term: np.ndarray, rotation: np.ndarray) -> Iterator[pa.RecordBatch]:
+    return _new_state(block, np.float32(block.times(per_term) @ rotation))
+
+
+def _new_state(block: Block, per_text: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The block, its text rows, its part of the shared term rows, and the Gram matrix of the rest."""
+    yield packed_rows(block)
+    yield from block_rows(TEXT, np.arange(len(per_text)), per_text)
+    per_term = block.transposed_times(per_text)
+    yield from block_rows(TERM, block.keys[~block.is_private], per_term[~block.is_private])
+    gram = _gram(per_term[rows] for rows in pieces(np.flatnonzero(block.is_private), 4096))
+    yield from block_rows(OTHER, np.arange(len(gram)), gram)
+
+
+def _gram(parts: Iterator[np.ndarray]) -> np.ndarray:
+    gram = sum(part.T @ part for part in map(np.float64, parts))
+    return gram if np.ndim(gram) else np.empty((0, 0))
+
 
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.float64(from_column(batch["vector"])) for batch in filter(len, batches))
-        gram = sum(part.T @ part for part in parts)
-        if np.ndim(gram):
-            yield vector_rows(np.arange(len(gram)), gram)
+def _partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if len(gram := _gram(from_column(batch["vector"]) for batch in filter(len, batches))):
+        yield vector_rows(np.arange(len(gram)), gram)
 
-    partial_bytes = rows.rdd.getNumPartitions() * 8 * width**2
-    _, gram = collect_sums(rows.mapInArrow(partial_gram, VECTOR_ROWS), partial_bytes)
+
+def _orthonormalising(gram: np.ndarray, cut: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rotation that turns a tall matrix into its left singular vectors, and their stretches.
+
+    Those below ``cut`` of the largest are left out. Columns are brought to equal length first,
+    which keeps small singular values accurate although they come from a Gram matrix.
+    """
     lengths = np.sqrt(np.diag(gram))
     energies, axes = np.linalg.eigh(gram / np.outer(lengths, lengths))
     real = energies > 1e-13 * energies[-1]
@@ -183,17 +196,54 @@ def _orthonormalised(rows: DataFrame, width: int, cut: float) -> _Basis:
     # A singular vector's sign is arbitrary; make the largest entry of each column positive.
     rotation *= np.sign(rotation[np.abs(rotation).argmax(axis=0), np.arange(len(stretches))])
     kept = stretches >= cut * stretches[0]
-    return _Basis(rows, rotation[:, kept], stretches[kept])
+    return rotation[:, kept], stretches[kept]
 
 
-def _with_projection(vocabulary: DataFrame, basis: _Basis, n_components: int) -> DataFrame:
+def _projection(matrix: BlockedMatrix, basis: _Basis, n_components: int) -> DataFrame:
+    """Every term's row of the leading components, and its squared length as ``leverage``."""
     leading = basis.rotation[:, :n_components]
 
-    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rotated(keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        rows = np.float32(rows @ leading)
+        return pa.record_batch({"key": keys, "projection": to_lists(rows), "leverage": norms(rows) ** 2})
+
+    def of_private(block: Block, per_term: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(np.flatnonzero(block.is_private), 4096):
+            yield rotated(block.keys[rows], per_term[rows])
+
+    def of_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            rows = np.float32(from_column(batch["vector"]) @ leading)
-            yield pa.record_batch({"key": batch["key"], "projection": to_lists(rows)})
+            yield rotated(batch["key"], from_column(batch["vector"]))
+
+    private = matrix.apply(of_private, _PROJECTED, width=len(leading), state=basis.state)
+    return checkpoint(private.union(basis.shared.mapInArrow(of_shared, _PROJECTED)))
+
+
+def _islands(matrix: BlockedMatrix) -> DataFrame:
+    """``key, island`` for the sets of terms that are connected through the texts they occur in.
 
-    projection = basis.rows.mapInArrow(rotate, "key bigint, projection array<float>")
-    keyed = vocabulary.withColumn("key", F.xxhash64("term"))
-    return lookup_join(projection, keyed, ["key"]).select(*vocabulary.columns, "projection")
+    An island goes by its lowest key, which has no row.
+    """
+
+    def links(block: Block, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+        first_of_text = block.columns[np.searchsorted(block.rows, block.rows)]
+        roots = smallest_reachable(np.stack([block.columns, first_of_text]), len(block.keys))
+        yield pa.record_batch({"key": block.keys, "root": block.keys[roots]})
+
+    with scratch_scope() as keep:
+        forest = connected_components(matrix.apply(links, "key bigint, root bigint"))
+        return keep(checkpoint(forest.toDF("key", "island")))
+
+
+def _without_stray_islands(projection: DataFrame, islands: DataFrame) -> DataFrame:
+    """Set the projection to zero on the islands that hold none of the leading components.
+
+    An exact singular vector lies within one island, so an island's summed leverage is the number of
+    those it holds. Much less than one is what the iteration has not yet worn away; scaled to unit
+    length, it would give an unrelated text a direction.
+    """
+    own = F.coalesce("island", "key")
+    rows = lookup_join(projection, islands, ["key"], "left").withColumn("island", own)
+    held = rows.groupBy("island").agg(F.sum("leverage").alias("n_held")).where("n_held >= 0.5")
+    kept = "if(n_held IS NULL, array_repeat(0F, size(projection)), projection) AS projection"
+    return lookup_join(rows, checkpoint(held), ["island"], "left").selectExpr("key", kept)
