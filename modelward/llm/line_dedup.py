@@ -1,67 +1,72 @@
 """Removing boilerplate lines by the templates that recur across documents.
 
-As in the Drain log parser (He et al., 2017), obvious variables are masked, and a tree of fixed
-depth routes each line by its token count and its leading tokens. Drain then merges a leaf's lines
-one after another, which depends on their order and needs the whole leaf in one place. Here the
-lines of a leaf vote instead: a token is a variable field if it is much rarer at its position than
-the bulk of its own line's tokens are at theirs. Votes are plain counts, so a leaf may have any size.
+A first pass sizes the leaves of the template tree. Most hold too few lines to matter. The lines of
+the others are shuffled once into pools of bounded size, and parsed there. A large leaf is spread
+over several pools, which then exchange their counted votes, so a leaf may have any size.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from modelward.functions.sql import literal, named
-from modelward.llm.columns import WORD, column, fresh_name, text_of
+from modelward.functions.matrices import blocks_of
+from modelward.functions.sql import named
+from modelward.llm.columns import column, fresh_name, text_of
+from modelward.llm.template_tree import TemplateTree, cells_of, masked_tokens
+from modelward.llm.tokens import CHUNK_BYTES, positions
 from modelward.operators.joins import lookup_join
-from modelward.workspace import checkpoint, release, scratch_table, spread
-
-WILDCARD = "<*>"
-# Tokens that are variable wherever they stand: those with a digit, mail addresses and links.
-VARIABLE = r"[0-9]|.@.|://"
+from modelward.workspace import (
+    block_bytes,
+    checkpoint,
+    scratch_scope,
+    scratch_table,
+    shuffle_partitions,
+    spread,
+)
 
 MIN_DOCUMENTS = 5
-LEADING_TOKENS = 2
-MIN_CONSTANT_SHARE = 0.6
+
+# What a line takes in a pool besides its own bytes.
+_LINE_OVERHEAD = 48
+_LINES = "text_key binary, line_number int, line string, leaf bigint"
+_PARSED = "template string, n_texts bigint, text_keys array<binary>, line_numbers array<int>"
 
 
 def recurring_lines(
     docs: DataFrame,
     text: str = "text",
     min_documents: int = MIN_DOCUMENTS,
-    leading_tokens: int = LEADING_TOKENS,
-    min_constant_share: float = MIN_CONSTANT_SHARE,
+    tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
     """The lines whose template occurs in at least ``min_documents`` different texts.
 
     The result has ``text_key`` (a digest of the text), the zero-based ``line_number``, the
     ``template`` and its ``n_documents``. Copies of a whole text count once, so they do not make
-    each other boilerplate. The vote leaves at least ``min_constant_share`` of a line's tokens as
-    they are. Lines without a word, or with nothing but variables, have no template.
+    each other boilerplate. Lines without a word, or with nothing but variables, have no template.
     """
     texts = spread(docs.select(*named(text_key=_text_key(text), text=text_of(text))))
-    lines = texts.selectExpr("text_key", r"posexplode(split(text, '\n')) AS (line_number, line)")
-    lines = lines.withColumn("tokens", F.regexp_extract_all("line", F.lit(WORD), 0))
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, leading_tokens)))
-    lines = lines.select("text_key", "line_number", "line", leaf.alias("leaf"))
-
-    # A template cannot occur in more texts than its leaf does, and most leaves hold one line.
-    leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents)
-    leaves = scratch_table(leaves.select("leaf"))
-    places = lookup_join(lines, leaves, ["leaf"], "semi").dropDuplicates(["text_key", "line_number"])
-    form = F.array_join(_masked(F.regexp_extract_all("line", F.lit(WORD), 0)), " ")
-    places = scratch_table(places.withColumn("form", form).drop("line"))
-
-    forms = places.where("form != ''").groupBy("leaf", "form").agg(*named(n_lines="count(*)"))
-    forms = scratch_table(forms.withColumn("form_key", F.xxhash64("form")))
-    templates = _vote_templates(forms, min_constant_share)
-    keyed = places.select("text_key", "line_number", "leaf", F.xxhash64("form").alias("form_key"))
-    parsed = scratch_table(keyed.join(templates, ["leaf", "form_key"]).drop("leaf", "form_key"))
-    counts = parsed.groupBy("template").agg(F.count_distinct("text_key").alias("n_documents"))
-    recurring = scratch_table(counts.where(F.col("n_documents") >= min_documents))
-    found = parsed.join(recurring, "template")
-    found = checkpoint(found.select("text_key", "line_number", "template", "n_documents"))
-    release(leaves, places, forms, templates, parsed, recurring)
-    return found
+    lines = texts.mapInArrow(partial(_route_lines, tree=tree), _LINES)
+    with scratch_scope() as keep:
+        pooled = _pooled(lines, min_documents)
+        # A cell has one row per pool at most, which bounds its window.
+        counted = _by_pool(pooled.where("is_split")).applyInArrow(
+            _count_votes, "pool int, cell bigint, votes bigint"
+        )
+        others = counted.selectExpr("pool", "cell", "sum(votes) OVER (PARTITION BY cell) - votes AS n")
+        pools = _by_pool(pooled).cogroup(_by_pool(others.where("n > 0")))
+        parsed = pools.applyInArrow(lambda own, n: _parse_pool(own, n, tree, min_documents), _PARSED)
+        parsed = scratch_table(parsed)
+
+        totals = parsed.groupBy("template").agg(F.sum("n_texts").alias("n_documents"))
+        recurring = scratch_table(totals.where(F.col("n_documents") >= min_documents))
+        places = "inline(arrays_zip(text_keys, line_numbers)) AS (text_key, line_number)"
+        found = lookup_join(parsed, recurring, ["template"])
+        return keep(checkpoint(found.selectExpr(places, "template", "n_documents")))
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame, text: str = "text") -> DataFrame:
@@ -93,24 +98,67 @@ def _text_key(text: str) -> Column:
     return F.substring(F.unhex(F.sha2(text_of(text), 256)), 1, 16)
 
 
-def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike(VARIABLE), WILDCARD).otherwise(token))
+def _route_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[pa.RecordBatch]:
+    """The lines with a word and their leaves. A task passes on each text once, which thins floods."""
+    seen = set()
+    for block in blocks_of(batches, 4 * CHUNK_BYTES):
+        new = {key: row for row, key in enumerate(block["text_key"].tolist()) if key not in seen}
+        seen.update(new)
+        block = block.take(pa.array(new.values(), pa.int64()))
+        split_texts = pc.split_pattern(block["text"], "\n")
+        lines = {
+            "text_key": block["text_key"].take(pc.list_parent_indices(split_texts)),
+            "line_number": positions(split_texts.offsets.to_numpy()).astype(np.int32),
+            "line": pc.ascii_trim_whitespace(split_texts.flatten()),
+        }
+        lines = pa.record_batch(lines).filter(pc.not_equal(lines["line"], ""))
+        yield lines.append_column("leaf", pa.array(tree.leaves(lines["line"])))
 
 
-def _vote_templates(forms: DataFrame, min_constant_share: float) -> DataFrame:
-    """The ``template`` of each distinct masked line, by ``leaf`` and ``form_key``."""
-    cells = forms.selectExpr("*", "posexplode(split(form, ' ')) AS (position, token)").drop("form")
-    cell = ["leaf", "position", "token"]
-    votes = scratch_table(cells.groupBy(*cell).agg(F.sum("n_lines").alias("votes")))
-    voted = cells.drop("n_lines").join(votes, cell).groupBy("leaf", "form_key")
-    voted = voted.agg(*named(cells="sort_array(collect_list(struct(position, token, votes)))"))
+def _pooled(lines: DataFrame, min_lines: int) -> DataFrame:
+    """The lines of leaves with ``min_lines``, their ``pool``, and whether the leaf ``is_split``.
 
-    rank = f"greatest(int(ceil({literal(min_constant_share)} * size(cells) - 1e-9)), 1)"
-    voted = voted.withColumn("bulk", F.expr(f"element_at(sort_array(cells.votes, false), {rank})"))
-    tokens = f"transform(cells, cell -> if(2 * cell.votes > bulk, cell.token, '{WILDCARD}'))"
-    voted = voted.select("leaf", "form_key", *named(tokens=tokens))
-    with_constants = voted.where(f"exists(tokens, token -> token != '{WILDCARD}')")
-    template = F.array_join("tokens", " ").alias("template")
-    templates = scratch_table(with_constants.select("leaf", "form_key", template))
-    release(votes)
-    return templates
+    All of a text's lines in one leaf share a pool, so counts of texts add up over the pools.
+    """
+    spark = lines.sparkSession
+    sizes = named(n_lines="count(*)", n_bytes=f"sum(octet_length(line) + {_LINE_OVERHEAD})")
+    leaves = scratch_table(lines.groupBy("leaf").agg(*sizes).where(F.col("n_lines") >= min_lines))
+    n_bytes = leaves.agg(F.sum("n_bytes")).first()[0] or 1
+    n_pools = max(4 * n_bytes // block_bytes(spark), shuffle_partitions(spark))
+    lanes = F.least(F.ceil(F.col("n_bytes") * (2 * n_pools / n_bytes)), F.lit(n_pools))
+    busy = lookup_join(lines, leaves.select("leaf", lanes.alias("lanes")), ["leaf"])
+    pool = f"int((pmod(leaf, {n_pools}) + pmod(xxhash64(text_key), lanes)) % {n_pools})"
+    return scratch_table(busy.select(*lines.columns, *named(pool=pool, is_split="lanes > 1")))
+
+
+def _by_pool(rows: DataFrame) -> GroupedData:
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "pool").groupBy("pool")
+
+
+def _once_each(lines: pa.Table) -> pa.RecordBatch:
+    """A pool's lines without those that several tasks sent from copies of one text."""
+    numbered = lines.append_column("row", pa.array(np.arange(len(lines))))
+    firsts = numbered.group_by(["text_key", "line_number"], use_threads=False).aggregate([("row", "min")])
+    return pa.concat_batches(lines.take(firsts["row_min"]).to_batches())
+
+
+def _count_votes(pool: pa.Table) -> pa.Table:
+    lines = _once_each(pool)
+    cells = cells_of(masked_tokens(lines["line"]), lines["leaf"].to_numpy())
+    cells, votes = np.unique(cells, return_counts=True)
+    return pa.table({"pool": pa.repeat(pool["pool"][0], len(cells)), "cell": cells, "votes": votes})
+
+
+def _parse_pool(pool: pa.Table, others: pa.Table, tree: TemplateTree, min_votes: int) -> pa.Table:
+    """A pool's lines by template, given the votes that the ``others`` hold for its cells."""
+    lines = _once_each(pool)
+    tokens = masked_tokens(lines["line"])
+    cells = pa.array(cells_of(tokens, lines["leaf"].to_numpy())).dictionary_encode()
+    votes = np.bincount(cells.indices)
+    votes[pc.index_in(others["cell"], cells.dictionary).to_numpy()] += others["n"].to_numpy()
+
+    numbers, templates = tree.templates(tokens, votes[cells.indices], min_votes)
+    parsed = pa.table(lines.take(numbers).append_column("template", templates))
+    places = [("text_key", "count_distinct"), ("text_key", "list"), ("line_number", "list")]
+    by_template = parsed.group_by("template", use_threads=False).aggregate(places)
+    return by_template.rename_columns(["template", "n_texts", "text_keys", "line_numbers"])
