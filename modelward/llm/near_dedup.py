@@ -5,28 +5,37 @@ pair in a bucket is a candidate. The pairs are not listed, since connectivity is
 
 1. Each node is tried against the pivot of each of its buckets. That is linear work, and joins
    even a flood of near copies into one component.
-2. Buckets that still hold several components are searched for pairs across them, in tiles of
-   bounded size. Only the pairs that their sketches cannot rule out leave a tile.
+2. Buckets that still hold several components are screened by their sketches, in tiles of bounded
+   size. A tile emits only a spanning forest of the pairs that it cannot rule out.
+3. The trees of those forests are neighbourhoods of doubt. Their texts meet, again in tiles, where
+   the doubtful pairs are confirmed and only the links that join components are emitted.
 
-So no candidate is passed over, and only texts that very likely have a partner are shuffled.
+So no candidate is passed over, and only texts that likely have a partner are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelward.functions.matrices import from_lists
 from modelward.functions.sql import named
 from modelward.llm.columns import column, fresh_name, text_of, with_fields
-from modelward.llm.components import connected_components
 from modelward.llm.odd_sketch import SKETCH_FIELDS, Sketcher
-from modelward.llm.tokens import CHUNK_BYTES, per_text, spans
+from modelward.llm.tokens import CHUNK_BYTES, per_text, segment_sums, spans
+from modelward.operators.components import connected_components, smallest_reachable
 from modelward.operators.joins import lookup_join
-from modelward.workspace import checkpoint, release, scratch_table, spread
+from modelward.workspace import checkpoint, scratch_scope, scratch_table, spread
 
-TILE_NODES = 2048
+TILE_NODES = 1024
+
+# Where a tile holds texts, a node counts once more for every so many shingles.
+_SHINGLES_PER_NODE = 1024
+_LINKS = "node bigint, partner bigint"
 
 
 def near_duplicates(
@@ -85,31 +94,28 @@ def _group_rows(
 ) -> DataFrame:
     """Each row's ``row_key`` and ``n_shingles``, and its component's ``first_row`` and size."""
     rows = docs.select(*named(row_key=_row_key(id, text), text=text_of(text)))
-    sketched = with_fields(spread(rows), per_text(sketcher.sketch, SKETCH_FIELDS, F.col("text")))
-    sketched = scratch_table(sketched.drop("text"))
-    of_set = {name: F.first(name) for name in ("n_shingles", "bands", "sketch")}
-    nodes = sketched.where("n_shingles > 0").groupBy("set_key")
-    nodes = nodes.agg(*named(row_key="min(row_key)", n_rows="count(*)", **of_set))
-    nodes = scratch_table(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-    members = _bucket_members(nodes)
-    stars = _connect(_pivot_pairs(members, nodes, sketcher), None, nodes, rows, sketcher)
-    unsettled = _unsettled_members(members, stars)
-    crossing = _crossing_pairs(unsettled, nodes, sketcher, tile_nodes)
-    forest = _connect(crossing, stars, nodes, rows, sketcher)
-
-    labelled = _with_component(nodes.select("node", "set_key", "row_key", "n_rows"), forest)
-    summary = named(first_row="min(row_key)", group_size="sum(n_rows)")
-    components = scratch_table(labelled.groupBy("component").agg(*summary))
-    by_set = labelled.select("set_key", "component").join(components, "component")
-    grouped = sketched.join(by_set, "set_key", "left").select(
-        "row_key",
-        "n_shingles",
-        *named(first_row="coalesce(first_row, row_key)", group_size="coalesce(group_size, 1)"),
-    )
-    grouped = checkpoint(grouped)
-    release(sketched, nodes, members, stars, unsettled, forest, components)
-    return grouped
+    with scratch_scope() as keep:
+        sketches = per_text(sketcher.sketch, SKETCH_FIELDS, F.col("text"))
+        sketched = scratch_table(with_fields(spread(rows), sketches).drop("text"))
+        of_set = {name: F.first(name) for name in ("n_shingles", "bands", "sketch")}
+        nodes = sketched.where("n_shingles > 0").groupBy("set_key")
+        nodes = nodes.agg(*named(row_key="min(row_key)", n_rows="count(*)", **of_set))
+        nodes = scratch_table(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+        members = _bucket_members(nodes)
+        forest = connected_components(_pivot_links(members, nodes, rows, sketcher))
+        doubts = connected_components(_doubtful_links(members, forest, nodes, sketcher, tile_nodes))
+        if not doubts.isEmpty():
+            settled = _settled_links(doubts, forest, nodes, rows, sketcher, tile_nodes)
+            forest = connected_components(settled.union(forest))
+
+        labelled = _with_component(nodes.select("node", "set_key", "row_key", "n_rows"), forest)
+        summary = named(first_row="min(row_key)", group_size="sum(n_rows)")
+        components = scratch_table(labelled.groupBy("component").agg(*summary))
+        by_set = labelled.select("set_key", "component").join(components, "component")
+        own = named(first_row="coalesce(first_row, row_key)", group_size="coalesce(group_size, 1)")
+        grouped = sketched.join(by_set, "set_key", "left").select("row_key", "n_shingles", *own)
+        return keep(checkpoint(grouped))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -121,102 +127,145 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select(F.explode("bands").alias("bucket"), "node")
     buckets = entries.groupBy("bucket").agg(*named(pivot="min(node)", n_nodes="count(*)"))
     shared = scratch_table(buckets.where("n_nodes > 1").drop("n_nodes"))
-    members = scratch_table(entries.join(shared, "bucket"))
-    release(shared)
-    return members
+    return scratch_table(entries.join(shared, "bucket"))
 
 
-def _pivot_pairs(members: DataFrame, nodes: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The plausible pairs of a node and the pivot of one of its buckets."""
-    pairs = members.where("node != pivot").selectExpr("node", "pivot AS partner").distinct()
-    pairs = pairs.join(_sketches(nodes, "node"), "node").join(_sketches(nodes, "partner"), "partner")
-    return pairs.where(_is_plausible(sketcher)).select("node", "partner")
+def _pivot_links(
+    members: DataFrame, nodes: DataFrame, rows: DataFrame, sketcher: Sketcher
+) -> DataFrame:
+    """The confirmed links between nodes and the pivots of their buckets."""
 
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in spans(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+                part = batch[start:stop]
+                linked = sketcher.are_linked(part["text"], part["partner_text"])
+                yield part.select(["node", "partner"]).filter(linked)
 
-def _unsettled_members(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components; ``main`` is the bucket's largest."""
-    labelled = scratch_table(_with_component(members.drop("pivot"), forest))
-    parts = labelled.groupBy("bucket", "component").agg(*named(n="count(*)"))
-    buckets = parts.groupBy("bucket").agg(
-        *named(n_nodes="sum(n)", n_outside="sum(n) - max(n)", main="max_by(component, n)")
+    sketches = nodes.select("node", "n_shingles", "sketch")
+    size_ratio = F.least("n_shingles", "partner_size") / F.greatest("n_shingles", "partner_size")
+    pairs = scratch_table(
+        members.where("node != pivot")
+        .selectExpr("node", "pivot AS partner")
+        .distinct()
+        .join(sketches, "node")
+        .join(sketches.toDF("partner", "partner_size", "partner_sketch"), "partner")
+        .where(size_ratio >= sketcher.threshold)
+        .where(sketcher.distance("sketch", "partner_sketch") <= sketcher.max_distance)
+        .select("node", "partner")
     )
-    mixed = scratch_table(buckets.where("n_outside > 0"))
-    unsettled = scratch_table(labelled.join(mixed, "bucket"))
-    release(labelled, mixed)
-    return unsettled
+    involved = pairs.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+    wanted = nodes.select("node", "row_key").join(involved, "node", "semi")
+    texts = scratch_table(_with_texts(wanted, rows).select("node", "text"))
+    both = pairs.join(texts, "node").join(texts.toDF("partner", "partner_text"), "partner")
+    return both.mapInArrow(confirm, _LINKS)
 
 
-def _crossing_pairs(
-    unsettled: DataFrame, nodes: DataFrame, sketcher: Sketcher, tile_nodes: int
+def _doubtful_links(
+    members: DataFrame, forest: DataFrame, nodes: DataFrame, sketcher: Sketcher, tile_nodes: int
+) -> DataFrame:
+    """Links that connect all plausible pairs which share a bucket but no component yet."""
+    buckets = _with_component(members.selectExpr("bucket AS crowd", "node", "1 AS weight"), forest)
+    sketches = nodes.select("node", "n_shingles", "sketch")
+    mixed = _mixed_crowds(buckets, tile_nodes).join(sketches, "node")
+    return _per_tile(mixed, partial(_screen_tile, sketcher))
+
+
+def _settled_links(
+    doubts: DataFrame,
+    forest: DataFrame,
+    nodes: DataFrame,
+    rows: DataFrame,
+    sketcher: Sketcher,
+    tile_nodes: int,
 ) -> DataFrame:
-    """The plausible pairs of nodes that share a bucket but no component yet.
+    """The confirmed links across components within each tree of ``doubts``."""
+    doubtful = doubts.union(doubts.select("parent", "parent").distinct()).toDF("node", "crowd")
+    weight = f"1 + n_shingles div {_SHINGLES_PER_NODE} AS weight"
+    described = nodes.selectExpr("node", "row_key", "n_shingles", "sketch", weight)
+    crowds = _mixed_crowds(_with_component(doubtful.join(described, "node"), forest), tile_nodes)
+    return _per_tile(_with_texts(crowds, rows), partial(_confirm_tile, sketcher))
 
-    One of such a pair lies outside the bucket's main component. Those outsiders make the rows of
-    a grid of tiles, and all members its columns.
-    """
-    height, width = (f"(({n} - 1) div {tile_nodes} + 1)" for n in ("n_outside", "n_nodes"))
-    members = unsettled.join(_sketches(nodes, "node"), "node")
-    outsiders = members.where("component != main").selectExpr(
-        "bucket",
-        f"pmod(xxhash64(node), {height}) AS tile_row",
-        f"explode(sequence(0, {width} - 1)) AS tile_column",
-        "node",
-        "node_size",
-        "node_sketch",
-        "component",
-    )
-    everyone = members.selectExpr(
-        "bucket",
-        f"explode(sequence(0, {height} - 1)) AS tile_row",
-        f"pmod(xxhash64(node), {width}) AS tile_column",
-        "node AS partner",
-        "node_size AS partner_size",
-        "node_sketch AS partner_sketch",
-        "if(component = main, -1, component) AS partner_component",
-    )
-    tiles = outsiders.join(everyone.hint("merge"), ["bucket", "tile_row", "tile_column"])
-    plausible = tiles.where("partner_component < component").where(_is_plausible(sketcher))
-    return plausible.select("node", "partner").distinct()
 
+def _with_component(df: DataFrame, forest: DataFrame) -> DataFrame:
+    labelled = df.join(forest, "node", "left")
+    return labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
-def _sketches(nodes: DataFrame, role: str) -> DataFrame:
-    return nodes.select("node", "n_shingles", "sketch").toDF(role, f"{role}_size", f"{role}_sketch")
 
+def _with_texts(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    found = lookup_join(rows, scratch_table(wanted), ["row_key"])
+    return found.drop("row_key").dropDuplicates(["node"])
 
-def _is_plausible(sketcher: Sketcher) -> Column:
-    """Whether neither the sizes nor the sketches of two sets rule out a link."""
-    size_ratio = F.least("node_size", "partner_size") / F.greatest("node_size", "partner_size")
-    distance = sketcher.distance("node_sketch", "partner_sketch")
-    return (size_ratio >= sketcher.threshold) & (distance <= sketcher.max_distance)
 
+def _mixed_crowds(members: DataFrame, tile_nodes: int) -> DataFrame:
+    """The members of each ``crowd`` that holds several components, with the size of its grid.
 
-def _with_component(df: DataFrame, forest: DataFrame) -> DataFrame:
-    labelled = df.join(forest, "node", "left")
-    return labelled.withColumn("component", F.coalesce("parent", "node")).drop("parent")
+    Of two nodes in different components, one lies outside the crowd's ``main`` component. Those
+    outsiders make the rows of the grid, and all members its columns.
+    """
+    members = scratch_table(members)
+    parts = members.groupBy("crowd", "component").agg(*named(weight="sum(weight)"))
+    grid = named(
+        main="max_by(component, weight)",
+        height=f"ceil((sum(weight) - max(weight)) / {tile_nodes})",
+        width=f"ceil(sum(weight) / {tile_nodes})",
+    )
+    grids = scratch_table(parts.groupBy("crowd").agg(*grid).where("height > 0"))
+    return members.drop("weight").join(grids, "crowd")
 
 
-def _connect(
-    pairs: DataFrame, known: DataFrame | None, nodes: DataFrame, rows: DataFrame, sketcher: Sketcher
-) -> DataFrame:
-    """Confirm the pairs on their full sets, and merge them with the components already known."""
+def _per_tile(members: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Send members to the tiles of their column and row, and gather the links that each finds."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in spans(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
-                part = batch[start:stop]
-                linked = sketcher.are_linked(part["text"], part["partner_text"])
-                yield part.select(["node", "partner"]).filter(linked)
+    def links(tile: pa.Table) -> pa.Table:
+        tile = pa.concat_batches(tile.to_batches())
+        roots = kernel(tile)
+        linked = np.flatnonzero(roots != np.arange(len(tile)))
+        return pa.table({"node": tile["node"].take(linked), "partner": tile["node"].take(roots[linked])})
 
-    pairs = scratch_table(pairs)
-    if known is not None and pairs.isEmpty():
-        release(pairs)
-        return known
-    involved = pairs.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
-    wanted = scratch_table(nodes.select("node", "row_key").join(involved, "node", "semi"))
-    texts = lookup_join(rows, wanted, ["row_key"]).dropDuplicates(["node"])
-    texts = scratch_table(texts.select("node", "text"))
-    both = pairs.join(texts, "node").join(texts.toDF("partner", "partner_text"), "partner")
-    links = both.mapInArrow(confirm, "node bigint, partner bigint")
-    forest = connected_components(links if known is None else links.union(known))
-    release(pairs, wanted, texts)
-    return forest
+    places = named(
+        own_row="if(component = main, -1, pmod(xxhash64(node), height))",
+        own_column="pmod(xxhash64(node), width)",
+    )
+    down = "transform(sequence(0, height - 1), r -> struct(r, own_column AS c))"
+    across = "transform(sequence(0, width - 1), c -> struct(own_row AS r, c))"
+    tiles = f"explode(if(own_row < 0, {down}, array_union({down}, {across}))) AS tile"
+    placed = members.select("*", *places).selectExpr("*", tiles)
+    placed = placed.select("*", *named(in_row="tile.r = own_row", in_column="tile.c = own_column"))
+    return placed.groupBy("crowd", "tile").applyInArrow(links, _LINKS)
+
+
+def _plausible_pairs(sketcher: Sketcher, tile: pa.RecordBatch) -> np.ndarray:
+    """The two rows of positions of a tile's pairs across components that may well be linked."""
+    rows, columns = np.flatnonzero(tile["in_row"]), np.flatnonzero(tile["in_column"])
+    sizes, sketches = tile["n_shingles"].to_numpy(), from_lists(tile["sketch"])
+    # With the main component ranked lowest, each pair is met in one direction only.
+    rank = np.where(tile["own_row"].to_numpy() < 0, -1, tile["component"])
+    plausible = sketcher.distances(sketches[rows], sketches[columns]) <= sketcher.max_distance
+    row, column = np.nonzero(plausible & (rank[rows, None] > rank[columns]))
+    pairs = np.stack([rows[row], columns[column]])
+    return pairs[:, sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0) >= sketcher.threshold]
+
+
+def _screen_tile(sketcher: Sketcher, tile: pa.RecordBatch) -> np.ndarray:
+    """Each node's root under the plausible pairs."""
+    return smallest_reachable(_plausible_pairs(sketcher, tile), len(tile))
+
+
+def _confirm_tile(sketcher: Sketcher, tile: pa.RecordBatch) -> np.ndarray:
+    """Each node's root under the known components and the plausible pairs that prove linked."""
+    shingles, bounds = sketcher.shingle_sets(tile["text"])
+    sets = pa.LargeListArray.from_arrays(bounds, pa.array(shingles).dictionary_encode().indices)
+    sizes, holder = np.diff(bounds), np.full(len(shingles), -1, np.int32)
+    _, firsts, components = np.unique(tile["component"], return_index=True, return_inverse=True)
+    roots, pairs = firsts[components], _plausible_pairs(sketcher, tile)
+
+    own_nodes, starts = np.unique(pairs[0], return_index=True)
+    for node, partners in zip(own_nodes, np.split(pairs[1], starts[1:])):
+        partners = partners[roots[partners] != roots[node]]
+        holder[sets[node].values] = node
+        theirs = sets.take(partners)
+        shared = segment_sums(holder[theirs.flatten()] == node, theirs.offsets.to_numpy())
+        linked = partners[shared / (sizes[node] + sizes[partners] - shared) >= sketcher.threshold]
+        roots[np.isin(roots, roots[linked])] = roots[node]
+    return roots
