@@ -38,6 +38,7 @@ def hypergeometric(total: str, marked: str, drawn: str, uniform: str) -> str:
 
     It inverts the distribution function, whose terms follow one from another by a simple ratio.
     """
+    total, marked, drawn, uniform = (f"({value})" for value in (total, marked, drawn, uniform))
     mean = f"(double({drawn}) * {marked} / {total})"
     reach = f"({_TAIL} * (sqrt({mean} * ({total} - {marked}) / {total}) + 2))"
     lowest = f"greatest(0L, {drawn} + {marked} - {total}, bigint({mean} - {reach}))"
