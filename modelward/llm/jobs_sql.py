@@ -9,3 +9,21 @@ SELECT doc_id,
 FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+
+# The part of the URL verdicts that the explicit rules decide; the others are NULL here.
+URL_RULE_MATCHES = """
+WITH rules(verdict, rule_host, rule_path) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+), urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM urls
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
