@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.similarity import PANEL_CELLS, leaders, peak_columns
+from modelward.functions.postings import Entries, Postings
+from modelward.functions.similarity import leaders
 from modelward.functions.sql import named, quoted
 from modelward.functions.text import terms
 from modelward.operators.joins import lookup_join
@@ -21,11 +22,6 @@ from modelward.workspace import checkpoint, spread
 
 RANKING_DECIMALS = 9
 
-# A term in more than this share of a block's documents is cheaper to handle as a dense column.
-_COMMON_SHARE = 1 / 32
-
-Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 class Corpus(NamedTuple):
     """``vocabulary``: term, doc_freq, idf. ``weights``: the documents' rows of ``tfidf``."""
@@ -91,8 +87,8 @@ def sparse_top_k(queries: DataFrame, docs: DataFrame, k: int = 3) -> DataFrame:
     """The exact best ``k`` documents that share a term with each query, given both as ``tfidf``.
 
     Joining on the term would pair all texts that share a common word. Instead the documents stay
-    partitioned by id, and each block answers all queries from its own postings. Scores rank after
-    rounding to ``RANKING_DECIMALS``, so that the order of summation decides nothing.
+    partitioned by id, and each block scores only those that upper bounds on their terms cannot rule
+    out. Scores rank after rounding to ``RANKING_DECIMALS``, so summation order decides nothing.
     """
 
     def as_vectors(weights: DataFrame, id_col: str) -> DataFrame:
@@ -112,56 +108,31 @@ def sparse_top_k(queries: DataFrame, docs: DataFrame, k: int = 3) -> DataFrame:
 def _best_matches(
     queries: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], k: int
 ) -> Iterator[pa.RecordBatch]:
+    """Kernel that carries each query's best ``k`` from block to block, as the score to beat."""
     asked = pc.unique(queries["terms"].flatten())
-    query_entries = _entries(queries, asked)
+    wanted = _entries(queries, asked)
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+    def merged(found: tuple[np.ndarray, ...], ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        rows, docs, scores = map(np.concatenate, zip(best, (found[0], ids[found[1]], found[2])))
+        winners = leaders(rows, docs, scores.round(RANKING_DECIMALS), k)
+        return rows[winners], docs[winners], scores[winners]
+
     for block in blocks:
-        block = block.sort_by("doc_id")
-        panels = _score_panels(query_entries, _entries(block, asked), len(block), len(asked))
-        for first_row, scores in panels:
-            peaks = np.sort(np.take_along_axis(scores, peak_columns(scores, k), axis=1))
-            floors = peaks[:, -k:].min(axis=1, keepdims=True) - 2 * 10.0**-RANKING_DECIMALS
-            rows, columns = np.divmod(np.flatnonzero(scores > floors.clip(0)), len(block))
-            rounded = scores[rows, columns].round(RANKING_DECIMALS)
-            best = leaders(rows, columns, rounded, k)
-            yield pa.record_batch(
-                {
-                    "q_id": queries["q_id"].take(first_row + rows[best]).cast(pa.int64()),
-                    "doc_id": block["doc_id"].take(columns[best]).cast(pa.int64()),
-                    "score": scores[rows[best], columns[best]],
-                    "rounded": rounded[best],
-                }
-            )
+        postings, ids = Postings(_entries(block, asked), len(asked)), block["doc_id"].to_numpy()
+        rows, _, scores = merged(postings.heads(wanted, k), ids)
+        floors = np.where(np.bincount(rows, minlength=len(queries)) == k, np.inf, 0)
+        np.minimum.at(floors, rows, scores - 2 * 10.0**-RANKING_DECIMALS)
+        for found in postings.reaching(wanted, floors):
+            best = merged(found, ids)
+    q_ids, scores = queries["q_id"].take(best[0]).cast(pa.int64()), best[2]
+    yield pa.record_batch(
+        {"q_id": q_ids, "doc_id": best[1], "score": scores, "rounded": scores.round(RANKING_DECIMALS)}
+    )
 
 
 def _entries(texts: pa.RecordBatch, asked: pa.Array) -> Entries:
     """Row, index into ``asked`` and weight of each term of the texts that some query has."""
     slots = pc.index_in(texts["terms"].flatten(), asked).fill_null(-1).to_numpy()
     rows, weights = pc.list_parent_indices(texts["terms"]), texts["weights"].flatten()
-    return rows.to_numpy()[slots >= 0], slots[slots >= 0], weights.to_numpy()[slots >= 0]
-
-
-def _score_panels(
-    queries: Entries, docs: Entries, n_docs: int, n_terms: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The first row and the scores of each run of queries against all documents of a block."""
-    by_term = np.argsort(docs[1], kind="stable")
-    holders, held, doc_weights = (column[by_term] for column in docs)
-    lengths = np.bincount(held, minlength=n_terms)
-    ends, common = lengths.cumsum(), lengths > n_docs * _COMMON_SHARE
-    dense_row, in_dense = common.cumsum() - 1, common[held]
-    dense = np.zeros((common.sum(), n_docs))
-    dense[dense_row[held[in_dense]], holders[in_dense]] = doc_weights[in_dense]
-
-    step = PANEL_CELLS // max(n_docs, len(dense)) + 1
-    for first_row in range(0, queries[0][-1] + 1, step):
-        span = slice(*np.searchsorted(queries[0], [first_row, first_row + step]))
-        rows, slots, weights = queries[0][span] - first_row, queries[1][span], queries[2][span]
-        left, is_common = np.zeros((rows[-1] + 1, len(dense))), common[slots]
-        left[rows[is_common], dense_row[slots[is_common]]] = weights[is_common]
-        scores = left @ dense
-        # Every other term adds to just the documents in its postings.
-        fan_out = np.where(is_common, 0, lengths[slots])
-        postings = np.repeat(ends[slots] - fan_out.cumsum(), fan_out) + np.arange(fan_out.sum())
-        cells = np.repeat(rows * n_docs, fan_out) + holders[postings]
-        np.add.at(scores.reshape(-1), cells, np.repeat(weights, fan_out) * doc_weights[postings])
-        yield first_row, scores
+    return Entries(rows.to_numpy()[slots >= 0], slots[slots >= 0], weights.to_numpy()[slots >= 0])

@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from modelward.functions.matrices import blocks_of
-from modelward.operators.joins import key_hash, lookup_join, row_bytes, table_bytes
-from modelward.workspace import block_bytes, broadcast_bytes, checkpoint, shuffle_partitions, spread
+from modelward.operators.joins import key_hash, lookup_join, row_bytes, stack, table_bytes
+from modelward.workspace import (
+    block_bytes,
+    broadcast,
+    broadcast_bytes,
+    checkpoint,
+    scratch_scope,
+    shuffle_partitions,
+    spread,
+)
 
 Kernel = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -33,42 +41,74 @@ def scan_corpus(
 
     Both inputs should be scans or checkpoints whose first column is an id. The probes are measured.
     Within the broadcast limit they go to every corpus partition, and the corpus stays where it is.
-    Otherwise both sides are dealt into blocks by id and cogrouped on a grid of tiles; no kernel
-    call then sees all probes, and ``combine`` is applied to the findings.
+    Beyond it the smaller side is broadcast in waves over the larger, so still nothing is shuffled;
+    no kernel call then sees all probes, and ``combine`` is applied to the findings.
 
     ``routing`` names an integer array column of the probes and an integer column of the corpus. A
-    probe then only has to meet the rows whose value it lists.
+    probe then only has to meet the rows whose value it lists, and many probes are sent to those.
     """
     spark, probe_bytes = probes.sparkSession, table_bytes(probes)
     if probe_bytes == 0:
         return spark.createDataFrame([], schema)
-    if probe_bytes > broadcast_bytes(spark):
+    if probe_bytes <= broadcast_bytes(spark):
+        corpus = spread(corpus) if probe_bytes > _COMPUTE_BOUND_BYTES else corpus
+        return _meet(probes, corpus, kernel, schema)
+
+    if routing is not None:
         findings = _scan_tiles(probes, corpus, kernel, schema, routing)
-        return findings if combine is None else combine(findings)
+    elif probe_bytes <= (corpus_bytes := table_bytes(corpus)):
+        findings = _meet_in_waves(probes, probe_bytes, corpus, kernel, schema)
+    else:
+        findings = _meet_in_waves(corpus, corpus_bytes, probes, _swapped(kernel), schema)
+    return findings if combine is None else combine(findings)
+
+
+def _meet_in_waves(
+    sent: DataFrame, n_bytes: int, resting: DataFrame, kernel: Kernel, schema: str
+) -> DataFrame:
+    """``_meet`` with one part of a table after another, freeing each broadcast before the next."""
+    n_waves = n_bytes // _part_bytes(sent) + 1
+    findings = []
+    for wave in range(n_waves):
+        with scratch_scope() as keep:
+            part = sent.where(f"pmod({key_hash(sent.columns[:1])}, {n_waves}) = {wave}")
+            findings.append(keep(checkpoint(_meet(part, resting, kernel, schema))))
+    return stack(*findings)
+
+
+def _part_bytes(side: DataFrame) -> int:
+    """The size of a wave or of one side of a tile: as large as either limit allows."""
+    return max(block_bytes(side.sparkSession), broadcast_bytes(side.sparkSession))
+
+
+def _swapped(kernel: Kernel) -> Kernel:
+    """The kernel for some corpus rows and an iterator over blocks of probes."""
 
-    shared = spark.sparkContext.broadcast(pa.concat_batches(probes.toArrow().to_batches()))
-    limit = block_bytes(spark)
-    if probe_bytes > _COMPUTE_BOUND_BYTES:
-        corpus = spread(corpus)
-    return corpus.mapInArrow(lambda rows: kernel(shared.value, blocks_of(rows, limit)), schema)
+    def scan(rows: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own_probes in blocks:
+            yield from kernel(own_probes, iter([rows]))
+
+    return scan
+
+
+def _meet(sent: DataFrame, resting: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Broadcast one table, and run the kernel on it and each partition of the other."""
+    spark, rows = sent.sparkSession, sent.toArrow()
+    if rows.num_rows == 0:
+        return spark.createDataFrame([], schema)
+    shared, limit = broadcast(spark, pa.concat_batches(rows.to_batches())), block_bytes(spark)
+    return resting.mapInArrow(lambda own: kernel(shared.value, blocks_of(own, limit)), schema)
 
 
 def _scan_tiles(
-    probes: DataFrame,
-    corpus: DataFrame,
-    kernel: Kernel,
-    schema: str,
-    routing: tuple[str, str] | None,
+    probes: DataFrame, corpus: DataFrame, kernel: Kernel, schema: str, routing: tuple[str, str]
 ) -> DataFrame:
-    # Each side is copied once per block of the other, so tiles are as large as either limit allows.
-    limit = max(block_bytes(probes.sparkSession), broadcast_bytes(probes.sparkSession))
-    probe_shard = corpus_shard = "0"
-    if routing is not None:
-        n_shards = table_bytes(corpus) // limit + 1
-        probe_shard = f"explode(array_distinct(transform({routing[0]}, key -> key % {n_shards})))"
-        corpus_shard = f"{routing[1]} % {n_shards}"
-    probes = probes.withColumn("_shard", F.expr(probe_shard))
-    corpus = corpus.withColumn("_shard", F.expr(corpus_shard))
+    """Cut the corpus into shards by its routing value, and cogroup each with its visitors."""
+    limit = _part_bytes(probes)
+    n_shards = table_bytes(corpus) // limit + 1
+    visited = f"explode(array_distinct(transform({routing[0]}, key -> key % {n_shards})))"
+    probes = probes.withColumn("_shard", F.expr(visited))
+    corpus = corpus.withColumn("_shard", F.expr(f"{routing[1]} % {n_shards}"))
 
     def lanes(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("_shard").agg(F.ceil(F.sum(row_bytes(side)) / limit).alias(name))
