@@ -13,6 +13,24 @@ MODERATE_PSI = 0.10
 SIGNIFICANT_PSI = 0.20
 
 
+def summands(value: str) -> list[str]:
+    """SQL for four parts of a double, whose sums do not depend on the order of the rows.
+
+    All but the last hold 26 binary digits at a fixed place, so adding them up involves no rounding;
+    the last is the rest below 2^-52. Summing each part and then the totals gives repeatable digits.
+    """
+    roundings = [
+        f"if(abs({value}) < 1e16, rint(({value}) * {2.0**bits!r}D) / {2.0**bits!r}D, {value})"
+        for bits in (0, 26, 52)
+    ]
+    return [f"(({fine}) - {coarse})" for coarse, fine in zip(["0", *roundings], [*roundings, value])]
+
+
+def repeatable_sum(value: str) -> str:
+    """SQL aggregate for the sum of a double, equal to the last bit in any order of the rows."""
+    return "(" + " + ".join(f"sum({part})" for part in summands(value)) + ")"
+
+
 def share(part: str, whole: str) -> Column:
     """``part / whole``, where a share of nothing is 0."""
     return F.expr(f"coalesce(try_divide({part}, {whole}), 0D)")

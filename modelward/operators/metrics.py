@@ -8,12 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelward.functions.measures import THRESHOLD, f1
+from modelward.functions.measures import THRESHOLD, f1, summands
 from modelward.functions.sql import literal, named, quoted
 from modelward.operators.fingerprints import model_digest
 from modelward.operators.joins import side_by_side
-from modelward.operators.ordering import RANGE, in_ranges, running_totals, sum_before
-from modelward.workspace import shuffle_partitions
+from modelward.operators.ordering import RANGE, running_totals, sums_within_ranges
 
 CONFUSION_COUNTS = {
     "tn": "count_if(y_true = 0 AND y_pred = 0)",
@@ -72,17 +71,16 @@ def area_under_levels(levels: DataFrame, by: Sequence[str], **sums: str) -> Data
     """``roc_auc``, ``positives``, ``negatives``, ``max_score`` and the totals of ``sums``.
 
     A positive wins against every negative below it. Wins inside a range of scores come from a
-    window over that range alone, and wins across ranges from the ranges' totals.
+    running sum over that range alone, and wins across ranges from the ranges' totals.
     """
     sums = {"positives": "positives", "negatives": "negatives", **sums}
-    within = Window.partitionBy(*by, RANGE).orderBy("y_score")
+    # The running sum starts with the range, so what earlier groups put into it is taken off again.
+    wins = "sum(positives * (below + negatives / 2)) - double(min(below)) * sum(positives)"
     ranges = (
-        in_ranges(levels, by, ["y_score"])
-        .repartitionById(shuffle_partitions(levels.sparkSession), RANGE)
-        .withColumn("below", sum_before("negatives", within))
+        sums_within_ranges(levels, by, ["y_score"], "negatives", into="below")
         .groupBy(*by, RANGE)
         .agg(
-            *named(wins="sum(positives * (below + negatives / 2))", max_score="max(y_score)"),
+            *named(wins=wins, max_score="max(y_score)"),
             *named(**{name: f"sum({value})" for name, value in sums.items()}),
         )
     )
@@ -110,13 +108,21 @@ def classification_metrics(
     ``max_score``. ``counts`` names further additive aggregates to compute along the way.
     """
     counts, flagged = counts or {}, f"y_score >= {literal(threshold)}"
+    amounts = {
+        "errors": "positives * (1 - y_score) * (1 - y_score) + negatives * y_score * y_score",
+        "scores": "(positives + negatives) * y_score",
+    }
+    errors, scores = (
+        {f"{name}_{place}": part for place, part in enumerate(summands(amount))}
+        for name, amount in amounts.items()
+    )
     totals = area_under_levels(
         score_levels(predictions, by, **counts),
         by,
         tp=f"if({flagged}, positives, 0)",
         fp=f"if({flagged}, negatives, 0)",
-        errors="positives * (1 - y_score) * (1 - y_score) + negatives * y_score * y_score",
-        scores="(positives + negatives) * y_score",
+        **errors,
+        **scores,
         **{name: quoted(name) for name in counts},
     )
     derived = named(
@@ -124,10 +130,10 @@ def classification_metrics(
         tn="negatives - fp",
         fn="positives - tp",
         f1=f1(fn="positives - tp"),
-        brier="try_divide(errors, positives + negatives)",
-        mean_score="try_divide(scores, positives + negatives)",
+        brier=f"try_divide({' + '.join(errors)}, positives + negatives)",
+        mean_score=f"try_divide({' + '.join(scores)}, positives + negatives)",
     )
-    return totals.select("*", *derived).drop("errors", "scores")
+    return totals.select("*", *derived).drop(*errors, *scores)
 
 
 def classification_report(predictions: DataFrame, rows: DataFrame, params: DataFrame) -> DataFrame:

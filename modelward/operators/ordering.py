@@ -1,16 +1,22 @@
 """Running totals and top rows within groups that may be far too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
 from modelward.functions.sql import quoted
-from modelward.workspace import checkpoint
+from modelward.operators.joins import table_bytes
+from modelward.workspace import block_bytes, checkpoint
 
 RANGE = "_range"
 
+_BLOCKS_PER_PART = 4
+_KEYS_PER_CUT = 20
+
 
 def in_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Cut the sorted rows into ranges of even size, numbered in order in the column ``RANGE``.
@@ -21,6 +27,49 @@ def in_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -
     return df.repartitionByRange(*by, *order).withColumn(RANGE, F.spark_partition_id())
 
 
+def sorted_repeatably(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like ``orderBy``, but equal rows are always cut into the same partitions.
+
+    The cuts come from the keys with the lowest hashes, where Spark would draw a new sample.
+    """
+    n_cuts = table_bytes(df) // (_BLOCKS_PER_PART * block_bytes(df.sparkSession))
+    if n_cuts == 0:
+        return df.repartition(1).sortWithinPartitions(*order)
+    key = F.struct(*order)
+    sample = df.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(_KEYS_PER_CUT * (n_cuts + 1))
+    evenly = f"filter(sort_array(collect_list(key)), (_, at) -> at > 0 AND at % {_KEYS_PER_CUT} = 0)"
+    cuts = sample.selectExpr(f"to_json({evenly})").first()[0]
+    cuts = F.from_json(F.lit(cuts), ArrayType(sample.schema["key"].dataType))
+    strides = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    part = F.aggregate(strides, F.lit(0), bisect)
+    return df.repartitionById(n_cuts + 1, part).sortWithinPartitions(*order)
+
+
+def sums_within_ranges(
+    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], column: str, into: str
+) -> DataFrame:
+    """``in_ranges``, and ``into``: the sum of a column over the earlier rows of the whole range.
+
+    A window would shuffle the rows once more, as Spark cannot tell that a range is one partition.
+    """
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = 0
+        for batch in filter(len, batches):
+            values = batch[column].fill_null(0).to_numpy()
+            reached = carried + values.cumsum()
+            carried = reached[-1]
+            yield batch.append_column(into, pa.array(reached - values))
+
+    ranged = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    summed = ranged.mapInArrow(accumulate, ranged.withColumn(into, F.col(column)).schema)
+    return summed.withColumn(RANGE, F.spark_partition_id())
+
+
 def sum_before(column: str, window: WindowSpec) -> Column:
     """The sum of a column over the earlier rows of an ordered window; 0 on the first row."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelward.functions.measures import repeatable_sum, summands
 from modelward.functions.sql import finite, literals, named, quoted
 from modelward.operators.ordering import running_totals
 
@@ -49,18 +50,16 @@ def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     Adds ``reached``, the number of the group's values up to and including this one, and the
     group's ``n_values``, ``n_missing`` and ``mean``.
     """
-    parts = named(
-        present="if(value IS NULL, 0, n)", absent="if(value IS NULL, n, 0)", mass="n * value"
-    )
-    totals = running_totals(
-        counts.select("*", *parts), by, ["value"], ["present", "absent", "mass"]
-    )
+    masses = {f"mass_{place}": part for place, part in enumerate(summands("n * value"))}
+    parts = {"present": "if(value IS NULL, 0, n)", "absent": "if(value IS NULL, n, 0)", **masses}
+    totals = running_totals(counts.select("*", *named(**parts)), by, ["value"], list(parts))
+    mass = " + ".join(f"{name}_total" for name in masses)
     return totals.selectExpr(
         *map(quoted, counts.columns),
         "present_before + present AS reached",
         "present_total AS n_values",
         "absent_total AS n_missing",
-        "try_divide(mass_total, present_total) AS mean",
+        f"try_divide({mass}, present_total) AS mean",
     )
 
 
@@ -118,7 +117,7 @@ def profile_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Size, missing values, median, mean, population deviation and range from ``value_counts``."""
     keys = [*by, "feature"]
     constant = "min(value) = max(value)"
-    variance = "try_divide(sum(n * pow(value - mean, 2)), max(n_values))"
+    variance = f"try_divide({repeatable_sum('n * (value - mean) * (value - mean)')}, max(n_values))"
     return (
         rank_values(counts, keys)
         .groupBy(*keys)

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.functions.sql import quoted
-from modelward.sources.folders import holds_foreign_data, is_finished
+from modelward.operators.ordering import sorted_repeatably
+from modelward.sources.folders import finished_folders, holds_foreign_data, is_finished
 from modelward.sources.schemas import TABLES
 from modelward.sources.tables import InputError, conform
 
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -48,11 +50,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def write_csv(
-    df: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    quote_all: bool = False,
 ) -> DataFrame:
-    """Write headered CSV files whose rows ascend within each file and from one file to the next."""
+    """Write headered CSV files whose rows ascend within each file and from one file to the next.
+
+    ``quote_all`` is for free text, in which other readers would take a lone CR for a line end.
+    """
     has_text = any(kind == "string" and name not in partition_by for name, kind in df.dtypes)
-    return _write(df, path, "csv", partition_by, order_by, multiLine=has_text, **_CSV_OPTIONS)
+    options = {**_CSV_OPTIONS, "multiLine": has_text, "quoteAll": quote_all}
+    return _write(df, path, "csv", partition_by, order_by, **options)
 
 
 def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -75,12 +85,19 @@ def _write(
     decoded = {name: F.expr(f"coalesce(url_decode({quoted(name)}), '')") for name in texts}
 
     rows = df.withColumns(encoded) if texts else df
-    rows = rows.orderBy(*partition_by, *order_by) if order_by else rows
+    rows = sorted_repeatably(rows, [*partition_by, *order_by]) if order_by else rows
     replace_folder(rows, path, file_format, partition_by, **options)
     stored = df.sparkSession.read.load(path, file_format, df.schema, **options)
     return stored.withColumns(decoded).select(df.columns) if partition_by else stored
 
 
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_table`` wrote, refusing a write that never finished."""
+    if not is_finished(spark, path):
+        raise InputError(f"there is no completely written table at {path}")
+    return spark.read.parquet(path)
+
+
 def save_model(params: DataFrame, path: str, model_name: str = "model") -> DataFrame:
     """Write one model in the layout of ``saved_models``."""
     return write_table(in_model_layout(params, model_name), path)
@@ -93,7 +110,10 @@ def in_model_layout(params: DataFrame, model_name: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``save_model`` wrote, refusing a write that never finished."""
+    """Read what ``save_model`` wrote, or the newest finished version of a published model."""
     if not is_finished(spark, path):
-        raise InputError(f"there is no completely written model at {path}")
+        versions = [name for name in finished_folders(spark, path) if name.endswith("-snapshot")]
+        if not versions:
+            raise InputError(f"there is no completely written model at {path}")
+        path = f"{path}/{max(versions)}"
     return conform(spark.read.parquet(path), TABLES["saved_models"], path)

@@ -15,6 +15,7 @@ from modelward.plans.retrieval_sql import RETRIEVAL_REPORT
 from modelward.plans.training_sql import STRATIFIED_SPLIT
 from modelward.sources.schemas import LABEL, PATIENT_RECORD
 from modelward.sources.tables import InputError
+from modelward.workspace import BLOCK_SETTING
 from tests.support import brute_force as plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import Case, as_arrow, odd_tables, write_tables
@@ -74,6 +75,17 @@ def test_rerun_repairs_the_folder_and_the_baseline_run_leaves_it_alone(spark, od
     assert contents(tmp_path) == first
 
 
+def test_reruns_over_many_ranges_leave_identical_bytes(spark, data_root, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(BLOCK_SETTING, 64 << 10)
+    runs = []
+    for run in ("first", "second"):
+        audit.full_audit_run(session, str(data_root / "sf0.1"), f"{tmp_path}/{run}")
+        runs.append(contents(tmp_path / run))
+    assert [name for name in audit.ARTEFACTS if runs[0][name] != runs[1][name]] == []
+
+
 def test_csv_and_npy_inputs_give_the_same_audit(spark, tmp_path):
     tables = odd_tables()
     stored, files = Case(spark, write_tables(tmp_path / "tables", tables)), tmp_path / "files"
