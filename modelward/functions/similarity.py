@@ -5,7 +5,6 @@ would break ties between identical vectors at random. So it only screens: the fe
 matter are scored again, one element after the other in double precision.
 """
 
-import copy
 from collections.abc import Iterable
 
 import numpy as np
@@ -32,12 +31,6 @@ class Screen:
         self.left = np.hstack([queries[:, :width], error * query_norms[:, None]], dtype=dtype)
         self.right = np.hstack([docs[:, :width], doc_norms[:, None]], dtype=dtype)
 
-    def for_queries(self, rows: np.ndarray) -> "Screen":
-        """The screen of some of the queries, sharing the prepared documents."""
-        narrowed = copy.copy(self)
-        narrowed.queries, narrowed.left = self.queries[rows], self.left[rows]
-        return narrowed
-
     def panels(
         self, rows: np.ndarray | None = None, columns: np.ndarray | None = None
     ) -> list[Panel]:

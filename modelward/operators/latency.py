@@ -1,58 +1,18 @@
 """Per-query latency from a log of timed batches. Batches weigh equally, whatever their size."""
 
-import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import from_lists, runs
-from modelward.functions.similarity import Screen
+from modelward.functions.measures import repeatable_sum
 from modelward.functions.sql import finite, literals, named, quoted
-from modelward.operators.ordering import with_position
 from modelward.operators.quantiles import quantile, rank_values
-from modelward.operators.search import contenders
-from modelward.operators.tiles import scan_corpus
-from modelward.workspace import checkpoint
 
 SKETCH_ACCURACY = 10000
 
 
-def time_search(queries: DataFrame, docs: DataFrame, k: int, batch_size: int) -> DataFrame:
-    """Search exactly for all queries in batches, and log ``batch_id, n_queries, elapsed_ms``.
-
-    A batch's time is what one core needs for it with the corpus in memory: the sum over all corpus
-    blocks, each timed in the task that holds it.
-    """
-    batches = with_position(queries.select("q_id", "embedding"), [], ["q_id"]).selectExpr(
-        f"position div {batch_size:d} AS batch_id", "embedding"
-    )
-    schema = "batch_id bigint, n_queries bigint, elapsed_ms double"
-    parts = scan_corpus(checkpoint(batches), docs, partial(_time_blocks, k=k), schema)
-    totals = named(n_queries="max(n_queries)", elapsed_ms="sum(elapsed_ms)")
-    return parts.groupBy("batch_id").agg(*totals)
-
-
-def _time_blocks(
-    queries: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], k: int
-) -> Iterator[pa.RecordBatch]:
-    vectors, batches = from_lists(queries["embedding"]), dict(runs(queries["batch_id"].to_numpy()))
-    for block in blocks:
-        screen, seconds = Screen(vectors, from_lists(contenders(block, k)["embedding"])), []
-        for rows in batches.values():
-            started = time.perf_counter()
-            screen.for_queries(rows).best(k)
-            seconds.append(time.perf_counter() - started)
-        sizes, elapsed = list(map(len, batches.values())), 1000 * np.array(seconds)
-        yield pa.record_batch(
-            {"batch_id": list(batches), "n_queries": sizes, "elapsed_ms": elapsed}
-        )
-
-
 def timed_batches(
     timings: DataFrame, elapsed_ms: str = "elapsed_ms", n_queries: str = "n_queries"
 ) -> DataFrame:
@@ -75,7 +35,7 @@ def latency_summary(
     )
     summary = named(
         n_batches="coalesce(sum(n), 0)",
-        avg_ms_per_query="sum(n * value) / sum(n)",
+        avg_ms_per_query=f"{repeatable_sum('n * value')} / sum(n)",
         p95_ms_per_query=quantile(Fraction(95, 100)),
         queries_per_second="try_divide(1000D * sum(queries), sum(ms))",
     )

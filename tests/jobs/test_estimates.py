@@ -87,17 +87,6 @@ def test_monthly_latency_percentiles(case):
     assert not expected
 
 
-def test_measured_latency_times_every_query_once(case, tmp_path, monkeypatch):
-    monkeypatch.setattr(latency, "QUERIES_PER_BATCH", 4)
-    summary = case.run(latency.measured_search_latency, tmp_path).head()
-    timings = pd.read_parquet(tmp_path / "retrieval_timings.parquet").sort_values("batch_id")
-    full, rest = divmod(len(plain.usable(case.rows("query_vectors"))[0]), 4)
-    assert timings.n_queries.tolist() == [4] * full + [rest] * bool(rest)
-    per_query = timings.elapsed_ms / timings.n_queries
-    assert per_query.min() > 0
-    assert summary[:3] == pytest.approx((len(timings), per_query.mean(), per_query.quantile(0.95)))
-
-
 def test_hourly_latency_stream(case):
     expected = times_by(case, "date_trunc('hour', started_at)")
     for row in rows_of(case.run(stream_latency_monitor)):
