@@ -1,12 +1,38 @@
 """Looking at folders on any file system that the cluster can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing
+from fnmatch import fnmatchcase
+from typing import NamedTuple
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelward.workspace import block_bytes
+
+# Hadoop's default view of a local disk hides its checksum files, and fails on an altered file.
+_AS_STORED = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+class StoredFile(NamedTuple):
+    """A file's path relative to the listed folder, its size, time of change, and full location."""
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+    file_path: str
+    n_bytes: int
+    modified_ms: int
+    location: str
+
+
+def _resolve(spark: SparkSession, path: str, as_stored: bool = False) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for key, value in _AS_STORED.items() if as_stored else ():
+        settings.set(key, value)
+    return location.getFileSystem(settings), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -54,15 +80,84 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in found]
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The files at or below a path as ``file_path`` (relative to it), ``n_bytes, payload``.
+def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """Every file at or below a path, whatever its name or size, in the order of their paths."""
+    file_system, location = _resolve(spark, path, as_stored=True)
+
+    def walk(folder, prefix: str) -> Iterator[StoredFile]:
+        for status in file_system.listStatus(folder):
+            full = status.getPath().toString()
+            name = prefix + full.rpartition("/")[2]
+            if status.isDirectory():
+                yield from walk(status.getPath(), f"{name}/")
+            else:
+                yield StoredFile(name, status.getLen(), status.getModificationTime(), full)
+
+    return sorted(walk(location, ""))
+
+
+def part_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """The files with data that a Spark write has left in a folder, in partition order."""
+    parts = (f for f in list_files(spark, path) if f.file_path.startswith("part-") and f.n_bytes)
+    return sorted(parts, key=lambda part: int(part.file_path.split("-")[1]))
+
+
+def move_file(spark: SparkSession, source: str, target: str, modified_ms: int = -1) -> None:
+    """Give a file that was just written its final name, and perhaps a time of change."""
+    file_system, location = _resolve(spark, source)
+    destination = spark._jvm.org.apache.hadoop.fs.Path(target)
+    file_system.setTimes(location, modified_ms, -1)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"{source} could not be moved to {target}")
 
-    Each file is one row and must stay under 2 GB. Spark passes over empty files and over names that
-    start with a dot or an underscore.
+
+def scan_files(
+    spark: SparkSession, path: str, pattern: str = "*"
+) -> tuple[DataFrame, list[StoredFile]]:
+    """The files that Spark reads, as ``file_path, n_bytes, payload``, and those it passes over.
+
+    These are the empty ones, and names that start with a dot or an underscore. Each file that is
+    read is one row and must stay under 2 GB.
     """
     file_system, location = _resolve(spark, path)
-    folder = location if is_folder(spark, path) else location.getParent()
-    depth = file_system.makeQualified(folder).toString().rstrip("/").count("/") + 1
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    folder = file_system.makeQualified(location if is_folder(spark, path) else location.getParent())
+    depth, root = folder.toString().rstrip("/").count("/") + 1, folder.toUri().getPath().rstrip("/")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **_AS_STORED}
+    files = spark.read.load(path, "binaryFile", **options)
+    seen = {unquote(urlparse(uri).path).removeprefix(f"{root}/") for uri in files.inputFiles()}
+    listed = (file for file in list_files(spark, path) if fnmatchcase(file.file_path, pattern))
+    passed_over = [file for file in listed if file.n_bytes == 0 or file.file_path not in seen]
     relative = F.regexp_replace("path", f"^([^/]*/){{{depth}}}", "").alias("file_path")
-    return files.select(relative, F.expr("length AS n_bytes"), F.expr("content AS payload"))
+    rows = files.select(relative, F.expr("length AS n_bytes"), F.expr("content AS payload"))
+    return rows.where("n_bytes > 0"), passed_over
+
+
+def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """All files at or below a path as ``file_path`` (relative to it), ``n_bytes, payload``.
+
+    Those that Spark passes over are fetched here, so together they must fit in one block.
+    """
+    rows, passed_over = scan_files(spark, path, pattern)
+    if not passed_over:
+        return rows
+    if sum(file.n_bytes for file in passed_over) > block_bytes(spark):
+        raise ValueError(f"{path} holds large files whose names start with '.' or '_'; rename them")
+
+    def content(file: StoredFile) -> bytes:
+        with closing(_open(spark, file)) as stream:
+            return stream.readAllBytes()
+
+    others = [(file.file_path, file.n_bytes, content(file)) for file in passed_over]
+    return rows.union(spark.createDataFrame(others, rows.schema).coalesce(1))
+
+
+def file_digest(spark: SparkSession, file: StoredFile) -> str:
+    """The SHA-256 of a file that Spark's readers pass over, streamed so that any size will do."""
+    with closing(_open(spark, file)) as stream:
+        return spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(stream)
+
+
+def _open(spark: SparkSession, file: StoredFile):
+    file_system, location = _resolve(spark, file.location, as_stored=True)
+    return file_system.open(location)

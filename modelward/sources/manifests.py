@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelward.sources.folders import read_files
+from modelward.sources.folders import exists, file_digest, is_folder, scan_files
+from modelward.sources.sinks import replace_folder
+from modelward.sources.tables import InputError
+
+_ENTRIES = "map<string, struct<sha256: string, bytes: bigint>>"
 
 
 def checksums(files: DataFrame) -> DataFrame:
@@ -13,8 +17,32 @@ def checksums(files: DataFrame) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, n_bytes, sha256`` of the files that ``read_files`` finds below a folder."""
-    return checksums(read_files(spark, path))
+    """``file_path, n_bytes, sha256`` of every file below a folder, empty and hidden ones too."""
+    files, passed_over = scan_files(spark, path)
+    manifest = checksums(files)
+    others = [(file.file_path, file.n_bytes, file_digest(spark, file)) for file in passed_over]
+    return manifest.union(spark.createDataFrame(others, manifest.schema)) if others else manifest
+
+
+def write_manifest(manifest: DataFrame, path: str) -> None:
+    """Store a manifest as JSON objects from a path to its ``sha256`` and ``bytes``, one a line."""
+    entry = "to_json(map(file_path, struct(sha256, n_bytes AS bytes)))"
+    replace_folder(manifest.selectExpr(entry), path, "text")
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_manifest`` stored, or one JSON file with all entries in one object."""
+    if not exists(spark, path):
+        raise InputError(f"there is no manifest at {path}")
+    objects = spark.read.text(path, wholetext=not is_folder(spark, path))
+    entries = objects.select(F.explode(F.from_json("value", _ENTRIES, {"mode": "FAILFAST"})))
+    return entries.selectExpr("key AS file_path", "value.bytes AS n_bytes", "value.sha256")
+
+
+def check_folder(spark: SparkSession, path: str, manifest_path: str) -> DataFrame:
+    """The ``compare_manifests`` rows of a folder's missing, stray and altered files."""
+    statuses = compare_manifests(read_manifest(spark, manifest_path), file_manifest(spark, path))
+    return statuses.where("status != 'ok'")
 
 
 def compare_manifests(origin: DataFrame, mirror: DataFrame) -> DataFrame:
@@ -23,7 +51,7 @@ def compare_manifests(origin: DataFrame, mirror: DataFrame) -> DataFrame:
         WHEN mirror_bytes IS NULL THEN 'missing'
         WHEN origin_bytes IS NULL THEN 'unexpected'
         WHEN origin_bytes != mirror_bytes THEN 'size_differs'
-        WHEN expected != found THEN 'content_differs'
+        WHEN NOT expected <=> found THEN 'content_differs'
         ELSE 'ok'
     END AS status"""
     origin = origin.selectExpr("file_path", "n_bytes AS origin_bytes", "sha256 AS expected")

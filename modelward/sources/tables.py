@@ -10,6 +10,8 @@ from modelward.sources.folders import exists
 from modelward.sources.npy import read_embeddings
 from modelward.sources.schemas import FREE_TEXT_TABLES, TABLES, declared_columns
 
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+
 
 class InputError(ValueError):
     """An input table or one of its columns is absent."""
@@ -59,11 +61,30 @@ def read_csv(
     Numbers that are empty, 'NA' or 'NaN' become NULL. ``multi_line`` allows line breaks inside
     quotes, at the price of one task per file.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line)
     if schema is None:
         schema = dict(reader.csv(path, inferSchema=True, nullValue="NA").dtypes)
-    text = reader.csv(path, inferSchema=False, nullValue="")
-    _require(text, schema, path)
+    return _typed(reader.csv(path, inferSchema=False, nullValue=""), schema, path)
+
+
+def follow_csv(
+    spark: SparkSession, path: str, schema: Mapping[str, str], multi_line: bool, **options: int
+) -> DataFrame:
+    """``read_csv`` as a stream of the files that are in a folder now or arrive there later."""
+    options = {**_CSV_OPTIONS, "multiLine": multi_line, "nullValue": "", **options}
+    header = spark.read.options(**options).csv(path).schema
+    return _typed(spark.readStream.options(**options).csv(path, header), schema, path)
+
+
+def read_id_lists(spark: SparkSession, path: str) -> DataFrame:
+    """``q_id, listed_ids`` from CSV files whose last column lists ids between spaces."""
+    names = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    lists = read_csv(spark, path, {"q_id": "bigint", **dict.fromkeys(names[-1:], "string")})
+    return lists.toDF("q_id", "listed_ids")
+
+
+def _typed(text: DataFrame, schema: Mapping[str, str], source: str) -> DataFrame:
+    _require(text, schema, source)
     return text.selectExpr(*(_from_text(name, kind) for name, kind in schema.items()))
 
 

@@ -41,6 +41,11 @@ class VersionedTable:
         """The lowest version that has not been committed."""
         return int(self._folders[-1].split("-")[0]) + 1 if self._folders else 0
 
+    @property
+    def n_changes(self) -> int:
+        """How many sets of changes a reader has to add to the newest snapshot."""
+        return sum(name.endswith(_CHANGES) for name in self._live())
+
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live()
@@ -55,8 +60,7 @@ class VersionedTable:
         if version < self.next_version:
             return False
         live = self._live()
-        pending = sum(name.endswith(_CHANGES) for name in live)
-        if self.merge is None or pending + 1 < self.snapshot_every:
+        if self.merge is None or self.n_changes + 1 < self.snapshot_every:
             self._write(changes, version, _CHANGES)
         else:
             rows = changes.unionByName(self._scan(live)) if live else changes
@@ -69,7 +73,7 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Write the current version as a snapshot, which any Parquet reader can use as it is."""
-        if self.merge is not None and self._folders and self._folders[-1].endswith(_CHANGES):
+        if self.n_changes:
             self._write(self.read(), self.next_version - 1, _SNAPSHOT)
 
     def superseded(self) -> list[str]:

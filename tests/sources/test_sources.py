@@ -1,12 +1,13 @@
 """Round trips through the readers and writers."""
 
 import hashlib
+import json
 
 import numpy as np
 import pytest
 
 from modelward.operators.ordering import latest
-from modelward.sources.manifests import file_manifest
+from modelward.sources.manifests import check_folder, file_manifest, write_manifest
 from modelward.sources.npy import read_embeddings
 from modelward.sources.sinks import load_model, write_csv, write_report
 from modelward.sources.tables import InputError, read_csv
@@ -60,11 +61,55 @@ def test_vector_ids_are_row_positions(spark, tmp_path):
 
 def test_manifest_of_a_folder(spark, tmp_path):
     files = {"a.csv": b"x\r\n", "inner folder/b.bin": bytes(range(256))}
+    files |= {"empty": b"", "_SUCCESS": b"", "_notes": b"n", ".hidden/c": b"c", ".a.csv.crc": b"stale"}
     for name, payload in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(payload)
     expected = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()]
-    assert sorted(file_manifest(spark, str(tmp_path)).collect()) == expected
+    assert sorted(file_manifest(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("stored_by", ["the library", "another tool"])
+def test_a_folder_is_checked_against_its_stored_manifest(spark, tmp_path, stored_by):
+    folder, manifest = tmp_path / "data", tmp_path / "manifest.json"
+    folder.mkdir()
+    for name in ("same", "_altered", "grown"):
+        (folder / name).write_text("abc")
+    entry = {"sha256": hashlib.sha256(b"abc").hexdigest(), "bytes": 3}
+    if stored_by == "the library":
+        lost = spark.createDataFrame([("lost", 3, entry["sha256"])])
+        write_manifest(file_manifest(spark, str(folder)).union(lost), str(manifest))
+    else:
+        entries = dict.fromkeys(("same", "_altered", "grown", "lost"), entry)
+        manifest.write_text(json.dumps(entries, indent=2))
+    for name, content in (("_altered", "abd"), ("grown", "abcd"), (".stray", "")):
+        (folder / name).write_text(content)
+    problems = check_folder(spark, str(folder), str(manifest)).select("file_path", "status")
+    assert dict(problems.collect()) == {
+        "_altered": "content_differs",
+        "grown": "size_differs",
+        "lost": "missing",
+        ".stray": "unexpected",
+    }
+
+
+def test_no_shard_is_passed_over(spark, tmp_path):
+    np.save(tmp_path / "_a.npy", np.float32([[1, 0]]))
+    np.save(tmp_path / "c.npy", np.float32([[2, 0]]))
+    assert sorted(read_embeddings(spark, str(tmp_path), 2).collect()) == [(1, [1, 0]), (2, [2, 0])]
+    (tmp_path / "b.npy").touch()
+    with pytest.raises(ValueError, match="b.npy in .* is unusable"):
+        read_embeddings(spark, str(tmp_path), 2)
+
+
+def test_an_append_only_table_can_be_compacted(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for version in range(3):
+        table.commit(spark.range(version + 1))
+    table.compact()
+    table.commit(spark.range(1))
+    reopened = VersionedTable(spark, str(tmp_path))
+    assert (reopened.read().count(), reopened.n_changes, len(reopened.superseded())) == (7, 1, 3)
 
 
 def test_an_unfinished_model_is_not_loaded(spark, tmp_path):
