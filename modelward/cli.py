@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -25,6 +26,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the input tables")
     run.add_argument("--output", help="folder for the job's artefacts and the table JOB_result")
     run.add_argument("--rows", type=int, default=30, help="how many result rows to print")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as k=5 or model_dir=out/model",
+    )
     options = parser.parse_args(arguments)
 
     if options.command == "list":
@@ -34,10 +43,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("modelward").setLevel(logging.INFO)
-    spark, job = SparkSession.builder.appName(options.job).getOrCreate(), jobs[options.job]
-    writes = "output_dir" in inspect.signature(job).parameters
+    job, settings = jobs[options.job], dict(options.set)
+    parameters = list(inspect.signature(job).parameters)[2:]
+    if unknown := settings.keys() - parameters:
+        parser.error(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
+    if "output_dir" in parameters:
+        settings.setdefault("output_dir", options.output)
+    spark = SparkSession.builder.appName(options.job).getOrCreate()
     try:
-        result = job(spark, options.data_dir, **({"output_dir": options.output} if writes else {}))
+        result = job(spark, options.data_dir, **settings)
     except InputError as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
@@ -47,3 +61,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for (line,) in result.select(as_json).take(options.rows):
         print(line)
     return 0
+
+
+def _setting(argument: str) -> tuple[str, object]:
+    """A name and a value, which is read as JSON if it is any and else as text."""
+    name, _, value = argument.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelward.functions.measures import THRESHOLD
 from modelward.functions.sql import named, quoted
 from modelward.operators.joins import lookup_join, stack
 from modelward.operators.logistic import (
@@ -111,13 +112,14 @@ def train_predict(
     class_weight: str | None = "balanced",
     test_size: float = TEST_SIZE,
     seed: int = SEED,
+    threshold: float = THRESHOLD,
 ) -> Holdout:
     """Split the labelled rows, fit on the training part and predict the test part."""
     selected = select_features(labelled(df, label), id_col, features, label)
     rows = stratified_split(selected, id_col, label, test_size, seed)
     params = fit_logistic(rows.where("split = 'train'"), features, label, class_weight)
     scored = score(rows.where("split = 'test'"), params, features)
-    return Holdout(params, prediction_table(scored, id_col, label), rows)
+    return Holdout(params, prediction_table(scored, id_col, label, threshold), rows)
 
 
 def fit_groups(

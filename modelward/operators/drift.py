@@ -259,7 +259,9 @@ def drift_report(
     label: str,
     fill: Sequence[str] = (),
     binned_only: bool = False,
+    n_bins: int = 10,
+    eps: float = SHARE_FLOOR,
 ) -> DataFrame:
     """One row with ``psi_<feature>`` for each column, followed by the columns of ``label_kl``."""
-    indices = psi(base, current, cols, fill=fill, binned_only=binned_only)
+    indices = psi(base, current, cols, n_bins, eps, fill, binned_only)
     return side_by_side(indices.agg(*named(**psi_columns(cols))), label_kl(base, current, label))

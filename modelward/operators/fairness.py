@@ -68,11 +68,16 @@ def fairness_gaps(
 
 
 def fairness_report(
-    predictions: DataFrame, attributes: DataFrame, on: str, group: str, by: Sequence[str] = ()
+    predictions: DataFrame,
+    attributes: DataFrame,
+    on: str,
+    group: str,
+    by: Sequence[str] = (),
+    groups: Groups = BINARY_GROUPS,
 ) -> DataFrame:
     """Match the protected attribute to the predictions by id, then give ``fairness_gaps``."""
     matched = attach_attributes(predictions, attributes.select(on, group), on)
-    return fairness_gaps(matched, group, by=by)
+    return fairness_gaps(matched, group, groups, by)
 
 
 def metrics_with_gaps(scores: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:

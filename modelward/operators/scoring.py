@@ -112,7 +112,9 @@ def apply_threshold(
     return df.withColumn("y_pred", F.expr(f"int({reached})"))
 
 
-def prediction_table(scored: DataFrame, id_col: str, label: str = "y_true") -> DataFrame:
+def prediction_table(
+    scored: DataFrame, id_col: str, label: str = "y_true", threshold: float = THRESHOLD
+) -> DataFrame:
     """The id with ``y_true``, ``y_score`` and ``y_pred``. Only the writer puts them in order."""
     columns = quoted(id_col), f"{quoted(label)} AS y_true", "y_score", "y_pred"
-    return apply_threshold(scored).selectExpr(*columns)
+    return apply_threshold(scored, threshold=threshold).selectExpr(*columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelward.functions.measures import SIGNIFICANT_PSI, bernoulli_kl
+from modelward.functions.measures import SHARE_FLOOR, SIGNIFICANT_PSI, bernoulli_kl
 from modelward.functions.periods import month_start, week_start
 from modelward.functions.sql import named
 from modelward.operators import drift
@@ -38,7 +38,12 @@ BASELINE_WEEKS = 4
 
 
 def drift_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, binned_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    binned_only: bool = False,
+    n_bins: int = 10,
+    eps: float = SHARE_FLOOR,
 ) -> DataFrame:
     """Report the PSI of the monitored features and the KL divergence of the label.
 
@@ -46,7 +51,8 @@ def drift_report(
     """
     folder = output_folder(spark, output_dir, "drift_report")
     base, current = snapshots(spark, data_dir, *MONITORED, LABEL)
-    report = drift.drift_report(base, current, MONITORED, LABEL, MEDIAN_FILLED, binned_only)
+    settings = MEDIAN_FILLED, binned_only, n_bins, eps
+    report = drift.drift_report(base, current, MONITORED, LABEL, *settings)
     return write_report(report, f"{folder}/drift")
 
 

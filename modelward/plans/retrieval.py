@@ -35,26 +35,26 @@ MIN_SIMILARITY = 0.7
 
 
 def retrieval_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K
 ) -> DataFrame:
-    """Retrieve the best three documents for every question and grade them by the judgements.
+    """Retrieve the best ``k`` documents for every question and grade them by the judgements.
 
     Writes the ``ranked_lists`` and the overall scores, ``retrieval``, which every row repeats.
     """
     folder = output_folder(spark, output_dir, "retrieval_report")
     queries, docs = (read_table(spark, data_dir, name) for name in ("query_vectors", "doc_vectors"))
-    graded = judgements.retrieval_report(queries, docs, inputs.judgements(spark, data_dir), TOP_K)
-    lists, overall = write_grades(graded, folder)
+    graded = judgements.retrieval_report(queries, docs, inputs.judgements(spark, data_dir), k)
+    lists, overall = write_grades(graded, folder, k)
     scores = {name: F.lit(value).cast("double") for name, value in overall.head().asDict().items()}
     return lists.drop("n_true").withColumns(scores)
 
 
-def write_grades(graded: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def write_grades(graded: DataFrame, folder: str, k: int = TOP_K) -> tuple[DataFrame, DataFrame]:
     """Write and return graded lists and the one-row report of their mean grades."""
     columns = "q_id", "doc_ids AS top_doc_ids", "size(gt_ids) AS n_true", "recall", "is_exact"
     lists = write_report(graded.selectExpr(*columns), f"{folder}/ranked_lists")
     means = judgements.mean_grades(lists)
-    overall = means.selectExpr(f"recall AS recall_at_{TOP_K}", "exact_match")
+    overall = means.selectExpr(f"recall AS recall_at_{k}", "exact_match")
     return lists, write_report(overall, f"{folder}/retrieval")
 
 
@@ -75,22 +75,24 @@ def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit.select("doc_id", "norm", "embedding")
 
 
-def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every query and document whose dot product reaches 0.7."""
+def similarity_join(
+    spark: SparkSession, data_dir: str, min_score: float = MIN_SIMILARITY
+) -> DataFrame:
+    """Find every query and document whose dot product reaches ``min_score``."""
     queries, docs = question_vectors(spark, data_dir), document_vectors(spark, data_dir)
-    return search.similarity_join(queries, docs, MIN_SIMILARITY)
+    return search.similarity_join(queries, docs, min_score)
 
 
 def ground_truth_neighbours(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = GROUND_TRUTH_K
 ) -> DataFrame:
-    """List each query's five nearest documents, the yardstick for faster searches.
+    """List each query's ``k`` nearest documents, the yardstick for faster searches.
 
     Writes ``ground_truth`` as CSV in query order.
     """
     folder = output_folder(spark, output_dir, "ground_truth_neighbours")
     queries, docs = question_vectors(spark, data_dir), document_vectors(spark, data_dir)
-    neighbours = checkpoint(search.neighbour_table(queries, docs, GROUND_TRUTH_K))
+    neighbours = checkpoint(search.neighbour_table(queries, docs, k))
     write_csv(neighbours, f"{folder}/ground_truth", order_by=["q_id"])
     return neighbours
 

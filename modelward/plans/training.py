@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelward.functions.measures import THRESHOLD
 from modelward.functions.periods import month_label
 from modelward.functions.sql import named
 from modelward.operators import split
@@ -81,14 +82,18 @@ def prepared_features(
 
 
 def train_readmission_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    seed: int = split.SEED,
 ) -> DataFrame:
     """Train the class-balanced classifier and return its predictions for the test patients.
 
     Writes ``predictions`` as CSV, the ``model`` and its ``metrics``.
     """
     folder = output_folder(spark, output_dir, "train_readmission_model")
-    holdout = hold_out(spark, data_dir)
+    holdout = hold_out(spark, data_dir, threshold=threshold, seed=seed)
     concurrently(
         spark, lambda: write_predictions(holdout, folder), lambda: write_metrics(holdout, folder)
     )
@@ -96,23 +101,33 @@ def train_readmission_model(
 
 
 def model_metrics_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    seed: int = split.SEED,
 ) -> DataFrame:
     """Train the classifier and report its held-out quality, the split sizes and its digest.
 
     Writes the ``model`` and the report, ``metrics``.
     """
     folder = output_folder(spark, output_dir, "model_metrics_report")
-    return write_metrics(hold_out(spark, data_dir), folder)
+    return write_metrics(hold_out(spark, data_dir, threshold=threshold, seed=seed), folder)
 
 
-def fairness_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fairness_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    seed: int = split.SEED,
+) -> DataFrame:
     """Compare the classifier's held-out predictions for smokers and non-smokers.
 
     Writes the report, ``fairness``.
     """
     folder = output_folder(spark, output_dir, "fairness_audit")
-    return write_fairness(hold_out(spark, data_dir), folder)
+    return write_fairness(hold_out(spark, data_dir, threshold=threshold, seed=seed), folder)
 
 
 def reproducibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,10 +243,18 @@ def model_decay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hold_out(spark: SparkSession, data_dir: str, class_weight: str | None = "balanced") -> Holdout:
+def hold_out(
+    spark: SparkSession,
+    data_dir: str,
+    class_weight: str | None = "balanced",
+    threshold: float = THRESHOLD,
+    seed: int = split.SEED,
+) -> Holdout:
     """Train on the baseline's training split; the test predictions are computed once and kept."""
     patients = patient_rows(spark, data_dir, "patients")
-    holdout = train_predict(patients, "patient_id", FEATURES, LABEL, class_weight)
+    holdout = train_predict(
+        patients, "patient_id", FEATURES, LABEL, class_weight, seed=seed, threshold=threshold
+    )
     return holdout._replace(predictions=checkpoint(holdout.predictions))
 
 
@@ -249,7 +272,8 @@ def write_metrics(holdout: Holdout, folder: str) -> DataFrame:
 
 def write_fairness(holdout: Holdout, folder: str) -> DataFrame:
     """Write and return the fairness report of the test predictions."""
-    report = fairness_report(holdout.predictions, holdout.rows, "patient_id", PROTECTED)
+    test_rows = holdout.rows.where("split = 'test'")
+    report = fairness_report(holdout.predictions, test_rows, "patient_id", PROTECTED)
     return write_report(report, f"{folder}/fairness")
 
 
