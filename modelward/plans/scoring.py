@@ -1,11 +1,13 @@
 """Jobs that apply saved models, and that export, digest and relabel predictions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from modelward.functions.measures import THRESHOLD
+from modelward.operators.classifier import train_predict
 from modelward.operators.fairness import GAPS, metrics_with_gaps
-from modelward.operators.fingerprints import fingerprint
+from modelward.operators.fingerprints import fingerprint, model_digest
+from modelward.operators.joins import stack
 from modelward.operators.outcomes import (
     label_status,
     merge_labels,
@@ -16,14 +18,21 @@ from modelward.operators.score_log import current_scores, valid_scores
 from modelward.operators.scoring import apply_threshold, score
 from modelward.operators.split import labelled
 from modelward.plans.inputs import patient_rows, score_log
-from modelward.sources.schemas import FEATURES, LABEL, PREDICTIONS, PROTECTED
-from modelward.sources.sinks import write_csv, write_table
+from modelward.sources.schemas import FEATURES, LABEL, MODEL_NAME, PREDICTIONS, PROTECTED
+from modelward.sources.sinks import (
+    in_model_layout,
+    load_model,
+    write_csv,
+    write_report,
+    write_table,
+)
 from modelward.sources.tables import read_table
 from modelward.sources.versioned_table import VersionedTable
 from modelward.workspace import output_folder
 
 __all__ = [
     "score_with_saved_models",
+    "score_with_published_model",
     "saved_model_audit",
     "export_predictions_csv",
     "prediction_fingerprints",
@@ -32,16 +41,41 @@ __all__ = [
 
 
 def score_with_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Score every production patient with each saved model. Writes ``scores`` by model."""
     folder = output_folder(spark, output_dir, "score_with_saved_models")
     patients = read_table(spark, data_dir, "patients_shifted", ["patient_id", *FEATURES])
     scored = score(patients, read_table(spark, data_dir, "saved_models"), FEATURES, ["model_name"])
-    scores = apply_threshold(scored).select("model_name", "patient_id", "y_score", "y_pred")
+    scores = apply_threshold(scored.select("model_name", "patient_id", "y_score"), threshold=threshold)
     return write_table(scores, f"{folder}/scores", partition_by=["model_name"])
 
 
+def score_with_published_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Score every production patient with the newest finished model in ``model_dir``.
+
+    Without that, the classifier is first trained on the baseline's training split and published as
+    a new version of ``model``, with its ``model_digest``. Writes ``scores``.
+    """
+    folder = output_folder(spark, output_dir, "score_with_published_model")
+    if model_dir is None:
+        model_dir, baseline = f"{folder}/model", patient_rows(spark, data_dir, "patients")
+        params = train_predict(baseline, "patient_id", FEATURES, LABEL).params
+        VersionedTable(spark, model_dir).replace(in_model_layout(params, MODEL_NAME))
+        write_report(model_digest(load_model(spark, model_dir)), f"{folder}/model_digest")
+    model = load_model(spark, model_dir)
+    patients = read_table(spark, data_dir, "patients_shifted", ["patient_id", *FEATURES])
+    scored = apply_threshold(score(patients, model, FEATURES), threshold=threshold)
+    digest = F.lit(model_digest(model).first().sha256).alias("model_sha256")
+    return write_table(scored.select("patient_id", "y_score", "y_pred", digest), f"{folder}/scores")
+
+
 def saved_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the accuracy and fairness of all saved models on labelled production patients."""
     patients = labelled(patient_rows(spark, data_dir, "patients_shifted"), LABEL)
@@ -75,16 +109,18 @@ def merge_late_outcomes(
 ) -> DataFrame:
     """Upsert late and corrected outcomes into the production labels and say what each changed.
 
-    Keeps the versioned table ``labels``. It starts from the production snapshot if it is new, and
-    a later run merges the reports into what is there.
+    Keeps the versioned table ``labels``. It starts from the production snapshot. Every run merges
+    the current snapshot and reports with the reports that the table has already taken in.
     """
     folder = output_folder(spark, output_dir, "merge_late_outcomes")
-    merge = partial(merge_labels, id_col="patient_id", label=LABEL)
-    labels = VersionedTable(spark, f"{folder}/labels", merge, snapshot_every=1)
+    labels = VersionedTable(spark, f"{folder}/labels")
+    snapshot = read_table(spark, data_dir, "patients_shifted", ["patient_id", LABEL])
+    snapshot = snapshot_labels(snapshot, "patient_id", LABEL)
     if labels.next_version == 0:
-        snapshot = read_table(spark, data_dir, "patients_shifted", ["patient_id", LABEL])
-        labels.replace(snapshot_labels(snapshot, "patient_id", LABEL))
+        labels.replace(snapshot)
     columns = ["patient_id", LABEL, "reported_at", "report_id"]
-    reports = read_table(spark, data_dir, "outcome_reports", columns)
-    labels.commit(reported_labels(reports, "patient_id", LABEL))
+    merged_before = labels.read().where("report_id IS NOT NULL").select(columns)
+    reports = stack(merged_before, read_table(spark, data_dir, "outcome_reports", columns))
+    rows = stack(snapshot, reported_labels(reports, "patient_id", LABEL))
+    labels.replace(merge_labels(rows, "patient_id", LABEL))
     return label_status(labels.read(), "patient_id", LABEL)

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from modelward.operators.ordering import latest
-from modelward.sources.folders import exists, file_count, is_finished, is_folder
-from modelward.sources.schemas import declared_columns
-from modelward.sources.sinks import replace_folder
-from modelward.sources.tables import conform, read_table, table_path
+from modelward.sources.folders import exists, file_count, is_folder
+from modelward.sources.schemas import FREE_TEXT_TABLES, declared_columns
+from modelward.sources.tables import conform, follow_csv, table_path
 from modelward.sources.versioned_table import VersionedTable
-from modelward.workspace import is_local
+from modelward.streaming.staging import BACKLOG_BATCHES, stage_arrivals
+from modelward.workspace import is_local, scratch_scope
 
-BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 4096
 
 # State that remembers every id outgrows an executor's heap, so on a cluster it goes to RocksDB
@@ -77,7 +76,8 @@ class Feed:
                 batch.write.save(format="noop", mode="append")
                 return
             try:
-                write(self.changes(batch.persist() if self.cache else batch, number), number)
+                with scratch_scope():
+                    write(self.changes(batch.persist() if self.cache else batch, number), number)
             finally:
                 batch.unpersist()
 
@@ -89,12 +89,12 @@ class Feed:
     def catch_up(self, compact: bool = True) -> DataFrame:
         """Process everything that has arrived, stop, and return the table's rows.
 
-        The table is left as one snapshot. Frequent runs on a large table can spare themselves that
-        rewrite with ``compact=False``.
+        A merged table is left as one snapshot, and an append-only one once it has ``snapshot_every``
+        folders of changes. Frequent runs on a large table can spare that with ``compact=False``.
         """
         self.start(availableNow=True).awaitTermination()
         table = self.table()
-        if compact:
+        if compact and (self.merge is not None or table.n_changes >= self.snapshot_every):
             table.compact()
         return table.read()
 
@@ -139,26 +139,30 @@ def first_arrivals(
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    folder: str,
+    columns: Sequence[str] | None = None,
+    wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """A declared table as a stream whose backlog comes in several batches.
+    """The ``wanted`` rows of a declared table, as a stream whose backlog comes in several batches.
 
-    A folder of Parquet files is followed in place, including files that arrive later. A table in
-    one file cannot be, so its rows are dealt once into a few files under ``folder``.
+    A folder of Parquet or CSV files is followed in place, including files that arrive later. Of a
+    single file or of .npy shards, each call stages the rows that are new; see ``stage_arrivals``.
     """
     path, declared = table_path(spark, data_dir, name), declared_columns(name, columns)
-    stored = ", ".join(f"{column} {kind}" for column, kind in declared.items())
-    if path.endswith(".parquet") and is_folder(spark, path):
-        n_files = file_count(spark, path)
-        per_batch = n_files // BACKLOG_BATCHES
-        stored = spark.read.parquet(path).schema if n_files else stored
+    if path.endswith(".npy") or not is_folder(spark, path):
+        path = stage_arrivals(spark, data_dir, name, folder, list(declared), wanted)
+        n_files = len(spark.read.parquet(path).inputFiles())
     else:
-        table, path = read_table(spark, data_dir, name, columns), f"{folder}/{name}_arrivals"
-        per_batch = max(table.rdd.getNumPartitions(), 1)
-        if not is_finished(spark, path):
-            replace_folder(table.repartition(BACKLOG_BATCHES * per_batch), path)
-    reader = spark.readStream.option("maxFilesPerTrigger", min(per_batch or 1, MAX_FILES_PER_BATCH))
-    return conform(reader.schema(stored).parquet(path), declared, path)
+        n_files = file_count(spark, path)
+    pace = {"maxFilesPerTrigger": min(n_files // BACKLOG_BATCHES or 1, MAX_FILES_PER_BATCH)}
+    if path.endswith(".csv"):
+        return wanted(follow_csv(spark, path, declared, name in FREE_TEXT_TABLES, **pace))
+    stored = ", ".join(f"{column} {kind}" for column, kind in declared.items())
+    stored = spark.read.parquet(path).schema if n_files else stored
+    return wanted(conform(spark.readStream.schema(stored).options(**pace).parquet(path), declared, path))
 
 
 @contextmanager

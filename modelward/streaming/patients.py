@@ -1,5 +1,7 @@
 """Streams over arriving patients and delivered patient files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,8 @@ def stream_ingest_patient_files(
 ) -> DataFrame:
     """Pick up patient CSV files as they are delivered and keep one current record per patient."""
     folder = output_folder(spark, output_dir, "stream_ingest_patient_files")
-    files = delivered(read_stream(spark, data_dir, "dataset_files", folder), "patients.csv")
+    patient_files = partial(delivered, suffix="patients.csv")
+    files = read_stream(spark, data_dir, "dataset_files", folder, wanted=patient_files)
     return load_patient_files(files, folder).catch_up().select(*PATIENT_RECORD, "file_id")
 
 

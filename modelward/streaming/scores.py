@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from modelward.functions.measures import f1
 from modelward.functions.sql import constant, named
 from modelward.operators.fairness import GAPS, group_counts, with_gaps
-from modelward.operators.joins import keys_with_many_rows, lane_count, salt
+from modelward.operators.joins import keys_with_many_rows, lane_count, lookup_join, salt
 from modelward.operators.metrics import CONFUSION_COUNTS, SQUARED_ERROR
 from modelward.operators.score_log import graded_scores, valid_scores
 from modelward.operators.scoring import apply_threshold
 from modelward.operators.split import labelled
 from modelward.plans.inputs import SCORE_COLUMNS
-from modelward.sources.folders import is_finished
 from modelward.sources.schemas import LABEL, PROTECTED
-from modelward.sources.sinks import write_report
 from modelward.sources.tables import read_table
+from modelward.sources.versioned_table import VersionedTable
 from modelward.streaming.feeds import Feed, first_arrivals, monitor, read_stream
-from modelward.workspace import block_bytes, concurrently, output_folder
+from modelward.workspace import block_bytes, checkpoint, concurrently, output_folder
 
 __all__ = [
     "stream_model_metrics",
@@ -39,11 +38,15 @@ _REPORT_COLUMNS = ("report_id", "patient_id", LABEL, "reported_at")
 
 
 class HotPatients(NamedTuple):
-    """The ``key_hash`` of each patient whose scores or reports are split over ``lanes`` tasks."""
+    """The ``key_hash`` of each patient whose scores or reports are split over ``lanes`` tasks.
+
+    Each ``generation`` of these lists has its own table and its own state.
+    """
 
     often_scored: Sequence[int] = ()
     often_reported: Sequence[int] = ()
     lanes: int = 1
+    generation: int = 0
 
 
 def track_model_metrics(log: DataFrame, folder: str, max_delay: str | None = None) -> Feed:
@@ -72,19 +75,20 @@ def track_fairness(
     """Keep ``fairness_windows`` current: both gaps per model and sliding seven-day window.
 
     A batch is counted per patient and day before it meets the patients, so no patient can be a hot
-    key, and per day before it is spread over the windows. Its counts then add to the table's.
+    key, and per day before it is spread over the windows. Its counts then add to the table's. The
+    patients are narrowed once; a batch's counts are measured and sent to them, so they stay put.
     """
+    groups = checkpoint(patients.select("patient_id", PROTECTED))
     counts = {"n_rows": "sum(n)", **group_counts(PROTECTED, size="n")}
 
     def window_counts(batch: DataFrame, number: int) -> DataFrame:
-        daily = (
+        by_patient = checkpoint(
             apply_threshold(batch)
             .groupBy("model_name", "patient_id", "y_true", "y_pred", *named(day="date(scored_at)"))
             .agg(*named(n="count(*)"))
-            .join(patients.select("patient_id", PROTECTED), "patient_id")
-            .groupBy("model_name", "day")
-            .agg(*named(**counts))
         )
+        matched = lookup_join(groups, by_patient, ["patient_id"])
+        daily = matched.groupBy("model_name", "day").agg(*named(**counts))
         starts = f"explode(transform(sequence(0, {WINDOW_DAYS - 1}), age -> date_sub(day, age)))"
         windows = daily.select("model_name", *named(window_start=starts), *counts)
         return with_gaps(windows, PROTECTED)
@@ -170,7 +174,8 @@ def match_outcomes(
         ]
     pairs = pending.alias("s").join(outcomes.alias("r"), F.expr(" AND ".join(conditions)))
     columns = "score_id", "report_id", "model_name", "s.patient_id", f"{LABEL} AS y_true", "y_score"
-    return Feed(apply_threshold(pairs.selectExpr(*columns)), folder, "matched_outcomes")
+    name = f"matched_outcomes_{hot.generation}" if hot.generation else "matched_outcomes"
+    return Feed(apply_threshold(pairs.selectExpr(*columns)), folder, name)
 
 
 def stream_outcome_matching(
@@ -178,7 +183,9 @@ def stream_outcome_matching(
 ) -> DataFrame:
     """Pair scores whose outcome was pending with the reports that arrive weeks later.
 
-    The first run finds the hot patients of the backlog and records them in ``hot_patients``.
+    Every run looks for hot patients and records them in ``hot_patients``. Waiting rows cannot change
+    lanes, so a newly hot patient starts generation n: the history is replayed into the table
+    ``matched_outcomes_<n>``, which takes over from the earlier one.
     """
     folder = output_folder(spark, output_dir, "stream_outcome_matching")
     log, reports, hot = concurrently(
@@ -191,18 +198,23 @@ def stream_outcome_matching(
 
 
 def _hot_patients(spark: SparkSession, data_dir: str, path: str) -> HotPatients:
-    schema = "often_scored array<bigint>, often_reported array<bigint>, lanes int"
-    if is_finished(spark, path):
-        return HotPatients(*spark.read.json(path, schema).head())
+    """The recorded hot patients, or a new generation if those miss one who is hot by now."""
     sides = (
         _pending(read_table(spark, data_dir, "score_log", _LOG_COLUMNS)),
         read_table(spark, data_dir, "outcome_reports", _REPORT_COLUMNS),
     )
-    many = block_bytes(spark) // _STATE_ROW_BYTES
-    scored, reported = (keys_with_many_rows(side, ["patient_id"], many) for side in sides)
-    hot = HotPatients(scored, reported, lane_count(spark))
+    many, generations = block_bytes(spark) // _STATE_ROW_BYTES, VersionedTable(spark, path)
+    found = [keys_with_many_rows(side, ["patient_id"], many) for side in sides]
+    if generations.next_version:
+        known = HotPatients(*generations.read().head())
+        # Patients stay listed, so one who hovers at the limit causes a single replay.
+        found = [sorted({*earlier, *now}) for earlier, now in zip(known, found)]
+        if found == list(known[:2]):
+            return known
+    hot = HotPatients(*found, lane_count(spark), generations.next_version)
+    schema = "often_scored array<bigint>, often_reported array<bigint>, lanes int, generation int"
     record = spark.range(0, 1, 1, 1).select(constant(hot._asdict(), schema).alias("hot"))
-    write_report(record.select("hot.*"), path)
+    generations.replace(record.select("hot.*"))
     return hot
 
 

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,11 @@ from modelward.plans.scoring import merge_late_outcomes
 from modelward.plans.scoring_sql import MERGED_OUTCOMES
 from modelward.sources import versioned_table
 from modelward.sources.sinks import replace_folder
+from modelward.sources.tables import InputError
 from modelward.sources.versioned_table import VersionedTable
 from modelward.streaming import patients, retrieval, scores
 from modelward.streaming.feeds import read_stream
+from modelward.streaming.scores_sql import DAILY_MODEL_METRICS
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import Case, as_arrow, odd_tables, write_tables
 
@@ -78,6 +81,71 @@ def test_a_table_is_not_continued_without_its_checkpoint(spark, odd_dir, tmp_pat
         patients.stream_score_patients(spark, odd_dir, str(tmp_path))
 
 
+def test_a_growing_csv_folder_is_followed(spark, tmp_path):
+    # CSV cannot tell an empty name from a missing one.
+    rows = [(row[0], row[1] or "unnamed", *row[2:]) for row in odd_tables()["score_log"]]
+    stored = write_tables(tmp_path / "stored", odd_tables() | {"score_log": rows})
+    folder = tmp_path / "score_log.csv"
+    folder.mkdir()
+    for half in (0, 1):
+        as_arrow("score_log", rows[half::2]).to_pandas().to_csv(folder / f"{half}.csv", index=False)
+        metrics = scores.stream_model_metrics(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(metrics, Case(spark, stored).sql(DAILY_MODEL_METRICS))
+
+
+def test_a_growing_npy_folder_is_followed_unless_its_ids_shift(spark, tmp_path):
+    write_tables(tmp_path, {"doc_vectors": [(n, np.eye(384)[n]) for n in range(6)]})
+    (tmp_path / "query_vectors.npy").mkdir()
+
+    def best_hits_after(shard: str, axes: list[int]) -> list[tuple]:
+        np.save(tmp_path / "query_vectors.npy" / shard, np.eye(384, dtype=np.float32)[axes])
+        hits = retrieval.stream_query_retrieval(spark, str(tmp_path), str(tmp_path))
+        return sorted(hits.where("hit_rank = 1").select("q_id", "doc_id").collect())
+
+    assert best_hits_after("b.npy", [4, 2]) == [(1, 4), (2, 2)]
+    assert best_hits_after("c.npy", [2, 5]) == [(1, 4), (2, 2), (3, 2), (4, 5)]
+    with pytest.raises(InputError, match="already streamed have changed"):
+        best_hits_after("a.npy", [0])
+
+
+def test_a_replaced_file_may_grow_but_not_lose_rows(spark, odd_dir, tmp_path):
+    def metrics_of(rows: list[tuple]):
+        data_dir = write_tables(tmp_path, {"score_log": rows})
+        return scores.stream_model_metrics(spark, data_dir, data_dir)
+
+    rows = odd_tables()["score_log"]
+    metrics_of(rows[::2])
+    assert_same_rows(metrics_of(rows), Case(spark, odd_dir).sql(DAILY_MODEL_METRICS))
+    with pytest.raises(InputError, match="already streamed have changed"):
+        metrics_of(rows[:5])
+
+
+def test_a_single_file_is_replayed_in_arrival_order(spark, data_root, tmp_path):
+    case = Case(spark, str(data_root / "sf0.01"))
+    log = read_stream(*case, "score_log", str(tmp_path))
+    daily = scores.track_model_metrics(log, str(tmp_path), max_delay="45 days").catch_up()
+    assert_same_rows(daily.drop("batch"), case.sql(DAILY_MODEL_METRICS))
+
+
+def test_a_patient_who_becomes_hot_later_is_split(cramped, tmp_path):
+    folder, moment = str(tmp_path), datetime(2024, 1, 9)
+    deliver(tmp_path, "outcome_reports", [(1, 1, 1, moment, moment)])
+    for first, last, n_hot in ((0, 3, 0), (3, 100, 1)):
+        deliver(tmp_path, "score_log", [scoring(n, 0, None) for n in range(first, last)])
+        pairs = scores.stream_outcome_matching(cramped, folder, folder)
+        assert sorted(row.score_id for row in pairs.collect()) == list(range(last))
+        hot = VersionedTable(cramped, f"{folder}/hot_patients").read().first()
+        assert len(hot.often_scored) == hot.generation == n_hot
+
+
+def test_merging_into_a_changed_snapshot_equals_a_fresh_run(spark, odd_dir, tmp_path):
+    tables = odd_tables()
+    flipped = [(*row[:11], 1, *row[12:]) for row in tables["patients_shifted"][::2]]
+    for current in (tables | {"patients_shifted": flipped}, tables):
+        merged = merge_late_outcomes(spark, write_tables(tmp_path, current), str(tmp_path))
+    assert_same_rows(merged, Case(spark, odd_dir).sql(MERGED_OUTCOMES))
+
+
 def scoring(score_id: int, day: int, label: int | None) -> tuple:
     moment = datetime(2024, 1, 1) + timedelta(days=day)
     return score_id, "model", 1, None, label, 0.9, moment, moment
