@@ -1,6 +1,11 @@
-"""An inverted-file index: documents clustered into cells, of which a query visits only some."""
+"""An inverted-file index: documents clustered into cells, of which a query visits only some.
 
-import logging
+A query visits the cells whose promise is within some slack of its best cell's. The slack is not a
+guess: it is the least with which a bounded sample finds its exact neighbours. So few cells are
+visited if the vectors are clustered, and nearly all if they have no structure.
+"""
+
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -8,88 +13,94 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelward.functions.matrices import blocks_of, from_column, from_lists, to_binary, to_lists
 from modelward.functions.similarity import PANEL_CELLS, Screen, norms, unit_rows
 from modelward.functions.sql import named
-from modelward.functions.vectors import content_key
+from modelward.functions.vectors import all_zero, content_key
 from modelward.operators.joins import lookup_join
-from modelward.operators.ordering import top_rows, with_position
-from modelward.operators.search import PAIR_SCHEMA, best_pairs, rank_hits
+from modelward.operators.ordering import sum_before, top_rows, with_position
+from modelward.operators.search import PAIR_SCHEMA, best_pairs, rank_hits, top_k
 from modelward.operators.tiles import scan_corpus
 from modelward.operators.vector_sums import VECTOR_ROWS, sum_by_key, sum_vectors, vector_rows
-from modelward.workspace import block_bytes, checkpoint, spread
-
-REACH = 0.15
-MIN_CANDIDATES_PER_HIT = 100
+from modelward.workspace import block_bytes, checkpoint, release, scratch_scope, spread
 
-# REACH suits vectors that vary in about this many dimensions. In fewer, more of a member's offset
-# from its centre points along any one query, and the cell's own reach is stretched to match.
-_REACH_DIMENSIONS = 256
-_CHECKPOINT_EVERY = 8
+# A cell's promise is the score of a document in the direction of its centre, as long as its
+# outermost member, and moved this many radii towards the query.
+REACH = 0.2
 
-logger = logging.getLogger(__name__)
+# The slack is measured on at most this many documents, to find this share of their neighbours.
+SAMPLE_SIZE = 512
+SAMPLE_NEIGHBOURS = 6
+TARGET_RECALL = 0.97
+MIN_CANDIDATES_PER_HIT = 16
 
 
 class CellIndex(NamedTuple):
-    """The two tables of an index.
+    """The two tables of an index, and the slack that its own documents need as queries.
 
-    ``cells``: cell_id, centre, radius, reach, n_docs.
+    ``cells``: cell_id, centre, radius, n_docs.
     ``members``: doc_id, embedding, cell_id, distance.
     """
 
     cells: DataFrame
     members: DataFrame
+    slack: float
 
 
 def build_index(docs: DataFrame, unsettled_share: float = 0.045, max_iter: int = 100) -> CellIndex:
     """Cluster the documents by k-means, with k the square root of their distinct vectors.
 
     Every centre is the mean of its members. Iteration stops once no more than ``unsettled_share``
-    of the documents have a nearer centre than their own. Seeds are chosen by content, so the cells
-    do not depend on row order, and identical vectors always share one.
+    of the documents have a nearer centre than their own, and fails if that takes over ``max_iter``
+    steps. Seeds are chosen by content, so the cells do not depend on row order, and identical
+    vectors always share one.
     """
-    docs = docs.select("doc_id", "embedding")
-    seeds = _seeds(docs)
-    members = proposal = _reassign(spread(docs).withColumn("cell_id", F.lit(-1)), seeds)
-    try:
-        centres = _means(members)
-        for iteration in range(1, max_iter + 1):
-            source = members if iteration % _CHECKPOINT_EVERY else checkpoint(members)
-            proposal = _reassign(source, centres)
-            if _share_moved(proposal) <= unsettled_share:
-                break
-            members.unpersist()
-            members, centres = proposal, _means(proposal)
-        else:
-            logger.warning("cells still unsettled after %d iterations", max_iter)
-        schema = "doc_id bigint, embedding array<float>, cell_id int, distance double, sway double"
-        seeded = centres.join(seeds.withColumnRenamed("centre", "seed").hint("merge"), "cell_id")
-        placed = checkpoint(scan_corpus(checkpoint(seeded), members, _measure, schema))
-    finally:
-        proposal.unpersist()
-        members.unpersist()
-    stretch = f"try_divide(sqrt({_REACH_DIMENSIONS} * avg(sway)), max(distance))"
-    extents = placed.groupBy("cell_id").agg(
-        *named(radius="max(distance)", reach=f"{REACH} * greatest({stretch}, 1)", n_docs="count(*)")
-    )
-    cells = checkpoint(centres.join(extents.hint("merge"), "cell_id"))
-    return CellIndex(cells, placed.drop("sway"))
+    with scratch_scope() as keep:
+        members, centres = _cluster(docs.select("doc_id", "embedding"), unsettled_share, max_iter)
+        members = keep(_with_distances(members, centres))
+        index = CellIndex(keep(describe_cells(centres, members)), members, slack=0.0)
+        sample = _sample(members.selectExpr("doc_id AS q_id", "embedding"), SAMPLE_SIZE)
+        return index._replace(slack=_needed_slack(sample, index, SAMPLE_NEIGHBOURS))
+
+
+def describe_cells(centres: DataFrame, members: DataFrame) -> DataFrame:
+    """The table ``cells`` for some centres and their members."""
+    extents = members.groupBy("cell_id").agg(*named(radius="max(distance)", n_docs="count(*)"))
+    return checkpoint(centres.select("cell_id", "centre").join(extents.hint("merge"), "cell_id"))
+
 
+def place(docs: DataFrame, index: CellIndex) -> DataFrame:
+    """Further documents as ``members`` of the cells with the nearest centres, which do not move."""
+    with scratch_scope() as keep:
+        centres = index.cells.select("cell_id", "centre")
+        unplaced = docs.selectExpr("doc_id", "embedding", "-1 AS cell_id")
+        return keep(_with_distances(_reassign(unplaced, centres), centres))
 
-def route(queries: DataFrame, index: CellIndex, k: int, reach: float | None = None) -> DataFrame:
+
+def spot_check_size(n_queries: int) -> int:
+    """How many of so many queries ``route`` searches exactly, to see if the slack suits them."""
+    return min(math.ceil(math.sqrt(n_queries)), SAMPLE_SIZE)
+
+
+def route(queries: DataFrame, index: CellIndex, k: int, slack: float | None = None) -> DataFrame:
     """Add the ``cells`` that each query should visit, and the ``n_candidates`` they hold.
 
-    A query visits every cell in which a document ``reach`` radii from the centre could beat the
-    best centre, and up to ``k`` of its best cells if these are small. So a query close to one cell
-    visits few, and one close to none visits many. A higher ``reach`` buys recall with time; by
-    default each cell has its own, which is higher the fewer dimensions its members vary in.
+    By default the slack is the index's own. It is raised if a spot check shows that these queries
+    are harder than the documents on which it was measured. A query goes on to further cells while
+    it has fewer than ``MIN_CANDIDATES_PER_HIT`` documents for each of its ``k`` hits.
     """
-    schema = "q_id bigint, embedding array<float>, cells array<int>, n_candidates bigint"
-    kernel = partial(_choose_cells, k=k, reach=reach)
-    return checkpoint(scan_corpus(index.cells, queries.select("q_id", "embedding"), kernel, schema))
+    queries = queries.select("q_id", "embedding")
+    with scratch_scope() as keep:
+        if slack is None:
+            sample = _sample(queries, spot_check_size(queries.count()))
+            slack = max(index.slack, _needed_slack(sample, index, k))
+        visits = named(cells="sort_array(collect_list(cell_id))", n_candidates="sum(n_docs)")
+        chosen = _promising_cells(queries, index, slack, MIN_CANDIDATES_PER_HIT * k)
+        lists = chosen.groupBy("q_id").agg(*visits)
+        return keep(checkpoint(queries.join(lists.hint("merge"), "q_id")))
 
 
 def search_cells(routes: DataFrame, index: CellIndex, k: int) -> DataFrame:
@@ -104,6 +115,81 @@ def search_cells(routes: DataFrame, index: CellIndex, k: int) -> DataFrame:
     return rank_hits(pairs, k)
 
 
+def _sample(queries: DataFrame, size: int) -> DataFrame:
+    """Some queries, drawn by a hash of their ids. Zero vectors tie everywhere and tell nothing."""
+    telling = queries.where(~all_zero("embedding"))
+    chosen = telling.select("q_id").orderBy(F.xxhash64("q_id")).take(size)
+    return checkpoint(queries.where(F.col("q_id").isin([row.q_id for row in chosen])))
+
+
+def _needed_slack(sample: DataFrame, index: CellIndex, k: int) -> float:
+    """The least slack with which the sample finds ``TARGET_RECALL`` of its exact best ``k``.
+
+    Copies of a query's own vector are left out, as they would be too easy.
+    """
+    own_keys = sample.select("q_id", content_key("embedding").alias("own_key"))
+    hits = checkpoint(top_k(sample, index.members, k).join(own_keys, "q_id"))
+    hits = lookup_join(index.members, hits, ["doc_id"])
+    hits = hits.where(content_key("embedding") != F.col("own_key")).select("q_id", "cell_id")
+    places = hits.join(_promising_cells(sample, index, math.inf, 0), ["q_id", "cell_id"])
+    gap = places.agg(F.percentile("gap", TARGET_RECALL)).first()[0] or 0.0
+    # Rounding up keeps the last bits of a matrix product from deciding about a cell.
+    return float(f"{gap * 1.001:.4g}")
+
+
+def _promising_cells(queries: DataFrame, index: CellIndex, slack: float, min_docs: int) -> DataFrame:
+    """Each query's cells whose ``gap`` to its best is within the slack, or that make up ``min_docs``.
+
+    A task may see only some of the cells, so what the tasks offer is compared once more.
+    """
+    schema = "q_id bigint, cell_id int, promise double, n_docs bigint"
+    kernel = partial(_offer_cells, slack=slack, min_docs=min_docs)
+    by_promise = Window.partitionBy("q_id").orderBy(F.desc("promise"), "cell_id")
+    standing = {
+        "gap": F.first("promise").over(by_promise) - F.col("promise"),
+        "n_before": sum_before("n_docs", by_promise),
+    }
+    offers = scan_corpus(index.cells, queries, kernel, schema).withColumns(standing)
+    return offers.where((F.col("gap") <= slack) | (F.col("n_before") < min_docs))
+
+
+def _offer_cells(
+    cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], slack: float, min_docs: int
+) -> Iterator[pa.RecordBatch]:
+    cells = cells.sort_by("cell_id")
+    centres, radii = from_lists(cells["centre"]), cells["radius"].to_numpy()
+    # The mean of diverse members is short, and would understate how well each of them can score.
+    typical = unit_rows(centres) * np.hypot(norms(centres), radii)[:, None]
+    sizes, step = cells["n_docs"].to_numpy(), PANEL_CELLS // len(cells) + 1
+    for queries in (block.slice(at, step) for block in blocks for at in range(0, len(block), step)):
+        promises = unit_rows(from_lists(queries["embedding"])) @ typical.T + REACH * radii
+        ranking = np.argsort(-promises, kind="stable")
+        falling = np.take_along_axis(promises, ranking, axis=1)
+        n_before = sizes[ranking].cumsum(axis=1) - sizes[ranking]
+        rows, ranks = np.nonzero((falling[:, :1] - falling <= slack) | (n_before < min_docs))
+        chosen = ranking[rows, ranks]
+        yield pa.record_batch(
+            {
+                "q_id": queries["q_id"].take(rows),
+                "cell_id": cells["cell_id"].take(chosen),
+                "promise": promises[rows, chosen],
+                "n_docs": sizes[chosen],
+            }
+        )
+
+
+def _cluster(docs: DataFrame, unsettled_share: float, max_iter: int) -> tuple[DataFrame, DataFrame]:
+    members = _reassign(spread(docs).withColumn("cell_id", F.lit(-1)), _seeds(docs))
+    for _ in range(max_iter):
+        centres = _means(members)
+        proposal = _reassign(members, centres)
+        if (proposal.selectExpr("avg(int(cell_id != was_in))").first()[0] or 0) <= unsettled_share:
+            return members, centres
+        release(members, centres)
+        members = proposal
+    raise ArithmeticError(f"the cells did not settle in {max_iter} iterations")
+
+
 def _seeds(docs: DataFrame) -> DataFrame:
     distinct = docs.groupBy(content_key("embedding").alias("key")).agg(*named(doc_id="min(doc_id)"))
     chosen = (
@@ -118,7 +204,6 @@ def _seeds(docs: DataFrame) -> DataFrame:
 def _reassign(members: DataFrame, centres: DataFrame) -> DataFrame:
     """Move every document to its nearest centre, noting the cell that it ``was_in``.
 
-    The result is cached with its lineage, so a lost executor's share is simply computed again.
     Embeddings leave as bytes, which the later iterations move faster than arrays.
     """
 
@@ -126,12 +211,9 @@ def _reassign(members: DataFrame, centres: DataFrame) -> DataFrame:
         return top_rows(candidates, ["doc_id"], [F.desc("closeness"), "cell_id"], 1, "_rank")
 
     schema = "doc_id bigint, embedding binary, cell_id int, was_in int, closeness double"
-    moved = scan_corpus(centres, members, _nearest, schema, combine=nearest_overall)
-    return moved.select("doc_id", "embedding", "cell_id", "was_in").persist()
-
-
-def _share_moved(members: DataFrame) -> float:
-    return members.selectExpr("avg(int(cell_id != was_in))").collect()[0][0] or 0.0
+    with scratch_scope() as keep:
+        moved = scan_corpus(centres, members, _nearest, schema, combine=nearest_overall)
+        return keep(checkpoint(moved.select("doc_id", "embedding", "cell_id", "was_in")))
 
 
 def _nearest(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,25 +235,22 @@ def _nearest(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterato
         )
 
 
-def _measure(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Kernel for each member's ``distance`` from its centre, and its ``sway``.
+def _with_distances(members: DataFrame, centres: DataFrame) -> DataFrame:
+    schema = "doc_id bigint, embedding array<float>, cell_id int, distance double"
+    return checkpoint(scan_corpus(centres, members, _measure, schema))
 
-    That is the mean square of its offset along the offsets of the cells' ``seed`` documents. The
-    fewer dimensions the offsets vary in, the larger it is.
-    """
-    cells = cells.sort_by("cell_id")
+
+def _measure(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kernel for the members of these cells, with each one's ``distance`` from its centre."""
     centres = from_lists(cells["centre"])
-    directions = unit_rows((from_lists(cells["seed"]) - centres)[:_REACH_DIMENSIONS])
     for block in blocks:
         own = pc.index_in(block["cell_id"], cells["cell_id"])
         vectors = from_column(block["embedding"])
-        offsets = vectors - centres[own.fill_null(0).to_numpy()]
         measured = {
             "doc_id": block["doc_id"],
             "embedding": to_lists(vectors),
             "cell_id": block["cell_id"],
-            "distance": norms(offsets),
-            "sway": np.square(offsets @ directions.T).mean(axis=1),
+            "distance": norms(vectors - centres[own.fill_null(0).to_numpy()]),
         }
         yield pa.record_batch(measured).filter(own.is_valid())
 
@@ -190,29 +269,3 @@ def _means(members: DataFrame) -> DataFrame:
 
     partials = members.select("cell_id", "embedding").mapInArrow(count_and_sum, VECTOR_ROWS)
     return checkpoint(sum_vectors(partials, divide, "cell_id int, centre array<double>"))
-
-
-def _choose_cells(
-    cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], k: int, reach: float | None
-) -> Iterator[pa.RecordBatch]:
-    cells = cells.sort_by("cell_id")
-    centres = from_lists(cells["centre"])
-    margins = cells["radius"].to_numpy() * (cells["reach"].to_numpy() if reach is None else reach)
-    sizes, step = cells["n_docs"].to_numpy(), PANEL_CELLS // len(cells) + 1
-    for queries in (block.slice(at, step) for block in blocks for at in range(0, len(block), step)):
-        vectors = from_lists(queries["embedding"])
-        scores = vectors @ centres.T
-        visited = scores + np.outer(norms(vectors), margins) > scores.max(axis=1)[:, None]
-        best = np.argsort(-scores, kind="stable")[:, :k]
-        still_short = sizes[best].cumsum(axis=1) - sizes[best] < MIN_CANDIDATES_PER_HIT * k
-        visited[still_short.nonzero()[0], best[still_short]] = True
-        _, chosen = visited.nonzero()
-        offsets = np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "q_id": queries["q_id"],
-                "embedding": queries["embedding"],
-                "cells": pa.ListArray.from_arrays(offsets, cells["cell_id"].take(chosen)),
-                "n_candidates": visited @ sizes,
-            }
-        )

@@ -13,7 +13,7 @@ from modelward.operators.search import rank_hits, ranked_lists, score_pairs, top
 from modelward.workspace import checkpoint
 
 
-def neighbour_graph(index: CellIndex, k: int = 5, reach: float | None = None) -> DataFrame:
+def neighbour_graph(index: CellIndex, k: int = 5, slack: float | None = None) -> DataFrame:
     """Link every document to ``k`` close others: ``doc_id, hit_rank, neighbour_id, score``.
 
     A group of identical vectors, however large, is searched for once and offers only its lowest
@@ -23,7 +23,7 @@ def neighbour_graph(index: CellIndex, k: int = 5, reach: float | None = None) ->
     first_copies = checkpoint(top_rows(members, ["key"], ["doc_id"], k + 1, "copy"))
     originals = first_copies.where("copy = 1").withColumnRenamed("doc_id", "q_id")
     thinned = index._replace(members=first_copies)
-    hits = search_cells(route(originals, thinned, k + 1, reach), thinned, k + 1)
+    hits = search_cells(route(originals, thinned, k + 1, slack), thinned, k + 1)
     lists = checkpoint(ranked_lists(hits).join(originals.select("q_id", "key"), "q_id"))
     others = f"slice(filter(arrays_zip(doc_ids, scores), hit -> hit.doc_ids != doc_id), 1, {k:d})"
     return (

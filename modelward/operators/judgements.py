@@ -76,6 +76,22 @@ def retrieval_report(
     return grade_lists(align_judgements(ranked, truth.select("q_id", "gt_ids"), "full"))
 
 
+def grade_by_ground_truth(hits: DataFrame, truth: DataFrame, col: str, k: int) -> DataFrame:
+    """Grade the hits of each query for which the text column ``col`` lists the best ids in order.
+
+    Gives ``true_doc_ids``, ``top_doc_ids``, how many of those are listed (``n_listed``), and
+    ``is_exact``: whether they are the first ``k`` listed ones.
+    """
+    truth = truth.select("q_id", listed_ids(quoted(col)).alias("true_doc_ids"))
+    found = "coalesce(doc_ids, array()) AS top_doc_ids"
+    lists = truth.join(ranked_lists(hits), "q_id", "left").selectExpr("q_id", "true_doc_ids", found)
+    grades = named(
+        n_listed="size(array_intersect(top_doc_ids, true_doc_ids))",
+        is_exact=f"sort_array(top_doc_ids) = sort_array(slice(true_doc_ids, 1, {k:d}))",
+    )
+    return lists.select("*", *grades)
+
+
 def recall_by_depth(hits: DataFrame, truth: DataFrame, max_k: int) -> DataFrame:
     """``mean_grades`` of the first ``k`` hits, for every ``k`` from 1 to ``max_k``."""
     cut = (

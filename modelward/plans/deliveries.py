@@ -12,7 +12,7 @@ from modelward.operators.metrics import label_summary
 from modelward.operators.ordering import latest
 from modelward.sources.csv_records import patient_records, quarantined, question_records, valid
 from modelward.sources.manifests import checksums, compare_manifests
-from modelward.sources.npy import decode_shards
+from modelward.sources.npy import Shards, decode_shards
 from modelward.sources.schemas import LABEL, MEDIAN_FILLED, MONITORED, PATIENT_RECORD
 from modelward.sources.sinks import write_report, write_table
 from modelward.sources.tables import read_table
@@ -44,7 +44,7 @@ def ingest_patient_csv(
 def ingest_qa_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered question files into ``records``; broken ones go to ``quarantine``."""
     folder = output_folder(spark, output_dir, "ingest_qa_csv")
-    records = question_records(delivered(_files(spark, data_dir), "qa.csv"))
+    records = delivered_questions(spark, data_dir)
     return _load(records, ["file_id", "q_id", "question", "answer", "gt_ids"], folder)
 
 
@@ -53,7 +53,7 @@ def ingest_npy_vectors(
 ) -> DataFrame:
     """Load the delivered .npy shards into ``vectors``, and list the ``rejected`` ones."""
     folder = output_folder(spark, output_dir, "ingest_npy_vectors")
-    shards = decode_shards(delivered(_files(spark, data_dir), ".npy"))
+    shards = delivered_shards(spark, data_dir)
     write_report(shards.rejected, f"{folder}/rejected")
     return write_table(shards.vectors, f"{folder}/vectors")
 
@@ -138,6 +138,16 @@ def delivered(files: DataFrame, suffix: str) -> DataFrame:
     return files.where(f"store = 'origin' AND endswith(file_path, '{suffix}')")
 
 
+def delivered_shards(spark: SparkSession, data_dir: str) -> Shards:
+    """The vectors of the origin's valid .npy files, and the files that were rejected."""
+    return decode_shards(delivered(_files(spark, data_dir), ".npy"))
+
+
+def delivered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the origin's question files, valid or not."""
+    return question_records(delivered(_files(spark, data_dir), "qa.csv"))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["file_id", "store", "file_path", "payload"]
     return read_table(spark, data_dir, "dataset_files", columns)

@@ -5,25 +5,42 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelward.functions.sql import literal
-from modelward.operators.cell_index import CellIndex, build_index, route, search_cells
+from modelward.operators.cell_index import (
+    CellIndex,
+    build_index,
+    route,
+    search_cells,
+    spot_check_size,
+)
+from modelward.operators.embeddings import usable_vectors
 from modelward.operators.graph_index import adjacency, entry_points, neighbour_graph, walk_graph
 from modelward.operators.joins import side_by_side
-from modelward.operators.judgements import compare_searches
+from modelward.operators.judgements import compare_searches, grade_by_ground_truth
 from modelward.operators.search import rank_hits, top_k
+from modelward.plans.deliveries import delivered_shards
 from modelward.plans.inputs import document_vectors, judgements, question_vectors
-from modelward.plans.retrieval import TOP_K
-from modelward.sources.indexes import save_index
+from modelward.plans.retrieval import TOP_K, ground_truth_neighbours
+from modelward.sources.indexes import extend_index, load_index, save_index
 from modelward.sources.sinks import write_report, write_table
+from modelward.sources.tables import read_id_lists
 from modelward.workspace import checkpoint, output_folder
 
-__all__ = ["index_cells", "approx_top_documents", "approx_neighbour_graph", "index_recall_tradeoff"]
+__all__ = [
+    "index_cells",
+    "extend_saved_index",
+    "approx_top_documents",
+    "grade_saved_index",
+    "approx_neighbour_graph",
+    "index_recall_tradeoff",
+]
 
 GRAPH_DEGREE = 5
 
 # The settings that the trade-off job compares.
-REACHES = (0.05, 0.15, 0.3)
+SLACKS = (0.0, 0.1, 0.2)
 WALK_DEGREE, WALK_BEAM, WALK_HOPS = 12, 6, 3
 
 
@@ -45,22 +62,81 @@ def index_cells(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return index.members.select("doc_id", "cell_id", "distance")
 
 
+def extend_saved_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """Add the delivered embedding shards to a saved index, without clustering it again.
+
+    The index is the one in ``index_dir``; without that, one is built and saved first. Lists the
+    ``rejected`` shards, and returns every vector of the extended index.
+    """
+    folder = output_folder(spark, output_dir, "extend_saved_index")
+    index_dir = index_dir or _new_index(spark, data_dir, folder)
+    shards = delivered_shards(spark, data_dir)
+    write_report(shards.rejected, f"{folder}/rejected")
+    return extend_index(usable_vectors(shards.vectors), index_dir).members.selectExpr(
+        "if(file_id IS NULL, 'doc', 'delivered') AS kind",
+        "coalesce(file_id, doc_id) AS item_id",
+        "coalesce(row_no, 0) AS row_no",
+        "cell_id",
+        "distance",
+    )
+
+
 def approx_top_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_dir: str | None = None,
+    k: int = TOP_K,
 ) -> DataFrame:
-    """Retrieve three documents per query through a saved index that scores part of the corpus.
+    """Retrieve ``k`` documents per query through a saved index that scores part of the corpus.
 
-    Writes the index as ``index_cells`` does, and the share of pairs scored to ``search_cost``.
+    The index is the one in ``index_dir``; without that, one is built and saved first. Writes the
+    share of pairs scored to ``search_cost``, the exact spot check of a few queries included.
     """
     folder = output_folder(spark, output_dir, "approx_top_documents")
-    index = save_index(build_index(document_vectors(spark, data_dir)), folder)
-    routes = route(question_vectors(spark, data_dir), index, TOP_K)
+    index = load_index(spark, index_dir or _new_index(spark, data_dir, folder))
+    routes = route(question_vectors(spark, data_dir), index, k)
     cost = side_by_side(
-        routes.selectExpr("count(DISTINCT q_id) AS n_queries", "sum(n_candidates) AS n_scored"),
+        routes.selectExpr("count(*) AS n_queries", "sum(n_candidates) AS n_scored"),
         index.cells.selectExpr("sum(n_docs) AS n_docs"),
-    ).selectExpr("*", "try_divide(n_scored, double(n_queries) * n_docs) AS scored_share")
-    write_report(cost, f"{folder}/search_cost")
-    return search_cells(routes, index, TOP_K)
+    ).selectExpr("*", f"n_docs * {spot_check_size(routes.count())} AS n_spot_checked")
+    share = "(n_scored * (1 - n_spot_checked / n_pairs) + n_spot_checked) / n_pairs AS scored_share"
+    cost = cost.selectExpr("*", "nullif(double(n_queries) * n_docs, 0) AS n_pairs")
+    write_report(cost.selectExpr("*", share).drop("n_pairs"), f"{folder}/search_cost")
+    return search_cells(routes, index, k)
+
+
+def grade_saved_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_dir: str | None = None,
+    ground_truth: str | None = None,
+    k: int = TOP_K,
+) -> DataFrame:
+    """Search a saved index and grade its answers by a CSV file of each query's exact best five.
+
+    Without ``index_dir`` or ``ground_truth``, these are made and saved first. Writes the
+    ``graded_lists`` and the overall ``grades``, which every row repeats.
+    """
+    folder = output_folder(spark, output_dir, "grade_saved_index")
+    hits = approx_top_documents(spark, data_dir, folder, index_dir, k)
+    if ground_truth is None:
+        ground_truth_neighbours(spark, data_dir, folder)
+    truth = read_id_lists(spark, ground_truth or f"{folder}/ground_truth")
+    graded = grade_by_ground_truth(hits, truth, "listed_ids", k)
+    graded = write_report(graded.withColumnRenamed("n_listed", "n_in_top5"), f"{folder}/graded_lists")
+    shares = "try_divide(sum(n_in_top5), sum(size(top_doc_ids)))", "avg(int(is_exact))"
+    overall = graded.selectExpr(*shares).toDF("top5_share", "exact_match")
+    overall = write_report(overall, f"{folder}/grades").head().asDict()
+    return graded.withColumns({name: F.lit(share).cast("double") for name, share in overall.items()})
+
+
+def _new_index(spark: SparkSession, data_dir: str, folder: str) -> str:
+    save_index(build_index(document_vectors(spark, data_dir)), folder)
+    return folder
 
 
 def approx_neighbour_graph(
@@ -107,13 +183,13 @@ def index_recall_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cell_trials(queries: DataFrame, index: CellIndex) -> Iterator[_Trial]:
-    for reach in (*REACHES, None):
+    for slack in (*SLACKS, None):
         started = time.perf_counter()
-        routes = route(queries, index, TOP_K, reach)
+        routes = route(queries, index, TOP_K, slack)
         hits = checkpoint(search_cells(routes, index, TOP_K))
         seconds = time.perf_counter() - started
         n_scored = routes.selectExpr("coalesce(sum(n_candidates), 0)").head()[0]
-        names = ("default cells", "own reach") if reach is None else ("cells", f"reach={reach}")
+        names = ("default cells", "measured") if slack is None else ("cells", f"slack={slack}")
         yield _Trial(*names, n_scored, seconds, hits)
 
 

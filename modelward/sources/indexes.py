@@ -1,19 +1,85 @@
-"""Saving and loading a cell index."""
+"""Saving, extending and loading a cell index.
 
-from pyspark.sql import SparkSession
+A folder holds ``cells``, the clustered ``members`` by cell, the versioned table ``additions`` of
+vectors that came later, and a ``state`` that says whether a save has finished.
+"""
 
-from modelward.operators.cell_index import CellIndex
-from modelward.sources.sinks import write_table
+from pyspark.sql import DataFrame, SparkSession
+
+from modelward.functions.sql import literal
+from modelward.operators.cell_index import CellIndex, describe_cells, place
+from modelward.operators.joins import lookup_join
+from modelward.operators.ordering import with_position
+from modelward.sources.folders import is_finished
+from modelward.sources.sinks import write_report, write_table
+from modelward.sources.tables import InputError
+from modelward.sources.versioned_table import VersionedTable
+from modelward.workspace import checkpoint, scratch_scope
+
+_STATE = "finished boolean, slack double"
+_MEMBERS = """doc_id bigint, embedding array<float>, cell_id int, distance double,
+    file_id bigint, row_no bigint"""
 
 
 def save_index(index: CellIndex, folder: str) -> CellIndex:
-    """Write an index and return it as saved. A large cell is written by several tasks."""
+    """Write an index in place of any earlier one, and return it as saved.
+
+    A large cell is written by several tasks.
+    """
+    spark = index.cells.sparkSession
+
+    def write_state(finished: bool) -> None:
+        state = spark.sql(f"SELECT {finished} AS finished, {literal(index.slack)} AS slack")
+        write_report(state, f"{folder}/state")
+
+    write_state(finished=False)
     n_tasks = max(index.members.rdd.getNumPartitions(), 1)
     by_cell = index.members.repartitionByRange(n_tasks, "cell_id", "doc_id")
-    members = write_table(by_cell, f"{folder}/members", partition_by=["cell_id"])
-    return CellIndex(write_table(index.cells, f"{folder}/cells"), members)
+    write_table(by_cell, f"{folder}/members", partition_by=["cell_id"])
+    write_table(index.cells, f"{folder}/cells")
+    if (additions := _additions(spark, folder)).next_version:
+        additions.replace(spark.createDataFrame([], _MEMBERS))
+    write_state(finished=True)
+    return load_index(spark, folder)
 
 
 def load_index(spark: SparkSession, folder: str) -> CellIndex:
-    """Open the index that an earlier run saved in a folder."""
-    return CellIndex(spark.read.parquet(f"{folder}/cells"), spark.read.parquet(f"{folder}/members"))
+    """Open a saved index with all its additions, refusing one that is absent or half-written.
+
+    ``members`` also has the ``file_id`` and ``row_no`` of added vectors, NULL for the others.
+    """
+    path = f"{folder}/state"
+    state = is_finished(spark, path) and spark.read.json(path, _STATE).head()
+    if not state or not state.finished:
+        raise InputError(f"there is no completely saved index at {folder}")
+    cells = spark.read.parquet(f"{folder}/cells")
+    members = spark.read.schema(_MEMBERS).parquet(f"{folder}/members")
+    if (additions := _additions(spark, folder)).next_version:
+        members = members.unionByName(additions.read())
+        cells = describe_cells(cells, members)
+    return CellIndex(cells, members, state.slack)
+
+
+def extend_index(vectors: DataFrame, folder: str) -> CellIndex:
+    """Add rows of ``file_id, row_no, embedding`` to a saved index, in one step as readers see it.
+
+    They get the document ids after the highest so far. Files that the index already holds are
+    passed over, and an index without cells takes nothing.
+    """
+    spark = vectors.sparkSession
+    with scratch_scope():
+        index = load_index(spark, folder)
+        held = checkpoint(index.members.select("file_id").distinct())
+        new = checkpoint(lookup_join(vectors, held, ["file_id"], "left_anti"))
+        last_id = index.members.selectExpr("max(doc_id)").first()[0]
+        if last_id is not None and not new.isEmpty():
+            ids = with_position(new.select("file_id", "row_no"), [], ["file_id", "row_no"])
+            ids = ids.selectExpr("file_id", "row_no", f"position + 1 + {last_id}L AS doc_id")
+            ids = checkpoint(ids)
+            placed = place(lookup_join(new, ids, ["file_id", "row_no"]), index)
+            _additions(spark, folder).commit(lookup_join(placed, ids, ["doc_id"]))
+    return load_index(spark, folder)
+
+
+def _additions(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/additions")

@@ -4,13 +4,18 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from modelward.operators.cell_index import route, search_cells
+from modelward.functions.matrices import to_lists
+from modelward.operators.cell_index import build_index, route, search_cells
+from modelward.operators.graph_index import neighbour_graph
 from modelward.plans import indexing
-from modelward.plans.inputs import question_vectors
+from modelward.plans.deliveries import delivered_shards
+from modelward.plans.inputs import document_vectors, question_vectors
 from modelward.plans.retrieval_sql import RETRIEVAL_REPORT
 from modelward.sources.indexes import load_index
+from modelward.sources.tables import InputError
 from tests.support import brute_force as plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import Case, write_tables
@@ -78,6 +83,83 @@ def test_recall_holds_for_vectors_without_any_clusters(spark, tmp_path, dimensio
     assert_good_hits(hits, np.arange(40), np.arange(500), queries @ docs.T, 3)
 
 
+def test_hits_and_cost_do_not_depend_on_the_physical_plan(spark, cramped, data_root, tmp_path):
+    data_dir, index_dir = str(data_root / "sf0.01"), f"{tmp_path}/default"
+    hits = rows_of(indexing.approx_top_documents(spark, data_dir, index_dir))
+    again = indexing.approx_top_documents(cramped, data_dir, f"{tmp_path}/cramped", index_dir)
+    assert_same_rows(again, hits)
+    costs = [json_records(tmp_path / plan / "search_cost") for plan in ("default", "cramped")]
+    assert costs[0] == costs[1]
+
+
+def test_the_scored_share_falls_as_a_clustered_corpus_grows(spark):
+    shares = []
+    for n_docs in (600, 6000):
+        rng, ids = np.random.default_rng(0), np.arange(n_docs)
+        topics = rng.normal(size=(n_docs // 20, 48))
+        vectors = topics[rng.integers(len(topics), size=n_docs + 200)]
+        vectors = np.float32(vectors + 0.5 * rng.normal(size=vectors.shape))
+        docs, queries = (
+            spark.createDataFrame(pa.table({name: ids[: len(side)], "embedding": to_lists(side)}))
+            for name, side in (("doc_id", vectors[:n_docs]), ("q_id", vectors[n_docs:]))
+        )
+        index, scores = build_index(docs), np.float64(vectors) @ vectors[:n_docs].T
+        routes = route(queries, index, 3)
+        assert_good_hits(search_cells(routes, index, 3), ids[:200], ids, scores[n_docs:], 3)
+        np.fill_diagonal(scores, -np.inf)
+        assert_good_hits(neighbour_graph(index), ids, ids, scores[:n_docs], 5)
+        graph_routes = route(docs.toDF("q_id", "embedding"), index, 6)
+        shares.append([r.toPandas().n_candidates.mean() / n_docs for r in (routes, graph_routes)])
+    assert all(large < 0.6 * small for small, large in zip(*shares))
+
+
+def test_cells_that_do_not_settle_are_an_error(spark, data_root):
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        build_index(document_vectors(spark, str(data_root / "sf0.01")), unsettled_share=0, max_iter=1)
+
+
+def test_delivered_vectors_join_their_nearest_cells_once(spark, odd_dir, tmp_path):
+    case, folder = Case(spark, odd_dir), str(tmp_path)
+    rows = rows_of(indexing.extend_saved_index(spark, odd_dir, folder))
+    doc_ids, docs = plain.usable(case.rows("doc_vectors"))
+    cell_of = {row["item_id"]: row["cell_id"] for row in rows if row["kind"] == "doc"}
+    cells = np.array([cell_of[doc_id] for doc_id in doc_ids])
+    centres = {cell: docs[cells == cell].mean(axis=0) for cell in set(cells)}
+    delivered = {row[1:3]: np.array(row.embedding) for row in delivered_shards(*case).vectors.collect()}
+    added = {(row["item_id"], row["row_no"]): row for row in rows if row["kind"] == "delivered"}
+    assert added and added.keys() == {key for key, v in delivered.items() if np.isfinite(v).all()}
+    for key, row in added.items():
+        distances = {cell: np.linalg.norm(delivered[key] - c) for cell, c in centres.items()}
+        assert row["distance"] == pytest.approx(min(distances.values())) == distances[row["cell_id"]]
+
+    assert_same_rows(indexing.extend_saved_index(spark, odd_dir, folder, index_dir=folder), rows)
+    index = load_index(spark, folder)
+    assert index.members.select("doc_id").distinct().count() == len(rows)
+    assert sum(cell.n_docs for cell in index.cells.collect()) == len(rows)
+    assert indexing.index_cells(spark, odd_dir, folder).count() == len(doc_ids)
+
+
+def test_a_saved_index_is_graded_by_its_own_or_any_ground_truth(spark, data_root, tmp_path):
+    case, folder = Case(spark, str(data_root / "sf0.01")), f"{tmp_path}/index"
+    with pytest.raises(InputError, match="no completely saved index"):
+        indexing.grade_saved_index(*case, index_dir=folder)
+    rows = sorted(indexing.grade_saved_index(*case, folder).collect())
+    q_ids, queries = plain.usable(case.rows("query_vectors"))
+    doc_ids, docs = plain.usable(case.rows("doc_vectors"))
+    best = doc_ids[np.argsort(-(queries @ docs.T).round(12), kind="stable")[:, :5]]
+    assert [row[:2] for row in rows] == list(zip(q_ids, best.tolist()))
+    assert rows[0].top5_share == sum(row.n_in_top5 for row in rows) / (3 * len(rows)) >= 0.9
+
+    q_id, (first, second, third) = rows[0].q_id, rows[0].top_doc_ids
+    truth = tmp_path / "truth.csv"
+    truth.write_text(f"q_id,top5_doc_ids\n-7,1 2\n{q_id},{third} {second} {first} 0\n")
+    graded = indexing.grade_saved_index(*case, index_dir=folder, ground_truth=str(truth))
+    assert sorted(graded.collect()) == [
+        (-7, [1, 2], [], 0, False, 1.0, 0.5),
+        (q_id, [third, second, first, 0], [first, second, third], 3, True, 1.0, 0.5),
+    ]
+
+
 def test_a_corpus_of_three_copies_links_each_to_the_other_two(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"doc_vectors": [(n, [0.5] * 384) for n in (1, 2, 3)]})
     links = sorted(row[:3] for row in indexing.approx_neighbour_graph(spark, data_dir).collect())
@@ -98,7 +180,14 @@ def test_wider_settings_score_more_pairs_and_agree_more(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    "job", [indexing.index_cells, indexing.approx_top_documents, indexing.approx_neighbour_graph]
+    "job",
+    [
+        indexing.index_cells,
+        indexing.extend_saved_index,
+        indexing.approx_top_documents,
+        indexing.grade_saved_index,
+        indexing.approx_neighbour_graph,
+    ],
 )
 def test_an_empty_corpus_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -2,17 +2,21 @@
 
 import itertools
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from modelward import workspace
-from modelward.operators import sparse_blocks, svd
+from modelward.operators import sparse_blocks, svd, tiles
+from modelward.operators.components import connected_components
 from modelward.operators.joins import hot_keys, lookup_join, salt
 from modelward.operators.ordering import RANGE, in_ranges, running_totals
+from modelward.operators.search import top_k
 from modelward.operators.tfidf import fit_corpus
-from modelward.plans import evaluation, fairness, retrieval, training
+from modelward.plans import evaluation, fairness, indexing, retrieval, training
+from modelward.plans.inputs import document_vectors, question_vectors
 from tests.support.compare import assert_same_rows
 
 
@@ -62,6 +66,56 @@ def test_the_split_and_a_small_similarity_join_need_no_shuffle(spark, odd_dir, c
         assert not re.search("Exchange|Join|Cartesian", plan_of(job(spark, odd_dir), capsys))
 
 
+@pytest.mark.parametrize("larger", ["corpus", "queries"])
+def test_search_beyond_the_broadcast_limit_shuffles_no_vectors(
+    spark, cramped, odd_dir, monkeypatch, capsys, larger
+):
+    def search(session):
+        sides = [question_vectors(session, odd_dir), document_vectors(session, odd_dir)]
+        queries, docs = sides if larger == "corpus" else sides[::-1]
+        return top_k(queries.toDF("q_id", "embedding"), docs.toDF("doc_id", "embedding"))
+
+    def watched_checkpoint(wave):
+        plans.append(plan_of(wave, capsys))
+        return workspace.checkpoint(wave)
+
+    plans = []
+    monkeypatch.setattr(tiles, "checkpoint", watched_checkpoint)
+    assert_same_rows(search(cramped), search(spark), tolerance=0)
+    assert len(plans) > 1 and not any("Exchange" in plan for plan in plans)
+
+
+def test_the_auc_shuffles_its_scores_by_range_only_once(spark, odd_dir, capsys):
+    plan = plan_of(evaluation.logged_model_metrics(spark, odd_dir), capsys)
+    # Between the range shuffle and the aggregate that leaves one row per range there is no other.
+    steps = re.findall(r"\+- (\w+) \(\d+\)", plan)
+    summing = steps.index("MapInArrow")
+    assert steps[summing - 2 : summing + 3] == "HashAggregate Project MapInArrow Sort Exchange".split()
+    assert plan.count("rangepartitioning") == 1
+
+
+def test_components_of_a_long_path_and_a_hub(session):
+    path = np.random.default_rng(0).permutation(1500).tolist()
+    links = [*zip(path, path[1:]), *((9999, n) for n in range(2000, 3000)), (5000, 5000)]
+    found = connected_components(session.createDataFrame(links, "a long, b long"))
+    expected = [(n, 0) for n in range(1, 1500)] + [(n, 2000) for n in (*range(2001, 3000), 9999)]
+    assert sorted(found.collect()) == expected
+
+
+def test_only_spent_intermediate_tables_are_removed(spark, odd_dir):
+    def n_tables() -> int:
+        folder = Path(workspace.shared_folder(spark).removeprefix("file:"))
+        return len([*folder.glob("**/rdd-*"), *folder.glob("**/scratch-*")])
+
+    given, before = spark.read.parquet(f"{odd_dir}/sites.parquet"), n_tables()
+    with workspace.scratch_scope() as keep:
+        kept = keep(workspace.checkpoint(workspace.scratch_table(workspace.checkpoint(given))))
+        workspace.release(given)
+    assert (kept.count(), n_tables()) == (given.count(), before + 1)
+    indexing.index_cells(spark, odd_dir)
+    assert n_tables() == before + 3
+
+
 def test_scans_are_pruned_and_filtered(spark, odd_dir, capsys):
     plan = plan_of(evaluation.logged_model_metrics(spark, odd_dir), capsys)
     assert "ReadSchema: struct<score_id:bigint,model_name:string,y_true:int,y_score:double>" in plan
