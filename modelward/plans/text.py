@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from modelward.functions.vectors import all_zero
 from modelward.operators.joins import stack
 from modelward.operators.judgements import retrieval_report
+from modelward.operators.ordering import latest
+from modelward.operators.search import ranked_lists, top_k
 from modelward.operators.sparse_blocks import BlockedMatrix
 from modelward.operators.svd import decompose, svd_embed
 from modelward.operators.tfidf import Corpus, fit_corpus, sparse_top_k, tfidf
+from modelward.plans.deliveries import delivered_questions
 from modelward.plans.inputs import judgements
 from modelward.plans.retrieval import TOP_K, write_grades
-from modelward.sources.sinks import write_table
+from modelward.sources.csv_records import quarantined, valid
+from modelward.sources.sinks import load_table, write_table
 from modelward.sources.tables import read_table
-from modelward.workspace import concurrently, output_folder
+from modelward.workspace import checkpoint, concurrently, output_folder
 
 __all__ = [
     "tfidf_weights",
@@ -27,6 +31,7 @@ __all__ = [
     "svd_spectrum",
     "svd_text_embeddings",
     "text_retrieval_report",
+    "answer_delivered_questions",
 ]
 
 
@@ -37,11 +42,11 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_kind(corpus.weights, questions)
 
 
-def tfidf_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrieve three documents per question by TF-IDF alone, the yardstick for the embeddings."""
+def tfidf_retrieval(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Retrieve ``k`` documents per question by TF-IDF alone, the yardstick for the embeddings."""
     corpus = _corpus(_guides(spark, data_dir))
     questions = tfidf(_questions(spark, data_dir), "q_id", "question", corpus.vocabulary)
-    return sparse_top_k(questions, corpus.weights, TOP_K)
+    return sparse_top_k(questions, corpus.weights, k)
 
 
 def svd_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +87,44 @@ def text_retrieval_report(
     return write_grades(graded, folder)[0]
 
 
+def answer_delivered_questions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    embeddings_dir: str | None = None,
+    k: int = TOP_K,
+) -> DataFrame:
+    """Embed newly delivered questions by the saved terms, and fetch ``k`` guides for each.
+
+    ``embeddings_dir`` is the output of ``svd_text_embeddings``; without it the guides' embeddings
+    are learned and saved first. A question's last delivery counts. Writes the ``answers``, and
+    broken records to ``quarantine``.
+    """
+    folder = output_folder(spark, output_dir, "answer_delivered_questions")
+    if embeddings_dir is None:
+        guides, embeddings_dir = _guides(spark, data_dir), folder
+        learned = decompose(_corpus(guides))
+        terms = write_table(learned.terms, f"{folder}/terms")
+        write_table(_vectors(guides, "doc_id", learned.matrix, terms), f"{folder}/doc_embeddings")
+    terms, docs = (load_table(spark, f"{embeddings_dir}/{n}") for n in ("terms", "doc_embeddings"))
+
+    records = checkpoint(delivered_questions(spark, data_dir))
+    write_table(quarantined(records), f"{folder}/quarantine")
+    questions = checkpoint(latest(valid(records), ["q_id"], ["file_id", "line_no"]))
+    weights = checkpoint(tfidf(questions, "q_id", "question", terms))
+    vectors = checkpoint(_vectors(questions, "q_id", BlockedMatrix.of(weights), terms))
+    lists = ranked_lists(top_k(vectors.where(~all_zero("embedding")), docs, k), vectors)
+    known = weights.groupBy("item_id").count().toDF("q_id", "n_known")
+    answers = questions.join(vectors, "q_id").join(lists, "q_id").join(known, "q_id", "left")
+    columns = "int(coalesce(n_known, 0)) AS n_known_terms", "embedding", "doc_ids AS top_doc_ids"
+    return write_table(answers.selectExpr("q_id", "file_id", *columns), f"{folder}/answers")
+
+
+def _vectors(texts: DataFrame, id_col: str, matrix: BlockedMatrix, terms: DataFrame) -> DataFrame:
+    vectors = svd_embed(texts.selectExpr(f"{id_col} AS item_id"), matrix, terms)
+    return vectors.toDF(id_col, "embedding")
+
+
 def _embed(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
     guides, questions = _guides(spark, data_dir), _questions(spark, data_dir)
     corpus = _corpus(guides)
@@ -89,8 +132,7 @@ def _embed(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
     terms = write_table(learned.terms, f"{folder}/terms")
 
     def write_vectors(texts: DataFrame, id_col: str, matrix: BlockedMatrix, name: str) -> DataFrame:
-        vectors = svd_embed(texts.selectExpr(f"{id_col} AS item_id"), matrix, terms)
-        return write_table(vectors.toDF(id_col, "embedding"), f"{folder}/{name}")
+        return write_table(_vectors(texts, id_col, matrix, terms), f"{folder}/{name}")
 
     def embed_questions() -> DataFrame:
         asked = BlockedMatrix.of(tfidf(questions, "q_id", "question", corpus.vocabulary))

@@ -1,15 +1,18 @@
 """The distributed SVD against a dense decomposition of the same matrix."""
 
+from operator import itemgetter
+
 import numpy as np
 import pytest
 
-from modelward.operators import svd
 from modelward.operators.sparse_blocks import BlockedMatrix
 from modelward.operators.svd import decompose, svd_embed
 from modelward.operators.tfidf import fit_corpus, tfidf
 from modelward.plans import text
+from modelward.plans.deliveries import delivered_questions
 from modelward.plans.inputs_sql import JUDGEMENTS
-from modelward.workspace import BLOCK_SETTING
+from modelward.sources.csv_records import valid
+from modelward.workspace import BLOCK_SETTING, BROADCAST_SETTING
 from tests.support import brute_force as plain
 from tests.support.compare import rows_of
 from tests.support.datasets import Case, odd_tables, write_tables
@@ -98,36 +101,56 @@ def test_a_truncated_decomposition_is_close_and_repeatable(spark, data_root):
     np.testing.assert_array_equal(*runs)
 
 
-@pytest.mark.parametrize("guess_entries", [4000, 100])
-def test_a_first_guess_from_some_documents_leads_to_the_values_of_all(
-    spark, data_root, monkeypatch, guess_entries
-):
-    contents = list(texts(Case(spark, str(data_root / "sf0.01")))[0].values())
-    values, _, _ = plain.exact_embeddings(contents, [], rank=25)
-    session = spark.newSession()
-    session.conf.set(BLOCK_SETTING, 256 << 10)
-    monkeypatch.setattr(svd, "_GUESS_ENTRIES", guess_entries)
-    docs = session.createDataFrame(list(enumerate(contents)), "item_id long, text string")
-    found = decompose(fit_corpus(docs, "item_id", "text"), n_components=25)
-    np.testing.assert_allclose(found.singular_values, values, rtol=0.05)
-
-
-def test_a_large_corpus_needs_two_passes_after_its_first_guess(spark, monkeypatch, caplog):
+@pytest.mark.parametrize("first_id", [0, 2400])
+def test_a_topic_with_its_own_vocabulary_is_found_among_many_blocks(spark, first_id):
     rng = np.random.default_rng(0)
     contents = [
         " ".join([*(f"t{n % 12}w{w}" for w in rng.zipf(2, 5) % 20), f"rare{rng.integers(500)}"])
         for n in rng.zipf(1.3, 2400)
     ]
+    contents[first_id:first_id] = [f"own{n % 3} topic apart" for n in range(150)]
     session = spark.newSession()
     session.conf.set(BLOCK_SETTING, 256 << 10)
-    monkeypatch.setattr(svd, "_GUESS_ENTRIES", 2500)
+    session.conf.set(BROADCAST_SETTING, 8 << 10)
     docs = session.createDataFrame(list(enumerate(contents)), "item_id long, text string")
-    with caplog.at_level("INFO", svd.__name__):
-        found = decompose(fit_corpus(docs, "item_id", "text"), n_components=8)
+    found = decompose(fit_corpus(docs, "item_id", "text"), n_components=8)
     values, _, _ = plain.exact_embeddings(contents, [], rank=8)
+    assert found.matrix.n_blocks > 4
     np.testing.assert_allclose(found.singular_values, values, rtol=0.005)
-    whole_passes = [m for m in caplog.messages if f"over {found.matrix.n_blocks} blocks" in m]
-    assert len(whole_passes) == 2 < len(caplog.messages)
+
+
+def test_a_guide_outside_the_leading_components_stays_zero(spark, data_root, tmp_path):
+    guides = [tuple(row.values()) for row in Case(spark, str(data_root / "sf0.1")).rows("guide_docs")]
+    tables = {
+        "guide_docs": [*guides, (-1, None, "qqxa qqxb qqxc")],
+        "qa_pairs": [(1, "qqxb", None, "1"), (2, next(g[2] for g in guides if g[2]), None, "1")],
+    }
+    report = text.text_retrieval_report(spark, write_tables(tmp_path, tables), str(tmp_path))
+    assert {row.q_id: len(row.top_doc_ids) for row in report.collect()} == {1: 0, 2: 3}
+    isolated = spark.read.parquet(f"{tmp_path}/doc_embeddings").where("doc_id = -1")
+    assert not any(isolated.first().embedding)
+
+
+def test_delivered_questions_are_answered_from_what_was_saved(spark, data_root, tmp_path):
+    case = Case(spark, str(data_root / "sf0.01"))
+    answers = sorted(case.run(text.answer_delivered_questions, tmp_path / "first").collect())
+    records = sorted(valid(delivered_questions(*case)).collect(), key=itemgetter("file_id", "line_no"))
+    latest = dict(sorted({row.q_id: row for row in records}.items()))
+    assert [row[:2] for row in answers] == [(q_id, row.file_id) for q_id, row in latest.items()]
+
+    guides = texts(case)[0]
+    asked = [row.question for row in latest.values()]
+    _, docs, queries = plain.exact_embeddings(list(guides.values()), asked)
+    found = np.array([row.embedding for row in answers])
+    np.testing.assert_allclose(found @ found.T, queries @ queries.T, atol=1e-3)
+    for row, query in zip(answers, queries):
+        scores = dict(zip(guides, docs @ query))
+        best = sorted(scores.values())[:-4:-1] if row.n_known_terms else []
+        np.testing.assert_allclose([scores[doc_id] for doc_id in row.top_doc_ids], best, atol=1e-3)
+
+    (tmp_path / "dataset_files.parquet").symlink_to(f"{case.data_dir}/dataset_files.parquet")
+    alone = text.answer_delivered_questions(spark, str(tmp_path), embeddings_dir=f"{tmp_path}/first")
+    assert sorted(alone.collect()) == answers
 
 
 def test_a_few_copied_documents_stand_out_among_many_unrelated_ones(spark):
