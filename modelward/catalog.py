@@ -17,6 +17,7 @@ JOB_MODULES = (
     "plans.indexing",
     "plans.text",
     "plans.deliveries",
+    "plans.releases",
     "streaming.patients",
     "streaming.scores",
     "streaming.retrieval",
