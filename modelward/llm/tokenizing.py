@@ -7,12 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from modelward.llm.tokens import bounds_of, split
+from modelward.llm.tokens import Tokens, bounds_of, matches, split
 
-_MAX_KNOWN_WORDS = 1 << 20
-_WORDS_PER_CALL = 2000
-_SPACING_PROBE = " It's  a probe,\tof 12 words:\r\nÉté \x0b(more)\x0c or-less. "
+_MAX_KNOWN_PARTS = 1 << 20
+_PARTS_PER_CALL = 2000
+
+# Latin-1 letters, which Unicode composition leaves alone, and the marks that often follow a word.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_MARKS = "[.,;:!?]"
+_PROBE = " It's  a Probe,\tof 12 words:\r\nÉté \x0b(more)\x0c or-less. Größer?! ÑANDÚ... e\u0301 "
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -26,8 +31,9 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation.
 
-    If the tokenizer discards white space, a text's ids are those of its words end to end. Each
-    distinct word is then encoded once and remembered, which is many times faster.
+    Many tokenizers discard case and white space, and part words from the marks after them. A text's
+    ids are then those of its parts end to end, so each distinct part is encoded once and remembered,
+    which is many times faster. A probe shows whether that holds; if not, texts are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,43 +42,59 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = [id for word in _SPACING_PROBE.split() for id in self._ids(word)]
-        self._ignores_spacing = by_word == self._ids(_SPACING_PROBE)
+        # Lower-case letters need neither normalising nor splitting, which take most of the time.
+        self._for_letters = Tokenizer(self._tokenizer.model)
+        self._for_letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([_PROBE, *added, *(f"a{token}b." for token in added)])
+        self._works_by_parts = self._by_parts(probes).equals(self._whole(probes))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts end to end, and the bounds of each text's."""
-        if not self._ignores_spacing:
-            ids = pa.array(map(self._ids, texts.to_pylist()), pa.large_list(pa.uint32()))
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        words = split(texts)
-        ids = self._ids_of_words(words.vocabulary).take(words.codes)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds]
+        ids = self._by_parts(texts) if self._works_by_parts else self._whole(texts)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.tolist())
+        return pa.array(ids, pa.large_list(pa.uint32()))
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _by_parts(self, texts: pa.Array) -> pa.Array:
+        words = split(texts)
+        parted = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), f"{_MARKS}+", r" \0")
+        is_plain = matches(words.vocabulary, f"^{_LETTERS}{_MARKS}*$")
+        parts = split(pc.if_else(is_plain, parted, words.vocabulary))
+        return _end_to_end(_end_to_end(self._ids_of_parts(parts.vocabulary), parts), words)
 
     def _forget(self) -> None:
-        self._known_words = pa.array([], pa.large_string())
+        self._known_parts = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
-    def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        if len(self._known_words) > _MAX_KNOWN_WORDS:
+    def _ids_of_parts(self, parts: pa.Array) -> pa.Array:
+        if len(self._known_parts) > _MAX_KNOWN_PARTS:
             self._forget()
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        starts = range(0, len(new), _WORDS_PER_CALL)
-        encoded = (self._encode_words(new.slice(start, _WORDS_PER_CALL)) for start in starts)
-        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
-        self._known_words = pa.concat_arrays([self._known_words, new])
+        places = pc.index_in(parts, self._known_parts).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        of_letters = matches(parts.take(unknown), f"^{_LETTERS}$")
+        for tokenizer, own in ((self._for_letters, of_letters), (self._tokenizer, ~of_letters)):
+            new = parts.take(unknown[own])
+            places[unknown[own]] = len(self._known_parts) + np.arange(len(new))
+            calls = (new.slice(at, _PARTS_PER_CALL) for at in range(0, len(new), _PARTS_PER_CALL))
+            encoded = (_encode_each(tokenizer, some) for some in calls)
+            self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+            self._known_parts = pa.concat_arrays([self._known_parts, new])
         return self._known_ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(
-            words.to_numpy(zero_copy_only=False).tolist(),
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(bounds_of(sizes), np.array(encoding.ids, np.uint32))
+
+def _encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
+    strings = parts.to_numpy(zero_copy_only=False).tolist()
+    encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+    sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
+    return pa.LargeListArray.from_arrays(bounds_of(sizes), np.array(encoding.ids, np.uint32))
+
+
+def _end_to_end(ids: pa.Array, tokens: Tokens) -> pa.Array:
+    """The ids of each of some texts, from the ids of their vocabulary."""
+    in_order = ids.take(tokens.codes)
+    return pa.LargeListArray.from_arrays(in_order.offsets.take(tokens.bounds), in_order.flatten())
