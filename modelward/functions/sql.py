@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -13,6 +13,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def fresh_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``df`` has."""
+    taken = {existing.lower() for existing in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def literal(value: str | float | int) -> str:
     """A Python scalar as a SQL literal; floats stay doubles instead of becoming decimals."""
     if isinstance(value, str):

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelward.functions.sql import literals, named, quoted
+from modelward.functions.sql import fresh_name, literals, named, quoted
 from modelward.workspace import broadcast_bytes, shuffle_partitions
 
 MAX_LANES = 2048
@@ -123,8 +123,9 @@ def salted_join(
     cheaper to read than the facts.
     """
     hot = hot_keys(facts if key_source is None else key_source, on)
-    facts, lookup = salt(facts, lookup, on, hot, lane_count(facts.sparkSession), "_lane")
-    return facts.join(lookup.hint("merge"), [*on, "_lane"], how).drop("_lane")
+    lane = fresh_name(lookup, fresh_name(facts, "_lane"))
+    facts, lookup = salt(facts, lookup, on, hot, lane_count(facts.sparkSession), lane)
+    return facts.join(lookup.hint("merge"), [*on, lane], how).drop(lane)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.modelward.broadcastBytes"
 BLOCK_SETTING = "spark.modelward.blockBytes"
 
+_LARGE_SPLIT_BYTES = 128 << 20
+
 # The folder behind each intermediate table that this process has written.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 # The intermediate tables and broadcasts of the innermost ``scratch_scope``.
@@ -140,6 +142,10 @@ def spread(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming:
         return scan.repartition(cores)
+    # Counting partitions runs any shuffles in the plan, so it is not tried on large inputs.
+    estimate = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate > cores * _LARGE_SPLIT_BYTES:
+        return scan
     partitions = scan.rdd.getNumPartitions()
     # Spark cuts small files into one split per core, but splits without a row group stay empty.
     has_idle_cores = partitions < cores or (partitions == cores and scan.inputFiles())
