@@ -27,7 +27,7 @@ from modelward.llm.toxicity_features import (
     terms_of,
     toxicity_features,
 )
-from modelward.workspace import release, scratch_table, spread
+from modelward.workspace import scratch_scope, scratch_table, spread
 
 N_FOLDS = 5
 MAX_TRAINING_ROWS = 200_000
@@ -67,16 +67,17 @@ def fit_toxicity(
 
     Terms are counted over all labelled rows, and the ``max_lexicon_terms`` with the most evidence
     stay. The trees see at most ``max_training_rows`` rows, chosen by a hash of the text, so row
-    order makes no difference. Repeated rows count repeatedly. Without toxic rows, or without any,
-    the model scores everything close to 0.
+    order makes no difference. Copies of a text count once, as toxic if at least half of them are.
+    Without toxic rows, or without any, the model scores everything close to 0.
     """
     rows = labelled.where(column(label).isin(0, 1))
     rows = rows.select(*named(text=text_of(text), label=column(label).cast("int")))
-    rows = rows.select("*", *named(draw="xxhash64(text)", fold=f"pmod(hash(text), {N_FOLDS})"))
-    rows = scratch_table(spread(rows))
-    *fold_lexicons, lexicon = _learn_lexicons(rows, max_lexicon_terms)
-    features, labels, folds = _training_sample(rows, fold_lexicons, max_training_rows)
-    release(rows)
+    by_text = rows.groupBy(F.xxhash64("text").alias("draw"))
+    rows = by_text.agg(*named(text="first(text)", label="int(avg(label) >= 0.5)"))
+    with scratch_scope():
+        rows = spread(scratch_table(rows.selectExpr("*", f"int(pmod(draw, {N_FOLDS})) AS fold")))
+        *fold_lexicons, lexicon = _learn_lexicons(rows, max_lexicon_terms)
+        features, labels, folds = _training_sample(rows, fold_lexicons, max_training_rows)
 
     unseen_log_odds = np.zeros(len(labels))
     for fold, own in runs(folds):
@@ -162,12 +163,9 @@ def _training_sample(
                 features = to_lists(toxicity_features(part["text"], lexicons[fold]))
                 yield part.drop_columns("text").append_column("features", features)
 
-    measured = rows.mapInArrow(measure, "label int, draw bigint, fold int, features array<double>")
     # The cut on the draw spares the measuring of rows that are almost sure to miss the limit.
-    share = min(2 * max_rows / max(rows.count(), 1), 1)
-    if share < 1:
-        likely = rows.where(F.col("draw") < int((share - 0.5) * 2**64))
-        measured = likely.mapInArrow(measure, measured.schema)
+    likely = rows.where(F.col("draw") / 2.0**64 + 0.5 < 2 * max_rows / max(rows.count(), 1))
+    measured = likely.mapInArrow(measure, "draw bigint, label int, fold int, features array<double>")
     sample = measured.orderBy("draw", "label").limit(max_rows).toArrow()
     if len(sample) == 0:
         return np.zeros((0, len(FEATURES))), np.zeros(0), np.zeros(0, np.int32)
