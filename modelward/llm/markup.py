@@ -134,9 +134,11 @@ def _open(parent: _Element, name: str, attributes: str) -> _Element:
         is_furniture = not parent.in_wrapper
     else:
         is_furniture = name in FURNITURE
-    is_furniture = is_furniture or is_hidden or name != "main" and words & FURNITURE_WORDS
     zone = parent.zone
-    if zone == "open" and is_furniture:
+    if name == "main":
+        # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
+        zone = "open"
+    elif zone == "open" and (is_furniture or is_hidden or words & FURNITURE_WORDS):
         zone = "inset" if parent.in_wrapper else "furniture"
 
     is_open = zone == "open"

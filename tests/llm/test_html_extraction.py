@@ -39,6 +39,7 @@ LAYOUTS = {
     "advert inside": f"<article>{WITH_ADVERT}<section id=comments><p>{OTHER}</section></article>",
     "own header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article>",
     "hidden": f'<article>{BODY}<!-- <p>{OTHER} --><p hidden>{OTHER}</p><img alt="a > b"></article>',
+    "all in a form": f"<form><ul>{LINKS}</ul><main>{BODY}</main><p>{OTHER}</p></form>",
     "cut short": f'<body class="has-sidebar">{BODY}<script>{OTHER}',
 }
 
