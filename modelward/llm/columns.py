@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.sql import quoted
+from modelward.functions.sql import fresh_name, quoted
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,14 +24,6 @@ def word_count(name: str) -> Column:
     return F.regexp_count(text_of(name), F.lit(WORD)).cast("bigint")
 
 
-def fresh_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that no column of ``df`` has."""
-    taken = {existing.lower() for existing in df.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing any columns of the same names."""
     holder = fresh_name(df, "_record")

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from modelward.functions.matrices import blocks_of
-from modelward.functions.sql import named
-from modelward.llm.columns import column, fresh_name, text_of
+from modelward.functions.sql import fresh_name, named
+from modelward.llm.columns import column, text_of
 from modelward.llm.template_tree import TemplateTree, cells_of, masked_tokens
 from modelward.llm.tokens import CHUNK_BYTES, positions
 from modelward.operators.joins import lookup_join

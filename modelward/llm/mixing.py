@@ -3,8 +3,8 @@
 A hash puts each source's documents in random order, and equal ranges of it are the source's
 blocks. Cycling through that order until the target is met gives an exact quota of blocks. A splitting
 tree deals the quotas over the output shards, each shard draws its share from a permutation of the
-source's blocks, and shuffles what it got. A document's shards follow from its own hash and two
-small tables, so the texts are shuffled once, and a large source weighs on no single task.
+source's blocks, and shuffles what it got. A document's shards follow from its own hash and the
+tables of sources and blocks, so texts are never ranked, and a large source weighs on no one task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,12 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelward.functions.sql import literal, named
-from modelward.llm.columns import column, fresh_name
+from modelward.functions.sql import fresh_name, literal, named
+from modelward.llm.columns import column
 from modelward.llm.splitting_tree import deal_quotas
 from modelward.operators.joins import lookup_join
 from modelward.operators.ordering import running_totals, sum_before
-from modelward.workspace import checkpoint, release, spread
+from modelward.workspace import checkpoint, release, shuffle_partitions, spread
 
 MAX_SOURCES = 100_000
 BLOCK_SIZE = 1 << 14
@@ -88,8 +88,8 @@ def plan_mix(
 def draw_mix(docs: DataFrame, plan: MixPlan, key: Column, source: str = "source") -> DataFrame:
     """The mix itself: each row as often as it is taken, with its ``shard``.
 
-    Every shard is one partition, in shuffled order. ``key`` is the one that the plan was made
-    with. A column named ``shard`` is replaced, and an empty table gives no rows.
+    A shard's rows lie together in one partition, in shuffled order. ``key`` is the one that the
+    plan was made with. A column named ``shard`` is replaced, and an empty table gives no rows.
     """
     return _draw_rows(docs.drop("shard"), plan, key, source, "shard")
 
@@ -111,8 +111,10 @@ def _draw_rows(docs: DataFrame, plan: MixPlan, key: Column, source: str, shard:
         "row", "xxhash64(draw, epoch) AS place", f"struct(source_number, {block}) AS block_key"
     )
     placed = lookup_join(rows, plan.blocks, ["block_key"])
-    shuffled = placed.repartitionById(plan.n_shards, F.col("shard").cast("int"))
-    return shuffled.sortWithinPartitions("place").select("row.*", F.col("shard").alias(shard))
+    n_tasks = min(plan.n_shards, shuffle_partitions(docs.sparkSession))
+    by_shard = placed.repartitionById(n_tasks, F.col("shard").cast("int"))
+    shuffled = by_shard.sortWithinPartitions("shard", "place")
+    return shuffled.select("row.*", F.col("shard").alias(shard))
 
 
 def _source_key(source: str) -> Column:
@@ -152,10 +154,10 @@ def _fill_targets(sources: DataFrame, total_share: float, max_repeats: int) -> D
     cap = F.col("source_size") * max_repeats
     ordered = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source_number")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    onward = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    open_weight = F.sum("weight").over(whole) - sum_before("weight", ordered)
     left = total_share * F.sum("source_size").over(whole)
     left -= max_repeats * sum_before("source_size", ordered)
-    sources = sources.withColumn("level", F.try_divide(left, F.sum("weight").over(onward)))
+    sources = sources.withColumn("level", F.try_divide(left, open_weight))
     level = F.coalesce(F.max("level").over(whole), F.lit(0.0))
     return sources.withColumn("target", F.least(level * F.col("weight"), cap)).drop("level")
 

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelward.functions.matrices import from_lists
-from modelward.functions.sql import named
-from modelward.llm.columns import column, fresh_name, text_of, with_fields
+from modelward.functions.sql import fresh_name, named
+from modelward.llm.columns import column, text_of, with_fields
 from modelward.llm.odd_sketch import SKETCH_FIELDS, Sketcher
 from modelward.llm.tokens import CHUNK_BYTES, per_text, segment_sums, spans
 from modelward.operators.components import connected_components, smallest_reachable

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from modelward.llm.columns import fresh_name, text_of, with_fields
+from modelward.functions.sql import fresh_name
+from modelward.llm.columns import text_of, with_fields
 from modelward.llm.corpus_sums import hashed_counts
 from modelward.llm.tokens import WORDS_AND_MARKS, chain, per_text, split, window_hashes
 from modelward.workspace import concurrently, spread

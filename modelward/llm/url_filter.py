@@ -11,6 +11,7 @@ from modelward.functions.sql import named
 from modelward.llm.columns import column, text_of
 from modelward.llm.link_graph import propagate
 from modelward.operators.joins import lookup_join
+from modelward.workspace import scratch_scope, scratch_table
 
 # Words in a host name that mark gambling, pill, adult and advertising sites.
 SUSPECT_WORDS = (
@@ -70,15 +71,16 @@ def host_scores(
     A host is a blocked seed if the rules block its root or its name holds a suspect word. Else it
     is a trusted seed if a rule allows any part of it. Hosts that are only linked to count as well.
     """
-    links = host_links(pages, url, html)
-    hosts = pages.select(host_of(url).alias("host")).union(links.select("target")).distinct()
     host, words = F.col("host"), F.lit(list(suspect_words)).cast("array<string>")
     is_blocked = _longest_rule(rules, host, F.lit("/"))["verdict"].eqNullSafe("block")
     is_blocked |= F.arrays_overlap(F.split(host, "[^a-z]+"), words)
     allowing = (rule.covers(host) for rule in rules if rule.verdict == "allow")
     is_trusted = ~is_blocked & F.array_contains(F.array(F.lit(False), *allowing), True)
     seeds = named(trust=is_trusted.cast("double"), distrust=is_blocked.cast("double"))
-    return propagate(links, hosts.select("host", *seeds))
+    with scratch_scope() as keep:
+        links = scratch_table(host_links(pages, url, html))
+        hosts = pages.select(host_of(url).alias("host")).union(links.select("target")).distinct()
+        return keep(propagate(links, hosts.select("host", *seeds)))
 
 
 def judge_urls(
