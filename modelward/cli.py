@@ -5,19 +5,23 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.catalog import all_jobs
 from modelward.sources.sinks import write_table
 from modelward.sources.tables import InputError
+from modelward.workspace import scratch_scope
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command and return its exit status."""
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> int:
+    """Run the command over some jobs, by default those of the catalogue; return its exit status."""
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="modelward", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="say what each job does")
@@ -51,16 +55,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings.setdefault("output_dir", options.output)
     spark = SparkSession.builder.appName(options.job).getOrCreate()
     try:
-        result = job(spark, options.data_dir, **settings)
+        with scratch_scope():
+            _deliver(job(spark, options.data_dir, **settings), options)
     except InputError as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result = write_table(result, f"{options.output}/{options.job}_result")
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     for (line,) in result.select(as_json).take(options.rows):
         print(line)
-    return 0
 
 
 def _setting(argument: str) -> tuple[str, object]:

@@ -1,5 +1,7 @@
 """Scalar formulas of classification quality and drift."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def summands(value: str) -> list[str]:
         f"if(abs({value}) < 1e16, rint(({value}) * {2.0**bits!r}D) / {2.0**bits!r}D, {value})"
         for bits in (0, 26, 52)
     ]
-    return [f"(({fine}) - {coarse})" for coarse, fine in zip(["0", *roundings], [*roundings, value])]
+    return [f"(({fine}) - {coarse})" for coarse, fine in pairwise(["0", *roundings, value])]
 
 
 def repeatable_sum(value: str) -> str:

@@ -58,7 +58,7 @@ class Postings:
 
         # A document is found through its rarest shared term, which must make up for what the
         # commoner ones lack at best. Documents have unit length, which gives the second bound.
-        at_best = sum_of_commoner(weights * self._peaks[terms]), np.sqrt(sum_of_commoner(weights**2))
+        at_best = sum_of_commoner(weights * self._peaks[terms]), sum_of_commoner(weights**2) ** 0.5
         needed = ((floors[rows] - np.minimum(*at_best)) / weights).clip(0, 1.5)
         depths = np.empty_like(order)
         depths[order] = np.searchsorted(self._ranks, 2.0 * terms - needed, "right")

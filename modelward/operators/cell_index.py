@@ -137,8 +137,10 @@ def _needed_slack(sample: DataFrame, index: CellIndex, k: int) -> float:
     return float(f"{gap * 1.001:.4g}")
 
 
-def _promising_cells(queries: DataFrame, index: CellIndex, slack: float, min_docs: int) -> DataFrame:
-    """Each query's cells whose ``gap`` to its best is within the slack, or that make up ``min_docs``.
+def _promising_cells(
+    queries: DataFrame, index: CellIndex, slack: float, min_docs: int
+) -> DataFrame:
+    """Each query's cells whose ``gap`` to its best is within the slack, or that fill ``min_docs``.
 
     A task may see only some of the cells, so what the tasks offer is compared once more.
     """

@@ -36,8 +36,9 @@ def sorted_repeatably(df: DataFrame, order: Sequence[str]) -> DataFrame:
     if n_cuts == 0:
         return df.repartition(1).sortWithinPartitions(*order)
     key = F.struct(*order)
-    sample = df.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(_KEYS_PER_CUT * (n_cuts + 1))
-    evenly = f"filter(sort_array(collect_list(key)), (_, at) -> at > 0 AND at % {_KEYS_PER_CUT} = 0)"
+    by_hash = df.select(key.alias("key")).orderBy(F.xxhash64("key"))
+    sample = by_hash.limit(_KEYS_PER_CUT * (n_cuts + 1))
+    evenly = f"filter(sort_array(collect_list(key)), (_, i) -> i > 0 AND i % {_KEYS_PER_CUT} = 0)"
     cuts = sample.selectExpr(f"to_json({evenly})").first()[0]
     cuts = F.from_json(F.lit(cuts), ArrayType(sample.schema["key"].dataType))
     strides = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])

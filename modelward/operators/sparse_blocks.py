@@ -142,7 +142,8 @@ class BlockedMatrix(NamedTuple):
             return term_rows.toArrow(), None
         uses = self.usage.where("n_uses > 1").select("key", "n_uses").distinct()
         chosen = F.broadcast(checkpoint(uses.orderBy(F.desc("n_uses"), "key").limit(room)))
-        return term_rows.join(chosen, "key", "semi").toArrow(), term_rows.join(chosen, "key", "anti")
+        common, others = (term_rows.join(chosen, "key", how) for how in ("semi", "anti"))
+        return common.toArrow(), others
 
     def sum_by_term(self, results: DataFrame, n_parts: int) -> DataFrame:
         """Add up the blocks' rows of each term, always in the same order so that reruns agree."""

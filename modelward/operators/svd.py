@@ -157,12 +157,14 @@ def _random_start(block: Block, _: np.ndarray, width: int, seed: int) -> Iterato
     return _new_state(block, generator.standard_normal((len(block.item_ids), width), np.float32))
 
 
-def _power_step(block: Block, per_term: np.ndarray, rotation: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _power_step(
+    block: Block, per_term: np.ndarray, rotation: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     return _new_state(block, np.float32(block.times(per_term) @ rotation))
 
 
 def _new_state(block: Block, per_text: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The block, its text rows, its part of the shared term rows, and the Gram matrix of the rest."""
+    """The block, its text rows, its part of the shared term rows, and the others' Gram matrix."""
     yield packed_rows(block)
     yield from block_rows(TEXT, np.arange(len(per_text)), per_text)
     per_term = block.transposed_times(per_text)
@@ -205,7 +207,8 @@ def _projection(matrix: BlockedMatrix, basis: _Basis, n_components: int) -> Data
 
     def rotated(keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
         rows = np.float32(rows @ leading)
-        return pa.record_batch({"key": keys, "projection": to_lists(rows), "leverage": norms(rows) ** 2})
+        columns = {"key": keys, "projection": to_lists(rows), "leverage": norms(rows) ** 2}
+        return pa.record_batch(columns)
 
     def of_private(block: Block, per_term: np.ndarray) -> Iterator[pa.RecordBatch]:
         for rows in pieces(np.flatnonzero(block.is_private), 4096):

@@ -127,7 +127,8 @@ def _best_matches(
             best = merged(found, ids)
     q_ids, scores = queries["q_id"].take(best[0]).cast(pa.int64()), best[2]
     yield pa.record_batch(
-        {"q_id": q_ids, "doc_id": best[1], "score": scores, "rounded": scores.round(RANKING_DECIMALS)}
+        [q_ids, best[1], scores, scores.round(RANKING_DECIMALS)],
+        names=["q_id", "doc_id", "score", "rounded"],
     )
 
 

@@ -127,11 +127,12 @@ def grade_saved_index(
         ground_truth_neighbours(spark, data_dir, folder)
     truth = read_id_lists(spark, ground_truth or f"{folder}/ground_truth")
     graded = grade_by_ground_truth(hits, truth, "listed_ids", k)
-    graded = write_report(graded.withColumnRenamed("n_listed", "n_in_top5"), f"{folder}/graded_lists")
+    graded = graded.withColumnRenamed("n_listed", "n_in_top5")
+    graded = write_report(graded, f"{folder}/graded_lists")
     shares = "try_divide(sum(n_in_top5), sum(size(top_doc_ids)))", "avg(int(is_exact))"
     overall = graded.selectExpr(*shares).toDF("top5_share", "exact_match")
     overall = write_report(overall, f"{folder}/grades").head().asDict()
-    return graded.withColumns({name: F.lit(share).cast("double") for name, share in overall.items()})
+    return graded.withColumns({name: F.lit(overall[name]).cast("double") for name in overall})
 
 
 def _new_index(spark: SparkSession, data_dir: str, folder: str) -> str:

@@ -54,7 +54,8 @@ def publish_dataset_release(
             f"{release} does not match its manifest: {first.file_path} is {first.status}; "
             f"{folder}/problems lists all such files"
         )
-    return stack(*concurrently(spark, *(partial(_held, release, *job) for job in zip(names, written))))
+    readers = (partial(_held, release, *job) for job in zip(names, written))
+    return stack(*concurrently(spark, *readers))
 
 
 def _publish(release: str, name: str, table: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def score_with_saved_models(
     folder = output_folder(spark, output_dir, "score_with_saved_models")
     patients = read_table(spark, data_dir, "patients_shifted", ["patient_id", *FEATURES])
     scored = score(patients, read_table(spark, data_dir, "saved_models"), FEATURES, ["model_name"])
-    scores = apply_threshold(scored.select("model_name", "patient_id", "y_score"), threshold=threshold)
+    scored = apply_threshold(scored, threshold=threshold)
+    scores = scored.select("model_name", "patient_id", "y_score", "y_pred")
     return write_table(scores, f"{folder}/scores", partition_by=["model_name"])
 
 

@@ -27,13 +27,15 @@ def write_embeddings(
     """
     spark = vectors.sparkSession
     numbered = with_position(vectors.select(id_col), [], [id_col])
-    ids = write_csv(numbered.selectExpr("position + 1 AS row_no", quoted(id_col)), ids_path, ["row_no"])
+    numbered = numbered.selectExpr("position + 1 AS row_no", quoted(id_col))
+    ids = write_csv(numbered, ids_path, order_by=["row_no"])
     shard_rows = max(block_bytes(spark) // (4 * width), 1)
     n_shards = max(-(-ids.count() // shard_rows), 1)
     rows = lookup_join(vectors, ids, [id_col]).selectExpr(
         f"int((row_no - 1) div {shard_rows}) AS shard", "row_no", "embedding"
     )
-    shards = rows.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(_encode, "npy binary")
+    by_shard = rows.repartitionById(n_shards, "shard").groupBy("shard")
+    shards = by_shard.applyInArrow(_encode, "npy binary")
     replace_folder(shards.selectExpr("string(npy)"), path, "text", compression="none")
     for number, part in enumerate(part_files(spark, path)):
         move_file(spark, part.location, f"{path}/part-{number:08d}.npy")

@@ -89,7 +89,7 @@ class Feed:
     def catch_up(self, compact: bool = True) -> DataFrame:
         """Process everything that has arrived, stop, and return the table's rows.
 
-        A merged table is left as one snapshot, and an append-only one once it has ``snapshot_every``
+        A merged table is left as one snapshot; so is an append-only one with ``snapshot_every``
         folders of changes. Frequent runs on a large table can spare that with ``compact=False``.
         """
         self.start(availableNow=True).awaitTermination()
@@ -162,7 +162,8 @@ def read_stream(
         return wanted(follow_csv(spark, path, declared, name in FREE_TEXT_TABLES, **pace))
     stored = ", ".join(f"{column} {kind}" for column, kind in declared.items())
     stored = spark.read.parquet(path).schema if n_files else stored
-    return wanted(conform(spark.readStream.schema(stored).options(**pace).parquet(path), declared, path))
+    rows = spark.readStream.schema(stored).options(**pace).parquet(path)
+    return wanted(conform(rows, declared, path))
 
 
 @contextmanager

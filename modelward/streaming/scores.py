@@ -183,7 +183,7 @@ def stream_outcome_matching(
 ) -> DataFrame:
     """Pair scores whose outcome was pending with the reports that arrive weeks later.
 
-    Every run looks for hot patients and records them in ``hot_patients``. Waiting rows cannot change
+    Every run finds the hot patients and records them in ``hot_patients``. Waiting rows keep their
     lanes, so a newly hot patient starts generation n: the history is replayed into the table
     ``matched_outcomes_<n>``, which takes over from the earlier one.
     """

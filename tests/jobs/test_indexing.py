@@ -115,7 +115,7 @@ def test_the_scored_share_falls_as_a_clustered_corpus_grows(spark):
 
 def test_cells_that_do_not_settle_are_an_error(spark, data_root):
     with pytest.raises(ArithmeticError, match="did not settle"):
-        build_index(document_vectors(spark, str(data_root / "sf0.01")), unsettled_share=0, max_iter=1)
+        build_index(document_vectors(spark, str(data_root / "sf0.01")), 0, max_iter=1)
 
 
 def test_delivered_vectors_join_their_nearest_cells_once(spark, odd_dir, tmp_path):
@@ -125,12 +125,14 @@ def test_delivered_vectors_join_their_nearest_cells_once(spark, odd_dir, tmp_pat
     cell_of = {row["item_id"]: row["cell_id"] for row in rows if row["kind"] == "doc"}
     cells = np.array([cell_of[doc_id] for doc_id in doc_ids])
     centres = {cell: docs[cells == cell].mean(axis=0) for cell in set(cells)}
-    delivered = {row[1:3]: np.array(row.embedding) for row in delivered_shards(*case).vectors.collect()}
+    shards = delivered_shards(*case).vectors.collect()
+    delivered = {(row.file_id, row.row_no): np.array(row.embedding) for row in shards}
     added = {(row["item_id"], row["row_no"]): row for row in rows if row["kind"] == "delivered"}
     assert added and added.keys() == {key for key, v in delivered.items() if np.isfinite(v).all()}
     for key, row in added.items():
         distances = {cell: np.linalg.norm(delivered[key] - c) for cell, c in centres.items()}
-        assert row["distance"] == pytest.approx(min(distances.values())) == distances[row["cell_id"]]
+        nearest = pytest.approx(min(distances.values()))
+        assert row["distance"] == nearest == distances[row["cell_id"]]
 
     assert_same_rows(indexing.extend_saved_index(spark, odd_dir, folder, index_dir=folder), rows)
     index = load_index(spark, folder)

@@ -18,7 +18,8 @@ from tests.support.datasets import Case, odd_tables, write_tables
 from tests.support.outputs import json_records, part_files
 
 # Made-up texts that CSV writers and readers tend to damage.
-AWKWARD_TEXTS = ["a\r\nb\rc\n", ' "x",\\"\\', "#note", '""', "﻿é😀\x00\t ", "NA", "\n", "\\N", ""]
+AWKWARD_TEXTS = ["a\r\nb\rc\n", ' "x",\\"\\', "#note", '""', "\ufeffé😀\x00\t "]
+AWKWARD_TEXTS += ["NA", "\n", "\\N", ""]
 
 
 def test_production_is_scored_by_the_newest_published_model(spark, odd_dir, tmp_path):
@@ -36,7 +37,8 @@ def test_production_is_scored_by_the_newest_published_model(spark, odd_dir, tmp_
 
     retrained = case.run(retrain_on_drift, tmp_path).select("term", "coefficient")
     (tmp_path / "model" / "0000000009-snapshot").mkdir()
-    assert set(load_model(spark, model_dir).select(retrained.columns).collect()) == set(retrained.collect())
+    newest = load_model(spark, model_dir).select(retrained.columns)
+    assert set(newest.collect()) == set(retrained.collect())
     later = score_with_published_model(*case, model_dir=model_dir, threshold=0.3).toPandas()
     assert later.y_pred.tolist() == (later.y_score >= 0.3).tolist()
     assert len({*scores.model_sha256, *later.model_sha256}) == 2
@@ -62,7 +64,8 @@ def test_a_release_holds_every_record_exactly(spark, cramped, tmp_path):
     tables["guide_docs"] += [(10**6 + n, text, text) for n, text in enumerate(AWKWARD_TEXTS)]
     data_dir = write_tables(tmp_path / "tables", tables)
     for case in (Case(spark, data_dir), Case(cramped, data_dir)):
-        assert sorted(case.run(publish_dataset_release, tmp_path).collect()) == expected_records(case)
+        held = case.run(publish_dataset_release, tmp_path)
+        assert sorted(held.collect()) == expected_records(case)
 
     shards = [np.load(shard) for shard in part_files(release / "doc_vectors.npy")]
     assert len(shards) > 1
@@ -73,7 +76,7 @@ def test_a_release_holds_every_record_exactly(spark, cramped, tmp_path):
             texts += [row["text"] for row in csv.DictReader(file)]
     assert texts[-len(AWKWARD_TEXTS) :] == AWKWARD_TEXTS
 
-    stored = {path: entry for line in json_records(tmp_path / "manifest") for path, entry in line.items()}
+    stored = dict(entry for line in json_records(tmp_path / "manifest") for entry in line.items())
     files = {str(f.relative_to(release)): f.read_bytes() for f in release.rglob("*") if f.is_file()}
     assert stored == {
         path: {"sha256": hashlib.sha256(data).hexdigest(), "bytes": len(data)}

@@ -120,7 +120,8 @@ def test_a_topic_with_its_own_vocabulary_is_found_among_many_blocks(spark, first
 
 
 def test_a_guide_outside_the_leading_components_stays_zero(spark, data_root, tmp_path):
-    guides = [tuple(row.values()) for row in Case(spark, str(data_root / "sf0.1")).rows("guide_docs")]
+    sample = Case(spark, str(data_root / "sf0.1"))
+    guides = [tuple(row.values()) for row in sample.rows("guide_docs")]
     tables = {
         "guide_docs": [*guides, (-1, None, "qqxa qqxb qqxc")],
         "qa_pairs": [(1, "qqxb", None, "1"), (2, next(g[2] for g in guides if g[2]), None, "1")],
@@ -134,7 +135,8 @@ def test_a_guide_outside_the_leading_components_stays_zero(spark, data_root, tmp
 def test_delivered_questions_are_answered_from_what_was_saved(spark, data_root, tmp_path):
     case = Case(spark, str(data_root / "sf0.01"))
     answers = sorted(case.run(text.answer_delivered_questions, tmp_path / "first").collect())
-    records = sorted(valid(delivered_questions(*case)).collect(), key=itemgetter("file_id", "line_no"))
+    records = valid(delivered_questions(*case)).collect()
+    records.sort(key=itemgetter("file_id", "line_no"))
     latest = dict(sorted({row.q_id: row for row in records}.items()))
     assert [row[:2] for row in answers] == [(q_id, row.file_id) for q_id, row in latest.items()]
 
@@ -149,7 +151,8 @@ def test_delivered_questions_are_answered_from_what_was_saved(spark, data_root,
         np.testing.assert_allclose([scores[doc_id] for doc_id in row.top_doc_ids], best, atol=1e-3)
 
     (tmp_path / "dataset_files.parquet").symlink_to(f"{case.data_dir}/dataset_files.parquet")
-    alone = text.answer_delivered_questions(spark, str(tmp_path), embeddings_dir=f"{tmp_path}/first")
+    saved = f"{tmp_path}/first"
+    alone = text.answer_delivered_questions(spark, str(tmp_path), embeddings_dir=saved)
     assert sorted(alone.collect()) == answers
 
 

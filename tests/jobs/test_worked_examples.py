@@ -56,7 +56,7 @@ def worked_dir(tmp_path_factory):
         "score_log": log_rows,
         "patients": [patient(*row) for row in baseline],
         "patients_shifted": [(*patient(*row), MONDAY, MONDAY) for row in PATIENTS + unsited],
-        "outcome_reports": [(1, 6, 1, MONDAY, MONDAY), (2, 6, 0, MONDAY, MONDAY), (3, 2, 1, MONDAY, MONDAY)],
+        "outcome_reports": [(*row, MONDAY, MONDAY) for row in [(1, 6, 1), (2, 6, 0), (3, 2, 1)]],
         "sites": [(1, "One", "north"), (2, "Two", "south"), (3, "Three", None)],
         "doc_vectors": [(n, vector(x)) for n, x in enumerate([1, 0.5, 0.5, 0.5, 0.25], 1)],
         "query_vectors": [(1, vector(1)), (2, vector()), (3, vector(1))],
@@ -78,7 +78,10 @@ EXPECTED = {
         ("b", 0.4, 2, 0, 1, None, 1),
         ("b", 0.7, 1, 0, 1 / 2, None, 1),
     ],
-    evaluation.best_f1_threshold: [("a", 0.3, 3, 1, 0, 6 / 7, 2 / 3), ("b", 0.4, 2, 0, 0, 1, 2 / 3)],
+    evaluation.best_f1_threshold: [
+        ("a", 0.3, 3, 1, 0, 6 / 7, 2 / 3),
+        ("b", 0.4, 2, 0, 0, 1, 2 / 3),
+    ],
     evaluation.calibration_table: [
         ("a", 2, 1, 0.2, 0, 0.04 / 5),
         ("a", 3, 1, 0.3, 1, 0.49 / 5),

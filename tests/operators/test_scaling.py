@@ -90,7 +90,8 @@ def test_the_auc_shuffles_its_scores_by_range_only_once(spark, odd_dir, capsys):
     # Between the range shuffle and the aggregate that leaves one row per range there is no other.
     steps = re.findall(r"\+- (\w+) \(\d+\)", plan)
     summing = steps.index("MapInArrow")
-    assert steps[summing - 2 : summing + 3] == "HashAggregate Project MapInArrow Sort Exchange".split()
+    around = steps[summing - 2 : summing + 3]
+    assert around == ["HashAggregate", "Project", "MapInArrow", "Sort", "Exchange"]
     assert plan.count("rangepartitioning") == 1
 
 

@@ -61,7 +61,7 @@ def test_vector_ids_are_row_positions(spark, tmp_path):
 
 def test_manifest_of_a_folder(spark, tmp_path):
     files = {"a.csv": b"x\r\n", "inner folder/b.bin": bytes(range(256))}
-    files |= {"empty": b"", "_SUCCESS": b"", "_notes": b"n", ".hidden/c": b"c", ".a.csv.crc": b"stale"}
+    files |= {"empty": b"", "_SUCCESS": b"", "_notes": b"n", ".hidden/c": b"c", ".a.csv.crc": b"x"}
     for name, payload in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(payload)
