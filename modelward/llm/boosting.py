@@ -9,7 +9,7 @@ _LEAF_PENALTY = 1.0
 
 
 class BoostedTrees(NamedTuple):
-    """Complete binary trees in heap order. A row goes right if its feature exceeds the threshold."""
+    """Complete binary trees in heap order. A row goes right if its feature is over a threshold."""
 
     base: float
     features: np.ndarray
@@ -70,7 +70,7 @@ def fit_trees(
 
 
 def _cuts(values: np.ndarray) -> np.ndarray:
-    """The upper edges of a feature's bins, halfway between distinct values; the last is infinite."""
+    """The upper edges of a feature's bins, halfway between its values; the last is infinite."""
     distinct = np.unique(values)
     middles = (distinct[1:] + distinct[:-1]) / 2
     if len(middles) >= _N_BINS:

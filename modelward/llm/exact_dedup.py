@@ -73,7 +73,8 @@ def drop_exact_duplicates(
     content = _content(text, normalise)
     # A text that equals its normal form is not shuffled twice.
     is_normal = column(text).cast("binary").eqNullSafe(content)
-    fields = {name: column(name) for name in docs.columns} | {text: F.when(~is_normal, column(text))}
+    fields = {name: column(name) for name in docs.columns}
+    fields[text] = F.when(~is_normal, column(text))
     row = F.struct(*(value.alias(name) for name, value in fields.items()))
     payload = F.struct(row.alias("row"), is_normal.alias("is_normal")).alias("payload")
     runs = _sorted_runs(docs.select(column(id).alias("id"), content, payload), keep)
@@ -162,7 +163,7 @@ def _cleared(rows: pa.RecordBatch, unneeded: np.ndarray) -> pa.RecordBatch:
 
 
 def _joined_runs(runs: DataFrame) -> DataFrame:
-    """For each run at the edge of a range, the first run, leader and size of its ``whole`` group."""
+    """For each run at a range's edge, the first run, leader and size of its ``whole`` group."""
     edges = checkpoint(runs.where("at_edge AND leads").select("content", "run", "leader", "size"))
     whole = "struct(min(run) AS run, min_by(leader, run) AS leader, sum(size) AS size) AS whole"
     # A group has one run per range at most, which bounds the list.

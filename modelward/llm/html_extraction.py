@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from modelward.llm.columns import text_of, with_fields
 from modelward.llm.markup import BLOCKS, Token, scan
-from modelward.llm.tokens import chunks, per_text
+from modelward.llm.tokens import per_text
 from modelward.workspace import spread
 
 Weights = Mapping[tuple[str, str], float]
@@ -112,7 +112,7 @@ def _render(tokens: Sequence[Token]) -> str:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, seen = Counter(), Counter()
-    pages = (page for batch in batches for chunk in chunks(batch["html"]) for page in chunk.tolist())
+    pages = (page.as_py() for batch in batches for page in batch["html"])
     for page in pages:
         tokens = list(scan(page))
         if not any(token.in_article for token in tokens):

@@ -24,6 +24,19 @@ from modelward.llm.url_filter import Rule, host_scores, judge_urls
 from modelward.operators.joins import lookup_join
 from modelward.workspace import checkpoint, spread
 
+__all__ = [
+    "url_verdicts",
+    "page_texts",
+    "texts_without_boilerplate",
+    "quality_verdicts",
+    "toxicity_scores",
+    "pseudo_likelihood_scores",
+    "exact_duplicate_groups",
+    "near_duplicate_groups",
+    "source_mix",
+    "packed_pieces",
+]
+
 # Of equal texts, the one with the highest id is taken to be the most recent.
 KEPT_COPY = "largest"
 
@@ -122,7 +135,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, beside its source's size and target."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    measures = named(size=word_count("text"), key=document_key(), row=F.monotonically_increasing_id())
+    row = F.monotonically_increasing_id()
+    measures = named(size=word_count("text"), key=document_key(), row=row)
     sized = checkpoint(spread(docs).select("doc_id", "source", *measures))
     plan = plan_source_mix(sized, F.col("size"), F.col("key"))
     drawn = draw_mix(sized, plan, F.col("key")).groupBy("row")

@@ -57,9 +57,12 @@ def recurring_lines(
         counted = _by_pool(pooled.where("is_split")).applyInArrow(
             _count_votes, "pool int, cell bigint, votes bigint"
         )
-        others = counted.selectExpr("pool", "cell", "sum(votes) OVER (PARTITION BY cell) - votes AS n")
+        elsewhere = "sum(votes) OVER (PARTITION BY cell) - votes AS n"
+        others = counted.selectExpr("pool", "cell", elsewhere)
         pools = _by_pool(pooled).cogroup(_by_pool(others.where("n > 0")))
-        parsed = pools.applyInArrow(lambda own, n: _parse_pool(own, n, tree, min_documents), _PARSED)
+        parsed = pools.applyInArrow(
+            lambda pool, votes: _parse_pool(pool, votes, tree, min_documents), _PARSED
+        )
         parsed = scratch_table(parsed)
 
         totals = parsed.groupBy("template").agg(F.sum("n_texts").alias("n_documents"))
@@ -99,7 +102,7 @@ def _text_key(text: str) -> Column:
 
 
 def _route_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[pa.RecordBatch]:
-    """The lines with a word and their leaves. A task passes on each text once, which thins floods."""
+    """The lines with a word, and their leaves. A task passes on each text once, to thin floods."""
     seen = set()
     for block in blocks_of(batches, 4 * CHUNK_BYTES):
         new = {key: row for row, key in enumerate(block["text_key"].tolist()) if key not in seen}
@@ -138,7 +141,8 @@ def _by_pool(rows: DataFrame) -> GroupedData:
 def _once_each(lines: pa.Table) -> pa.RecordBatch:
     """A pool's lines without those that several tasks sent from copies of one text."""
     numbered = lines.append_column("row", pa.array(np.arange(len(lines))))
-    firsts = numbered.group_by(["text_key", "line_number"], use_threads=False).aggregate([("row", "min")])
+    places = numbered.group_by(["text_key", "line_number"], use_threads=False)
+    firsts = places.aggregate([("row", "min")])
     return pa.concat_batches(lines.take(firsts["row_min"]).to_batches())
 
 

@@ -6,7 +6,6 @@ suspect, while being linked from one is harmless.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modelward.functions.sql import literal, named
 from modelward.operators.joins import hot_keys, lane_count, salt, salted_join, stack

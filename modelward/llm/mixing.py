@@ -1,7 +1,7 @@
 """Mixing sources to target weights, with built-in SQL functions only.
 
 A hash puts each source's documents in random order, and equal ranges of it are the source's
-blocks. Cycling through that order until the target is met gives an exact quota of blocks. A splitting
+blocks. Repeating that order until the target is met gives an exact quota of blocks. A splitting
 tree deals the quotas over the output shards, each shard draws its share from a permutation of the
 source's blocks, and shuffles what it got. A document's shards follow from its own hash and the
 tables of sources and blocks, so texts are never ranked, and a large source weighs on no one task.

@@ -88,5 +88,6 @@ def _split(nodes: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFra
     left = child("low", "middle", "s.first", "went")
     right = child("middle", "high", "s.first + went", "s.n - went")
     halved = nodes.withColumn("middle", F.expr("(low + high) div 2"))
-    children = halved.withColumn("lefts", F.expr(lefts)).selectExpr(f"inline(array({left}, {right}))")
+    drawn = halved.withColumn("lefts", F.expr(lefts))
+    children = drawn.selectExpr(f"inline(array({left}, {right}))")
     return children.where("low < high")

@@ -52,7 +52,8 @@ class TemplateTree:
         is_constant = 2 * votes > np.repeat(bulk, common.counts)
         tokens = pc.if_else(is_constant, common.vocabulary.take(common.codes), WILDCARD)
         wanted = common.totals(pc.not_equal(tokens, WILDCARD).to_numpy(zero_copy_only=False)) > 0
-        texts = pc.binary_join(pa.LargeListArray.from_arrays(bounds, tokens), pa.scalar(" ", tokens.type))
+        by_line = pa.LargeListArray.from_arrays(bounds, tokens)
+        texts = pc.binary_join(by_line, pa.scalar(" ", tokens.type))
         return np.flatnonzero(is_common)[wanted], texts.filter(wanted).cast(pa.string())
 
 

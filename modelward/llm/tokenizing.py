@@ -32,7 +32,7 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation.
 
     Many tokenizers discard case and white space, and part words from the marks after them. A text's
-    ids are then those of its parts end to end, so each distinct part is encoded once and remembered,
+    ids are then those of its parts end to end, so each distinct part is encoded once and kept,
     which is many times faster. A probe shows whether that holds; if not, texts are encoded whole.
     """
 
@@ -57,7 +57,8 @@ class Encoder:
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()
 
     def _whole(self, texts: pa.Array) -> pa.Array:
-        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.tolist())
+        encodings = self._tokenizer.encode_batch_fast(texts.tolist(), add_special_tokens=False)
+        ids = (encoding.ids for encoding in encodings)
         return pa.array(ids, pa.large_list(pa.uint32()))
 
     def _by_parts(self, texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ CHUNK_BYTES = 1 << 20
 
 # Tables from each byte to its kind. A token is a run of one kind; kind 0 only separates.
 WORDS = bytes(chr(byte) not in string.whitespace for byte in range(256))
-WORDS_AND_MARKS = bytes(2 if chr(byte) in string.punctuation else WORDS[byte] for byte in range(256))
+WORDS_AND_MARKS = bytes(WORDS[byte] + (chr(byte) in string.punctuation) for byte in range(256))
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)

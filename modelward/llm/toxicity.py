@@ -83,7 +83,8 @@ def fit_toxicity(
     for fold, own in runs(folds):
         others = folds != fold
         unseen_log_odds[own] = fit_trees(features[others], labels[others]).log_odds(features[own])
-    return ToxicityModel(lexicon, fit_trees(features, labels), fit_isotonic(unseen_log_odds, labels))
+    calibration = fit_isotonic(unseen_log_odds, labels)
+    return ToxicityModel(lexicon, fit_trees(features, labels), calibration)
 
 
 def score_toxicity(
@@ -138,7 +139,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, own in runs(block["fold"].to_numpy()):
             for part in blocks_of([block.take(own)], 4 * CHUNK_BYTES):
                 words = split(part["text"])
-                terms, kinds = np.unique(terms_of(plain_forms(words.vocabulary)), return_inverse=True)
+                word_terms = terms_of(plain_forms(words.vocabulary))
+                terms, kinds = np.unique(word_terms, return_inverse=True)
                 held = np.sort((kinds[:, words.codes] * len(part) + words.owners()).ravel())
                 term, owner = np.divmod(held[np.diff(held, prepend=-1) > 0], len(part))
                 is_toxic = part["label"].to_numpy()[owner] == 1
@@ -165,7 +167,8 @@ def _training_sample(
 
     # The cut on the draw spares the measuring of rows that are almost sure to miss the limit.
     likely = rows.where(F.col("draw") / 2.0**64 + 0.5 < 2 * max_rows / max(rows.count(), 1))
-    measured = likely.mapInArrow(measure, "draw bigint, label int, fold int, features array<double>")
+    schema = "draw bigint, label int, fold int, features array<double>"
+    measured = likely.mapInArrow(measure, schema)
     sample = measured.orderBy("draw", "label").limit(max_rows).toArrow()
     if len(sample) == 0:
         return np.zeros((0, len(FEATURES))), np.zeros(0), np.zeros(0, np.int32)

@@ -20,7 +20,9 @@ INSULTS = """
 # Second-person pronouns in the same languages.
 SECOND_PERSON = """
     you your yours yourself yourselves you're u ur
-    du dich dir dein deine euch euer tu toi ton ta tes vous votre vos tú te ti usted ustedes vosotros
+    du dich dir dein deine euch euer
+    tu toi ton ta tes vous votre vos
+    tú te ti usted ustedes vosotros
 """.split()
 
 # Characters that stand in for letters in disguised words.
@@ -67,7 +69,7 @@ class Lexicon(NamedTuple):
 
 
 def plain_forms(words: pa.Array) -> pa.Array:
-    """Words in lower case, without surrounding punctuation, and with look-alikes read as letters."""
+    """Words in lower case, without punctuation around them, and with look-alikes as letters."""
     forms = pc.utf8_trim(pc.utf8_lower(words), _EDGE_MARKS)
     for mark, letter in LOOKALIKES.items():
         forms = pc.replace_substring(forms, mark, letter)

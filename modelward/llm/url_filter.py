@@ -1,4 +1,4 @@
-"""Allowing or blocking pages by explicit rules, and else by their host's place in the link graph."""
+"""Allowing or blocking pages by explicit rules, or else by their host's place in the link graph."""
 
 import string
 from collections.abc import Sequence

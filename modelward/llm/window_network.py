@@ -106,7 +106,7 @@ class WindowNetwork:
             np.add.at(table.reshape(-1), cells, (backward * steps[:, None]).ravel())
 
     def _by_group(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-        """An order in which groups are contiguous; in it the groups, slots and each group's span."""
+        """An order that keeps groups together; in it the groups, slots and each group's span."""
         groups, slots = np.divmod(targets, self.shape.group_size)
         order = np.argsort(groups.astype(np.int16), kind="stable")
         bounds = bounds_of(sizes := np.bincount(groups)).tolist()

@@ -83,7 +83,8 @@ def near_duplicate_rows(docs: list[tuple]) -> list[tuple]:
         return shared > 0 and 100 * shared >= 75 * (len(first) + len(second) - shared)
 
     pairs = itertools.combinations(range(len(docs)), 2)
-    groups = components(range(len(docs)), ((a, b) for a, b in pairs if are_linked(sets[a], sets[b])))
+    links = ((a, b) for a, b in pairs if are_linked(sets[a], sets[b]))
+    groups = components(range(len(docs)), links)
     rows = []
     for row, (doc_id, _) in enumerate(docs):
         first = min((docs[r][0] for r in groups[row] if docs[r][0] is not None), default=None)

@@ -22,7 +22,8 @@ def by_grouping(docs: list[tuple], choose) -> list[tuple]:
     for text, ids in groups.items():
         keep_id = choose((n for n in ids if n is not None), default=None)
         digest = hashlib.sha256(text.encode()).hexdigest()
-        rows += [(n, keep_id, len(ids), at == ids.index(keep_id), digest) for at, n in enumerate(ids)]
+        kept = ids.index(keep_id)
+        rows += [(n, keep_id, len(ids), at == kept, digest) for at, n in enumerate(ids)]
     return rows
 
 
@@ -45,13 +46,15 @@ def test_dropping_keeps_one_whole_row_of_each_text(session):
     kept = drop_exact_duplicates(docs)
     texts = {hashlib.sha256((t or "").encode()).hexdigest(): t for _, t in odd_documents() + FLOOD}
     own = tuple(f"own {name}" for name in clashing)
-    expected = [(r[0], texts[r[4]], *own) for r in by_grouping(odd_documents() + FLOOD, min) if r[3]]
+    verdicts = by_grouping(odd_documents() + FLOOD, min)
+    expected = [(n, texts[digest], *own) for n, _, _, stays, digest in verdicts if stays]
     assert kept.columns == docs.columns and bag(kept) == bag(expected)
 
 
 def test_normalising_decides_equality_but_leaves_the_text(spark):
     docs = table(spark, [(1, " A  b"), (2, "a\tB\n"), (3, "a b"), (4, "ab")])
-    assert bag(drop_exact_duplicates(docs, normalise=fold_case_and_spaces)) == bag([(1, " A  b"), (4, "ab")])
+    kept = drop_exact_duplicates(docs, normalise=fold_case_and_spaces)
+    assert bag(kept) == bag([(1, " A  b"), (4, "ab")])
 
 
 def test_an_empty_table(spark):

@@ -75,7 +75,9 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
     assert sum(scores[start:stop]) == max(sum(scores[a:b]) for a, b in bounds)
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<svg ", "<div>", "</b>", "&#9", "9"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", '<a b="', "<!--", "<svg ", "<div>", "</b>", "&#9", "9"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     main_text("&#" + unit * 100_000 + "/>", weights_from_counts({}))

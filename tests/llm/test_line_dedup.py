@@ -20,7 +20,8 @@ def without_recurring_lines(docs: list[tuple]) -> list[tuple]:
     votes = Counter(cell for cells in lines.values() for cell in cells)
     holders = defaultdict(list)
     for place, cells in filter(lambda item: item[1], lines.items()):
-        bulk = sorted((votes[cell] for cell in cells), reverse=True)[math.ceil(3 * len(cells) / 5) - 1]
+        descending = sorted((votes[cell] for cell in cells), reverse=True)
+        bulk = descending[math.ceil(3 * len(cells) / 5) - 1]
         template = tuple(cell[-1] if 2 * votes[cell] > bulk else "<*>" for cell in cells)
         if set(template) != {"<*>"}:
             holders[template].append(place)
@@ -36,11 +37,13 @@ def without_recurring_lines(docs: list[tuple]) -> list[tuple]:
 
 def test_variable_fields_do_not_hide_boilerplate(session):
     # Made-up names and addresses.
-    notices = "Posted by user{0} in forum{0} with our mobile app\nPage {1} of 9: mail a{1}@example.com"
+    notices = "Posted by user{0} in forum{0} with our mobile app\n"
+    notices += "Page {1} of 9: mail a{1}@example.com"
     bodies = {n: f"{prose(n, 30)}\n\n{n}\n {prose(-n, 9)}\r" for n in range(20, 32)}
     docs = [(n, f"{notices.format(chr(77 + n), n)}\n{body}") for n, body in bodies.items()]
     docs += [(n, "A whole text\nthat is copied") for n in range(40, 50)]
-    docs += [(50, "Said six times\n" * 6), (51, "Page 1  of 2: mail\tb@example.com"), *odd_documents()]
+    docs += [(50, "Said six times\n" * 6), (51, "Page 1  of 2: mail\tb@example.com")]
+    docs += odd_documents()
     rows = with_clashing_columns(table(session, docs), "_text_key", "n_lines")
 
     lines = recurring_lines(rows)

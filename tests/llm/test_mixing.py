@@ -23,7 +23,7 @@ def reshared_targets(sizes: dict, share: float = 1.5) -> dict:
     while True:
         left = share * sum(sizes.values()) - sum(capped.values())
         open_weight = sum(weight for source, weight in weights.items() if source not in capped)
-        targets = {s: left * weight / open_weight for s, weight in weights.items() if s not in capped}
+        targets = {s: left * weights[s] / open_weight for s in weights if s not in capped}
         over = {source: 2 * sizes[source] for source, t in targets.items() if t > 2 * sizes[source]}
         if not over:
             return targets | capped
@@ -33,7 +33,7 @@ def reshared_targets(sizes: dict, share: float = 1.5) -> dict:
 def test_sources_meet_their_targets_in_even_shards(spark, cramped):
     sources = ["big", "big", "big", "Zed", "é", None, "big", "\U0001f600", "\uffee"]
     docs = [(n, prose(n, 5 + n % 40), sources[n % 9]) for n in range(20, 920)]
-    docs += [(n, text, "wordless" if not words(text) else "Zed") for n, text in odd_documents()[:12]]
+    docs += [(n, text, "Zed" if words(text) else "wordless") for n, text in odd_documents()[:12]]
     sizes = Counter()
     for _, text, source in docs:
         sizes[source] += len(words(text))
@@ -58,7 +58,8 @@ def test_sources_meet_their_targets_in_even_shards(spark, cramped):
     assert len(taken) == plan.n_shards > 5
     for shard in taken.values():
         assert shard.total() == pytest.approx(overall.total() / plan.n_shards, rel=0.25)
-        assert shard["big"] / shard.total() == pytest.approx(overall["big"] / overall.total(), abs=0.2)
+        big_share = overall["big"] / overall.total()
+        assert shard["big"] / shard.total() == pytest.approx(big_share, abs=0.2)
 
 
 def test_named_weights_leave_other_sources_out(spark):
@@ -75,7 +76,8 @@ def test_hypergeometric_draws_invert_the_distribution(spark):
         chance = math.comb(20, k) * math.comb(10, 14 - k) / math.comb(30, 14)
         assert counts[k] == pytest.approx(10_000 * chance, abs=1)
     billion = "1000000000L"
-    median = spark.range(1).selectExpr(hypergeometric(f"4 * {billion}", billion, f"2 * {billion}", "0.5"))
+    draw = hypergeometric(f"4 * {billion}", billion, f"2 * {billion}", "0.5")
+    median = spark.range(1).selectExpr(draw)
     assert median.first()[0] == pytest.approx(5e8, abs=1)
 
 
@@ -100,7 +102,8 @@ def test_an_empty_table_and_too_many_sources(spark, monkeypatch):
 def test_the_job_reports_every_document(spark, sample_dir):
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     report = jobs.source_mix(spark, sample_dir).toPandas().merge(docs)
-    assert len(report) == len(docs) and report["size"].tolist() == [len(words(t)) for t in report.text]
+    assert len(report) == len(docs)
+    assert report["size"].tolist() == [len(words(text)) for text in report.text]
     assert (report.taken / report["size"]).isin([0, 1, 2]).all()
     targets = reshared_targets(report.groupby("source")["size"].sum().to_dict())
     for source, own in report.groupby("source"):

@@ -84,6 +84,7 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_sketch_test(spark):
 
     pairs = spark.createDataFrame(pa.table({"a": short["sketch"], "b": long["sketch"]}))
     distance = sketcher.distance("a", "b")
-    distances, estimates = np.array(pairs.select(distance, sketcher.similarity(distance)).collect()).T
+    measured = pairs.select(distance, sketcher.similarity(distance))
+    distances, estimates = np.array(measured.collect()).T
     assert distances.max() <= sketcher.max_distance
     assert estimates.mean() == pytest.approx(0.75, abs=0.005) and estimates.std() < 0.035

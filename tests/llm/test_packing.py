@@ -67,7 +67,9 @@ def test_every_token_comes_back_from_the_sequences(spark, cramped):
     )
     encoded = [(n, document_ids(text)) for n, text in docs]
     assert found == Counter(
-        (n, at, ids[at : at + 1000].tobytes()) for n, ids in encoded for at in range(0, len(ids), 1000)
+        (n, at, ids[at : at + 1000].tobytes())
+        for n, ids in encoded
+        for at in range(0, len(ids), 1000)
     )
 
 
@@ -91,7 +93,7 @@ def test_the_job_packs_all_tokens_tightly(spark, sample_dir):
         own = ids[piece.doc_id]
         checksum = zlib.crc32(own[piece.start : piece.start + piece.length].tobytes())
         assert (piece.doc_tokens, piece.ids_crc32) == (len(own), checksum)
-    assert pieces.groupby("doc_id").length.sum().to_dict() == {n: len(own) for n, own in ids.items()}
+    assert pieces.groupby("doc_id").length.sum().to_dict() == {n: len(ids[n]) for n in ids}
     lengths = pieces.groupby("sequence_id").length
     assert (lengths.cumsum() - pieces.length == pieces.offset).all()
     assert lengths.sum().max() <= 4096 and lengths.sum().mean() > 0.99 * 4096

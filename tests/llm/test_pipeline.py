@@ -14,7 +14,8 @@ def write_inputs(spark, folder, texts: list[tuple]) -> str:
     rows = with_clashing_columns(table(spark, docs, COLUMNS), "kept", "shard", "size", "_lane")
     rows.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, 1, None) for n, _ in texts[:20]] + [(None, None, None)]
-    table(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = table(spark, labels, "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

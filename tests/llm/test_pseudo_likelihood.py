@@ -57,7 +57,7 @@ def counting_text(seed: int) -> str:
 
 def test_word_order_is_learned_and_odd_rows_are_scored(session):
     corpus = table(session, [(n, counting_text(n)) for n in range(1500)] + [(None, None)])
-    model = fit_masked_model(corpus, shape=SMALL, n_cells=1 << 12, mask_rate=1.0, learning_rate=0.03)
+    model = fit_masked_model(corpus, shape=SMALL, n_cells=4096, mask_rate=1.0, learning_rate=0.03)
     ordered = counting_text(-1)
     shuffled = " ".join(random.Random(0).sample(ordered.split(), 100))
     docs = [(20, ordered), (21, shuffled), *odd_documents()]

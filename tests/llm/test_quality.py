@@ -17,7 +17,8 @@ def measures(text: str | None) -> tuple:
     tokens, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(tokens, tokens[1:], tokens[2:]))
     counts = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if counts[window] > 1 for i in range(3)})
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    repeats = len({start + step for start in starts for step in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(tokens) < 50 or 100 * repeats > 50 * len(tokens)
     return len(tokens), len("".join(tokens)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -56,7 +57,8 @@ def test_junk_goes_and_unseen_clean_texts_stay(spark):
 
 def test_without_trusted_texts_only_the_base_rules_reject(spark):
     docs, nothing = table(spark, [(1, prose(1, 80)), (2, None)]), table(spark, [])
-    assert [row.doc_id for row in keep_quality(docs, fit_log_ratios(nothing, docs)).collect()] == [1]
+    kept = keep_quality(docs, fit_log_ratios(nothing, docs))
+    assert [row.doc_id for row in kept.collect()] == [1]
     assert judge_quality(nothing, fit_log_ratios(nothing, nothing)).collect() == []
 
 
