@@ -26,17 +26,21 @@ from modelward.functions.matrices import from_lists
 from modelward.functions.sql import fresh_name, named
 from modelward.llm.columns import column, text_of, with_fields
 from modelward.llm.odd_sketch import SKETCH_FIELDS, Sketcher
-from modelward.llm.tokens import CHUNK_BYTES, per_text, segment_sums, spans
+from modelward.llm.tokens import CHUNK_BYTES, bounds_of, per_text, positions, segment_sums, spans
 from modelward.operators.components import connected_components, smallest_reachable
 from modelward.operators.joins import lookup_join
-from modelward.workspace import checkpoint, scratch_scope, scratch_table, spread
+from modelward.workspace import checkpoint, scratch_scope, scratch_table, shuffle_partitions, spread
 
 TILE_NODES = 1024
 
 # Where a tile holds texts, a node counts once more for every so many shingles.
 _SHINGLES_PER_NODE = 1024
+_PAIRS_PER_STEP = 1 << 15
 _LINKS = "node bigint, partner bigint"
 
+# A kernel gives the position of each row's root in a pool of tiles.
+_Kernel = Callable[[pa.RecordBatch], np.ndarray]
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -86,7 +90,8 @@ def drop_near_duplicates(
 
 def _row_key(id: str, text: str) -> Column:
     """What tells rows apart even if ids repeat. Keys sort by id, NULL last."""
-    return F.struct(*named(no_id=column(id).isNull(), id=column(id), text=F.xxhash64(text_of(text))))
+    parts = named(no_id=column(id).isNull(), id=column(id), text=F.xxhash64(text_of(text)))
+    return F.struct(*parts)
 
 
 def _group_rows(
@@ -167,8 +172,8 @@ def _doubtful_links(
     """Links that connect all plausible pairs which share a bucket but no component yet."""
     buckets = _with_component(members.selectExpr("bucket AS crowd", "node", "1 AS weight"), forest)
     sketches = nodes.select("node", "n_shingles", "sketch")
-    mixed = _mixed_crowds(buckets, tile_nodes).join(sketches, "node")
-    return _per_tile(mixed, partial(_screen_tile, sketcher))
+    mixed, n_pools = _mixed_crowds(buckets, tile_nodes)
+    return _per_tile(mixed.join(sketches, "node"), n_pools, partial(_screen_tiles, sketcher))
 
 
 def _settled_links(
@@ -183,8 +188,9 @@ def _settled_links(
     doubtful = doubts.union(doubts.select("parent", "parent").distinct()).toDF("node", "crowd")
     weight = f"1 + n_shingles div {_SHINGLES_PER_NODE} AS weight"
     described = nodes.selectExpr("node", "row_key", "n_shingles", "sketch", weight)
-    crowds = _mixed_crowds(_with_component(doubtful.join(described, "node"), forest), tile_nodes)
-    return _per_tile(_with_texts(crowds, rows), partial(_confirm_tile, sketcher))
+    crowds = _with_component(doubtful.join(described, "node"), forest)
+    mixed, n_pools = _mixed_crowds(crowds, tile_nodes)
+    return _per_tile(_with_texts(mixed, rows), n_pools, partial(_confirm_tiles, sketcher))
 
 
 def _with_component(df: DataFrame, forest: DataFrame) -> DataFrame:
@@ -197,11 +203,12 @@ def _with_texts(wanted: DataFrame, rows: DataFrame) -> DataFrame:
     return found.drop("row_key").dropDuplicates(["node"])
 
 
-def _mixed_crowds(members: DataFrame, tile_nodes: int) -> DataFrame:
+def _mixed_crowds(members: DataFrame, tile_nodes: int) -> tuple[DataFrame, int]:
     """The members of each ``crowd`` that holds several components, with the size of its grid.
 
     Of two nodes in different components, one lies outside the crowd's ``main`` component. Those
-    outsiders make the rows of the grid, and all members its columns.
+    outsiders make the rows of the grid, and all members its columns. Most tiles are tiny, so they
+    are handled in pools of about the size of a full one; the number of those is returned too.
     """
     members = scratch_table(members)
     parts = members.groupBy("crowd", "component").agg(*named(weight="sum(weight)"))
@@ -209,19 +216,21 @@ def _mixed_crowds(members: DataFrame, tile_nodes: int) -> DataFrame:
         main="max_by(component, weight)",
         height=f"ceil((sum(weight) - max(weight)) / {tile_nodes})",
         width=f"ceil(sum(weight) / {tile_nodes})",
+        load="sum(weight)",
     )
     grids = scratch_table(parts.groupBy("crowd").agg(*grid).where("height > 0"))
-    return members.drop("weight").join(grids, "crowd")
+    n_pools = (grids.selectExpr("sum(load * height)").first()[0] or 0) // tile_nodes
+    return members.join(grids, "crowd"), max(n_pools, shuffle_partitions(members.sparkSession))
 
 
-def _per_tile(members: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Send members to the tiles of their column and row, and gather the links that each finds."""
+def _per_tile(members: DataFrame, n_pools: int, kernel: _Kernel) -> DataFrame:
+    """Send members to the tiles of their column and row, and gather the links that those find."""
 
-    def links(tile: pa.Table) -> pa.Table:
-        tile = pa.concat_batches(tile.to_batches())
-        roots = kernel(tile)
-        linked = np.flatnonzero(roots != np.arange(len(tile)))
-        return pa.table({"node": tile["node"].take(linked), "partner": tile["node"].take(roots[linked])})
+    def links(rows: pa.Table) -> pa.Table:
+        pool = pa.concat_batches(rows.sort_by("tile").to_batches())
+        nodes = pool["node"].to_numpy()
+        ends = np.unique(np.stack([nodes, nodes[kernel(pool)]]), axis=1)
+        return pa.table(list(ends[:, ends[0] != ends[1]]), names=["node", "partner"])
 
     places = named(
         own_row="if(component = main, -1, pmod(xxhash64(node), height))",
@@ -229,36 +238,51 @@ def _per_tile(members: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray]
     )
     down = "transform(sequence(0, height - 1), r -> struct(r, own_column AS c))"
     across = "transform(sequence(0, width - 1), c -> struct(own_row AS r, c))"
-    tiles = f"explode(if(own_row < 0, {down}, array_union({down}, {across}))) AS tile"
-    placed = members.select("*", *places).selectExpr("*", tiles)
-    placed = placed.select("*", *named(in_row="tile.r = own_row", in_column="tile.c = own_column"))
-    return placed.groupBy("crowd", "tile").applyInArrow(links, _LINKS)
-
-
-def _plausible_pairs(sketcher: Sketcher, tile: pa.RecordBatch) -> np.ndarray:
-    """The two rows of positions of a tile's pairs across components that may well be linked."""
-    rows, columns = np.flatnonzero(tile["in_row"]), np.flatnonzero(tile["in_column"])
-    sizes, sketches = tile["n_shingles"].to_numpy(), from_lists(tile["sketch"])
-    # With the main component ranked lowest, each pair is met in one direction only.
-    rank = np.where(tile["own_row"].to_numpy() < 0, -1, tile["component"])
-    plausible = sketcher.distances(sketches[rows], sketches[columns]) <= sketcher.max_distance
-    row, column = np.nonzero(plausible & (rank[rows, None] > rank[columns]))
-    pairs = np.stack([rows[row], columns[column]])
-    return pairs[:, sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0) >= sketcher.threshold]
-
-
-def _screen_tile(sketcher: Sketcher, tile: pa.RecordBatch) -> np.ndarray:
-    """Each node's root under the plausible pairs."""
-    return smallest_reachable(_plausible_pairs(sketcher, tile), len(tile))
-
-
-def _confirm_tile(sketcher: Sketcher, tile: pa.RecordBatch) -> np.ndarray:
-    """Each node's root under the known components and the plausible pairs that prove linked."""
-    shingles, bounds = sketcher.shingle_sets(tile["text"])
+    tiles = f"inline(if(own_row < 0, {down}, array_union({down}, {across})))"
+    roles = named(
+        tile="xxhash64(crowd, r, c)",
+        pool=f"int((pmod(xxhash64(crowd), {n_pools}) + r * width + c) % {n_pools})",
+        in_row="r = own_row",
+        in_column="c = own_column",
+        # With the main component ranked lowest, each pair is met in one direction only.
+        rank="if(own_row < 0, -1, component)",
+    )
+    carried = members.drop("crowd", "weight", "main", "height", "width", "load").columns
+    placed = members.select("*", *places).selectExpr("*", tiles).select(*carried, *roles)
+    pools = placed.repartitionById(shuffle_partitions(members.sparkSession), "pool")
+    return pools.groupBy("pool").applyInArrow(links, _LINKS)
+
+
+def _plausible_pairs(sketcher: Sketcher, pool: pa.RecordBatch) -> np.ndarray:
+    """The two rows of positions of the pairs in a tile that cross components and may be linked."""
+    rows, columns = np.flatnonzero(pool["in_row"]), np.flatnonzero(pool["in_column"])
+    tiles, ranks, sizes = (pool[name].to_numpy() for name in ("tile", "rank", "n_shingles"))
+    firsts, lasts = (np.searchsorted(tiles[columns], tiles[rows], end) for end in ("left", "right"))
+    sketches, found = from_lists(pool["sketch"]), [np.empty((2, 0), np.int64)]
+    for start, stop in spans(lasts - firsts, _PAIRS_PER_STEP):
+        counts = lasts[start:stop] - firsts[start:stop]
+        places = np.repeat(firsts[start:stop], counts) + positions(bounds_of(counts))
+        pairs = np.stack([np.repeat(rows[start:stop], counts), columns[places]])
+        pairs = pairs[:, ranks[pairs[0]] > ranks[pairs[1]]]
+        size_ratios = np.minimum(*sizes[pairs]) / np.maximum(*sizes[pairs])
+        pairs = pairs[:, size_ratios >= sketcher.threshold]
+        distances = sketcher.distances(*sketches.take(pairs, axis=0))
+        found.append(pairs[:, distances <= sketcher.max_distance])
+    return np.concatenate(found, axis=1)
+
+
+def _screen_tiles(sketcher: Sketcher, pool: pa.RecordBatch) -> np.ndarray:
+    """Each row's root under the plausible pairs."""
+    return smallest_reachable(_plausible_pairs(sketcher, pool), len(pool))
+
+
+def _confirm_tiles(sketcher: Sketcher, pool: pa.RecordBatch) -> np.ndarray:
+    """Each row's root under the known components and the plausible pairs that prove linked."""
+    shingles, bounds = sketcher.shingle_sets(pool["text"])
     sets = pa.LargeListArray.from_arrays(bounds, pa.array(shingles).dictionary_encode().indices)
     sizes, holder = np.diff(bounds), np.full(len(shingles), -1, np.int32)
-    _, firsts, components = np.unique(tile["component"], return_index=True, return_inverse=True)
-    roots, pairs = firsts[components], _plausible_pairs(sketcher, tile)
+    _, firsts, components = np.unique(pool["component"], return_index=True, return_inverse=True)
+    roots, pairs = firsts[components], _plausible_pairs(sketcher, pool)
 
     own_nodes, starts = np.unique(pairs[0], return_index=True)
     for node, partners in zip(own_nodes, np.split(pairs[1], starts[1:])):

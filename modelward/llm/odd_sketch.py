@@ -73,11 +73,8 @@ class Sketcher:
         return F.expr(" + ".join(words))
 
     def distances(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """``distance`` between every two sketches of two blocks, inside a task."""
-        counts = np.zeros((len(first), len(second)), np.uint16)
-        for left, right in zip(first.view(np.uint64).T, second.view(np.uint64).T):
-            counts += np.bitwise_count(left[:, None] ^ right)
-        return counts
+        """``distance`` between the corresponding rows of two matrices, inside a task."""
+        return np.bitwise_count((first ^ second).view(np.uint64)).sum(axis=1)
 
     def similarity(self, distance: Column) -> Column:
         """The Jaccard similarity that a distance between sketches suggests."""
