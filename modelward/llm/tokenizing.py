@@ -17,6 +17,8 @@ _PARTS_PER_CALL = 2000
 # Latin-1 letters, which Unicode composition leaves alone, and the marks that often follow a word.
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _MARKS = "[.,;:!?]"
+# How byte-level vocabularies spell a space.
+_SPELLED_SPACE = "Ġ"
 _PROBE = " It's  a Probe,\tof 12 words:\r\nÉté \x0b(more)\x0c or-less. Größer?! ÑANDÚ... e\u0301 "
 
 
@@ -42,9 +44,6 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # Lower-case letters need neither normalising nor splitting, which take most of the time.
-        self._for_letters = Tokenizer(self._tokenizer.model)
-        self._for_letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -78,21 +77,27 @@ class Encoder:
         places = pc.index_in(parts, self._known_parts).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(places < 0)
         of_letters = matches(parts.take(unknown), f"^{_LETTERS}$")
-        for tokenizer, own in ((self._for_letters, of_letters), (self._tokenizer, ~of_letters)):
+        for encode, own in ((self._encode_letters, of_letters), (self._encode_each, ~of_letters)):
             new = parts.take(unknown[own])
             places[unknown[own]] = len(self._known_parts) + np.arange(len(new))
             calls = (new.slice(at, _PARTS_PER_CALL) for at in range(0, len(new), _PARTS_PER_CALL))
-            encoded = (_encode_each(tokenizer, some) for some in calls)
+            encoded = (encode(some.to_numpy(zero_copy_only=False).tolist()) for some in calls)
             self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
             self._known_parts = pa.concat_arrays([self._known_parts, new])
         return self._known_ids.take(places)
 
-
-def _encode_each(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
-    strings = parts.to_numpy(zero_copy_only=False).tolist()
-    encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-    sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
-    return pa.LargeListArray.from_arrays(bounds_of(sizes), np.array(encoding.ids, np.uint32))
+    def _encode_each(self, parts: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
+        return pa.LargeListArray.from_arrays(bounds_of(sizes), np.array(encoding.ids, np.uint32))
+
+    def _encode_letters(self, parts: list[str]) -> pa.Array:
+        """Runs of lower-case letters skip normalising and splitting, which take the most time."""
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        ((spelled, _),) = spelling.pre_tokenize_str(" ".join(parts))
+        tokens = list(map(self._tokenizer.model.tokenize, spelled.split(_SPELLED_SPACE)))
+        ids = np.array([token.id for own in tokens for token in own], np.uint32)
+        return pa.LargeListArray.from_arrays(bounds_of(list(map(len, tokens))), ids)
 
 
 def _end_to_end(ids: pa.Array, tokens: Tokens) -> pa.Array:
