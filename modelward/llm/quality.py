@@ -5,16 +5,19 @@ over hashed unigrams and bigrams is counted on trusted texts and one on the whol
 every document is judged by a fixed threshold instead of being resampled.
 """
 
+import hashlib
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelward.functions.sql import fresh_name
 from modelward.llm.columns import text_of, with_fields
-from modelward.llm.corpus_sums import hashed_counts
+from modelward.llm.corpus_sums import sum_over_texts
 from modelward.llm.tokens import WORDS_AND_MARKS, chain, per_text, split, window_hashes
 from modelward.workspace import concurrently, spread
 
@@ -23,6 +26,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 
+# The copies of a text that make up this share of the corpus count together as one.
+FLOOD_SHARE = 1e-4
+
 # In nats per n-gram. Text like the trusted kind scores a little above 0.
 MIN_LOG_RATIO = -0.25
 
@@ -49,11 +55,14 @@ def fit_log_ratios(
 
     A cell's trusted count is set against the count that the raw corpus predicts, and ``smoothing``
     is added to both. So rare n-grams weigh little, and if either table is empty all ratios are 0.
+
+    A flood of exact copies weighs as one text, or it would pass for junk by its number alone. A
+    flood of near copies that are all untrusted still does.
     """
+    tally = partial(_count_ngrams, n_cells=n_cells, floods=_floods(raw, text))
 
     def count(docs: DataFrame) -> np.ndarray:
-        texts = spread(docs.select(text_of(text).alias("text")))
-        return hashed_counts(texts, lambda chunk: _ngram_cells(chunk, n_cells)[0], n_cells)
+        return sum_over_texts(spread(docs.select(text_of(text).alias("text"))), tally, n_cells)
 
     seen, overall = concurrently(raw.sparkSession, partial(count, trusted), partial(count, raw))
     if not overall.any():
@@ -88,6 +97,24 @@ def keep_quality(
     return judged.where(verdict).drop(verdict)
 
 
+def _floods(docs: DataFrame, text: str) -> dict[str, int]:
+    """The number of copies by digest, for the at most ``1 / FLOOD_SHARE`` texts that are floods."""
+    copies = docs.groupBy(F.sha2(text_of(text), 256)).count()
+    return dict(copies.where(F.col("count") >= max(FLOOD_SHARE * docs.count(), 2)).collect())
+
+
+def _count_ngrams(
+    chunks: Iterator[pa.Array], n_cells: int, floods: Mapping[str, int]
+) -> np.ndarray:
+    counts = np.zeros(n_cells)
+    for texts in chunks:
+        digests = map(hashlib.sha256, texts.cast(pa.large_binary()).to_pylist())
+        copies = np.array([floods.get(digest.hexdigest(), 1) for digest in digests])
+        cells, owners = _ngram_cells(texts, n_cells)
+        counts += np.bincount(cells, 1 / copies[owners], n_cells)
+    return counts
+
+
 def _ngram_cells(texts: pa.Array, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell and the text of every unigram and bigram of words and runs of punctuation."""
     tokens = split(texts, WORDS_AND_MARKS, fold_case=True)

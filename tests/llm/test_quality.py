@@ -55,6 +55,13 @@ def test_junk_goes_and_unseen_clean_texts_stay(spark):
     assert bag(kept) == bag((*row, "own _kept", "own kept") for row in clean)
 
 
+@pytest.mark.parametrize("n_trusted_copies", [0, 200])
+def test_a_flood_of_copies_changes_no_verdict(spark, n_trusted_copies):
+    clean, flood = [(n, prose(n, 120)) for n in range(80)], [(99, prose(99, 120))] * 200
+    docs, trusted = table(spark, clean + flood), table(spark, clean[:30] + flood[:n_trusted_copies])
+    assert keep_quality(docs, fit_log_ratios(trusted, docs)).count() == 280
+
+
 def test_without_trusted_texts_only_the_base_rules_reject(spark):
     docs, nothing = table(spark, [(1, prose(1, 80)), (2, None)]), table(spark, [])
     kept = keep_quality(docs, fit_log_ratios(nothing, docs))
