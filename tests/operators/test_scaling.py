@@ -16,7 +16,10 @@ from modelward.operators.ordering import RANGE, in_ranges, running_totals
 from modelward.operators.search import top_k
 from modelward.operators.tfidf import fit_corpus
 from modelward.plans import evaluation, fairness, indexing, retrieval, training
-from modelward.plans.inputs import document_vectors, question_vectors
+from modelward.plans.inputs import document_vectors, graded_log, question_vectors
+from modelward.sources.tables import read_table
+from modelward.streaming.feeds import read_stream
+from modelward.streaming.scores import track_fairness
 from tests.support.compare import assert_same_rows
 
 
@@ -95,6 +98,17 @@ def test_the_auc_shuffles_its_scores_by_range_only_once(spark, odd_dir, capsys):
     assert plan.count("rangepartitioning") == 1
 
 
+def test_the_fairness_stream_sends_each_batch_to_the_patients(spark, odd_dir, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    log = read_stream(session, odd_dir, "score_log", str(tmp_path))
+    feed = track_fairness(log, read_table(session, odd_dir, "patients_shifted"), str(tmp_path))
+    feed.changes(graded_log(session, odd_dir, "patient_id", "scored_at"), 0).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(patient_id" not in plan
+    assert "FileScan" not in plan
+
+
 def test_components_of_a_long_path_and_a_hub(session):
     path = np.random.default_rng(0).permutation(1500).tolist()
     links = [*zip(path, path[1:]), *((9999, n) for n in range(2000, 3000)), (5000, 5000)]
