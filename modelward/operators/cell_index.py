@@ -35,7 +35,7 @@ REACH = 0.2
 SAMPLE_SIZE = 512
 SAMPLE_NEIGHBOURS = 6
 TARGET_RECALL = 0.97
-MIN_CANDIDATES_PER_HIT = 16
+CHEAP_CANDIDATES_PER_HIT = 16
 
 
 class CellIndex(NamedTuple):
@@ -89,8 +89,8 @@ def route(queries: DataFrame, index: CellIndex, k: int, slack: float | None = No
     """Add the ``cells`` that each query should visit, and the ``n_candidates`` they hold.
 
     By default the slack is the index's own. It is raised if a spot check shows that these queries
-    are harder than the documents on which it was measured. A query goes on to further cells while
-    it has fewer than ``MIN_CANDIDATES_PER_HIT`` documents for each of its ``k`` hits.
+    are harder than the documents on which it was measured. A query goes on to further cells until
+    it has ``k`` documents, and beyond that while it stays within ``CHEAP_CANDIDATES_PER_HIT``.
     """
     queries = queries.select("q_id", "embedding")
     with scratch_scope() as keep:
@@ -98,7 +98,7 @@ def route(queries: DataFrame, index: CellIndex, k: int, slack: float | None = No
             sample = _sample(queries, spot_check_size(queries.count()))
             slack = max(index.slack, _needed_slack(sample, index, k))
         visits = named(cells="sort_array(collect_list(cell_id))", n_candidates="sum(n_docs)")
-        chosen = _promising_cells(queries, index, slack, MIN_CANDIDATES_PER_HIT * k)
+        chosen = _promising_cells(queries, index, slack, k)
         lists = chosen.groupBy("q_id").agg(*visits)
         return keep(checkpoint(queries.join(lists.hint("merge"), "q_id")))
 
@@ -131,32 +131,35 @@ def _needed_slack(sample: DataFrame, index: CellIndex, k: int) -> float:
     hits = checkpoint(top_k(sample, index.members, k).join(own_keys, "q_id"))
     hits = lookup_join(index.members, hits, ["doc_id"])
     hits = hits.where(content_key("embedding") != F.col("own_key")).select("q_id", "cell_id")
-    places = hits.join(_promising_cells(sample, index, math.inf, 0), ["q_id", "cell_id"])
+    places = hits.join(_promising_cells(sample, index, math.inf, k), ["q_id", "cell_id"])
     gap = places.agg(F.percentile("gap", TARGET_RECALL)).first()[0] or 0.0
     # Rounding up keeps the last bits of a matrix product from deciding about a cell.
     return float(f"{gap * 1.001:.4g}")
 
 
-def _promising_cells(
-    queries: DataFrame, index: CellIndex, slack: float, min_docs: int
-) -> DataFrame:
-    """Each query's cells whose ``gap`` to its best is within the slack, or that fill ``min_docs``.
+def _is_visited(gap, n_before, n_docs, slack: float, k: int):
+    """The rule of ``route`` for a cell that comes after ``n_before`` documents, on any columns."""
+    return (gap <= slack) | (n_before < k) | (n_before + n_docs <= CHEAP_CANDIDATES_PER_HIT * k)
+
+
+def _promising_cells(queries: DataFrame, index: CellIndex, slack: float, k: int) -> DataFrame:
+    """The cells that each query visits, with the ``gap`` in promise to its best cell.
 
     A task may see only some of the cells, so what the tasks offer is compared once more.
     """
     schema = "q_id bigint, cell_id int, promise double, n_docs bigint"
-    kernel = partial(_offer_cells, slack=slack, min_docs=min_docs)
+    kernel = partial(_offer_cells, slack=slack, k=k)
     by_promise = Window.partitionBy("q_id").orderBy(F.desc("promise"), "cell_id")
     standing = {
         "gap": F.first("promise").over(by_promise) - F.col("promise"),
         "n_before": sum_before("n_docs", by_promise),
     }
     offers = scan_corpus(index.cells, queries, kernel, schema).withColumns(standing)
-    return offers.where((F.col("gap") <= slack) | (F.col("n_before") < min_docs))
+    return offers.where(_is_visited(offers.gap, offers.n_before, offers.n_docs, slack, k))
 
 
 def _offer_cells(
-    cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], slack: float, min_docs: int
+    cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], slack: float, k: int
 ) -> Iterator[pa.RecordBatch]:
     cells = cells.sort_by("cell_id")
     centres, radii = from_lists(cells["centre"]), cells["radius"].to_numpy()
@@ -168,7 +171,8 @@ def _offer_cells(
         ranking = np.argsort(-promises, kind="stable")
         falling = np.take_along_axis(promises, ranking, axis=1)
         n_before = sizes[ranking].cumsum(axis=1) - sizes[ranking]
-        rows, ranks = np.nonzero((falling[:, :1] - falling <= slack) | (n_before < min_docs))
+        gaps = falling[:, :1] - falling
+        rows, ranks = np.nonzero(_is_visited(gaps, n_before, sizes[ranking], slack, k))
         chosen = ranking[rows, ranks]
         yield pa.record_batch(
             {
