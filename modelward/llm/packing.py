@@ -16,7 +16,7 @@ from modelward.functions.matrices import blocks_of
 from modelward.functions.sql import named
 from modelward.llm.columns import column, text_of
 from modelward.llm.tokenizing import Encoder
-from modelward.llm.tokens import CHUNK_BYTES, bounds_of, positions
+from modelward.llm.tokens import CHUNK_BYTES, bounds_of, positions, return_memory
 from modelward.workspace import checkpoint, spread
 
 SEQUENCE_LENGTH = 4096
@@ -88,6 +88,8 @@ def cut_into_pieces(
             contents = pa.Array.from_buffers(pa.large_binary(), len(owners), buffers)
             columns = [block["id"].take(owners), starts, lengths, doc_tokens[owners]]
             yield pa.record_batch([*columns, contents.cast(pa.binary())], names=schema.names)
+        del encoder
+        return_memory()
 
     rows = spread(docs.select(*named(id=column(id), text=text_of(text))))
     counts = named(start="0L", length="0L", doc_tokens="0L", ids="X''")

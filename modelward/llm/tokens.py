@@ -49,6 +49,7 @@ class Tokens(NamedTuple):
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, which bound the working memory; NULL becomes empty."""
+    return_memory()
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     for start, stop in spans(lengths + 64, max_bytes):
         yield texts[start:stop].fill_null("").cast(pa.large_string())
@@ -138,6 +139,12 @@ def matches(strings: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system; a reused worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(
     measure: Callable[[pa.Array], Mapping], fields: Mapping[str, pa.DataType], text: Column
 ) -> Column:
@@ -146,6 +153,8 @@ def per_text(
 
     def measure_batch(texts: pa.Array) -> pa.Array:
         parts = (pa.record_batch(measure(chunk), pa.schema(record)) for chunk in chunks(texts))
-        return pa.concat_arrays([pa.array([], record), *(part.to_struct_array() for part in parts)])
+        records = [part.to_struct_array() for part in parts]
+        return_memory()
+        return pa.concat_arrays([pa.array([], record), *records])
 
     return F.arrow_udf(measure_batch, from_arrow_type(record))(text)
