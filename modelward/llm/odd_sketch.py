@@ -87,6 +87,15 @@ class Sketcher:
 
         A text with fewer words than a shingle has one, of all its words; a wordless text has none.
         """
+        (shingles, owners), numbers = self._shingles(texts), np.arange(len(texts) + 1)
+        for own in np.split(shingles, np.searchsorted(owners, numbers[1:-1])):
+            own.sort()
+        is_new = np.ones(len(shingles), bool)
+        is_new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
+        return shingles[is_new], np.searchsorted(owners[is_new], numbers)
+
+    def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the text of every shingle, in the order of the words."""
         words = split(texts, fold_case=True)
         hashes, owners, counts = words.hashes(), words.owners(), words.counts
         lacking = np.where(counts > 0, np.maximum(self.shingle_words - counts, 0), 0)
@@ -94,12 +103,12 @@ class Sketcher:
             ends = np.repeat(words.bounds[1:], lacking)
             hashes, owners = np.insert(hashes, ends, 0), np.insert(owners, ends, owners[ends - 1])
         starts, shingles = window_hashes(hashes, owners, self.shingle_words)
-        owners, numbers = owners[starts], np.arange(len(texts) + 1)
-        for own in np.split(shingles, np.searchsorted(owners, numbers[1:-1])):
-            own.sort()
-        is_new = np.ones(len(shingles), bool)
-        is_new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
-        return shingles[is_new], np.searchsorted(owners[is_new], numbers)
+        return shingles, owners[starts]
+
+    def minhashes(self, texts: pa.Array) -> np.ndarray:
+        """One row of ``n_samples`` MinHash samples per text; all wordless texts get the same."""
+        shingles, owners = self._shingles(texts)
+        return self._samples(shingles, np.bincount(owners, minlength=len(texts))).view(np.int64)
 
     def sketch(self, texts: pa.Array) -> dict:
         """The ``SKETCH_FIELDS`` of some texts. ``set_key`` is a 128-bit digest of the set."""

@@ -5,9 +5,9 @@ over hashed unigrams and bigrams is counted on trusted texts and one on the whol
 every document is judged by a fixed threshold instead of being resampled.
 """
 
-import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelward.functions.matrices import to_lists
 from modelward.functions.sql import fresh_name
 from modelward.llm.columns import text_of, with_fields
 from modelward.llm.corpus_sums import sum_over_texts
+from modelward.llm.odd_sketch import Sketcher
 from modelward.llm.tokens import WORDS_AND_MARKS, chain, per_text, split, window_hashes
 from modelward.workspace import concurrently, spread
 
@@ -26,8 +28,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 
-# The copies of a text that make up this share of the corpus count together as one.
+# Exact and near copies of a text that make up this share of the corpus count together as one.
 FLOOD_SHARE = 1e-4
+_FLOOD_SKETCHER = Sketcher(n_bands=15, band_rows=1)
 
 # In nats per n-gram. Text like the trusted kind scores a little above 0.
 MIN_LOG_RATIO = -0.25
@@ -44,6 +47,24 @@ _FIELDS = {
 }
 
 
+class _Floods(NamedTuple):
+    """The MinHash ``samples`` that many texts share, ascending, and the ``n_texts`` of each."""
+
+    samples: np.ndarray
+    n_texts: np.ndarray
+
+    def copies(self, texts: pa.Array) -> np.ndarray:
+        """The size of each text's flood, or 1: how many texts share its median sample.
+
+        The median passes over both a copy's own edits and an ordinary text's boilerplate.
+        """
+        if len(self.samples) == 0:
+            return np.ones(len(texts))
+        own = _FLOOD_SKETCHER.minhashes(texts)
+        nearest = np.searchsorted(self.samples, own).clip(max=len(self.samples) - 1)
+        return np.median(np.where(self.samples[nearest] == own, self.n_texts[nearest], 1), axis=1)
+
+
 def fit_log_ratios(
     trusted: DataFrame,
     raw: DataFrame,
@@ -56,8 +77,8 @@ def fit_log_ratios(
     A cell's trusted count is set against the count that the raw corpus predicts, and ``smoothing``
     is added to both. So rare n-grams weigh little, and if either table is empty all ratios are 0.
 
-    A flood of exact copies weighs as one text, or it would pass for junk by its number alone. A
-    flood of near copies that are all untrusted still does.
+    A flood of exact or near copies weighs about as much as one text, or it would pass for junk by
+    its number alone.
     """
     tally = partial(_count_ngrams, n_cells=n_cells, floods=_floods(raw, text))
 
@@ -97,21 +118,24 @@ def keep_quality(
     return judged.where(verdict).drop(verdict)
 
 
-def _floods(docs: DataFrame, text: str) -> dict[str, int]:
-    """The number of copies by digest, for the at most ``1 / FLOOD_SHARE`` texts that are floods."""
-    copies = docs.groupBy(F.sha2(text_of(text), 256)).count()
-    return dict(copies.where(F.col("count") >= max(FLOOD_SHARE * docs.count(), 2)).collect())
+def _floods(docs: DataFrame, text: str) -> _Floods:
+    """The samples that ``FLOOD_SHARE`` of all texts hold: at most its inverse per permutation."""
+    sketch = per_text(
+        lambda texts: {"samples": to_lists(_FLOOD_SKETCHER.minhashes(texts))},
+        {"samples": pa.list_(pa.int64())},
+        F.col("text"),
+    )
+    texts = spread(docs.select(text_of(text).alias("text")))
+    counts = texts.select(F.explode(sketch["samples"]).alias("sample")).groupBy("sample").count()
+    common = counts.where(F.col("count") >= max(FLOOD_SHARE * docs.count(), 2))
+    return _Floods(*(values.to_numpy() for values in common.toArrow().sort_by("sample").columns))
 
 
-def _count_ngrams(
-    chunks: Iterator[pa.Array], n_cells: int, floods: Mapping[str, int]
-) -> np.ndarray:
+def _count_ngrams(chunks: Iterator[pa.Array], n_cells: int, floods: _Floods) -> np.ndarray:
     counts = np.zeros(n_cells)
     for texts in chunks:
-        digests = map(hashlib.sha256, texts.cast(pa.large_binary()).to_pylist())
-        copies = np.array([floods.get(digest.hexdigest(), 1) for digest in digests])
         cells, owners = _ngram_cells(texts, n_cells)
-        counts += np.bincount(cells, 1 / copies[owners], n_cells)
+        counts += np.bincount(cells, 1 / floods.copies(texts)[owners], n_cells)
     return counts
 
 

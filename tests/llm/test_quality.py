@@ -8,7 +8,7 @@ import pytest
 
 from modelward.llm import jobs
 from modelward.llm.quality import fit_log_ratios, judge_quality, keep_quality
-from tests.llm.support import bag, odd_documents, prose, table, with_clashing_columns, words
+from tests.llm.support import bag, edited, odd_documents, prose, table, with_clashing_columns, words
 
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -62,6 +62,30 @@ def test_a_flood_of_copies_changes_no_verdict(spark, n_trusted_copies):
     assert keep_quality(docs, fit_log_ratios(trusted, docs)).count() == 280
 
 
+def test_a_flood_of_untrusted_near_copies_stays_and_junk_still_goes(spark):
+    clean = [(n, prose(n, 200)) for n in range(150)]
+    flood = [(n, edited(prose(999, 200), n, 3)) for n in range(1000, 1300)]
+    marks = enumerate(["$$$ ", " | "] * 5, 200)
+    junk = [(n, prose(n, 120).replace(" ", mark)) for n, mark in marks]
+    docs = table(spark, clean + flood + junk)
+    kept = keep_quality(docs, fit_log_ratios(table(spark, clean[:60]), docs))
+    assert bag(kept) == bag(clean + flood)
+
+
+def test_a_shared_footer_makes_no_flood(spark):
+    footer = "all rights are reserved by the owners of this site"
+    docs = [(n, f"{prose(n, 200)} {footer}") for n in range(50)]
+    ratios = fit_log_ratios(table(spark, [(1, "owners")]), table(spark, docs), smoothing=1e-9)
+    found = judge_quality(table(spark, [(1, "owners")]), ratios).first().log_ratio
+    # Each text has 419 n-grams, and the only trusted one is one of them.
+    assert found == pytest.approx(np.log(419), abs=0.05)
+
+
+def test_odd_rows_are_counted(session):
+    docs = table(session, odd_documents())
+    assert np.abs(fit_log_ratios(docs, docs)).max() < 1e-6
+
+
 def test_without_trusted_texts_only_the_base_rules_reject(spark):
     docs, nothing = table(spark, [(1, prose(1, 80)), (2, None)]), table(spark, [])
     kept = keep_quality(docs, fit_log_ratios(nothing, docs))
