@@ -1,5 +1,8 @@
 """The dense features by which texts are scored for toxicity."""
 
+import re
+import string
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +28,22 @@ SECOND_PERSON = """
     tú te ti usted ustedes vosotros
 """.split()
 
-# Characters that stand in for letters in disguised words.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+# Characters that stand in for letters in disguised words: digits and signs, Cyrillic, Greek.
+LOOKALIKES = (
+    str.maketrans("013457@$!", "oieastasi")
+    | str.maketrans("аеорсухѕі", "aeopcyxsi")
+    | str.maketrans("αειο", "aeio")
+)
 
 # A word's terms are the word itself and its stems of these lengths.
 STEM_LENGTHS = (4, 5)
 NEARBY_WORDS = 3
+# A rant hardly shows in the densities of a long text, so its worst passage is measured too.
+PASSAGE_WORDS = 100
 
 FEATURES = (
+    "worst_passage_hits",
+    "log_distinct_hits",
     "log_words",
     "insult_density",
     "learned_word_density",
@@ -50,7 +61,18 @@ FEATURES = (
 )
 
 _EDGE_MARKS = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~«»“”„‘’¡¿…"
-_OBFUSCATED = r"\pL[0-9@$*#_.!]+\pL"
+# Marks between letters, mixed alphabets, invisible or ornamental characters, and stretched letters.
+_OBFUSCATED = "|".join(
+    [
+        r"\pL[0-9@$*#_.!]+\pL",
+        r"[a-zA-Z][\p{Cyrillic}\p{Greek}]|[\p{Cyrillic}\p{Greek}][a-zA-Z]",
+        r"[\p{Cf}Ａ-ｚ𝐀-𝚣]",
+        *(letter * 3 for letter in string.ascii_letters),
+    ]
+)
+_DISGUISED = rf"{_OBFUSCATED}|[0-9@$]\pL|\pL[0-9]|[@$]"
+_FILLERS = re.compile(r"[*#_.\u00ad\u200b-\u200f\u2060\ufeff]|[@$]{3,}")
+_STRETCHED = re.compile(r"([a-z])\1{2,}")
 _STRONG_EVIDENCE = 15.0
 
 
@@ -69,11 +91,16 @@ class Lexicon(NamedTuple):
 
 
 def plain_forms(words: pa.Array) -> pa.Array:
-    """Words in lower case, without punctuation around them, and with look-alikes as letters."""
+    """Words in lower case, without punctuation around them, and with their disguises undone."""
     forms = pc.utf8_trim(pc.utf8_lower(words), _EDGE_MARKS)
-    for mark, letter in LOOKALIKES.items():
-        forms = pc.replace_substring(forms, mark, letter)
-    return forms
+    is_disguised = pc.match_substring_regex(forms, _DISGUISED)
+    undone = [_undisguised(form) for form in forms.filter(is_disguised).to_pylist()]
+    return pc.replace_with_mask(forms, is_disguised, pa.array(undone, forms.type))
+
+
+def _undisguised(word: str) -> str:
+    bare = _FILLERS.sub("", unicodedata.normalize("NFKC", word).lower()).strip(_EDGE_MARKS)
+    return _STRETCHED.sub(r"\1", bare.translate(LOOKALIKES))
 
 
 def terms_of(forms: pa.Array) -> np.ndarray:
@@ -94,16 +121,21 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     peak = np.zeros(len(texts))
     np.maximum.at(peak, owners, strongest[words.codes[hits]])
     is_you, n_words = _is_one_of(forms, SECOND_PERSON), np.maximum(words.counts, 1)
+    is_strong = is_insult | (strongest >= _STRONG_EVIDENCE)
+    kinds = forms.dictionary_encode().indices.to_numpy()[words.codes[hits]]
+    distinct_owners = np.unique(kinds.astype(np.int64) * len(texts) + owners) % max(len(texts), 1)
 
     def share(of_vocabulary: np.ndarray) -> np.ndarray:
         return words.totals(of_vocabulary[words.codes]) / n_words
 
     features = {
+        "worst_passage_hits": _worst_passage_hits(words, hits, owners),
+        "log_distinct_hits": np.log1p(np.bincount(distinct_owners, minlength=len(texts))),
         "log_words": np.log1p(words.counts),
         "insult_density": share(is_insult),
         "learned_word_density": share(evidence[0] > 0),
         "learned_stem_density": share(evidence[1:].any(axis=0)),
-        "strong_term_density": share(is_insult | (strongest >= _STRONG_EVIDENCE)),
+        "strong_term_density": share(is_strong),
         "strongest_evidence": np.minimum(peak, 2 * _STRONG_EVIDENCE),
         "log_hits": np.log1p(np.bincount(owners, minlength=len(texts))),
         "second_person_density": share(is_you),
@@ -121,6 +153,14 @@ def _is_one_of(forms: pa.Array, words: list[str]) -> np.ndarray:
     return pc.is_in(forms, pa.array(words, forms.type)).to_numpy(zero_copy_only=False)
 
 
+def _worst_passage_hits(words: Tokens, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The most lexicon hits that any ``PASSAGE_WORDS`` consecutive words of each text hold."""
+    stops = np.minimum(hits + PASSAGE_WORDS, words.bounds[owners + 1])
+    most = np.zeros(len(words.counts), np.int64)
+    np.maximum.at(most, owners, np.searchsorted(hits, stops) - np.arange(len(hits)))
+    return most
+
+
 def _addressed_hits(
     words: Tokens, is_you: np.ndarray, hits: np.ndarray, owners: np.ndarray
 ) -> np.ndarray:
