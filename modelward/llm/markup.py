@@ -36,6 +36,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_MAIN_MARK = re.compile(r"""(?:^|\s)(?:role\s*=\s*["']?main|itemprop\s*=\s*["']?articlebody)\b""")
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 _HIDDEN = re.compile(r"""\shidden(?:=\S*)?\s*(?:$|\s[\w-]+=)|display\s*:\s*none""")
 # Elements that their next sibling closes.
@@ -69,6 +70,8 @@ class _Element(NamedTuple):
     text_kind: str = "loose"
     in_wrapper: bool = False
     in_article: bool = False
+    # Whether a form is all that keeps the element from being open.
+    only_in_form: bool = False
 
 
 def scan(page: str) -> Iterator[Token]:
@@ -123,22 +126,25 @@ def _close(stack: list[_Element], open_names: Counter, name: str) -> _Element:
 
 
 def _open(parent: _Element, name: str, attributes: str) -> _Element:
-    words, is_hidden = frozenset(), False
+    words, is_hidden, is_main = frozenset(), False, name == "main"
     if attributes and name not in ("html", "body"):
         attributes = attributes.lower()
         naming = _STATE_CLASS.sub("", " ".join(_NAMING.findall(attributes)))
         words, is_hidden = frozenset(re.findall("[a-z]+", naming)), _HIDDEN.search(attributes)
+        is_main = is_main or _MAIN_MARK.search(attributes)
 
     # The header of an article holds its headline; any other header belongs to the site.
     if name == "header" or "header" in words:
         is_furniture = not parent.in_wrapper
     else:
         is_furniture = name in FURNITURE
-    zone = parent.zone
-    if name == "main":
+    zone, is_marked = parent.zone, is_hidden or words & FURNITURE_WORDS
+    stays_in_form = parent.only_in_form and not is_furniture
+    only_in_form = not is_marked and (stays_in_form or zone == "open" and name == "form")
+    if is_main and not is_hidden or only_in_form and name == "article":
         # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-        zone = "open"
-    elif zone == "open" and (is_furniture or is_hidden or words & FURNITURE_WORDS):
+        zone, only_in_form = "open", False
+    elif zone == "open" and (is_furniture or is_marked):
         zone = "inset" if parent.in_wrapper else "furniture"
 
     is_open = zone == "open"
@@ -148,6 +154,7 @@ def _open(parent: _Element, name: str, attributes: str) -> _Element:
         _text_kind(name, parent.text_kind),
         parent.in_wrapper or is_open and (name in WRAPPERS or bool(words & WRAPPER_WORDS)),
         parent.in_article or is_open and name == "article",
+        only_in_form,
     )
 
 

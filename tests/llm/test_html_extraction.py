@@ -40,6 +40,11 @@ LAYOUTS = {
     "own header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article>",
     "hidden": f'<article>{BODY}<!-- <p>{OTHER} --><p hidden>{OTHER}</p><img alt="a > b"></article>',
     "all in a form": f"<form><ul>{LINKS}</ul><main>{BODY}</main><p>{OTHER}</p></form>",
+    "article in a form": f"""<form><div><article>{BODY}</article><p>{OTHER}</p></div>
+        <div class=comments><article><p>{OTHER}</p></article></div></form>""",
+    "main by role": f'<div class="sidebar-layout"><div role="main">{BODY}</div><p>{OTHER}</div>',
+    "body by property": f"<div class=widget><div itemprop='articleBody'>{BODY}</div></div>",
+    "hidden main": f"<main hidden><p>{OTHER} {OTHER}</p></main><main>{BODY}</main>",
     "cut short": f'<body class="has-sidebar">{BODY}<script>{OTHER}',
 }
 
