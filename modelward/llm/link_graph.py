@@ -5,15 +5,26 @@ flows from blocked seeds against them (Krishnan and Raj, 2006): whoever links to
 suspect, while being linked from one is harmless.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from modelward.functions.sql import literal, named
 from modelward.operators.joins import hot_keys, lane_count, salt, salted_join, stack
-from modelward.workspace import checkpoint, release, scratch_table
+from modelward.workspace import (
+    checkpoint,
+    release,
+    scratch_scope,
+    scratch_table,
+    shuffle_partitions,
+)
 
 DAMPING = 0.85
 N_STEPS = 20
 
+_KEYS = ["host", "lane"]
 _SUMS = {"trust": "sum(trust)", "distrust": "sum(distrust)"}
 
 
@@ -27,20 +38,37 @@ def propagate(
     ``damping`` times its share of its neighbours' scores, followed for ``n_steps`` links. That is
     personalised PageRank in units of one seed, so thresholds hold whatever the size of the graph.
     """
-    flows = _flows(links, damping)
-    hot, lanes = hot_keys(flows, ["host"]), lane_count(links.sparkSession)
-    waves = [scratch_table(_sum_by_host(seeds))]
-    for _ in range(n_steps):
-        salted, wave = salt(flows, waves[-1], ["host"], hot, lanes, "lane")
-        passed = salted.join(wave, ["host", "lane"]).selectExpr(
-            "neighbour AS host", "trust * onward AS trust", "distrust * backward AS distrust"
-        )
-        waves.append(scratch_table(_sum_by_host(passed)))
-        if waves[-1].isEmpty():
-            break
-    scores = checkpoint(_sum_by_host(stack(*waves)))
-    release(flows, *waves)
-    return scores
+    with scratch_scope() as keep:
+        flows, waves = _flows(links, damping), [scratch_table(_sum_by_host(seeds))]
+        salting = ["host"], hot_keys(flows, ["host"]), lane_count(links.sparkSession), "lane"
+        with _ready_to_merge(salt(flows, waves[0], *salting)[0]) as placed:
+            for _ in range(n_steps):
+                wave = salt(flows, waves[-1], *salting)[1]
+                passed = placed.join(wave.hint("merge"), _KEYS).selectExpr(
+                    "neighbour AS host",
+                    "trust * onward AS trust",
+                    "distrust * backward AS distrust",
+                )
+                waves.append(scratch_table(_sum_by_host(passed)))
+                if waves[-1].isEmpty():
+                    break
+        return keep(checkpoint(_sum_by_host(stack(*waves))))
+
+
+@contextmanager
+def _ready_to_merge(flows: DataFrame) -> Iterator[DataFrame]:
+    """The flows, shuffled and sorted by the join key once, so that each step moves only scores.
+
+    The cache keeps its lineage, so a part that is lost with an executor is built again.
+    """
+    by_key = flows.repartition(shuffle_partitions(flows.sparkSession), *_KEYS)
+    placed = by_key.sortWithinPartitions(*_KEYS).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark knows a cache's partitioning only once it is filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
 
 
 def _sum_by_host(scores: DataFrame) -> DataFrame:
