@@ -4,11 +4,11 @@ Words are counted over the whole corpus in a large hash table. Frequent words be
 their own, and rarer words share symbols with others of like frequency. A word's probability is
 that of its symbol, which the network predicts from both sides, times its share of that symbol.
 
-The network is trained on every document: each task continues the current model on its own texts,
+The network is trained on every word: each task continues the current model on its own texts,
 and the results are averaged by their numbers of examples (McDonald, Hall and Mann, 2010).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 
 from modelward.llm.columns import text_of, with_fields
 from modelward.llm.corpus_sums import hashed_counts, sum_over_texts
-from modelward.llm.tokens import Tokens, chain, per_text, positions, segment_sums, split
+from modelward.llm.tokens import Tokens, chain, per_text, positions, split
 from modelward.llm.window_network import Shape, WindowNetwork
 from modelward.workspace import spread
 
 N_CELLS = 1 << 20
-MASK_RATE = 0.075
 N_PASSES = 2
 LEARNING_RATE = 0.01
 
@@ -54,13 +53,12 @@ def fit_masked_model(
     shape: Shape = Shape(),
     n_cells: int = N_CELLS,
     n_passes: int = N_PASSES,
-    mask_rate: float = MASK_RATE,
     learning_rate: float = LEARNING_RATE,
     seed: int = 0,
 ) -> MaskedModel:
     """Count all words, then train for ``n_passes`` over all texts.
 
-    Each pass masks a fresh ``mask_rate`` of the words of every text. A rerun on the same
+    Every word of every text is a training target in exactly one of the passes. A rerun on the same
     partitions gives the same model; other partitions give a slightly different one. Repeated rows
     count repeatedly, NULL texts are empty, and a corpus without words gives a uniform model.
     """
@@ -71,8 +69,9 @@ def fit_masked_model(
     start = WindowNetwork.from_counts(shape, symbol_counts, seed)
     model = MaskedModel(vocabulary, shape, start.parameters)
     for number in range(n_passes):
-        salt, rate = seed * n_passes + number, learning_rate * (1 - number / (n_passes + 1))
-        train = partial(_train, model=model, mask_rate=mask_rate, rate=rate, salt=salt)
+        rate = learning_rate * (1 - number / (n_passes + 1))
+        choose = partial(pass_positions, number=number, n_passes=n_passes, seed=seed)
+        train = partial(_train, model=model, choose=choose, rate=rate)
         sums = sum_over_texts(texts, train, len(model.parameters) + 1)
         if n_examples := sums[-1]:
             model = model._replace(parameters=(sums[:-1] / n_examples).astype(np.float32))
@@ -94,6 +93,15 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text: str = "te
     return with_fields(spread(docs), per_text(partial(_score, model=model), fields, text_of(text)))
 
 
+def pass_positions(words: Tokens, number: int, n_passes: int, seed: int) -> np.ndarray:
+    """The positions that one pass learns from, shuffled. Each is dealt to exactly one pass."""
+    # Draws depend on the text alone, so they agree between passes however the rows are ordered.
+    text_hashes = words.totals(words.hashes()) + np.uint64(seed << 48)
+    draws = chain(np.repeat(text_hashes, words.counts), positions(words.bounds))
+    chosen = np.flatnonzero(draws % np.uint64(n_passes) == number)
+    return chosen[np.argsort(draws[chosen])]
+
+
 def _cells(words: Tokens, n_cells: int) -> np.ndarray:
     return (words.hashes() % np.uint64(n_cells)).view(np.int64)
 
@@ -111,7 +119,7 @@ def _assign_symbols(counts: np.ndarray, n_symbols: int) -> Vocabulary:
 
 
 def _train(
-    chunks: Iterator[pa.Array], model: MaskedModel, mask_rate: float, rate: float, salt: int
+    chunks: Iterator[pa.Array], model: MaskedModel, choose: Callable, rate: float
 ) -> np.ndarray:
     """One task's parameters after training, times its number of examples, and then that number."""
     network, n_examples = WindowNetwork(model.shape, model.parameters), 0
@@ -119,11 +127,7 @@ def _train(
         words = split(texts)
         cells = _cells(words, len(model.vocabulary.symbols))
         symbols = model.vocabulary.symbols[cells]
-        # Draws depend on the text alone, so a retried task masks the same words.
-        text_hashes = segment_sums(cells.view(np.uint64), words.bounds) + np.uint64(salt << 48)
-        draws = chain(np.repeat(text_hashes, words.counts), positions(words.bounds)) >> 32
-        masked = np.flatnonzero(draws < mask_rate * 2**32)
-        masked = masked[np.argsort(draws[masked], kind="stable")]
+        masked = choose(words)
         windows, targets = network.windows(symbols, words.bounds, masked), symbols[masked]
         for start in range(0, len(masked), _TRAINING_BATCH):
             batch = slice(start, start + _TRAINING_BATCH)

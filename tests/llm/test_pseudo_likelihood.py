@@ -5,10 +5,17 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from modelward.llm import jobs
-from modelward.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
+from modelward.llm.pseudo_likelihood import (
+    N_PASSES,
+    fit_masked_model,
+    pass_positions,
+    score_pseudo_likelihood,
+)
+from modelward.llm.tokens import split
 from modelward.llm.window_network import Shape, WindowNetwork
 from tests.llm.support import odd_documents, table, with_clashing_columns, words
 
@@ -57,7 +64,7 @@ def counting_text(seed: int) -> str:
 
 def test_word_order_is_learned_and_odd_rows_are_scored(session):
     corpus = table(session, [(n, counting_text(n)) for n in range(1500)] + [(None, None)])
-    model = fit_masked_model(corpus, shape=SMALL, n_cells=4096, mask_rate=1.0, learning_rate=0.03)
+    model = fit_masked_model(corpus, shape=SMALL, n_cells=4096, learning_rate=0.03)
     ordered = counting_text(-1)
     shuffled = " ".join(random.Random(0).sample(ordered.split(), 100))
     docs = [(20, ordered), (21, shuffled), *odd_documents()]
@@ -75,6 +82,26 @@ def test_word_order_is_learned_and_odd_rows_are_scored(session):
             assert (row.pseudo_log_likelihood, row.pseudo_perplexity) == (0, None)
 
 
+def test_the_passes_share_out_every_position():
+    tokens = split(pa.array([text or "" for _, text in odd_documents()]))
+    dealt = [pass_positions(tokens, number, N_PASSES, seed=0) for number in range(N_PASSES)]
+    np.testing.assert_array_equal(np.sort(np.concatenate(dealt)), np.arange(len(tokens.codes)))
+
+
+def perplexities(spark, model, *texts: str) -> list[float]:
+    scored = score_pseudo_likelihood(table(spark, enumerate(texts)), model)
+    return [row.pseudo_perplexity for row in sorted(scored.collect())]
+
+
+def test_word_order_is_learned_with_the_default_settings(spark):
+    n_texts = 1000 * spark.sparkContext.defaultParallelism
+    model = fit_masked_model(table(spark, [(n, counting_text(n)) for n in range(n_texts)]))
+    text = counting_text(-1)
+    jumbled = " ".join(random.Random(0).sample(text.split(), 100))
+    ordered, shuffled = perplexities(spark, model, text, jumbled)
+    assert ordered < 4 and shuffled > 20
+
+
 def test_an_empty_corpus_gives_a_uniform_model(spark):
     model = fit_masked_model(table(spark, []), shape=SMALL, n_cells=100)
     scored = score_pseudo_likelihood(table(spark, [(1, "any three words")]), model)
