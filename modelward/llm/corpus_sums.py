@@ -1,4 +1,4 @@
-"""Adding up one fixed-size array per task, such as hashed counts or model weights."""
+"""Adding up one fixed-size array per task, such as hashed counts."""
 
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -41,17 +41,3 @@ def sum_over_texts(
     for batch in filter(len, overall.toArrow().to_batches()):
         total[batch["key"].to_numpy()] = from_binary(batch["vector"], np.float64)
     return total.ravel()[:length]
-
-
-def hashed_counts(
-    texts: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], n_cells: int
-) -> np.ndarray:
-    """How often ``cells_of``, given every chunk of the texts, names each cell of a hash table."""
-
-    def count(pieces: Iterator[pa.Array]) -> np.ndarray:
-        counts = np.zeros(n_cells, np.int64)
-        for chunk in pieces:
-            np.add.at(counts, cells_of(chunk), 1)
-        return counts
-
-    return sum_over_texts(texts, count, n_cells)

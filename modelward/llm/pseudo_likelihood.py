@@ -1,11 +1,13 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a window network.
 
-Words are counted over the whole corpus in a large hash table. Frequent words become symbols of
-their own, and rarer words share symbols with others of like frequency. A word's probability is
-that of its symbol, which the network predicts from both sides, times its share of that symbol.
-
-The network is trained on every word: each task continues the current model on its own texts,
-and the results are averaged by their numbers of examples (McDonald, Hall and Mann, 2010).
+Every distinct word of the corpus is counted. Each word of a minimum count is a symbol of its own,
+so the vocabulary grows with the corpus; rarer words share a symbol with those of the same count. A
+word's probability is that of its symbol, which the network predicts from both sides, times its
+share of that symbol.
+
+The network is trained on every word: each task continues the current model on its own texts, and
+the results are averaged by their numbers of examples (McDonald, Hall and Mann, 2010). A parameter
+is averaged over the tasks that changed it, so what is learned of a rare word is not watered down.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,33 +16,51 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from modelward.functions.matrices import from_binary, to_binary
 from modelward.llm.columns import text_of, with_fields
-from modelward.llm.corpus_sums import hashed_counts, sum_over_texts
-from modelward.llm.tokens import Tokens, chain, per_text, positions, split
+from modelward.llm.tokens import Tokens, chain, chunks, hash_strings, per_text, positions, split
 from modelward.llm.window_network import Shape, WindowNetwork
-from modelward.workspace import spread
+from modelward.workspace import broadcast, scratch_scope, shuffle_partitions, spread
 
-N_CELLS = 1 << 20
+MIN_COUNT = 5
+N_UNSEEN = 1 << 20
 N_PASSES = 2
 LEARNING_RATE = 0.01
 
 _TRAINING_BATCH = 2048
 _SCORING_BATCH = 4096
-# The count that is added to every cell, so that unseen words have a probability.
+# The count that is granted to a word outside the corpus, so that it has a probability.
 _UNSEEN = 0.01
+# Changes to the parameters travel in slices of this length.
+_SLICE = 1 << 15
+_CHANGES = "start bigint, n_examples bigint, change binary"
 
 
 class Vocabulary(NamedTuple):
-    """For each cell of the hash table, its symbol and the log of its share of that symbol."""
+    """For each word, by ascending ``keys``, its symbol and the log of its share of that symbol.
+
+    One more symbol and share at the end are those of any unseen word.
+    """
 
+    keys: np.ndarray
     symbols: np.ndarray
     log_shares: np.ndarray
 
+    def entries(self, words: Tokens) -> np.ndarray:
+        """Each token's place in ``symbols`` and ``log_shares``."""
+        keys, distinct = np.unique(_keys(words), return_inverse=True)
+        places = np.searchsorted(self.keys, keys)
+        is_known = places < len(self.keys)
+        is_known[is_known] = self.keys[places[is_known]] == keys[is_known]
+        return np.where(is_known, places, len(self.keys))[distinct][words.codes]
+
 
 class MaskedModel(NamedTuple):
-    """A trained model; its size is fixed by its settings, not by the corpus."""
+    """A trained model. It grows with the vocabulary, and each process that uses it holds it all."""
 
     vocabulary: Vocabulary
     shape: Shape
@@ -51,30 +71,32 @@ def fit_masked_model(
     docs: DataFrame,
     text: str = "text",
     shape: Shape = Shape(),
-    n_cells: int = N_CELLS,
+    min_count: int = MIN_COUNT,
+    n_unseen: int = N_UNSEEN,
     n_passes: int = N_PASSES,
     learning_rate: float = LEARNING_RATE,
     seed: int = 0,
 ) -> MaskedModel:
-    """Count all words, then train for ``n_passes`` over all texts.
+    """Count all words, size the network for them, then train for ``n_passes`` over all texts.
 
     Every word of every text is a training target in exactly one of the passes. A rerun on the same
-    partitions gives the same model; other partitions give a slightly different one. Repeated rows
-    count repeatedly, NULL texts are empty, and a corpus without words gives a uniform model.
+    partitions and cores gives the same model; others give a slightly different one. Repeated rows
+    count repeatedly, and NULL texts are empty. Some probability is set aside for ``n_unseen`` words
+    outside the corpus; a corpus without words gives a uniform model of those.
     """
-    texts = spread(docs.select(text_of(text).alias("text")))
-    counts = hashed_counts(texts, lambda chunk: _cells(split(chunk), n_cells), n_cells) + _UNSEEN
-    vocabulary = _assign_symbols(counts, shape.n_symbols)
-    symbol_counts = np.bincount(vocabulary.symbols, counts, shape.n_symbols)
-    start = WindowNetwork.from_counts(shape, symbol_counts, seed)
+    spark, texts = docs.sparkSession, spread(docs.select(text_of(text).alias("text")))
+    vocabulary, counts = _assign_symbols(*_count_words(texts), min_count, n_unseen)
+    shape = shape.holding(counts)
+    start = WindowNetwork.from_counts(shape, counts, seed)
     model = MaskedModel(vocabulary, shape, start.parameters)
+    # Each task sends back about a model's worth of changes, so there is just one per core.
+    shares = texts.coalesce(spark.sparkContext.defaultParallelism)
     for number in range(n_passes):
         rate = learning_rate * (1 - number / (n_passes + 1))
         choose = partial(pass_positions, number=number, n_passes=n_passes, seed=seed)
-        train = partial(_train, model=model, choose=choose, rate=rate)
-        sums = sum_over_texts(texts, train, len(model.parameters) + 1)
-        if n_examples := sums[-1]:
-            model = model._replace(parameters=(sums[:-1] / n_examples).astype(np.float32))
+        with scratch_scope():
+            train = partial(_train, shared=broadcast(spark, model), choose=choose, rate=rate)
+            _apply_changes(model.parameters, shares.mapInArrow(train, _CHANGES))
     return model
 
 
@@ -90,7 +112,9 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text: str = "te
         "pseudo_log_likelihood": pa.float64(),
         "pseudo_perplexity": pa.float64(),
     }
-    return with_fields(spread(docs), per_text(partial(_score, model=model), fields, text_of(text)))
+    # The result is lazy and may outlive a scratch scope, so Spark's cleaner ends this broadcast.
+    score = partial(_score, shared=docs.sparkSession.sparkContext.broadcast(model))
+    return with_fields(spread(docs), per_text(score, fields, text_of(text)))
 
 
 def pass_positions(words: Tokens, number: int, n_passes: int, seed: int) -> np.ndarray:
@@ -102,46 +126,86 @@ def pass_positions(words: Tokens, number: int, n_passes: int, seed: int) -> np.n
     return chosen[np.argsort(draws[chosen])]
 
 
-def _cells(words: Tokens, n_cells: int) -> np.ndarray:
-    return (words.hashes() % np.uint64(n_cells)).view(np.int64)
+def _keys(words: Tokens) -> np.ndarray:
+    """The 64-bit hashes by which the distinct words are told apart."""
+    return hash_strings(words.vocabulary).view(np.int64)
+
+
+def _split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    return (split(chunk) for batch in batches for chunk in chunks(batch["text"]))
+
+
+def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all distinct words, ascending, and how often each occurs."""
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _split_all(batches):
+            yield pa.record_batch({"key": _keys(words), "n": np.bincount(words.codes)})
 
-def _assign_symbols(counts: np.ndarray, n_symbols: int) -> Vocabulary:
-    """Give most symbols to single frequent cells, and cut the other cells into equal masses."""
-    order = np.argsort(-counts, kind="stable")
-    n_own = min(n_symbols * 7 // 8, len(counts))
-    rare = counts[order[n_own:]]
-    shared = n_own + (np.cumsum(rare) - rare) / (rare.sum() or 1) * (n_symbols - n_own)
-    symbols = np.empty(len(counts), np.int32)
-    symbols[order] = np.minimum(np.concatenate([np.arange(n_own), shared]), n_symbols - 1)
-    shares = counts / np.bincount(symbols, counts)[symbols]
-    return Vocabulary(symbols, np.log(shares).astype(np.float32))
+    tallies = texts.mapInArrow(tally, "key bigint, n bigint")
+    totals = tallies.groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    return totals["key"].to_numpy(), totals["n"].to_numpy()
+
+
+def _assign_symbols(
+    keys: np.ndarray, counts: np.ndarray, min_count: int, n_unseen: int
+) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and its symbols' counts, descending. Unseen words join those seen once."""
+    kinds = np.append(np.where(counts >= min_count, np.arange(len(counts)), -counts), -1)
+    kinds = np.unique(kinds, return_inverse=True)[1]
+    masses = np.bincount(kinds, np.append(counts, n_unseen * _UNSEEN))
+    order = np.argsort(-masses, kind="stable")
+    symbols = np.argsort(order).astype(np.int32)[kinds]
+    shares = np.append(counts, _UNSEEN) / masses[kinds]
+    return Vocabulary(keys, symbols, np.log(shares).astype(np.float32)), masses[order]
 
 
 def _train(
-    chunks: Iterator[pa.Array], model: MaskedModel, choose: Callable, rate: float
-) -> np.ndarray:
-    """One task's parameters after training, times its number of examples, and then that number."""
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, choose: Callable, rate: float
+) -> Iterator[pa.RecordBatch]:
+    """The ``_CHANGES`` that one task's texts make to the parameters."""
+    model = shared.value
     network, n_examples = WindowNetwork(model.shape, model.parameters), 0
-    for texts in chunks:
-        words = split(texts)
-        cells = _cells(words, len(model.vocabulary.symbols))
-        symbols = model.vocabulary.symbols[cells]
-        masked = choose(words)
+    for words in _split_all(batches):
+        symbols, masked = model.vocabulary.symbols[model.vocabulary.entries(words)], choose(words)
         windows, targets = network.windows(symbols, words.bounds, masked), symbols[masked]
         for start in range(0, len(masked), _TRAINING_BATCH):
             batch = slice(start, start + _TRAINING_BATCH)
             network.learn(windows[:, batch], targets[batch], rate)
         n_examples += len(masked)
-    return np.append(network.parameters, 1.0) * n_examples
+    for start in range(0, len(model.parameters), _SLICE):
+        part = slice(start, start + _SLICE)
+        if (change := network.parameters[part] - model.parameters[part]).any():
+            yield pa.record_batch(_change_row(start, n_examples, change))
+
+
+def _change_row(start: int, n_examples: int, change: np.ndarray) -> dict:
+    content = to_binary(change.astype(np.float32)[None])
+    return {"start": [start], "n_examples": [n_examples], "change": content}
+
+
+def _average(rows: pa.Table) -> pa.Table:
+    """One slice's changes, each averaged over the tasks that made one."""
+    changes = from_binary(rows["change"].combine_chunks(), np.float32)
+    weights = rows["n_examples"].to_numpy().astype(np.float64)
+    mean = weights @ changes / np.maximum(weights @ (changes != 0), 1)
+    return pa.table(_change_row(rows["start"][0].as_py(), int(weights.sum()), mean))
+
+
+def _apply_changes(parameters: np.ndarray, changes: DataFrame) -> None:
+    """Add the tasks' average changes to the parameters, fetching one partition at a time."""
+    slices = changes.repartition(shuffle_partitions(changes.sparkSession), "start").groupBy("start")
+    for row in slices.applyInArrow(_average, _CHANGES).toLocalIterator(prefetchPartitions=True):
+        parameters[row.start : row.start + _SLICE] += np.frombuffer(row.change, np.float32)
 
 
-def _score(texts: pa.Array, model: MaskedModel) -> dict:
-    network, words = WindowNetwork(model.shape, model.parameters), split(texts)
-    cells = _cells(words, len(model.vocabulary.symbols))
-    symbols = model.vocabulary.symbols[cells]
+def _score(texts: pa.Array, shared: Broadcast) -> dict:
+    model, words = shared.value, split(texts)
+    network = WindowNetwork(model.shape, model.parameters, copy=False)
+    entries = model.vocabulary.entries(words)
+    symbols = model.vocabulary.symbols[entries]
     windows = network.windows(symbols, words.bounds, np.arange(len(symbols)))
-    log_probabilities = model.vocabulary.log_shares[cells].astype(np.float64)
+    log_probabilities = model.vocabulary.log_shares[entries].astype(np.float64)
     for start in range(0, len(symbols), _SCORING_BATCH):
         batch = slice(start, start + _SCORING_BATCH)
         log_probabilities[batch] += network.log_probabilities(windows[:, batch], symbols[batch])

@@ -1,58 +1,102 @@
 """A small network that predicts a masked symbol from the symbols on both sides of it.
 
 Each position of the window has its own embedding table; their sum passes through a rectifier. The
-output is a two-level softmax (Goodman, 2001): first the symbol's group, then its place there. That
-costs the square root of a full softmax and still gives exactly normalised probabilities.
+output is a two-level softmax (Goodman, 2001) over classes: first the group, then the place there. A
+frequent symbol is a class of its own. In the other classes, a binary tree of logistic choices leads
+to the symbol (Morin and Bengio, 2005). So every symbol is predicted from its window with an exactly
+normalised probability, at a cost that grows with the logarithm of the number of symbols.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
-from modelward.llm.tokens import bounds_of
+from modelward.llm.tokens import bounds_of, positions, segment_sums
+
+_PATHS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Shape:
-    """``reach`` symbols on each side, ``width`` hidden units, and the layout of the output."""
+    """``reach`` symbols on each side, ``width`` hidden units, and the layout of the output.
+
+    ``class_sizes`` tells how many consecutive symbols each class holds; by default one each.
+    """
 
     reach: int = 2
     width: int = 32
     n_groups: int = 32
     group_size: int = 64
+    class_sizes: tuple[int, ...] = ()
+
+    def holding(self, counts: np.ndarray) -> "Shape":
+        """This shape with room for symbols of these descending counts, however many they are."""
+        if len(counts) <= self.n_classes:
+            return replace(self, class_sizes=())
+        n_single = self.n_classes * 7 // 8
+        masses, shared = np.cumsum(counts[n_single:]), np.arange(self.n_classes - n_single)
+        # The shared classes get equal masses, as far as that leaves none of them empty.
+        starts = np.searchsorted(masses, masses[-1] * shared / len(shared))
+        starts = np.maximum.accumulate(starts - shared) + shared
+        sizes = np.diff(starts, append=len(masses)).tolist()
+        return replace(self, class_sizes=(1,) * n_single + tuple(sizes))
+
+    @property
+    def n_classes(self) -> int:
+        """The number of outcomes of the two-level softmax."""
+        return self.n_groups * self.group_size
+
+    @cached_property
+    def class_bounds(self) -> np.ndarray:
+        """The offsets that delimit the symbols of each class."""
+        return bounds_of(self.class_sizes or [1] * self.n_classes)
 
     @property
     def n_symbols(self) -> int:
         """The number of symbols. The next number stands for the outside of a text."""
-        return self.n_groups * self.group_size
+        return int(self.class_bounds[-1])
 
     @property
     def layers(self) -> tuple[tuple[int, ...], ...]:
-        """The shapes of the embeddings, and of the weights and biases of both output levels."""
+        """The shapes of the embeddings, both softmax levels' weights and biases, and the forks.
+
+        A fork is an inner node of a class's tree; its row holds its weights and then its bias.
+        """
         return (
             (2 * self.reach, self.n_symbols + 1, self.width),
             (self.n_groups, self.width),
             (self.n_groups, 1),
             (self.n_groups, self.group_size, self.width),
             (self.n_groups, self.group_size, 1),
+            (self.n_symbols - self.n_classes, self.width + 1),
         )
 
 
 class WindowNetwork:
     """The network, as views into one flat array of ``parameters``."""
 
-    def __init__(self, shape: Shape, parameters: np.ndarray) -> None:
-        self.shape, self.parameters = shape, parameters.astype(np.float32)
+    def __init__(self, shape: Shape, parameters: np.ndarray, copy: bool = True) -> None:
+        self.shape, self.parameters = shape, parameters.astype(np.float32, copy=copy)
         ends = np.cumsum([np.prod(layer) for layer in shape.layers])
-        layers = map(np.reshape, np.split(self.parameters, ends[:-1]), shape.layers)
+        *layers, self.forks = map(np.reshape, np.split(self.parameters, ends[:-1]), shape.layers)
         self.embeddings, self.group_weights, self.group_bias, self.weights, self.bias = layers
 
     @classmethod
     def from_counts(cls, shape: Shape, counts: np.ndarray, seed: int) -> "WindowNetwork":
         """An untrained network, which predicts each symbol by its share of the counts."""
-        network = cls(shape, np.zeros(sum(np.prod(layer) for layer in shape.layers)))
-        network.embeddings[:] = np.random.default_rng(seed).normal(0, 0.3, shape.layers[0])
-        counts = counts.reshape(shape.n_groups, shape.group_size, 1) + 1e-6
+        size = sum(np.prod(layer) for layer in shape.layers)
+        network = cls(shape, np.zeros(size, np.float32), copy=False)
+        np.random.default_rng(seed).standard_normal(dtype=np.float32, out=network.embeddings)
+        network.embeddings *= 0.3
+        counts = np.pad(counts, (0, shape.n_symbols - len(counts))) + 1e-6
+        masses = np.zeros((len(network.forks), 2))
+        for start in range(0, shape.n_symbols, _PATHS_AT_ONCE):
+            symbols = np.arange(start, min(start + _PATHS_AT_ONCE, shape.n_symbols))
+            depths, forks, turns = network._paths(symbols)
+            np.add.at(masses.reshape(-1), 2 * forks + turns, np.repeat(counts[symbols], depths))
+        network.forks[:, -1] = np.log(masses[:, 1] / masses[:, 0])
+        counts = segment_sums(counts, shape.class_bounds).reshape(network.bias.shape)
         network.group_bias[:] = np.log(counts.sum(axis=1) / counts.sum())
         network.bias[:] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return network
@@ -76,6 +120,9 @@ class WindowNetwork:
             logits -= logits.max(axis=0)
             result[order] += logits[wanted, columns]
             result[order] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+        depths, forks, turns = self._paths(targets[order])
+        margins = _margins(self.forks.take(forks, axis=0), _fork_inputs(hidden, depths), turns)
+        result[order] -= segment_sums(np.logaddexp(0, -margins), bounds_of(depths))
         return result
 
     def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float) -> None:
@@ -98,16 +145,38 @@ class WindowNetwork:
         for group, span in spans:
             backward[span] += errors[:, span].T @ self.weights[group]
             _ascend(self.weights[group], self.bias[group], errors[:, span], hidden[span], rate)
+        self._learn_forks(targets[order], hidden, backward, rate)
         backward *= hidden > 0
-        units = np.arange(self.shape.width)
         for table, symbols in zip(self.embeddings, windows):
-            steps = (8 * rate / np.sqrt(np.bincount(symbols)[symbols])).astype(np.float32)
-            cells = (symbols[:, None] * self.shape.width + units).ravel()
-            np.add.at(table.reshape(-1), cells, (backward * steps[:, None]).ravel())
+            _ascend_rows(table, symbols, backward, 8 * rate)
+
+    def _learn_forks(
+        self, targets: np.ndarray, hidden: np.ndarray, backward: np.ndarray, rate: float
+    ) -> None:
+        """Step the forks above the targets, and add their share of the gradient to ``backward``."""
+        depths, forks, turns = self._paths(targets)
+        weights, inputs = self.forks.take(forks, axis=0), _fork_inputs(hidden, depths)
+        errors = (turns - 0.5) * (1 - np.tanh(_margins(weights, inputs, turns) / 2))
+        _ascend_rows(self.forks, forks, inputs, rate * errors)
+        weights *= errors.astype(np.float32)[:, None]
+        shared = np.flatnonzero(depths)
+        backward[shared] += np.add.reduceat(weights, bounds_of(depths)[shared])[:, :-1]
+
+    def _classes(self, symbols: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.shape.class_bounds, symbols, side="right") - 1
+
+    def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each target's number of forks; and end to end, those forks and the turns (0 or 1)."""
+        bounds, classes = self.shape.class_bounds, self._classes(targets)
+        # A class of n symbols is a heap: nodes 1 to n - 1 are forks, and n to 2n - 1 the symbols.
+        leaves = targets + bounds[classes + 1] - 2 * bounds[classes]
+        depths = np.frexp(leaves)[1] - 1
+        nodes = np.repeat(leaves, depths) >> positions(bounds_of(depths))
+        return depths, np.repeat(bounds[classes] - classes - 1, depths) + (nodes >> 1), nodes & 1
 
     def _by_group(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
         """An order that keeps groups together; in it the groups, slots and each group's span."""
-        groups, slots = np.divmod(targets, self.shape.group_size)
+        groups, slots = np.divmod(self._classes(targets), self.shape.group_size)
         order = np.argsort(groups.astype(np.int16), kind="stable")
         bounds = bounds_of(sizes := np.bincount(groups)).tolist()
         spans = [(group, slice(*bounds[group : group + 2])) for group in np.flatnonzero(sizes)]
@@ -127,6 +196,26 @@ class WindowNetwork:
         return self.group_weights @ hidden.T + self.group_bias, slots
 
 
+def _fork_inputs(hidden: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """Each example's hidden units and a 1 for the bias, once for every fork of its path."""
+    return np.repeat(np.hstack([hidden, np.ones_like(hidden[:, :1])]), depths, axis=0)
+
+
+def _margins(weights: np.ndarray, inputs: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """The log-odds that each fork gives to the turn that is taken."""
+    logits = np.einsum("ij,ij->i", weights, inputs)
+    return np.where(turns, logits, -logits)
+
+
+def _ascend_rows(
+    table: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rates: float | np.ndarray
+) -> None:
+    _, distinct, repeats = np.unique(rows, return_inverse=True, return_counts=True)
+    steps = (rates / np.sqrt(repeats)[distinct]).astype(np.float32)
+    cells = rows.astype(np.int64)[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.reshape(-1), cells.ravel(), (gradients * steps[:, None]).ravel())
+
+
 def _ascend(
     weights: np.ndarray, bias: np.ndarray, errors: np.ndarray, inputs: np.ndarray, rate: float
 ) -> None:

@@ -57,6 +57,28 @@ def test_a_step_follows_the_numerical_gradient():
         assert steps[index] == pytest.approx(speed * slope, abs=0.01)
 
 
+@pytest.mark.parametrize("n_symbols", [33, 300])
+def test_symbols_that_share_a_class_have_exact_probabilities_and_gradients(n_symbols):
+    counts, window = 1000 / np.arange(1, n_symbols + 1), np.array([[3], [32], [7], [9]])
+    shape, everything = SMALL.holding(counts), (np.tile(window, n_symbols), np.arange(n_symbols))
+    start = WindowNetwork.from_counts(shape, counts, seed=0)
+    untrained = np.exp(start.log_probabilities(*everything))
+    np.testing.assert_allclose(untrained, counts / counts.sum(), rtol=1e-4)
+    start.parameters[:] = np.random.default_rng(0).normal(0, 0.3, len(start.parameters))
+    assert np.exp(start.log_probabilities(*everything)).sum() == pytest.approx(1, abs=1e-5)
+
+    trained, example = WindowNetwork(shape, start.parameters), (window, np.array([n_symbols - 1]))
+    trained.learn(*example, rate=1.0)
+    steps = trained.parameters - start.parameters
+    assert (trained.forks != start.forks).any()
+    for index in np.flatnonzero(np.abs(steps) > 0.05):
+        nudged = WindowNetwork(shape, start.parameters)
+        nudged.parameters[index] += 1e-3
+        slope = (nudged.log_probabilities(*example) - start.log_probabilities(*example))[0] / 1e-3
+        speed = 8 if index < start.embeddings.size else 1
+        assert steps[index] == pytest.approx(speed * slope, abs=0.01)
+
+
 def counting_text(seed: int) -> str:
     start = random.Random(seed).randrange(20)
     return " ".join(f"n{(start + step) % 20}" for step in range(100))
@@ -64,7 +86,7 @@ def counting_text(seed: int) -> str:
 
 def test_word_order_is_learned_and_odd_rows_are_scored(session):
     corpus = table(session, [(n, counting_text(n)) for n in range(1500)] + [(None, None)])
-    model = fit_masked_model(corpus, shape=SMALL, n_cells=4096, learning_rate=0.03)
+    model = fit_masked_model(corpus, shape=SMALL, n_unseen=4096, learning_rate=0.03)
     ordered = counting_text(-1)
     shuffled = " ".join(random.Random(0).sample(ordered.split(), 100))
     docs = [(20, ordered), (21, shuffled), *odd_documents()]
@@ -102,8 +124,25 @@ def test_word_order_is_learned_with_the_default_settings(spark):
     assert ordered < 4 and shuffled > 20
 
 
+def test_thousands_of_equally_frequent_words_are_told_apart(spark):
+    rng, n_pairs = random.Random(0), 2000
+    pairs = [f"a{n} b{n} a{n} b{n}" for n in range(n_pairs)]
+    n_texts = 100 * spark.sparkContext.defaultParallelism
+    corpus = [(n, " ".join(rng.sample(pairs, n_pairs))) for n in range(n_texts)]
+    model = fit_masked_model(table(spark, corpus))
+    entries = model.vocabulary.entries(split(pa.array(pairs)))
+    symbols = model.vocabulary.symbols[entries].reshape(n_pairs, -1)
+    assert len(np.unique(symbols)) == 2 * n_pairs
+
+    rare = np.flatnonzero(symbols.min(axis=1) >= model.shape.n_classes).tolist()
+    text = " ".join(pairs[n] for n in rare)
+    mismatched = " ".join(f"a{n} b{m} a{n} b{m}" for n, m in zip(rare, rare[1:] + rare[:1]))
+    original, swapped = perplexities(spark, model, text, mismatched)
+    assert swapped > 1.5 * original
+
+
 def test_an_empty_corpus_gives_a_uniform_model(spark):
-    model = fit_masked_model(table(spark, []), shape=SMALL, n_cells=100)
+    model = fit_masked_model(table(spark, []), shape=SMALL, n_unseen=100)
     scored = score_pseudo_likelihood(table(spark, [(1, "any three words")]), model)
     assert scored.first().pseudo_perplexity == pytest.approx(100, rel=1e-3)
     assert score_pseudo_likelihood(table(spark, []), model).collect() == []
