@@ -37,8 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences of 4,096."""
-    return jobs.pack_with_checksums(docs)
+    """Place the tokens of every row, repeats included, in sequences of 4,096.
+
+    Each row of the result is a piece with its ``ids``, ``sequence_id`` and ``offset``, which is all
+    that ``assemble_sequences`` needs to give one padded row per sequence.
+    """
+    return jobs.pack_with_ids(docs)
 
 
 STAGES = [

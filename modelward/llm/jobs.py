@@ -88,9 +88,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_with_checksums(docs: DataFrame) -> DataFrame:
     """Pack documents, carrying a checksum of each piece in place of its token ids."""
-    pieces = cut_into_pieces(docs, tokenizer_definition(TOKENIZER_FILE), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack_pieces(_pieces(docs).drop("ids"))
+
+
+def pack_with_ids(docs: DataFrame) -> DataFrame:
+    """Pack documents, carrying each piece's token ``ids`` beside their checksum."""
+    return pack_pieces(_pieces(docs))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,5 +161,11 @@ def plan_source_mix(docs: DataFrame, size: Column, key: Column) -> MixPlan:
     return plan_mix(docs, SOURCE_WEIGHTS, size, key, total_share=MIX_SHARE, max_repeats=MAX_REPEATS)
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    pieces = cut_into_pieces(docs, tokenizer_definition(TOKENIZER_FILE), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

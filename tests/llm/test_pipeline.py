@@ -1,10 +1,14 @@
 """The pipeline's stages, each judged on its own input."""
 
+import zlib
+
 import pandas as pd
 
 import corpus_pipeline
+from modelward.llm.packing import assemble_sequences
 from modelward.workspace import scratch_table
 from tests.llm.support import edited, odd_documents, prose, table, with_clashing_columns
+from tests.llm.test_packing import document_ids
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -38,6 +42,17 @@ def test_every_stage_takes_effect_and_keeps_the_columns(session, tmp_path):
     assert ids["packing"] == ids["mixing"]
 
 
+def test_the_result_alone_gives_the_training_sequences(spark, tmp_path):
+    texts = {n: prose(n, 150) for n in range(100, 130)} | {130: prose(130, 5000)}
+    pieces = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, list(texts.items())))
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
+    assert len(sequences) > 1
+    for piece in pieces.collect():
+        expected = document_ids(texts[piece.doc_id])[piece.start :][:4096].tobytes()
+        assert sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] == expected
+        assert piece.ids_crc32 == zlib.crc32(expected)
+
+
 def test_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [])).collect() == []
 
