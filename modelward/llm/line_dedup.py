@@ -3,8 +3,12 @@
 A first pass sizes the leaves of the template tree. Most hold too few lines to matter. The lines of
 the others are shuffled once into pools of bounded size, and parsed there. A large leaf is spread
 over several pools, which then exchange their counted votes, so a leaf may have any size.
+
+A long line hardly recurs by chance, so two texts that share it verbatim are enough. Such lines are
+compared by their digests, and one occurrence stays.
 """
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,10 +34,12 @@ from modelward.workspace import (
 )
 
 MIN_DOCUMENTS = 5
+MAX_SHORT_WORDS = 50
 
 # What a line takes in a pool besides its own bytes.
 _LINE_OVERHEAD = 48
 _LINES = "text_key binary, line_number int, line string, leaf bigint"
+_DIGESTS = "text_key binary, line_number int, digest binary"
 _PARSED = "template string, n_texts bigint, text_keys array<binary>, line_numbers array<int>"
 
 
@@ -42,12 +48,16 @@ def recurring_lines(
     text: str = "text",
     min_documents: int = MIN_DOCUMENTS,
     tree: TemplateTree = TemplateTree(),
+    max_short_words: int = MAX_SHORT_WORDS,
 ) -> DataFrame:
-    """The lines whose template occurs in at least ``min_documents`` different texts.
+    """The lines whose template occurs in at least ``min_documents`` texts, and long repeats.
 
     The result has ``text_key`` (a digest of the text), the zero-based ``line_number``, the
     ``template`` and its ``n_documents``. Copies of a whole text count once, so they do not make
     each other boilerplate. Lines without a word, or with nothing but variables, have no template.
+
+    Any other line of more than ``max_short_words`` that two different texts share verbatim is
+    listed with a NULL template, except for its first occurrence in the text of the smallest key.
     """
     texts = spread(docs.select(*named(text_key=_text_key(text), text=text_of(text))))
     lines = texts.mapInArrow(partial(_route_lines, tree=tree), _LINES)
@@ -69,7 +79,10 @@ def recurring_lines(
         recurring = scratch_table(totals.where(F.col("n_documents") >= min_documents))
         places = "inline(arrays_zip(text_keys, line_numbers)) AS (text_key, line_number)"
         found = lookup_join(parsed, recurring, ["template"])
-        return keep(checkpoint(found.selectExpr(places, "template", "n_documents")))
+        found = found.selectExpr(places, "template", "n_documents")
+        repeats = _long_repeats(texts, max_short_words)
+        repeats = repeats.join(found, ["text_key", "line_number"], "left_anti")
+        return keep(checkpoint(found.unionByName(repeats, allowMissingColumns=True)))
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame, text: str = "text") -> DataFrame:
@@ -101,8 +114,8 @@ def _text_key(text: str) -> Column:
     return F.substring(F.unhex(F.sha2(text_of(text), 256)), 1, 16)
 
 
-def _route_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[pa.RecordBatch]:
-    """The lines with a word, and their leaves. A task passes on each text once, to thin floods."""
+def _split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines with a word, trimmed. A task passes on each text once, to thin floods."""
     seen = set()
     for block in blocks_of(batches, 4 * CHUNK_BYTES):
         new = {key: row for row, key in enumerate(block["text_key"].tolist()) if key not in seen}
@@ -114,10 +127,34 @@ def _route_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Itera
             "line_number": positions(split_texts.offsets.to_numpy()).astype(np.int32),
             "line": pc.ascii_trim_whitespace(split_texts.flatten()),
         }
-        lines = pa.record_batch(lines).filter(pc.not_equal(lines["line"], ""))
+        yield pa.record_batch(lines).filter(pc.not_equal(lines["line"], ""))
+
+
+def _route_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[pa.RecordBatch]:
+    for lines in _split_lines(batches):
         yield lines.append_column("leaf", pa.array(tree.leaves(lines["line"])))
 
 
+def _digest_long_lines(
+    batches: Iterator[pa.RecordBatch], max_short_words: int
+) -> Iterator[pa.RecordBatch]:
+    for lines in _split_lines(batches):
+        n_words = pc.list_value_length(pc.ascii_split_whitespace(lines["line"]))
+        long = lines.filter(pc.greater(n_words, max_short_words))
+        digests = [hashlib.sha256(line.encode()).digest()[:16] for line in long["line"].tolist()]
+        yield long.drop_columns("line").append_column("digest", pa.array(digests, pa.binary()))
+
+
+def _long_repeats(texts: DataFrame, max_short_words: int) -> DataFrame:
+    """All occurrences but one of each long line that different texts share."""
+    digest = partial(_digest_long_lines, max_short_words=max_short_words)
+    lines, place = scratch_table(texts.mapInArrow(digest, _DIGESTS)), "(text_key, line_number)"
+    totals = named(n_documents="count(DISTINCT text_key)", kept=f"min({place})")
+    shared = scratch_table(lines.groupBy("digest").agg(*totals).where("n_documents > 1"))
+    repeats = lookup_join(lines, shared, ["digest"]).where(f"{place} != kept")
+    return repeats.select("text_key", "line_number", "n_documents")
+
+
 def _pooled(lines: DataFrame, min_lines: int) -> DataFrame:
     """The lines of leaves with ``min_lines``, their ``pool``, and whether the leaf ``is_split``.
 

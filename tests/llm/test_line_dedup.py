@@ -1,5 +1,6 @@
 """Template lines against a plain version, and on planted boilerplate."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -26,6 +27,12 @@ def without_recurring_lines(docs: list[tuple]) -> list[tuple]:
         if set(template) != {"<*>"}:
             holders[template].append(place)
     dropped = {place for places in holders.values() if len(dict(places)) >= 5 for place in places}
+    verbatim = defaultdict(list)
+    for text, number in (place for place, cells in lines.items() if len(cells) > 50):
+        verbatim[text.split("\n")[number].encode().strip()].append((text, number))
+    for places in (places for places in verbatim.values() if len(dict(places)) >= 2):
+        places.sort(key=lambda place: (hashlib.sha256(place[0].encode()).digest(), place[1]))
+        dropped.update(places[1:])
 
     rows = []
     for doc_id, text in docs:
@@ -57,6 +64,19 @@ def test_variable_fields_do_not_hide_boilerplate(session):
     assert bag(cleaned.drop("_text_key")) == bag(without_recurring_lines(docs))
 
 
+def test_a_long_line_in_a_few_texts_stays_once(session):
+    twice, four_times, five_times, lone = (prose(seed, 51) for seed in range(4))
+    short = prose(4, 50)
+    shared = [twice, f" {twice}\r\n{twice}", *[four_times] * 4, *[five_times] * 5, *[short] * 4]
+    docs = [(n, f"{prose(100 + n, 60)}\n{line}") for n, line in enumerate(shared)]
+    docs += [(n, f"{lone}\n{lone}") for n in (30, 31)]
+    rows = table(session, docs)
+    cleaned = drop_lines(rows, recurring_lines(rows)).collect()
+    left = Counter(line.strip() for row in cleaned for line in row.text.split("\n"))
+    assert [left[line] for line in (twice, four_times, five_times, short, lone)] == [1, 1, 0, 4, 4]
+    assert bag(cleaned) == bag(without_recurring_lines(docs))
+
+
 def test_an_empty_table(spark):
     assert drop_lines(table(spark, []), recurring_lines(table(spark, []))).collect() == []
 
