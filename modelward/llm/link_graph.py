@@ -3,6 +3,9 @@
 Trust flows from trusted seeds along links (Gyöngyi, Garcia-Molina and Pedersen, 2004). Distrust
 flows from blocked seeds against them (Krishnan and Raj, 2006): whoever links to a bad host is
 suspect, while being linked from one is harmless.
+
+A seed's distrust is divided among its backlinks, so a large link farm dilutes it. Exposure does not
+shrink that way: it is the damped chance that following a host's own links leads to a blocked seed.
 """
 
 from collections.abc import Iterator
@@ -25,21 +28,23 @@ DAMPING = 0.85
 N_STEPS = 20
 
 _KEYS = ["host", "lane"]
-_SUMS = {"trust": "sum(trust)", "distrust": "sum(distrust)"}
+_SUMS = {"trust": "sum(trust)", "distrust": "sum(distrust)", "exposure": "sum(exposure)"}
 
 
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = DAMPING, n_steps: int = N_STEPS
 ) -> DataFrame:
-    """The ``host, trust, distrust`` of the seeds and of all hosts that they reach.
+    """The ``host, trust, distrust, exposure`` of the seeds and of all hosts that they reach.
 
     ``links`` has ``source, target``; repeats, NULLs and links of a host to itself are ignored.
     ``seeds`` has ``host, trust, distrust``, usually 0 or 1. A host's score is its seed value plus
     ``damping`` times its share of its neighbours' scores, followed for ``n_steps`` links. That is
-    personalised PageRank in units of one seed, so thresholds hold whatever the size of the graph.
+    personalised PageRank in units of one seed. A blocked seed's exposure is its seed value, and any
+    other host's is ``damping`` times the mean exposure of the hosts that it links to.
     """
     with scratch_scope() as keep:
-        flows, waves = _flows(links, damping), [scratch_table(_sum_by_host(seeds))]
+        waves = [scratch_table(_sum_by_host(seeds.withColumn("exposure", seeds["distrust"])))]
+        flows = _flows(links, waves[0], damping)
         salting = ["host"], hot_keys(flows, ["host"]), lane_count(links.sparkSession), "lane"
         with _ready_to_merge(salt(flows, waves[0], *salting)[0]) as placed:
             for _ in range(n_steps):
@@ -48,6 +53,7 @@ def propagate(
                     "neighbour AS host",
                     "trust * onward AS trust",
                     "distrust * backward AS distrust",
+                    "exposure * exposing AS exposure",
                 )
                 waves.append(scratch_table(_sum_by_host(passed)))
                 if waves[-1].isEmpty():
@@ -76,14 +82,18 @@ def _sum_by_host(scores: DataFrame) -> DataFrame:
     return scores.groupBy("host").agg(*named(**sums)).where("trust > 0 OR distrust > 0")
 
 
-def _flows(links: DataFrame, damping: float) -> DataFrame:
-    """For each link in both directions, the share of trust or of distrust that it passes on."""
+def _flows(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
+    """For each link in both directions, the share of each score that it passes on."""
     links = scratch_table(links.select("source", "target").where("source != target").distinct())
-    both_ways = "stack(2, source, target, true, target, source, false) AS (host, neighbour, along)"
-    ends = links.selectExpr(both_ways)
-    shares = ends.groupBy("host", "along").agg(*named(share=f"{literal(damping)} / count(*)"))
-    flows = salted_join(ends, shares, ["host", "along"]).selectExpr(
-        "host", "neighbour", "if(along, share, 0) AS onward", "if(along, 0, share) AS backward"
+    share = f"{literal(damping)} / count(*)"
+    blocked = seeds.where("distrust > 0").selectExpr("host AS source", "true AS is_blocked")
+    sources = links.groupBy("source").agg(*named(of_source=share)).join(blocked, "source", "left")
+    targets = links.groupBy("target").agg(*named(of_target=share))
+    shares = salted_join(links, sources, ["source"])
+    flows = salted_join(shares, targets, ["target"], key_source=links).selectExpr(
+        "stack(2, source, target, of_source, 0D, 0D,"
+        " target, source, 0D, of_target, if(is_blocked, 0D, of_source))"
+        " AS (host, neighbour, onward, backward, exposing)"
     )
     flows = scratch_table(flows)
     release(links)

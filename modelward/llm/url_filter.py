@@ -19,9 +19,11 @@ SUSPECT_WORDS = (
     "viagra warez xxx"
 ).split()
 
-# A blocked seed has distrust 1, and its only backlink 0.85.
+# A blocked seed has distrust 1, and its only backlink 0.85. A host that links only to blocked seeds
+# has exposure 0.85, however many others do so too.
 MAX_DISTRUST = 0.25
 
+_SCORES = "trust", "distrust", "exposure"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
@@ -90,19 +92,22 @@ def judge_urls(
     url: str = "url",
     max_distrust: float = MAX_DISTRUST,
 ) -> DataFrame:
-    """Add ``host, path, rule, verdict, trust, distrust``, replacing any columns of those names.
+    """Add ``host, path, rule, verdict, trust, distrust, exposure``, replacing any such columns.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a host is
-    blocked if its distrust in ``host_scores`` exceeds both ``max_distrust`` and its trust. A URL
-    that is NULL or lacks '://' has an empty host and path, and is allowed. Every row stays.
+    blocked if its distrust or its exposure in ``host_scores`` exceeds both ``max_distrust`` and its
+    trust. A URL that is NULL or lacks '://' has an empty host and path, and is allowed. Every row
+    stays.
     """
-    rest = pages.withColumns({"host": host_of(url), "path": path_of(url)}).drop("trust", "distrust")
+    rest = pages.withColumns({"host": host_of(url), "path": path_of(url)}).drop(*_SCORES)
     rows = lookup_join(rest, scores, ["host"], "left")
-    trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    by_links = F.when((distrust > max_distrust) & (distrust > trust), "block").otherwise("allow")
+    standing = {name: F.coalesce(name, F.lit(0.0)) for name in _SCORES}
+    suspicion = F.greatest(standing["distrust"], standing["exposure"])
+    is_suspect = (suspicion > max_distrust) & (suspicion > standing["trust"])
+    by_links = F.when(is_suspect, "block").otherwise("allow")
     rule = _longest_rule(rules, F.col("host"), F.col("path"))
     verdict = F.coalesce(rule["verdict"], by_links)
-    judged = named(rule=rule["name"], verdict=verdict, trust=trust, distrust=distrust)
+    judged = named(rule=rule["name"], verdict=verdict, **standing)
     return rows.select(*map(column, rest.drop("rule", "verdict").columns), *judged)
 
 

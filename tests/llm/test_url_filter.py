@@ -54,6 +54,21 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == {"casino.test", "farm.test", "feeder.test"}
 
 
+def test_a_farm_around_a_blocked_hub_is_blocked_however_large(session):
+    farm = [f"farm{n}.test" for n in range(300)]
+    pages = [page(host, "casino.test") for host in farm] + [
+        page("casino.test", "poker.test"),
+        page("feeder.test", farm[0]),
+        page("portal.test", "casino.test", *(f"shop{n}.test" for n in range(9))),
+    ]
+    rows = table(session, pages, PAGES)
+    judged = judge_urls(rows, jobs.URL_RULES, host_scores(rows, jobs.URL_RULES)).collect()
+    assert {row.host for row in judged if row.verdict == "allow"} == {"portal.test"}
+    others = {"casino.test": 1, "feeder.test": 0.85**2, "portal.test": 0.085}
+    exposures = {row.host: row.exposure for row in judged}
+    assert exposures == pytest.approx(dict.fromkeys(farm, 0.85) | others)
+
+
 def test_scores_are_personalised_pagerank(session):
     rng, n_hosts, damping = np.random.default_rng(0), 30, 0.2
     ends = [*rng.integers(n_hosts, size=(60, 2)).tolist(), *([n, 0] for n in range(n_hosts))]
