@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelward.functions.sql import fresh_name, literals, named, quoted
-from modelward.workspace import broadcast_bytes, shuffle_partitions
+from modelward.workspace import broadcast_bytes, checkpoint_measuring, shuffle_partitions
 
 MAX_LANES = 2048
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def row_bytes(df: DataFrame) -> Column:
     """The approximate size in memory of each row."""
@@ -32,9 +35,18 @@ def _value_bytes(value: str, data_type: T.DataType) -> str:
 
 def table_bytes(df: DataFrame) -> int:
     """Measure a table. For fixed-width columns this is only a row count."""
+    if df in _measured_bytes:
+        return _measured_bytes[df]
     return df.agg(F.sum(row_bytes(df))).collect()[0][0] or 0
 
 
+def sized_checkpoint(df: DataFrame) -> DataFrame:
+    """A checkpoint that is measured as it is written, so that ``table_bytes`` needs no scan."""
+    table, found = checkpoint_measuring(df, n_bytes=F.sum(row_bytes(df)))
+    _measured_bytes[table] = found.n_bytes or 0
+    return table
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether a table is within the broadcast limit."""
     return table_bytes(df) <= broadcast_bytes(df.sparkSession)

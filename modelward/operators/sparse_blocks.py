@@ -1,9 +1,10 @@
 """A text-by-term matrix cut into blocks of texts, and its products with tables of term rows.
 
-Each block is packed once into a few byte strings in a partition of its own. Tables of term rows
-hold ``VECTOR_ROWS`` of float32, keyed by the 64-bit hash of the term. The rows of the most widely
-used terms are broadcast, as far as the limit allows; a join sends the other rows to just the blocks
-that use them, so the vocabulary can be of any size.
+Each block is packed once into a few byte strings and stored in a bucket of its own. Results with a
+row per text are stored in matching buckets, so neither is ever shuffled; only term rows move. These
+are float32 vectors keyed by the 64-bit hash of the term. Those of the most widely used terms are
+broadcast, as far as the limit allows. The others are sent to just the blocks that use them, so the
+vocabulary can be of any size.
 """
 
 import math
@@ -12,27 +13,36 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelward.functions.matrices import from_binary, pieces, runs, to_binary
 from modelward.functions.sql import named
-from modelward.operators.joins import lookup_join
-from modelward.operators.vector_sums import VECTOR_ROWS, sum_sorted, vector_rows
-from modelward.workspace import block_bytes, broadcast, broadcast_bytes, checkpoint, release
-
-# Blocks, their results and the term rows sent to them all travel as such rows. ``part`` says what
-# a row is: one of a block's packed arrays, the row of a text or of a term, or something else.
-BLOCK_ROWS = f"block int, part int, {VECTOR_ROWS}"
+from modelward.operators.vector_sums import VECTOR_ROWS, sum_by_key, vector_rows
+from modelward.workspace import (
+    block_bytes,
+    broadcast,
+    broadcast_bytes,
+    bucketed_table,
+    checkpoint,
+    checkpoint_measuring,
+    release,
+)
+
+# Blocks, their results and the term rows sent to them all take this form. ``part`` says what a row
+# is: one of a block's packed arrays, the row of a text or of a term, or something else.
+BLOCK_ROWS = f"block bigint, part int, {VECTOR_ROWS}"
 PACKED, TEXT, TERM, OTHER = range(4)
+# A term's row, and the blocks that use the term.
+ADDRESSED_ROWS = f"{VECTOR_ROWS}, blocks array<bigint>"
 
 # A shared term's row is shuffled once per block that uses it, so blocks are as large as memory
 # allows. Against the block limit, an entry counts this many bytes, and so does each text or term.
 _ENTRY_BYTES, _ROW_BYTES = 16, 256
 # A small matrix is still cut into a few blocks, as long as each is worth a task.
 _MIN_BLOCKS, _MIN_BLOCK_ENTRIES = 8, 32768
-# A term's partial rows are summed in two steps when more blocks than this may send one.
+# A term's row is summed and handed out in two steps when more blocks than this may use it.
 _MAX_FAN_IN = 4096
 _ROWS_PER_BATCH = 2048
 _PACKED_TYPES = np.int64, np.int64, np.bool_, np.int32, np.int32, np.float64
@@ -51,140 +61,189 @@ class Block(NamedTuple):
     columns: np.ndarray
     weights: np.ndarray
 
+    @property
+    def label(self) -> int:
+        """The block's lowest id. Like all its ids, that hashes to the block's bucket."""
+        return int(self.item_ids[0])
+
     def times(self, per_term: np.ndarray) -> np.ndarray:
         """The block times one row per term, giving one row per text."""
         return _weighted_sums(self.rows, self.columns, self.weights, per_term, np.float64)
 
-    def transposed_times(self, per_text: np.ndarray, only_private: bool = False) -> np.ndarray:
-        """The transposed block times one row per text, giving one row per term or private term."""
-        wanted = self.is_private if only_private else np.ones(len(self.keys), bool)
+    def transposed_times(self, per_text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The transposed block times one row per text, giving one row per ``wanted`` term."""
         own = wanted[self.columns]
         columns = (wanted.cumsum() - 1)[self.columns[own]]
         return _weighted_sums(columns, self.rows[own], self.weights[own], per_text, np.float32)
 
+    def as_rows(
+        self, part: int, vectors: np.ndarray, keys: np.ndarray | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """A matrix as ``BLOCK_ROWS`` of this block, keyed by position unless ``keys`` are given."""
+        keys = np.arange(len(vectors)) if keys is None else keys
+        for start in range(0, len(keys), _ROWS_PER_BATCH):
+            some = slice(start, start + _ROWS_PER_BATCH)
+            yield _labelled(self.label, part, keys[some], to_binary(vectors[some]))
+
+
+# A kernel takes a block, its terms' rows and its texts' rows, and yields batches.
+Kernel = Callable[[Block, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
 
-# A kernel takes a block and its terms' rows, and yields batches.
-Kernel = Callable[[Block, np.ndarray], Iterable[pa.RecordBatch]]
+
+class TermRows(NamedTuple):
+    """A ``table`` of rows of some ``width``: the ``common`` ones, and any ``routed`` others."""
+
+    table: DataFrame
+    width: int
+    common: pa.Table
+    routed: DataFrame | None
 
 
 class BlockedMatrix(NamedTuple):
-    """``blocks``: the packed ``BLOCK_ROWS``. ``usage``: each key and block, with the key's uses."""
+    """``blocks``: the packed ``BLOCK_ROWS``, in ``n_blocks`` buckets."""
 
     blocks: DataFrame
-    usage: DataFrame
     n_texts: int
     n_blocks: int
 
     @classmethod
     def of(cls, weights: DataFrame) -> "BlockedMatrix":
         """Hash TF-IDF weights into the fewest blocks whose texts and terms fit in a task."""
-        spark = weights.sparkSession
-        entries = checkpoint(weights.selectExpr("item_id", "xxhash64(term) AS key", "weight"))
+        columns = "bigint(item_id) AS item_id", "xxhash64(term) AS key", "weight"
+        entries = checkpoint(weights.selectExpr(*columns))
         n_entries, n_texts = entries.selectExpr("count(*)", "count(DISTINCT item_id)").head()
-        needed = n_entries * _ENTRY_BYTES // block_bytes(spark) + 1
-        n_blocks = max(needed, min(n_entries // _MIN_BLOCK_ENTRIES, _MIN_BLOCKS))
-        while True:
-            block = f"int(pmod(xxhash64(0, item_id), {n_blocks}))"
-            users = entries.groupBy("key").agg(*named(blocks=f"collect_set({block})"))
-            uses = "key", "explode(blocks) AS block", "size(blocks) AS n_uses"
-            usage = checkpoint(users.selectExpr(*uses))
-            fits = (usage.count() + n_texts) * _ROW_BYTES <= n_blocks * block_bytes(spark)
-            if fits or n_blocks >= n_texts:
-                break
-            release(usage)
-            n_blocks *= 2
-        private = usage.where("n_uses = 1").drop("n_uses")
-        rows = entries.withColumn("block", F.expr(block)).unionByName(private, True)
-        # One task per block; hashing would give some tasks several and others none.
-        blocks = checkpoint(rows.repartitionById(n_blocks, "block").mapInArrow(_pack, BLOCK_ROWS))
+        n_blocks = _block_count(entries, n_entries, n_texts)
+        bucket = _bucket(n_blocks)
+        users = named(item_id="min(item_id)", is_private=f"min({bucket}) = max({bucket})")
+        private = entries.groupBy("key").agg(*users).where("is_private").drop("is_private")
+        rows = entries.unionByName(private, True).repartition(n_blocks, "item_id")
+        blocks = bucketed_table(rows.mapInArrow(_pack, BLOCK_ROWS), "block", n_blocks)
         release(entries)
-        return cls(blocks, usage, n_texts, n_blocks)
+        return cls(blocks, n_texts, n_blocks)
 
     def apply(
         self,
         kernel: Kernel,
         schema: str,
-        term_rows: DataFrame | None = None,
-        width: int = 0,
-        state: DataFrame | None = None,
+        terms: TermRows | None = None,
+        texts: DataFrame | None = None,
     ) -> DataFrame:
-        """Run ``kernel`` on each block and the ``width`` columns of its ``term_rows``.
+        """Run ``kernel`` on each block, in the bucket where it lies.
 
-        A term without a row gets zeros. ``state`` is an earlier result that holds ``packed_rows``
-        and a row per text; the rows of private terms are then rebuilt from those, and never move.
+        ``texts`` is an earlier result from ``store``, of which the ``TEXT`` rows are used. A term
+        without a row gets zeros; a side that is not given is a matrix without columns.
         """
-        blocks = self.blocks if state is None else state.where(f"part IN ({PACKED}, {TEXT})")
-        common = pa.table({})
-        if term_rows is not None:
-            common, others = self._common_rows(term_rows, width)
-            if others is not None:
-                routed = lookup_join(self.usage, others, ["key"])
-                routed = routed.selectExpr("block", f"{TERM} AS part", "key", "vector")
-                blocks = blocks.union(routed).repartitionById(self.n_blocks, "block")
-        shared = broadcast(blocks.sparkSession, common.to_batches(_ROWS_PER_BATCH))
+        rows, width, common = self.blocks, 0, None
+        if texts is not None:
+            rows = rows.union(texts.where(f"part = {TEXT}"))
+        if terms is not None:
+            width = terms.width
+            common = broadcast(rows.sparkSession, terms.common.to_batches(_ROWS_PER_BATCH))
+            if terms.routed is not None:
+                rows = rows.union(self._sent_to_blocks(terms.routed))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = {PACKED: [], TEXT: [], TERM: []}
+            parts = {PACKED: [], TEXT: [], TERM: list(common.value) if common else []}
             for batch in batches:
-                for part, rows in runs(batch["part"].to_numpy()):
-                    parts[part].append(batch.take(rows))
-            if parts[PACKED]:
-                block = _unpack(parts.pop(PACKED))
-                given = [*shared.value, *parts.pop(TERM)]
-                yield from kernel(block, _term_matrix(block, width, given, parts.pop(TEXT)))
-
-        return blocks.mapInArrow(run, schema)
-
-    def _common_rows(self, term_rows: DataFrame, width: int) -> tuple[pa.Table, DataFrame | None]:
-        """As many rows as may be broadcast, most used first, and the others if there are any."""
-        room = broadcast_bytes(term_rows.sparkSession) // (4 * width + 16)
-        if term_rows.count() <= room:
-            return term_rows.toArrow(), None
-        uses = self.usage.where("n_uses > 1").select("key", "n_uses").distinct()
-        chosen = F.broadcast(checkpoint(uses.orderBy(F.desc("n_uses"), "key").limit(room)))
-        common, others = (term_rows.join(chosen, "key", how) for how in ("semi", "anti"))
-        return common.toArrow(), others
-
-    def sum_by_term(self, results: DataFrame, n_parts: int) -> DataFrame:
-        """Add up the blocks' rows of each term, always in the same order so that reruns agree."""
-
-        def total(rows: DataFrame, order: str) -> DataFrame:
-            return sum_sorted(
-                rows.sortWithinPartitions("key", order),
-                np.float32,
-                lambda keys, sums: vector_rows(keys, np.float32(sums)),
-                VECTOR_ROWS,
-            )
-
-        partials = results.where(f"part = {TERM}").drop("part")
-        if self.n_blocks <= _MAX_FAN_IN:
-            return checkpoint(total(partials.repartition(n_parts, "key"), "block"))
-        lane = F.expr(f"block % {math.isqrt(self.n_blocks)}")
-        subtotals = total(partials.repartition(self.n_blocks, "key", lane), "block")
-        return checkpoint(total(subtotals.repartition(n_parts, "key"), "vector"))
-
-
-def block_rows(part: int, keys: np.ndarray, vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A matrix as ``BLOCK_ROWS`` of the running task's block."""
-    for start in range(0, len(keys), _ROWS_PER_BATCH):
-        rows = slice(start, start + _ROWS_PER_BATCH)
-        yield _labelled(part, keys[rows], to_binary(vectors[rows]))
-
-
-def packed_rows(block: Block) -> pa.RecordBatch:
-    """A block as ``BLOCK_ROWS``, one for each of its arrays."""
-    arrays = [np.asarray(values, kind).tobytes() for values, kind in zip(block, _PACKED_TYPES)]
-    return _labelled(PACKED, np.arange(len(arrays)), pa.array(arrays))
-
-
-def _labelled(part: int, keys: np.ndarray, vectors: pa.Array) -> pa.RecordBatch:
-    labels = {"block": TaskContext.get().partitionId(), "part": part}
-    columns = {name: np.full(len(keys), label, np.int32) for name, label in labels.items()}
-    return pa.record_batch({**columns, "key": keys, "vector": vectors})
+                for part, positions in runs(batch["part"].to_numpy()):
+                    parts[part].append(batch.take(positions))
+            block = _unpack(parts.pop(PACKED))
+            text_width = sum(len(batch["vector"][0].as_py()) // 4 for batch in parts[TEXT][:1])
+            per_text = _gathered(np.arange(len(block.item_ids)), text_width, parts.pop(TEXT))
+            yield from kernel(block, _gathered(block.keys, width, parts.pop(TERM)), per_text)
+
+        return rows.groupBy("block").applyInArrow(run, schema)
+
+    def store(self, results: DataFrame) -> DataFrame:
+        """Write the ``BLOCK_ROWS`` that ``apply`` gives into the buckets of their blocks."""
+        return bucketed_table(results, "block", self.n_blocks)
+
+    def shared_rows(self, texts: DataFrame, width: int) -> TermRows:
+        """The transposed matrix times stored text rows, for the terms that blocks share.
+
+        The blocks' parts are always added in the same order, so that reruns agree. Each sum
+        remembers its senders, and so finds its way back without a join.
+        """
+
+        def parts(block: Block, _: np.ndarray, per_text: np.ndarray) -> Iterator[pa.RecordBatch]:
+            shared = ~block.is_private
+            return block.as_rows(TERM, block.transposed_times(per_text, shared), block.keys[shared])
+
+        def total(rows: DataFrame, *lane: str) -> DataFrame:
+            by_term = rows.repartition(self.n_blocks, "key", *map(F.expr, lane))
+            in_order = by_term.sortWithinPartitions("key", F.expr("blocks[0]"))
+            return in_order.mapInArrow(_add_up, ADDRESSED_ROWS)
+
+        rows = self.apply(parts, BLOCK_ROWS, texts=texts)
+        rows = rows.selectExpr("key", "vector", "array(block) AS blocks")
+        if self.n_blocks > _MAX_FAN_IN:
+            rows = total(rows, f"pmod(xxhash64(blocks), {math.isqrt(self.n_blocks)})")
+        return self._by_reach(total(rows), width)
+
+    def term_rows(self, vectors: DataFrame, n_rows: int, width: int) -> TermRows:
+        """Prepare any ``VECTOR_ROWS`` of a measured shape, one per term, for ``apply``."""
+
+        def keys_of(block: Block, *_: np.ndarray) -> Iterator[pa.RecordBatch]:
+            labels = np.full(len(block.keys), block.label)
+            yield pa.record_batch({"key": block.keys, "block": labels})
+
+        if n_rows <= _broadcast_rows(vectors, width):
+            return TermRows(vectors, width, vectors.toArrow(), None)
+        uses = self.apply(keys_of, "key bigint, block bigint")
+        users = uses.groupBy("key").agg(*named(blocks="collect_list(block)"))
+        return self._by_reach(vectors.join(users, "key"), width)
+
+    def _by_reach(self, addressed: DataFrame, width: int) -> TermRows:
+        """Store rows, and fetch those that the most blocks use, as far as they may be broadcast."""
+        reaches = [1 << bit for bit in range(self.n_blocks.bit_length() + 1)]
+        counts = ", ".join(f"count_if(size(blocks) >= {reach})" for reach in reaches)
+        table, found = checkpoint_measuring(addressed, n_rows=f"array({counts})")
+        n_rows = dict(zip(reaches, found.n_rows))
+        least = next(reach for reach in reaches if n_rows[reach] <= _broadcast_rows(table, width))
+        common = table.where(f"size(blocks) >= {least}").drop("blocks").toArrow()
+        routed = table.where(f"size(blocks) < {least}") if n_rows[least] < n_rows[1] else None
+        return TermRows(table, width, common, routed)
+
+    def _sent_to_blocks(self, addressed: DataFrame) -> DataFrame:
+        """A copy of each row in the bucket of every block that it names."""
+        if self.n_blocks > _MAX_FAN_IN:
+            starts = f"explode(sequence(1, size(blocks), {_MAX_FAN_IN})) AS start"
+            relays = addressed.selectExpr("*", starts)
+            relays = relays.withColumn("blocks", F.expr(f"slice(blocks, start, {_MAX_FAN_IN})"))
+            addressed = relays.repartition(self.n_blocks, "key", "start")
+        copies = addressed.selectExpr("explode(blocks) AS block", str(TERM), "key", "vector")
+        return copies.repartition(self.n_blocks, "block")
+
+
+def _bucket(n_blocks: int) -> str:
+    """SQL for the partition that Spark hashes a text to."""
+    return f"pmod(hash(item_id), {n_blocks})"
+
+
+def _block_count(entries: DataFrame, n_entries: int, n_texts: int) -> int:
+    limit = block_bytes(entries.sparkSession)
+    worthwhile = min(n_entries // _MIN_BLOCK_ENTRIES, _MIN_BLOCKS)
+    n_blocks = max(n_entries * _ENTRY_BYTES // limit + 1, worthwhile)
+    while n_blocks < n_texts:
+        room = n_blocks * limit // _ROW_BYTES - n_texts
+        n_term_rows = f"approx_count_distinct(xxhash64(key, {_bucket(n_blocks)}))"
+        if n_entries <= room or entries.selectExpr(n_term_rows).head()[0] <= room:
+            break
+        n_blocks *= 2
+    return n_blocks
+
+
+def _broadcast_rows(table: DataFrame, width: int) -> int:
+    return broadcast_bytes(table.sparkSession) // (4 * width + 16)
+
+
+def _labelled(label: int, part: int, keys: np.ndarray, vectors: pa.Array) -> pa.RecordBatch:
+    labels = {"block": np.full(len(keys), label), "part": np.full(len(keys), part, np.int32)}
+    return pa.record_batch({**labels, "key": keys, "vector": vectors})
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack a block's entries. The rows without a weight name its private terms."""
+    """Pack a block's entries, an array to a row. Rows without a weight name its private terms."""
     if batches := list(filter(len, batches)):
         table = pa.Table.from_batches(batches)
         entries = table.drop_null().sort_by([("item_id", "ascending"), ("key", "ascending")])
@@ -193,7 +252,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_private = np.isin(keys, table["key"].filter(table["weight"].is_null()).to_numpy())
         weights = entries["weight"].to_numpy()
         unit_weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-        yield packed_rows(Block(item_ids, keys, is_private, rows, columns, unit_weights))
+        block = Block(item_ids, keys, is_private, rows, columns, unit_weights)
+        arrays = [np.asarray(values, kind).tobytes() for values, kind in zip(block, _PACKED_TYPES)]
+        if len(item_ids):
+            yield _labelled(block.label, PACKED, np.arange(len(arrays)), pa.array(arrays))
 
 
 def _unpack(batches: list[pa.RecordBatch]) -> Block:
@@ -201,14 +263,26 @@ def _unpack(batches: list[pa.RecordBatch]) -> Block:
     return Block(*map(np.frombuffer, arrays, _PACKED_TYPES))
 
 
-def _term_matrix(
-    block: Block, width: int, term_rows: list[pa.RecordBatch], text_rows: list[pa.RecordBatch]
-) -> np.ndarray:
-    matrix = _gathered(block.keys, width, term_rows)
-    if text_rows:
-        per_text = _gathered(np.arange(len(block.item_ids)), width, text_rows)
-        matrix[block.is_private] = block.transposed_times(per_text, only_private=True)
-    return matrix
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum ``ADDRESSED_ROWS`` that are sorted by key, and join their lists of blocks."""
+
+    def totals(rows: pa.RecordBatch) -> pa.RecordBatch:
+        row_keys = rows["key"].to_numpy()
+        keys, sums = sum_by_key(row_keys, from_binary(rows["vector"], np.float32))
+        owners = row_keys[pc.list_parent_indices(rows["blocks"]).to_numpy()]
+        offsets = np.int32([*np.searchsorted(owners, keys), len(owners)])
+        blocks = pa.ListArray.from_arrays(offsets, rows["blocks"].flatten())
+        return vector_rows(keys, np.float32(sums)).append_column("blocks", blocks)
+
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        last_key_start = np.searchsorted(rows["key"], rows["key"][-1].as_py())
+        unfinished = [rows[last_key_start:]]
+        if last_key_start:
+            yield totals(rows[:last_key_start])
+    if unfinished:
+        yield totals(pa.concat_batches(unfinished))
 
 
 def _gathered(keys: np.ndarray, width: int, batches: list[pa.RecordBatch]) -> np.ndarray:

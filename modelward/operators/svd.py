@@ -1,8 +1,9 @@
 """Truncated SVD of a document-by-term matrix, and the text embeddings that it defines.
 
-This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011), over all documents at
-every size. The basis has one row per term. The rows of terms that several blocks share form a
-table; the others stay inside their block and show only in the Gram matrix.
+This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011) with dynamic shifts (Feng,
+Yu, Xie and Tang, 2024), over all documents at every size. The basis has one row per term. The rows
+of terms that several blocks share form a table; the others are rebuilt inside their block from its
+text rows, and show only in the Gram matrix.
 """
 
 import logging
@@ -13,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +21,23 @@ from modelward.functions.matrices import from_column, from_lists, pieces, to_lis
 from modelward.functions.similarity import norms, unit_rows
 from modelward.functions.vectors import EMBEDDING_WIDTH
 from modelward.operators.components import connected_components, smallest_reachable
-from modelward.operators.joins import lookup_join
+from modelward.operators.joins import lookup_join, sized_checkpoint
 from modelward.operators.sparse_blocks import (
     BLOCK_ROWS,
     OTHER,
-    TERM,
     TEXT,
     Block,
     BlockedMatrix,
     Kernel,
-    block_rows,
-    packed_rows,
+    TermRows,
 )
 from modelward.operators.split import SEED
 from modelward.operators.tfidf import Corpus
 from modelward.operators.vector_sums import VECTOR_ROWS, collect_sums, vector_rows
-from modelward.workspace import block_bytes, checkpoint, concurrently, release, scratch_scope
+from modelward.workspace import checkpoint, concurrently, release, scratch_scope
 
 N_COMPONENTS = 258
+TOLERANCE = 0.15
 
 # Singular values below this share of the largest count as zero; so do projections this short.
 NEGLIGIBLE = 1e-6
@@ -49,43 +48,72 @@ _PROJECTED = "key bigint, projection array<float>, leverage double"
 logger = logging.getLogger(__name__)
 
 
+class Spectrum(NamedTuple):
+    """Leading singular values, and the largest relative residual that each pass measured."""
+
+    singular_values: np.ndarray
+    residuals: tuple[float, ...] = ()
+
+
 class Decomposition(NamedTuple):
-    """A matrix, its leading singular values, and its vocabulary with each term's ``projection``."""
+    """A matrix, its ``Spectrum``, and its vocabulary with each term's ``projection``."""
 
     matrix: BlockedMatrix
     singular_values: np.ndarray
+    residuals: tuple[float, ...]
     terms: DataFrame
 
 
 class _Basis(NamedTuple):
-    """The blocks' ``state``, the ``shared`` term rows, and their ``_orthonormalising`` rotation."""
+    """The transposed matrix times some stored ``texts`` rows, which spans the current subspace.
+
+    ``shared`` holds its rows that are not private, and ``gram`` the dot products of its columns.
+    ``quotient`` is the Rayleigh quotient of the orthonormal basis that it was computed from.
+    """
+
+    texts: DataFrame
+    shared: TermRows
+    gram: np.ndarray
+    quotient: np.ndarray
+
+    def release(self) -> None:
+        release(self.texts, self.shared.table)
 
-    state: DataFrame
-    shared: DataFrame
-    rotation: np.ndarray
-    stretches: np.ndarray
+
+def spectrum(
+    matrix: BlockedMatrix,
+    n_components: int = N_COMPONENTS,
+    tolerance: float = TOLERANCE,
+    seed: int = SEED,
+) -> Spectrum:
+    """The singular values that ``decompose`` finds, without the work on the projection."""
+    if matrix.n_texts == 0:
+        return Spectrum(np.empty(0))
+    with scratch_scope():
+        return _leading_subspace(matrix, n_components, tolerance, seed)[0]
 
 
 def decompose(
-    corpus: Corpus, n_components: int = N_COMPONENTS, tolerance: float = 0.04, seed: int = SEED
+    corpus: Corpus, n_components: int = N_COMPONENTS, tolerance: float = TOLERANCE, seed: int = SEED
 ) -> Decomposition:
-    """The leading components of the uncentred matrix of unit-length TF-IDF rows.
+    """The leading components of the uncentred matrix A of unit-length TF-IDF rows.
 
-    There are fewer than ``n_components`` if the rank is lower. Iteration stops once no singular
-    value moves by more than ``tolerance``, at which point about half of that is left as error.
+    There are fewer than ``n_components`` if the rank is lower. Each pass measures the residual
+    |A'Av - s²v| / s² of every component (s, v) of the pass before, which proves that some true
+    squared singular value is within that share of s². Iteration stops once no residual is above
+    ``tolerance``, so the result is one pass better than was proved.
     """
     spark, matrix = corpus.weights.sparkSession, BlockedMatrix.of(corpus.weights)
     if matrix.n_texts == 0:
         no_terms = corpus.vocabulary.selectExpr("*", "CAST(array() AS array<float>) AS projection")
-        return Decomposition(matrix, np.empty(0), no_terms)
+        return Decomposition(matrix, *spectrum(matrix), no_terms)
     search = partial(_leading_subspace, matrix, n_components, tolerance, seed)
-    basis, islands = concurrently(spark, search, partial(_islands, matrix))
-    values = np.sqrt(basis.stretches[:n_components])
-    projection = _without_stray_islands(_projection(matrix, basis, len(values)), islands)
-    release(basis.state, basis.shared)
+    (found, basis, rotation), islands = concurrently(spark, search, partial(_islands, matrix))
+    projection = _without_stray_islands(_projection(matrix, basis, rotation), islands)
+    basis.release()
     keyed = corpus.vocabulary.withColumn("key", F.xxhash64("term"))
     terms = lookup_join(projection, keyed, ["key"]).select(*corpus.vocabulary.columns, "projection")
-    return Decomposition(matrix, values, terms)
+    return Decomposition(matrix, *found, terms)
 
 
 def svd_embed(
@@ -101,86 +129,127 @@ def svd_embed(
         for batch in filter(len, batches):
             yield vector_rows(batch["key"], from_lists(batch["projection"]))
 
-    def embed(block: Block, per_term: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def embed(block: Block, per_term: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
         unit = unit_rows(block.times(per_term), NEGLIGIBLE)
         padded = np.pad(np.float32(unit), [(0, 0), (0, width - unit.shape[1])])
         yield pa.record_batch({"item_id": block.item_ids, "embedding": to_lists(padded)})
 
-    n_components = sum(len(row.projection) for row in terms.take(1))
+    sizes = "count(*)", "coalesce(max(size(projection)), 0)"
+    n_terms, n_components = terms.selectExpr(*sizes).head()
     rows = terms.selectExpr("xxhash64(term) AS key", "projection").mapInArrow(as_bytes, VECTOR_ROWS)
     schema = "item_id bigint, embedding array<float>"
-    embedded = matrix.apply(embed, schema, checkpoint(rows), n_components)
+    embedded = matrix.apply(embed, schema, matrix.term_rows(rows, n_terms, n_components))
     or_zero = F.expr(f"coalesce(embedding, array_repeat(0F, {width:d}))")
     return items.join(embedded.hint("merge"), "item_id", "left").withColumn("embedding", or_zero)
 
 
 def _leading_subspace(
     matrix: BlockedMatrix, n_components: int, tolerance: float, seed: int
-) -> _Basis:
+) -> tuple[Spectrum, _Basis, np.ndarray]:
     """Multiply random sums of the documents by the matrix and its transpose until they settle.
 
-    The more documents there are, the fainter a component starts out, and the more passes it needs
-    before it shows in the singular values at all.
+    Also returns the last basis, and the rotation that turns it into the leading components.
+    Residuals cannot show a component that is still missing from the basis. The more documents
+    there are, the fainter one starts out, so their number sets the fewest passes.
     """
     width = 2 * n_components
     min_passes = max(3, 1 + math.ceil(math.log(matrix.n_texts / width, 4)))
-    # A part of the basis is held in double precision and a few copies while it is summed.
-    n_shared = matrix.usage.selectExpr("sum(if(n_uses > 1, 1 / n_uses, 0))").first()[0]
-    n_parts = int(n_shared * width * 8 * 4 / block_bytes(matrix.usage.sparkSession)) + 1
-
-    def step(kernel: Kernel, earlier: _Basis | None, cut: float) -> _Basis:
-        given = () if earlier is None else (earlier.shared, len(earlier.rotation), earlier.state)
-        with scratch_scope() as keep:
-            state = keep(checkpoint(matrix.apply(kernel, BLOCK_ROWS, *given)))
-        shared = matrix.sum_by_term(state, n_parts)
-        grams = state.where(f"part = {OTHER}").select("key", "vector")
-        grams = grams.union(shared.mapInArrow(_partial_gram, VECTOR_ROWS))
-        _, gram = collect_sums(grams, (matrix.n_blocks + n_parts) * 8 * width**2)
-        return _Basis(state, shared, *_orthonormalising(gram, cut))
-
-    basis = step(partial(_random_start, width=width, seed=seed), None, NEGLIGIBLE / 2)
+    basis = _next_basis(matrix, partial(_random_start, width=width, seed=seed), width)
+    rotation, _ = _orthonormalising(basis.gram, NEGLIGIBLE / 2)
+    shift, residuals = 0.0, []
     for number in range(1, _MAX_PASSES + 1):
-        earlier = basis
-        basis = step(partial(_power_step, rotation=earlier.rotation), earlier, NEGLIGIBLE**2)
-        release(earlier.state, earlier.shared)
-        squares = basis.stretches[:n_components]
-        change = np.abs(np.sqrt(earlier.stretches[: len(squares)] / squares) - 1).max()
-        logger.info("pass %d over %d blocks: change %.3f", number, matrix.n_blocks, change)
+        earlier, n_columns = basis, rotation.shape[1]
+        step = partial(_power_step, rotation=rotation, shift=shift)
+        basis = _next_basis(matrix, step, n_columns, earlier.shared, earlier.texts)
+        earlier.release()
+        rotation, stretches = _orthonormalising(basis.gram, NEGLIGIBLE**2)
+        squares = stretches + shift
+        residuals.append(_largest_residual(basis, shift, n_components))
+        logger.info("pass %d over %d blocks: residual %.3f", number, matrix.n_blocks, residuals[-1])
         # A basis that has lost columns spans the whole matrix, and one pass is exact.
-        if len(earlier.stretches) < width or (number >= min_passes and change <= tolerance):
-            return basis
-    raise ArithmeticError("the decomposition did not converge")
+        if n_columns < width or (number >= min_passes and residuals[-1] <= tolerance):
+            found = Spectrum(np.sqrt(squares[:n_components]), tuple(residuals))
+            return found, basis, rotation[:, :n_components]
+        # This centres the unwanted part of the spectrum on zero, where it fades fastest.
+        shift = squares[-1] / 2
+    raise ArithmeticError(f"a residual of {residuals[-1]:.3g} is left after {_MAX_PASSES} passes")
+
+
+def _next_basis(
+    matrix: BlockedMatrix,
+    kernel: Kernel,
+    width: int,
+    shared: TermRows | None = None,
+    texts: DataFrame | None = None,
+) -> _Basis:
+    """One pass: ``kernel`` gives new text rows, from which the shared term rows are summed."""
+    with scratch_scope() as keep:
+        texts = keep(matrix.store(matrix.apply(kernel, BLOCK_ROWS, shared, texts)))
+    partial_bytes = matrix.n_blocks * 8 * width**2
+    of_blocks = texts.where(f"part = {OTHER}").select("key", "vector")
+    shared, (_, products) = concurrently(
+        texts.sparkSession,
+        partial(matrix.shared_rows, texts, width),
+        partial(collect_sums, of_blocks, 2 * partial_bytes),
+    )
+    gram, quotient = np.hsplit(products, 2)
+    gram += _gram_of_rows(shared.common.to_batches(4096), width)
+    if shared.routed is not None:
+        of_routed = shared.routed.mapInArrow(partial(_partial_gram, width=width), VECTOR_ROWS)
+        gram += collect_sums(of_routed, partial_bytes)[1]
+    return _Basis(texts, shared, gram, quotient)
+
+
+def _random_start(block: Block, *_: np.ndarray, width: int, seed: int) -> Iterator[pa.RecordBatch]:
+    generator = np.random.default_rng([seed, block.label % 2**64])
+    per_text = generator.standard_normal((len(block.item_ids), width), np.float32)
+    return _with_products(block, per_text, np.zeros((width, width)))
 
 
-def _random_start(block: Block, _: np.ndarray, width: int, seed: int) -> Iterator[pa.RecordBatch]:
-    generator = np.random.default_rng([seed, TaskContext.get().partitionId()])
-    return _new_state(block, generator.standard_normal((len(block.item_ids), width), np.float32))
+def _power_step(
+    block: Block, per_term: np.ndarray, per_text: np.ndarray, rotation: np.ndarray, shift: float
+) -> Iterator[pa.RecordBatch]:
+    """Text rows whose product with A' is (A'A - shift) V, for the orthonormal basis V."""
+    per_term[block.is_private] = block.transposed_times(per_text, block.is_private)
+    image = block.times(per_term) @ rotation
+    quotient = image.T @ image
+    if shift:
+        image -= per_text @ (shift * rotation)
+    return _with_products(block, np.float32(image), quotient)
 
 
-def _power_step(
-    block: Block, per_term: np.ndarray, rotation: np.ndarray
+def _with_products(
+    block: Block, per_text: np.ndarray, quotient: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    return _new_state(block, np.float32(block.times(per_term) @ rotation))
+    """A block's text rows, then its private terms' Gram matrix beside its part of the quotient."""
+    yield from block.as_rows(TEXT, per_text)
+    private = block.transposed_times(per_text, block.is_private)
+    gram = _gram((private[rows] for rows in pieces(np.arange(len(private)), 4096)), len(quotient))
+    yield from block.as_rows(OTHER, np.hstack([gram, quotient]))
+
+
+def _gram(parts: Iterator[np.ndarray], width: int) -> np.ndarray:
+    precise = (part.astype(np.float64) for part in parts)
+    return sum((part.T @ part for part in precise), np.zeros((width, width)))
 
 
-def _new_state(block: Block, per_text: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The block, its text rows, its part of the shared term rows, and the others' Gram matrix."""
-    yield packed_rows(block)
-    yield from block_rows(TEXT, np.arange(len(per_text)), per_text)
-    per_term = block.transposed_times(per_text)
-    yield from block_rows(TERM, block.keys[~block.is_private], per_term[~block.is_private])
-    gram = _gram(per_term[rows] for rows in pieces(np.flatnonzero(block.is_private), 4096))
-    yield from block_rows(OTHER, np.arange(len(gram)), gram)
+def _gram_of_rows(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
+    return _gram((from_column(batch["vector"]) for batch in filter(len, batches)), width)
 
 
-def _gram(parts: Iterator[np.ndarray]) -> np.ndarray:
-    gram = sum(part.T @ part for part in map(np.float64, parts))
-    return gram if np.ndim(gram) else np.empty((0, 0))
+def _partial_gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    yield vector_rows(np.arange(width), _gram_of_rows(batches, width))
 
 
-def _partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if len(gram := _gram(from_column(batch["vector"]) for batch in filter(len, batches))):
-        yield vector_rows(np.arange(len(gram)), gram)
+def _largest_residual(basis: _Basis, shift: float, n_components: int) -> float:
+    """The worst relative residual among the leading Ritz pairs of the basis before this one.
+
+    A Ritz vector's image is its own multiple plus the residual, at right angles, so the lengths of
+    the images are all that is needed.
+    """
+    squares, axes = (part[..., -n_components:] for part in np.linalg.eigh(basis.quotient))
+    beyond = np.einsum("ij,ij->j", axes, basis.gram @ axes) - (squares - shift) ** 2
+    return float(np.max(np.sqrt(beyond.clip(min=0)) / squares))
 
 
 def _orthonormalising(gram: np.ndarray, cut: float) -> tuple[np.ndarray, np.ndarray]:
@@ -201,25 +270,27 @@ def _orthonormalising(gram: np.ndarray, cut: float) -> tuple[np.ndarray, np.ndar
     return rotation[:, kept], stretches[kept]
 
 
-def _projection(matrix: BlockedMatrix, basis: _Basis, n_components: int) -> DataFrame:
+def _projection(matrix: BlockedMatrix, basis: _Basis, rotation: np.ndarray) -> DataFrame:
     """Every term's row of the leading components, and its squared length as ``leverage``."""
-    leading = basis.rotation[:, :n_components]
 
     def rotated(keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        rows = np.float32(rows @ leading)
+        rows = np.float32(rows @ rotation)
         columns = {"key": keys, "projection": to_lists(rows), "leverage": norms(rows) ** 2}
         return pa.record_batch(columns)
 
-    def of_private(block: Block, per_term: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(np.flatnonzero(block.is_private), 4096):
-            yield rotated(block.keys[rows], per_term[rows])
+    def of_private(block: Block, _: np.ndarray, per_text: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys = block.keys[block.is_private]
+        rows = block.transposed_times(per_text, block.is_private)
+        for some in pieces(np.arange(len(keys)), 4096):
+            yield rotated(keys[some], rows[some])
 
     def of_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield rotated(batch["key"], from_column(batch["vector"]))
 
-    private = matrix.apply(of_private, _PROJECTED, width=len(leading), state=basis.state)
-    return checkpoint(private.union(basis.shared.mapInArrow(of_shared, _PROJECTED)))
+    private = matrix.apply(of_private, _PROJECTED, texts=basis.texts)
+    shared = basis.shared.table.drop("blocks").mapInArrow(of_shared, _PROJECTED)
+    return checkpoint(private.union(shared))
 
 
 def _islands(matrix: BlockedMatrix) -> DataFrame:
@@ -228,14 +299,14 @@ def _islands(matrix: BlockedMatrix) -> DataFrame:
     An island goes by its lowest key, which has no row.
     """
 
-    def links(block: Block, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def links(block: Block, *_: np.ndarray) -> Iterator[pa.RecordBatch]:
         first_of_text = block.columns[np.searchsorted(block.rows, block.rows)]
         roots = smallest_reachable(np.stack([block.columns, first_of_text]), len(block.keys))
         yield pa.record_batch({"key": block.keys, "root": block.keys[roots]})
 
     with scratch_scope() as keep:
         forest = connected_components(matrix.apply(links, "key bigint, root bigint"))
-        return keep(checkpoint(forest.toDF("key", "island")))
+        return keep(sized_checkpoint(forest.toDF("key", "island")))
 
 
 def _without_stray_islands(projection: DataFrame, islands: DataFrame) -> DataFrame:
@@ -249,4 +320,4 @@ def _without_stray_islands(projection: DataFrame, islands: DataFrame) -> DataFra
     rows = lookup_join(projection, islands, ["key"], "left").withColumn("island", own)
     held = rows.groupBy("island").agg(F.sum("leverage").alias("n_held")).where("n_held >= 0.5")
     kept = "if(n_held IS NULL, array_repeat(0F, size(projection)), projection) AS projection"
-    return lookup_join(rows, checkpoint(held), ["island"], "left").selectExpr("key", kept)
+    return lookup_join(rows, sized_checkpoint(held), ["island"], "left").selectExpr("key", kept)

@@ -15,7 +15,7 @@ from modelward.operators.judgements import retrieval_report
 from modelward.operators.ordering import latest
 from modelward.operators.search import ranked_lists, top_k
 from modelward.operators.sparse_blocks import BlockedMatrix
-from modelward.operators.svd import decompose, svd_embed
+from modelward.operators.svd import decompose, spectrum, svd_embed
 from modelward.operators.tfidf import Corpus, fit_corpus, sparse_top_k, tfidf
 from modelward.plans.deliveries import delivered_questions
 from modelward.plans.inputs import judgements
@@ -51,14 +51,15 @@ def tfidf_retrieval(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
 
 def svd_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the corpus's leading singular values, to choose how many components to keep."""
-    matrix, values, _ = decompose(_corpus(_guides(spark, data_dir)))
-    spectrum = {
+    matrix = BlockedMatrix.of(_corpus(_guides(spark, data_dir)).weights)
+    values = spectrum(matrix).singular_values
+    components = {
         "component": np.arange(1, len(values) + 1, dtype=np.int32),
         "singular_value": values,
         # Every document with a term is a row of length 1, so their number is the total energy.
         "energy_share": np.cumsum(values**2) / matrix.n_texts,
     }
-    return spark.createDataFrame(pa.table(spectrum))
+    return spark.createDataFrame(pa.table(components))
 
 
 def svd_text_embeddings(
@@ -128,18 +129,20 @@ def _vectors(texts: DataFrame, id_col: str, matrix: BlockedMatrix, terms: DataFr
 def _embed(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
     guides, questions = _guides(spark, data_dir), _questions(spark, data_dir)
     corpus = _corpus(guides)
-    learned = decompose(corpus)
-    terms = write_table(learned.terms, f"{folder}/terms")
+
+    def weigh_questions() -> BlockedMatrix:
+        return BlockedMatrix.of(tfidf(questions, "q_id", "question", corpus.vocabulary))
 
     def write_vectors(texts: DataFrame, id_col: str, matrix: BlockedMatrix, name: str) -> DataFrame:
         return write_table(_vectors(texts, id_col, matrix, terms), f"{folder}/{name}")
 
-    def embed_questions() -> DataFrame:
-        asked = BlockedMatrix.of(tfidf(questions, "q_id", "question", corpus.vocabulary))
-        return write_vectors(questions, "q_id", asked, "query_embeddings")
-
-    embed_guides = partial(write_vectors, guides, "doc_id", learned.matrix, "doc_embeddings")
-    return concurrently(spark, embed_guides, embed_questions)
+    learned, asked = concurrently(spark, partial(decompose, corpus), weigh_questions)
+    terms = write_table(learned.terms, f"{folder}/terms")
+    return concurrently(
+        spark,
+        partial(write_vectors, guides, "doc_id", learned.matrix, "doc_embeddings"),
+        partial(write_vectors, questions, "q_id", asked, "query_embeddings"),
+    )
 
 
 def _guides(spark: SparkSession, data_dir: str) -> DataFrame:

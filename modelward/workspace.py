@@ -10,13 +10,17 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import Broadcast, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+
+from modelward.functions.sql import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.modelward.broadcastBytes"
 BLOCK_SETTING = "spark.modelward.blockBytes"
 
+_BLOCKS_PER_SPLIT = 4
 _LARGE_SPLIT_BYTES = 128 << 20
+_AS_PLAIN_BYTES = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 # The folder behind each intermediate table that this process has written.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -34,6 +38,16 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_SETTING, str(32 << 20)))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much a task reads or writes as a stream: a few blocks."""
+    return _BLOCKS_PER_SPLIT * block_bytes(spark)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's guess at a table's size, which costs no job. It must never steer a result."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -76,6 +90,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return _owned(saved.toDF(*df.columns), saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
+def checkpoint_measuring(df: DataFrame, **aggregates: str | Column) -> tuple[DataFrame, Row]:
+    """A ``checkpoint``, and aggregates of its rows that are taken as it is written."""
+    seen = Observation()
+    return checkpoint(df.observe(seen, *named(**aggregates))), Row(**seen.get)
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune its columns and know its true size.
 
@@ -86,6 +106,23 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return _owned(df.sparkSession.read.schema(df.schema).parquet(folder), folder)
 
 
+def bucketed_table(df: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """A ``scratch_table`` of packed values that stay in place when grouped or joined by ``column``.
+
+    A task writes one file for each bucket that it has rows of, so ``df`` should already be hashed
+    by that column into ``n_buckets`` partitions.
+    """
+    spark, name = df.sparkSession, f"modelward_{uuid.uuid4().hex}"
+    folder = output_folder(spark, None, "scratch")
+    writer = df.write.bucketBy(n_buckets, column)
+    writer.saveAsTable(name, "parquet", "errorifexists", path=folder, **_AS_PLAIN_BYTES)
+    # Spark reads buckets only through the catalog, but a resolved plan no longer needs the entry.
+    try:
+        return _owned(spark.table(name), folder)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _owned(table: DataFrame, folder: str) -> DataFrame:
     _own_folders[table] = folder
     _scope.get([]).append(table)
@@ -126,7 +163,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove the files of tables from ``checkpoint`` or ``scratch_table``; others are left alone.
+    """Remove the files of intermediate tables that this module wrote; others are left alone.
 
     Nothing that is still to be computed may depend on them.
     """
@@ -143,8 +180,7 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.isStreaming:
         return scan.repartition(cores)
     # Counting partitions runs any shuffles in the plan, so it is not tried on large inputs.
-    estimate = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate > cores * _LARGE_SPLIT_BYTES:
+    if estimated_bytes(scan) > cores * _LARGE_SPLIT_BYTES:
         return scan
     partitions = scan.rdd.getNumPartitions()
     # Spark cuts small files into one split per core, but splits without a row group stay empty.
