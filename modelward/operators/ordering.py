@@ -5,18 +5,13 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
-from modelward.functions.sql import quoted
-from modelward.operators.joins import table_bytes
-from modelward.workspace import block_bytes, checkpoint
+from modelward.functions.sql import named, quoted
+from modelward.workspace import checkpoint, checkpoint_measuring
 
 RANGE = "_range"
 
-_BLOCKS_PER_PART = 4
-_KEYS_PER_CUT = 20
-
 
 def in_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Cut the sorted rows into ranges of even size, numbered in order in the column ``RANGE``.
@@ -27,29 +22,6 @@ def in_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -
     return df.repartitionByRange(*by, *order).withColumn(RANGE, F.spark_partition_id())
 
 
-def sorted_repeatably(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Like ``orderBy``, but equal rows are always cut into the same partitions.
-
-    The cuts come from the keys with the lowest hashes, where Spark would draw a new sample.
-    """
-    n_cuts = table_bytes(df) // (_BLOCKS_PER_PART * block_bytes(df.sparkSession))
-    if n_cuts == 0:
-        return df.repartition(1).sortWithinPartitions(*order)
-    key = F.struct(*order)
-    by_hash = df.select(key.alias("key")).orderBy(F.xxhash64("key"))
-    sample = by_hash.limit(_KEYS_PER_CUT * (n_cuts + 1))
-    evenly = f"filter(sort_array(collect_list(key)), (_, i) -> i > 0 AND i % {_KEYS_PER_CUT} = 0)"
-    cuts = sample.selectExpr(f"to_json({evenly})").first()[0]
-    cuts = F.from_json(F.lit(cuts), ArrayType(sample.schema["key"].dataType))
-    strides = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    part = F.aggregate(strides, F.lit(0), bisect)
-    return df.repartitionById(n_cuts + 1, part).sortWithinPartitions(*order)
-
-
 def sums_within_ranges(
     df: DataFrame, by: Sequence[str], order: Sequence[str | Column], column: str, into: str
 ) -> DataFrame:
@@ -128,6 +100,22 @@ def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str | Column
     return counted.withColumnsRenamed({"_one_before": "position", "_one_total": "group_size"})
 
 
+def numbered_in_order(df: DataFrame, order: Sequence[str], number: str) -> tuple[DataFrame, int]:
+    """The rows, counted from 1 in the column ``number``, and how many they are.
+
+    This is for wide rows: they are shuffled only once, and each partition is an unbroken run.
+    """
+    ranged = in_ranges(df, [], order).sortWithinPartitions(*order)
+    ranged = ranged.withColumn(number, F.monotonically_increasing_id())
+    ranged, found = checkpoint_measuring(ranged, n_rows="count(*)")
+    # There is one row per range.
+    sizes = ranged.groupBy(RANGE).agg(*named(n="count(*)", first=f"min({quoted(number)})"))
+    shift = sum_before("n", Window.partitionBy(F.lit(0)).orderBy(RANGE)) + 1 - F.col("first")
+    shifted = ranged.join(F.broadcast(sizes.select(RANGE, shift.alias("_shift"))), RANGE)
+    numbered = shifted.withColumn(number, F.expr(f"{quoted(number)} + _shift"))
+    return numbered.drop(RANGE, "_shift"), found.n_rows
+
+
 def top_rows(
     df: DataFrame, by: Sequence[str], order: Sequence[str | Column], k: int, rank: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.functions.sql import quoted
-from modelward.operators.ordering import sorted_repeatably
+from modelward.operators.range_cuts import sorted_repeatably
 from modelward.sources.folders import finished_folders, holds_foreign_data, is_finished
 from modelward.sources.schemas import TABLES
 from modelward.sources.tables import InputError, conform
