@@ -1,4 +1,7 @@
-"""Looking at folders on any file system that the cluster can reach."""
+"""Looking at folders from the driver, on any file system that Hadoop can reach.
+
+``storage`` does the same from tasks; the readers of whole files here are for where it cannot.
+"""
 
 from collections.abc import Iterator
 from contextlib import closing
@@ -35,6 +38,13 @@ def _resolve(spark: SparkSession, path: str, as_stored: bool = False) -> tuple:
     return location.getFileSystem(settings), location
 
 
+def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, the authority and the absolute path that Spark takes a path to mean."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)

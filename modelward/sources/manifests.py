@@ -1,10 +1,16 @@
 """Checksums of dataset files, and the comparison of a copy with its original."""
 
+import hashlib
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.sources.folders import exists, file_digest, is_folder, scan_files
 from modelward.sources.sinks import replace_folder
+from modelward.sources.storage import Location, list_in_tasks, locate
 from modelward.sources.tables import InputError
 
 _ENTRIES = "map<string, struct<sha256: string, bytes: bigint>>"
@@ -17,7 +23,32 @@ def checksums(files: DataFrame) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, n_bytes, sha256`` of every file below a folder, empty and hidden ones too."""
+    """``file_path, n_bytes, sha256`` of every file below a folder, empty and hidden ones too.
+
+    Tasks list the files and stream each through the digest, so they may be of any number and size.
+    """
+    if (location := locate(spark, path)) is None:
+        return _manifest_through_hadoop(spark, path)
+    listing = list_in_tasks(spark, location)
+    schema = "file_path string, n_bytes bigint, sha256 string"
+    return listing.dealt(whole=True).mapInArrow(partial(_digests, listing.folder), schema)
+
+
+def _digests(folder: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(file_path: str) -> tuple[int, str]:
+        n_bytes, digest = 0, hashlib.sha256()
+        for chunk in folder.chunks(file_path):
+            digest.update(chunk)
+            n_bytes += len(chunk)
+        return n_bytes, digest.hexdigest()
+
+    for paths in (batch["file_path"] for batch in batches if len(batch)):
+        sizes, digests = zip(*map(measure, paths.to_pylist()))
+        yield pa.record_batch({"file_path": paths, "n_bytes": sizes, "sha256": digests})
+
+
+def _manifest_through_hadoop(spark: SparkSession, path: str) -> DataFrame:
+    """For a store that tasks cannot open: Spark reads whole files, the driver those it skips."""
     files, passed_over = scan_files(spark, path)
     manifest = checksums(files)
     others = [(file.file_path, file.n_bytes, file_digest(spark, file)) for file in passed_over]

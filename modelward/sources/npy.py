@@ -1,8 +1,10 @@
-"""Embedding matrices delivered as .npy shards, given as ``file_id, file_path, payload`` rows."""
+"""Embedding matrices in .npy format: files of any size, or shards delivered as rows of a table."""
 
 import io
 import tokenize
 from collections.abc import Iterator
+from functools import partial
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -10,17 +12,31 @@ import pyarrow as pa
 from numpy.lib import format as npy_format
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelward.functions.matrices import to_lists
 from modelward.functions.vectors import EMBEDDING_WIDTH
 from modelward.operators.joins import lookup_join
 from modelward.operators.ordering import running_totals
 from modelward.sources.folders import read_files
-from modelward.workspace import checkpoint
+from modelward.sources.storage import Location, list_in_tasks, locate
+from modelward.workspace import block_bytes, checkpoint, checkpoint_measuring, scratch_scope
 
 # NumPy refuses headers longer than 10,000 bytes; twelve more precede them.
 _HEADER_BYTES = 10012
 _ROWS_PER_BATCH = 8192
+_MIN_ROWS_PER_TASK = 2048
+_INSPECTED = pa.schema(
+    {
+        "file_path": pa.string(),
+        "n_rows": pa.int64(),
+        "width": pa.int64(),
+        "dtype": pa.string(),
+        "offset": pa.int64(),
+        "order": pa.string(),
+        "reason": pa.string(),
+    }
+)
 
 
 class Shards(NamedTuple):
@@ -38,7 +54,7 @@ class _Layout(NamedTuple):
 
 
 def decode_shards(files: DataFrame, width: int = EMBEDDING_WIDTH) -> Shards:
-    """Number the rows of all valid shards from 1, in the order of their paths.
+    """Number the rows of all valid ``file_id, file_path, payload`` shards from 1, by their paths.
 
     Headers are checked first and give each shard its first id, so that vectors are decoded where
     their file lies and never sorted. Nothing in a file is executed or unpickled.
@@ -58,16 +74,13 @@ def decode_shards(files: DataFrame, width: int = EMBEDDING_WIDTH) -> Shards:
         for shard in (row for batch in batches for row in batch.to_pylist()):
             payload = shard["payload"]
             matrix = np.ndarray(buffer=payload, **_layout(payload, len(payload), width)._asdict())
-            for start in range(0, len(matrix), _ROWS_PER_BATCH):
-                with np.errstate(over="ignore"):
-                    vectors = matrix[start : start + _ROWS_PER_BATCH].astype(np.float32, order="C")
-                row_no = start + 1 + np.arange(len(vectors))
+            for row_no, vectors in _as_float32(matrix):
                 yield pa.record_batch(
                     {
                         "vec_id": shard["n_rows_before"] + row_no,
                         "file_id": np.full(len(vectors), shard["file_id"]),
                         "row_no": row_no,
-                        "embedding": to_lists(vectors),
+                        "embedding": vectors,
                     }
                 )
 
@@ -85,11 +98,94 @@ def decode_shards(files: DataFrame, width: int = EMBEDDING_WIDTH) -> Shards:
     return Shards(vectors, headers.where("reason IS NOT NULL").drop("n_rows"))
 
 
-def read_embeddings(spark: SparkSession, path: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
+def read_embeddings(
+    spark: SparkSession, path: str, width: int | None = EMBEDDING_WIDTH
+) -> DataFrame:
     """``id, embedding`` from one .npy file or a folder of shards; ids are positions from 1.
 
-    A bad shard is an error here, as skipping it would shift the ids of all later rows.
+    Tasks read ranges of rows straight from the files, so a matrix may be of any size and in either
+    memory order. ``width`` None accepts any that all shards share. A bad shard is an error here,
+    as skipping it would shift the ids of all later rows.
     """
+    if (location := locate(spark, path)) is None:
+        return _read_whole_files(spark, path, width or EMBEDDING_WIDTH)
+    with scratch_scope() as keep:
+        listing = list_in_tasks(spark, location)
+        files = listing.dealt(whole=False)
+        if listing.folder == location:
+            files = files.where("endswith(file_path, '.npy')")
+        inspect = partial(_inspect_files, listing.folder, width)
+        shards, found = checkpoint_measuring(
+            files.mapInArrow(inspect, from_arrow_schema(_INSPECTED)),
+            n_rows="coalesce(sum(n_rows), 0)",
+            widths="array(min(width), max(width))",
+            bad="min(if(reason IS NULL, NULL, array(file_path, reason)))",
+        )
+        if found.bad:
+            raise ValueError(f"{found.bad[0]} in {path} is unusable: {found.bad[1]}")
+        if found.widths[0] != found.widths[1]:
+            raise ValueError(f"the matrices in {path} are not equally wide")
+
+        fitting = max(block_bytes(spark) // (4 * (found.widths[0] or 1)), 1)
+        per_core = -(-found.n_rows // spark.sparkContext.defaultParallelism)
+        step = min(fitting, max(per_core, _MIN_ROWS_PER_TASK))
+        numbered = running_totals(shards.where("n_rows > 0"), [], ["file_path"], ["n_rows"])
+        ranges = numbered.selectExpr("*", f"explode(sequence(0L, n_rows - 1, {step}L)) AS start")
+        # Small shards share a task, and large ones span many.
+        task = F.expr(f"int((n_rows_before + start) div {step})")
+        ranges = keep(checkpoint(ranges.repartitionById(-(-found.n_rows // step) or 1, task)))
+    read = partial(_read_ranges, listing.folder, step)
+    return ranges.mapInArrow(read, "id bigint, embedding array<float>")
+
+
+def _inspect_files(
+    folder: Location, width: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def inspect(file_path: str, n_bytes: int) -> dict:
+        with folder.open(file_path) as file:
+            head = file.read(_HEADER_BYTES)
+        try:
+            (n_rows, own_width), dtype, offset, order = _layout(head, n_bytes, width)
+        except ValueError as fault:
+            return {"file_path": file_path, "reason": str(fault)}
+        return dict(zip(_INSPECTED.names, (file_path, n_rows, own_width, dtype.str, offset, order)))
+
+    for batch in batches:
+        shards = [inspect(**file) for file in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(shards, _INSPECTED)
+
+
+def _read_ranges(
+    folder: Location, step: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for shard in (SimpleNamespace(**row) for batch in batches for row in batch.to_pylist()):
+        dtype, n_rows = np.dtype(shard.dtype), min(step, shard.n_rows - shard.start)
+        # The rows are one run of values in a row-major file, and else one run in every column.
+        if shard.order == "C":
+            firsts, length = [shard.start * shard.width], n_rows * shard.width
+        else:
+            firsts, length = range(shard.start, shard.n_rows * shard.width, shard.n_rows), n_rows
+        with folder.open(shard.file_path) as file:
+            size = dtype.itemsize
+            data = b"".join(file.read_at(length * size, shard.offset + at * size) for at in firsts)
+        if len(data) < n_rows * shard.width * size:
+            raise OSError(f"{shard.file_path} was cut short after its header had been read")
+        matrix = np.ndarray((n_rows, shard.width), dtype, data, order=shard.order)
+        for row_no, vectors in _as_float32(matrix):
+            ids = shard.n_rows_before + shard.start + row_no
+            yield pa.record_batch({"id": ids, "embedding": vectors})
+
+
+def _as_float32(matrix: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Some rows at a time: their positions from 1, and their values as a list column."""
+    for start in range(0, len(matrix), _ROWS_PER_BATCH):
+        with np.errstate(over="ignore"):
+            vectors = matrix[start : start + _ROWS_PER_BATCH].astype(np.float32, order="C")
+        yield start + 1 + np.arange(len(vectors)), to_lists(vectors)
+
+
+def _read_whole_files(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """``read_embeddings`` from a store that tasks cannot open; each shard must be under 2 GB."""
     files = read_files(spark, path, "*.npy").withColumn("file_id", F.xxhash64("file_path"))
     shards = decode_shards(files, width)
     if bad := shards.rejected.take(1):
@@ -104,7 +200,7 @@ def _verdict(head: bytes, n_bytes: int, width: int) -> tuple[int, str | None]:
         return 0, str(fault)
 
 
-def _layout(head: bytes, n_bytes: int, width: int) -> _Layout:
+def _layout(head: bytes, n_bytes: int, width: int | None) -> _Layout:
     stream = io.BytesIO(head)
     readers = {(1, 0): npy_format.read_array_header_1_0}
     readers[2, 0] = readers[3, 0] = npy_format.read_array_header_2_0
@@ -114,8 +210,8 @@ def _layout(head: bytes, n_bytes: int, width: int) -> _Layout:
         raise ValueError("no readable .npy header") from fault
     if dtype.kind != "f" or dtype.itemsize not in (4, 8):
         raise ValueError(f"holds {dtype}, not float32 or float64")
-    if len(shape) != 2 or shape[0] < 0 or shape[1] != width:
-        raise ValueError(f"has shape {shape}, not {width} columns")
-    if n_bytes < stream.tell() + shape[0] * width * dtype.itemsize:
+    if len(shape) != 2 or min(shape) < 0 or width not in (None, shape[1]):
+        raise ValueError(f"has shape {shape}, not {width or 'rows and'} columns")
+    if n_bytes < stream.tell() + shape[0] * shape[1] * dtype.itemsize:
         raise ValueError("cut short")
     return _Layout(shape, dtype, stream.tell(), "F" if column_major else "C")

@@ -1,21 +1,49 @@
-"""Writing a table of embeddings as .npy shards, with the id of every row beside them."""
+"""Writing a table of embeddings in .npy format, as one matrix or as shards."""
 
 import io
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib import format as npy_format
 from pyspark.sql import DataFrame
 
 from modelward.functions.matrices import from_lists
 from modelward.functions.sql import quoted
 from modelward.functions.vectors import EMBEDDING_WIDTH
 from modelward.operators.joins import lookup_join
-from modelward.operators.ordering import with_position
+from modelward.operators.ordering import numbered_in_order, with_position
 from modelward.sources.folders import move_file, part_files
 from modelward.sources.sinks import replace_folder, write_csv
+from modelward.sources.storage import locate, write_one_file
 from modelward.workspace import block_bytes
 
 
+def write_matrix(
+    vectors: DataFrame, order_by: Sequence[str], path: str, width: int = EMBEDDING_WIDTH
+) -> DataFrame:
+    """Write usable vectors, in order, as one float32 .npy file of any size.
+
+    Returns the other columns with each row's position from 1 as ``id``, the id that
+    ``read_embeddings`` gives it. The vectors are shuffled once and written by many tasks.
+    """
+    if (target := locate(vectors.sparkSession, path)) is None:
+        raise ValueError(f"tasks cannot write to {path}; write_embeddings can put shards there")
+    rows, n_rows = numbered_in_order(vectors, order_by, "id")
+    header = io.BytesIO()
+    layout = {"descr": "<f4", "fortran_order": False, "shape": (n_rows, width)}
+    npy_format.write_array_header_1_0(header, layout)
+    head = header.getvalue()
+
+    def encode(batch: pa.RecordBatch) -> tuple[int, bytes]:
+        position = len(head) + 4 * width * (batch["id"][0].as_py() - 1)
+        return position, from_lists(batch["embedding"]).astype("<f4", copy=False).tobytes()
+
+    n_bytes = len(head) + 4 * width * n_rows
+    write_one_file(rows.select("id", "embedding"), encode, head, n_bytes, target)
+    return rows.drop("embedding")
+
+
 def write_embeddings(
     vectors: DataFrame, id_col: str, path: str, ids_path: str, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
