@@ -16,6 +16,19 @@ def usable_vectors(
     return df.where(f"array_size({quoted(col)}) = {width:d}").where(all_finite(quoted(col)))
 
 
+def unusable_vectors(
+    df: DataFrame, col: str = "embedding", width: int = EMBEDDING_WIDTH
+) -> DataFrame:
+    """The rows that ``usable_vectors`` leaves out, with a ``reason`` in place of the embedding."""
+    size = F.array_size(F.col(quoted(col)))
+    reason = (
+        F.when(size.isNull(), "absent")
+        .when(size != width, f"not {width} wide")
+        .when(~all_finite(quoted(col)), "not finite")
+    )
+    return df.withColumn("reason", reason).where("reason IS NOT NULL").drop(col)
+
+
 def l2_normalize(df: DataFrame, col: str = "embedding") -> DataFrame:
     """Scale embeddings to unit length and add their former ``norm``. A zero vector stays zero."""
     scaled = f"transform({quoted(col)}, x -> float(x / if(norm = 0, 1D, norm)))"

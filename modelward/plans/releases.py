@@ -5,18 +5,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from modelward.functions.sql import literal, literals
-from modelward.operators.embeddings import usable_vectors
+from modelward.operators.embeddings import unusable_vectors, usable_vectors
 from modelward.operators.joins import lookup_join, stack
 from modelward.operators.ordering import with_position
-from modelward.sources.manifests import check_folder, file_manifest, write_manifest
+from modelward.plans.deliveries import delivered_shards
+from modelward.sources.manifests import check_folder, file_manifest, read_manifest, write_manifest
 from modelward.sources.npy import read_embeddings
-from modelward.sources.npy_export import write_embeddings
+from modelward.sources.npy_export import write_embeddings, write_matrix
 from modelward.sources.schemas import FREE_TEXT_TABLES, PATIENT_RECORD, TABLES
-from modelward.sources.sinks import write_csv, write_report
+from modelward.sources.sinks import write_csv, write_report, write_table
 from modelward.sources.tables import InputError, read_table
 from modelward.workspace import concurrently, output_folder
 
-__all__ = ["publish_dataset_release"]
+__all__ = [
+    "publish_dataset_release",
+    "consolidate_embedding_matrix",
+    "load_embedding_matrix",
+    "folder_manifest",
+]
+
+MATRIX_FILE = "embeddings.npy"
 
 RECORD_TABLES = {
     "patients": PATIENT_RECORD,
@@ -58,6 +66,72 @@ def publish_dataset_release(
     return stack(*concurrently(spark, *readers))
 
 
+def consolidate_embedding_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Gather the corpus's vectors and the delivered shards into one .npy matrix of any size.
+
+    Documents come first, by id, then the shards' rows in the order of their paths. Writes the
+    folder ``matrix`` and its ``manifest``. Beside the matrix lie its rows' ``origins``, the vectors
+    ``left_out`` and the ``rejected`` shards. Returns the rows as read back from the file, each with
+    its origin and the file's size and checksum.
+    """
+    folder = output_folder(spark, output_dir, "consolidate_embedding_matrix")
+    origins = _consolidate(spark, data_dir, f"{folder}/matrix")
+    manifest = folder_manifest(spark, f"{folder}/matrix", folder)
+    entry = manifest.where(f"file_path = {literal(MATRIX_FILE)}").head()
+    vectors = read_embeddings(spark, f"{folder}/matrix/{MATRIX_FILE}").toDF("vec_id", "embedding")
+    return lookup_join(vectors, origins, ["vec_id"], key_source=origins).selectExpr(
+        *origins.columns,
+        "embedding",
+        f"{entry.n_bytes}L AS n_bytes",
+        f"{literal(entry.sha256)} AS sha256",
+    )
+
+
+def load_embedding_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, matrix: str | None = None
+) -> DataFrame:
+    """Turn a .npy matrix of any size and width into the table ``vectors``, with positions as ids.
+
+    ``matrix`` is a file or a folder of shards; without it, the corpus is consolidated first.
+    """
+    folder = output_folder(spark, output_dir, "load_embedding_matrix")
+    if matrix is None:
+        _consolidate(spark, data_dir, f"{folder}/matrix")
+    vectors = read_embeddings(spark, matrix or f"{folder}/matrix/{MATRIX_FILE}", width=None)
+    return write_table(vectors.toDF("vec_id", "embedding"), f"{folder}/vectors")
+
+
+def folder_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Record the size and SHA-256 of every file below any folder. Writes the ``manifest``."""
+    path = f"{output_folder(spark, output_dir, 'folder_manifest')}/manifest"
+    write_manifest(file_manifest(spark, data_dir), path)
+    return read_manifest(spark, path)
+
+
+def _consolidate(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Write the matrix and the lists beside it, and return its rows' origins."""
+    shards = delivered_shards(spark, data_dir)
+    docs = read_table(spark, data_dir, "doc_vectors")
+    docs = docs.selectExpr("0", "doc_id", "'doc'", "doc_id", "0L", "embedding")
+    later = shards.vectors.selectExpr("1", "vec_id", "'delivered'", "* EXCEPT (vec_id)")
+    order = ["section", "place"]
+    vectors = docs.union(later).toDF(*order, "kind", "item_id", "row_no", "embedding")
+
+    def write_vectors() -> DataFrame:
+        rows = write_matrix(usable_vectors(vectors), order, f"{folder}/{MATRIX_FILE}")
+        origins = rows.selectExpr("id AS vec_id", "kind", "item_id", "row_no")
+        return write_table(origins, f"{folder}/origins")
+
+    return concurrently(
+        spark,
+        write_vectors,
+        partial(write_report, unusable_vectors(vectors.drop(*order)), f"{folder}/left_out"),
+        partial(write_report, shards.rejected, f"{folder}/rejected"),
+    )[0]
+
+
 def _publish(release: str, name: str, table: DataFrame) -> DataFrame:
     """Write one table, and return its CSV records or, for vectors, their ids."""
     id_col = table.columns[0]

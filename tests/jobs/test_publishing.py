@@ -7,9 +7,12 @@ from math import inf, isnan, nan
 import numpy as np
 import pytest
 
+from modelward.plans import releases
+from modelward.plans.deliveries import delivered_shards
 from modelward.plans.drift import retrain_on_drift
 from modelward.plans.releases import RECORD_TABLES, VECTOR_TABLES, publish_dataset_release
 from modelward.plans.scoring import score_with_published_model
+from modelward.sources.manifests import check_folder
 from modelward.sources.schemas import FEATURES
 from modelward.sources.sinks import load_model
 from modelward.sources.tables import InputError
@@ -89,3 +92,34 @@ def test_an_empty_release_and_a_stray_file(spark, empty_dir, tmp_path):
     (tmp_path / "release" / "_stray").touch()
     with pytest.raises(InputError, match="_stray is unexpected"):
         publish_dataset_release(spark, empty_dir, str(tmp_path))
+
+
+def test_one_matrix_holds_the_documents_and_then_the_deliveries(case, tmp_path):
+    doc_ids, docs = plain.usable(case.rows("doc_vectors"))
+    shards = delivered_shards(*case)
+    delivered = sorted(shards.vectors.collect())
+    sound = [row for row in delivered if np.isfinite(row.embedding).all()]
+    origins = [("doc", n, 0) for n in doc_ids] + [("delivered", *row[1:3]) for row in sound]
+    matrix = np.float32([*docs, *(row.embedding for row in sound)])
+    text = f"{{'descr': '<f4', 'fortran_order': False, 'shape': ({len(matrix)}, 384), }}"
+    content = b"\x93NUMPY\x01\x00\x76\x00" + f"{text:117}\n".encode() + matrix.tobytes()
+
+    rows = sorted(case.run(releases.consolidate_embedding_matrix, tmp_path).collect())
+    entry = len(content), hashlib.sha256(content).hexdigest()
+    numbered = enumerate(zip(origins, matrix.tolist()), 1)
+    assert rows == [(vec_id, *origin, vector, *entry) for vec_id, (origin, vector) in numbered]
+    assert (tmp_path / "matrix" / "embeddings.npy").read_bytes() == content
+    n_left_out = len(case.rows("doc_vectors")) + len(delivered) - len(matrix)
+    assert len(json_records(tmp_path / "matrix" / "left_out")) == n_left_out
+    assert len(json_records(tmp_path / "matrix" / "rejected")) == shards.rejected.count()
+    assert check_folder(case.spark, f"{tmp_path}/matrix", f"{tmp_path}/manifest").isEmpty()
+
+
+def test_a_matrix_is_loaded_alone_and_replaced_by_an_empty_one(spark, odd_dir, empty_dir, tmp_path):
+    path = tmp_path / "matrix" / "embeddings.npy"
+    loaded = sorted(releases.load_embedding_matrix(spark, odd_dir, str(tmp_path)).collect())
+    assert loaded == list(enumerate(np.load(path).tolist(), 1))
+    alone = releases.load_embedding_matrix(spark, "no tables", matrix=str(path))
+    assert sorted(alone.collect()) == loaded
+    assert releases.consolidate_embedding_matrix(spark, empty_dir, str(tmp_path)).collect() == []
+    assert np.load(path).shape == (0, 384)
