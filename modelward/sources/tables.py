@@ -1,13 +1,16 @@
 """Reading the input tables by their declared schemas, from Parquet, CSV or .npy files."""
 
 from collections.abc import Mapping, Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from modelward.functions.sql import literals, quoted
+from modelward.functions.sql import literal, literals, quoted
 from modelward.sources.csv_records import MISSING_MARKS
 from modelward.sources.folders import exists
 from modelward.sources.npy import read_embeddings
+from modelward.sources.quoted_csv import split_records
 from modelward.sources.schemas import FREE_TEXT_TABLES, TABLES, declared_columns
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
@@ -59,12 +62,24 @@ def read_csv(
     """Read CSV files that share one header, matching ``schema`` by name or inferring the types.
 
     Numbers that are empty, 'NA' or 'NaN' become NULL. ``multi_line`` allows line breaks inside
-    quotes, at the price of one task per file.
+    quotes; large files are then scanned twice, so that they too can be read by many tasks.
     """
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line)
+    text = reader.csv(path, nullValue="")
+    records = split_records(spark, path) if multi_line else None
     if schema is None:
-        schema = dict(reader.csv(path, inferSchema=True, nullValue="NA").dtypes)
-    return _typed(reader.csv(path, inferSchema=False, nullValue=""), schema, path)
+        if records is None:
+            inferred = reader.csv(path, inferSchema=True, nullValue="NA")
+        else:
+            # A record of missing values comes first, as the first one sets the number of columns.
+            blank = spark.sql(f"SELECT {literal(','.join(['NA'] * len(text.columns)))}")
+            lines = blank.union(records).rdd.map(itemgetter(0))
+            inferred = spark.read.csv(lines, escape='"', inferSchema=True, nullValue="NA")
+        schema = {name: kind for name, (_, kind) in zip(text.columns, inferred.dtypes)}
+    if records is not None:
+        fields = F.from_csv("record", text.schema.toDDL(), {"escape": '"', "nullValue": ""})
+        text = records.select(fields.alias("fields")).select("fields.*")
+    return _typed(text, schema, path)
 
 
 def follow_csv(
