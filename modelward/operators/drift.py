@@ -23,11 +23,11 @@ from modelward.functions.sql import finite, literal, literals, named, quoted
 from modelward.operators.joins import fits_broadcast, lookup_join, salted_join, side_by_side
 from modelward.operators.metrics import label_summary
 from modelward.operators.quantiles import (
+    even_positions,
     even_quantiles,
     melt,
     name_slots,
-    rank_values,
-    value_counts,
+    rank_near,
 )
 from modelward.workspace import checkpoint
 
@@ -58,6 +58,10 @@ class Binning:
     def is_filled(self) -> str:
         return f"feature IN ({literals(self.fill)})" if self.fill else "false"
 
+    @property
+    def n_filled(self) -> str:
+        return f"if({self.is_filled}, n_missing, 0)"
+
 
 class Baseline(NamedTuple):
     """A baseline's checkpointed ``edges``, and its ``bins``: the same rows with their counts."""
@@ -93,8 +97,8 @@ def approximate_edges(base: DataFrame, binning: Binning, sketch_size: int = 1638
 def baseline_bins(base: DataFrame, binning: Binning, edges: DataFrame | None = None) -> Baseline:
     """Cut the baseline at ``edges``, by default its exact quantiles, and count its rows per bin.
 
-    Exact quantiles need the baseline's value counts, and those also give its bin counts, so the
-    table is read only once.
+    Exact quantiles need the baseline's value counts, and those also give its bin counts, so these
+    need no scan of their own.
     """
     if edges is None:
         ranked = _ranked(base, binning)
@@ -177,12 +181,12 @@ def with_counts(
 
 
 def _ranked(base: DataFrame, binning: Binning) -> DataFrame:
-    return rank_values(value_counts(base, binning.cols, binning.by), binning.keys)
+    positions = even_positions(binning.n_bins, binning.n_filled)
+    return rank_near(base, binning.cols, binning.by, positions, binning.tolerance)
 
 
 def _exact_edges(ranked: DataFrame, binning: Binning) -> DataFrame:
-    n_filled = f"if({binning.is_filled}, n_missing, 0)"
-    cuts = even_quantiles(ranked, binning.keys, binning.n_bins, n_filled)
+    cuts = even_quantiles(ranked, binning.keys, binning.n_bins, binning.n_filled)
     return cuts.withColumnRenamed("quantiles", "edges")
 
 

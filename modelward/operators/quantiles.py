@@ -1,7 +1,8 @@
 """Exact quantiles and moments that never hold a group's values in one task.
 
 Values are counted first, which collapses ties before the shuffle. Running totals over the counts
-then tell each distinct value which sorted positions it fills.
+then tell each distinct value which sorted positions it fills. In a large table, only the values
+near the wanted positions are counted one by one; see ``brackets``.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.measures import repeatable_sum, summands
+from modelward.functions.measures import summands
 from modelward.functions.sql import finite, literals, named, quoted
+from modelward.operators import brackets
+from modelward.operators.joins import fits_broadcast, sized_checkpoint
 from modelward.operators.ordering import running_totals
+from modelward.workspace import block_bytes, estimated_bytes, release
 
 HALF = Fraction(1, 2)
+# SQL for the sorted position of the median.
+MIDDLE = "(n_values - 1) / 2"
 
 
 def melt(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -44,13 +50,14 @@ def value_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
     return name_slots(counts, cols)
 
 
-def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def rank_values(counts: DataFrame, by: Sequence[str], with_mean: bool = False) -> DataFrame:
     """Prepare counts of distinct values (``value, n``) for the ``quantile`` aggregate.
 
     Adds ``reached``, the number of the group's values up to and including this one, and the
-    group's ``n_values``, ``n_missing`` and ``mean``.
+    group's ``n_values``, ``n_missing`` and perhaps ``mean``.
     """
-    masses = {f"mass_{place}": part for place, part in enumerate(summands("n * value"))}
+    summed = enumerate(summands("value") if with_mean else ())
+    masses = {f"mass_{place}": f"n * {part}" for place, part in summed}
     parts = {"present": "if(value IS NULL, 0, n)", "absent": "if(value IS NULL, n, 0)", **masses}
     totals = running_totals(counts.select("*", *named(**parts)), by, ["value"], list(parts))
     mass = " + ".join(f"{name}_total" for name in masses)
@@ -59,10 +66,57 @@ def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         "present_before + present AS reached",
         "present_total AS n_values",
         "absent_total AS n_missing",
-        f"try_divide({mass}, present_total) AS mean",
+        *([f"try_divide({mass}, present_total) AS mean"] if with_mean else []),
     )
 
 
+def rank_near(
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str],
+    positions: Sequence[str],
+    tolerance: float = 0.0,
+) -> DataFrame:
+    """``rank_values`` of the ``value_counts``, in full detail at least around some positions.
+
+    These are SQL on a group's ``feature``, ``n_values`` and ``n_missing``. Values within
+    ``tolerance`` below them stay apart too. Elsewhere a row may stand for a run of values.
+    """
+    ranked = _rank_in_brackets(df, cols, by, positions, tolerance)
+    return rank_values(value_counts(df, cols, by), [*by, "feature"]) if ranked is None else ranked
+
+
+def _rank_in_brackets(
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str],
+    positions: Sequence[str],
+    tolerance: float,
+) -> DataFrame | None:
+    """Ranked ``count_in_brackets``; None if the table is too small, or its groups too many."""
+    spark, df = df.sparkSession, df.selectExpr(*map(quoted, dict.fromkeys([*by, *cols])))
+    if estimated_bytes(df) <= block_bytes(spark):
+        return None
+    cells = melt(df, cols, by).select(*named(group=brackets.group_key(by)), "slot", "value")
+    margin = brackets.MARGIN_STEPS
+    while True:
+        sketches = name_slots(brackets.sketch_columns(df, cols, by), cols)
+        bounds = sized_checkpoint(brackets.around(sketches, positions, margin))
+        # Without groups there is one row of brackets per column, whatever the size of the data.
+        if bounds.isEmpty() or (by and not fits_broadcast(bounds)):
+            release(bounds)
+            return None
+        counts = brackets.count_in_brackets(cells, bounds, len(positions), tolerance)
+        ranked = rank_values(counts, ["group", "slot"])
+        beside = ranked.join(F.broadcast(bounds.drop("mean")), ["group", "slot"])
+        is_exact = beside.where(brackets.MISSED).isEmpty()
+        release(bounds)
+        if is_exact:
+            groups = (f"group.{quoted(name)}" for name in by)
+            return name_slots(ranked.selectExpr(*groups, "* EXCEPT (group)"), cols)
+        margin *= 8
+
+
 def quantile(fraction: Fraction) -> str:
     """SQL aggregate over ``rank_values`` for one linearly interpolated quantile."""
     step, n_steps = fraction.as_integer_ratio()
@@ -70,6 +124,12 @@ def quantile(fraction: Fraction) -> str:
     return _interpolated(low, high, step, n_steps, "max(n_values)")
 
 
+def even_positions(n_steps: int, n_filled: str = "0") -> list[str]:
+    """The positions, for ``rank_near``, of the values that ``even_quantiles`` looks at."""
+    among_all = (f"{step} * (n_values + {n_filled} - 1) / {n_steps}" for step in range(1, n_steps))
+    return [MIDDLE, *(f"least({at}, greatest({at} - {n_filled}, {MIDDLE}))" for at in among_all)]
+
+
 def even_quantiles(
     ranked: DataFrame, by: Sequence[str], n_steps: int, n_filled: str = "0"
 ) -> DataFrame:
@@ -115,29 +175,32 @@ def _interpolated(low: str, high: str, step: int | str, n_steps: int, size: str)
 
 def profile_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Size, missing values, median, mean, population deviation and range from ``value_counts``."""
-    keys = [*by, "feature"]
-    constant = "min(value) = max(value)"
-    variance = f"try_divide({repeatable_sum('n * (value - mean) * (value - mean)')}, max(n_values))"
-    return (
-        rank_values(counts, keys)
-        .groupBy(*keys)
-        .agg(
-            *named(
-                n_rows="sum(n)",
-                n_missing="max(n_missing)",
-                median_value=quantile(HALF),
-                mean_value=f"if({constant}, min(value), max(mean))",
-                deviation=f"if({constant}, 0D, sqrt({variance}))",
-                min_value="min(value)",
-                max_value="max(value)",
-            )
-        )
-    )
+    scatter = [f"n * {part}" for part in summands("(value - mean) * (value - mean)")]
+    return _profile(rank_values(counts, [*by, "feature"], with_mean=True), by, "value", scatter)
 
 
 def feature_profile(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Profile several numeric columns in one scan, one row per group and ``feature``."""
-    return profile_counts(value_counts(df, cols, by), by)
+    """Profile several numeric columns in the same scans, one row per group and ``feature``."""
+    ranked = _rank_in_brackets(df, cols, by, [MIDDLE], 0.0)
+    if ranked is None:
+        return profile_counts(value_counts(df, cols, by), by)
+    return _profile(ranked, by, "high", [f"scatter[{part}]" for part in brackets.PARTS])
+
+
+def _profile(ranked: DataFrame, by: Sequence[str], high: str, scatter: list[str]) -> DataFrame:
+    constant = f"min(value) = max({high})"
+    variance = f"try_divide({' + '.join(f'sum({part})' for part in scatter)}, max(n_values))"
+    return ranked.groupBy(*by, "feature").agg(
+        *named(
+            n_rows="sum(n)",
+            n_missing="max(n_missing)",
+            median_value=quantile(HALF),
+            mean_value=f"if({constant}, min(value), max(mean))",
+            deviation=f"if({constant}, 0D, sqrt({variance}))",
+            min_value="min(value)",
+            max_value=f"max({high})",
+        )
+    )
 
 
 def column_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
