@@ -1,8 +1,10 @@
 """An inverted-file index: documents clustered into cells, of which a query visits only some.
 
 A query visits the cells whose promise is within some slack of its best cell's. The slack is not a
-guess: it is the least with which a bounded sample finds its exact neighbours. So few cells are
-visited if the vectors are clustered, and nearly all if they have no structure.
+guess: it is measured when the index is built, as the least with which a bounded set of trial
+queries finds its exact neighbours. So few cells are visited if the vectors are clustered, and
+nearly all if they have no structure. A search reads no others, and what it finds for one query
+never depends on the rest.
 """
 
 import math
@@ -18,11 +20,11 @@ from pyspark.sql import functions as F
 
 from modelward.functions.matrices import blocks_of, from_column, from_lists, to_binary, to_lists
 from modelward.functions.similarity import PANEL_CELLS, Screen, norms, unit_rows
-from modelward.functions.sql import named
+from modelward.functions.sql import literals, named
 from modelward.functions.vectors import all_zero, content_key
 from modelward.operators.joins import lookup_join
 from modelward.operators.ordering import sum_before, top_rows, with_position
-from modelward.operators.search import PAIR_SCHEMA, best_pairs, rank_hits, top_k
+from modelward.operators.search import PAIR_SCHEMA, best_pairs, rank_hits, ranked_lists, top_k
 from modelward.operators.tiles import scan_corpus
 from modelward.operators.vector_sums import VECTOR_ROWS, sum_by_key, sum_vectors, vector_rows
 from modelward.workspace import block_bytes, checkpoint, release, scratch_scope, spread
@@ -35,11 +37,13 @@ REACH = 0.2
 SAMPLE_SIZE = 512
 SAMPLE_NEIGHBOURS = 6
 TARGET_RECALL = 0.97
+# A question is seldom on one topic alone, so each is also tried with this much of another mixed in.
+BLEND = 0.5
 CHEAP_CANDIDATES_PER_HIT = 16
 
 
 class CellIndex(NamedTuple):
-    """The two tables of an index, and the slack that its own documents need as queries.
+    """The two tables of an index, and the slack that a search of it needs.
 
     ``cells``: cell_id, centre, radius, n_docs.
     ``members``: doc_id, embedding, cell_id, distance.
@@ -62,14 +66,36 @@ def build_index(docs: DataFrame, unsettled_share: float = 0.045, max_iter: int =
         members, centres = _cluster(docs.select("doc_id", "embedding"), unsettled_share, max_iter)
         members = keep(_with_distances(members, centres))
         index = CellIndex(keep(describe_cells(centres, members)), members, slack=0.0)
-        sample = _sample(members.selectExpr("doc_id AS q_id", "embedding"), SAMPLE_SIZE)
-        return index._replace(slack=_needed_slack(sample, index, SAMPLE_NEIGHBOURS))
+        sample = _sample(members.selectExpr("doc_id AS q_id", "embedding"))
+        blends = unit_rows(sample) + BLEND * np.roll(unit_rows(sample), 1, axis=0)
+        return index._replace(slack=_needed_slack([sample, blends], index, SAMPLE_NEIGHBOURS))
+
+
+def calibrate(index: CellIndex, queries: DataFrame, k: int) -> CellIndex:
+    """The index with the slack that real queries need; a sample of them is searched exactly.
+
+    Without any query that is not zero, the slack stays as it is.
+    """
+    with scratch_scope():
+        sample = _sample(queries)
+        return index._replace(slack=_needed_slack([sample], index, k)) if len(sample) else index
 
 
 def describe_cells(centres: DataFrame, members: DataFrame) -> DataFrame:
     """The table ``cells`` for some centres and their members."""
-    extents = members.groupBy("cell_id").agg(*named(radius="max(distance)", n_docs="count(*)"))
-    return checkpoint(centres.select("cell_id", "centre").join(extents.hint("merge"), "cell_id"))
+    extents = _extents(members).hint("merge")
+    return checkpoint(centres.select("cell_id", "centre").join(extents, "cell_id"))
+
+
+def grown_cells(cells: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The table ``cells`` after some members have joined; the earlier ones need not be read."""
+    added = _extents(newcomers).toDF("cell_id", "furthest", "n_added")
+    sizes = "greatest(radius, furthest) AS radius", "n_docs + coalesce(n_added, 0) AS n_docs"
+    return cells.join(added, "cell_id", "left").selectExpr("cell_id", "centre", *sizes)
+
+
+def _extents(members: DataFrame) -> DataFrame:
+    return members.groupBy("cell_id").agg(*named(radius="max(distance)", n_docs="count(*)"))
 
 
 def place(docs: DataFrame, index: CellIndex) -> DataFrame:
@@ -80,34 +106,32 @@ def place(docs: DataFrame, index: CellIndex) -> DataFrame:
         return keep(_with_distances(_reassign(unplaced, centres), centres))
 
 
-def spot_check_size(n_queries: int) -> int:
-    """How many of so many queries ``route`` searches exactly, to see if the slack suits them."""
-    return min(math.ceil(math.sqrt(n_queries)), SAMPLE_SIZE)
-
-
 def route(queries: DataFrame, index: CellIndex, k: int, slack: float | None = None) -> DataFrame:
     """Add the ``cells`` that each query should visit, and the ``n_candidates`` they hold.
 
-    By default the slack is the index's own. It is raised if a spot check shows that these queries
-    are harder than the documents on which it was measured. A query goes on to further cells until
-    it has ``k`` documents, and beyond that while it stays within ``CHEAP_CANDIDATES_PER_HIT``.
+    Only the centres are read. By default the slack is the index's own. A query goes on to further
+    cells until it has ``k`` documents, and beyond that while it stays within
+    ``CHEAP_CANDIDATES_PER_HIT``.
     """
     queries = queries.select("q_id", "embedding")
     with scratch_scope() as keep:
-        if slack is None:
-            sample = _sample(queries, spot_check_size(queries.count()))
-            slack = max(index.slack, _needed_slack(sample, index, k))
         visits = named(cells="sort_array(collect_list(cell_id))", n_candidates="sum(n_docs)")
-        chosen = _promising_cells(queries, index, slack, k)
+        chosen = _promising_cells(queries, index, index.slack if slack is None else slack, k)
         lists = chosen.groupBy("q_id").agg(*visits)
         return keep(checkpoint(queries.join(lists.hint("merge"), "q_id")))
 
 
 def search_cells(routes: DataFrame, index: CellIndex, k: int) -> DataFrame:
-    """The best ``k`` documents in the visited cells, as ``q_id, hit_rank, doc_id, score``."""
+    """The best ``k`` documents in the visited cells, as ``q_id, hit_rank, doc_id, score``.
+
+    A saved index has a folder per cell, and those that no query visits are never opened.
+    """
+    # Cells number only the square root of the documents, so their ids make a short list.
+    visited = sorted(cell for (cell,) in routes.select(F.explode("cells")).distinct().collect())
+    members = index.members.where(f"cell_id IN ({literals(visited)})" if visited else "false")
     pairs = scan_corpus(
         routes.select("q_id", "embedding", "cells"),
-        index.members.select("doc_id", "embedding", "cell_id"),
+        members.select("doc_id", "embedding", "cell_id"),
         partial(best_pairs, k=k),
         PAIR_SCHEMA,
         routing=("cells", "cell_id"),
@@ -115,26 +139,47 @@ def search_cells(routes: DataFrame, index: CellIndex, k: int) -> DataFrame:
     return rank_hits(pairs, k)
 
 
-def _sample(queries: DataFrame, size: int) -> DataFrame:
-    """Some queries, drawn by a hash of their ids. Zero vectors tie everywhere and tell nothing."""
-    telling = queries.where(~all_zero("embedding"))
-    chosen = telling.select("q_id").orderBy(F.xxhash64("q_id")).take(size)
-    return checkpoint(queries.where(F.col("q_id").isin([row.q_id for row in chosen])))
+def probe(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """Per ``q_id``: the ``cell_ids`` read, their ``n_read`` documents, and ``top_doc_ids``."""
+    routes = route(queries, index, k)
+    lists = ranked_lists(search_cells(routes, index, k), queries)
+    return lists.join(routes.drop("embedding"), "q_id", "left").selectExpr(
+        "q_id",
+        "coalesce(cells, array()) AS cell_ids",
+        "coalesce(n_candidates, 0) AS n_read",
+        "doc_ids AS top_doc_ids",
+    )
+
+
+def _sample(queries: DataFrame) -> np.ndarray:
+    """At most ``SAMPLE_SIZE`` vectors, drawn by a hash of their ids. Zero vectors tell nothing."""
+    telling, draw = queries.where(~all_zero("embedding")), F.xxhash64("q_id").alias("draw")
+    chosen = [row.draw for row in telling.select(draw).orderBy("draw").take(SAMPLE_SIZE)]
+    if not chosen:
+        return np.empty((0, 0), np.float32)
+    rows = telling.select(draw, "embedding").where(F.col("draw") <= chosen[-1]).limit(SAMPLE_SIZE)
+    return from_lists(rows.toArrow().sort_by("draw")["embedding"].combine_chunks())
 
 
-def _needed_slack(sample: DataFrame, index: CellIndex, k: int) -> float:
-    """The least slack with which the sample finds ``TARGET_RECALL`` of its exact best ``k``.
+def _needed_slack(samples: list[np.ndarray], index: CellIndex, k: int) -> float:
+    """The least slack with which each sample finds ``TARGET_RECALL`` of its exact best ``k``.
 
     Copies of a query's own vector are left out, as they would be too easy.
     """
-    own_keys = sample.select("q_id", content_key("embedding").alias("own_key"))
-    hits = checkpoint(top_k(sample, index.members, k).join(own_keys, "q_id"))
+    if not len(vectors := np.float32(np.vstack(samples))):
+        return 0.0
+    numbers = np.repeat(np.arange(len(samples)), [len(sample) for sample in samples])
+    columns = {"q_id": np.arange(len(vectors)), "embedding": to_lists(vectors), "sample": numbers}
+    trials = checkpoint(index.cells.sparkSession.createDataFrame(pa.table(columns)).coalesce(1))
+    own_keys = trials.select("q_id", "sample", content_key("embedding").alias("own_key"))
+    hits = checkpoint(top_k(trials, index.members, k).join(own_keys, "q_id"))
     hits = lookup_join(index.members, hits, ["doc_id"])
-    hits = hits.where(content_key("embedding") != F.col("own_key")).select("q_id", "cell_id")
-    places = hits.join(_promising_cells(sample, index, math.inf, k), ["q_id", "cell_id"])
-    gap = places.agg(F.percentile("gap", TARGET_RECALL)).first()[0] or 0.0
+    hits = hits.where(content_key("embedding") != F.col("own_key"))
+    gaps = _promising_cells(trials.drop("sample"), index, math.inf, k)
+    places = hits.select("q_id", "sample", "cell_id").join(gaps, ["q_id", "cell_id"])
+    needs = places.groupBy("sample").agg(F.percentile("gap", TARGET_RECALL)).collect()
     # Rounding up keeps the last bits of a matrix product from deciding about a cell.
-    return float(f"{gap * 1.001:.4g}")
+    return float(f"{max((gap for _, gap in needs), default=0.0) * 1.001:.4g}")
 
 
 def _is_visited(gap, n_before, n_docs, slack: float, k: int):
@@ -172,7 +217,9 @@ def _offer_cells(
         falling = np.take_along_axis(promises, ranking, axis=1)
         n_before = sizes[ranking].cumsum(axis=1) - sizes[ranking]
         gaps = falling[:, :1] - falling
-        rows, ranks = np.nonzero(_is_visited(gaps, n_before, sizes[ranking], slack, k))
+        n_visited = _is_visited(gaps, n_before, sizes[ranking], slack, k).sum(axis=1)
+        # The first cell that is not visited is offered too: it may bar cells that other tasks see.
+        rows, ranks = np.nonzero(np.arange(len(cells)) <= n_visited[:, None])
         chosen = ranking[rows, ranks]
         yield pa.record_batch(
             {

@@ -1,7 +1,7 @@
 """Jobs that build approximate search indexes, use them and measure what they cost in recall."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,20 @@ from modelward.functions.sql import literal
 from modelward.operators.cell_index import (
     CellIndex,
     build_index,
+    calibrate,
+    probe,
     route,
     search_cells,
-    spot_check_size,
 )
 from modelward.operators.embeddings import usable_vectors
 from modelward.operators.graph_index import adjacency, entry_points, neighbour_graph, walk_graph
-from modelward.operators.joins import side_by_side
+from modelward.operators.joins import side_by_side, stack
 from modelward.operators.judgements import compare_searches, grade_by_ground_truth
 from modelward.operators.search import rank_hits, top_k
 from modelward.plans.deliveries import delivered_shards
 from modelward.plans.inputs import document_vectors, judgements, question_vectors
 from modelward.plans.retrieval import TOP_K, ground_truth_neighbours
-from modelward.sources.indexes import extend_index, load_index, save_index
+from modelward.sources.indexes import extend_index, load_index, save_index, save_slack
 from modelward.sources.sinks import write_report, write_table
 from modelward.sources.tables import read_id_lists
 from modelward.workspace import checkpoint, output_folder
@@ -31,7 +32,9 @@ from modelward.workspace import checkpoint, output_folder
 __all__ = [
     "index_cells",
     "extend_saved_index",
+    "calibrate_saved_index",
     "approx_top_documents",
+    "search_probed_cells",
     "grade_saved_index",
     "approx_neighbour_graph",
     "index_recall_tradeoff",
@@ -83,6 +86,32 @@ def extend_saved_index(
     )
 
 
+def calibrate_saved_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_dir: str | None = None,
+    k: int = TOP_K,
+) -> DataFrame:
+    """Tune how many cells a saved index visits to the real queries, which may be unlike documents.
+
+    The index is the one in ``index_dir``; without that, one is built and saved first. This scans
+    the whole corpus once, so that searches never have to. Returns the ``slack`` and its cost
+    before and after.
+    """
+    folder = output_folder(spark, output_dir, "calibrate_saved_index")
+    index_dir = index_dir or _new_index(spark, data_dir, folder)
+    queries, saved = question_vectors(spark, data_dir), load_index(spark, index_dir)
+    tuned = calibrate(saved, queries, k)
+    save_slack(tuned, index_dir)
+
+    def cost(setting: str, index: CellIndex) -> DataFrame:
+        labels = f"{literal(setting)} AS setting", f"{literal(index.slack)} AS slack"
+        return _search_cost(route(queries, index, k), index).selectExpr(*labels, "*")
+
+    return stack(cost("before", saved), cost("after", tuned))
+
+
 def approx_top_documents(
     spark: SparkSession,
     data_dir: str,
@@ -93,19 +122,47 @@ def approx_top_documents(
     """Retrieve ``k`` documents per query through a saved index that scores part of the corpus.
 
     The index is the one in ``index_dir``; without that, one is built and saved first. Writes the
-    share of pairs scored to ``search_cost``, the exact spot check of a few queries included.
+    share of pairs scored to ``search_cost``.
     """
     folder = output_folder(spark, output_dir, "approx_top_documents")
     index = load_index(spark, index_dir or _new_index(spark, data_dir, folder))
     routes = route(question_vectors(spark, data_dir), index, k)
-    cost = side_by_side(
+    write_report(_search_cost(routes, index), f"{folder}/search_cost")
+    return search_cells(routes, index, k)
+
+
+def search_probed_cells(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_dir: str | None = None,
+    k: int = TOP_K,
+    q_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Answer each query from its own cells of a saved index, and show which cells those were.
+
+    The index is the one in ``index_dir``; without that, one is built and saved first. Writes the
+    ``answers`` to all queries, or to those in ``q_ids``. They are returned together with every
+    document's cell, for which only ids are read.
+    """
+    folder = output_folder(spark, output_dir, "search_probed_cells")
+    index = load_index(spark, index_dir or _new_index(spark, data_dir, folder))
+    queries = question_vectors(spark, data_dir)
+    if q_ids is not None:
+        queries = queries.where(F.col("q_id").isin(list(q_ids)))
+    answers = write_table(probe(queries, index, k), f"{folder}/answers")
+    own_cell = "array(cell_id) AS cell_ids"
+    return stack(
+        index.members.selectExpr("'doc' AS kind", "doc_id AS item_id", own_cell),
+        answers.selectExpr("'query' AS kind", "q_id AS item_id", "* EXCEPT (q_id)"),
+    )
+
+
+def _search_cost(routes: DataFrame, index: CellIndex) -> DataFrame:
+    return side_by_side(
         routes.selectExpr("count(*) AS n_queries", "sum(n_candidates) AS n_scored"),
         index.cells.selectExpr("sum(n_docs) AS n_docs"),
-    ).selectExpr("*", f"n_docs * {spot_check_size(routes.count())} AS n_spot_checked")
-    share = "(n_scored * (1 - n_spot_checked / n_pairs) + n_spot_checked) / n_pairs AS scored_share"
-    cost = cost.selectExpr("*", "nullif(double(n_queries) * n_docs, 0) AS n_pairs")
-    write_report(cost.selectExpr("*", share).drop("n_pairs"), f"{folder}/search_cost")
-    return search_cells(routes, index, k)
+    ).selectExpr("*", "try_divide(n_scored, double(n_queries) * n_docs) AS scored_share")
 
 
 def grade_saved_index(

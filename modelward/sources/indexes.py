@@ -1,13 +1,15 @@
 """Saving, extending and loading a cell index.
 
 A folder holds ``cells``, the clustered ``members`` by cell, the versioned table ``additions`` of
-vectors that came later, and a ``state`` that says whether a save has finished.
+vectors that came later, also by cell, and a ``state`` that says whether a save has finished. Before
+each version of the additions is committed, the cells as they then are go to ``grown_cells``. So
+opening an index reads no vector.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelward.functions.sql import literal
-from modelward.operators.cell_index import CellIndex, describe_cells, place
+from modelward.operators.cell_index import CellIndex, grown_cells, place
 from modelward.operators.joins import lookup_join
 from modelward.operators.ordering import with_position
 from modelward.sources.folders import is_finished
@@ -27,22 +29,21 @@ def save_index(index: CellIndex, folder: str) -> CellIndex:
     A large cell is written by several tasks.
     """
     spark = index.cells.sparkSession
-
-    def write_state(finished: bool) -> None:
-        state = spark.sql(f"SELECT {finished} AS finished, {literal(index.slack)} AS slack")
-        write_report(state, f"{folder}/state")
-
-    write_state(finished=False)
-    n_tasks = max(index.members.rdd.getNumPartitions(), 1)
-    by_cell = index.members.repartitionByRange(n_tasks, "cell_id", "doc_id")
-    write_table(by_cell, f"{folder}/members", partition_by=["cell_id"])
+    _write_state(index, folder, finished=False)
+    write_table(_by_cell(index.members), f"{folder}/members", partition_by=["cell_id"])
     write_table(index.cells, f"{folder}/cells")
     if (additions := _additions(spark, folder)).next_version:
+        write_table(index.cells, _grown_cells(folder, additions.next_version))
         additions.replace(spark.createDataFrame([], _MEMBERS))
-    write_state(finished=True)
+    _write_state(index, folder, finished=True)
     return load_index(spark, folder)
 
 
+def save_slack(index: CellIndex, folder: str) -> None:
+    """Make a loaded index's new slack the one that later searches of its folder use."""
+    _write_state(index, folder, finished=True)
+
+
 def load_index(spark: SparkSession, folder: str) -> CellIndex:
     """Open a saved index with all its additions, refusing one that is absent or half-written.
 
@@ -56,7 +57,7 @@ def load_index(spark: SparkSession, folder: str) -> CellIndex:
     members = spark.read.schema(_MEMBERS).parquet(f"{folder}/members")
     if (additions := _additions(spark, folder)).next_version:
         members = members.unionByName(additions.read())
-        cells = describe_cells(cells, members)
+        cells = spark.read.parquet(_grown_cells(folder, additions.next_version - 1))
     return CellIndex(cells, members, state.slack)
 
 
@@ -77,9 +78,25 @@ def extend_index(vectors: DataFrame, folder: str) -> CellIndex:
             ids = ids.selectExpr("file_id", "row_no", f"position + 1 + {last_id}L AS doc_id")
             ids = checkpoint(ids)
             placed = place(lookup_join(new, ids, ["file_id", "row_no"]), index)
-            _additions(spark, folder).commit(lookup_join(placed, ids, ["doc_id"]))
+            additions = _additions(spark, folder)
+            cells_path = _grown_cells(folder, additions.next_version)
+            write_table(grown_cells(index.cells, placed), cells_path)
+            additions.commit(_by_cell(checkpoint(lookup_join(placed, ids, ["doc_id"]))))
     return load_index(spark, folder)
 
 
 def _additions(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/additions")
+    return VersionedTable(spark, f"{folder}/additions", partition_by=["cell_id"], schema=_MEMBERS)
+
+
+def _grown_cells(folder: str, version: int) -> str:
+    return f"{folder}/grown_cells/{version:010d}"
+
+
+def _by_cell(members: DataFrame) -> DataFrame:
+    return members.repartitionByRange(max(members.rdd.getNumPartitions(), 1), "cell_id", "doc_id")
+
+
+def _write_state(index: CellIndex, folder: str, finished: bool) -> None:
+    state = f"SELECT {finished} AS finished, {literal(index.slack)} AS slack"
+    write_report(index.cells.sparkSession.sql(state), f"{folder}/state")

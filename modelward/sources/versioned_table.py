@@ -1,10 +1,11 @@
 """A Parquet table that can be appended to and upserted without ever being half-written."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from modelward.operators.joins import stack
 from modelward.sources.folders import finished_folders
 from modelward.sources.sinks import replace_folder
 from modelward.sources.tables import InputError
@@ -23,6 +24,9 @@ class VersionedTable:
 
     A commit costs as much as its changes. Every ``snapshot_every``-th one writes the merged table
     instead, which keeps reads cheap. Nothing is deleted here; see ``superseded``.
+
+    With ``partition_by``, each version has a subfolder per value of those integer columns. An empty
+    version then has no file to tell its ``schema``, which must be given.
     """
 
     def __init__(
@@ -31,9 +35,12 @@ class VersionedTable:
         path: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_every: int = 16,
+        partition_by: Sequence[str] = (),
+        schema: str | None = None,
     ) -> None:
         self.spark, self.path, self.merge, self.snapshot_every = spark, path, merge, snapshot_every
-        self._schema: StructType | None = None
+        self.partition_by = partition_by
+        self._schema: StructType | str | None = schema
         self._folders = sorted(finished_folders(spark, path))
 
     @property
@@ -87,10 +94,14 @@ class VersionedTable:
 
     def _scan(self, names: list[str]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+        folders = [f"{self.path}/{name}" for name in names]
+        if self.partition_by:
+            # Spark finds partitions below only one root at a time.
+            return stack(*map(reader.parquet, folders))
+        return reader.parquet(*folders)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:010d}-{kind}"
-        replace_folder(rows, f"{self.path}/{name}")
+        replace_folder(rows, f"{self.path}/{name}", partition_by=self.partition_by)
         self._folders.append(name)
         self._schema = rows.schema

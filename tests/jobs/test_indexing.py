@@ -1,6 +1,7 @@
 """The approximate indexes against exact search over all pairs."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from modelward.functions.matrices import to_lists
-from modelward.operators.cell_index import build_index, route, search_cells
+from modelward.operators.cell_index import build_index, probe, route, search_cells
 from modelward.operators.graph_index import neighbour_graph
 from modelward.plans import indexing
 from modelward.plans.deliveries import delivered_shards
@@ -19,7 +20,8 @@ from modelward.sources.tables import InputError
 from tests.support import brute_force as plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import Case, write_tables
-from tests.support.outputs import json_records
+from tests.support.outputs import json_records, part_files
+from tests.support.plans import files_read
 
 
 def assert_good_hits(result, probe_ids, doc_ids, scores: np.ndarray, k: int) -> None:
@@ -67,6 +69,58 @@ def test_search_through_the_saved_index(case, tmp_path):
     assert_same_rows(search_cells(route(question_vectors(*case), index, 3), index, 3), hits)
 
 
+def test_each_query_gets_the_best_documents_of_the_cells_it_lists(case):
+    q_ids, queries = plain.usable(case.rows("query_vectors"))
+    doc_ids, docs = plain.usable(case.rows("doc_vectors"))
+    rows = sorted(case.run(indexing.search_probed_cells).collect())
+    members, answers = rows[: len(docs)], rows[len(docs) :]
+    assert [(*row[:2], *row[3:]) for row in members] == [("doc", n, None, None) for n in doc_ids]
+    assert [row[:2] for row in answers] == [("query", q_id) for q_id in q_ids]
+    cells, n_good = np.array([row.cell_ids for row in members]).ravel(), 0
+    for row, scores in zip(answers, (queries @ docs.T).round(12)):
+        read = np.flatnonzero(np.isin(cells, row.cell_ids))
+        best = read[np.argsort(-scores[read], kind="stable")[:3]]
+        assert row[2:] == (sorted(set(cells[read])), len(read), doc_ids[best].tolist())
+        n_good += (scores[best] >= np.sort(scores)[-3] - 1e-6).sum()
+    assert n_good >= 0.9 * 3 * len(answers)
+
+
+def test_one_query_reads_only_the_files_of_its_own_cells(spark, data_root, tmp_path, capsys):
+    case, folder = Case(spark, str(data_root / "sf0.01")), str(tmp_path)
+    indexing.extend_saved_index(*case, folder)
+    queries = question_vectors(*case)
+    among_all = probe(queries, load_index(spark, folder), 3).orderBy("n_read", "q_id").head()
+    cells = {cell: int(cell.name.split("=")[1]) for cell in tmp_path.rglob("cell_id=*")}
+    own = [cell for cell, cell_id in cells.items() if cell_id in among_all.cell_ids]
+    assert len(own) < len(cells) / 2 and any("additions" in cell.parts for cell in cells)
+    for part in (part for cell in cells if cell not in own for part in part_files(cell)):
+        part.write_text("damaged for this test")
+
+    index = load_index(spark, folder)
+    hits = search_cells(route(queries.where(f"q_id = {among_all.q_id}"), index, 3), index, 3)
+    hits.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*cell_id", capsys.readouterr().out)
+    assert files_read(hits) == sum(len(part_files(cell)) for cell in own)
+    alone = indexing.search_probed_cells(*case, index_dir=folder, q_ids=[among_all.q_id])
+    assert alone.where("kind = 'query'").collect() == [("query", *among_all)]
+
+
+def test_calibration_by_real_queries_is_saved_for_later_searches(spark, data_root, tmp_path):
+    case = Case(spark, str(data_root / "sf0.01"))
+    before, after = case.run(indexing.calibrate_saved_index, tmp_path).collect()
+    assert before.slack != after.slack == load_index(spark, str(tmp_path)).slack
+    hits = case.run(indexing.approx_top_documents, tmp_path, tmp_path)
+    assert json_records(tmp_path / "search_cost")[0]["n_scored"] == after.n_scored
+    q_ids, queries = plain.usable(case.rows("query_vectors"))
+    doc_ids, docs = plain.usable(case.rows("doc_vectors"))
+    assert_good_hits(hits, q_ids, doc_ids, queries @ docs.T, 3)
+
+
+def test_queries_to_an_empty_index_read_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"doc_vectors": [], "query_vectors": [(1, [0.5] * 384)]})
+    assert indexing.search_probed_cells(spark, data_dir).collect() == [("query", 1, [], 0, [])]
+
+
 def test_neighbour_graph(case):
     ids, docs = plain.usable(case.rows("doc_vectors"))
     scores = docs @ docs.T - np.diag(np.full(len(ids), np.inf))
@@ -187,6 +241,7 @@ def test_wider_settings_score_more_pairs_and_agree_more(spark, data_root):
         indexing.index_cells,
         indexing.extend_saved_index,
         indexing.approx_top_documents,
+        indexing.search_probed_cells,
         indexing.grade_saved_index,
         indexing.approx_neighbour_graph,
     ],
