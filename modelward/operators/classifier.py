@@ -33,18 +33,19 @@ from modelward.operators.scoring import (
     prediction_table,
     score,
 )
-from modelward.operators.split import SEED, TEST_SIZE, labelled, stratified_split
+from modelward.operators.split import SEED, TEST_SIZE, labelled, split_and_count
 from modelward.workspace import block_bytes, checkpoint, concurrently
 
 LARGE_GROUPS_PER_WAVE = 4096
 
 
 class Holdout(NamedTuple):
-    """A fitted model, its predictions for the test rows, and all rows with their ``split``."""
+    """A model of ``n_train`` rows, its test predictions, and every row with its ``split``."""
 
     params: DataFrame
     predictions: DataFrame
     rows: DataFrame
+    n_train: int
 
 
 def fit_logistic(
@@ -116,10 +117,10 @@ def train_predict(
 ) -> Holdout:
     """Split the labelled rows, fit on the training part and predict the test part."""
     selected = select_features(labelled(df, label), id_col, features, label)
-    rows = stratified_split(selected, id_col, label, test_size, seed)
+    rows, n_train = split_and_count(selected, id_col, label, test_size, seed)
     params = fit_logistic(rows.where("split = 'train'"), features, label, class_weight)
     scored = score(rows.where("split = 'test'"), params, features)
-    return Holdout(params, prediction_table(scored, id_col, label, threshold), rows)
+    return Holdout(params, prediction_table(scored, id_col, label, threshold), rows, n_train)
 
 
 def fit_groups(

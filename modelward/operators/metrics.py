@@ -136,21 +136,15 @@ def classification_metrics(
     return totals.select("*", *derived).drop(*errors, *scores)
 
 
-def classification_report(predictions: DataFrame, rows: DataFrame, params: DataFrame) -> DataFrame:
-    """One row of held-out metrics, split sizes and the digest of the model's parameters.
-
-    ``rows`` are all the rows that were split, and ``predictions`` those of the test part.
-    """
-    return side_by_side(
-        classification_metrics(predictions),
-        rows.selectExpr("count(*) AS n_split"),
-        model_digest(params).select("sha256"),
-    ).selectExpr(
+def classification_report(predictions: DataFrame, n_train: int, params: DataFrame) -> DataFrame:
+    """One row of held-out metrics, split sizes and the digest of the model's parameters."""
+    metrics = classification_metrics(predictions)
+    return side_by_side(metrics, model_digest(params).select("sha256")).selectExpr(
         "roc_auc",
         "f1",
         "brier",
         "array(array(tn, fp), array(fn, tp)) AS confusion_matrix",
-        "n_split - n_rows AS n_train",
+        f"{n_train:d}L AS n_train",
         "n_rows AS n_test",
         "sha256 AS model_sha256",
     )

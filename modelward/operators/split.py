@@ -49,11 +49,22 @@ def stratified_split(
     The rows are never sorted or shuffled: once each class's cut-off digest is known, the split is
     a projection.
     """
+    return split_and_count(df, id_col, label, test_size, seed)[0]
+
+
+def split_and_count(
+    df: DataFrame, id_col: str, label: str, test_size: float, seed: int
+) -> tuple[DataFrame, int]:
+    """``stratified_split``, and the number of training rows, which finding the cut-offs tells."""
     rows, digest = labelled(df, label), _digest(id_col, seed)
     digests = rows.selectExpr(f"int({quoted(label)}) AS label", f"{digest} AS digest")
-    cut_offs = _cut_offs(digests, test_size)
+    buckets = _bucket_sizes(digests, {0: "", 1: ""})
+    class_sizes = {label: sum(sizes.values()) for label, sizes in buckets.items()}
+    quotas = training_quotas(class_sizes, test_size)
+    cut_offs = _cut_offs(digests, buckets, quotas)
     cut_off = f"if({quoted(label)} = 0, '{cut_offs.get(0, '')}', '{cut_offs.get(1, '')}')"
-    return rows.withColumn("split", F.expr(f"if({digest} < {cut_off}, 'train', 'test')"))
+    side = F.expr(f"if({digest} < {cut_off}, 'train', 'test')")
+    return rows.withColumn("split", side), sum(quotas.values())
 
 
 def stratified_folds(
@@ -69,16 +80,15 @@ def _digest(id_col: str, seed: int) -> str:
     return f"sha2(concat('{seed:d}:', {quoted(id_col)}), 256)"
 
 
-def _cut_offs(digests: DataFrame, test_size: float) -> dict[int, str]:
+def _cut_offs(
+    digests: DataFrame, buckets: Mapping[int, dict[str, int]], quotas: Mapping[int, int]
+) -> dict[int, str]:
     """For each class, a string that exactly its quota of digests sort below.
 
     Each pass counts digests by three more hex digits inside the one bucket where the quota runs
     out. Digests are uniform, so four passes settle a trillion rows.
     """
-    buckets = _bucket_sizes(digests, {0: "", 1: ""})
-    class_sizes = {label: sum(sizes.values()) for label, sizes in buckets.items()}
-    wanted = training_quotas(class_sizes, test_size)
-    cut_offs = dict.fromkeys(buckets, _ABOVE_ALL_DIGESTS)
+    wanted, cut_offs = dict(quotas), dict.fromkeys(buckets, _ABOVE_ALL_DIGESTS)
     while buckets:
         for label, sizes in buckets.items():
             for bucket, size in sorted(sizes.items()):

@@ -19,7 +19,7 @@ from modelward.operators.classifier import (
 )
 from modelward.operators.fairness import fairness_report, metrics_with_gaps
 from modelward.operators.fingerprints import fingerprint, model_digest
-from modelward.operators.joins import stack
+from modelward.operators.joins import sized_checkpoint, stack
 from modelward.operators.logistic import Settings
 from modelward.operators.metrics import classification_metrics, classification_report
 from modelward.operators.preparation import Scaler, apply_scaler, balanced_weights, fit_scaler
@@ -139,7 +139,7 @@ def reproducibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = patient_rows(spark, data_dir, "patients")
 
     def digests(rows: DataFrame, run: str) -> DataFrame:
-        params, predictions, parts = train_predict(rows, "patient_id", FEATURES, LABEL)
+        params, predictions, parts, _ = train_predict(rows, "patient_id", FEATURES, LABEL)
         artefacts = {
             "split": fingerprint(parts, ["patient_id", "split"]),
             "model": model_digest(params),
@@ -255,7 +255,7 @@ def hold_out(
     holdout = train_predict(
         patients, "patient_id", FEATURES, LABEL, class_weight, seed=seed, threshold=threshold
     )
-    return holdout._replace(predictions=checkpoint(holdout.predictions))
+    return holdout._replace(predictions=sized_checkpoint(holdout.predictions))
 
 
 def write_predictions(holdout: Holdout, folder: str) -> None:
@@ -266,7 +266,7 @@ def write_predictions(holdout: Holdout, folder: str) -> None:
 def write_metrics(holdout: Holdout, folder: str) -> DataFrame:
     """Save the model, then write and return its report with the digest of what was saved."""
     saved = save_model(holdout.params, f"{folder}/model", MODEL_NAME)
-    report = classification_report(holdout.predictions, holdout.rows, saved)
+    report = classification_report(holdout.predictions, holdout.n_train, saved)
     return write_report(report, f"{folder}/metrics")
 
 
