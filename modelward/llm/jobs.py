@@ -1,7 +1,8 @@
 """The text operators applied to a folder of tables, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) for some
-of them, and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) for
+some of them, ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as
+``<name>.parquet``.
 """
 
 import numpy as np
@@ -9,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.functions.sql import named
+from modelward.llm.collocations import mine_collocations
 from modelward.llm.columns import word_count
 from modelward.llm.exact_dedup import exact_duplicates
+from modelward.llm.hard_negatives import mine_hard_negatives
 from modelward.llm.html_extraction import extract_main_text, fit_weights
+from modelward.llm.integer_vectors import quantized
 from modelward.llm.line_dedup import drop_lines, recurring_lines
+from modelward.llm.max_score import top_inner_products
 from modelward.llm.mixing import MixPlan, draw_mix, plan_mix
 from modelward.llm.near_dedup import near_duplicates
 from modelward.llm.packing import cut_into_pieces, pack_pieces
@@ -35,6 +40,9 @@ __all__ = [
     "near_duplicate_groups",
     "source_mix",
     "packed_pieces",
+    "collocations",
+    "top_matches",
+    "hard_negatives",
 ]
 
 # Of equal texts, the one with the highest id is taken to be the most recent.
@@ -47,6 +55,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 
+# Components become integers in steps of one over this.
+VECTOR_SCALE = 256
+IS_QUERY = "vec_id % 50 = 0"
+
 URL_RULES = (
     Rule("block", "net"),
     Rule("allow", "example.net", "/en/"),
@@ -56,7 +68,7 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``pages``."""
+    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -151,6 +163,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur 30 times."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest integer inner product."""
+    vectors = _with_integers(read_corpus_table(spark, data_dir, "embeddings"))
+    hits = top_inner_products(vectors.where(IS_QUERY), vectors)
+    return hits.withColumnRenamed("hit_id", "vec_id")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector and each of its five positives, three negatives just below it."""
+    return hard_negatives_of(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """``hard_negatives`` for any table of ``vec_id, embedding, label``."""
+    vectors = _with_integers(embeddings)
+    return mine_hard_negatives(vectors.where(IS_QUERY), vectors)
+
+
 def document_key() -> Column:
     """What tells documents apart in the mix, even where ids are missing or repeated."""
     return F.xxhash64("doc_id", "text")
@@ -167,5 +202,9 @@ def _pieces(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
+def _with_integers(embeddings: DataFrame) -> DataFrame:
+    return embeddings.withColumn("vector", quantized("embedding", VECTOR_SCALE))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
