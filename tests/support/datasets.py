@@ -49,8 +49,8 @@ class Case(NamedTuple):
 
     def sql(self, query: str) -> list[dict]:
         with duckdb.connect() as connection:
-            for name in TABLES:
-                connection.read_parquet(f"{self.data_dir}/{name}.parquet").create_view(name)
+            for path in Path(self.data_dir).glob("*.parquet"):
+                connection.read_parquet(str(path)).create_view(path.stem)
             result = connection.sql(query)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
