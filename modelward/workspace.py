@@ -18,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.modelward.broadcastBytes"
 BLOCK_SETTING = "spark.modelward.blockBytes"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS_PER_SPLIT = 4
 _LARGE_SPLIT_BYTES = 128 << 20
 _AS_PLAIN_BYTES = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -174,6 +175,21 @@ def release(*tables: DataFrame) -> None:
             location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each table that is written inside, once it is written.
+
+    They would otherwise stay until the driver next collects garbage, and pile up over the steps of
+    an iteration.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan or a micro-batch, ahead of expensive per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
