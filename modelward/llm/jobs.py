@@ -21,7 +21,7 @@ from modelward.llm.max_score import top_inner_products
 from modelward.llm.mixing import MixPlan, draw_mix, plan_mix
 from modelward.llm.near_dedup import near_duplicates
 from modelward.llm.packing import cut_into_pieces, pack_pieces
-from modelward.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
+from modelward.llm.pseudo_likelihood import score_by_own_model
 from modelward.llm.quality import fit_log_ratios, judge_quality
 from modelward.llm.tokenizing import tokenizer_definition
 from modelward.llm.toxicity import fit_toxicity, score_toxicity
@@ -122,8 +122,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable every document is to a masked model of the corpus itself."""
-    docs = _texts(spark, data_dir)
-    return score_pseudo_likelihood(docs, fit_masked_model(docs)).drop("text")
+    return score_by_own_model(_texts(spark, data_dir))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,214 +1,265 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a window network.
 
-Every distinct word of the corpus is counted. Each word of a minimum count is a symbol of its own,
-so the vocabulary grows with the corpus; rarer words share a symbol with those of the same count. A
-word's probability is that of its symbol, which the network predicts from both sides, times its
-share of that symbol.
-
-The network is trained on every word: each task continues the current model on its own texts, and
-the results are averaged by their numbers of examples (McDonald, Hall and Mann, 2010). A parameter
-is averaged over the tasks that changed it, so what is learned of a rare word is not watered down.
+The model has two parts. Its dense layers are of a fixed size and travel with every task. The count
+of every word, and a row for each word of a minimum count, form a ``WordTable`` that grows with the
+corpus. That is never collected or broadcast: a block of texts gets just the entries of its words.
+
+Training goes in turns. Each block belongs to one turn, in which it continues the current model on
+all its words; the changes of a turn's blocks are then merged (McDonald, Hall and Mann, 2010).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructField, StructType
+
+from modelward.functions.matrices import to_binary
+from modelward.llm.text_blocks import BLOCK_BYTES, Block, TextBlocks
+from modelward.llm.tokens import mix, segment_sums
+from modelward.llm.window_network import (
+    N_ROLES,
+    N_TRAITS,
+    Shape,
+    WindowNetwork,
+    Words,
+    passages,
+    softmax,
+)
+from modelward.llm.word_table import (
+    CHANGE,
+    REPLY,
+    ROW_STEP,
+    SETTLED_COUNT,
+    WordTable,
+    by_page,
+    in_steps,
+    places_of,
+    records,
+)
+from modelward.operators.vector_sums import sum_vectors
+from modelward.workspace import concurrently, release, scratch_table, short_lived_shuffles
 
-from modelward.functions.matrices import from_binary, to_binary
-from modelward.llm.columns import text_of, with_fields
-from modelward.llm.tokens import Tokens, chain, chunks, hash_strings, per_text, positions, split
-from modelward.llm.window_network import Shape, WindowNetwork
-from modelward.workspace import broadcast, scratch_scope, shuffle_partitions, spread
-
-MIN_COUNT = 5
-N_UNSEEN = 1 << 20
-N_PASSES = 2
-LEARNING_RATE = 0.01
-
-_TRAINING_BATCH = 2048
-_SCORING_BATCH = 4096
 # The count that is granted to a word outside the corpus, so that it has a probability.
-_UNSEEN = 0.01
-# Changes to the parameters travel in slices of this length.
-_SLICE = 1 << 15
-_CHANGES = "start bigint, n_examples bigint, change binary"
+UNSEEN_COUNT = 0.01
 
+_SCORES = from_arrow_schema(
+    pa.schema({"n_tokens": "int64", "pseudo_log_likelihood": "f8", "pseudo_perplexity": "f8"})
+)
+# A block's result: parcels for the pages, and slices of its change to the dense layers.
+_CHANGES = from_arrow_schema(
+    pa.schema({"page": "int32", "payload": "binary", "key": "int64", "vector": "binary"})
+)
+_SLICE = 512
+# What tasks add up is rounded to these steps first, which makes the sums exact in any order.
+_DENSE_STEP, _MASS_STEP = 2**-4, 2**-16
 
-class Vocabulary(NamedTuple):
-    """For each word, by ascending ``keys``, its symbol and the log of its share of that symbol.
 
-    One more symbol and share at the end are those of any unseen word.
+@dataclass(frozen=True)
+class Training:
+    """The settings of a model. Words seen ``min_count`` times have parameters of their own.
+
+    Some probability is set aside for ``n_unseen`` words outside the corpus.
     """
 
-    keys: np.ndarray
-    symbols: np.ndarray
-    log_shares: np.ndarray
+    shape: Shape = Shape()
+    min_count: int = 5
+    n_unseen: int = 1 << 20
+    n_turns: int = 2
+    learning_rate: float = 0.1
+    block_bytes: int = BLOCK_BYTES
+    seed: int = 0
 
-    def entries(self, words: Tokens) -> np.ndarray:
-        """Each token's place in ``symbols`` and ``log_shares``."""
-        keys, distinct = np.unique(_keys(words), return_inverse=True)
-        places = np.searchsorted(self.keys, keys)
-        is_known = places < len(self.keys)
-        is_known[is_known] = self.keys[places[is_known]] == keys[is_known]
-        return np.where(is_known, places, len(self.keys))[distinct][words.codes]
+
+class Core(NamedTuple):
+    """The fixed-size part of a model: the ``frequent`` words' keys, ascending, and the layers.
+
+    ``masses`` holds, for each band and role, the sum of count times affinity over all its words.
+    """
+
+    training: Training
+    frequent: np.ndarray
+    parameters: np.ndarray | None = None
+    masses: np.ndarray | None = None
+
+    def words(self, keys: np.ndarray, replies: pa.Array) -> Words:
+        """Some words as the network takes them, given what the vocabulary says of them."""
+        shape, entries = self.training.shape, records(replies, REPLY)
+        own_class, bands = places_of(keys, self.frequent), shape.bands(entries["count"])
+        classes = np.where(own_class < 0, shape.n_frequent + bands, own_class)
+        has_row = (own_class < 0) & (entries["count"] >= self.training.min_count)
+        rows = np.zeros((len(keys) + 1, N_TRAITS + N_ROLES), np.float32)
+        np.multiply(entries["row"], np.float32(ROW_STEP), out=rows[:-1])
+        # Traits start from values that the key gives, so an untrained row need not be stored.
+        starts = mix(keys).view(np.int8).reshape(-1, N_TRAITS)
+        rows[:-1, :N_TRAITS] += starts * np.float32(has_row / 256)[:, None]
+        classes = np.append(classes, shape.n_classes).astype(np.min_scalar_type(shape.n_classes))
+        return Words(classes, rows, np.append(has_row, False))
 
 
 class MaskedModel(NamedTuple):
-    """A trained model. It grows with the vocabulary, and each process that uses it holds it all."""
+    """A trained model. Its ``vocabulary`` is an intermediate table in the shared folder."""
 
-    vocabulary: Vocabulary
-    shape: Shape
-    parameters: np.ndarray
+    core: Core
+    vocabulary: WordTable
 
 
 def fit_masked_model(
-    docs: DataFrame,
-    text: str = "text",
-    shape: Shape = Shape(),
-    min_count: int = MIN_COUNT,
-    n_unseen: int = N_UNSEEN,
-    n_passes: int = N_PASSES,
-    learning_rate: float = LEARNING_RATE,
-    seed: int = 0,
+    docs: DataFrame, text: str = "text", training: Training = Training()
 ) -> MaskedModel:
-    """Count all words, size the network for them, then train for ``n_passes`` over all texts.
+    """Count all words, then train with every word of every text as a target exactly once.
 
-    Every word of every text is a training target in exactly one of the passes. A rerun on the same
-    partitions and cores gives the same model; others give a slightly different one. Repeated rows
-    count repeatedly, and NULL texts are empty. Some probability is set aside for ``n_unseen`` words
-    outside the corpus; a corpus without words gives a uniform model of those.
+    The same rows give the same model, whatever their order, their partitions or the cluster. Other
+    columns only take part in the hash that deals rows into blocks. Repeated rows count repeatedly,
+    NULL texts are empty, and texts of any length are read whole. A table without rows or words
+    gives a uniform model of the unseen words.
     """
-    spark, texts = docs.sparkSession, spread(docs.select(text_of(text).alias("text")))
-    vocabulary, counts = _assign_symbols(*_count_words(texts), min_count, n_unseen)
-    shape = shape.holding(counts)
-    start = WindowNetwork.from_counts(shape, counts, seed)
-    model = MaskedModel(vocabulary, shape, start.parameters)
-    # Each task sends back about a model's worth of changes, so there is just one per core.
-    shares = texts.coalesce(spark.sparkContext.defaultParallelism)
-    for number in range(n_passes):
-        rate = learning_rate * (1 - number / (n_passes + 1))
-        choose = partial(pass_positions, number=number, n_passes=n_passes, seed=seed)
-        with scratch_scope():
-            train = partial(_train, shared=broadcast(spark, model), choose=choose, rate=rate)
-            _apply_changes(model.parameters, shares.mapInArrow(train, _CHANGES))
+    with short_lived_shuffles(docs.sparkSession):
+        blocks = TextBlocks.of(docs, text, [], training.block_bytes)
+        model = _fit(blocks, training)
+    release(blocks.table)
     return model
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
-    Every word of every text is predicted from its neighbours, and the log-probabilities are summed.
-    A NULL or wordless text has likelihood 0 and a NULL perplexity. Equal texts score alike, up to
-    rounding. Columns of the added names are replaced.
+    Every word of every text, however long, is predicted from its neighbours, and the
+    log-probabilities are summed. A NULL or wordless text has likelihood 0 and a NULL perplexity.
+    Equal texts score alike, up to rounding. Every row stays, columns of the added names are
+    replaced, and an empty table gives no rows.
     """
-    fields = {
-        "n_tokens": pa.int64(),
-        "pseudo_log_likelihood": pa.float64(),
-        "pseudo_perplexity": pa.float64(),
-    }
-    # The result is lazy and may outlive a scratch scope, so Spark's cleaner ends this broadcast.
-    score = partial(_score, shared=docs.sparkSession.sparkContext.broadcast(model))
-    return with_fields(spread(docs), per_text(score, fields, text_of(text)))
-
+    carried = docs.drop(*_SCORES.names).columns
+    with short_lived_shuffles(docs.sparkSession):
+        return _score(TextBlocks.of(docs, text, carried, model.core.training.block_bytes), model)
 
-def pass_positions(words: Tokens, number: int, n_passes: int, seed: int) -> np.ndarray:
-    """The positions that one pass learns from, shuffled. Each is dealt to exactly one pass."""
-    # Draws depend on the text alone, so they agree between passes however the rows are ordered.
-    text_hashes = words.totals(words.hashes()) + np.uint64(seed << 48)
-    draws = chain(np.repeat(text_hashes, words.counts), positions(words.bounds))
-    chosen = np.flatnonzero(draws % np.uint64(n_passes) == number)
-    return chosen[np.argsort(draws[chosen])]
 
+def score_by_own_model(
+    docs: DataFrame, text: str = "text", training: Training = Training()
+) -> DataFrame:
+    """Fit a model and score the same rows, which are shuffled and split into words only once.
 
-def _keys(words: Tokens) -> np.ndarray:
-    """The 64-bit hashes by which the distinct words are told apart."""
-    return hash_strings(words.vocabulary).view(np.int64)
-
-
-def _split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-    return (split(chunk) for batch in batches for chunk in chunks(batch["text"]))
-
-
-def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all distinct words, ascending, and how often each occurs."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _split_all(batches):
-            yield pa.record_batch({"key": _keys(words), "n": np.bincount(words.codes)})
-
-    tallies = texts.mapInArrow(tally, "key bigint, n bigint")
-    totals = tallies.groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
-    return totals["key"].to_numpy(), totals["n"].to_numpy()
-
-
-def _assign_symbols(
-    keys: np.ndarray, counts: np.ndarray, min_count: int, n_unseen: int
-) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary and its symbols' counts, descending. Unseen words join those seen once."""
-    kinds = np.append(np.where(counts >= min_count, np.arange(len(counts)), -counts), -1)
-    kinds = np.unique(kinds, return_inverse=True)[1]
-    masses = np.bincount(kinds, np.append(counts, n_unseen * _UNSEEN))
-    order = np.argsort(-masses, kind="stable")
-    symbols = np.argsort(order).astype(np.int32)[kinds]
-    shares = np.append(counts, _UNSEEN) / masses[kinds]
-    return Vocabulary(keys, symbols, np.log(shares).astype(np.float32)), masses[order]
+    The scores take the place of the text.
+    """
+    carried = docs.drop(text, *_SCORES.names).columns
+    with short_lived_shuffles(docs.sparkSession):
+        blocks = TextBlocks.of(docs, text, carried, training.block_bytes)
+        return _score(blocks, _fit(blocks, training))
+
+
+def _fit(blocks: TextBlocks, training: Training) -> MaskedModel:
+    spark, vocabulary = blocks.table.sparkSession, WordTable.count(blocks)
+    core, n_turns = _untrained(vocabulary, training), min(training.n_turns, blocks.n_shards)
+    for turn in range(n_turns):
+        rate = training.learning_rate * (1 - turn / (n_turns + 1))
+        train = partial(_train, core=core, rate=rate, n_pages=vocabulary.n_pages)
+        due, earlier = blocks.part(turn, n_turns), vocabulary
+        changes = scratch_table(due.apply(train, _CHANGES, earlier.look_up(due)))
+        vocabulary, parameters = concurrently(
+            spark,
+            partial(earlier.updated, changes.select("page", "payload").dropna()),
+            partial(_averaged, core.parameters, changes.select("key", "vector").dropna()),
+        )
+        core = core._replace(parameters=parameters)
+        release(changes, earlier.pages)
+    return MaskedModel(core._replace(masses=_masses(vocabulary, core)), vocabulary)
+
+
+def _untrained(vocabulary: WordTable, training: Training) -> Core:
+    """The core of a model that predicts each word by its share of the corpus."""
+    shape = training.shape
+
+    def leaders(entries: np.ndarray) -> pa.RecordBatch:
+        entries = entries[entries["count"] >= training.min_count]
+        best = entries[np.argsort(-entries["count"], kind="stable")[: shape.n_frequent]]
+        return pa.record_batch({"key": np.int64(best["key"]), "n": best["count"]})
+
+    ranked = vocabulary.scan(leaders, "key bigint, n bigint").orderBy(F.desc("n"), "key")
+    found = dict(sorted((key % 2**64, n) for key, n in ranked.take(shape.n_frequent)))
+    core, counts = Core(training, np.array(list(found), np.uint64)), np.zeros(shape.n_classes)
+    counts[: len(found)] = list(found.values())
+    counts[shape.n_frequent :] = _masses(vocabulary, core).sum(axis=1)
+    network = WindowNetwork.from_counts(shape, counts, training.seed)
+    return core._replace(parameters=network.parameters)
+
+
+def _masses(vocabulary: WordTable, core: Core) -> np.ndarray:
+    shape = core.training.shape
+
+    def of_page(entries: np.ndarray) -> pa.RecordBatch:
+        entries = entries[places_of(entries["key"], core.frequent) < 0]
+        affinities = softmax(entries["row"][:, N_TRAITS:].T.copy() * np.float32(ROW_STEP))
+        bands, counts = shape.bands(entries["count"]), entries["count"] / _MASS_STEP
+        sums = np.stack([np.bincount(bands, part * counts, shape.n_bands) for part in affinities])
+        return pa.record_batch({"cell": np.arange(sums.size), "n": np.int64(sums.T.ravel())})
+
+    masses = np.zeros((shape.n_bands, N_ROLES))
+    for cell, n in vocabulary.scan(of_page, "cell long, n long").groupBy("cell").sum("n").collect():
+        masses.flat[cell] = max(n, 1) * _MASS_STEP
+    masses[0] += core.training.n_unseen * UNSEEN_COUNT / N_ROLES
+    return masses
 
 
 def _train(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, choose: Callable, rate: float
+    block: Block, replies: pa.Array, core: Core, rate: float, n_pages: int
 ) -> Iterator[pa.RecordBatch]:
-    """The ``_CHANGES`` that one task's texts make to the parameters."""
-    model = shared.value
-    network, n_examples = WindowNetwork(model.shape, model.parameters), 0
-    for words in _split_all(batches):
-        symbols, masked = model.vocabulary.symbols[model.vocabulary.entries(words)], choose(words)
-        windows, targets = network.windows(symbols, words.bounds, masked), symbols[masked]
-        for start in range(0, len(masked), _TRAINING_BATCH):
-            batch = slice(start, start + _TRAINING_BATCH)
-            network.learn(windows[:, batch], targets[batch], rate)
-        n_examples += len(masked)
-    for start in range(0, len(model.parameters), _SLICE):
-        part = slice(start, start + _SLICE)
-        if (change := network.parameters[part] - model.parameters[part]).any():
-            yield pa.record_batch(_change_row(start, n_examples, change))
-
-
-def _change_row(start: int, n_examples: int, change: np.ndarray) -> dict:
-    content = to_binary(change.astype(np.float32)[None])
-    return {"start": [start], "n_examples": [n_examples], "change": content}
-
-
-def _average(rows: pa.Table) -> pa.Table:
-    """One slice's changes, each averaged over the tasks that made one."""
-    changes = from_binary(rows["change"].combine_chunks(), np.float32)
-    weights = rows["n_examples"].to_numpy().astype(np.float64)
-    mean = weights @ changes / np.maximum(weights @ (changes != 0), 1)
-    return pa.table(_change_row(rows["start"][0].as_py(), int(weights.sum()), mean))
-
-
-def _apply_changes(parameters: np.ndarray, changes: DataFrame) -> None:
-    """Add the tasks' average changes to the parameters, fetching one partition at a time."""
-    slices = changes.repartition(shuffle_partitions(changes.sparkSession), "start").groupBy("start")
-    for row in slices.applyInArrow(_average, _CHANGES).toLocalIterator(prefetchPartitions=True):
-        parameters[row.start : row.start + _SLICE] += np.frombuffer(row.change, np.float32)
-
-
-def _score(texts: pa.Array, shared: Broadcast) -> dict:
-    model, words = shared.value, split(texts)
-    network = WindowNetwork(model.shape, model.parameters, copy=False)
-    entries = model.vocabulary.entries(words)
-    symbols = model.vocabulary.symbols[entries]
-    windows = network.windows(symbols, words.bounds, np.arange(len(symbols)))
-    log_probabilities = model.vocabulary.log_shares[entries].astype(np.float64)
-    for start in range(0, len(symbols), _SCORING_BATCH):
-        batch = slice(start, start + _SCORING_BATCH)
-        log_probabilities[batch] += network.log_probabilities(windows[:, batch], symbols[batch])
-    totals, n_tokens = words.totals(log_probabilities), words.counts
-    perplexity = pa.array(np.exp(-totals / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
-    return {"n_tokens": n_tokens, "pseudo_log_likelihood": totals, "pseudo_perplexity": perplexity}
+    """The ``_CHANGES`` that a block's texts make to the model."""
+    shape, keys = core.training.shape, block.words["key"]
+    network, words = WindowNetwork(shape, core.parameters.copy()), core.words(keys, replies)
+    own = np.flatnonzero(words.has_row)
+    before, shuffler = words.rows[own], np.random.default_rng(core.training.seed)
+    network.train(passages(block.codes, block.bounds, shape.reach, shuffler), words, rate)
+
+    changes = np.empty(len(own), CHANGE)
+    changes["key"], changes["row"] = keys[own], in_steps((words.rows[own] - before) / ROW_STEP)
+    changes["weight"] = np.minimum(block.words["count"][own], SETTLED_COUNT)
+    pages, payloads = by_page(keys[own], changes, n_pages)
+    yield _as_changes(page=pages, payload=payloads)
+
+    # The weight itself goes first, so that it is summed along with what it weighs.
+    weighted = np.append(1.0, network.parameters - core.parameters) * len(block.codes)
+    steps = np.rint(weighted / _DENSE_STEP)
+    slices = np.pad(steps, (0, -len(steps) % _SLICE)).reshape(-1, _SLICE)
+    yield _as_changes(key=np.arange(len(slices)), vector=to_binary(slices))
+
+
+def _as_changes(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
+    n_rows, schema = max(map(len, given.values())), to_arrow_schema(_CHANGES)
+    return pa.record_batch([given.get(f.name, pa.nulls(n_rows, f.type)) for f in schema], schema)
+
+
+def _averaged(parameters: np.ndarray, slices: DataFrame) -> np.ndarray:
+    """The parameters after the mean of the blocks' changes, weighted by their numbers of words."""
+    sums = records(sum_vectors(slices).toArrow().sort_by("key")["vector"], np.float64)
+    if not sums[:1].any():
+        return parameters
+    mean = sums[1 : 1 + parameters.size] / sums[0]
+    return np.float32(parameters + mean.reshape(parameters.shape))
+
+
+def _score(blocks: TextBlocks, model: MaskedModel) -> DataFrame:
+    core, fields = model.core, [*blocks.carried, *_SCORES]
+    # Columns go by their position inside the tasks, so that any names will do.
+    schema = StructType([StructField(str(at), field.dataType) for at, field in enumerate(fields)])
+
+    def score(block: Block, replies: pa.Array) -> Iterator[pa.RecordBatch]:
+        shape, words = core.training.shape, core.words(block.words["key"], replies)
+        counts = np.maximum(records(replies, REPLY)["count"], UNSEEN_COUNT)
+        logs = np.log(np.where(words.classes[:-1] < shape.n_frequent, 1, counts))[block.codes]
+        network, n_done = WindowNetwork(shape, core.parameters), 0
+        for passage in passages(block.codes, block.bounds, shape.reach):
+            own = slice(n_done, n_done := n_done + len(passage.masked))
+            logs[own] += network.log_chances(passage, words, core.masses)
+        totals, n_tokens = segment_sums(logs, block.bounds), np.int64(np.diff(block.bounds))
+        perplexities = pa.array(np.exp(-totals / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
+        rows = pa.record_batch([*block.carried, n_tokens, totals, perplexities], schema.names)
+        yield rows.cast(to_arrow_schema(schema))
+
+    scored = blocks.apply(score, schema, model.vocabulary.look_up(blocks))
+    return scored.toDF(*(field.name for field in fields))

@@ -1,224 +1,262 @@
-"""A small network that predicts a masked symbol from the symbols on both sides of it.
+"""A small network that predicts a masked word from the words on both sides of it.
 
-Each position of the window has its own embedding table; their sum passes through a rectifier. The
-output is a two-level softmax (Goodman, 2001) over classes: first the group, then the place there. A
-frequent symbol is a class of its own. In the other classes, a binary tree of logistic choices leads
-to the symbol (Morin and Bengio, 2005). So every symbol is predicted from its window with an exactly
-normalised probability, at a cost that grows with the logarithm of the number of symbols.
+Its dense layers have a fixed size and know words by their class. A frequent word is a class of its
+own, and the others share a *band* with words of a similar count. A word of a band may have a short
+row besides, which is all that grows with the vocabulary (compare Baevski and Auli, 2019):
+
+* its *traits* are added to the band's embedding wherever it stands in a window;
+* its *affinities* say how likely it is in each of a few latent roles (Saul and Pereira, 1997).
+
+The neighbours' embeddings are weighted by their offset, summed and rectified. From that, a
+two-level softmax (Goodman, 2001) predicts the class, and a third one the role. So a word's
+probability is exactly normalised over the whole vocabulary, yet needs no row but its own.
 """
 
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from modelward.llm.tokens import bounds_of
 
-from modelward.llm.tokens import bounds_of, positions, segment_sums
+N_TRAITS = N_ROLES = 8
+# The code of what lies outside a text. As an index it picks the last entry of ``Words``.
+OUTSIDE = -1
 
-_PATHS_AT_ONCE = 1 << 16
+# A band holds the counts between two powers of two.
+_MAX_BANDS = 40
+_SPAN_WORDS, _SPANS_PER_STEP = 64, 64
+# Words' rows are seen seldom, so they learn this much faster than the dense layers.
+_ROW_SPEED = 8
 
 
 @dataclass(frozen=True)
 class Shape:
-    """``reach`` symbols on each side, ``width`` hidden units, and the layout of the output.
-
-    ``class_sizes`` tells how many consecutive symbols each class holds; by default one each.
-    """
+    """``reach`` words on each side, ``width`` hidden units, and the layout of the classes."""
 
     reach: int = 2
     width: int = 32
     n_groups: int = 32
     group_size: int = 64
-    class_sizes: tuple[int, ...] = ()
-
-    def holding(self, counts: np.ndarray) -> "Shape":
-        """This shape with room for symbols of these descending counts, however many they are."""
-        if len(counts) <= self.n_classes:
-            return replace(self, class_sizes=())
-        n_single = self.n_classes * 7 // 8
-        masses, shared = np.cumsum(counts[n_single:]), np.arange(self.n_classes - n_single)
-        # The shared classes get equal masses, as far as that leaves none of them empty.
-        starts = np.searchsorted(masses, masses[-1] * shared / len(shared))
-        starts = np.maximum.accumulate(starts - shared) + shared
-        sizes = np.diff(starts, append=len(masses)).tolist()
-        return replace(self, class_sizes=(1,) * n_single + tuple(sizes))
 
     @property
     def n_classes(self) -> int:
-        """The number of outcomes of the two-level softmax."""
+        """The outcomes of the two-level softmax. The next number stands for ``OUTSIDE``."""
         return self.n_groups * self.group_size
 
-    @cached_property
-    def class_bounds(self) -> np.ndarray:
-        """The offsets that delimit the symbols of each class."""
-        return bounds_of(self.class_sizes or [1] * self.n_classes)
+    @property
+    def n_bands(self) -> int:
+        """How many classes are bands; they come last."""
+        return min(max(self.n_classes // 8, 1), _MAX_BANDS)
 
     @property
-    def n_symbols(self) -> int:
-        """The number of symbols. The next number stands for the outside of a text."""
-        return int(self.class_bounds[-1])
+    def n_frequent(self) -> int:
+        """How many classes are single words."""
+        return self.n_classes - self.n_bands
 
     @property
-    def layers(self) -> tuple[tuple[int, ...], ...]:
-        """The shapes of the embeddings, both softmax levels' weights and biases, and the forks.
+    def layers(self) -> dict[str, int]:
+        """How many rows of ``width`` parameters each layer has."""
+        inward = {"embeddings": self.n_classes + 1, "traits": N_TRAITS, "offsets": 2 * self.reach}
+        return inward | {"groups": self.n_groups, "classes": self.n_classes, "roles": N_ROLES}
 
-        A fork is an inner node of a class's tree; its row holds its weights and then its bias.
-        """
-        return (
-            (2 * self.reach, self.n_symbols + 1, self.width),
-            (self.n_groups, self.width),
-            (self.n_groups, 1),
-            (self.n_groups, self.group_size, self.width),
-            (self.n_groups, self.group_size, 1),
-            (self.n_symbols - self.n_classes, self.width + 1),
-        )
+    def bands(self, counts: np.ndarray) -> np.ndarray:
+        """The band of words of these counts."""
+        return (np.frexp(counts)[1] - 1).clip(0, self.n_bands - 1)
+
+
+class Words(NamedTuple):
+    """For each code: the word's class, its traits and affinities, and whether those may change."""
+
+    classes: np.ndarray
+    rows: np.ndarray
+    has_row: np.ndarray
+
+
+class Passage(NamedTuple):
+    """Some ``codes``, and the places among them that are ``masked``, each in its own window."""
+
+    codes: np.ndarray
+    masked: np.ndarray
+
+
+class _Activity(NamedTuple):
+    """A forward pass. Its masked places are sorted by class, and the last ones are ``in_bands``."""
+
+    classes: np.ndarray
+    rows: np.ndarray
+    inputs: np.ndarray
+    masked: np.ndarray
+    hidden: np.ndarray
+    by_group: list[tuple[int, slice]]
+    in_bands: slice
+    group_chances: np.ndarray
+    class_chances: np.ndarray
+    role_chances: np.ndarray
+    affinities: np.ndarray
+
+
+def passages(
+    codes: np.ndarray, bounds: np.ndarray, reach: int, shuffler: np.random.Generator | None = None
+) -> Iterator[Passage]:
+    """Passages that together mask every word of some texts once, in order unless shuffled."""
+    n_texts = len(bounds) - 1
+    stream = np.insert(codes, bounds[:-1].repeat(reach), OUTSIDE)
+    n_spans = (len(codes) + reach * n_texts) // _SPAN_WORDS + 1
+    padding = n_spans * _SPAN_WORDS + 2 * reach - len(stream)
+    stream = np.pad(stream, (0, padding), constant_values=OUTSIDE)
+    spans = sliding_window_view(stream, _SPAN_WORDS + 2 * reach)[::_SPAN_WORDS]
+    order = np.arange(n_spans) if shuffler is None else shuffler.permutation(n_spans)
+    is_inner = np.pad(np.ones(_SPAN_WORDS, bool), reach)
+    for start in range(0, n_spans, _SPANS_PER_STEP):
+        chosen = spans[order[start : start + _SPANS_PER_STEP]]
+        yield Passage(chosen.ravel(), np.flatnonzero((chosen != OUTSIDE) & is_inner))
 
 
 class WindowNetwork:
-    """The network, as views into one flat array of ``parameters``."""
+    """The dense layers, as views into ``parameters``. The last hidden unit is always 1."""
 
-    def __init__(self, shape: Shape, parameters: np.ndarray, copy: bool = True) -> None:
-        self.shape, self.parameters = shape, parameters.astype(np.float32, copy=copy)
-        ends = np.cumsum([np.prod(layer) for layer in shape.layers])
-        *layers, self.forks = map(np.reshape, np.split(self.parameters, ends[:-1]), shape.layers)
-        self.embeddings, self.group_weights, self.group_bias, self.weights, self.bias = layers
+    def __init__(self, shape: Shape, parameters: np.ndarray | None = None) -> None:
+        ends = np.cumsum(list(shape.layers.values()))
+        if parameters is None:
+            parameters = np.zeros((ends[-1], shape.width), np.float32)
+        self.shape, self.parameters = shape, parameters
+        *layers, classes, self.roles = np.split(parameters, ends[:-1])
+        self.embeddings, self.traits, self.offsets, self.groups = layers
+        self.classes = classes.reshape(shape.n_groups, shape.group_size, shape.width)
 
     @classmethod
     def from_counts(cls, shape: Shape, counts: np.ndarray, seed: int) -> "WindowNetwork":
-        """An untrained network, which predicts each symbol by its share of the counts."""
-        size = sum(np.prod(layer) for layer in shape.layers)
-        network = cls(shape, np.zeros(size, np.float32), copy=False)
-        np.random.default_rng(seed).standard_normal(dtype=np.float32, out=network.embeddings)
-        network.embeddings *= 0.3
-        counts = np.pad(counts, (0, shape.n_symbols - len(counts))) + 1e-6
-        masses = np.zeros((len(network.forks), 2))
-        for start in range(0, shape.n_symbols, _PATHS_AT_ONCE):
-            symbols = np.arange(start, min(start + _PATHS_AT_ONCE, shape.n_symbols))
-            depths, forks, turns = network._paths(symbols)
-            np.add.at(masses.reshape(-1), 2 * forks + turns, np.repeat(counts[symbols], depths))
-        network.forks[:, -1] = np.log(masses[:, 1] / masses[:, 0])
-        counts = segment_sums(counts, shape.class_bounds).reshape(network.bias.shape)
-        network.group_bias[:] = np.log(counts.sum(axis=1) / counts.sum())
-        network.bias[:] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        """An untrained network, which predicts each class by its share of the counts."""
+        network, generator = cls(shape), np.random.default_rng(seed)
+        for layer in (network.embeddings, network.traits):
+            layer[:] = generator.normal(0, 0.3, layer.shape)
+        network.offsets[:] = generator.choice([-1, 1], network.offsets.shape)
+        network.roles[:, :-1] = generator.normal(0, 0.3, (N_ROLES, shape.width - 1))
+        counts = counts.reshape(shape.n_groups, shape.group_size) + 1e-6
+        network.groups[:, -1] = np.log(counts.sum(axis=1) / counts.sum())
+        network.classes[..., -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return network
 
-    def windows(self, symbols: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The neighbours of the chosen positions within their own texts, one row per offset."""
-        reach, n_texts = self.shape.reach, len(bounds) - 1
-        gaps = np.repeat(np.arange(1, n_texts + 1) * reach, np.diff(bounds))
-        places = np.arange(len(symbols)) + gaps
-        padded = np.full(len(symbols) + (n_texts + 1) * reach, self.shape.n_symbols, np.int32)
-        padded[places] = symbols
-        offsets = np.delete(np.arange(-reach, reach + 1), reach)
-        return padded[places[chosen] + offsets[:, None]]
-
-    def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target, given its window."""
-        order, groups, slots, spans = self._by_group(targets)
-        hidden = self._hidden(windows[:, order])
-        columns, result = np.arange(len(targets)), np.zeros(len(targets))
-        for logits, wanted in zip(self._logits(hidden, spans), (groups, slots)):
-            logits -= logits.max(axis=0)
-            result[order] += logits[wanted, columns]
-            result[order] -= np.log(np.exp(logits, out=logits).sum(axis=0))
-        depths, forks, turns = self._paths(targets[order])
-        margins = _margins(self.forks.take(forks, axis=0), _fork_inputs(hidden, depths), turns)
-        result[order] -= segment_sums(np.logaddexp(0, -margins), bounds_of(depths))
-        return result
-
-    def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float) -> None:
-        """Take one step of gradient ascent on the log-probability of a batch.
-
-        A parameter's step is its summed gradient over the root of the number of examples that
-        touch it, so that frequent and rare symbols both learn at a safe speed.
+    def log_chances(self, passage: Passage, words: Words, masses: np.ndarray) -> np.ndarray:
+        """Each masked word's log-probability; for a word of a band, that per unit of its count.
+
+        ``masses`` has a row per band: the sum over its words of count times affinity to each role.
+        """
+        seen = self._forward(passage, words)
+        targets, columns = seen.classes[seen.masked], np.arange(len(seen.masked))
+        groups, slots = np.divmod(targets, self.shape.group_size)
+        chances = np.float64(seen.group_chances[groups, columns])
+        chances *= seen.class_chances[slots, columns]
+        own_masses = masses[targets[seen.in_bands] - self.shape.n_frequent].T
+        chances[seen.in_bands] *= (seen.role_chances * seen.affinities / own_masses).sum(axis=0)
+        by_place = np.empty(len(passage.codes))
+        by_place[seen.masked] = np.log(chances)
+        return by_place[passage.masked]
+
+    def train(self, lessons: Iterator[Passage], words: Words, rate: float) -> None:
+        """Take one step per passage: AdaGrad on the dense layers, plain ascent on the words' rows.
+
+        A word that occurs n times in a passage takes its summed gradient over the root of n.
         """
-        order, groups, slots, spans = self._by_group(targets)
-        windows, columns = windows[:, order], np.arange(len(targets))
-        hidden = self._hidden(windows)
-        group_errors, errors = self._logits(hidden, spans)
-        for logits, wanted in ((group_errors, groups), (errors, slots)):
-            np.exp(logits - logits.max(axis=0), out=logits)
-            logits /= -logits.sum(axis=0)
-            logits[wanted, columns] += 1
-
-        backward = group_errors.T @ self.group_weights
-        _ascend(self.group_weights, self.group_bias, group_errors, hidden, rate)
-        for group, span in spans:
-            backward[span] += errors[:, span].T @ self.weights[group]
-            _ascend(self.weights[group], self.bias[group], errors[:, span], hidden[span], rate)
-        self._learn_forks(targets[order], hidden, backward, rate)
+        squares = np.ones_like(self.parameters)
+        for passage in lessons:
+            dense, of_rows = self.gradients(passage, words)
+            squares += dense * dense
+            self.parameters += np.float32(rate) * dense / np.sqrt(squares)
+            places = np.flatnonzero(words.has_row[passage.codes])
+            codes = passage.codes[places]
+            _, kinds, repeats = np.unique(codes, return_inverse=True, return_counts=True)
+            steps = np.float32(_ROW_SPEED * rate / np.sqrt(repeats))[kinds]
+            _add_rows(words.rows, codes, of_rows.take(places, axis=0) * steps[:, None])
+
+    def gradients(self, passage: Passage, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of a passage's log-likelihood by the parameters, and by each place's row.
+
+        The passage's own words of bands stand in for the vocabulary in the masses of the roles.
+        """
+        seen, slope = self._forward(passage, words), WindowNetwork(self.shape)
+        hidden, columns = seen.hidden, np.arange(len(seen.masked))
+        groups, slots = np.divmod(seen.classes[seen.masked], self.shape.group_size)
+        # These are the gradients of the loss; the sign is turned at the end.
+        seen.group_chances[groups, columns] -= 1
+        seen.class_chances[slots, columns] -= 1
+        slope.groups[:], backward = seen.group_chances @ hidden, seen.group_chances.T @ self.groups
+        for group, span in seen.by_group:
+            np.matmul(seen.class_chances[:, span], hidden[span], out=slope.classes[group])
+            backward[span] += seen.class_chances[:, span].T @ self.classes[group]
+
+        of_rows = np.zeros_like(seen.rows)
+        if seen.affinities.size:
+            role_errors, of_affinities = _role_gradients(seen.role_chances, seen.affinities)
+            slope.roles[:] = role_errors @ hidden[seen.in_bands]
+            backward[seen.in_bands] += role_errors.T @ self.roles
+            of_rows[seen.masked[seen.in_bands], N_TRAITS:] = of_affinities.T
+
         backward *= hidden > 0
-        for table, symbols in zip(self.embeddings, windows):
-            _ascend_rows(table, symbols, backward, 8 * rate)
-
-    def _learn_forks(
-        self, targets: np.ndarray, hidden: np.ndarray, backward: np.ndarray, rate: float
-    ) -> None:
-        """Step the forks above the targets, and add their share of the gradient to ``backward``."""
-        depths, forks, turns = self._paths(targets)
-        weights, inputs = self.forks.take(forks, axis=0), _fork_inputs(hidden, depths)
-        errors = (turns - 0.5) * (1 - np.tanh(_margins(weights, inputs, turns) / 2))
-        _ascend_rows(self.forks, forks, inputs, rate * errors)
-        weights *= errors.astype(np.float32)[:, None]
-        shared = np.flatnonzero(depths)
-        backward[shared] += np.add.reduceat(weights, bounds_of(depths)[shared])[:, :-1]
-
-    def _classes(self, symbols: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.shape.class_bounds, symbols, side="right") - 1
-
-    def _paths(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each target's number of forks; and end to end, those forks and the turns (0 or 1)."""
-        bounds, classes = self.shape.class_bounds, self._classes(targets)
-        # A class of n symbols is a heap: nodes 1 to n - 1 are forks, and n to 2n - 1 the symbols.
-        leaves = targets + bounds[classes + 1] - 2 * bounds[classes]
-        depths = np.frexp(leaves)[1] - 1
-        nodes = np.repeat(leaves, depths) >> positions(bounds_of(depths))
-        return depths, np.repeat(bounds[classes] - classes - 1, depths) + (nodes >> 1), nodes & 1
-
-    def _by_group(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-        """An order that keeps groups together; in it the groups, slots and each group's span."""
-        groups, slots = np.divmod(self._classes(targets), self.shape.group_size)
-        order = np.argsort(groups.astype(np.int16), kind="stable")
-        bounds = bounds_of(sizes := np.bincount(groups)).tolist()
-        spans = [(group, slice(*bounds[group : group + 2])) for group in np.flatnonzero(sizes)]
-        return order, groups[order], slots[order], spans
-
-    def _hidden(self, windows: np.ndarray) -> np.ndarray:
-        hidden = self.embeddings[0].take(windows[0], axis=0)
-        for table, symbols in zip(self.embeddings[1:], windows[1:]):
-            hidden += table.take(symbols, axis=0)
-        return np.maximum(hidden, 0, out=hidden)
-
-    def _logits(self, hidden: np.ndarray, spans: list) -> tuple[np.ndarray, np.ndarray]:
-        """The scores of all groups and of the slots of each example's own, one column each."""
-        slots = np.empty((self.shape.group_size, len(hidden)), np.float32)
-        for group, span in spans:
-            np.add(self.weights[group] @ hidden[span].T, self.bias[group], out=slots[:, span])
-        return self.group_weights @ hidden.T + self.group_bias, slots
-
-
-def _fork_inputs(hidden: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """Each example's hidden units and a 1 for the bias, once for every fork of its path."""
-    return np.repeat(np.hstack([hidden, np.ones_like(hidden[:, :1])]), depths, axis=0)
-
-
-def _margins(weights: np.ndarray, inputs: np.ndarray, turns: np.ndarray) -> np.ndarray:
-    """The log-odds that each fork gives to the turn that is taken."""
-    logits = np.einsum("ij,ij->i", weights, inputs)
-    return np.where(turns, logits, -logits)
-
-
-def _ascend_rows(
-    table: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rates: float | np.ndarray
-) -> None:
-    _, distinct, repeats = np.unique(rows, return_inverse=True, return_counts=True)
-    steps = (rates / np.sqrt(repeats)[distinct]).astype(np.float32)
-    cells = rows.astype(np.int64)[:, None] * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), (gradients * steps[:, None]).ravel())
-
-
-def _ascend(
-    weights: np.ndarray, bias: np.ndarray, errors: np.ndarray, inputs: np.ndarray, rate: float
-) -> None:
-    step = rate / len(inputs) ** 0.5
-    weights += step * (errors @ inputs)
-    bias += step * errors.sum(axis=1, keepdims=True)
+        backward[:, -1] = 0
+        of_sums = np.zeros_like(seen.inputs[2 * self.shape.reach :])
+        of_sums[seen.masked - self.shape.reach] = backward
+        of_inputs = np.zeros_like(seen.inputs)
+        for number, neighbours in enumerate(self._neighbours(len(seen.inputs))):
+            slope.offsets[number] = np.einsum("ij,ij->j", of_sums, seen.inputs[neighbours])
+            of_inputs[neighbours] += of_sums * self.offsets[number]
+        _add_rows(slope.embeddings, seen.classes, of_inputs)
+        slope.traits[:] = seen.rows[:, :N_TRAITS].T @ of_inputs
+        of_rows[:, :N_TRAITS] = of_inputs @ self.traits.T
+        return -slope.parameters, -of_rows
+
+    def _forward(self, passage: Passage, words: Words) -> _Activity:
+        shape = self.shape
+        classes, rows = words.classes[passage.codes], words.rows.take(passage.codes, axis=0)
+        inputs = self.embeddings.take(classes, axis=0)
+        inputs += rows[:, :N_TRAITS] @ self.traits
+        sums = np.zeros_like(inputs[2 * shape.reach :])
+        for weights, neighbours in zip(self.offsets, self._neighbours(len(inputs))):
+            sums += inputs[neighbours] * weights
+
+        masked = passage.masked[np.argsort(classes[passage.masked], kind="stable")]
+        hidden = np.maximum(sums.take(masked - shape.reach, axis=0), 0)
+        hidden[:, -1] = 1
+        starts = bounds_of(sizes := np.bincount(classes[masked] // shape.group_size)).tolist()
+        by_group = [(group, slice(*starts[group : group + 2])) for group in np.flatnonzero(sizes)]
+        class_logits = np.empty((shape.group_size, len(masked)), np.float32)
+        for group, span in by_group:
+            np.matmul(self.classes[group], hidden[span].T, out=class_logits[:, span])
+        in_bands = slice(np.searchsorted(classes[masked], shape.n_frequent), None)
+        affinities = rows.take(masked[in_bands], axis=0)[:, N_TRAITS:].T.copy()
+        logits = self.groups @ hidden.T, class_logits, self.roles @ hidden[in_bands].T, affinities
+        chances = map(softmax, logits)
+        return _Activity(classes, rows, inputs, masked, hidden, by_group, in_bands, *chances)
+
+    def _neighbours(self, n_places: int) -> list[slice]:
+        """For each offset, the neighbours of all places that have a whole window."""
+        reach = self.shape.reach
+        starts = (start for start in range(2 * reach + 1) if start != reach)
+        return [slice(start, start + n_places - 2 * reach) for start in starts]
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Turn each column into probabilities, in place. None of them becomes zero."""
+    logits -= logits.max(axis=0)
+    np.exp(np.maximum(logits, -60, out=logits), out=logits)
+    logits *= 1 / logits.sum(axis=0)
+    return logits
+
+
+def _role_gradients(chances: np.ndarray, affinities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of -log(sum of chance * affinity / mean affinity) by both sets of logits."""
+    means = affinities.mean(axis=1, keepdims=True)
+    posteriors = chances * affinities / means
+    posteriors /= posteriors.sum(axis=0)
+    crowding = posteriors.mean(axis=1, keepdims=True) / means
+    through_means = affinities * (crowding - crowding.T @ affinities)
+    return chances - posteriors, affinities - posteriors + through_means
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values``, also where rows repeat. NumPy is fast at it only cell by cell."""
+    cells = np.intp(rows)[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())

@@ -1,7 +1,9 @@
-"""The window network by its own arithmetic, and document scores on held-out texts."""
+"""Document scores against a word-by-word version, and the network against numerical gradients."""
 
 import math
+import pickle
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,73 +12,134 @@ import pytest
 
 from modelward.llm import jobs
 from modelward.llm.pseudo_likelihood import (
-    N_PASSES,
+    UNSEEN_COUNT,
+    MaskedModel,
+    Training,
     fit_masked_model,
-    pass_positions,
+    score_by_own_model,
     score_pseudo_likelihood,
 )
-from modelward.llm.tokens import split
-from modelward.llm.window_network import Shape, WindowNetwork
-from tests.llm.support import odd_documents, table, with_clashing_columns, words
+from modelward.llm.text_blocks import TextBlocks
+from modelward.llm.tokens import bounds_of, hash_strings, mix
+from modelward.llm.window_network import OUTSIDE, Passage, Shape, WindowNetwork, Words, passages
+from modelward.llm.word_table import ENTRY, ROW_STEP
+from tests.llm.support import bag, odd_documents, prose, table, with_clashing_columns, words
+from tests.support.plans import shuffled_rows
 
 SMALL = Shape(reach=2, width=24, n_groups=4, group_size=8)
 
 
-def random_network() -> WindowNetwork:
-    network = WindowNetwork.from_counts(SMALL, np.ones(SMALL.n_symbols), seed=0)
-    network.parameters[:] = np.random.default_rng(0).normal(0, 0.3, len(network.parameters))
-    return network
-
-
-def test_probabilities_equal_a_plain_forward_pass_and_sum_to_one():
-    network, window = random_network(), [3, 32, 7, 9]
-    found = network.log_probabilities(np.tile(window, (32, 1)).T, np.arange(32))
-    hidden = sum(table[symbol] for table, symbol in zip(network.embeddings, window)).clip(0)
-    groups = np.exp(network.group_weights @ hidden + network.group_bias[:, 0])
-    slots = np.exp(network.weights @ hidden + network.bias[..., 0])
-    expected = groups[:, None] / groups.sum() * slots / slots.sum(axis=1, keepdims=True)
-    np.testing.assert_allclose(np.exp(found), expected.ravel(), rtol=1e-4)
-    assert np.exp(found).sum() == pytest.approx(1, abs=1e-5)
-
-
-def test_windows_hide_their_own_symbol_and_stop_at_the_ends_of_a_text():
-    windows = random_network().windows(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4]), np.arange(4))
-    assert windows.T.tolist() == [[32, 32, 2, 3], [32, 1, 3, 32], [1, 2, 32, 32], [32] * 4]
-
-
-def test_a_step_follows_the_numerical_gradient():
-    start, example = random_network(), (np.array([[3], [32], [7], [9]]), np.array([13]))
-    trained = WindowNetwork(SMALL, start.parameters)
-    trained.learn(*example, rate=1.0)
-    steps = trained.parameters - start.parameters
-    for index in np.flatnonzero(np.abs(steps) > 0.05)[::7]:
-        nudged = WindowNetwork(SMALL, start.parameters)
-        nudged.parameters[index] += 1e-3
-        slope = (nudged.log_probabilities(*example) - start.log_probabilities(*example))[0] / 1e-3
-        speed = 8 if index < start.embeddings.size else 1
-        assert steps[index] == pytest.approx(speed * slope, abs=0.01)
-
-
-@pytest.mark.parametrize("n_symbols", [33, 300])
-def test_symbols_that_share_a_class_have_exact_probabilities_and_gradients(n_symbols):
-    counts, window = 1000 / np.arange(1, n_symbols + 1), np.array([[3], [32], [7], [9]])
-    shape, everything = SMALL.holding(counts), (np.tile(window, n_symbols), np.arange(n_symbols))
-    start = WindowNetwork.from_counts(shape, counts, seed=0)
-    untrained = np.exp(start.log_probabilities(*everything))
-    np.testing.assert_allclose(untrained, counts / counts.sum(), rtol=1e-4)
-    start.parameters[:] = np.random.default_rng(0).normal(0, 0.3, len(start.parameters))
-    assert np.exp(start.log_probabilities(*everything)).sum() == pytest.approx(1, abs=1e-5)
-
-    trained, example = WindowNetwork(shape, start.parameters), (window, np.array([n_symbols - 1]))
-    trained.learn(*example, rate=1.0)
-    steps = trained.parameters - start.parameters
-    assert (trained.forks != start.forks).any()
-    for index in np.flatnonzero(np.abs(steps) > 0.05):
-        nudged = WindowNetwork(shape, start.parameters)
-        nudged.parameters[index] += 1e-3
-        slope = (nudged.log_probabilities(*example) - start.log_probabilities(*example))[0] / 1e-3
-        speed = 8 if index < start.embeddings.size else 1
-        assert steps[index] == pytest.approx(speed * slope, abs=0.01)
+def chances(logits: np.ndarray) -> np.ndarray:
+    return np.exp(np.float64(logits)) / np.exp(np.float64(logits)).sum()
+
+
+def predict(network: WindowNetwork, neighbours: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The chances of all classes and all roles, from the class and row of each neighbour."""
+    inputs = (network.embeddings[kind] + row[:8] @ network.traits for kind, row in neighbours)
+    hidden = sum(weights * value for weights, value in zip(network.offsets, inputs)).clip(0)
+    hidden[-1] = 1
+    groups = zip(chances(network.groups @ hidden), network.classes)
+    classes = np.concatenate([chance * chances(slots @ hidden) for chance, slots in groups])
+    return classes, chances(network.roles @ hidden)
+
+
+class PlainModel:
+    """A whole model in one dictionary, applied to one word at a time."""
+
+    def __init__(self, model: MaskedModel, corpus: list[str]) -> None:
+        self.training, self.frequent = model.core.training, model.core.frequent.tolist()
+        self.network = WindowNetwork(self.training.shape, model.core.parameters)
+        self.counts = Counter(word for text in corpus for word in words(text))
+        pages = (np.frombuffer(page.entries, ENTRY) for page in model.vocabulary.pages.collect())
+        self.rows = {entry["key"]: entry["row"] * ROW_STEP for page in pages for entry in page}
+        self.masses = np.zeros((self.training.shape.n_classes, 8))
+        self.masses[self.training.shape.n_frequent] = self.training.n_unseen * UNSEEN_COUNT / 8
+        for word, count in self.counts.items():
+            kind, row = self.describe(word)
+            self.masses[kind] += count * chances(row[8:])
+
+    def describe(self, word: str | None) -> tuple[int, np.ndarray]:
+        shape, row = self.training.shape, np.zeros(16)
+        if word is None:
+            return shape.n_classes, row
+        key, count = hash_strings(pa.array([word])), self.counts[word]
+        if key[0] in self.frequent:
+            return self.frequent.index(key[0]), row
+        if count >= self.training.min_count:
+            row = self.rows[key[0]] + np.pad(mix(key).view(np.int8) / 256, (0, 8))
+        return min(shape.n_frequent + max(count.bit_length() - 1, 0), shape.n_classes - 1), row
+
+    def chance(self, word: str, neighbours: list[str | None]) -> float:
+        classes, roles = predict(self.network, list(map(self.describe, neighbours)))
+        kind, row = self.describe(word)
+        in_role = (self.counts[word] or UNSEEN_COUNT) * chances(row[8:]) / self.masses[kind]
+        return classes[kind] * (roles @ in_role)
+
+    def score(self, text: str) -> float:
+        padded = [None, None, *words(text), None, None]
+        windows = (padded[at : at + 5] for at in range(len(padded) - 4))
+        return sum(math.log(self.chance(own[2], own[:2] + own[3:])) for own in windows)
+
+
+def test_scores_equal_a_word_by_word_version_whose_probabilities_sum_to_one(session):
+    corpus = [prose(n, 90, 600) for n in range(150)] + [prose(0, 90, 600)] * 3
+    training = Training(SMALL, n_unseen=700, block_bytes=20_000)
+    model = fit_masked_model(table(session, enumerate(corpus)), training=training)
+    plain = PlainModel(model, corpus)
+    assert sum(row.any() for row in plain.rows.values()) > 200
+
+    texts = [*corpus[:3], prose(-1, 300, 900), "wb", "wb never wc", ""]
+    scored = score_pseudo_likelihood(table(session, enumerate(texts)), model).collect()
+    found = {row.text: row.pseudo_log_likelihood for row in scored}
+    assert found == pytest.approx({text: plain.score(text) for text in texts}, rel=1e-5)
+    around = [None, "wb", "wcde", "never"]
+    seen = sum(plain.chance(word, around) for word in plain.counts)
+    assert seen + 700 * plain.chance("never", around) == pytest.approx(1, abs=1e-6)
+
+
+def test_the_gradients_are_those_of_the_likelihood():
+    generator, n_words = np.random.default_rng(0), 12
+    network = WindowNetwork(SMALL)
+    network.parameters[:] = generator.normal(0, 0.5, network.parameters.shape)
+    classes = np.array([3, 9, 17, 27, 28, 28, 29, 29, 30, 31, 31, 31, SMALL.n_classes])
+    rows = np.float32(generator.normal(0, 0.5, (n_words + 1, 16)))
+    codes = np.array([OUTSIDE, *generator.permutation(n_words), OUTSIDE])
+    passage = Passage(codes, np.arange(2, n_words))
+    dense, of_rows = network.gradients(passage, Words(classes, rows, classes >= 28))
+    exact, rows = WindowNetwork(SMALL, np.float64(network.parameters)), np.float64(rows)
+
+    def likelihood() -> float:
+        known, total = [(classes[code], rows[code]) for code in codes], 0
+        mean = np.mean([chances(row[8:]) for kind, row in known[2:-2] if kind >= 28], axis=0)
+        for at in passage.masked:
+            of_classes, roles = predict(exact, known[at - 2 : at] + known[at + 1 : at + 3])
+            kind, row = known[at]
+            total += math.log(of_classes[kind] * (kind < 28 or roles @ (chances(row[8:]) / mean)))
+        return total
+
+    def slope(values: np.ndarray, cell: tuple) -> float:
+        before, values[cell] = likelihood(), values[cell] + 1e-6
+        after, values[cell] = likelihood(), values[cell] - 1e-6
+        return (after - before) / 1e-6
+
+    for cell in list(np.ndindex(dense.shape))[::5]:
+        assert dense[cell] == pytest.approx(slope(exact.parameters, cell), abs=1e-3)
+    for at, column in np.ndindex(n_words, 16):
+        expected = slope(rows, (codes[at + 1], column))
+        assert of_rows[at + 1, column] == pytest.approx(expected, abs=1e-3)
+
+
+@pytest.mark.parametrize("shuffler", [None, np.random.default_rng(0)])
+def test_every_word_is_masked_once_in_a_window_that_ends_with_its_text(shuffler):
+    bounds, found = bounds_of([3, 0, 1, 9000, 0]), []
+    for codes, masked in passages(np.arange(bounds[-1]), bounds, 2, shuffler):
+        found += [codes[at - 2 : at + 3].tolist() for at in masked]
+    expected = [
+        [near if start <= near < stop else OUTSIDE for near in range(at - 2, at + 3)]
+        for start, stop in zip(bounds, bounds[1:])
+        for at in range(start, stop)
+    ]
+    assert (found if shuffler is None else sorted(found, key=lambda own: own[2])) == expected
 
 
 def counting_text(seed: int) -> str:
@@ -84,14 +147,18 @@ def counting_text(seed: int) -> str:
     return " ".join(f"n{(start + step) % 20}" for step in range(100))
 
 
-def test_word_order_is_learned_and_odd_rows_are_scored(session):
+@pytest.mark.parametrize("shape", [SMALL, Shape()])
+def test_word_order_is_learned_and_odd_rows_are_scored(spark, cramped, shape):
+    session = cramped if shape == SMALL else spark
     corpus = table(session, [(n, counting_text(n)) for n in range(1500)] + [(None, None)])
-    model = fit_masked_model(corpus, shape=SMALL, n_unseen=4096, learning_rate=0.03)
+    model = fit_masked_model(corpus, training=Training(shape))
     ordered = counting_text(-1)
     shuffled = " ".join(random.Random(0).sample(ordered.split(), 100))
     docs = [(20, ordered), (21, shuffled), *odd_documents()]
-    rows = with_clashing_columns(table(session, docs), "n_tokens")
+    rows = with_clashing_columns(table(session, docs), "n_tokens", "shard", "0", "a.b")
+    rows = rows.selectExpr("*", "timestamp_seconds(7) AS seen", "map(1, array('x')) AS nested")
     scored = score_pseudo_likelihood(rows, model).collect()
+    assert {str(row[2:7]) for row in scored} == {str(rows.first()[3:])}
 
     perplexity = {row.doc_id: row.pseudo_perplexity for row in scored}
     assert len(scored) == len(docs) and perplexity[20] < 4 and perplexity[21] > 20
@@ -104,53 +171,56 @@ def test_word_order_is_learned_and_odd_rows_are_scored(session):
             assert (row.pseudo_log_likelihood, row.pseudo_perplexity) == (0, None)
 
 
-def test_the_passes_share_out_every_position():
-    tokens = split(pa.array([text or "" for _, text in odd_documents()]))
-    dealt = [pass_positions(tokens, number, N_PASSES, seed=0) for number in range(N_PASSES)]
-    np.testing.assert_array_equal(np.sort(np.concatenate(dealt)), np.arange(len(tokens.codes)))
-
-
-def perplexities(spark, model, *texts: str) -> list[float]:
-    scored = score_pseudo_likelihood(table(spark, enumerate(texts)), model)
-    return [row.pseudo_perplexity for row in sorted(scored.collect())]
-
-
-def test_word_order_is_learned_with_the_default_settings(spark):
-    n_texts = 1000 * spark.sparkContext.defaultParallelism
-    model = fit_masked_model(table(spark, [(n, counting_text(n)) for n in range(n_texts)]))
-    text = counting_text(-1)
-    jumbled = " ".join(random.Random(0).sample(text.split(), 100))
-    ordered, shuffled = perplexities(spark, model, text, jumbled)
-    assert ordered < 4 and shuffled > 20
-
-
-def test_thousands_of_equally_frequent_words_are_told_apart(spark):
+def test_thousands_of_equally_frequent_words_are_told_apart_by_a_core_of_fixed_size(spark):
     rng, n_pairs = random.Random(0), 2000
     pairs = [f"a{n} b{n} a{n} b{n}" for n in range(n_pairs)]
-    n_texts = 100 * spark.sparkContext.defaultParallelism
-    corpus = [(n, " ".join(rng.sample(pairs, n_pairs))) for n in range(n_texts)]
+    corpus = [(n, " ".join(rng.sample(pairs, n_pairs))) for n in range(200)]
     model = fit_masked_model(table(spark, corpus))
-    entries = model.vocabulary.entries(split(pa.array(pairs)))
-    symbols = model.vocabulary.symbols[entries].reshape(n_pairs, -1)
-    assert len(np.unique(symbols)) == 2 * n_pairs
+    assert len(pickle.dumps(model.core)) < 600_000
 
-    rare = np.flatnonzero(symbols.min(axis=1) >= model.shape.n_classes).tolist()
+    keys = hash_strings(pa.array(" ".join(pairs).split())).reshape(n_pairs, -1)
+    rare = np.flatnonzero(~np.isin(keys, model.core.frequent).any(axis=1)).tolist()
     text = " ".join(pairs[n] for n in rare)
     mismatched = " ".join(f"a{n} b{m} a{n} b{m}" for n, m in zip(rare, rare[1:] + rare[:1]))
-    original, swapped = perplexities(spark, model, text, mismatched)
+    scored = score_pseudo_likelihood(table(spark, enumerate([text, mismatched])), model)
+    original, swapped = (row.pseudo_perplexity for row in sorted(scored.collect()))
     assert swapped > 1.5 * original
 
 
-def test_an_empty_corpus_gives_a_uniform_model(spark):
-    model = fit_masked_model(table(spark, []), shape=SMALL, n_unseen=100)
+def test_scores_survive_repartitioning_and_only_parcels_are_shuffled(spark, cramped):
+    docs = [(n, prose(n, 200)) for n in range(300)] + [(0, prose(0, 200))] * 200
+    training = Training(SMALL, block_bytes=80_000)
+    scored = score_by_own_model(table(spark, docs, n_partitions=1), training=training)
+    assert bag(scored) == bag(score_by_own_model(table(cramped, docs[::-1]), training=training))
+
+    blocks = TextBlocks.of(table(spark, docs), "text", [], training.block_bytes)
+    n_blocks = blocks.table.count()
+    assert n_blocks > blocks.n_shards > 4
+    assert shuffled_rows(scored.select("*")) == [n_blocks * blocks.n_shards] * 2
+
+
+@pytest.mark.parametrize("corpus", [[], [(1, None), (2, " ")]])
+def test_a_corpus_without_words_gives_a_uniform_model(spark, corpus):
+    model = fit_masked_model(table(spark, corpus), training=Training(SMALL, n_unseen=100))
     scored = score_pseudo_likelihood(table(spark, [(1, "any three words")]), model)
     assert scored.first().pseudo_perplexity == pytest.approx(100, rel=1e-3)
     assert score_pseudo_likelihood(table(spark, []), model).collect() == []
 
 
-def test_the_job_finds_junk_less_predictable_and_repeats_itself(spark, sample_dir):
+def test_a_model_of_good_texts_finds_junk_less_predictable_than_unseen_good_ones(spark, sample_dir):
+    docs, labels = (jobs.read_corpus_table(spark, sample_dir, t) for t in ("documents", "labels"))
+    labelled, is_known = docs.join(labels, "doc_id"), "quality = 1 AND doc_id % 4 > 0"
+    model = fit_masked_model(labelled.where(is_known))
+    scored = score_pseudo_likelihood(labelled.where(f"NOT ({is_known})"), model).toPandas()
+    junk, good = scored.groupby("quality").pseudo_perplexity.median()
+    assert junk > 1.5 * good
+
+
+def test_the_job_puts_junk_at_both_extremes_and_repeats_itself(spark, sample_dir):
     runs = [jobs.pseudo_likelihood_scores(spark, sample_dir).toPandas() for _ in range(2)]
     pd.testing.assert_frame_equal(*runs)
     labelled = runs[0].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
-    junk, good = labelled.groupby("quality").pseudo_perplexity.median()
-    assert junk > 1.5 * good
+    (_, junk), (_, good) = labelled.groupby("quality").pseudo_perplexity
+    # A model of the corpus itself learns its menus and its stutters, but not its garbled words.
+    low, high = good.quantile([0.05, 0.95])
+    assert (junk < low).mean() > 0.3 and (junk > high).mean() > 0.2
