@@ -9,25 +9,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from modelward.functions.matrices import from_binary
-from modelward.llm.tokens import chunks
 from modelward.operators.vector_sums import VECTOR_ROWS, sum_vectors, vector_rows
 
 _SLICE = 4096
 _TASKS_PER_LANE = 1024
 
 
-def sum_over_texts(
-    texts: DataFrame, summarise: Callable[[Iterator[pa.Array]], np.ndarray], length: int
+def sum_over_tasks(
+    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
 ) -> np.ndarray:
-    """The sum of the arrays that ``summarise`` makes from each task's chunks of texts.
+    """The sum of the arrays that ``summarise`` makes from each task's batches.
 
-    ``texts`` has one column. The arrays are cut into slices and added up in two shuffles, first
-    within lanes of tasks, so neither a reducer nor the caller receives one array per task.
+    The arrays are cut into slices and added up in two shuffles, first within lanes of tasks, so
+    neither a reducer nor the caller receives one array per task.
     """
     n_slices = -(-length // _SLICE)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (chunk for batch in batches for chunk in chunks(batch.column(0)))
+        pieces = filter(len, batches)
         if (first := next(pieces, None)) is None:
             return
         slices = np.zeros((n_slices, _SLICE))
@@ -35,7 +34,7 @@ def sum_over_texts(
         lane = TaskContext.get().partitionId() // _TASKS_PER_LANE
         yield vector_rows(lane * n_slices + np.arange(n_slices), slices)
 
-    by_lane = sum_vectors(texts.mapInArrow(emit, VECTOR_ROWS))
+    by_lane = sum_vectors(rows.mapInArrow(emit, VECTOR_ROWS))
     overall = sum_vectors(by_lane.selectExpr(f"key % {n_slices} AS key", "vector"))
     total = np.zeros((n_slices, _SLICE))
     for batch in filter(len, overall.toArrow().to_batches()):

@@ -7,7 +7,6 @@ every document is judged by a fixed threshold instead of being resampled.
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelward.functions.matrices import to_lists
-from modelward.functions.sql import fresh_name
+from modelward.functions.sql import fresh_name, named
 from modelward.llm.columns import text_of, with_fields
-from modelward.llm.corpus_sums import sum_over_texts
+from modelward.llm.corpus_sums import sum_over_tasks
 from modelward.llm.odd_sketch import Sketcher
-from modelward.llm.tokens import WORDS_AND_MARKS, chain, per_text, split, window_hashes
-from modelward.workspace import concurrently, spread
+from modelward.llm.tokens import WORDS_AND_MARKS, chain, chunks, per_text, split, window_hashes
+from modelward.operators.joins import lookup_join
+from modelward.workspace import concurrently, scratch_scope, scratch_table, spread
 
 N_CELLS = 1 << 17
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 
-# Exact and near copies of a text that make up this share of the corpus count together as one.
-FLOOD_SHARE = 1e-4
-_FLOOD_SKETCHER = Sketcher(n_bands=15, band_rows=1)
+# Near copies are recognised by sharing most of these MinHash samples.
+COPY_SKETCHER = Sketcher(n_bands=15, band_rows=1)
 
 # In nats per n-gram. Text like the trusted kind scores a little above 0.
 MIN_LOG_RATIO = -0.25
@@ -47,24 +46,6 @@ _FIELDS = {
 }
 
 
-class _Floods(NamedTuple):
-    """The MinHash ``samples`` that many texts share, ascending, and the ``n_texts`` of each."""
-
-    samples: np.ndarray
-    n_texts: np.ndarray
-
-    def copies(self, texts: pa.Array) -> np.ndarray:
-        """The size of each text's flood, or 1: how many texts share its median sample.
-
-        The median passes over both a copy's own edits and an ordinary text's boilerplate.
-        """
-        if len(self.samples) == 0:
-            return np.ones(len(texts))
-        own = _FLOOD_SKETCHER.minhashes(texts)
-        nearest = np.searchsorted(self.samples, own).clip(max=len(self.samples) - 1)
-        return np.median(np.where(self.samples[nearest] == own, self.n_texts[nearest], 1), axis=1)
-
-
 def fit_log_ratios(
     trusted: DataFrame,
     raw: DataFrame,
@@ -77,15 +58,19 @@ def fit_log_ratios(
     A cell's trusted count is set against the count that the raw corpus predicts, and ``smoothing``
     is added to both. So rare n-grams weigh little, and if either table is empty all ratios are 0.
 
-    A flood of exact or near copies weighs about as much as one text, or it would pass for junk by
-    its number alone.
+    Exact and near copies, be they two or millions, together weigh about as much as one text, or
+    they would pass for junk by their number alone. A trusted text weighs as it does in the raw
+    corpus, or 1 if it is not there. NULL and wordless texts add nothing; long ones count whole.
     """
-    tally = partial(_count_ngrams, n_cells=n_cells, floods=_floods(raw, text))
 
     def count(docs: DataFrame) -> np.ndarray:
-        return sum_over_texts(spread(docs.select(text_of(text).alias("text"))), tally, n_cells)
+        weighted = lookup_join(_keyed(docs, text), copies, ["key"], "left", key_source=copies)
+        weighted = weighted.selectExpr("text", "1 / coalesce(n_copies, 1) AS weight")
+        return sum_over_tasks(weighted, partial(_count_ngrams, n_cells=n_cells), n_cells)
 
-    seen, overall = concurrently(raw.sparkSession, partial(count, trusted), partial(count, raw))
+    with scratch_scope():
+        copies = _copies(_keyed(raw, text))
+        seen, overall = concurrently(raw.sparkSession, partial(count, trusted), partial(count, raw))
     if not overall.any():
         return np.zeros(n_cells, np.float32)
     expected = overall * (seen.sum() / overall.sum())
@@ -102,7 +87,7 @@ def judge_quality(
     ``n_repeat_words`` the words in three-word windows that occur more than once. ``base_failed``
     marks texts that are too short or mostly repeats; NULL and empty ones are too short. The rest
     are ``kept`` if their mean ``log_ratio`` reaches the threshold. Every row is judged on its own
-    whole text, so repeated rows agree.
+    whole text, however long, so repeated rows agree. An empty table gives no rows.
     """
     judge = partial(_judge, log_ratios=log_ratios, threshold=threshold)
     return with_fields(spread(docs), per_text(judge, _FIELDS, text_of(text)))
@@ -118,24 +103,38 @@ def keep_quality(
     return judged.where(verdict).drop(verdict)
 
 
-def _floods(docs: DataFrame, text: str) -> _Floods:
-    """The samples that ``FLOOD_SHARE`` of all texts hold: at most its inverse per permutation."""
+def _keyed(docs: DataFrame, text: str) -> DataFrame:
+    return spread(docs.select(text_of(text).alias("text"))).withColumn("key", F.xxhash64("text"))
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """``key, n_copies`` of the texts that have any: how many rows share their median sample.
+
+    The median passes over both a copy's own edits and an ordinary text's boilerplate.
+    """
     sketch = per_text(
-        lambda texts: {"samples": to_lists(_FLOOD_SKETCHER.minhashes(texts))},
+        lambda chunk: {"samples": to_lists(COPY_SKETCHER.minhashes(chunk))},
         {"samples": pa.list_(pa.int64())},
         F.col("text"),
     )
-    texts = spread(docs.select(text_of(text).alias("text")))
-    counts = texts.select(F.explode(sketch["samples"]).alias("sample")).groupBy("sample").count()
-    common = counts.where(F.col("count") >= max(FLOOD_SHARE * docs.count(), 2))
-    return _Floods(*(values.to_numpy() for values in common.toArrow().sort_by("sample").columns))
+    sketched = scratch_table(texts.select("key", sketch["samples"].alias("samples")))
+    counts = sketched.selectExpr("explode(samples) AS sample").groupBy("sample").count()
+    shared = scratch_table(counts.where("count > 1"))
+    samples = sketched.dropDuplicates(["key"]).selectExpr("key", "explode(samples) AS sample")
+    # A sample that is not shared has the count 1, which would come last in this order.
+    median = f"get(sort_array(collect_list(count), false), {COPY_SKETCHER.n_samples // 2})"
+    found = lookup_join(samples, shared, ["sample"]).groupBy("key").agg(*named(n_copies=median))
+    return scratch_table(found.dropna())
 
 
-def _count_ngrams(chunks: Iterator[pa.Array], n_cells: int, floods: _Floods) -> np.ndarray:
+def _count_ngrams(batches: Iterator[pa.RecordBatch], n_cells: int) -> np.ndarray:
     counts = np.zeros(n_cells)
-    for texts in chunks:
-        cells, owners = _ngram_cells(texts, n_cells)
-        counts += np.bincount(cells, 1 / floods.copies(texts)[owners], n_cells)
+    for batch in batches:
+        weights = batch["weight"].to_numpy()
+        for texts in chunks(batch["text"]):
+            cells, owners = _ngram_cells(texts, n_cells)
+            counts += np.bincount(cells, weights[owners], n_cells)
+            weights = weights[len(texts) :]
     return counts
 
 

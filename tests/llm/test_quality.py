@@ -1,13 +1,25 @@
 """Quality measures against plain Python, and verdicts against labels."""
 
+import math
+import re
+import statistics
+import string
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from modelward.llm import jobs
-from modelward.llm.quality import fit_log_ratios, judge_quality, keep_quality
+from modelward.llm.quality import (
+    COPY_SKETCHER,
+    N_CELLS,
+    fit_log_ratios,
+    judge_quality,
+    keep_quality,
+)
+from modelward.llm.tokens import chain, hash_strings
 from tests.llm.support import bag, edited, odd_documents, prose, table, with_clashing_columns, words
 
 MEASURES = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -24,6 +36,28 @@ def measures(text: str | None) -> tuple:
     return len(tokens), len("".join(tokens)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def ngram_cells(text: str) -> list[int]:
+    marks = re.escape(string.punctuation)
+    tokens = re.findall(rf"[{marks}]+|[^{marks}\s]+", text.encode().lower().decode(), re.ASCII)
+    hashes = hash_strings(pa.array(tokens, pa.string()))
+    return [int(ngram) % N_CELLS for ngram in (*hashes, *chain(hashes[:-1], hashes[1:]))]
+
+
+def plain_log_ratios(trusted: list[str], raw: list[str]) -> dict[str, float]:
+    """Each raw text's mean ratio, from counts in dictionaries."""
+    samples = {text: COPY_SKETCHER.minhashes(pa.array([text]))[0].tolist() for text in raw}
+    holders = Counter(sample for text in raw for sample in samples[text])
+    cells, seen, overall = {text: ngram_cells(text) for text in raw}, Counter(), Counter()
+    for counts, texts in ((seen, trusted), (overall, raw)):
+        for text in texts:
+            weight = 1 / statistics.median(holders[sample] for sample in samples[text])
+            for cell in cells[text]:
+                counts[cell] += weight
+    share = seen.total() / overall.total()
+    ratios = {cell: math.log((seen[cell] + 2) / (n * share + 2)) for cell, n in overall.items()}
+    return {text: statistics.fmean([ratios[cell] for cell in cells[text]] or [0]) for text in raw}
+
+
 def test_measures_of_odd_texts(session):
     distinct = [f"w{n}" for n in range(100)]
     docs = odd_documents() + [
@@ -72,6 +106,15 @@ def test_a_flood_of_untrusted_near_copies_stays_and_junk_still_goes(spark):
     assert bag(kept) == bag(clean + flood)
 
 
+def test_copies_count_once_however_many_rows_the_corpus_has(spark, cramped):
+    docs = [(n, prose(n, 120)) for n in range(80)] + [(99, prose(99, 120))] * 8
+    empty_rows = cramped.range(100_000).selectExpr("id", "if(id % 2 = 0, '', NULL)")
+    ratios = fit_log_ratios(table(spark, docs[:30]), table(spark, docs))
+    padded = fit_log_ratios(table(cramped, docs[:30]), table(cramped, docs).union(empty_rows))
+    np.testing.assert_array_equal(ratios, padded)
+    assert keep_quality(table(spark, docs), padded).count() == len(docs)
+
+
 def test_a_shared_footer_makes_no_flood(spark):
     footer = "all rights are reserved by the owners of this site"
     docs = [(n, f"{prose(n, 200)} {footer}") for n in range(50)]
@@ -93,11 +136,19 @@ def test_without_trusted_texts_only_the_base_rules_reject(spark):
     assert judge_quality(nothing, fit_log_ratios(nothing, nothing)).collect() == []
 
 
-def test_the_job_measures_exactly_and_agrees_with_the_labels(spark, sample_dir):
+def test_the_job_equals_the_plain_version_and_meets_unseen_labels(spark, sample_dir, tmp_path):
     docs, labels = (pd.read_parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels"))
-    verdicts = jobs.quality_verdicts(spark, sample_dir).toPandas()
+    known, unseen = labels[labels.doc_id % 4 > 0], labels[labels.doc_id % 4 == 0]
+    docs.to_parquet(tmp_path / "documents.parquet")
+    known.to_parquet(tmp_path / "labels.parquet")
+    verdicts = jobs.quality_verdicts(spark, str(tmp_path)).toPandas()
     assert list(verdicts)[:8] == ["doc_id", *MEASURES, "kept"]
     expected = [(n, *measures(text)) for n, text in zip(docs.doc_id, docs.text)]
     assert bag(verdicts.iloc[:, :7].itertuples(index=False)) == bag(expected)
-    judged = verdicts[~verdicts.base_failed].merge(labels)
+
+    trusted = docs.merge(known[known.quality == 1]).text
+    ratios = verdicts.merge(docs).text.map(plain_log_ratios(list(trusted), list(docs.text)))
+    np.testing.assert_allclose(verdicts.log_ratio, ratios, atol=1e-6)
+    assert (verdicts.kept == ~verdicts.base_failed & (ratios >= -0.25)).all()
+    judged = verdicts[~verdicts.base_failed].merge(unseen)
     assert (judged.kept == judged.quality).mean() >= 0.99
