@@ -1,6 +1,6 @@
 """Toxicity scores from gradient-boosted trees over dense features, isotonically calibrated.
 
-The lexicon behind the features is learned from all labelled texts, so it covers languages and
+The lexicon behind the features is learned from the labelled texts, so it covers languages and
 slang that no fixed list does. A text's own label must not shape its features, or the trees would
 trust the lexicon too much: each training text is therefore measured with a lexicon from the other
 folds. The calibration likewise sees only scores from trees that were fitted on the other folds.
@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,6 @@ from modelward.workspace import scratch_scope, scratch_table, spread
 
 N_FOLDS = 5
 MAX_TRAINING_ROWS = 200_000
-MAX_LEXICON_TERMS = 50_000
 THRESHOLD = 0.7
 
 # A term joins the lexicon if its texts are this far from the base rate towards all being toxic,
@@ -61,23 +61,24 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_lexicon_terms: int = MAX_LEXICON_TERMS,
 ) -> ToxicityModel:
     """Learn a model from texts labelled 0 or 1; rows with any other label are passed over.
 
-    Terms are counted over all labelled rows, and the ``max_lexicon_terms`` with the most evidence
-    stay. The trees see at most ``max_training_rows`` rows, chosen by a hash of the text, so row
-    order makes no difference. Copies of a text count once, as toxic if at least half of them are.
-    Without toxic rows, or without any, the model scores everything close to 0.
+    Lexicon and trees are fitted on at most ``max_training_rows`` whole texts, chosen by their hash,
+    so row order makes no difference. Every term with enough evidence there joins the lexicon.
+    Copies of a text count once, as toxic if at least half of them are. Without toxic rows, or
+    without any, the model scores everything close to 0.
     """
     rows = labelled.where(column(label).isin(0, 1))
     rows = rows.select(*named(text=text_of(text), label=column(label).cast("int")))
     by_text = rows.groupBy(F.xxhash64("text").alias("draw"))
     rows = by_text.agg(*named(text="first(text)", label="int(avg(label) >= 0.5)"))
     with scratch_scope():
-        rows = spread(scratch_table(rows.selectExpr("*", f"int(pmod(draw, {N_FOLDS})) AS fold")))
-        *fold_lexicons, lexicon = _learn_lexicons(rows, max_lexicon_terms)
-        features, labels, folds = _training_sample(rows, fold_lexicons, max_training_rows)
+        rows = scratch_table(rows.selectExpr("*", f"int(pmod(draw, {N_FOLDS})) AS fold"))
+        draws = rows.select("draw").orderBy("draw").limit(max_training_rows)
+        rows = spread(rows.where(F.col("draw") <= draws.agg(F.max("draw")).first()[0]))
+        *fold_lexicons, lexicon = _learn_lexicons(rows)
+        features, labels, folds = _measured(rows, fold_lexicons)
 
     unseen_log_odds = np.zeros(len(labels))
     for fold, own in runs(folds):
@@ -92,8 +93,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from the threshold up.
 
-    Only the whole text counts, so equal texts score alike. NULL is scored as the empty text, whose
-    features are all zero. Columns of the added names are replaced.
+    Only the whole text counts, however long, so equal texts score alike. NULL is scored as the
+    empty text, whose features are all zero. Columns of the added names are replaced, and an empty
+    table gives no rows.
     """
 
     def judge(texts: pa.Array) -> dict:
@@ -104,7 +106,7 @@ def score_toxicity(
     return with_fields(spread(docs), per_text(judge, fields, text_of(text)))
 
 
-def _learn_lexicons(rows: DataFrame, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(rows: DataFrame) -> list[Lexicon]:
     """One lexicon without each fold's texts, and last the one from all texts."""
     sizes = rows.groupBy("fold").agg(*named(n="count(*)", toxic="sum(label)")).collect()
     evidence = []
@@ -116,11 +118,9 @@ def _learn_lexicons(rows: DataFrame, max_terms: int) -> list[Lexicon]:
 
     counts = rows.mapInArrow(_count_terms, "term bigint, fold int, n_toxic bigint, n_texts bigint")
     terms = counts.groupBy("term").agg(*named(evidence=f"array({', '.join(evidence)})"))
-    best = terms.where("array_max(evidence) > 0").orderBy(F.array_max("evidence").desc(), "term")
-    found = sorted(best.take(max_terms))
-    hashes = np.array([row.term for row in found], np.int64)
-    table = np.array([row.evidence for row in found]).reshape(-1, N_FOLDS + 1)
-    return [Lexicon(hashes, values) for values in table.T]
+    found = terms.where("array_max(evidence) > 0").toArrow().sort_by("term")
+    table = pc.list_flatten(found["evidence"]).to_numpy().reshape(-1, N_FOLDS + 1)
+    return [Lexicon(found["term"].to_numpy(), values) for values in table.T]
 
 
 def _evidence(toxic: str, n: str, base_rate: float) -> str:
@@ -153,10 +153,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(counts)
 
 
-def _training_sample(
-    rows: DataFrame, lexicons: list[Lexicon], max_rows: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features, labels and folds of the rows with the lowest draws."""
+def _measured(rows: DataFrame, lexicons: list[Lexicon]) -> tuple[np.ndarray, ...]:
+    """The features, labels and folds of the training rows."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, 4 * CHUNK_BYTES):
@@ -165,11 +163,8 @@ def _training_sample(
                 features = to_lists(toxicity_features(part["text"], lexicons[fold]))
                 yield part.drop_columns("text").append_column("features", features)
 
-    # The cut on the draw spares the measuring of rows that are almost sure to miss the limit.
-    likely = rows.where(F.col("draw") / 2.0**64 + 0.5 < 2 * max_rows / max(rows.count(), 1))
     schema = "draw bigint, label int, fold int, features array<double>"
-    measured = likely.mapInArrow(measure, schema)
-    sample = measured.orderBy("draw", "label").limit(max_rows).toArrow()
+    sample = rows.mapInArrow(measure, schema).toArrow().sort_by("draw")
     if len(sample) == 0:
         return np.zeros((0, len(FEATURES))), np.zeros(0), np.zeros(0, np.int32)
     features = from_lists(sample["features"].combine_chunks())
