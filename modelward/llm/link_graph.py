@@ -8,57 +8,79 @@ A seed's distrust is divided among its backlinks, so a large link farm dilutes i
 shrink that way: it is the damped chance that following a host's own links leads to a blocked seed.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelward.functions.sql import literal, named
 from modelward.operators.joins import hot_keys, lane_count, salt, salted_join, stack
 from modelward.workspace import (
     checkpoint,
+    checkpoint_measuring,
     release,
     scratch_scope,
     scratch_table,
+    short_lived_shuffles,
     shuffle_partitions,
 )
 
 DAMPING = 0.85
-N_STEPS = 20
+TOLERANCE = 1e-3
 
 _KEYS = ["host", "lane"]
+_WAVES_PER_TOTAL = 16
+# A step multiplies each of these by the damping at most.
+_STRENGTH = "greatest(sum(trust), sum(distrust), max(exposure), 0)"
 _SUMS = {"trust": "sum(trust)", "distrust": "sum(distrust)", "exposure": "sum(exposure)"}
+_PASSED_ON = (
+    "neighbour AS host",
+    "trust * onward AS trust",
+    "distrust * backward AS distrust",
+    "exposure * exposing AS exposure",
+)
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, n_steps: int = N_STEPS
+    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The ``host, trust, distrust, exposure`` of the seeds and of all hosts that they reach.
+    """The ``host, trust, distrust, exposure`` of the seeds and of the hosts that they reach.
 
     ``links`` has ``source, target``; repeats, NULLs and links of a host to itself are ignored.
-    ``seeds`` has ``host, trust, distrust``, usually 0 or 1. A host's score is its seed value plus
-    ``damping`` times its share of its neighbours' scores, followed for ``n_steps`` links. That is
-    personalised PageRank in units of one seed. A blocked seed's exposure is its seed value, and any
-    other host's is ``damping`` times the mean exposure of the hosts that it links to.
+    ``seeds`` has ``host, trust, distrust``, from 0 to 1. A host's score is its seed value plus
+    ``damping`` times its share of its neighbours' scores. That is personalised PageRank in units
+    of one seed. Its exposure is its seed's distrust, and for what that lacks of 1, ``damping``
+    times the mean exposure of the hosts that it links to.
+
+    Scores spread in waves, one link at a time, until all later waves together could not move any
+    host's score by ``tolerance``. Without links the seeds are the result.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("scores settle only with a damping below 1 and a positive tolerance")
+    spark, exposure = links.sparkSession, F.expr("least(coalesce(distrust, 0), 1)")
     with scratch_scope() as keep:
-        waves = [scratch_table(_sum_by_host(seeds.withColumn("exposure", seeds["distrust"])))]
-        flows = _flows(links, waves[0], damping)
-        salting = ["host"], hot_keys(flows, ["host"]), lane_count(links.sparkSession), "lane"
-        with _ready_to_merge(salt(flows, waves[0], *salting)[0]) as placed:
-            for _ in range(n_steps):
-                wave = salt(flows, waves[-1], *salting)[1]
-                passed = placed.join(wave.hint("merge"), _KEYS).selectExpr(
-                    "neighbour AS host",
-                    "trust * onward AS trust",
-                    "distrust * backward AS distrust",
-                    "exposure * exposing AS exposure",
-                )
-                waves.append(scratch_table(_sum_by_host(passed)))
-                if waves[-1].isEmpty():
-                    break
-        return keep(checkpoint(_sum_by_host(stack(*waves))))
+        wave, strength = _wave(seeds.withColumn("exposure", exposure))
+        flows, parts = _flows(links, wave, damping), [wave]
+        salting = ["host"], hot_keys(flows, ["host"]), lane_count(spark), "lane"
+        with _ready_to_merge(salt(flows, wave, *salting)[0]) as placed, short_lived_shuffles(spark):
+            while strength * damping / (1 - damping) > tolerance:
+                passed = placed.join(salt(flows, wave, *salting)[1].hint("merge"), _KEYS)
+                wave, strength = _wave(passed.selectExpr(*_PASSED_ON))
+                if len(spent := parts) == _WAVES_PER_TOTAL:
+                    parts = [checkpoint(_sum_by_host(stack(*spent)))]
+                    release(*spent)
+                parts.append(wave)
+        return keep(checkpoint(_sum_by_host(stack(*parts))))
+
+
+def _wave(scores: DataFrame) -> tuple[DataFrame, float]:
+    wave, found = checkpoint_measuring(_sum_by_host(scores), strength=_STRENGTH)
+    if not math.isfinite(found.strength):
+        raise ArithmeticError("the scores cannot settle, as a seed is not finite")
+    return wave, found.strength
 
 
 @contextmanager
@@ -86,13 +108,13 @@ def _flows(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
     """For each link in both directions, the share of each score that it passes on."""
     links = scratch_table(links.select("source", "target").where("source != target").distinct())
     share = f"{literal(damping)} / count(*)"
-    blocked = seeds.where("distrust > 0").selectExpr("host AS source", "true AS is_blocked")
+    blocked = seeds.where("distrust > 0").selectExpr("host AS source", "exposure")
     sources = links.groupBy("source").agg(*named(of_source=share)).join(blocked, "source", "left")
     targets = links.groupBy("target").agg(*named(of_target=share))
     shares = salted_join(links, sources, ["source"])
     flows = salted_join(shares, targets, ["target"], key_source=links).selectExpr(
         "stack(2, source, target, of_source, 0D, 0D,"
-        " target, source, 0D, of_target, if(is_blocked, 0D, of_source))"
+        " target, source, 0D, of_target, of_source * greatest(1 - coalesce(exposure, 0), 0))"
         " AS (host, neighbour, onward, backward, exposing)"
     )
     flows = scratch_table(flows)

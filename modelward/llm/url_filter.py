@@ -7,17 +7,17 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.sql import named
+from modelward.functions.sql import fresh_name, named
 from modelward.llm.columns import column, text_of
 from modelward.llm.link_graph import propagate
 from modelward.operators.joins import lookup_join
 from modelward.workspace import scratch_scope, scratch_table
 
 # Words in a host name that mark gambling, pill, adult and advertising sites.
-SUSPECT_WORDS = (
-    "ads adserver adult bet bets betting casino cialis escort lottery pills poker porn slots "
-    "viagra warez xxx"
-).split()
+SUSPECT_WORDS = "ads adserver bets betting casino cialis pills poker porn viagra warez xxx".split()
+# Words that harmless sites use as well. Each is worth too little to block a host by itself.
+DUBIOUS_WORDS = "adult bet escort lottery slots".split()
+DUBIOUS_DISTRUST = 0.15
 
 # A blocked seed has distrust 1, and its only backlink 0.85. A host that links only to blocked seeds
 # has exposure 0.85, however many others do so too.
@@ -54,11 +54,17 @@ def path_of(url: str) -> Column:
     return F.regexp_extract(text_of(url), "://[^/?#]*([^?#]*)", 1)
 
 
+def node_of(host: Column) -> Column:
+    """A host as the link graph knows it: without a user, a port or a final dot."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*+)?\z", "")
+
+
 def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """A row of ``source, target`` hosts for every absolute link of a page that has a host."""
+    """A row of ``source, target`` nodes for every absolute link of a page that has a host."""
     targets = F.array_distinct(F.regexp_extract_all(text_of(html), F.lit(_LINKED_HOST), 1))
-    links = pages.select(*named(source=host_of(url), target=F.explode(targets)))
-    return links.where("source != ''").withColumn("target", _lower_ascii(F.col("target")))
+    links = pages.select(*named(source=node_of(host_of(url)), target=F.explode(targets)))
+    links = links.withColumn("target", node_of(_lower_ascii(F.col("target"))))
+    return links.where("source != '' AND target != ''")
 
 
 def host_scores(
@@ -67,22 +73,36 @@ def host_scores(
     url: str = "url",
     html: str = "html",
     suspect_words: Sequence[str] = SUSPECT_WORDS,
+    dubious_words: Sequence[str] = DUBIOUS_WORDS,
 ) -> DataFrame:
     """Propagate ``trust`` and ``distrust`` over the pages' links, from seeds that the rules give.
 
-    A host is a blocked seed if the rules block its root or its name holds a suspect word. Else it
-    is a trusted seed if a rule allows any part of it. Hosts that are only linked to count as well.
+    A host is a trusted seed if a rule allows a part of its site, and no rule on that site or a
+    narrower one blocks its root. A rule on a whole top-level domain vouches for no one. Other hosts
+    are blocked seeds if the rules block their root or their name holds a suspect word, and each
+    dubious word counts a little. Hosts that are only linked to take part as well.
     """
-    host, words = F.col("host"), F.lit(list(suspect_words)).cast("array<string>")
-    is_blocked = _longest_rule(rules, host, F.lit("/"))["verdict"].eqNullSafe("block")
-    is_blocked |= F.arrays_overlap(F.split(host, "[^a-z]+"), words)
-    allowing = (rule.covers(host) for rule in rules if rule.verdict == "allow")
-    is_trusted = ~is_blocked & F.array_contains(F.array(F.lit(False), *allowing), True)
-    seeds = named(trust=is_trusted.cast("double"), distrust=is_blocked.cast("double"))
+    host = F.col("host")
+
+    def n_among(words: Sequence[str]) -> Column:
+        listed = F.lit(list(words)).cast("array<string>")
+        return F.size(F.array_intersect(F.split(host, "[^a-z]+"), listed))
+
+    def is_seeding(rule: Rule) -> bool:
+        return rule.path == "/" if rule.verdict == "block" else "." in rule.host
+
+    by_site = sorted(filter(is_seeding, rules), key=lambda rule: rule.verdict == "allow")
+    verdict = _longest_rule([rule._replace(path="/") for rule in by_site], host, F.lit("/")).verdict
+    by_name = F.least(n_among(suspect_words) + DUBIOUS_DISTRUST * n_among(dubious_words), F.lit(1))
+    is_blocked = _longest_rule(rules, host, F.lit("/")).verdict == "block"
+    seeds = named(
+        trust=F.when(verdict == "allow", 1.0),
+        distrust=F.when(verdict == "allow", 0.0).when(is_blocked, 1.0).otherwise(by_name),
+    )
     with scratch_scope() as keep:
         links = scratch_table(host_links(pages, url, html))
-        hosts = pages.select(host_of(url).alias("host")).union(links.select("target")).distinct()
-        return keep(propagate(links, hosts.select("host", *seeds)))
+        hosts = pages.select(node_of(host_of(url)).alias("host")).union(links.select("target"))
+        return keep(propagate(links, hosts.distinct().select("host", *seeds)))
 
 
 def judge_urls(
@@ -96,11 +116,13 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a host is
     blocked if its distrust or its exposure in ``host_scores`` exceeds both ``max_distrust`` and its
-    trust. A URL that is NULL or lacks '://' has an empty host and path, and is allowed. Every row
-    stays.
+    trust. A URL that is NULL or lacks '://' has an empty host and path, and is allowed. URLs and
+    pages of any length are read whole. Every row stays, and an empty table gives no rows.
     """
     rest = pages.withColumns({"host": host_of(url), "path": path_of(url)}).drop(*_SCORES)
-    rows = lookup_join(rest, scores, ["host"], "left")
+    node = fresh_name(rest, "_node")
+    nodes = rest.withColumn(node, node_of(F.col("host")))
+    rows = lookup_join(nodes, scores.withColumnRenamed("host", node), [node], "left")
     standing = {name: F.coalesce(name, F.lit(0.0)) for name in _SCORES}
     suspicion = F.greatest(standing["distrust"], standing["exposure"])
     is_suspect = (suspicion > max_distrust) & (suspicion > standing["trust"])

@@ -11,6 +11,7 @@ from modelward.llm.url_filter import host_scores, judge_urls
 from tests.llm.support import bag, table, with_clashing_columns
 
 PAGES = "url string, html string"
+LONG = "a.1:" * 100_000
 
 
 def page(host: str, *targets: str) -> tuple:
@@ -29,12 +30,15 @@ def test_the_longest_rule_that_fits_decides(spark):
         ("http://casino.org/en/", "casino.org", "/en/", None, "block"),
         ("http://a.net", "a.net", "", None, "block"),
         ("http://É.roads.planet/", "É.roads.planet", "/", None, "allow"),
+        ("http://adult-education.test/", "adult-education.test", "/", None, "allow"),
+        ("http://adult-slots.test/", "adult-slots.test", "/", None, "block"),
+        (f"http://{LONG}.net/{LONG}", f"{LONG}.net", f"/{LONG}", "net/", "block"),
         ("example.net/en/", "", "", None, "allow"),
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
     pages = table(spark, [(case[0], None) for case in cases], PAGES)
-    pages = with_clashing_columns(pages, "host", "verdict", "trust")
+    pages = with_clashing_columns(pages, "host", "verdict", "trust", "_node")
     judged = judge_urls(pages, jobs.URL_RULES, host_scores(pages, jobs.URL_RULES))
     assert bag(judged.select("url", "host", "path", "rule", "verdict")) == bag(cases)
 
@@ -45,7 +49,7 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
         page("feeder.test", "farm.test"),
         page("casino.test", "victim.test"),
         page("victim.test"),
-        page("library.org", "review.test"),
+        page("library.example.net", "review.test"),
         page("review.test", "casino.test"),
     ]
     rows = table(spark, pages, PAGES)
@@ -69,23 +73,51 @@ def test_a_farm_around_a_blocked_hub_is_blocked_however_large(session):
     assert exposures == pytest.approx(dict.fromkeys(farm, 0.85) | others)
 
 
-def test_scores_are_personalised_pagerank(session):
+def solved(ends: list, trusted: np.ndarray, blocked: np.ndarray, damping: float) -> np.ndarray:
+    """Each host's trust, distrust and exposure, from three linear systems."""
+    adjacency, identity = np.zeros((len(trusted),) * 2), np.eye(len(trusted))
+    adjacency[tuple(np.transpose(ends))] = 1
+    np.fill_diagonal(adjacency, 0)
+    onward, back = (damping * m / m.sum(axis=1)[:, None].clip(1) for m in (adjacency, adjacency.T))
+    systems = (onward.T, trusted), (back.T, blocked), ((1 - blocked)[:, None] * onward, blocked)
+    return np.column_stack([np.linalg.solve(identity - step, seeds) for step, seeds in systems])
+
+
+def test_scores_are_personalised_pagerank(cramped):
     rng, n_hosts, damping = np.random.default_rng(0), 30, 0.2
     ends = [*rng.integers(n_hosts, size=(60, 2)).tolist(), *([n, 0] for n in range(n_hosts))]
     links = [(str(a), str(b)) for a, b in ends * 2] + [(None, "1")]
-    seeds = table(session, [("1", 1, 0), ("0", None, 1)], "host string, trust int, distrust int")
-    scores = propagate(table(session, links, "source string, target string"), seeds, damping, 6)
-
-    adjacency = np.zeros((n_hosts, n_hosts))
-    adjacency[tuple(np.transpose(ends))] = 1
-    np.fill_diagonal(adjacency, 0)
-    found = np.zeros((n_hosts, 2))
-    for row in scores.collect():
-        found[int(row.host)] = row.trust, row.distrust
-    for values, matrix, seed in zip(found.T, (adjacency, adjacency.T), (1, 0)):
-        steps = (matrix / matrix.sum(axis=1, keepdims=True).clip(1)).T
-        exact = np.linalg.solve(np.eye(n_hosts) - damping * steps, np.eye(n_hosts)[seed])
-        assert values == pytest.approx(exact, abs=2 * damping**7)
+    seeds = table(cramped, [("1", 1, 0), ("0", None, 1)], "host string, trust int, distrust int")
+    scores = propagate(table(cramped, links, "source string, target string"), seeds, damping, 2e-5)
+    found = np.zeros((n_hosts, 3))
+    for host, *values in scores.collect():
+        found[int(host)] = values
+    assert found == pytest.approx(solved(ends, *np.eye(n_hosts)[[1, 0]], damping), abs=2e-5)
+
+
+def test_on_pages_with_links_the_job_equals_the_linear_systems(spark, tmp_path):
+    hosts = ["example.net", "bad.net", "adult-news.test", "farm.org"]
+    hosts += [f"site{n}.test" for n in range(56)]
+    rng = np.random.default_rng(1)
+    # Random links among the first thirty, and a chain that leads from the last host to the farm.
+    ends = [(a, b) for a, b in rng.integers(30, size=(70, 2)).tolist() if a != 3]
+    ends += [(3, 1), (30, 3), *((n + 1, n) for n in range(30, 59))]
+    spellings = "{}", "{}:8080", "me@{}.", "{}:"
+    rows = [page(hosts[a], spellings[(a + b) % 4 - 3].format(hosts[b])) for a, b in ends]
+    rows += [(f"http://{host}:80", "<a " * 50_000) for host in hosts]
+    pages = table(spark, rows, PAGES).selectExpr("monotonically_increasing_id() AS page_id", "*")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+
+    seeds = np.eye(len(hosts))
+    exact = dict(zip(hosts, solved(ends, seeds[0], seeds[1] + 0.15 * seeds[2], 0.85)))
+    verdicts = {}
+    for row in jobs.url_verdicts(spark, str(tmp_path)).where("path = ''").collect():
+        trust, *suspicion = exact[host := row.host.removesuffix(":80")]
+        assert [row.trust, row.distrust, row.exposure] == pytest.approx(exact[host], abs=1e-3)
+        assert (row.verdict == "block") == (max(suspicion) > max(trust, 0.25))
+        verdicts[host] = row.verdict
+    assert verdicts["farm.org"] == "block" and exact[hosts[-1]][2] > 5e-3
+    assert len(verdicts) == 60 and 10 <= list(verdicts.values()).count("block") <= 40
 
 
 def test_an_empty_table_and_no_rules(spark):
