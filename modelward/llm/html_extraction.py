@@ -5,11 +5,13 @@ content; a tag scores the logarithm of the probability that such a tag lies with
 words gain and tags cost, and one linear scan finds the stretch with the highest total.
 
 The probabilities are counted on labelled pages: those that mark their content with an article
-element. A token's setting says nothing of that mark, so the weights carry over to other pages.
+element. A token's setting says nothing of that mark, so the weights carry over to other pages. It
+does say which word of a class name hints at furniture there. That only sets the weights: whether
+such a box is left out depends on what it scores, so long prose outweighs a doubtful name.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -17,22 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelward.llm.columns import text_of, with_fields
-from modelward.llm.markup import BLOCKS, Token, scan
+from modelward.llm.markup import BLOCKS, FURNITURE_WORDS, Token, scan
 from modelward.llm.tokens import per_text
 from modelward.workspace import spread
 
 Weights = Mapping[tuple[str, str], float]
 
 # The chance of being content that is assumed for each kind of token before any page is counted.
-_WORD_PRIORS = {"paragraph": 0.9, "heading": 0.9, "item": 0.6, "loose": 0.4, "link": 0.1}
+_WORD_PRIORS = {"paragraph": 0.9, "heading": 0.9, "item": 0.6, "loose": 0.4}
+_WORD_PRIORS |= {"link": 0.1, "citation": 0.1}
 _TAG_PRIORS = (
-    {f"<{name}>": 0.8 for name in BLOCKS}
+    {f"<{name}>": 0.8 for name in (*BLOCKS, "citation")}
     | dict.fromkeys(("<p>", "<br>", "<h1>", "<h2>", "<h3>", "<inline>"), 0.95)
     | dict.fromkeys(("<a>", "<img>", "<div>", "<section>"), 0.3)
     | dict.fromkeys(("<article>", "<main>", "<body>", "<html>"), 0.001)
 )
 # How many observed tokens those assumptions are worth.
 _PRIOR_TOKENS = 20
+# What those chances are multiplied by in each zone, for words and for tags.
+_ZONE_PRIORS = (
+    {"open": (1, 1)}
+    | dict.fromkeys(("furniture", *FURNITURE_WORDS), (0.001, 0.01))
+    | {f"{word}?": (0.7, 1) for word in FURNITURE_WORDS}
+)
+# A box that loses as a whole still stays if a stretch of it gains this much.
+_MIN_PROSE = 10
+# Boxes beside the open text are taken for the article if that scores this many times as much.
+_OUTWEIGHING = 2
 
 
 def fit_weights(labelled_pages: DataFrame, html: str = "html") -> Weights:
@@ -42,7 +55,7 @@ def fit_weights(labelled_pages: DataFrame, html: str = "html") -> Weights:
     """
     pages = spread(labelled_pages.select(text_of(html).alias("html")))
     counts = pages.mapInArrow(_count_tokens, "zone string, kind string, inside bigint, n bigint")
-    # Zones and kinds come from fixed lists, so there are under two hundred rows.
+    # Zones and kinds come from fixed lists, so there are a few thousand rows at most.
     totals = counts.groupBy("zone", "kind").agg(F.sum("inside"), F.sum("n")).collect()
     return weights_from_counts({(zone, kind): (inside, n) for zone, kind, inside, n in totals})
 
@@ -52,11 +65,9 @@ def weights_from_counts(counts: Mapping[tuple[str, str], tuple[int, int]]) -> We
     weights = {}
     for kind, prior in (_WORD_PRIORS | _TAG_PRIORS).items():
         is_tag = kind in _TAG_PRIORS
-        # An article goes on after an advert in its midst, so those tags cost next to nothing.
-        zones = {"open": prior, "furniture": 0.01, "inset": 0.99 if is_tag else 0.01}
-        for zone, chance in zones.items():
+        for zone, factors in _ZONE_PRIORS.items():
             inside, n = counts.get((zone, kind), (0, 0))
-            chance = (inside + _PRIOR_TOKENS * chance) / (n + _PRIOR_TOKENS)
+            chance = (inside + _PRIOR_TOKENS * prior * factors[is_tag]) / (n + _PRIOR_TOKENS)
             weights[zone, kind] = math.log(chance) if is_tag else chance
     return weights
 
@@ -65,7 +76,8 @@ def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") ->
     """Add each page's main ``text`` and its ``n_chars``, replacing any columns of those names.
 
     Blocks are joined by one line break, with references decoded and white space collapsed. A NULL
-    page, or one without content, gives the empty text. Every row is read whole and on its own.
+    page, or one without content, gives the empty text. Every row is read whole and on its own,
+    however long it is, and an empty table gives no rows.
     """
 
     def extract(chunk: pa.Array) -> dict:
@@ -77,10 +89,30 @@ def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") ->
 
 
 def main_text(page: str, weights: Weights) -> str:
-    """The text of a page's best stretch, less any furniture that stands in its midst."""
+    """The whole blocks of a page's best stretch, less the boxes in its midst that score a loss."""
     tokens = list(scan(page))
-    start, stop = best_stretch(weights[token[:2]] * _size(token) for token in tokens)
-    return _render(tokens[start:stop])
+    scores = _scores(tokens, weights)
+    losing = _losing_boxes(tokens, scores)
+
+    def best(muted: set[int]) -> tuple[float, int, int]:
+        # A muted box gains nothing. An article goes on after an inset, so that is free to pass.
+        own = [
+            score if token.box not in muted else 0 if token.is_inset else min(score, 0)
+            for token, score in zip(tokens, scores)
+        ]
+        start, stop = best_stretch(own)
+        return sum(own[start:stop]), start, stop
+
+    beside = {token.box for token in tokens if token.box and not token.is_inset} - losing
+    gain, start, stop = best(losing | beside)
+    if beside and not any(token.in_article for token in tokens[start:stop]):
+        if (rival := best(losing))[0] > _OUTWEIGHING * gain:
+            gain, start, stop = rival
+    while gain and start and not tokens[start].ends_block:
+        start -= 1
+    while gain and stop < len(tokens) and not tokens[stop].ends_block:
+        stop += 1
+    return _render(tokens[start:stop], losing)
 
 
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
@@ -100,27 +132,43 @@ def _size(token: Token) -> int:
     return 1 if token.text is None else len(token.text.split())
 
 
-def _render(tokens: Sequence[Token]) -> str:
+def _scores(tokens: Sequence[Token], weights: Weights) -> list[float]:
+    return [weights[token[:2]] * _size(token) for token in tokens]
+
+
+def _losing_boxes(tokens: Sequence[Token], scores: Sequence[float]) -> set[int]:
+    by_box = defaultdict(list)
+    for token, score in zip(tokens, scores):
+        if token.box:
+            by_box[token.box].append(score)
+    losses = ((box, own) for box, own in by_box.items() if sum(own) <= 0)
+    return {box for box, own in losses if sum(own[slice(*best_stretch(own))]) < _MIN_PROSE}
+
+
+def _render(tokens: Sequence[Token], left_out: set[int]) -> str:
     blocks = [[]]
     for token in tokens:
         if token.ends_block:
             blocks.append([])
-        elif token.text and token.zone == "open":
+        elif token.text and token.box not in left_out:
             blocks[-1].append(token.text)
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    inside, seen = Counter(), Counter()
+    inside, seen, assumed = Counter(), Counter(), weights_from_counts({})
     pages = (page.as_py() for batch in batches for page in batch["html"])
     for page in pages:
         tokens = list(scan(page))
         if not any(token.in_article for token in tokens):
             continue
+        # The label covers the adverts inside an article too, so the defaults take those out of it.
+        insets = [token for token in tokens if token.box and token.in_article]
+        losing = _losing_boxes(insets, _scores(insets, assumed))
         for token in tokens:
             setting, size = token[:2], _size(token)
             seen[setting] += size
-            if token.in_article and (token.text is None or token.zone == "open"):
+            if token.in_article and token.box not in losing:
                 inside[setting] += size
     if seen:
         rows = [(*setting, inside[setting], n) for setting, n in seen.items()]

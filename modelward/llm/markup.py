@@ -16,13 +16,25 @@ BLOCKS = frozenset(
 VOIDS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown as text.
 UNSHOWN = "script|style|title|textarea|template|noscript|iframe|svg"
-# Elements, and words in class, id and role attributes, that mark the furniture around an article.
+# Elements that are furniture around an article.
 FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in class, id and role names that mark adverts, and notices or readers' comments.
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+NOTICE_WORDS = frozenset(
+    """breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    discussion modal newsletter notice pagination popup replies subscribe""".split()
+)
+# Parts of a page, which also lend their names to the layout that holds them and the article.
+LAYOUT_WORDS = frozenset(
+    "banner footer masthead menu nav navbar navigation sidebar toolbar topbar".split()
+)
+# Words that name the article or a part of it about as often as they name furniture.
+VAGUE_WORDS = frozenset("related share social widget".split())
+FURNITURE_WORDS = ADVERT_WORDS | NOTICE_WORDS | LAYOUT_WORDS | VAGUE_WORDS
+# Words that end a name without changing what it is the name of.
+FILLER_WORDS = frozenset(
+    """area bar block body bottom box container content form inner item list section slot text
+    thread top unit widget wrap wrapper""".split()
 )
 # Elements and attribute words that mark a wrapper of the article.
 WRAPPERS = frozenset(("article", "main"))
@@ -52,9 +64,11 @@ _SIBLINGS = {
 class Token(NamedTuple):
     """A tag, or a run of ``text`` between tags.
 
-    ``zone`` is 'open', or 'furniture' inside menus, adverts and the like, or 'inset' if that
-    furniture stands inside a wrapper of the article. ``kind`` names a tag such as '<p>', or for
-    text the sort of element around it. ``in_article`` marks the inside of an article element.
+    A *box* is an element that looks like furniture. ``zone`` is 'open' outside all boxes, and else
+    what marks the innermost: 'furniture' for its kind of element, or a word of its name, followed
+    by '?' if that leaves doubt. ``box`` numbers it, and it ``is_inset`` within a wrapper of the
+    article. ``kind`` names a tag such as '<p>', or for text the sort of element around it.
+    ``in_article`` marks the inside of an article element.
     """
 
     zone: str
@@ -62,11 +76,15 @@ class Token(NamedTuple):
     text: str | None
     ends_block: bool
     in_article: bool
+    box: int
+    is_inset: bool
 
 
 class _Element(NamedTuple):
     name: str = ""
     zone: str = "open"
+    box: int = 0
+    is_inset: bool = False
     text_kind: str = "loose"
     in_wrapper: bool = False
     in_article: bool = False
@@ -77,9 +95,10 @@ class _Element(NamedTuple):
 def scan(page: str) -> Iterator[Token]:
     """The tokens of a page, in time linear in its length. Unbalanced tags are tolerated."""
     stack, open_names, position = [_Element()], Counter(), 0
+    follows_link = has_article = False
     for match in _MARKUP.finditer(page):
         if match.start() > position:
-            yield _text_token(page[position : match.start()], stack[-1])
+            yield _text_token(page[position : match.start()], stack[-1], follows_link)
         position = match.end()
         _, closes, name, attributes = match.groups()
         if name is None:
@@ -91,23 +110,33 @@ def scan(page: str) -> Iterator[Token]:
             top = stack[-1].name
             if top in _SIBLINGS.get(name, ()) or top == "p" and name in BLOCKS and name != "br":
                 _close(stack, open_names, top)
-            element = _open(stack[-1], name, attributes)
-        kind = f"<{name}>" if name in BLOCKS or name in ("a", "img") else "<inline>"
-        yield Token(element.zone, kind, None, name in BLOCKS, stack[-1].in_article)
+            element = _open(stack[-1], name, attributes, position, has_article)
+        follows_link, has_article = closes and name == "a", has_article or element.in_article
+        setting = element.zone, _tag_kind(name, element.text_kind)
+        place = stack[-1].in_article, element.box, element.is_inset
+        yield Token(*setting, None, name in BLOCKS, *place)
         if not closes and name not in VOIDS and not _closes_itself(attributes):
             stack.append(element)
             open_names[name] += 1
     if position < len(page):
-        yield _text_token(page[position:], stack[-1])
+        yield _text_token(page[position:], stack[-1], follows_link)
 
 
-def _text_token(source: str, element: _Element) -> Token:
+def _text_token(source: str, element: _Element, follows_link: bool) -> Token:
     try:
         text = html.unescape(source)
     except ValueError:
         # A numeric reference with thousands of digits is left as it was written.
         text = source
-    return Token(element.zone, element.text_kind, text, False, element.in_article)
+    # The bars and dots between the links of a menu are no more content than those.
+    kind = "link" if follows_link and not re.search(r"\w", text) else element.text_kind
+    return Token(element.zone, kind, text, False, element.in_article, element.box, element.is_inset)
+
+
+def _tag_kind(name: str, text_kind: str) -> str:
+    if name == "a":
+        return {"citation": "<citation>", "heading": "<inline>"}.get(text_kind, "<a>")
+    return f"<{name}>" if name in BLOCKS or name == "img" else "<inline>"
 
 
 def _closes_itself(attributes: str) -> bool:
@@ -125,32 +154,37 @@ def _close(stack: list[_Element], open_names: Counter, name: str) -> _Element:
     return element
 
 
-def _open(parent: _Element, name: str, attributes: str) -> _Element:
-    words, is_hidden, is_main = frozenset(), False, name == "main"
+def _open(parent: _Element, name: str, attributes: str, number: int, has_article: bool) -> _Element:
+    names, is_hidden, is_main = [], False, name == "main"
     if attributes and name not in ("html", "body"):
         attributes = attributes.lower()
         naming = _STATE_CLASS.sub("", " ".join(_NAMING.findall(attributes)))
-        words, is_hidden = frozenset(re.findall("[a-z]+", naming)), _HIDDEN.search(attributes)
-        is_main = is_main or _MAIN_MARK.search(attributes)
+        names = [re.findall("[a-z]+", one) for one in naming.split()]
+        is_hidden, is_main = _HIDDEN.search(attributes), is_main or _MAIN_MARK.search(attributes)
+    words = {word for one in names for word in one}
 
     # The header of an article holds its headline; any other header belongs to the site.
     if name == "header" or "header" in words:
         is_furniture = not parent.in_wrapper
     else:
         is_furniture = name in FURNITURE
-    zone, is_marked = parent.zone, is_hidden or words & FURNITURE_WORDS
-    stays_in_form = parent.only_in_form and not is_furniture
-    only_in_form = not is_marked and (stays_in_form or zone == "open" and name == "form")
-    if is_main and not is_hidden or only_in_form and name == "article":
+    mark = "furniture" if is_furniture or is_hidden else _mark(parent, name, names)
+    is_sure, zone, box = mark and not mark.endswith("?"), parent.zone, parent.box
+    is_inset, is_undecided = parent.is_inset, zone == "open" or zone.endswith("?")
+    only_in_form = is_undecided if name == "form" else parent.only_in_form and not is_sure
+    is_first_article = name == "article" and not is_sure and not has_article
+    if is_main and not is_hidden or is_first_article and (is_undecided or only_in_form):
         # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-        zone, only_in_form = "open", False
-    elif zone == "open" and (is_furniture or is_marked):
-        zone = "inset" if parent.in_wrapper else "furniture"
+        zone, box, is_inset, only_in_form = "open", 0, False, False
+    elif mark and is_undecided:
+        zone, box, is_inset = mark, number, parent.in_wrapper
 
     is_open = zone == "open"
     return _Element(
         name,
         zone,
+        box,
+        is_inset,
         _text_kind(name, parent.text_kind),
         parent.in_wrapper or is_open and (name in WRAPPERS or bool(words & WRAPPER_WORDS)),
         parent.in_article or is_open and name == "article",
@@ -158,11 +192,35 @@ def _open(parent: _Element, name: str, attributes: str) -> _Element:
     )
 
 
+def _mark(parent: _Element, element: str, names: list[list[str]]) -> str | None:
+    """The furniture word in an element's names, a sure one if there is any.
+
+    A name is about its last word, fillers aside: 'post-comments' are comments, 'comments-open' not.
+    """
+    telling, found = FURNITURE_WORDS, None
+    if element not in BLOCKS and parent.text_kind not in ("loose", "link"):
+        telling = ADVERT_WORDS
+    elif element == "section" and parent.in_wrapper:
+        # The sections of a paper are named after their headings.
+        telling = FURNITURE_WORDS - {"discussion"}
+    for words in names:
+        is_last = is_subject = True
+        for word in reversed(words):
+            if word in telling:
+                if is_last if word in LAYOUT_WORDS else is_subject and word not in VAGUE_WORDS:
+                    return word
+                found = f"{word}?"
+            is_last, is_subject = False, is_subject and word in FILLER_WORDS
+    return found
+
+
 def _text_kind(name: str, around: str) -> str:
-    if name == "a" or around == "link":
-        return "link"
+    if around in ("link", "citation"):
+        return around
+    if name == "a":
+        return {"paragraph": "citation", "heading": "heading"}.get(around, "link")
     if name in ("h1", "h2", "h3", "h4", "h5", "h6"):
         return "heading"
-    if name in ("p", "blockquote", "pre"):
+    if name in ("p", "blockquote", "pre", "code"):
         return "paragraph"
     return "item" if name in _SIBLINGS else around

@@ -46,6 +46,30 @@ LAYOUTS = {
     "body by property": f"<div class=widget><div itemprop='articleBody'>{BODY}</div></div>",
     "hidden main": f"<main hidden><p>{OTHER} {OTHER}</p></main><main>{BODY}</main>",
     "cut short": f'<body class="has-sidebar">{BODY}<script>{OTHER}',
+    "named after its sidebar": f"""<div class="content-sidebar-wrap"><article>{BODY}</article>
+        <div class="sidebar-left"><p>{OTHER}<p>{OTHER}<p>{OTHER}</div></div>""",
+    "open for comments": f'<article class="post comments-open">{BODY}</article>',
+    "in a widget": f"""<div><ul>{LINKS}</ul></div><div class="widget Blog">{BODY}</div>
+        <div class="widget Archive"><h2>Archive</h2><ul>{LINKS}</ul></div>""",
+    "in a page builder": f'<div class="elementor-widget-container">{BODY}</div>',
+    "beside a widget": f'<div>{BODY}</div><div class="widget"><p>{OTHER}</p></div>',
+    "discussed below": f'<article>{BODY}</article><div class="discussion">' + f"<p>{OTHER}" * 9,
+    "discussed within": f'<article>{BODY}<div class="discussion"><p>{OTHER}</p></div></article>',
+    "with teasers": f"""<article>{BODY}<div class=related><h3>More</h3><ul>{LINKS}</ul></div>
+        </article><div class="related-posts"><article><p>{OTHER}</p></article></div>""",
+    "over a row of links": f"<div>{BODY}<p><a>Home</a> | <a>About us</a> | <a>Legal</a></p></div>",
+}
+
+# Articles with parts that look like furniture, and their texts.
+LOOKALIKES = {
+    f'{BODY}<section id="related-work"><h2>Related work</h2><p>{OTHER}</p></section>': (
+        f"{ARTICLE}\nRelated work\n{OTHER}"
+    ),
+    f'{BODY}<section id="discussion"><p>{OTHER}</p></section>': f"{ARTICLE}\n{OTHER}",
+    f'{BODY}<pre>x = 1 <span class="hljs-comment"># one</span></pre>': f"{ARTICLE}\nx = 1 # one",
+    f"<h1><a href=/>My own title</a></h1><p>{FIRST}</p>": f"My own title\n{FIRST}",
+    f"<h1>Capitals</h1><p><a>Paris</a> is {FIRST}</p>": f"Capitals\nParis is {FIRST}",
+    f"<p><a>Paris</a> is {FIRST}<p>See <a>Smith</a>.</p>": f"Paris is {FIRST}\nSee Smith.",
 }
 
 
@@ -61,6 +85,22 @@ def test_the_article_is_found_in_any_layout(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == ARTICLE
 
 
+@pytest.mark.parametrize("article", LOOKALIKES, ids=range(len(LOOKALIKES)))
+def test_no_part_of_an_article_is_lost(weights, article):
+    page = f"<nav><ul>{LINKS}</ul></nav><article>{article}</article><footer>{OTHER}</footer>"
+    assert main_text(page, weights) == LOOKALIKES[article]
+
+
+def test_the_job_needs_both_the_learned_weights_and_the_scan(spark, tmp_path):
+    # Nothing marks the blurb as furniture, and the box holds enough prose to pass for content.
+    layout = f'<div>{OTHER}</div><main>{{}}<div class="social"><p>{OTHER}</p></div></main>'
+    assert main_text(layout.format(BODY), weights_from_counts({})).count(OTHER) == 2
+    rows = [(n, layout.format(f"<article>{BODY}</article>" if n else BODY)) for n in range(50)]
+    pages = table(spark, rows, PAGES).selectExpr("*", "'' AS url")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert [row.text for row in jobs.page_texts(spark, str(tmp_path)).collect()] == [ARTICLE] * 50
+
+
 def test_words_gain_and_tags_cost(weights):
     assert all((weight < 0) == kind.startswith("<") for (_, kind), weight in weights.items())
 
