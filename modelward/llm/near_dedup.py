@@ -5,9 +5,11 @@ pair in a bucket is a candidate. The pairs are not listed, since connectivity is
 
 1. Each node is tried against the pivot of each of its buckets. That is linear work, and joins
    even a flood of near copies into one component.
-2. Buckets that still hold several components are screened by their sketches, in tiles of bounded
+2. A bucket in which very many nodes are left over holds texts that merely share a passage. An exact
+   ``prefix_filter`` regroups those by their rare shingles, and drops all that can have no partner.
+3. Buckets that still hold several components are screened by their sketches, in tiles of bounded
    size. A tile emits only a spanning forest of the pairs that it cannot rule out.
-3. The trees of those forests are neighbourhoods of doubt. Their texts meet, again in tiles, where
+4. The trees of those forests are neighbourhoods of doubt. Their texts meet, again in tiles, where
    the doubtful pairs are confirmed and only the links that join components are emitted.
 
 So no candidate is passed over, and only texts that likely have a partner are shuffled.
@@ -15,6 +17,7 @@ So no candidate is passed over, and only texts that likely have a partner are sh
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,10 @@ from modelward.functions.matrices import from_lists
 from modelward.functions.sql import fresh_name, named
 from modelward.llm.columns import column, text_of, with_fields
 from modelward.llm.odd_sketch import SKETCH_FIELDS, Sketcher
+from modelward.llm.prefix_filter import rare_shingle_buckets
 from modelward.llm.tokens import CHUNK_BYTES, bounds_of, per_text, positions, segment_sums, spans
 from modelward.operators.components import connected_components, smallest_reachable
-from modelward.operators.joins import lookup_join
+from modelward.operators.joins import lookup_join, stack
 from modelward.workspace import checkpoint, scratch_scope, scratch_table, shuffle_partitions, spread
 
 TILE_NODES = 1024
@@ -42,6 +46,14 @@ _LINKS = "node bigint, partner bigint"
 _Kernel = Callable[[pa.RecordBatch], np.ndarray]
 
 
+class _Crowds(NamedTuple):
+    """The ``members`` of some crowds with the sizes of their grids, and figures on all of them."""
+
+    members: DataFrame
+    n_pools: int
+    max_height: int
+
+
 def near_duplicates(
     docs: DataFrame,
     id: str = "doc_id",
@@ -52,9 +64,9 @@ def near_duplicates(
     """One row per input row: its id, ``n_shingles``, ``component_id``, ``kept``, ``group_size``.
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
-    own; repeated rows get equal results. A NULL or wordless text is linked with nothing. Rows with
-    a NULL id pass links on, but are kept only in a component without any id. Other columns are
-    ignored, and an empty table gives no rows.
+    own; repeated rows get equal results. A NULL or wordless text is linked with nothing, and long
+    texts are compared whole. Rows with a NULL id pass links on, but are kept only in a component
+    without any id. Other columns are ignored, and an empty table gives no rows.
     """
     return _group_rows(docs, id, text, sketcher, tile_nodes).select(
         F.col("row_key.id").alias(id),
@@ -109,7 +121,10 @@ def _group_rows(
 
         members = _bucket_members(nodes)
         forest = connected_components(_pivot_links(members, nodes, rows, sketcher))
-        doubts = connected_components(_doubtful_links(members, forest, nodes, sketcher, tile_nodes))
+        buckets = _mixed_buckets(members, forest, tile_nodes)
+        if buckets.max_height > 1:
+            buckets, forest = _thinned(buckets, forest, nodes, rows, sketcher, tile_nodes)
+        doubts = connected_components(_doubtful_links(buckets, nodes, sketcher))
         if not doubts.isEmpty():
             settled = _settled_links(doubts, forest, nodes, rows, sketcher, tile_nodes)
             forest = connected_components(settled.union(forest))
@@ -166,14 +181,41 @@ def _pivot_links(
     return both.mapInArrow(confirm, _LINKS)
 
 
-def _doubtful_links(
-    members: DataFrame, forest: DataFrame, nodes: DataFrame, sketcher: Sketcher, tile_nodes: int
-) -> DataFrame:
+def _mixed_buckets(members: DataFrame, forest: DataFrame, tile_nodes: int) -> _Crowds:
+    buckets = members.selectExpr("bucket AS crowd", "node", "1 AS weight")
+    return _mixed_crowds(_with_component(buckets, forest), tile_nodes)
+
+
+def _thinned(
+    buckets: _Crowds,
+    forest: DataFrame,
+    nodes: DataFrame,
+    rows: DataFrame,
+    sketcher: Sketcher,
+    tile_nodes: int,
+) -> tuple[_Crowds, DataFrame]:
+    """Buckets that hold the same linked pairs without the overcrowded ones, and a grown forest.
+
+    Their nodes meet by their rare shingles instead. Only if that leaves a node in a large mixed
+    bucket again does it stay where it was.
+    """
+    banded = scratch_table(buckets.members.select("crowd", "node", "height"))
+    crowded = banded.where("height > 1")
+    wanted = nodes.select("node", "row_key").join(crowded, "node", "semi")
+    by_shingle = rare_shingle_buckets(_with_texts(wanted, rows), sketcher)
+    forest = connected_components(_pivot_links(by_shingle, nodes, rows, sketcher).union(forest))
+
+    regrouped = _mixed_buckets(by_shingle, forest, tile_nodes).members
+    is_small = F.col("load") <= tile_nodes // 4 + 1
+    staying = crowded.join(regrouped.where(~is_small), "node", "semi")
+    members = stack(banded.where("height = 1"), staying, regrouped.where(is_small))
+    return _mixed_buckets(members.selectExpr("crowd AS bucket", "node"), forest, tile_nodes), forest
+
+
+def _doubtful_links(buckets: _Crowds, nodes: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Links that connect all plausible pairs which share a bucket but no component yet."""
-    buckets = _with_component(members.selectExpr("bucket AS crowd", "node", "1 AS weight"), forest)
-    sketches = nodes.select("node", "n_shingles", "sketch")
-    mixed, n_pools = _mixed_crowds(buckets, tile_nodes)
-    return _per_tile(mixed.join(sketches, "node"), n_pools, partial(_screen_tiles, sketcher))
+    sketched = buckets.members.join(nodes.select("node", "n_shingles", "sketch"), "node")
+    return _per_tile(sketched, buckets.n_pools, partial(_screen_tiles, sketcher))
 
 
 def _settled_links(
@@ -189,7 +231,7 @@ def _settled_links(
     weight = f"1 + n_shingles div {_SHINGLES_PER_NODE} AS weight"
     described = nodes.selectExpr("node", "row_key", "n_shingles", "sketch", weight)
     crowds = _with_component(doubtful.join(described, "node"), forest)
-    mixed, n_pools = _mixed_crowds(crowds, tile_nodes)
+    mixed, n_pools, _ = _mixed_crowds(crowds, tile_nodes)
     return _per_tile(_with_texts(mixed, rows), n_pools, partial(_confirm_tiles, sketcher))
 
 
@@ -203,12 +245,12 @@ def _with_texts(wanted: DataFrame, rows: DataFrame) -> DataFrame:
     return found.drop("row_key").dropDuplicates(["node"])
 
 
-def _mixed_crowds(members: DataFrame, tile_nodes: int) -> tuple[DataFrame, int]:
+def _mixed_crowds(members: DataFrame, tile_nodes: int) -> _Crowds:
     """The members of each ``crowd`` that holds several components, with the size of its grid.
 
     Of two nodes in different components, one lies outside the crowd's ``main`` component. Those
     outsiders make the rows of the grid, and all members its columns. Most tiles are tiny, so they
-    are handled in pools of about the size of a full one; the number of those is returned too.
+    are handled in pools of about the size of a full one.
     """
     members = scratch_table(members)
     parts = members.groupBy("crowd", "component").agg(*named(weight="sum(weight)"))
@@ -219,8 +261,9 @@ def _mixed_crowds(members: DataFrame, tile_nodes: int) -> tuple[DataFrame, int]:
         load="sum(weight)",
     )
     grids = scratch_table(parts.groupBy("crowd").agg(*grid).where("height > 0"))
-    n_pools = (grids.selectExpr("sum(load * height)").first()[0] or 0) // tile_nodes
-    return members.join(grids, "crowd"), max(n_pools, shuffle_partitions(members.sparkSession))
+    load, max_height = grids.selectExpr("sum(load * height)", "max(height)").fillna(0).first()
+    n_pools = max(load // tile_nodes, shuffle_partitions(members.sparkSession))
+    return _Crowds(members.join(grids, "crowd"), n_pools, max_height)
 
 
 def _per_tile(members: DataFrame, n_pools: int, kernel: _Kernel) -> DataFrame:

@@ -1,13 +1,16 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from modelward.llm import jobs
+from modelward.llm import jobs, near_dedup
 from modelward.llm.near_dedup import drop_near_duplicates, near_duplicates
 from modelward.llm.odd_sketch import Sketcher
+from modelward.llm.prefix_filter import rare_shingle_buckets
 from tests.llm.support import (
     bag,
     edited,
@@ -47,6 +50,31 @@ def test_components_equal_those_of_all_pairs(session):
     assert bag(near_duplicates(rows, tile_nodes=5)) == bag(near_duplicate_rows(docs))
 
 
+def test_texts_that_merely_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    docs = [(n, f"{numbered('shared', 0, 120)} {numbered(f'own{n}w', 0, 25)}") for n in range(3000)]
+    docs.append((-1, f"{docs[0][1]} and more"))
+    heights, screen = [], near_dedup._doubtful_links
+
+    def watched(buckets, *others):
+        heights.append(buckets.max_height)
+        return screen(buckets, *others)
+
+    monkeypatch.setattr(near_dedup, "_doubtful_links", watched)
+    found = near_duplicates(table(spark, docs), tile_nodes=100)
+    assert heights == [0] and [row.doc_id for row in found.where("NOT kept").collect()] == [0]
+
+
+def test_every_linked_pair_shares_a_bucket_of_rare_shingles(spark):
+    ends = enumerate(np.random.default_rng(0).integers([0, 50, 0], [10, 60, 16], size=(150, 3)))
+    texts = [f"{numbered('w', a, b)} {numbered(f'own{n}w', 0, c)}" for n, (a, b, c) in ends]
+    texts += [text for _, text in hard_cases()]
+    rows = table(spark, enumerate(texts), "node bigint, text string")
+    buckets = rare_shingle_buckets(rows, Sketcher()).toPandas().groupby("node").bucket.agg(set)
+    pairs = itertools.combinations(enumerate(map(shingles, texts)), 2)
+    linked = [(m, n) for (m, a), (n, b) in pairs if 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(linked) > 1000 and all(buckets[m] & buckets[n] for m, n in linked)
+
+
 def test_the_job_equals_all_pairs(spark, sample_dir):
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     expected = near_duplicate_rows(list(zip(docs.doc_id, docs.text)))
