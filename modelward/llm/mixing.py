@@ -58,7 +58,7 @@ def plan_mix(
     ``weights`` maps sources to weights, and omitted ones get nothing. A sequence is instead dealt
     over the sources in code-point order, NULL last, and repeats. No target exceeds ``max_repeats``
     times its source's size; the excess is shared among the others by weight. Documents are taken
-    whole, so a source misses its target by half a document at most.
+    whole, however long, so a source misses its target by half a document at most.
 
     ``key`` tells documents apart, and rows with equal keys share their fate. A NULL source is a
     source, and a NULL size is 0. More than ``MAX_SOURCES`` sources are refused, since their table

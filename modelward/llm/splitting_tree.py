@@ -4,16 +4,21 @@ The root holds every source's quota and all shards. A node hands half of its sha
 blocks as those must hold, to its left child; the sources of these blocks are drawn as from an urn
 without replacement. The leaves are then distributed exactly like the shards of one uniform shuffle
 of all blocks, yet only counts were handled. It is all SQL expressions, seeded by hashes.
+
+A node's draw is a second tree, which halves its sources until each stands alone. So a node takes
+time in proportion to the sources that it holds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelward.operators.ordering import sum_before
 from modelward.workspace import shuffle_partitions
 
 # Draws further than this many standard deviations from the mean are too rare for a double.
 _TAIL = 10
-_LEVELS_PER_STAGE = 8
+# The nodes are dealt out to tasks anew after these levels.
+_SPREAD_AFTER = (1, 3, 6, 10, 15, 20)
 
 
 def deal_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int = 0) -> DataFrame:
@@ -23,13 +28,16 @@ def deal_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int = 0)
     the quotas add up to ``n_blocks``. The shards' sizes differ by one block at most, and their
     ranges ``first .. first + n - 1`` are disjoint and cover each quota.
     """
-    shares = "sort_array(collect_list(struct(source_number, 0L AS first, quota AS n))) AS shares"
-    nodes = quotas.where("quota > 0").agg(F.expr(shares))
-    nodes = nodes.selectExpr("0L AS low", f"{n_shards}L AS high", "shares")
-    for level in range(1, (n_shards - 1).bit_length() + 1):
+    before = sum_before("quota", Window.orderBy("source_number"))
+    shares = "sort_array(collect_list(struct(source_number, 0L AS first, before, quota AS n)))"
+    sources = quotas.where("quota > 0").withColumn("before", before)
+    nodes = sources.selectExpr("0L AS low", f"{n_shards}L AS high", f"{shares} AS shares")
+    for level in range((n_shards - 1).bit_length()):
+        if level in _SPREAD_AFTER:
+            n_tasks = min(2**level, shuffle_partitions(quotas.sparkSession))
+            task = F.expr(f"int((low + high) * {n_tasks} div {2 * n_shards})")
+            nodes = nodes.repartitionById(n_tasks, task)
         nodes = _split(nodes, n_blocks, n_shards, seed)
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(shuffle_partitions(quotas.sparkSession), "low")
     return nodes.selectExpr("low AS shard", "inline(shares)")
 
 
@@ -60,34 +68,45 @@ def hypergeometric(total: str, marked: str, drawn: str, uniform: str) -> str:
 
 
 def _split(nodes: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
-    """The children of nodes that hold the shards ``low .. high - 1``; a leaf is its own child."""
-
-    def blocks_between(first: str, last: str) -> str:
-        return f"({last} * {n_blocks} div {n_shards} - {first} * {n_blocks} div {n_shards})"
-
-    uniform = f"(xxhash64({seed}, low, high, share.source_number) / pow(2, 64) + 0.5)"
-    draw = hypergeometric("urn.total", "share.n", "urn.wanted", uniform)
-    # One source after another is drawn from what the earlier ones left in the urn.
-    lefts = f"""aggregate(
-        shares,
-        named_struct(
-            'total', {blocks_between("low", "high")},
-            'wanted', {blocks_between("low", "middle")},
-            'drawn', CAST(array() AS array<bigint>)),
-        (urn, share) -> transform(array({draw}), n -> named_struct(
-            'total', urn.total - share.n,
-            'wanted', urn.wanted - n,
-            'drawn', concat(urn.drawn, array(n))))[0]
-    ).drawn"""
-
-    def child(low: str, high: str, first: str, n: str) -> str:
-        share = f"named_struct('source_number', s.source_number, 'first', {first}, 'n', {n})"
+    """The children of nodes that hold the shards ``low .. high - 1``; a leaf is its own child.
+
+    Each of a node's ``shares`` is ``n`` blocks of one source, with those of the sources ``before``.
+    """
+
+    def child(low: str, high: str, first: str, before: str, n: str) -> str:
+        share = f"struct(s.source_number, {first} AS first, {before} AS before, {n} AS n)"
         shares = f"filter(zip_with(shares, lefts, (s, went) -> {share}), s -> s.n > 0)"
         return f"named_struct('low', {low}, 'high', {high}, 'shares', {shares})"
 
-    left = child("low", "middle", "s.first", "went")
-    right = child("middle", "high", "s.first + went", "s.n - went")
+    left = child("low", "middle", "s.first", "went.before", "went.n")
+    right = child("middle", "high", "s.first + went.n", "s.before - went.before", "s.n - went.n")
+    wanted = f"middle * {n_blocks} div {n_shards} - low * {n_blocks} div {n_shards}"
     halved = nodes.withColumn("middle", F.expr("(low + high) div 2"))
-    drawn = halved.withColumn("lefts", F.expr(lefts))
+    drawn = halved.withColumn("lefts", F.expr(_draw_from_shares(wanted, seed)))
     children = drawn.selectExpr(f"inline(array({left}, {right}))")
-    return children.where("low < high")
+    return children.where("size(shares) > 0")
+
+
+def _draw_from_shares(wanted: str, seed: int) -> str:
+    """SQL for the ``n`` of ``wanted`` blocks that each share gives, and those ``before`` it.
+
+    A run of the shares ``start .. stop - 1`` splits its part between its halves by one draw.
+    """
+
+    def run(start: str, stop: str, before: str, n: str) -> str:
+        return f"named_struct('start', {start}, 'stop', {stop}, 'before', {before}, 'n', {n})"
+
+    cut, last = "shiftright(run.start + run.stop, 1)", "shares[run.stop - 1]"
+    urn = f"""named_struct(
+        'total', {last}.before + {last}.n - shares[run.start].before,
+        'marked', shares[{cut}].before - shares[run.start].before,
+        'uniform', xxhash64({seed}, low, high, run.start, run.stop) / pow(2, 64) + 0.5)"""
+    draw = hypergeometric("urn.total", "urn.marked", "run.n", "urn.uniform")
+    lower = run("run.start", cut, "run.before", "drawn")
+    upper = run(cut, "run.stop", "run.before + drawn", "run.n - drawn")
+    halves = f"transform(transform(array({urn}), urn -> {draw}), drawn -> array({lower}, {upper}))"
+    return f"""aggregate(
+        array_repeat(0, int(ceil(log2(size(shares))))),
+        array({run("0", "size(shares)", "0L", wanted)}),
+        (runs, level) -> flatten(
+            transform(runs, run -> if(run.stop - run.start = 1, array(run), {halves}[0]))))"""

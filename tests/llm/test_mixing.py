@@ -91,6 +91,30 @@ def test_the_tree_deals_exact_quotas_like_one_shuffle(spark):
     assert np.var(dealt.n[dealt.source_number == 0]) == pytest.approx(100 * 2 / 9, rel=0.25)
 
 
+def test_the_tree_deals_tens_of_thousands_of_sources_in_several_tasks(spark):
+    rows = spark.range(30_000).selectExpr("int(id) AS source_number", "1 + id % 3 AS quota")
+    dealt = deal_quotas(rows, 60_000, 16).withColumn("task", F.spark_partition_id()).toPandas()
+    assert dealt.groupby("shard").n.sum().tolist() == [3750] * 16 and dealt.task.nunique() == 8
+    assert dealt.groupby("source_number").n.sum().tolist() == [1, 2, 3] * 10_000
+    by_thirds = dealt.groupby(["shard", dealt.source_number // 10_000]).n.sum()
+    assert by_thirds.std() == pytest.approx(math.sqrt(3750 * 2 / 9 * 15 / 16), rel=0.3)
+
+
+@pytest.mark.parametrize("docs", [[], odd_documents()], ids=["empty", "odd"])
+def test_the_job_reports_odd_rows_and_very_long_texts(spark, tmp_path, docs):
+    docs = [(*row, [None, "a", "b"][at % 3]) for at, row in enumerate(docs)]
+    rows = with_clashing_columns(table(spark, docs, SOURCED), "size", "row", "key")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    report, sizes = jobs.source_mix(spark, str(tmp_path)).collect(), Counter()
+    for _, text, source in docs:
+        sizes[source] += len(words(text))
+    assert bag(row[:3] for row in report) == bag((n, len(words(t)), sizes[s]) for n, t, s in docs)
+    for source, target in reshared_targets(sizes).items():
+        own = [row for row in report if row.source_size == sizes[source]]
+        assert all(row.target == pytest.approx(target) and row.taken <= 2 * row.size for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
+
+
 def test_an_empty_table_and_too_many_sources(spark, monkeypatch):
     docs, size, key = table(spark, [], SOURCED), word_count("text"), jobs.document_key()
     assert draw_mix(docs, plan_mix(docs, [1], size, key), key).collect() == []
