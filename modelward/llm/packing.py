@@ -5,7 +5,9 @@ groups, so that each group has the length mix of the whole corpus, and every gro
 own. Spark sorts a group by length, and the pieces stream past a tournament tree of free space.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,16 @@ from modelward.functions.sql import named
 from modelward.llm.columns import column, text_of
 from modelward.llm.tokenizing import Encoder
 from modelward.llm.tokens import CHUNK_BYTES, bounds_of, positions, return_memory
-from modelward.workspace import checkpoint, spread
+from modelward.operators.joins import lookup_join
+from modelward.operators.ordering import with_position
+from modelward.workspace import checkpoint, shuffle_partitions, spread
 
 SEQUENCE_LENGTH = 4096
 GROUP_PIECES = 4096
 
 _ID_BYTES = 4
+# Groups travel in pools, within which a task deals out the repeats of a piece.
+_GROUPS_PER_POOL = 4
 
 
 class TournamentTree:
@@ -107,34 +113,59 @@ def pack_pieces(
 
     ``pieces`` has a ``length`` (NULL counts as 0); all its columns are carried along, and decide
     a piece's group and its place among pieces of equal length. So row order and partitioning make
-    no difference. A group has about ``group_pieces`` pieces and wastes about one sequence's worth
-    of padding. Sequence ids are not consecutive. An empty table gives no rows.
+    no difference. Repeats of a piece go to different groups as far as there are any. A group has
+    about ``group_pieces`` pieces and wastes about one sequence's worth of padding. Sequence ids are
+    not consecutive. An empty table gives no rows.
     """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset"))
-    n_groups = max(round(pieces.count() / group_pieces), 1)
+    pieces = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64(F.lit(seed), *map(column, pieces.columns))
-    # The added columns first hold the group and the order among equal lengths.
+    # Until the end, the added columns hold the row's number and later its pool, and its draw.
+    working = {"sequence_id": F.monotonically_increasing_id(), "offset": draw}
+    pieces = checkpoint(pieces.withColumns(working))
+    totals = "coalesce(sum(count), 0)", "coalesce(max(count), 1)"
+    n_pieces, most_repeats = pieces.groupBy("offset").count().selectExpr(*totals).first()
+    if most_repeats > _GROUPS_PER_POOL:
+        pieces = _with_floods_redrawn(pieces)
+    wanted = max(round(n_pieces / group_pieces), min(most_repeats, 2))
+    n_pools = -(-wanted // _GROUPS_PER_POOL)
+    per_pool = round(wanted / n_pools)
+    n_tasks = min(n_pools, shuffle_partitions(pieces.sparkSession))
     ordered = (
-        pieces.withColumns({"sequence_id": F.pmod(draw, F.lit(n_groups)), "offset": draw})
-        .repartition("sequence_id")
+        pieces.withColumn("sequence_id", F.pmod("offset", F.lit(n_pools)))
+        .repartitionById(n_tasks, F.col("sequence_id").cast("int"))
         .sortWithinPartitions("sequence_id", F.desc("length"), "offset")
     )
 
     def first_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, bins = None, None
+        trees = defaultdict(partial(TournamentTree, sequence_length))
+        current_pool = previous_draw = group = None
         for batch in filter(len, batches):
-            groups, placements = batch["sequence_id"].to_numpy(), []
-            for group, length in zip(groups.tolist(), batch["length"].fill_null(0).to_pylist()):
-                if group != current:
-                    current, bins = group, TournamentTree(sequence_length)
-                placements.append(bins.place(length))
-            numbers, offsets = np.array(placements).T
-            placed = [pa.array(numbers * n_groups + groups), pa.array(offsets)]
+            columns = (batch[name].fill_null(0) for name in ("sequence_id", "offset", "length"))
+            placements = []
+            for pool, draw, length in zip(*(values.to_pylist() for values in columns)):
+                if pool != current_pool:
+                    current_pool = pool
+                    trees.clear()
+                group = (group + 1 if draw == previous_draw else draw // n_pools) % per_pool
+                (number, offset), previous_draw = trees[group].place(length), draw
+                placements.append(((number * n_pools + pool) * per_pool + group, offset))
+            placed = map(pa.array, zip(*placements))
             yield pa.record_batch([*batch.columns[:-2], *placed], names=batch.schema.names)
 
     return ordered.mapInArrow(first_fit, ordered.schema)
 
 
+def _with_floods_redrawn(pieces: DataFrame) -> DataFrame:
+    """Draw anew for the repeats of a piece that one pool has no more groups for."""
+    numbered = with_position(pieces.select("sequence_id", "offset"), ["offset"], ["sequence_id"])
+    lap = f"position div {_GROUPS_PER_POOL}"
+    surplus = numbered.where(f"{lap} > 0")
+    fresh = checkpoint(surplus.selectExpr("sequence_id", f"xxhash64(offset, {lap}) AS offset"))
+    redrawn = F.coalesce(fresh["offset"], pieces["offset"]).alias("offset")
+    joined = lookup_join(pieces, fresh, ["sequence_id"], "left", key_source=fresh)
+    return joined.select(*map(column, pieces.columns[:-1]), redrawn)
+
+
 def assemble_sequences(
     placed: DataFrame, pad_id: int = 0, sequence_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:

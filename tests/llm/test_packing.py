@@ -50,6 +50,25 @@ def test_the_tree_finds_the_first_bin_with_room():
         tree.place(101)
 
 
+def test_every_group_is_laid_out_by_first_fit_decreasing_and_repeats_are_apart(session):
+    rng = random.Random(0)
+    pieces = [(n, rng.randint(1, 60)) for n in range(1, 400)]
+    rows = table(session, pieces + pieces[:200] + [(0, 7)] * 201, "doc_id bigint, length bigint")
+    placed = pack_pieces(rows, sequence_length=100, group_pieces=100).toPandas()
+    placed["bin"], placed["group"] = divmod(placed.sequence_id, 8)
+    for _, group in placed.groupby("group"):
+        loads, expected = [0] * len(group), []
+        for length in sorted(group.length, reverse=True):
+            first = next(number for number, load in enumerate(loads) if load + length <= 100)
+            expected.append((first, loads[first], length))
+            loads[first] += length
+        assert bag(zip(group["bin"], group.offset, group.length)) == bag(expected)
+
+    is_flood = placed.doc_id == 0
+    assert len(placed) == 800 and not placed[~is_flood].duplicated(["doc_id", "sequence_id"]).any()
+    assert placed[is_flood].group.value_counts().max() < 35
+
+
 def test_every_token_comes_back_from_the_sequences(spark, cramped):
     docs = odd_documents() + [(n, prose(n, n)) for n in range(20, 220)]
 
