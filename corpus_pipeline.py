@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``
-unchanged, extra ones included, and an empty table passes through as an empty table.
+unchanged, extra ones included whatever their names. Each stage reads texts of any length whole, and
+an empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from modelward.llm.exact_dedup import drop_exact_duplicates
 from modelward.llm.mixing import resample
 from modelward.llm.near_dedup import drop_near_duplicates
 from modelward.llm.quality import keep_quality
-from modelward.workspace import release, scratch_table
+from modelward.workspace import release, scratch_scope, scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,12 +27,19 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, the one with the smallest id."""
+    """Keep one row of each group of near copies, the one with the smallest id.
+
+    NULL and wordless texts are near nothing, so they all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, id and all, so that the sources meet their target weights."""
+    """Take each row up to twice, id and all, so that the sources meet their target weights.
+
+    A NULL source is a source. NULL and wordless texts add nothing to its size, but are drawn like
+    any other. Texts are taken whole, so a very long one can put its source off by half its words.
+    """
     plan = jobs.plan_source_mix(docs, word_count("text"), jobs.document_key())
     return resample(docs, plan, jobs.document_key())
 
@@ -40,7 +48,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Place the tokens of every row, repeats included, in sequences of 4,096.
 
     Each row of the result is a piece with its ``ids``, ``sequence_id`` and ``offset``, which is all
-    that ``assemble_sequences`` needs to give one padded row per sequence.
+    that ``assemble_sequences`` needs to give one padded row per sequence. A NULL or empty text is
+    its end mark alone, a long one is cut, and a row's repeat lies in another sequence.
     """
     return jobs.pack_with_ids(docs)
 
@@ -58,10 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
     Each stage's result is written as Parquet to the shared folder and read back by the next, and
-    removed once that one has finished.
+    removed once that one has finished. So only the last result remains there.
     """
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, scratch_table(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            previous, docs = docs, keep(scratch_table(stage(spark, docs, sf_dir)))
         release(previous)
     return docs
