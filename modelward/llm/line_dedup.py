@@ -89,8 +89,9 @@ def drop_lines(docs: DataFrame, lines: DataFrame, text: str = "text") -> DataFra
     """Remove the ``recurring_lines`` from the texts, and add ``n_lines`` and ``n_dropped_lines``.
 
     Every row stays, and so do all other lines, byte for byte. A NULL text stays NULL and has no
-    lines; a text that loses all its lines is empty. Equal texts are treated alike whatever their
-    ids. Columns of the added names are replaced.
+    lines; a text that loses all its lines is empty. Texts and lines may be of any length, and equal
+    texts are treated alike whatever their ids. Columns of the added names are replaced, and an
+    empty table gives no rows.
     """
     key, dropped = fresh_name(docs, "_text_key"), fresh_name(docs, "_dropped")
     numbers = lines.groupBy(F.col("text_key").alias(key))

@@ -1,12 +1,14 @@
 """The pipeline's stages, each judged on its own input."""
 
 import zlib
+from pathlib import Path
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
 from modelward.llm.packing import assemble_sequences
-from modelward.workspace import scratch_table
+from modelward.workspace import scratch_table, shared_folder
 from tests.llm.support import edited, odd_documents, prose, table, with_clashing_columns
 from tests.llm.test_packing import document_ids
 
@@ -42,9 +44,30 @@ def test_every_stage_takes_effect_and_keeps_the_columns(session, tmp_path):
     assert ids["packing"] == ids["mixing"]
 
 
-def test_the_result_alone_gives_the_training_sequences(spark, tmp_path):
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_very_long_texts_whole(spark, tmp_path, name, stage):
+    odd = odd_documents()
+    folder, (longest_id, longest) = write_inputs(spark, tmp_path, odd), odd[12]
+    result = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    own = [row for row in result if row.doc_id == longest_id]
+    if name == "packing":
+        assert sum(row.length for row in result) == sum(len(document_ids(text)) for _, text in odd)
+        ids = b"".join(row.ids for row in sorted(own, key=lambda row: row.start))
+        assert ids == document_ids(longest).tobytes()
+    else:
+        assert {row.text for row in own} == {longest} and {row[:2] for row in result} <= set(odd)
+        n_kept = {"quality": 6, "exact_dedup": 10, "near_dedup": 11}
+        assert name == "mixing" or len(result) == n_kept[name]
+
+
+def test_the_result_alone_remains_and_gives_the_training_sequences(spark, tmp_path):
     texts = {n: prose(n, 150) for n in range(100, 130)} | {130: prose(130, 5000)}
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
     pieces = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, list(texts.items())))
+    left = {file.as_uri() for file in set(shared.rglob("part-*")) - before}
+    assert left == set(pieces.inputFiles())
+    assert pieces.groupBy("sequence_id", "doc_id", "start").count().where("count > 1").isEmpty()
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
     assert len(sequences) > 1
     for piece in pieces.collect():
