@@ -34,7 +34,13 @@ from modelward.operators.sparse_blocks import (
 from modelward.operators.split import SEED
 from modelward.operators.tfidf import Corpus
 from modelward.operators.vector_sums import VECTOR_ROWS, collect_sums, vector_rows
-from modelward.workspace import checkpoint, concurrently, release, scratch_scope
+from modelward.workspace import (
+    checkpoint,
+    concurrently,
+    release,
+    scratch_scope,
+    short_lived_shuffles,
+)
 
 N_COMPONENTS = 258
 TOLERANCE = 0.15
@@ -89,7 +95,7 @@ def spectrum(
     """The singular values that ``decompose`` finds, without the work on the projection."""
     if matrix.n_texts == 0:
         return Spectrum(np.empty(0))
-    with scratch_scope():
+    with scratch_scope(), short_lived_shuffles(matrix.blocks.sparkSession):
         return _leading_subspace(matrix, n_components, tolerance, seed)[0]
 
 
@@ -108,7 +114,8 @@ def decompose(
         no_terms = corpus.vocabulary.selectExpr("*", "CAST(array() AS array<float>) AS projection")
         return Decomposition(matrix, *spectrum(matrix), no_terms)
     search = partial(_leading_subspace, matrix, n_components, tolerance, seed)
-    (found, basis, rotation), islands = concurrently(spark, search, partial(_islands, matrix))
+    with short_lived_shuffles(spark):
+        (found, basis, rotation), islands = concurrently(spark, search, partial(_islands, matrix))
     projection = _without_stray_islands(_projection(matrix, basis, rotation), islands)
     basis.release()
     keyed = corpus.vocabulary.withColumn("key", F.xxhash64("term"))
@@ -125,24 +132,51 @@ def svd_embed(
     zeros to ``width``. A text that projects to nothing gets the zero vector.
     """
 
-    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield vector_rows(batch["key"], from_lists(batch["projection"]))
-
     def embed(block: Block, per_term: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
         unit = unit_rows(block.times(per_term), NEGLIGIBLE)
         padded = np.pad(np.float32(unit), [(0, 0), (0, width - unit.shape[1])])
         yield pa.record_batch({"item_id": block.item_ids, "embedding": to_lists(padded)})
 
-    sizes = "count(*)", "coalesce(max(size(projection)), 0)"
-    n_terms, n_components = terms.selectExpr(*sizes).head()
-    rows = terms.selectExpr("xxhash64(term) AS key", "projection").mapInArrow(as_bytes, VECTOR_ROWS)
     schema = "item_id bigint, embedding array<float>"
-    embedded = matrix.apply(embed, schema, matrix.term_rows(rows, n_terms, n_components))
+    embedded = matrix.apply(embed, schema, _projection_rows(matrix, terms))
     or_zero = F.expr(f"coalesce(embedding, array_repeat(0F, {width:d}))")
     return items.join(embedded.hint("merge"), "item_id", "left").withColumn("embedding", or_zero)
 
 
+def component_fit(matrix: BlockedMatrix, terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How well each component v of ``Decomposition.terms`` fits any matrix A, from one pass.
+
+    Returns the stretches s = |Av| and the residuals |A'Av - s²v| / s². On the matrix that was
+    decomposed these are the singular values and the error that is left. On a corpus that has
+    changed since, growing residuals show that the components no longer are its own. A component
+    that no text has any part in has the residual NaN.
+    """
+
+    def project(block: Block, per_term: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+        image = block.times(per_term)
+        return _with_products(block, np.float32(image), image.T @ image)
+
+    with scratch_scope():
+        rows = _projection_rows(matrix, terms)
+        squares = lengths = np.zeros(rows.width)
+        if matrix.n_texts and rows.width:
+            image = _next_basis(matrix, project, rows.width, rows)
+            squares, lengths = np.diag(image.quotient), np.diag(image.gram)
+    beyond = np.sqrt((lengths - squares**2).clip(min=0))
+    return np.sqrt(squares), beyond / np.where(squares > NEGLIGIBLE**2, squares, np.nan)
+
+
+def _projection_rows(matrix: BlockedMatrix, terms: DataFrame) -> TermRows:
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield vector_rows(batch["key"], from_lists(batch["projection"]))
+
+    sizes = "count(*)", "coalesce(max(size(projection)), 0)"
+    n_terms, n_components = terms.selectExpr(*sizes).head()
+    rows = terms.selectExpr("xxhash64(term) AS key", "projection").mapInArrow(as_bytes, VECTOR_ROWS)
+    return matrix.term_rows(rows, n_terms, n_components)
+
+
 def _leading_subspace(
     matrix: BlockedMatrix, n_components: int, tolerance: float, seed: int
 ) -> tuple[Spectrum, _Basis, np.ndarray]:

@@ -15,13 +15,20 @@ from modelward.operators.judgements import retrieval_report
 from modelward.operators.ordering import latest
 from modelward.operators.search import ranked_lists, top_k
 from modelward.operators.sparse_blocks import BlockedMatrix
-from modelward.operators.svd import decompose, spectrum, svd_embed
+from modelward.operators.svd import (
+    N_COMPONENTS,
+    TOLERANCE,
+    component_fit,
+    decompose,
+    spectrum,
+    svd_embed,
+)
 from modelward.operators.tfidf import Corpus, fit_corpus, sparse_top_k, tfidf
 from modelward.plans.deliveries import delivered_questions
 from modelward.plans.inputs import judgements
 from modelward.plans.retrieval import TOP_K, write_grades
 from modelward.sources.csv_records import quarantined, valid
-from modelward.sources.sinks import load_table, write_table
+from modelward.sources.sinks import load_table, write_report, write_table
 from modelward.sources.tables import read_table
 from modelward.workspace import checkpoint, concurrently, output_folder
 
@@ -30,6 +37,7 @@ __all__ = [
     "tfidf_retrieval",
     "svd_spectrum",
     "svd_text_embeddings",
+    "svd_component_fit",
     "text_retrieval_report",
     "answer_delivered_questions",
 ]
@@ -49,17 +57,16 @@ def tfidf_retrieval(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     return sparse_top_k(questions, corpus.weights, k)
 
 
-def svd_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+def svd_spectrum(
+    spark: SparkSession,
+    data_dir: str,
+    n_components: int = N_COMPONENTS,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
     """Give the corpus's leading singular values, to choose how many components to keep."""
     matrix = BlockedMatrix.of(_corpus(_guides(spark, data_dir)).weights)
-    values = spectrum(matrix).singular_values
-    components = {
-        "component": np.arange(1, len(values) + 1, dtype=np.int32),
-        "singular_value": values,
-        # Every document with a term is a row of length 1, so their number is the total energy.
-        "energy_share": np.cumsum(values**2) / matrix.n_texts,
-    }
-    return spark.createDataFrame(pa.table(components))
+    values = spectrum(matrix, n_components, tolerance).singular_values
+    return spark.createDataFrame(pa.table(_components(values, matrix)))
 
 
 def svd_text_embeddings(
@@ -74,6 +81,31 @@ def svd_text_embeddings(
     return _by_kind(docs.toDF("item_id", "embedding"), queries.toDF("item_id", "embedding"))
 
 
+def svd_component_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    embeddings_dir: str | None = None,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """Measure how well saved components fit today's guides, to tell when to learn them anew.
+
+    ``embeddings_dir`` is the output of ``svd_text_embeddings``; without it the components are
+    learned and saved first. Each gets the ``singular_value`` that it has now, the ``energy_share``
+    of the guides that it and the earlier ones capture, and its ``residual``. It ``still_fits`` if
+    that is within the tolerance at which learning stops. Writes the report, ``component_fit``.
+    """
+    folder, guides = output_folder(spark, output_dir, "svd_component_fit"), _guides(spark, data_dir)
+    if embeddings_dir is None:
+        write_table(decompose(_corpus(guides)).terms, f"{folder}/terms")
+    terms = load_table(spark, f"{embeddings_dir or folder}/terms")
+    matrix = BlockedMatrix.of(tfidf(guides, "doc_id", "text", terms))
+    values, residuals = component_fit(matrix, terms)
+    fit = {"residual": pa.array(residuals, from_pandas=True), "still_fits": residuals <= tolerance}
+    report = spark.createDataFrame(pa.table(_components(values, matrix) | fit))
+    return write_report(report.coalesce(1), f"{folder}/component_fit")
+
+
 def text_retrieval_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -121,6 +153,15 @@ def answer_delivered_questions(
     return write_table(answers.selectExpr("q_id", "file_id", *columns), f"{folder}/answers")
 
 
+def _components(values: np.ndarray, matrix: BlockedMatrix) -> dict[str, np.ndarray]:
+    return {
+        "component": np.arange(1, len(values) + 1, dtype=np.int32),
+        "singular_value": values,
+        # Every document with a term is a row of length 1, so their number is the total energy.
+        "energy_share": np.cumsum(values**2) / max(matrix.n_texts, 1),
+    }
+
+
 def _vectors(texts: DataFrame, id_col: str, matrix: BlockedMatrix, terms: DataFrame) -> DataFrame:
     vectors = svd_embed(texts.selectExpr(f"{id_col} AS item_id"), matrix, terms)
     return vectors.toDF(id_col, "embedding")

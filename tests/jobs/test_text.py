@@ -1,8 +1,10 @@
 """The distributed SVD against a dense decomposition of the same matrix."""
 
+from collections import Counter
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from modelward.operators.sparse_blocks import BlockedMatrix
@@ -156,6 +158,30 @@ def test_delivered_questions_are_answered_from_what_was_saved(spark, data_root,
     assert sorted(alone.collect()) == answers
 
 
+def test_saved_components_fit_their_own_guides_and_not_those_of_other_topics(cramped, tmp_path):
+    def guides(n_topics: int) -> list[tuple]:
+        rng = np.random.default_rng(n_topics)
+        within_topics = n_topics * rng.integers(60 // n_topics, size=(90, 8))
+        numbers = within_topics + np.arange(90)[:, None] % n_topics
+        return [(n, None, " ".join(f"w{word}" for word in own)) for n, own in enumerate(numbers)]
+
+    def fit(rows: list[tuple], **settings: str) -> pd.DataFrame:
+        data_dir = write_tables(tmp_path / f"data{len(rows)}", {"guide_docs": rows})
+        return text.svd_component_fit(cramped, data_dir, **settings).toPandas()
+
+    own, later = fit(guides(4), output_dir=str(tmp_path)), [*guides(5), (90, None, "unknown")]
+    assert own.residual.max() < 0.01 and own.energy_share.max() == pytest.approx(1)
+    found, terms = fit(later, embeddings_dir=str(tmp_path)), pd.read_parquet(tmp_path / "terms")
+    counts = pd.DataFrame([Counter(row[2].split()) for row in later], columns=terms.term).fillna(0)
+    weights, axes = plain.unit(counts.to_numpy() * terms.idf.to_numpy()), np.stack(terms.projection)
+    squares = np.linalg.norm(weights @ axes, axis=0) ** 2
+    residuals = np.linalg.norm(weights.T @ weights @ axes - squares * axes, axis=0) / squares
+    np.testing.assert_allclose(found.singular_value**2, squares, rtol=1e-5)
+    np.testing.assert_allclose(found.residual, residuals, rtol=1e-4)
+    assert own.still_fits.all() and not found.still_fits.any()
+    assert fit([], embeddings_dir=str(tmp_path)).residual.isna().tolist() == [True] * len(own)
+
+
 def test_a_few_copied_documents_stand_out_among_many_unrelated_ones(spark):
     docs = spark.range(6000).selectExpr("id", "concat('w', if(id < 8, id div 2, id)) AS text")
     found = decompose(fit_corpus(docs, "id", "text"), n_components=8)
@@ -166,5 +192,6 @@ def test_a_corpus_without_terms_gives_zero_vectors(spark, tmp_path):
     guides = [(1, None, None), (2, None, "a ?")]
     data_dir = write_tables(tmp_path, odd_tables() | {"guide_docs": guides})
     assert text.svd_spectrum(spark, data_dir).collect() == []
+    assert text.svd_component_fit(spark, data_dir).collect() == []
     vectors = matrix(rows_of(text.svd_text_embeddings(spark, data_dir)))
     assert vectors.shape == (len(guides) + len(odd_tables()["qa_pairs"]), 384) and not vectors.any()
