@@ -206,3 +206,18 @@ def _profile(ranked: DataFrame, by: Sequence[str], high: str, scatter: list[str]
 def column_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The exact ``median`` of each ``feature``; missing values are skipped."""
     return feature_profile(df, cols, by).select(*by, "feature", *named(median="median_value"))
+
+
+def column_quantiles(
+    df: DataFrame, cols: Sequence[str], fractions: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``feature``'s exact, linearly interpolated ``quantiles``, and its ``n_values``.
+
+    Missing values are skipped, and a feature without any has NULL for each fraction.
+    """
+    shares = [Fraction(str(fraction)) for fraction in fractions]
+    if not shares or not all(0 <= share <= 1 and share.denominator <= 10**6 for share in shares):
+        raise ValueError(f"quantiles need fractions from 0 to 1 in millionths, not {fractions}")
+    positions = [f"{share.numerator} * (n_values - 1) / {share.denominator}" for share in shares]
+    picks = named(n_values="max(n_values)", quantiles=f"array({', '.join(map(quantile, shares))})")
+    return rank_near(df, cols, by, positions).groupBy(*by, "feature").agg(*picks)

@@ -1,17 +1,19 @@
 """Jobs that measure how far production has moved from the baseline, and react to it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelward.functions.measures import SHARE_FLOOR, SIGNIFICANT_PSI, bernoulli_kl
 from modelward.functions.periods import month_start, week_start
-from modelward.functions.sql import named
+from modelward.functions.sql import literals, named
 from modelward.operators import drift
 from modelward.operators.classifier import fit_logistic
 from modelward.operators.drift import Binning, compare_bins, psi_band, with_psi
 from modelward.operators.joins import lookup_join, stack
 from modelward.operators.metrics import label_summary, roc_auc
-from modelward.operators.quantiles import feature_profile
+from modelward.operators.quantiles import column_quantiles, feature_profile
 from modelward.operators.score_log import valid_scores
 from modelward.operators.scoring import INTERCEPT, score
 from modelward.plans.inputs import snapshots
@@ -24,6 +26,7 @@ from modelward.workspace import checkpoint, concurrently, output_folder
 __all__ = [
     "drift_report",
     "snapshot_feature_profile",
+    "feature_quantile_shift",
     "drift_histograms",
     "feature_psi_bands",
     "approx_feature_drift",
@@ -35,6 +38,7 @@ __all__ = [
 ]
 
 BASELINE_WEEKS = 4
+COMPARED_FRACTIONS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
 def drift_report(
@@ -68,6 +72,32 @@ def snapshot_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_quantile_shift(
+    spark: SparkSession, data_dir: str, fractions: Sequence[float] = COMPARED_FRACTIONS
+) -> DataFrame:
+    """Say in each feature's own units how far its exact quantiles have moved, tails included.
+
+    PSI lumps together all that lies beyond the outer deciles, and has no direction.
+    """
+    base, current = snapshots(spark, data_dir, *FEATURES)
+    before, after = concurrently(
+        spark,
+        lambda: column_quantiles(base, FEATURES, fractions).toDF("feature", "n_baseline", "old"),
+        lambda: column_quantiles(current, FEATURES, fractions).toDF("feature", "n_current", "new"),
+    )
+    levels = f"posexplode(array({literals(map(float, fractions))})) AS (place, fraction)"
+    rows = before.join(after, "feature").selectExpr("*", levels)
+    return rows.selectExpr(
+        "feature",
+        "fraction",
+        "n_baseline",
+        "n_current",
+        "old[place] AS baseline_value",
+        "new[place] AS current_value",
+        "new[place] - old[place] AS shift",
+    )
+
+
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each monitored feature has moved: decile edges and both snapshots' bin counts."""
     bins = compare_bins(*snapshots(spark, data_dir, *MONITORED), Binning(MONITORED, MEDIAN_FILLED))

@@ -138,3 +138,19 @@ SCORE_DRIFT = f"""
 {binned(_EARLY_SCORES, _LATE_SCORES)}
 SELECT cohort AS model_name, period AS week_start, n_baseline, n_current, psi, {BAND} FROM indices
 """
+
+_FRACTIONS = "[0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]::DOUBLE[]"
+_QUANTILES = f"feature, count(x) AS n, quantile_cont(x, {_FRACTIONS}) AS quantiles"
+
+FEATURE_QUANTILE_SHIFT = f"""
+WITH b AS (SELECT {_QUANTILES} FROM {cells("patients", FEATURES)} GROUP BY feature),
+c AS (SELECT {_QUANTILES} FROM {cells("patients_shifted", FEATURES)} GROUP BY feature),
+levels AS (
+    SELECT feature, unnest({_FRACTIONS}) AS fraction, generate_subscripts({_FRACTIONS}, 1) AS place
+    FROM (SELECT unnest({list(FEATURES)}) AS feature)
+)
+SELECT feature, fraction, coalesce(b.n, 0) AS n_baseline, coalesce(c.n, 0) AS n_current,
+       b.quantiles[place] AS baseline_value, c.quantiles[place] AS current_value,
+       current_value - baseline_value AS shift
+FROM levels LEFT JOIN b USING (feature) LEFT JOIN c USING (feature)
+"""

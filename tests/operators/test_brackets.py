@@ -67,6 +67,16 @@ def test_edges_are_those_of_numpy(sides, values):
     np.testing.assert_allclose(edges, np.quantile(filled, np.arange(1, 7) / 7), rtol=1e-14)
 
 
+def test_any_quantiles_are_those_of_numpy(sides, values):
+    fractions, frame = [1, 0.999, 0.123456, 0.001, 0], values.to_pandas().replace(np.inf, np.nan)
+    for row in quantiles.column_quantiles(sides[1], COLUMNS, fractions, ["site"]).collect():
+        own = frame[row.feature][frame.site == row.site].dropna()
+        np.testing.assert_allclose(np.float64(row.quantiles), own.quantile(fractions), rtol=1e-12)
+        assert row.n_values == len(own)
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        quantiles.column_quantiles(sides[0], COLUMNS, [50])
+
+
 def test_only_the_values_in_brackets_are_ranked(sides):
     ranked = rank_near(sides[1], ["smooth"], [], even_positions(10))
     n_ranked, n_values = ranked.selectExpr("count(*)", "sum(n)").head()
