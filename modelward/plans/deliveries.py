@@ -138,6 +138,11 @@ def delivered(files: DataFrame, suffix: str) -> DataFrame:
     return files.where(f"store = 'origin' AND endswith(file_path, '{suffix}')")
 
 
+def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All files of the origin."""
+    return delivered(_files(spark, data_dir), "")
+
+
 def delivered_shards(spark: SparkSession, data_dir: str) -> Shards:
     """The vectors of the origin's valid .npy files, and the files that were rejected."""
     return decode_shards(delivered(_files(spark, data_dir), ".npy"))

@@ -6,22 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelward.functions.sql import literal, literals
 from modelward.operators.embeddings import unusable_vectors, usable_vectors
-from modelward.operators.joins import lookup_join, stack
-from modelward.operators.ordering import with_position
-from modelward.plans.deliveries import delivered_shards
-from modelward.sources.manifests import check_folder, file_manifest, read_manifest, write_manifest
+from modelward.operators.joins import lookup_join, sized_checkpoint, stack
+from modelward.operators.ordering import latest, with_position
+from modelward.plans.deliveries import delivered_files, delivered_shards
+from modelward.sources.folders import exists
+from modelward.sources.manifests import (
+    check_folder,
+    checksums,
+    compare_manifests,
+    file_manifest,
+    read_manifest,
+    write_manifest,
+)
 from modelward.sources.npy import read_embeddings
 from modelward.sources.npy_export import write_embeddings, write_matrix
 from modelward.sources.schemas import FREE_TEXT_TABLES, PATIENT_RECORD, TABLES
-from modelward.sources.sinks import write_csv, write_report, write_table
+from modelward.sources.sinks import write_csv, write_csv_file, write_report, write_table
+from modelward.sources.storage import PLAIN_PATH, list_in_tasks, locate_output, write_files
 from modelward.sources.tables import InputError, read_table
-from modelward.workspace import concurrently, output_folder
+from modelward.workspace import checkpoint, concurrently, output_folder
 
 __all__ = [
     "publish_dataset_release",
+    "export_table_file",
     "consolidate_embedding_matrix",
     "load_embedding_matrix",
     "folder_manifest",
+    "unpack_dataset_files",
 ]
 
 MATRIX_FILE = "embeddings.npy"
@@ -66,6 +77,21 @@ def publish_dataset_release(
     return stack(*concurrently(spark, *readers))
 
 
+def export_table_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "guide_docs"
+) -> DataFrame:
+    """Export a table as one CSV file of any size, for tools that cannot read a folder of parts.
+
+    Writes ``<table>.csv``, ordered by the first column, and its ``<table>_manifest``. Returns the
+    records as read back from the file, each with the file's size and checksum.
+    """
+    folder = output_folder(spark, output_dir, "export_table_file")
+    rows, path = read_table(spark, data_dir, table), f"{folder}/{table}.csv"
+    records = write_csv_file(rows, path, rows.columns[:1])
+    write_manifest(file_manifest(spark, path), f"{folder}/{table}_manifest")
+    return _with_entry(records, read_manifest(spark, f"{folder}/{table}_manifest"))
+
+
 def consolidate_embedding_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,14 +105,10 @@ def consolidate_embedding_matrix(
     folder = output_folder(spark, output_dir, "consolidate_embedding_matrix")
     origins = _consolidate(spark, data_dir, f"{folder}/matrix")
     manifest = folder_manifest(spark, f"{folder}/matrix", folder)
-    entry = manifest.where(f"file_path = {literal(MATRIX_FILE)}").head()
     vectors = read_embeddings(spark, f"{folder}/matrix/{MATRIX_FILE}").toDF("vec_id", "embedding")
-    return lookup_join(vectors, origins, ["vec_id"], key_source=origins).selectExpr(
-        *origins.columns,
-        "embedding",
-        f"{entry.n_bytes}L AS n_bytes",
-        f"{literal(entry.sha256)} AS sha256",
-    )
+    rows = lookup_join(vectors, origins, ["vec_id"], key_source=origins)
+    entry = manifest.where(f"file_path = {literal(MATRIX_FILE)}")
+    return _with_entry(rows.select(*origins.columns, "embedding"), entry)
 
 
 def load_embedding_matrix(
@@ -110,6 +132,41 @@ def folder_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_manifest(spark, path)
 
 
+def unpack_dataset_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Lay the origin's files out in the folder ``files``, and verify that by their checksums.
+
+    Only absent files are written, so a rerun completes a stopped run and takes in new deliveries.
+    Altered and stray files are left as they are. A path that would leave the folder, or that
+    another file needs as its folder, stays missing. Writes the folder's ``manifest`` and the
+    ``problems``, and returns each path's ``status`` with the size and checksum found on disk.
+    """
+    folder = output_folder(spark, output_dir, "unpack_dataset_files")
+    files, target = delivered_files(spark, data_dir), locate_output(spark, f"{folder}/files")
+    expected = checkpoint(latest(checksums(files), ["file_path"], ["file_id"]))
+    plain = expected.where(PLAIN_PATH)
+    depths = "sequence(0, size(split(file_path, '/')) - 1)"
+    parents = f"transform({depths}, depth -> substring_index(file_path, '/', depth))"
+    taken = plain.selectExpr(f"explode({parents}) AS file_path").distinct()
+    if exists(spark, f"{folder}/files"):
+        taken = stack(taken, list_in_tasks(spark, target).files)
+    due = sized_checkpoint(plain.join(taken, "file_path", "left_anti").select("file_id"))
+    write_files(lookup_join(files, due, ["file_id"], "left_semi"), target)
+
+    found = folder_manifest(spark, f"{folder}/files", folder)
+    statuses = compare_manifests(expected, found).select("file_path", "status")
+    statuses = checkpoint(statuses.join(found, "file_path", "left"))
+    write_report(statuses.where("status != 'ok'"), f"{folder}/problems")
+    return statuses
+
+
+def _with_entry(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add the size and the checksum of a manifest's only file."""
+    entry = manifest.head()
+    return rows.selectExpr("*", f"{entry.n_bytes}L AS n_bytes", f"'{entry.sha256}' AS sha256")
+
+
 def _consolidate(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Write the matrix and the lists beside it, and return its rows' origins."""
     shards = delivered_shards(spark, data_dir)

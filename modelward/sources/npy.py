@@ -26,6 +26,8 @@ from modelward.workspace import block_bytes, checkpoint, checkpoint_measuring, s
 _HEADER_BYTES = 10012
 _ROWS_PER_BATCH = 8192
 _MIN_ROWS_PER_TASK = 2048
+# NumPy's codes for the types that a delivered shard may hold, and for all real numbers.
+_SHARD_TYPES, _REAL_TYPES = "fd", np.typecodes["AllInteger"] + "efd"
 _INSPECTED = pa.schema(
     {
         "file_path": pa.string(),
@@ -104,8 +106,9 @@ def read_embeddings(
     """``id, embedding`` from one .npy file or a folder of shards; ids are positions from 1.
 
     Tasks read ranges of rows straight from the files, so a matrix may be of any size and in either
-    memory order. ``width`` None accepts any that all shards share. A bad shard is an error here,
-    as skipping it would shift the ids of all later rows.
+    memory order. Its numbers may be of any real type, half precision included, and become float32.
+    ``width`` None accepts any that all shards share. A bad shard is an error here, as skipping it
+    would shift the ids of all later rows.
     """
     if (location := locate(spark, path)) is None:
         return _read_whole_files(spark, path, width or EMBEDDING_WIDTH)
@@ -145,7 +148,7 @@ def _inspect_files(
         with folder.open(file_path) as file:
             head = file.read(_HEADER_BYTES)
         try:
-            (n_rows, own_width), dtype, offset, order = _layout(head, n_bytes, width)
+            (n_rows, own_width), dtype, offset, order = _layout(head, n_bytes, width, _REAL_TYPES)
         except ValueError as fault:
             return {"file_path": file_path, "reason": str(fault)}
         return dict(zip(_INSPECTED.names, (file_path, n_rows, own_width, dtype.str, offset, order)))
@@ -200,7 +203,7 @@ def _verdict(head: bytes, n_bytes: int, width: int) -> tuple[int, str | None]:
         return 0, str(fault)
 
 
-def _layout(head: bytes, n_bytes: int, width: int | None) -> _Layout:
+def _layout(head: bytes, n_bytes: int, width: int | None, types: str = _SHARD_TYPES) -> _Layout:
     stream = io.BytesIO(head)
     readers = {(1, 0): npy_format.read_array_header_1_0}
     readers[2, 0] = readers[3, 0] = npy_format.read_array_header_2_0
@@ -208,7 +211,7 @@ def _layout(head: bytes, n_bytes: int, width: int | None) -> _Layout:
         shape, column_major, dtype = readers[npy_format.read_magic(stream)](stream)
     except (ValueError, LookupError, TypeError, SyntaxError, tokenize.TokenError) as fault:
         raise ValueError("no readable .npy header") from fault
-    if dtype.kind != "f" or dtype.itemsize not in (4, 8):
+    if dtype.char not in types:
         raise ValueError(f"holds {dtype}, not float32 or float64")
     if len(shape) != 2 or min(shape) < 0 or width not in (None, shape[1]):
         raise ValueError(f"has shape {shape}, not {width or 'rows and'} columns")

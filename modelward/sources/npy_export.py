@@ -15,7 +15,7 @@ from modelward.operators.joins import lookup_join
 from modelward.operators.ordering import numbered_in_order, with_position
 from modelward.sources.folders import move_file, part_files
 from modelward.sources.sinks import replace_folder, write_csv
-from modelward.sources.storage import locate, write_one_file
+from modelward.sources.storage import locate_output, write_one_file
 from modelward.workspace import block_bytes
 
 
@@ -27,8 +27,7 @@ def write_matrix(
     Returns the other columns with each row's position from 1 as ``id``, the id that
     ``read_embeddings`` gives it. The vectors are shuffled once and written by many tasks.
     """
-    if (target := locate(vectors.sparkSession, path)) is None:
-        raise ValueError(f"tasks cannot write to {path}; write_embeddings can put shards there")
+    target = locate_output(vectors.sparkSession, path)
     rows, n_rows = numbered_in_order(vectors, order_by, "id")
     header = io.BytesIO()
     layout = {"descr": "<f4", "fortran_order": False, "shape": (n_rows, width)}

@@ -4,16 +4,21 @@ Each replaces its earlier output and returns what the written files hold, read b
 was written. That also cuts the lineage of the result.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modelward.functions.sql import quoted
 from modelward.operators.range_cuts import sorted_repeatably
 from modelward.sources.folders import finished_folders, holds_foreign_data, is_finished
 from modelward.sources.schemas import TABLES
-from modelward.sources.tables import InputError, conform
+from modelward.sources.storage import locate_output, write_end_to_end
+from modelward.sources.tables import InputError, conform, read_csv
+from modelward.workspace import scratch_scope
 
 _CSV_OPTIONS = {
     "header": True,
@@ -65,6 +70,33 @@ def write_csv(
     return _write(df, path, "csv", partition_by, order_by, **options)
 
 
+def write_csv_file(df: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:
+    """Like ``write_csv``, but as a single file of any size, which many tasks write at once.
+
+    Text is always quoted, and NULL and NaN are empty. The same rows always give the same bytes.
+    """
+    spark, header = df.sparkSession, io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    fields = (F.coalesce(_as_field(field), F.lit("")) for field in df.schema)
+    record = F.concat(F.concat_ws(",", *fields), F.lit("\n"))
+    # An empty line would not count as a record.
+    record = F.when(record == "\n", '""\n').otherwise(record) if len(df.columns) == 1 else record
+    with scratch_scope():
+        records = sorted_repeatably(df, order_by).select(record.cast("binary"))
+        write_end_to_end(records, header.getvalue().encode(), locate_output(spark, path))
+    types = dict(df.dtypes)
+    return read_csv(spark, path, types, multi_line="string" in types.values())
+
+
+def _as_field(field: T.StructField) -> Column:
+    value = F.col(quoted(field.name))
+    if isinstance(field.dataType, T.StringType):
+        return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    if isinstance(field.dataType, (T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+        raise ValueError(f"a CSV file cannot hold the column {field.name}")
+    return F.nullif(value.cast("string"), F.lit("NaN"))
+
+
 def write_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write JSON Lines, keeping nested values and NULLs."""
     return _write(df, path, "json", partition_by, ignoreNullFields=False)

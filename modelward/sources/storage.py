@@ -16,14 +16,20 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from modelward.functions.matrices import blocks_of
 from modelward.operators.joins import stack
+from modelward.operators.ordering import sum_before
 from modelward.sources.folders import qualified
-from modelward.workspace import checkpoint_measuring, split_bytes
+from modelward.workspace import checkpoint_measuring, scratch_scope, split_bytes
 
 CHUNK_BYTES = 8 << 20
+# SQL for whether a ``file_path`` stays within its folder, and fits common file systems.
+PLAIN_PATH = """octet_length(file_path) <= 900 AND NOT contains(file_path, chr(0)) AND forall(
+    split(file_path, '/'), name -> octet_length(name) <= 255 AND name NOT IN ('', '.', '..'))"""
 
 # Hadoop's names for schemes that PyArrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -97,6 +103,13 @@ def locate(spark: SparkSession, path: str) -> Location | None:
     return location
 
 
+def locate_output(spark: SparkSession, path: str) -> Location:
+    """``locate`` a path that tasks are to write to themselves, which Hadoop cannot do for them."""
+    if (location := locate(spark, path)) is None:
+        raise ValueError(f"tasks cannot write to {path}; only folders of parts can be put there")
+    return location
+
+
 def list_in_tasks(spark: SparkSession, location: Location) -> Listing:
     """Every file at or below a location, empty and hidden ones too.
 
@@ -160,6 +173,61 @@ def write_one_file(
     target.store.move(draft.path, target.path)
 
 
+def write_end_to_end(pieces: DataFrame, head: bytes, target: Location) -> None:
+    """Write ``head`` and then a table's one binary column, in its order, as one file of any size.
+
+    The pieces are not shuffled. Each task measures its own, and the sums of the earlier partitions
+    tell where its stretch of the file begins.
+    """
+
+    def glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, offset = TaskContext.get().partitionId(), 0
+        for block in blocks_of(batches, CHUNK_BYTES):
+            data = b"".join(block.column(0).to_pylist())
+            yield pa.record_batch({"part": [part], "offset": [offset], "data": [data]})
+            offset += len(data)
+
+    def encode(batch: pa.RecordBatch) -> tuple[int, bytes]:
+        return len(head) + batch["position"][0].as_py(), b"".join(batch["data"].to_pylist())
+
+    with scratch_scope():
+        glued = pieces.mapInArrow(glue, "part bigint, offset bigint, data binary")
+        chunks, found = checkpoint_measuring(glued, n_bytes="coalesce(sum(length(data)), 0)")
+        # There is one row per partition.
+        sizes = chunks.groupBy("part").agg(F.sum(F.length("data")).alias("n_bytes"))
+        start = sum_before("n_bytes", Window.partitionBy(F.lit(0)).orderBy("part"))
+        placed = chunks.join(F.broadcast(sizes.select("part", start.alias("start"))), "part")
+        rows = placed.selectExpr("start + offset AS position", "data")
+        write_one_file(rows, encode, head, len(head) + found.n_bytes, target)
+
+
+def write_files(files: DataFrame, folder: Location) -> None:
+    """Write each ``payload`` to its ``file_path`` within a folder, from the task that holds it.
+
+    A file takes its name only once it is complete. Paths that are not ``PLAIN_PATH`` are refused.
+    """
+    drafts = folder._replace(path=f"{folder.path}.partial-{uuid.uuid4().hex[:12]}")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> int:
+        n_written = 0
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            draft, target = drafts.below(uuid.uuid4().hex), folder.below(file["file_path"])
+            with folder.store.open_output_stream(draft, compression=None) as stream:
+                n_written += stream.write(file["payload"])
+            folder.store.create_dir(posixpath.dirname(target))
+            folder.store.move(draft, target)
+        return n_written
+
+    refusal = "raise_error(concat('this is no plain relative path: ', file_path))"
+    checked = files.selectExpr(f"if({PLAIN_PATH}, file_path, {refusal}) AS file_path", "payload")
+    for location in (folder, drafts):
+        location.store.create_dir(location.path)
+    try:
+        _total_over_tasks(checked, write)
+    finally:
+        drafts.store.delete_dir(drafts.path)
+
+
 def _write_in_place(rows: DataFrame, encode: Encoder, head: bytes, draft: Location) -> int:
     def fill(batches: Iterator[pa.RecordBatch]) -> int:
         n_written = 0

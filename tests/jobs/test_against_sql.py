@@ -15,6 +15,8 @@ from modelward.plans import (
     fairness_sql,
     latency,
     latency_sql,
+    releases,
+    releases_sql,
     retrieval,
     retrieval_sql,
     scoring,
@@ -54,6 +56,7 @@ SQL_OF = {
     fairness.site_scorecard: fairness_sql.SITE_SCORECARD,
     drift.drift_report: drift_sql.DRIFT_REPORT,
     drift.snapshot_feature_profile: drift_sql.SNAPSHOT_FEATURE_PROFILE,
+    drift.feature_quantile_shift: drift_sql.FEATURE_QUANTILE_SHIFT,
     drift.drift_histograms: drift_sql.DRIFT_HISTOGRAMS,
     drift.feature_psi_bands: drift_sql.FEATURE_PSI_BANDS,
     drift.site_feature_drift: drift_sql.SITE_FEATURE_DRIFT,
@@ -76,6 +79,8 @@ SQL_OF = {
     deliveries.file_manifest: deliveries_sql.FILE_MANIFEST,
     deliveries.verify_mirror_files: deliveries_sql.MIRROR_STATUS,
     deliveries.dataset_summary: deliveries_sql.DATASET_SUMMARY,
+    releases.export_table_file: releases_sql.GUIDES_FILE,
+    releases.unpack_dataset_files: releases_sql.UNPACKED_FILES,
     patients.stream_score_patients: patients_sql.DISCHARGE_SCORES,
     patients.stream_drift_monitor: patients_sql.WEEKLY_DRIFT,
     scores.stream_model_metrics: scores_sql.DAILY_MODEL_METRICS,

@@ -7,7 +7,7 @@ from math import inf, isnan, nan
 import numpy as np
 import pytest
 
-from modelward.plans import releases
+from modelward.plans import releases, releases_sql
 from modelward.plans.deliveries import delivered_shards
 from modelward.plans.drift import retrain_on_drift
 from modelward.plans.releases import RECORD_TABLES, VECTOR_TABLES, publish_dataset_release
@@ -17,6 +17,7 @@ from modelward.sources.schemas import FEATURES
 from modelward.sources.sinks import load_model
 from modelward.sources.tables import InputError
 from tests.support import brute_force as plain
+from tests.support.compare import assert_same_rows
 from tests.support.datasets import Case, odd_tables, write_tables
 from tests.support.outputs import json_records, part_files
 
@@ -123,3 +124,23 @@ def test_a_matrix_is_loaded_alone_and_replaced_by_an_empty_one(spark, odd_dir, e
     assert sorted(alone.collect()) == loaded
     assert releases.consolidate_embedding_matrix(spark, empty_dir, str(tmp_path)).collect() == []
     assert np.load(path).shape == (0, 384)
+
+
+def test_unpacking_completes_a_folder_and_touches_nothing_else(cramped, tmp_path):
+    unfit = ["../outside", "/absolute", "a", "a//b", "", "x" * 256]
+    paths = ["a/b/.hidden", "a/_empty", "é [1]:*.gz", "twice", "twice", *unfit]
+    rows = [(n, "origin", path, b"x" * abs(n - 1), None) for n, path in enumerate(paths)]
+    tables = {"dataset_files": [*rows, (99, "mirror", "elsewhere", b"x", None)]}
+    case, files = Case(cramped, write_tables(tmp_path / "data", tables)), tmp_path / "out" / "files"
+    first = case.run(releases.unpack_dataset_files, files.parent)
+    assert_same_rows(first, case.sql(releases_sql.UNPACKED_FILES))
+    on_disk = {str(f.relative_to(files)): f.read_bytes() for f in files.rglob("*") if f.is_file()}
+    assert on_disk == {row[2]: row[3] for row in rows[:5]}
+    assert {entry.name for entry in files.parent.iterdir()} == {"files", "manifest", "problems"}
+
+    (files / "twice").write_bytes(b"yyy")
+    (files / "a" / "_empty").rename(files / "stray")
+    again = case.run(releases.unpack_dataset_files, files.parent).where("status != 'ok'")
+    expected = dict.fromkeys(unfit, "missing") | {"twice": "content_differs", "stray": "unexpected"}
+    assert dict(again.select("file_path", "status").collect()) == expected
+    assert (files / "twice").read_bytes() == b"yyy" and (files / "a" / "_empty").exists()

@@ -1,6 +1,9 @@
 """Files that tasks list, split, digest and write themselves, against NumPy and hashlib."""
 
+import csv
 import hashlib
+import io
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,7 @@ from modelward.sources import folders, storage
 from modelward.sources.manifests import file_manifest
 from modelward.sources.npy import read_embeddings
 from modelward.sources.npy_export import write_matrix
+from modelward.sources.sinks import write_csv_file
 from tests.support.datasets import npy_bytes
 
 
@@ -26,7 +30,7 @@ def plain_manifest(folder) -> list[tuple]:
     return sorted((path, len(raw), hashlib.sha256(raw).hexdigest()) for path, raw in files.items())
 
 
-@pytest.mark.parametrize("dtype, order", [("<f4", "C"), ("<f4", "F"), (">f8", "C"), ("<f8", "F")])
+@pytest.mark.parametrize("dtype, order", zip(["<f4", "<f4", ">f8", "<f8", "<f2", "i1"], "CFCFCF"))
 def test_several_tasks_read_one_matrix(cramped, tmp_path, dtype, order):
     matrix = np.random.default_rng(0).normal(size=(1000, 24)).astype(dtype, order=order)
     (tmp_path / "one matrix").write_bytes(npy_bytes(matrix, (2, 0)) + b"ignored")
@@ -114,6 +118,36 @@ def test_many_tasks_write_the_file_that_numpy_would(cramped, tmp_path, monkeypat
     assert list(tmp_path.iterdir()) == [path]
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_many_tasks_write_and_read_one_csv_file(cramped, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(storage.Location, "is_mounted", is_mounted)
+    texts = ['say "hi",\nthen go', "é\r\n\r", " ", None, "NA", '"', "x" * 700]
+    rows = [(n - 300, [n / 8, None][n % 2], texts[n % 7]) for n in range(600)]
+    expected, path = io.StringIO(), tmp_path / "table.csv"
+    csv.writer(expected, lineterminator="\n", quoting=csv.QUOTE_STRINGS).writerows(rows)
+
+    given = [(n, math.nan if n % 3 and value is None else value, text) for n, value, text in rows]
+    table = cramped.createDataFrame(given[::-1], "id bigint, `a, b` double, text string")
+    records = write_csv_file(table, str(path), ["id"])
+    assert path.read_bytes().decode() == f'id,"a, b",text\n{expected.getvalue()}'
+    assert sorted(records.collect()) == rows and records.rdd.getNumPartitions() > 3
+    assert list(tmp_path.iterdir()) == [path]
+
+
+def test_a_csv_file_of_one_column_keeps_its_nulls_and_refuses_lists(spark, tmp_path):
+    values, path = spark.sql("VALUES (1), (NULL) AS given(n)"), f"{tmp_path}/n.csv"
+    assert write_csv_file(values, path, ["n"]).collect() == [(None,), (1,)]
+    with pytest.raises(ValueError, match="cannot hold the column list"):
+        write_csv_file(values.selectExpr("n", "array(n) AS list"), path, ["n"])
+
+
+def test_no_file_is_written_outside_its_folder(spark, tmp_path):
+    files = spark.range(1).selectExpr("concat('../', id) AS file_path", "X'00' AS payload")
+    with pytest.raises(Exception, match="no plain relative path"):
+        storage.write_files(files, storage.locate(spark, f"{tmp_path}/inner"))
+    assert list(tmp_path.rglob("*")) == [tmp_path / "inner"]
+
+
 def test_an_incomplete_file_never_replaces_a_complete_one(spark, tmp_path):
     path = tmp_path / "matrix.npy"
     np.save(path, np.eye(2))
