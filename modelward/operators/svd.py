@@ -37,6 +37,7 @@ from modelward.operators.vector_sums import VECTOR_ROWS, collect_sums, vector_ro
 from modelward.workspace import (
     checkpoint,
     concurrently,
+    in_tasks,
     release,
     scratch_scope,
     short_lived_shuffles,
@@ -186,19 +187,23 @@ def _leading_subspace(
     Residuals cannot show a component that is still missing from the basis. The more documents
     there are, the fainter one starts out, so their number sets the fewest passes.
     """
-    width = 2 * n_components
+    spark, width = matrix.blocks.sparkSession, 2 * n_components
     min_passes = max(3, 1 + math.ceil(math.log(matrix.n_texts / width, 4)))
     basis = _next_basis(matrix, partial(_random_start, width=width, seed=seed), width)
-    rotation, _ = _orthonormalising(basis.gram, NEGLIGIBLE / 2)
+    [(rotation, _)] = in_tasks(spark, partial(_orthonormalising, basis.gram, NEGLIGIBLE / 2))
     shift, residuals = 0.0, []
     for number in range(1, _MAX_PASSES + 1):
         earlier, n_columns = basis, rotation.shape[1]
         step = partial(_power_step, rotation=rotation, shift=shift)
         basis = _next_basis(matrix, step, n_columns, earlier.shared, earlier.texts)
         earlier.release()
-        rotation, stretches = _orthonormalising(basis.gram, NEGLIGIBLE**2)
+        (rotation, stretches), residual = in_tasks(
+            spark,
+            partial(_orthonormalising, basis.gram, NEGLIGIBLE**2),
+            partial(_largest_residual, basis.gram, basis.quotient, shift, n_components),
+        )
         squares = stretches + shift
-        residuals.append(_largest_residual(basis, shift, n_components))
+        residuals.append(residual)
         logger.info("pass %d over %d blocks: residual %.3f", number, matrix.n_blocks, residuals[-1])
         # A basis that has lost columns spans the whole matrix, and one pass is exact.
         if n_columns < width or (number >= min_passes and residuals[-1] <= tolerance):
@@ -275,14 +280,14 @@ def _partial_gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     yield vector_rows(np.arange(width), _gram_of_rows(batches, width))
 
 
-def _largest_residual(basis: _Basis, shift: float, n_components: int) -> float:
-    """The worst relative residual among the leading Ritz pairs of the basis before this one.
+def _largest_residual(gram: np.ndarray, quotient: np.ndarray, shift: float, n_wanted: int) -> float:
+    """The worst relative residual among the leading Ritz pairs of the basis before ``gram``'s.
 
     A Ritz vector's image is its own multiple plus the residual, at right angles, so the lengths of
     the images are all that is needed.
     """
-    squares, axes = (part[..., -n_components:] for part in np.linalg.eigh(basis.quotient))
-    beyond = np.einsum("ij,ij->j", axes, basis.gram @ axes) - (squares - shift) ** 2
+    squares, axes = (part[..., -n_wanted:] for part in np.linalg.eigh(quotient))
+    beyond = np.einsum("ij,ij->j", axes, gram @ axes) - (squares - shift) ** 2
     return float(np.max(np.sqrt(beyond.clip(min=0)) / squares))
 
 

@@ -21,7 +21,13 @@ BLOCK_SETTING = "spark.modelward.blockBytes"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS_PER_SPLIT = 4
 _LARGE_SPLIT_BYTES = 128 << 20
-_AS_PLAIN_BYTES = {"compression": "none", "parquet.enable.dictionary": "false"}
+# Packed values gain nothing from encoding. Parquet would also buffer a hundred at a time.
+_AS_PLAIN_BYTES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 # The folder behind each intermediate table that this process has written.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -187,7 +193,8 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -204,6 +211,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if has_idle_cores else scan
 
 
+def in_tasks(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run some small dense computations in a task each, and return their results.
+
+    A task has one core and a single-threaded BLAS. The driver's has a thread for every core that it
+    can see, and is tens of times slower at small problems once it must share those cores.
+    """
+    numbers = spark.sparkContext.range(len(steps), numSlices=len(steps))
+    return numbers.map(lambda number: steps[number]()).collect()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that one's idle cores run another's tasks."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -65,7 +65,7 @@ def test_residuals_equal_those_of_the_ritz_vectors():
     values, axes = np.linalg.eigh(quotient)
     vectors = basis @ axes
     expected = (np.linalg.norm(square @ vectors - vectors * values, axis=0) / values)[-4:].max()
-    found = svd._largest_residual(svd._Basis(None, None, image.T @ image, quotient), shift, 4)
+    found = svd._largest_residual(image.T @ image, quotient, shift, 4)
     assert found == pytest.approx(expected)
 
 
