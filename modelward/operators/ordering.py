@@ -60,7 +60,8 @@ def running_totals(
     ranged = checkpoint(in_ranges(df, by, order))
     n_ranges = ranged.rdd.getNumPartitions()
     if n_ranges <= 1:
-        return _windowed_totals(ranged, by or [RANGE], order, columns).drop(RANGE)
+        # Telling Spark that there is one partition spares the shuffles of windows and aggregates.
+        return _windowed_totals(ranged.coalesce(1), by or [RANGE], order, columns).drop(RANGE)
 
     # Only a group that crosses a cut needs shifting, so there are at most two offsets per range.
     # Keys are wrapped in a struct, in which NULL equals NULL.

@@ -14,14 +14,16 @@ from modelward.functions.postings import Entries, Postings
 from modelward.functions.similarity import leaders
 from modelward.functions.sql import named, quoted
 from modelward.functions.text import terms
-from modelward.operators.joins import lookup_join
+from modelward.operators.joins import lookup_join, sized_checkpoint
 from modelward.operators.ordering import with_position
 from modelward.operators.search import PAIR_SCHEMA, rank_hits
 from modelward.operators.tiles import scan_corpus
-from modelward.workspace import checkpoint, spread
+from modelward.workspace import checkpoint, concurrently, spread
 
 RANKING_DECIMALS = 9
 
+_VOCABULARY = ["term", "doc_freq", "idf"]
+
 
 class Corpus(NamedTuple):
     """``vocabulary``: term, doc_freq, idf. ``weights``: the documents' rows of ``tfidf``."""
@@ -52,13 +54,14 @@ def fit_corpus(docs: DataFrame, id_col: str, text: str, max_features: int | None
 
     All terms are kept unless ``max_features`` asks for just those in the most documents.
     """
-    counts = checkpoint(term_counts(docs, id_col, text))
-    idf = f"ln({1 + docs.count()} / (1 + count(*))) + 1"
-    vocabulary = checkpoint(counts.groupBy("term").agg(*named(doc_freq="count(*)", idf=idf)))
+    tokenise = partial(checkpoint, term_counts(docs, id_col, text))
+    counts, n_docs = concurrently(docs.sparkSession, tokenise, docs.count)
+    idf = f"ln({1 + n_docs} / (1 + count(*))) + 1"
+    vocabulary = sized_checkpoint(counts.groupBy("term").agg(*named(doc_freq="count(*)", idf=idf)))
     if max_features is not None:
         ranked = with_position(vocabulary, [], [F.desc("doc_freq"), "term"])
         kept = ranked.where(f"position < {max_features:d}")
-        vocabulary = checkpoint(kept.select(vocabulary.columns))
+        vocabulary = sized_checkpoint(kept.select(vocabulary.columns))
     return Corpus(vocabulary, _weighted(counts, vocabulary))
 
 
@@ -76,8 +79,10 @@ def tfidf(
 
 def _weighted(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     length = "sqrt(sum(weight * weight) OVER (PARTITION BY item_id))"
+    if vocabulary.columns != _VOCABULARY:
+        vocabulary = vocabulary.select(_VOCABULARY)
     return (
-        lookup_join(counts, vocabulary.select("term", "doc_freq", "idf"), ["term"])
+        lookup_join(counts, vocabulary, ["term"])
         .selectExpr("item_id", "term", "term_count", "doc_freq", "term_count * idf AS weight")
         .withColumn("unit_weight", F.expr(f"weight / {length}"))
     )
@@ -94,11 +99,11 @@ def sparse_top_k(queries: DataFrame, docs: DataFrame, k: int = 3) -> DataFrame:
     def as_vectors(weights: DataFrame, id_col: str) -> DataFrame:
         entries = "collect_list((term, unit_weight))"
         columns = named(terms=f"{entries}.term", weights=f"{entries}.unit_weight")
-        return checkpoint(weights.groupBy(*named(**{id_col: "item_id"})).agg(*columns))
+        return sized_checkpoint(weights.groupBy(*named(**{id_col: "item_id"})).agg(*columns))
 
+    sides = partial(as_vectors, queries, "q_id"), partial(as_vectors, docs, "doc_id")
     pairs = scan_corpus(
-        as_vectors(queries, "q_id"),
-        as_vectors(docs, "doc_id"),
+        *concurrently(docs.sparkSession, *sides),
         partial(_best_matches, k=k),
         f"{PAIR_SCHEMA}, rounded double",
     )

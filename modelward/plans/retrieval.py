@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from modelward.functions.sql import named
 from modelward.functions.vectors import all_zero
 from modelward.operators import embeddings, judgements, search
-from modelward.operators.joins import lookup_join, stack
+from modelward.operators.joins import lookup_join, sized_checkpoint, stack
 from modelward.plans import inputs
 from modelward.plans.inputs import document_vectors, question_vectors
 from modelward.sources.sinks import write_csv, write_report
@@ -92,7 +92,7 @@ def ground_truth_neighbours(
     """
     folder = output_folder(spark, output_dir, "ground_truth_neighbours")
     queries, docs = question_vectors(spark, data_dir), document_vectors(spark, data_dir)
-    neighbours = checkpoint(search.neighbour_table(queries, docs, k))
+    neighbours = sized_checkpoint(search.neighbour_table(queries, docs, k))
     write_csv(neighbours, f"{folder}/ground_truth", order_by=["q_id"])
     return neighbours
 

@@ -264,10 +264,13 @@ def write_predictions(holdout: Holdout, folder: str) -> None:
 
 
 def write_metrics(holdout: Holdout, folder: str) -> DataFrame:
-    """Save the model, then write and return its report with the digest of what was saved."""
-    saved = save_model(holdout.params, f"{folder}/model", MODEL_NAME)
-    report = classification_report(holdout.predictions, holdout.n_train, saved)
-    return write_report(report, f"{folder}/metrics")
+    """Save the model, and write and return its report with the digest of its parameters."""
+    report = classification_report(holdout.predictions, holdout.n_train, holdout.params)
+    return concurrently(
+        report.sparkSession,
+        lambda: write_report(report, f"{folder}/metrics"),
+        lambda: save_model(holdout.params, f"{folder}/model", MODEL_NAME),
+    )[0]
 
 
 def write_fairness(holdout: Holdout, folder: str) -> DataFrame:

@@ -112,6 +112,12 @@ def part_files(spark: SparkSession, path: str) -> list[StoredFile]:
     return sorted(parts, key=lambda part: int(part.file_path.split("-")[1]))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Leave an empty file, whose name is all that it has to say."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def move_file(spark: SparkSession, source: str, target: str, modified_ms: int = -1) -> None:
     """Give a file that was just written its final name, and perhaps a time of change."""
     file_system, location = _resolve(spark, source)

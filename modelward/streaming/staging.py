@@ -6,9 +6,8 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from modelward.sources.folders import exists, is_finished, list_files, move_file, part_files
+from modelward.sources.folders import create_marker, exists, list_files, move_file, part_files
 from modelward.sources.schemas import TABLES
 from modelward.sources.sinks import replace_folder
 from modelward.sources.tables import InputError, read_table, table_path
@@ -33,8 +32,8 @@ def stage_arrivals(
     """
     source, arrivals = table_path(spark, data_dir, name), f"{folder}/{name}_arrivals"
     signature = hashlib.sha256(repr(list_files(spark, source)).encode()).hexdigest()
-    record = f"{folder}/{name}_staged"
-    if is_finished(spark, record) and spark.read.text(record).head().value == signature:
+    record = f"{folder}/{name}_staged/{signature}"
+    if exists(spark, record):
         return arrivals
 
     rows = wanted(_with_arrival_time(spark, data_dir, name, columns))
@@ -51,7 +50,7 @@ def stage_arrivals(
     # Rows without an arrival time come in the order of their ids.
     in_order = rows.repartitionByRange(n_files, *times, rows.columns[0])
     _publish_in_order(in_order, f"{folder}/{name}_staging", arrivals)
-    replace_folder(spark.range(0, 1, 1, 1).select(F.lit(signature)), record, "text")
+    create_marker(spark, record)
     return arrivals
 
 
