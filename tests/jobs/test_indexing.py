@@ -77,7 +77,7 @@ def test_each_query_gets_the_best_documents_of_the_cells_it_lists(case):
     assert [(*row[:2], *row[3:]) for row in members] == [("doc", n, None, None) for n in doc_ids]
     assert [row[:2] for row in answers] == [("query", q_id) for q_id in q_ids]
     cells, n_good = np.array([row.cell_ids for row in members]).ravel(), 0
-    for row, scores in zip(answers, (queries @ docs.T).round(12)):
+    for row, scores in zip(answers, (queries[:, None] * docs).sum(axis=2)):
         read = np.flatnonzero(np.isin(cells, row.cell_ids))
         best = read[np.argsort(-scores[read], kind="stable")[:3]]
         assert row[2:] == (sorted(set(cells[read])), len(read), doc_ids[best].tolist())
