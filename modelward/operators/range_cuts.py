@@ -26,7 +26,9 @@ _SIGN_BIT = "shiftleft(1L, 63)"
 _AS_BIGINT = {
     T.DateType: "bigint(unix_date({}))",
     T.TimestampType: "unix_micros({})",
-    T.TimestampNTZType: "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {})",
+    # Unlike ``timestampdiff``, this ignores the daylight saving of the session's time zone.
+    T.TimestampNTZType: """((unix_date(date({0})) * 1440L + hour({0}) * 60 + minute({0})) * 60000000
+        + bigint(extract(SECOND FROM {0}) * 1000000))""",
 }
 
 
