@@ -19,6 +19,7 @@ BROADCAST_SETTING = "spark.modelward.broadcastBytes"
 BLOCK_SETTING = "spark.modelward.blockBytes"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 _BLOCKS_PER_SPLIT = 4
 _LARGE_SPLIT_BYTES = 128 << 20
 # Packed values gain nothing from encoding. Parquet would also buffer a hundred at a time.
@@ -121,6 +122,9 @@ def bucketed_table(df: DataFrame, column: str, n_buckets: int) -> DataFrame:
     """
     spark, name = df.sparkSession, f"modelward_{uuid.uuid4().hex}"
     folder = output_folder(spark, None, "scratch")
+    # Spark's default limit would be reached at a few terabytes.
+    if n_buckets > int(spark.conf.get(_MAX_BUCKETS_SETTING)):
+        spark.conf.set(_MAX_BUCKETS_SETTING, n_buckets)
     writer = df.write.bucketBy(n_buckets, column)
     writer.saveAsTable(name, "parquet", "errorifexists", path=folder, **_AS_PLAIN_BYTES)
     # Spark reads buckets only through the catalog, but a resolved plan no longer needs the entry.
