@@ -43,8 +43,8 @@ def deliver(data_dir: Path, table: str, rows: list[tuple]) -> None:
 def stop_after_writing(monkeypatch, version: int) -> None:
     """Fail once the table has this version, but before Spark has noted the batch as done."""
 
-    def write_then_stop(rows, path: str) -> None:
-        replace_folder(rows, path)
+    def write_then_stop(rows, path: str, **options) -> None:
+        replace_folder(rows, path, **options)
         if int(Path(path).name.split("-")[0]) == version:
             raise InterruptedError("stopped by the test")
 

@@ -30,7 +30,10 @@ def plain_manifest(folder) -> list[tuple]:
     return sorted((path, len(raw), hashlib.sha256(raw).hexdigest()) for path, raw in files.items())
 
 
-@pytest.mark.parametrize("dtype, order", zip(["<f4", "<f4", ">f8", "<f8", "<f2", "i1"], "CFCFCF"))
+@pytest.mark.parametrize(
+    "dtype, order",
+    [("<f4", "C"), ("<f4", "F"), (">f8", "C"), ("<f8", "F"), ("<f2", "C"), ("i1", "F")],
+)
 def test_several_tasks_read_one_matrix(cramped, tmp_path, dtype, order):
     matrix = np.random.default_rng(0).normal(size=(1000, 24)).astype(dtype, order=order)
     (tmp_path / "one matrix").write_bytes(npy_bytes(matrix, (2, 0)) + b"ignored")
