@@ -21,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from modelward.functions.matrices import to_binary
-from modelward.llm.text_blocks import BLOCK_BYTES, Block, TextBlocks
-from modelward.llm.tokens import mix, segment_sums
+from modelward.llm.text_blocks import BLOCK_BYTES, Block, TextBlocks, by_page, records
+from modelward.llm.tokens import mix
 from modelward.llm.window_network import (
     N_ROLES,
     N_TRAITS,
@@ -38,10 +38,8 @@ from modelward.llm.word_table import (
     ROW_STEP,
     SETTLED_COUNT,
     WordTable,
-    by_page,
     in_steps,
     places_of,
-    records,
 )
 from modelward.operators.vector_sums import sum_vectors
 from modelward.workspace import concurrently, release, scratch_table, short_lived_shuffles
@@ -88,9 +86,9 @@ class Core(NamedTuple):
     parameters: np.ndarray | None = None
     masses: np.ndarray | None = None
 
-    def words(self, keys: np.ndarray, replies: pa.Array) -> Words:
+    def words(self, keys: np.ndarray, entries: np.ndarray) -> Words:
         """Some words as the network takes them, given what the vocabulary says of them."""
-        shape, entries = self.training.shape, records(replies, REPLY)
+        shape = self.training.shape
         own_class, bands = places_of(keys, self.frequent), shape.bands(entries["count"])
         classes = np.where(own_class < 0, shape.n_frequent + bands, own_class)
         has_row = (own_class < 0) & (entries["count"] >= self.training.min_count)
@@ -136,8 +134,9 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel, text: str = "te
     replaced, and an empty table gives no rows.
     """
     carried = docs.drop(*_SCORES.names).columns
+    sizes = model.core.training.block_bytes, model.vocabulary.n_pages
     with short_lived_shuffles(docs.sparkSession):
-        return _score(TextBlocks.of(docs, text, carried, model.core.training.block_bytes), model)
+        return _score(TextBlocks.of(docs, text, carried, *sizes), model)
 
 
 def score_by_own_model(
@@ -160,7 +159,7 @@ def _fit(blocks: TextBlocks, training: Training) -> MaskedModel:
         rate = training.learning_rate * (1 - turn / (n_turns + 1))
         train = partial(_train, core=core, rate=rate, n_pages=vocabulary.n_pages)
         due, earlier = blocks.part(turn, n_turns), vocabulary
-        changes = scratch_table(due.apply(train, _CHANGES, earlier.look_up(due)))
+        changes = scratch_table(due.apply(train, _CHANGES, earlier.look_up(due), REPLY))
         vocabulary, parameters = concurrently(
             spark,
             partial(earlier.updated, changes.select("page", "payload").dropna()),
@@ -177,8 +176,8 @@ def _untrained(vocabulary: WordTable, training: Training) -> Core:
 
     def leaders(entries: np.ndarray) -> pa.RecordBatch:
         entries = entries[entries["count"] >= training.min_count]
-        best = entries[np.argsort(-entries["count"], kind="stable")[: shape.n_frequent]]
-        return pa.record_batch({"key": np.int64(best["key"]), "n": best["count"]})
+        counted = pa.record_batch({"key": np.int64(entries["key"]), "n": entries["count"]})
+        return counted.sort_by([("n", "descending"), ("key", "ascending")])[: shape.n_frequent]
 
     ranked = vocabulary.scan(leaders, "key bigint, n bigint").orderBy(F.desc("n"), "key")
     found = dict(sorted((key % 2**64, n) for key, n in ranked.take(shape.n_frequent)))
@@ -192,34 +191,35 @@ def _untrained(vocabulary: WordTable, training: Training) -> Core:
 def _masses(vocabulary: WordTable, core: Core) -> np.ndarray:
     shape = core.training.shape
 
-    def of_page(entries: np.ndarray) -> pa.RecordBatch:
+    def of_some(entries: np.ndarray) -> pa.RecordBatch:
         entries = entries[places_of(entries["key"], core.frequent) < 0]
         affinities = softmax(entries["row"][:, N_TRAITS:].T.copy() * np.float32(ROW_STEP))
-        bands, counts = shape.bands(entries["count"]), entries["count"] / _MASS_STEP
-        sums = np.stack([np.bincount(bands, part * counts, shape.n_bands) for part in affinities])
-        return pa.record_batch({"cell": np.arange(sums.size), "n": np.int64(sums.T.ravel())})
+        bands, sums = shape.bands(entries["count"]), np.zeros((N_ROLES, shape.n_bands), np.int64)
+        for totals, shares in zip(sums, affinities):
+            np.add.at(totals, bands, np.int64(shares * entries["count"] / _MASS_STEP + 0.5))
+        return pa.record_batch({"cell": np.arange(sums.size), "n": sums.T.ravel()})
 
     masses = np.zeros((shape.n_bands, N_ROLES))
-    for cell, n in vocabulary.scan(of_page, "cell long, n long").groupBy("cell").sum("n").collect():
+    for cell, n in vocabulary.scan(of_some, "cell long, n long").groupBy("cell").sum("n").collect():
         masses.flat[cell] = max(n, 1) * _MASS_STEP
     masses[0] += core.training.n_unseen * UNSEEN_COUNT / N_ROLES
     return masses
 
 
 def _train(
-    block: Block, replies: pa.Array, core: Core, rate: float, n_pages: int
+    block: Block, entries: np.ndarray, core: Core, rate: float, n_pages: int
 ) -> Iterator[pa.RecordBatch]:
     """The ``_CHANGES`` that a block's texts make to the model."""
     shape, keys = core.training.shape, block.words["key"]
-    network, words = WindowNetwork(shape, core.parameters.copy()), core.words(keys, replies)
-    own = np.flatnonzero(words.has_row)
+    words = core.words(keys, entries)
+    network, own = WindowNetwork(shape, core.parameters.copy()), np.flatnonzero(words.has_row)
     before, shuffler = words.rows[own], np.random.default_rng(core.training.seed)
     network.train(passages(block.codes, block.bounds, shape.reach, shuffler), words, rate)
 
     changes = np.empty(len(own), CHANGE)
     changes["key"], changes["row"] = keys[own], in_steps((words.rows[own] - before) / ROW_STEP)
     changes["weight"] = np.minimum(block.words["count"][own], SETTLED_COUNT)
-    pages, payloads = by_page(keys[own], changes, n_pages)
+    pages, payloads = by_page(changes, n_pages)
     yield _as_changes(page=pages, payload=payloads)
 
     # The weight itself goes first, so that it is summed along with what it weighs.
@@ -248,18 +248,25 @@ def _score(blocks: TextBlocks, model: MaskedModel) -> DataFrame:
     # Columns go by their position inside the tasks, so that any names will do.
     schema = StructType([StructField(str(at), field.dataType) for at, field in enumerate(fields)])
 
-    def score(block: Block, replies: pa.Array) -> Iterator[pa.RecordBatch]:
-        shape, words = core.training.shape, core.words(block.words["key"], replies)
-        counts = np.maximum(records(replies, REPLY)["count"], UNSEEN_COUNT)
-        logs = np.log(np.where(words.classes[:-1] < shape.n_frequent, 1, counts))[block.codes]
-        network, n_done = WindowNetwork(shape, core.parameters), 0
-        for passage in passages(block.codes, block.bounds, shape.reach):
-            own = slice(n_done, n_done := n_done + len(passage.masked))
-            logs[own] += network.log_chances(passage, words, core.masses)
-        totals, n_tokens = segment_sums(logs, block.bounds), np.int64(np.diff(block.bounds))
+    def score(block: Block, entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+        totals, n_tokens = _likelihoods(block, entries, core), np.int64(np.diff(block.bounds))
         perplexities = pa.array(np.exp(-totals / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
         rows = pa.record_batch([*block.carried, n_tokens, totals, perplexities], schema.names)
         yield rows.cast(to_arrow_schema(schema))
 
-    scored = blocks.apply(score, schema, model.vocabulary.look_up(blocks))
+    scored = blocks.apply(score, schema, model.vocabulary.look_up(blocks), REPLY)
     return scored.toDF(*(field.name for field in fields))
+
+
+def _likelihoods(block: Block, entries: np.ndarray, core: Core) -> np.ndarray:
+    shape, words = core.training.shape, core.words(block.words["key"], entries)
+    counts = np.maximum(entries["count"], UNSEEN_COUNT)
+    log_counts = np.log(np.where(words.classes[:-1] < shape.n_frequent, 1, counts))
+    network, totals = WindowNetwork(shape, core.parameters), np.zeros(len(block.bounds) - 1)
+    n_done = 0
+    for passage in passages(block.codes, block.bounds, shape.reach):
+        logs = network.log_chances(passage, words, core.masses)
+        places = np.arange(n_done, n_done := n_done + len(logs), dtype=block.bounds.dtype)
+        owners = np.searchsorted(block.bounds, places, side="right") - 1
+        np.add.at(totals, owners, logs + log_counts[passage.codes[passage.masked]])
+    return totals

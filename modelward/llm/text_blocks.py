@@ -3,6 +3,9 @@
 Rows are dealt into shards by a hash of their content, so the blocks are the same however the input
 was ordered or partitioned. Each text is shuffled and split into words once. A block lists its
 distinct words by their 64-bit hashes, and its texts are positions in that list.
+
+A block is stored as many short rows, since long ones bloat Spark's buffers. Its list of words is
+cut into a parcel for each *page*, a range of hashes, and so is ready to be sent to a vocabulary.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,18 +25,21 @@ from pyspark.sql.types import StructType
 from modelward.functions.matrices import runs
 from modelward.functions.sql import named
 from modelward.llm.columns import column, text_of
-from modelward.llm.tokens import bounds_of, chunks, hash_strings, return_memory, split
+from modelward.llm.tokens import chunks, hash_strings, return_memory, split
 from modelward.operators.joins import content_hash
 from modelward.workspace import bucketed_table
 
 # A word's row travels once per block that uses it, so blocks are as large as a task can hold.
 BLOCK_BYTES = 24 << 20
 TALLY = np.dtype([("key", "<u8"), ("count", "<u4")])
+# Some records on their way between a block and a page.
+PARCELS = "shard bigint, block int, page int, payload binary"
 
 # A small corpus is still cut into a few blocks, as long as each is worth a task.
 _MIN_BLOCKS, _MIN_BLOCK_BYTES = 12, 1 << 20
+_BLOCKS_PER_PAGE = 2
 _ROW_BYTES = 64
-_BLOCKS = "shard bigint, block int, number int, words binary, texts binary"
+_WORDS, _TEXTS, _REPLIES = range(3)
 
 
 class Block(NamedTuple):
@@ -46,15 +52,21 @@ class Block(NamedTuple):
 
 
 class TextBlocks(NamedTuple):
-    """``table``: a row per block, in ``n_shards`` buckets. ``carried``: the columns kept within."""
+    """A ``table`` of blocks in ``n_shards`` buckets, and the columns ``carried`` within them."""
 
     table: DataFrame
     n_shards: int
+    n_pages: int
     carried: StructType
 
     @classmethod
     def of(
-        cls, docs: DataFrame, text: str, carried: Sequence[str], block_bytes: int = BLOCK_BYTES
+        cls,
+        docs: DataFrame,
+        text: str,
+        carried: Sequence[str],
+        block_bytes: int = BLOCK_BYTES,
+        n_pages: int | None = None,
     ) -> "TextBlocks":
         """Deal out some documents. A shard is one block, unless equal or huge rows overfill it."""
         others = {f"carried_{at}": column(name) for at, name in enumerate(carried)}
@@ -62,68 +74,77 @@ class TextBlocks(NamedTuple):
         n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         worthwhile = min(n_bytes // _MIN_BLOCK_BYTES, _MIN_BLOCKS)
         n_shards = max(n_bytes // block_bytes + 1, worthwhile)
+        n_pages = n_pages or max(n_shards // _BLOCKS_PER_PAGE, min(n_shards, _MIN_BLOCKS))
+        pack = partial(_pack, max_bytes=2 * block_bytes, n_pages=n_pages)
         dealt = rows.repartition(n_shards, "shard").sortWithinPartitions("shard")
-        packed = dealt.mapInArrow(partial(_pack, max_bytes=2 * block_bytes), _BLOCKS)
+        packed = dealt.mapInArrow(pack, f"{PARCELS}, part int, number int")
         schema = docs.select(*map(column, carried)).schema
-        return cls(bucketed_table(packed, "shard", n_shards), n_shards, schema)
+        return cls(bucketed_table(packed, "shard", n_shards), n_shards, n_pages, schema)
 
     def part(self, number: int, n_parts: int) -> "TextBlocks":
         """One of ``n_parts`` disjoint sets of the blocks."""
         return self._replace(table=self.table.where(f"number % {n_parts:d} = {number:d}"))
 
+    def tallies(self) -> DataFrame:
+        """``PARCELS`` with the ``TALLY`` of every word of every block."""
+        return self.table.where(f"part = {_WORDS}").drop("part", "number")
+
     def apply(
         self,
-        kernel: Callable[[Block, pa.Array], Iterable[pa.RecordBatch]],
+        kernel: Callable[[Block, np.ndarray], Iterable[pa.RecordBatch]],
         schema: StructType | str,
-        parcels: DataFrame,
+        replies: DataFrame,
+        dtype: np.dtype,
     ) -> DataFrame:
-        """Run ``kernel`` on each block and the payloads that were sent to it, in order of page.
+        """Run ``kernel`` on each block and the records, one per code, that answer its tallies.
 
-        ``parcels`` has ``shard, block, page, payload``, and is all that is shuffled.
+        Only the ``PARCELS`` of those ``replies`` are shuffled.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            own = pc.index(rows["page"].is_null(), True).as_py()
-            texts = pa.ipc.open_stream(rows["texts"][own].as_py()).read_next_batch()
-            coded, *carried = texts.columns
-            words = np.frombuffer(rows["words"][own].as_py(), TALLY)
-            block = Block(words, coded.values.to_numpy(), coded.offsets.to_numpy(), carried)
-            payloads = rows.select(["page", "payload"]).drop_null().sort_by("page")["payload"]
-            del rows
-            yield from kernel(block, payloads.combine_chunks())
+            block, answers = _unpacked(pa.Table.from_batches(batches), dtype)
             return_memory()
+            yield from kernel(block, answers)
 
-        rows = sent_to(self.table, parcels, "shard", self.n_shards)
+        sent = replies.withColumn("part", F.lit(_REPLIES)).repartition(self.n_shards, "shard")
+        # Spark sees that both sides are partitioned alike only if no projection follows the first.
+        rows = sent.union(self.table.drop("number"))
         return rows.groupBy("shard", "block").applyInArrow(run, schema)
 
 
-def sent_to(table: DataFrame, parcels: DataFrame, key: str, n_buckets: int) -> DataFrame:
-    """The rows of a bucketed table, which stay in place, and some others in the same buckets."""
-    lacking = (field for field in table.schema if field.name not in parcels.columns)
-    parcels = parcels.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})
-    # Spark sees that both sides are partitioned alike only if no projection follows the first.
-    return parcels.repartition(n_buckets, key).unionByName(table, allowMissingColumns=True)
+def records(payloads: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """The records of some payloads, end to end."""
+    return np.frombuffer(b"".join(payloads.to_pylist()), dtype)
+
+
+def as_payloads(contents: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The records between consecutive bounds, as one payload each."""
+    buffers = map(pa.py_buffer, (np.int32(bounds * contents.itemsize), contents.view(np.uint8)))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+
+def by_page(contents: np.ndarray, n_pages: int) -> tuple[np.ndarray, pa.Array]:
+    """The pages of some records that ascend by ``key``, and a payload for each."""
+    pages = np.int32((contents["key"] >> 32) * n_pages >> 32)
+    starts = np.flatnonzero(np.diff(pages, prepend=-1))
+    return pages[starts], as_payloads(contents, np.append(starts, len(contents)))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A shard's blocks. Each goes by its first row's hash, which leads to the shard's bucket."""
+def _pack(
+    batches: Iterator[pa.RecordBatch], max_bytes: int, n_pages: int
+) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId()
     for block, parts in groupby(_cut(batches, max_bytes), itemgetter(0)):
-        rows = pa.concat_batches([part for _, part in parts])
-        words, coded = _coded(rows["text"])
-        texts = rows.drop_columns("shard").set_column(0, "codes", coded)
-        with pa.ipc.new_stream(stream := pa.BufferOutputStream(), texts.schema) as writer:
-            writer.write_batch(texts)
-        yield pa.record_batch(
-            {
-                "shard": rows["shard"][:1],
-                "block": np.int32([block]),
-                "number": np.int32([TaskContext.get().partitionId()]),
-                "words": [words.tobytes()],
-                "texts": [stream.getvalue().to_pybytes()],
-            }
-        )
-    return_memory()
+        words, chunked = _coded(part for _, part in parts)
+        texts = pa.array(_serialised(chunk.drop_columns("shard")) for chunk in chunked)
+        contents = {_WORDS: by_page(words, n_pages), _TEXTS: (np.arange(len(texts)), texts)}
+        for part, (pages, payloads) in contents.items():
+            # The hash of any of its texts leads to the block's bucket.
+            shard = pa.repeat(chunked[0]["shard"][0], len(pages))
+            labels = np.int32([block, part, number]).repeat(len(pages)).reshape(3, -1)
+            columns = [shard, labels[0], np.int32(pages), payloads, *labels[1:]]
+            rows = pa.table(columns, ["shard", "block", "page", "payload", "part", "number"])
+            yield from rows.to_batches(len(rows) // 8 + 1)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -136,15 +157,40 @@ def _cut(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[in
         n_bytes += sizes.sum()
 
 
-def _coded(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The tallies of the distinct words by ascending key, and each text as a list of codes."""
-    keys, codes, lengths = [], [], []
-    for tokens in map(split, chunks(texts)):
-        codes.append(tokens.codes + sum(map(len, keys)))
-        keys.append(hash_strings(tokens.vocabulary))
-        lengths.append(tokens.counts)
-    keys, recoding = np.unique(np.concatenate(keys), return_inverse=True)
-    codes = np.int32(recoding)[np.concatenate(codes)]
-    words = np.empty(len(keys), TALLY)
-    words["key"], words["count"] = keys, np.bincount(codes)
-    return words, pa.ListArray.from_arrays(np.int32(bounds_of(np.concatenate(lengths))), codes)
+def _coded(parts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+    """The tallies of a block's words by ascending key, and its rows with codes for their texts."""
+    split_up = []
+    for part in parts:
+        others = part.drop_columns("text")
+        for words in map(split, chunks(part["text"])):
+            # Copying the other columns lets go of the texts, which share their buffer.
+            own, others = others.take(np.arange(len(words.counts))), others[len(words.counts) :]
+            split_up.append((hash_strings(words.vocabulary), words.codes, words.bounds, own))
+    keys = np.sort(np.concatenate([own_keys for own_keys, *_ in split_up]))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+    tallies, chunked = np.zeros(len(keys), TALLY), []
+    tallies["key"] = keys
+    for own_keys, codes, bounds, others in split_up:
+        recoding = np.int32(np.searchsorted(keys, own_keys))
+        np.add.at(tallies["count"], recoding, np.uint32(np.bincount(codes)))
+        coded = pa.ListArray.from_arrays(np.int32(bounds), recoding[codes])
+        chunked.append(others.add_column(0, "codes", coded))
+    return tallies, chunked
+
+
+def _serialised(rows: pa.RecordBatch) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), rows.schema, options=options) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(rows: pa.Table, dtype: np.dtype) -> tuple[Block, np.ndarray]:
+    def payloads(part: int) -> pa.ChunkedArray:
+        return rows.filter(pc.equal(rows["part"], part)).sort_by("page")["payload"]
+
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    streams = (pa.ipc.open_stream(chunk.as_py(), options=options) for chunk in payloads(_TEXTS))
+    coded, *carried = pa.concat_batches([stream.read_next_batch() for stream in streams]).columns
+    words, answers = records(payloads(_WORDS), TALLY), records(payloads(_REPLIES), dtype)
+    return Block(words, coded.values.to_numpy(), coded.offsets.to_numpy(), carried), answers

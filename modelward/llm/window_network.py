@@ -8,8 +8,9 @@ row besides, which is all that grows with the vocabulary (compare Baevski and Au
 * its *affinities* say how likely it is in each of a few latent roles (Saul and Pereira, 1997).
 
 The neighbours' embeddings are weighted by their offset, summed and rectified. From that, a
-two-level softmax (Goodman, 2001) predicts the class, and a third one the role. So a word's
-probability is exactly normalised over the whole vocabulary, yet needs no row but its own.
+two-level softmax (Goodman, 2001) predicts a group of frequent words and then the word, or else a
+band and then the role. So a word's probability is exactly normalised over the whole vocabulary, yet
+needs no row but its own.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,6 @@ N_TRAITS = N_ROLES = 8
 # The code of what lies outside a text. As an index it picks the last entry of ``Words``.
 OUTSIDE = -1
 
-# A band holds the counts between two powers of two.
-_MAX_BANDS = 40
 _SPAN_WORDS, _SPANS_PER_STEP = 64, 64
 # Words' rows are seen seldom, so they learn this much faster than the dense layers.
 _ROW_SPEED = 8
@@ -40,31 +39,37 @@ class Shape:
     width: int = 32
     n_groups: int = 32
     group_size: int = 64
+    n_bands: int = 8
 
-    @property
-    def n_classes(self) -> int:
-        """The outcomes of the two-level softmax. The next number stands for ``OUTSIDE``."""
-        return self.n_groups * self.group_size
+    def __post_init__(self) -> None:
+        if self.width % 2:
+            raise ValueError(f"the width must be even, not {self.width}")
 
     @property
-    def n_bands(self) -> int:
-        """How many classes are bands; they come last."""
-        return min(max(self.n_classes // 8, 1), _MAX_BANDS)
+    def n_frequent(self) -> int:
+        """How many classes are single words. The bands come after them."""
+        return self.n_groups * self.group_size
 
     @property
-    def n_frequent(self) -> int:
-        """How many classes are single words."""
-        return self.n_classes - self.n_bands
+    def n_classes(self) -> int:
+        """The number of classes. The next number stands for ``OUTSIDE``."""
+        return self.n_frequent + self.n_bands
 
     @property
     def layers(self) -> dict[str, int]:
         """How many rows of ``width`` parameters each layer has."""
         inward = {"embeddings": self.n_classes + 1, "traits": N_TRAITS, "offsets": 2 * self.reach}
-        return inward | {"groups": self.n_groups, "classes": self.n_classes, "roles": N_ROLES}
+        outward = {"groups": self.n_groups + self.n_bands, "slots": self.n_frequent}
+        return inward | outward | {"roles": N_ROLES}
 
     def bands(self, counts: np.ndarray) -> np.ndarray:
-        """The band of words of these counts."""
-        return (np.frexp(counts)[1] - 1).clip(0, self.n_bands - 1)
+        """The band of words of these counts. Each begins at a power of four."""
+        return ((np.frexp(counts)[1] - 1) // 2).clip(0, self.n_bands - 1)
+
+    def groups(self, classes: np.ndarray) -> np.ndarray:
+        """The group of each class. A band is a group of its own."""
+        of_bands = np.int32(classes) - self.n_frequent + self.n_groups
+        return np.where(classes < self.n_frequent, classes // self.group_size, of_bands)
 
 
 class Words(NamedTuple):
@@ -83,7 +88,10 @@ class Passage(NamedTuple):
 
 
 class _Activity(NamedTuple):
-    """A forward pass. Its masked places are sorted by class, and the last ones are ``in_bands``."""
+    """A forward pass. Its masked places are sorted by class, and the last ones are ``in_bands``.
+
+    Chances have a column per place; ``own_groups`` and ``own_slots`` pick those of the true words.
+    """
 
     classes: np.ndarray
     rows: np.ndarray
@@ -92,8 +100,10 @@ class _Activity(NamedTuple):
     hidden: np.ndarray
     by_group: list[tuple[int, slice]]
     in_bands: slice
+    own_groups: tuple[np.ndarray, np.ndarray]
+    own_slots: tuple[np.ndarray, np.ndarray]
     group_chances: np.ndarray
-    class_chances: np.ndarray
+    slot_chances: np.ndarray
     role_chances: np.ndarray
     affinities: np.ndarray
 
@@ -102,11 +112,10 @@ def passages(
     codes: np.ndarray, bounds: np.ndarray, reach: int, shuffler: np.random.Generator | None = None
 ) -> Iterator[Passage]:
     """Passages that together mask every word of some texts once, in order unless shuffled."""
-    n_texts = len(bounds) - 1
-    stream = np.insert(codes, bounds[:-1].repeat(reach), OUTSIDE)
-    n_spans = (len(codes) + reach * n_texts) // _SPAN_WORDS + 1
-    padding = n_spans * _SPAN_WORDS + 2 * reach - len(stream)
-    stream = np.pad(stream, (0, padding), constant_values=OUTSIDE)
+    gaps = bounds[:-1].repeat(reach)
+    n_spans = (len(codes) + len(gaps)) // _SPAN_WORDS + 1
+    padding = n_spans * _SPAN_WORDS + 2 * reach - len(codes) - len(gaps)
+    stream = np.insert(codes, np.append(gaps, [len(codes)] * padding), OUTSIDE)
     spans = sliding_window_view(stream, _SPAN_WORDS + 2 * reach)[::_SPAN_WORDS]
     order = np.arange(n_spans) if shuffler is None else shuffler.permutation(n_spans)
     is_inner = np.pad(np.ones(_SPAN_WORDS, bool), reach)
@@ -123,9 +132,9 @@ class WindowNetwork:
         if parameters is None:
             parameters = np.zeros((ends[-1], shape.width), np.float32)
         self.shape, self.parameters = shape, parameters
-        *layers, classes, self.roles = np.split(parameters, ends[:-1])
+        *layers, slots, self.roles = np.split(parameters, ends[:-1])
         self.embeddings, self.traits, self.offsets, self.groups = layers
-        self.classes = classes.reshape(shape.n_groups, shape.group_size, shape.width)
+        self.slots = slots.reshape(shape.n_groups, shape.group_size, shape.width)
 
     @classmethod
     def from_counts(cls, shape: Shape, counts: np.ndarray, seed: int) -> "WindowNetwork":
@@ -135,9 +144,10 @@ class WindowNetwork:
             layer[:] = generator.normal(0, 0.3, layer.shape)
         network.offsets[:] = generator.choice([-1, 1], network.offsets.shape)
         network.roles[:, :-1] = generator.normal(0, 0.3, (N_ROLES, shape.width - 1))
-        counts = counts.reshape(shape.n_groups, shape.group_size) + 1e-6
-        network.groups[:, -1] = np.log(counts.sum(axis=1) / counts.sum())
-        network.classes[..., -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        of_groups = np.bincount(shape.groups(np.arange(shape.n_classes)), counts + 1e-6)
+        of_slots = counts[: shape.n_frequent].reshape(shape.n_groups, -1) + 1e-6
+        network.groups[:, -1] = np.log(of_groups / of_groups.sum())
+        network.slots[..., -1] = np.log(of_slots / of_slots.sum(axis=1, keepdims=True))
         return network
 
     def log_chances(self, passage: Passage, words: Words, masses: np.ndarray) -> np.ndarray:
@@ -146,11 +156,9 @@ class WindowNetwork:
         ``masses`` has a row per band: the sum over its words of count times affinity to each role.
         """
         seen = self._forward(passage, words)
-        targets, columns = seen.classes[seen.masked], np.arange(len(seen.masked))
-        groups, slots = np.divmod(targets, self.shape.group_size)
-        chances = np.float64(seen.group_chances[groups, columns])
-        chances *= seen.class_chances[slots, columns]
-        own_masses = masses[targets[seen.in_bands] - self.shape.n_frequent].T
+        chances = np.float64(seen.group_chances[seen.own_groups])
+        chances[: seen.in_bands.start] *= seen.slot_chances[seen.own_slots]
+        own_masses = masses[seen.classes[seen.masked[seen.in_bands]] - self.shape.n_frequent].T
         chances[seen.in_bands] *= (seen.role_chances * seen.affinities / own_masses).sum(axis=0)
         by_place = np.empty(len(passage.codes))
         by_place[seen.masked] = np.log(chances)
@@ -178,15 +186,14 @@ class WindowNetwork:
         The passage's own words of bands stand in for the vocabulary in the masses of the roles.
         """
         seen, slope = self._forward(passage, words), WindowNetwork(self.shape)
-        hidden, columns = seen.hidden, np.arange(len(seen.masked))
-        groups, slots = np.divmod(seen.classes[seen.masked], self.shape.group_size)
         # These are the gradients of the loss; the sign is turned at the end.
-        seen.group_chances[groups, columns] -= 1
-        seen.class_chances[slots, columns] -= 1
-        slope.groups[:], backward = seen.group_chances @ hidden, seen.group_chances.T @ self.groups
+        hidden, group_errors, slot_errors = seen.hidden, seen.group_chances, seen.slot_chances
+        group_errors[seen.own_groups] -= 1
+        slot_errors[seen.own_slots] -= 1
+        slope.groups[:], backward = group_errors @ hidden, group_errors.T @ self.groups
         for group, span in seen.by_group:
-            np.matmul(seen.class_chances[:, span], hidden[span], out=slope.classes[group])
-            backward[span] += seen.class_chances[:, span].T @ self.classes[group]
+            np.matmul(slot_errors[:, span], hidden[span], out=slope.slots[group])
+            backward[span] += slot_errors[:, span].T @ self.slots[group]
 
         of_rows = np.zeros_like(seen.rows)
         if seen.affinities.size:
@@ -220,16 +227,19 @@ class WindowNetwork:
         masked = passage.masked[np.argsort(classes[passage.masked], kind="stable")]
         hidden = np.maximum(sums.take(masked - shape.reach, axis=0), 0)
         hidden[:, -1] = 1
-        starts = bounds_of(sizes := np.bincount(classes[masked] // shape.group_size)).tolist()
+        n_frequent = np.count_nonzero(classes[masked] < shape.n_frequent)
+        groups, slots = np.divmod(classes[masked[:n_frequent]], shape.group_size)
+        starts = bounds_of(sizes := np.bincount(groups)).tolist()
         by_group = [(group, slice(*starts[group : group + 2])) for group in np.flatnonzero(sizes)]
-        class_logits = np.empty((shape.group_size, len(masked)), np.float32)
+        slot_logits = np.empty((shape.group_size, n_frequent), np.float32)
         for group, span in by_group:
-            np.matmul(self.classes[group], hidden[span].T, out=class_logits[:, span])
-        in_bands = slice(np.searchsorted(classes[masked], shape.n_frequent), None)
+            np.matmul(self.slots[group], hidden[span].T, out=slot_logits[:, span])
+        in_bands, columns = slice(n_frequent, None), np.arange(len(masked))
         affinities = rows.take(masked[in_bands], axis=0)[:, N_TRAITS:].T.copy()
-        logits = self.groups @ hidden.T, class_logits, self.roles @ hidden[in_bands].T, affinities
+        logits = self.groups @ hidden.T, slot_logits, self.roles @ hidden[in_bands].T, affinities
+        own = (shape.groups(classes[masked]), columns), (slots, columns[:n_frequent])
         chances = map(softmax, logits)
-        return _Activity(classes, rows, inputs, masked, hidden, by_group, in_bands, *chances)
+        return _Activity(classes, rows, inputs, masked, hidden, by_group, in_bands, *own, *chances)
 
     def _neighbours(self, n_places: int) -> list[slice]:
         """For each offset, the neighbours of all places that have a whole window."""
@@ -257,6 +267,8 @@ def _role_gradients(chances: np.ndarray, affinities: np.ndarray) -> tuple[np.nda
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values``, also where rows repeat. NumPy is fast at it only cell by cell."""
+    """``table[rows] += values``, also where rows repeat, for rows of an even length."""
+    # NumPy is fast at this only cell by cell, and as complex numbers two cells go at once.
+    table, values = table.view(np.complex64), values.view(np.complex64)
     cells = np.intp(rows)[:, None] * table.shape[1] + np.arange(table.shape[1])
     np.add.at(table.reshape(-1), cells.ravel(), values.ravel())

@@ -9,7 +9,6 @@ no difference.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -19,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from modelward.functions.matrices import blocks_of
-from modelward.llm.text_blocks import BLOCK_BYTES, TALLY, TextBlocks, sent_to
-from modelward.llm.tokens import bounds_of
+from modelward.llm.text_blocks import PARCELS, TALLY, TextBlocks, as_payloads, records
+from modelward.llm.tokens import CHUNK_BYTES, bounds_of, return_memory
 from modelward.llm.window_network import N_ROLES, N_TRAITS
 from modelward.workspace import bucketed_table
 
@@ -29,20 +28,20 @@ ROW_STEP = 1 / 32
 SETTLED_COUNT = 16
 
 _ROW = "row", "i1", (N_TRAITS + N_ROLES,)
-_KEY = np.dtype("<u8")
-ENTRY = np.dtype([("key", _KEY), ("count", "<i8"), _ROW])
+ENTRY = np.dtype([("key", "<u8"), ("count", "<i8"), _ROW])
 REPLY = np.dtype([("count", "<i8"), _ROW])
-CHANGE = np.dtype([("key", _KEY), ("weight", "u1"), _ROW])
+CHANGE = np.dtype([("key", "<u8"), ("weight", "u1"), _ROW])
 
-PARCELS = "shard bigint, block int, page int, payload binary"
-_PAGES = "page int, entries binary"
+# A page is stored in pieces. Each tells how many there are, and its own place among them.
+_PAGES = "page int, payload binary, n_pieces int, place int"
+_ENTRIES_PER_PIECE = 8192
 
-# Takes a page's entries and the parcels sent to it.
-_Clerk = Callable[[np.ndarray, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+# Takes a page's number, its entries, and the parcels sent to it.
+_Clerk = Callable[[int, np.ndarray, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 class WordTable(NamedTuple):
-    """``pages``: a row per page that has words, with their ``ENTRY`` records by ascending key."""
+    """``pages``: the ``ENTRY`` records of each page that has words, by ascending key."""
 
     pages: DataFrame
     n_pages: int
@@ -50,17 +49,16 @@ class WordTable(NamedTuple):
     @classmethod
     def count(cls, blocks: TextBlocks) -> "WordTable":
         """Count every word of some blocks exactly. All rows are zero."""
-        n_pages = max(blocks.n_shards // 4, min(blocks.n_shards, 12))
-        tallies = _requests(blocks, n_pages, with_counts=True).repartition(n_pages, "page")
+        tallies = blocks.tallies().repartition(blocks.n_pages, "page")
         pages = tallies.groupBy("page").applyInArrow(_add_tallies, _PAGES)
-        return cls(bucketed_table(pages, "page", n_pages), n_pages)
+        return cls(bucketed_table(pages, "page", blocks.n_pages), blocks.n_pages)
 
     def look_up(self, blocks: TextBlocks) -> DataFrame:
         """``PARCELS`` with a ``REPLY`` for each word of each block; zeros for an unknown word."""
-        return self._deliver(_requests(blocks, self.n_pages, with_counts=False), _reply, PARCELS)
+        return self._deliver(blocks.tallies(), _reply, PARCELS)
 
     def updated(self, changes: DataFrame) -> "WordTable":
-        """A new table with the parcels of ``CHANGE`` records applied.
+        """A new table with some ``page, payload`` rows of ``CHANGE`` records applied.
 
         A word's changes are added up while they rest on few occurrences, as if the blocks had been
         trained one after another. Beyond ``SETTLED_COUNT`` occurrences they are averaged.
@@ -69,105 +67,90 @@ class WordTable(NamedTuple):
         return self._replace(pages=bucketed_table(pages, "page", self.n_pages))
 
     def scan(self, summarise: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-        """What ``summarise`` makes of each page's entries."""
+        """What ``summarise`` makes of the entries, some at a time."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for page in (page for batch in batches for page in batch["entries"]):
-                yield summarise(np.frombuffer(page.as_buffer(), ENTRY))
+            for pieces in blocks_of(batches, 4 * CHUNK_BYTES):
+                yield summarise(records(pieces["payload"], ENTRY))
 
-        return self.pages.select("entries").mapInArrow(run, schema)
+        return self.pages.select("payload").mapInArrow(run, schema)
 
     def _deliver(self, parcels: DataFrame, clerk: _Clerk, schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            early, entries = [], np.empty(0, ENTRY)
+            early, pieces = [], {}
             for batch in batches:
-                early.append(batch)
-                if len(own := batch["entries"].drop_null()):
-                    entries = records(own, ENTRY)
+                early.append(batch.filter(batch["place"].is_null()))
+                own = batch.filter(batch["place"].is_valid())
+                pieces.update(zip(own["place"].to_pylist(), own["payload"].to_pylist()))
+                if len(own) and len(pieces) == own["n_pieces"][0].as_py():
                     break
-            yield from clerk(entries, chain(early, batches))
+            entries = np.frombuffer(b"".join(map(pieces.pop, sorted(pieces))), ENTRY)
+            return_memory()
+            arriving = blocks_of(chain(early, batches), CHUNK_BYTES)
+            yield from clerk(batch["page"][0].as_py(), entries, arriving)
 
-        rows = sent_to(self.pages, parcels, "page", self.n_pages)
+        sent = parcels.selectExpr("*", "int(NULL) AS n_pieces", "int(NULL) AS place")
+        rows = sent.repartition(self.n_pages, "page").unionByName(self.pages, True)
         # With the page ahead of them, its parcels can stream past it, however many they are.
-        ordered = rows.sortWithinPartitions("page", rows["entries"].isNull())
+        ordered = rows.sortWithinPartitions("page", rows["place"].isNull())
         return ordered.groupBy("page").applyInArrow(run, schema)
 
 
-def records(payloads: pa.Array, dtype: np.dtype) -> np.ndarray:
-    """The records of some parcels, end to end."""
-    return np.frombuffer(b"".join(payloads.drop_null().to_pylist()), dtype)
-
-
-def by_page(keys: np.ndarray, contents: np.ndarray, n_pages: int) -> tuple[pa.Array, pa.Array]:
-    """The pages of some ascending keys, and for each a payload of its keys' ``contents``."""
-    pages = np.int32((keys >> 32) * n_pages >> 32)
-    starts = np.flatnonzero(np.diff(pages, prepend=-1))
-    return pa.array(pages[starts]), _payloads(contents, np.append(starts, len(keys)))
-
-
-def _payloads(contents: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = map(pa.py_buffer, (np.int32(bounds * contents.itemsize), contents.tobytes()))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
-
+def places_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each wanted key stands among some ascending ones; -1 if it is not there."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+    return np.where(keys[places] == wanted, places, -1)
 
-def _requests(blocks: TextBlocks, n_pages: int, with_counts: bool) -> DataFrame:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, packed in enumerate(batch["words"]):
-                words = np.frombuffer(packed.as_buffer(), TALLY)
-                contents = words if with_counts else words["key"]
-                pages, payloads = by_page(words["key"], contents, n_pages)
-                sender = batch.select(["shard", "block"]).take(np.full(len(pages), at))
-                yield sender.append_column("page", pages).append_column("payload", payloads)
 
-    return blocks.table.select("shard", "block", "words").mapInArrow(send, PARCELS)
+def in_steps(n_steps: np.ndarray) -> np.ndarray:
+    """The nearest numbers that a row can hold."""
+    return np.rint(n_steps).clip(-127, 127).astype(np.int8)
 
 
 def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = np.empty(0, ENTRY)
-    for parcels in blocks_of(batches, BLOCK_BYTES):
-        both = entries, records(parcels["payload"], TALLY)
-        keys, kinds = np.unique(np.concatenate([part["key"] for part in both]), return_inverse=True)
-        counts = np.bincount(kinds, np.concatenate([part["count"] for part in both]))
-        entries = np.zeros(len(keys), ENTRY)
-        entries["key"], entries["count"] = keys, counts
-    yield pa.record_batch({"page": parcels["page"][:1], "entries": [entries.tobytes()]})
-
-
-def _reply(entries: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, counts = np.empty(0, np.uint64), np.empty(0)
+    for parcels in blocks_of(batches, 8 * CHUNK_BYTES):
+        tallies = records(parcels["payload"], TALLY)
+        keys, kinds = np.unique(np.append(keys, tallies["key"]), return_inverse=True)
+        counts = np.bincount(kinds, np.append(counts, tallies["count"]))
+    entries = np.zeros(len(keys), ENTRY)
+    entries["key"], entries["count"] = keys, counts
+    return _as_pieces(parcels["page"][0].as_py(), entries)
+
+
+def _reply(
+    _: int, entries: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     keys, replies = entries["key"].copy(), np.zeros(len(entries) + 1, REPLY)
     replies[:-1] = entries[list(REPLY.names)]
-    for batch in batches:
-        requests = batch.select(["shard", "block", "page", "payload"]).drop_null()
-        answers = replies[places_of(records(requests["payload"], _KEY), keys)]
-        bounds = bounds_of(pc.binary_length(requests["payload"]).to_numpy() // _KEY.itemsize)
-        yield requests.drop_columns("payload").append_column("payload", _payloads(answers, bounds))
-
-
-def places_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each wanted key stands among some ascending ones; -1 if it is not there."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[places] == wanted, places, -1)
+    for parcels in batches:
+        answers = replies[places_of(records(parcels["payload"], TALLY)["key"], keys)]
+        bounds = bounds_of(pc.binary_length(parcels["payload"]).to_numpy() // TALLY.itemsize)
+        senders = parcels.select(["shard", "block", "page"])
+        yield senders.append_column("payload", as_payloads(answers, bounds))
 
 
 def _apply_changes(
-    entries: np.ndarray, batches: Iterator[pa.RecordBatch]
+    page: int, entries: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     entries, keys = entries.copy(), entries["key"].copy()
     sums, weights = np.zeros(entries["row"].T.shape, np.int32), np.zeros(len(entries), np.int32)
-    for batch in batches:
-        changes = records(batch["payload"], CHANGE)
+    for parcels in batches:
+        changes = records(parcels["payload"], CHANGE)
         places = np.searchsorted(keys, changes["key"])
         for totals, values in zip([weights, *sums], [changes["weight"], *changes["row"].T]):
             np.add.at(totals, places, np.int32(values))
-    changed = np.flatnonzero(weights)
-    moves = sums[:, changed] / np.maximum(weights[changed] / SETTLED_COUNT, 1)
-    entries["row"][changed] = in_steps(entries["row"][changed] + moves.T)
-    yield pa.record_batch({"page": batch["page"][:1], "entries": [entries.tobytes()]})
-
-
-def in_steps(n_steps: np.ndarray) -> np.ndarray:
-    """The nearest numbers that a row can hold."""
-    return np.rint(n_steps).clip(-127, 127).astype(np.int8)
+    divisors = np.maximum(weights / SETTLED_COUNT, 1)
+    for values, totals in zip(entries["row"].T, sums):
+        values[:] = in_steps(values + totals / divisors)
+    return _as_pieces(page, entries)
+
+
+def _as_pieces(page: int, entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+    pieces = np.array_split(entries, len(entries) // _ENTRIES_PER_PIECE + 1)
+    for place, piece in enumerate(pieces):
+        numbers = np.int32([[page], [len(pieces)], [place]])
+        columns = [numbers[0], [piece.tobytes()], *numbers[1:]]
+        yield pa.record_batch(columns, ["page", "payload", "n_pieces", "place"])

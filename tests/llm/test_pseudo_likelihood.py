@@ -26,7 +26,7 @@ from modelward.llm.word_table import ENTRY, ROW_STEP
 from tests.llm.support import bag, odd_documents, prose, table, with_clashing_columns, words
 from tests.support.plans import shuffled_rows
 
-SMALL = Shape(reach=2, width=24, n_groups=4, group_size=8)
+SMALL = Shape(reach=2, width=24, n_groups=4, group_size=7, n_bands=4)
 
 
 def chances(logits: np.ndarray) -> np.ndarray:
@@ -38,9 +38,9 @@ def predict(network: WindowNetwork, neighbours: list[tuple]) -> tuple[np.ndarray
     inputs = (network.embeddings[kind] + row[:8] @ network.traits for kind, row in neighbours)
     hidden = sum(weights * value for weights, value in zip(network.offsets, inputs)).clip(0)
     hidden[-1] = 1
-    groups = zip(chances(network.groups @ hidden), network.classes)
-    classes = np.concatenate([chance * chances(slots @ hidden) for chance, slots in groups])
-    return classes, chances(network.roles @ hidden)
+    groups = chances(network.groups @ hidden)
+    frequent = [chance * chances(slots @ hidden) for chance, slots in zip(groups, network.slots)]
+    return np.concatenate([*frequent, groups[len(frequent) :]]), chances(network.roles @ hidden)
 
 
 class PlainModel:
@@ -50,7 +50,7 @@ class PlainModel:
         self.training, self.frequent = model.core.training, model.core.frequent.tolist()
         self.network = WindowNetwork(self.training.shape, model.core.parameters)
         self.counts = Counter(word for text in corpus for word in words(text))
-        pages = (np.frombuffer(page.entries, ENTRY) for page in model.vocabulary.pages.collect())
+        pages = (np.frombuffer(page.payload, ENTRY) for page in model.vocabulary.pages.collect())
         self.rows = {entry["key"]: entry["row"] * ROW_STEP for page in pages for entry in page}
         self.masses = np.zeros((self.training.shape.n_classes, 8))
         self.masses[self.training.shape.n_frequent] = self.training.n_unseen * UNSEEN_COUNT / 8
@@ -67,7 +67,7 @@ class PlainModel:
             return self.frequent.index(key[0]), row
         if count >= self.training.min_count:
             row = self.rows[key[0]] + np.pad(mix(key).view(np.int8) / 256, (0, 8))
-        return min(shape.n_frequent + max(count.bit_length() - 1, 0), shape.n_classes - 1), row
+        return shape.n_frequent + sum(count >= 4**band for band in range(1, shape.n_bands)), row
 
     def chance(self, word: str, neighbours: list[str | None]) -> float:
         classes, roles = predict(self.network, list(map(self.describe, neighbours)))
@@ -194,9 +194,9 @@ def test_scores_survive_repartitioning_and_only_parcels_are_shuffled(spark, cram
     assert bag(scored) == bag(score_by_own_model(table(cramped, docs[::-1]), training=training))
 
     blocks = TextBlocks.of(table(spark, docs), "text", [], training.block_bytes)
-    n_blocks = blocks.table.count()
+    n_blocks = blocks.table.select("shard", "block").distinct().count()
     assert n_blocks > blocks.n_shards > 4
-    assert shuffled_rows(scored.select("*")) == [n_blocks * blocks.n_shards] * 2
+    assert shuffled_rows(scored.select("*")) == [n_blocks * blocks.n_pages] * 2
 
 
 @pytest.mark.parametrize("corpus", [[], [(1, None), (2, " ")]])
