@@ -38,7 +38,8 @@ SAMPLE_SIZE = 512
 SAMPLE_NEIGHBOURS = 6
 TARGET_RECALL = 0.97
 # A question is seldom on one topic alone, so each is also tried with this much of another mixed in.
-BLEND = 0.5
+# Such blends are harder than real questions, so a little less is asked of them.
+BLEND, BLEND_RECALL = 0.5, 0.95
 CHEAP_CANDIDATES_PER_HIT = 16
 
 
@@ -68,7 +69,8 @@ def build_index(docs: DataFrame, unsettled_share: float = 0.045, max_iter: int =
         index = CellIndex(keep(describe_cells(centres, members)), members, slack=0.0)
         sample = _sample(members.selectExpr("doc_id AS q_id", "embedding"))
         blends = unit_rows(sample) + BLEND * np.roll(unit_rows(sample), 1, axis=0)
-        return index._replace(slack=_needed_slack([sample, blends], index, SAMPLE_NEIGHBOURS))
+        trials = {TARGET_RECALL: sample, BLEND_RECALL: blends}
+        return index._replace(slack=_needed_slack(trials, index, SAMPLE_NEIGHBOURS))
 
 
 def calibrate(index: CellIndex, queries: DataFrame, k: int) -> CellIndex:
@@ -77,8 +79,9 @@ def calibrate(index: CellIndex, queries: DataFrame, k: int) -> CellIndex:
     Without any query that is not zero, the slack stays as it is.
     """
     with scratch_scope():
-        sample = _sample(queries)
-        return index._replace(slack=_needed_slack([sample], index, k)) if len(sample) else index
+        if not len(sample := _sample(queries)):
+            return index
+        return index._replace(slack=_needed_slack({TARGET_RECALL: sample}, index, k))
 
 
 def describe_cells(centres: DataFrame, members: DataFrame) -> DataFrame:
@@ -161,25 +164,26 @@ def _sample(queries: DataFrame) -> np.ndarray:
     return from_lists(rows.toArrow().sort_by("draw")["embedding"].combine_chunks())
 
 
-def _needed_slack(samples: list[np.ndarray], index: CellIndex, k: int) -> float:
-    """The least slack with which each sample finds ``TARGET_RECALL`` of its exact best ``k``.
+def _needed_slack(samples: dict[float, np.ndarray], index: CellIndex, k: int) -> float:
+    """The least slack with which each sample finds the given share of its exact best ``k``.
 
     Copies of a query's own vector are left out, as they would be too easy.
     """
-    if not len(vectors := np.float32(np.vstack(samples))):
+    if not len(vectors := np.float32(np.vstack([*samples.values()]))):
         return 0.0
-    numbers = np.repeat(np.arange(len(samples)), [len(sample) for sample in samples])
-    columns = {"q_id": np.arange(len(vectors)), "embedding": to_lists(vectors), "sample": numbers}
+    recalls = np.repeat([*samples], [len(sample) for sample in samples.values()])
+    columns = {"q_id": np.arange(len(vectors)), "embedding": to_lists(vectors), "recall": recalls}
     trials = checkpoint(index.cells.sparkSession.createDataFrame(pa.table(columns)).coalesce(1))
-    own_keys = trials.select("q_id", "sample", content_key("embedding").alias("own_key"))
+    own_keys = trials.select("q_id", "recall", content_key("embedding").alias("own_key"))
     hits = checkpoint(top_k(trials, index.members, k).join(own_keys, "q_id"))
     hits = lookup_join(index.members, hits, ["doc_id"])
     hits = hits.where(content_key("embedding") != F.col("own_key"))
-    gaps = _promising_cells(trials.drop("sample"), index, math.inf, k)
-    places = hits.select("q_id", "sample", "cell_id").join(gaps, ["q_id", "cell_id"])
-    needs = places.groupBy("sample").agg(F.percentile("gap", TARGET_RECALL)).collect()
+    gaps = _promising_cells(trials.drop("recall"), index, math.inf, k)
+    places = hits.select("q_id", "recall", "cell_id").join(gaps, ["q_id", "cell_id"])
+    by_sample = places.groupBy("recall").agg(F.collect_list("gap")).collect()
+    needs = [np.quantile(own_gaps, recall) for recall, own_gaps in by_sample]
     # Rounding up keeps the last bits of a matrix product from deciding about a cell.
-    return float(f"{max((gap for _, gap in needs), default=0.0) * 1.001:.4g}")
+    return float(f"{max(needs, default=0.0) * 1.001:.4g}")
 
 
 def _is_visited(gap, n_before, n_docs, slack: float, k: int):
