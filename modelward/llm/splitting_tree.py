@@ -100,7 +100,7 @@ def _draw_from_shares(wanted: str, seed: int) -> str:
     urn = f"""named_struct(
         'total', {last}.before + {last}.n - shares[run.start].before,
         'marked', shares[{cut}].before - shares[run.start].before,
-        'uniform', xxhash64({seed}, low, high, run.start, run.stop) / pow(2, 64) + 0.5)"""
+        'uniform', xxhash64({seed}, low, high, shares[{cut}].source_number) / pow(2, 64) + 0.5)"""
     draw = hypergeometric("urn.total", "urn.marked", "run.n", "urn.uniform")
     lower = run("run.start", cut, "run.before", "drawn")
     upper = run(cut, "run.stop", "run.before + drawn", "run.n - drawn")

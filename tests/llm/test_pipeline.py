@@ -60,8 +60,10 @@ def test_each_stage_takes_odd_rows_and_very_long_texts_whole(spark, tmp_path, na
         assert name == "mixing" or len(result) == n_kept[name]
 
 
-def test_the_result_alone_remains_and_gives_the_training_sequences(spark, tmp_path):
+def test_the_result_alone_remains_and_gives_the_training_sequences(spark, tmp_path, monkeypatch):
     texts = {n: prose(n, 150) for n in range(100, 130)} | {130: prose(130, 5000)}
+    # Other applications may use the configured folder, so all goes to this one's part of it.
+    monkeypatch.setattr("modelward.workspace.CHECKPOINT_SETTING", "spark.modelward.unset")
     shared = Path(shared_folder(spark).removeprefix("file:"))
     before = set(shared.rglob("part-*"))
     pieces = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, list(texts.items())))

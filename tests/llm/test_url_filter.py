@@ -7,7 +7,7 @@ import pytest
 from modelward.llm import jobs
 from modelward.llm.jobs_sql import URL_RULE_MATCHES
 from modelward.llm.link_graph import propagate
-from modelward.llm.url_filter import host_scores, judge_urls
+from modelward.llm.url_filter import Rule, host_scores, judge_urls
 from tests.llm.support import bag, table, with_clashing_columns
 
 PAGES = "url string, html string"
@@ -49,11 +49,11 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
         page("feeder.test", "farm.test"),
         page("casino.test", "victim.test"),
         page("victim.test"),
-        page("library.example.net", "review.test"),
+        page("library.org", "review.test"),
         page("review.test", "casino.test"),
     ]
-    rows = table(spark, pages, PAGES)
-    judged = judge_urls(rows, jobs.URL_RULES, host_scores(rows, jobs.URL_RULES))
+    rows, rules = table(spark, pages, PAGES), [*jobs.URL_RULES, Rule("allow", "library.org")]
+    judged = judge_urls(rows, rules, host_scores(rows, rules))
     blocked = {row.host for row in judged.collect() if row.verdict == "block"}
     assert blocked == {"casino.test", "farm.test", "feeder.test"}
 
