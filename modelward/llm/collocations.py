@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from modelward.functions.sql import named
 from modelward.llm.columns import column, text_of
-from modelward.llm.phrase_counts import count_phrases
-from modelward.operators.joins import lane_count, lookup_join, sized_checkpoint
-from modelward.operators.ordering import top_rows
+from modelward.llm.phrase_counts import PhraseCounts, count_phrases
+from modelward.operators.joins import lookup_join, sized_checkpoint
+from modelward.operators.ordering import with_position
 
 UNKNOWN_LANGUAGE = "und"
 # A score is a Dice coefficient in millionths.
 SCORE_SCALE = 1_000_000
 
+_PHRASE = ["lang", "phrase"]
+
 
 def mine_collocations(
     docs: DataFrame,
@@ -37,23 +39,32 @@ def mine_collocations(
     """
     given = F.lit(None) if lang is None else F.make_valid_utf8(column(lang).cast("string"))
     texts = docs.select(*named(lang=F.coalesce(given, F.lit(UNKNOWN_LANGUAGE)), text=text_of(text)))
-    phrases, totals = count_phrases(texts, max_words, min_count)
+    return rank_collocations(count_phrases(texts, max_words, min_count), contained_percent, top)
+
+
+def rank_collocations(counts: PhraseCounts, contained_percent: int, top: int) -> DataFrame:
+    """``mine_collocations`` from finished counts, which can be ranked again without the texts.
+
+    The arithmetic is exact, also where products of counts pass 64 bits.
+    """
+    phrases, totals = counts
     sides = _sides(phrases)
-    parts = phrases.where(f"n_words < {max_words:d}").selectExpr("lang", "phrase AS part", "count")
+    # Of the candidates that contain a phrase, one of those that begin or end with it is commonest.
+    containing = sides.groupBy("lang", *named(phrase="part")).agg(*named(longer="max(a)"))
+    parts = sized_checkpoint(containing.hint("merge").join(phrases.drop("n_words"), _PHRASE))
 
-    counted = lookup_join(sides, parts, ["lang", "part"]).groupBy("lang", "phrase", "a", "cut")
+    part_counts = parts.selectExpr("lang", "phrase AS part", "count")
+    counted = lookup_join(sides, part_counts, ["lang", "part"]).groupBy(*_PHRASE, "a", "cut")
     dice = f"{2 * SCORE_SCALE} * CAST(a AS decimal(20)) div (CAST(l AS decimal(20)) + r) AS score"
     cuts = counted.agg(*named(l="max(if(side = 0, count, 0))", r="max(if(side = 1, count, 0))"))
-    weakest = cuts.groupBy("lang", "phrase", "a").agg(*named(cut=f"min(struct({dice}, cut, l, r))"))
+    weakest = cuts.groupBy(*_PHRASE, "a").agg(*named(cut=f"min(struct({dice}, cut, l, r))"))
 
-    # Of the candidates that contain a phrase, one of those that begin or end with it is commonest.
-    containing = sides.groupBy("lang", *named(phrase="part")).agg(*named(longer="max(a)"))
     is_contained = f"100 * CAST(longer AS decimal(20)) div a >= {contained_percent:d}"
-    standing = weakest.join(containing.hint("merge"), ["lang", "phrase"], "left")
+    standing = weakest.join(parts.hint("merge"), _PHRASE, "left")
     standing = standing.where(f"({is_contained}) IS NOT TRUE")
     ranked = _best(standing.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"), top)
     return lookup_join(ranked, sized_checkpoint(totals), ["lang"], key_source=totals).selectExpr(
-        "lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score"
+        "lang", "position + 1 AS rank", "phrase", "a", "l", "r", "n", "score"
     )
 
 
@@ -69,8 +80,6 @@ def _sides(phrases: DataFrame) -> DataFrame:
 
 
 def _best(candidates: DataFrame, top: int) -> DataFrame:
-    """Rank in lanes first, so that no task sorts all the candidates of a large language."""
+    """Rank range by range, so that no task gets all the candidates of a large language."""
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    lane = F.pmod(F.xxhash64("phrase"), lane_count(candidates.sparkSession))
-    finalists = top_rows(candidates.withColumn("lane", lane), ["lang", "lane"], order, top, "rank")
-    return top_rows(finalists, ["lang"], order, top, "rank")
+    return with_position(candidates, ["lang"], order).where(f"position < {top:d}")

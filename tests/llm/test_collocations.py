@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from modelward.llm import jobs, jobs_sql, phrase_counts
-from modelward.llm.collocations import mine_collocations
+from modelward.llm.collocations import mine_collocations, rank_collocations
 from modelward.llm.suffix_sort import END, frequent_prefixes
 from modelward.llm.word_sieve import build_sieve
 from tests.llm.support import bag, odd_documents, prose, table, with_clashing_columns
@@ -59,6 +59,18 @@ def test_odd_rows_give_the_result_of_plain_counting(session):
     assert bag(mine_collocations(rows, min_count=3, top=25)) == bag(plain_collocations(docs, 3, 25))
 
 
+def test_scores_and_containment_are_exact_beyond_64_bits(spark):
+    a = 5 * 2**59
+    # 'x y z' has exactly 80% of the count of 'x y', and just under 80% of that of 'y z'.
+    f = {"x": 3 * a, "y": 3 * a, "z": a + 5, "x y": a, "y z": a + 1, "x y z": a // 5 * 4}
+    rows = [("en", phrase, len(phrase.split()), count) for phrase, count in f.items()]
+    phrases = table(spark, rows, "lang string, phrase string, n_words int, count bigint")
+    counts = phrase_counts.PhraseCounts(phrases, spark.sql("SELECT 'en' AS lang, 0L AS n"))
+    assert bag(rank_collocations(counts, 80, 9).select("rank", "phrase", "l", "score")) == bag(
+        [(1, "y z", 3 * a, 499_999), (2, "x y z", 3 * a, 399_999)]
+    )
+
+
 def test_very_long_texts_and_longer_phrases(spark):
     docs = [(None, text) for _, text in odd_documents()]
     found = mine_collocations(table(spark, odd_documents()), lang=None, max_words=5, min_count=6)
