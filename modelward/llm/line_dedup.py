@@ -5,7 +5,8 @@ the others are shuffled once into pools of bounded size, and parsed there. A lar
 over several pools, which then exchange their counted votes, so a leaf may have any size.
 
 A long line hardly recurs by chance, so two texts that share it verbatim are enough. Such lines are
-compared by their digests, and one occurrence stays.
+compared by their digests. A long line is also likely to be content, so one occurrence always stays,
+however many texts share it or its template.
 """
 
 import hashlib
@@ -57,7 +58,8 @@ def recurring_lines(
     each other boilerplate. Lines without a word, or with nothing but variables, have no template.
 
     Any other line of more than ``max_short_words`` that two different texts share verbatim is
-    listed with a NULL template, except for its first occurrence in the text of the smallest key.
+    listed with a NULL template. Of such a line, and of a template that long, the first occurrence
+    in the text of the smallest key is not listed, so that no paragraph leaves the corpus entirely.
     """
     texts = spread(docs.select(*named(text_key=_text_key(text), text=text_of(text))))
     lines = texts.mapInArrow(partial(_route_lines, tree=tree), _LINES)
@@ -73,13 +75,7 @@ def recurring_lines(
         parsed = pools.applyInArrow(
             lambda pool, votes: _parse_pool(pool, votes, tree, min_documents), _PARSED
         )
-        parsed = scratch_table(parsed)
-
-        totals = parsed.groupBy("template").agg(F.sum("n_texts").alias("n_documents"))
-        recurring = scratch_table(totals.where(F.col("n_documents") >= min_documents))
-        places = "inline(arrays_zip(text_keys, line_numbers)) AS (text_key, line_number)"
-        found = lookup_join(parsed, recurring, ["template"])
-        found = found.selectExpr(places, "template", "n_documents")
+        found = _template_repeats(scratch_table(parsed), min_documents, max_short_words)
         repeats = _long_repeats(texts, max_short_words)
         repeats = repeats.join(found, ["text_key", "line_number"], "left_anti")
         return keep(checkpoint(found.unionByName(repeats, allowMissingColumns=True)))
@@ -146,6 +142,18 @@ def _digest_long_lines(
         yield long.drop_columns("line").append_column("digest", pa.array(digests, pa.binary()))
 
 
+def _template_repeats(parsed: DataFrame, min_documents: int, max_short_words: int) -> DataFrame:
+    """All occurrences of each recurring template, or all but one if it is long."""
+    places = "arrays_zip(text_keys, line_numbers)"
+    is_long = f"size(split(template, ' ')) > {max_short_words:d}"
+    first = f"min(array_min({places})) FILTER (WHERE {is_long})"
+    templates = parsed.groupBy("template").agg(*named(n_documents="sum(n_texts)", kept=first))
+    recurring = scratch_table(templates.where(F.col("n_documents") >= min_documents))
+    others = f"inline(filter({places}, place -> NOT place <=> kept)) AS (text_key, line_number)"
+    found = lookup_join(parsed, recurring, ["template"])
+    return found.selectExpr(others, "template", "n_documents")
+
+
 def _long_repeats(texts: DataFrame, max_short_words: int) -> DataFrame:
     """All occurrences but one of each long line that different texts share."""
     digest = partial(_digest_long_lines, max_short_words=max_short_words)

@@ -12,6 +12,10 @@ from modelward.llm.line_dedup import drop_lines, recurring_lines
 from tests.llm.support import bag, odd_documents, prose, table, with_clashing_columns, words
 
 
+def after_the_first(places: list[tuple]) -> list[tuple]:
+    return sorted(places, key=lambda at: (hashlib.sha256(at[0].encode()).digest(), at[1]))[1:]
+
+
 def without_recurring_lines(docs: list[tuple]) -> list[tuple]:
     lines = {}
     for text in {text for _, text in docs if text}:
@@ -26,13 +30,15 @@ def without_recurring_lines(docs: list[tuple]) -> list[tuple]:
         template = tuple(cell[-1] if 2 * votes[cell] > bulk else "<*>" for cell in cells)
         if set(template) != {"<*>"}:
             holders[template].append(place)
-    dropped = {place for places in holders.values() if len(dict(places)) >= 5 for place in places}
+    dropped = set()
+    for template, places in holders.items():
+        if len(dict(places)) >= 5:
+            dropped.update(after_the_first(places) if len(template) > 50 else places)
     verbatim = defaultdict(list)
     for text, number in (place for place, cells in lines.items() if len(cells) > 50):
         verbatim[text.split("\n")[number].encode().strip()].append((text, number))
     for places in (places for places in verbatim.values() if len(dict(places)) >= 2):
-        places.sort(key=lambda place: (hashlib.sha256(place[0].encode()).digest(), place[1]))
-        dropped.update(places[1:])
+        dropped.update(after_the_first(places))
 
     rows = []
     for doc_id, text in docs:
@@ -64,7 +70,7 @@ def test_variable_fields_do_not_hide_boilerplate(session):
     assert bag(cleaned.drop("_text_key")) == bag(without_recurring_lines(docs))
 
 
-def test_a_long_line_in_a_few_texts_stays_once(session):
+def test_a_long_line_stays_once_however_many_texts_share_it(session):
     twice, four_times, five_times, lone = (prose(seed, 51) for seed in range(4))
     short = prose(4, 50)
     shared = [twice, f" {twice}\r\n{twice}", *[four_times] * 4, *[five_times] * 5, *[short] * 4]
@@ -73,7 +79,19 @@ def test_a_long_line_in_a_few_texts_stays_once(session):
     rows = table(session, docs)
     cleaned = drop_lines(rows, recurring_lines(rows)).collect()
     left = Counter(line.strip() for row in cleaned for line in row.text.split("\n"))
-    assert [left[line] for line in (twice, four_times, five_times, short, lone)] == [1, 1, 0, 4, 4]
+    assert [left[line] for line in (twice, four_times, five_times, short, lone)] == [1, 1, 1, 4, 4]
+    assert bag(cleaned) == bag(without_recurring_lines(docs))
+
+
+def test_near_copies_leave_one_whole_text(session):
+    def version(n: int) -> str:
+        return "\n".join(f"{prose(seed, 60)} edition{n} {prose(-seed, 20)}" for seed in (1, 2, 3))
+
+    docs = [(n, f"{version(n)}\n{prose(4, 70)}") for n in range(40)]
+    rows = table(session, docs)
+    cleaned = drop_lines(rows, recurring_lines(rows)).collect()
+    [survivor] = [row for row in cleaned if row.text]
+    assert survivor.text == dict(docs)[survivor.doc_id]
     assert bag(cleaned) == bag(without_recurring_lines(docs))
 
 
