@@ -7,16 +7,17 @@ from modelward.functions.sql import named
 from modelward.functions.text import terms
 from modelward.operators.drift import Binning, compare_bins, with_psi
 from modelward.operators.embeddings import embedding_shape
-from modelward.operators.joins import side_by_side
+from modelward.operators.joins import lookup_join, side_by_side, sized_checkpoint
 from modelward.operators.metrics import label_summary
 from modelward.operators.ordering import latest
 from modelward.sources.csv_records import patient_records, quarantined, question_records, valid
 from modelward.sources.manifests import checksums, compare_manifests
 from modelward.sources.npy import Shards, decode_shards
+from modelward.sources.range_manifests import compare_ranges, range_checksums
 from modelward.sources.schemas import LABEL, MEDIAN_FILLED, MONITORED, PATIENT_RECORD
 from modelward.sources.sinks import write_report, write_table
 from modelward.sources.tables import read_table
-from modelward.workspace import checkpoint, concurrently, output_folder, spread
+from modelward.workspace import checkpoint, concurrently, output_folder, scratch_scope, spread
 
 __all__ = [
     "ingest_patient_csv",
@@ -25,6 +26,7 @@ __all__ = [
     "delivery_quality",
     "file_manifest",
     "verify_mirror_files",
+    "locate_mirror_damage",
     "dataset_summary",
 ]
 
@@ -105,6 +107,28 @@ def verify_mirror_files(
     return statuses
 
 
+def locate_mirror_damage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, range_bytes: int = 4096
+) -> DataFrame:
+    """Name the byte ranges in which the mirror differs, so that only those need be sent again.
+
+    Whole-file checksums find the paths that differ, and only these are digested range by range.
+    Should a store hold a path twice, the higher file id counts. Writes the ``damaged_ranges``.
+    """
+    folder = output_folder(spark, output_dir, "locate_mirror_damage")
+    files = _files(spark, data_dir)
+    current = latest(checksums(files), ["store", "file_path"], ["file_id"])
+    paths = current.where("store IN ('origin', 'mirror')").groupBy("file_path")
+    is_intact = "count(*) = 2 AND min(sha256) = max(sha256)"
+    paths = paths.agg(*named(file_ids="collect_list(file_id)", is_intact=is_intact))
+    with scratch_scope():
+        suspects = paths.where("NOT is_intact").selectExpr("explode(file_ids) AS file_id")
+        files = lookup_join(files, sized_checkpoint(suspects), ["file_id"], "left_semi")
+        ranges = range_checksums(files, range_bytes)
+        statuses = compare_ranges(*(ranges.where(f"store = '{s}'") for s in ("origin", "mirror")))
+        return write_table(statuses.where("status != 'ok'"), f"{folder}/damaged_ranges")
+
+
 def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise a release by its label rates, vocabulary size and embedding shapes.
 

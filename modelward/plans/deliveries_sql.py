@@ -16,6 +16,27 @@ FROM (FROM dataset_files WHERE store = 'origin') o
 FULL JOIN (FROM dataset_files WHERE store = 'mirror') m USING (file_path)
 """
 
+DAMAGED_RANGES = """
+WITH files AS (
+    FROM dataset_files
+    QUALIFY row_number() OVER (PARTITION BY store, file_path ORDER BY file_id DESC) = 1
+), ranges AS (
+    SELECT store, file_path, unnest(list_transform(
+        range(0, greatest(octet_length(payload), 1), 4096),
+        lambda n: {'start': n, 'content': payload[n + 1:n + 4096]}
+    ), recursive := true)
+    FROM files
+)
+SELECT file_path, start,
+       octet_length(o.content) AS origin_bytes, octet_length(m.content) AS mirror_bytes,
+       CASE WHEN m.content IS NULL THEN 'missing' WHEN o.content IS NULL THEN 'unexpected'
+            WHEN origin_bytes != mirror_bytes THEN 'size_differs'
+            ELSE 'content_differs' END AS status
+FROM (FROM ranges WHERE store = 'origin') o
+FULL JOIN (FROM ranges WHERE store = 'mirror') m USING (file_path, start)
+WHERE o.content IS DISTINCT FROM m.content
+"""
+
 _SHAPE = "[count(embedding), coalesce(max(len(embedding)), 0)]"
 
 DATASET_SUMMARY = f"""

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelward.functions.sql import literal, literals
+from modelward.functions.sql import literal, literals, named
 from modelward.operators.embeddings import unusable_vectors, usable_vectors
 from modelward.operators.joins import lookup_join, sized_checkpoint, stack
 from modelward.operators.ordering import latest, with_position
@@ -20,11 +20,12 @@ from modelward.sources.manifests import (
 )
 from modelward.sources.npy import read_embeddings
 from modelward.sources.npy_export import write_embeddings, write_matrix
+from modelward.sources.range_manifests import RANGE_BYTES, compare_ranges, range_manifest
 from modelward.sources.schemas import FREE_TEXT_TABLES, PATIENT_RECORD, TABLES
-from modelward.sources.sinks import write_csv, write_csv_file, write_report, write_table
+from modelward.sources.sinks import load_table, write_csv, write_csv_file, write_report, write_table
 from modelward.sources.storage import PLAIN_PATH, list_in_tasks, locate_output, write_files
 from modelward.sources.tables import InputError, read_table
-from modelward.workspace import checkpoint, concurrently, output_folder
+from modelward.workspace import checkpoint, concurrently, output_folder, scratch_scope
 
 __all__ = [
     "publish_dataset_release",
@@ -32,6 +33,8 @@ __all__ = [
     "consolidate_embedding_matrix",
     "load_embedding_matrix",
     "folder_manifest",
+    "folder_range_manifest",
+    "verify_folder_ranges",
     "unpack_dataset_files",
 ]
 
@@ -132,6 +135,53 @@ def folder_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_manifest(spark, path)
 
 
+def folder_range_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Record a SHA-256 for every ``range_bytes`` of each file below any folder, as ``ranges``.
+
+    Unlike in ``folder_manifest``, a single huge file keeps all executors busy.
+    """
+    path = f"{output_folder(spark, output_dir, 'folder_range_manifest')}/ranges"
+    with scratch_scope():
+        ranges = range_manifest(spark, data_dir, range_bytes)
+        return write_table(ranges.selectExpr("*", f"{range_bytes:d}L AS range_bytes"), path)
+
+
+def verify_folder_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    manifest_dir: str | None = None,
+) -> DataFrame:
+    """Check a copy of a folder range by range, and tell how much of each file to fetch again.
+
+    ``manifest_dir`` is the output of ``folder_range_manifest`` on the original. Without it the
+    folder is read twice, which shows whether it is at rest and its store reads back reliably.
+    Writes the ``damaged_ranges``, and returns a row for every file of either side.
+    """
+    folder = output_folder(spark, output_dir, "verify_folder_ranges")
+    if manifest_dir is None:
+        folder_range_manifest(spark, data_dir, folder)
+    expected = load_table(spark, f"{manifest_dir or folder}/ranges")
+    cut = expected.select("range_bytes").head()
+    with scratch_scope() as keep:
+        found = range_manifest(spark, data_dir, cut.range_bytes if cut else RANGE_BYTES)
+        statuses = keep(checkpoint(compare_ranges(expected, found)))
+    write_table(statuses.where("status != 'ok'"), f"{folder}/damaged_ranges")
+    summary = named(
+        expected_bytes="sum(origin_bytes)",
+        found_bytes="sum(mirror_bytes)",
+        n_ranges="count(*)",
+        n_damaged="count_if(status != 'ok')",
+        bytes_to_fetch="coalesce(sum(origin_bytes) FILTER (WHERE status != 'ok'), 0)",
+    )
+    return statuses.groupBy("file_path").agg(*summary)
+
+
 def unpack_dataset_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

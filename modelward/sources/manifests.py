@@ -1,7 +1,7 @@
 """Checksums of dataset files, and the comparison of a copy with its original."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -76,7 +76,9 @@ def check_folder(spark: SparkSession, path: str, manifest_path: str) -> DataFram
     return statuses.where("status != 'ok'")
 
 
-def compare_manifests(origin: DataFrame, mirror: DataFrame) -> DataFrame:
+def compare_manifests(
+    origin: DataFrame, mirror: DataFrame, on: Sequence[str] = ("file_path",)
+) -> DataFrame:
     """``origin_bytes``, ``mirror_bytes`` and the ``status`` of every path in either manifest."""
     status = """CASE
         WHEN mirror_bytes IS NULL THEN 'missing'
@@ -85,7 +87,7 @@ def compare_manifests(origin: DataFrame, mirror: DataFrame) -> DataFrame:
         WHEN NOT expected <=> found THEN 'content_differs'
         ELSE 'ok'
     END AS status"""
-    origin = origin.selectExpr("file_path", "n_bytes AS origin_bytes", "sha256 AS expected")
-    mirror = mirror.selectExpr("file_path", "n_bytes AS mirror_bytes", "sha256 AS found")
-    joined = origin.join(mirror, "file_path", "full")
-    return joined.selectExpr("file_path", "origin_bytes", "mirror_bytes", status)
+    origin = origin.selectExpr(*on, "n_bytes AS origin_bytes", "sha256 AS expected")
+    mirror = mirror.selectExpr(*on, "n_bytes AS mirror_bytes", "sha256 AS found")
+    joined = origin.join(mirror, list(on), "full")
+    return joined.selectExpr(*on, "origin_bytes", "mirror_bytes", status)

@@ -78,6 +78,7 @@ SQL_OF = {
     text.tfidf_retrieval: text_sql.TFIDF_RETRIEVAL,
     deliveries.file_manifest: deliveries_sql.FILE_MANIFEST,
     deliveries.verify_mirror_files: deliveries_sql.MIRROR_STATUS,
+    deliveries.locate_mirror_damage: deliveries_sql.DAMAGED_RANGES,
     deliveries.dataset_summary: deliveries_sql.DATASET_SUMMARY,
     releases.export_table_file: releases_sql.GUIDES_FILE,
     releases.unpack_dataset_files: releases_sql.UNPACKED_FILES,
