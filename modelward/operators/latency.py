@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from modelward.functions.measures import repeatable_sum
 from modelward.functions.sql import finite, literals, named, quoted
-from modelward.operators.quantiles import quantile, rank_values
+from modelward.operators.joins import side_by_side
+from modelward.operators.quantiles import column_quantiles, quantile, rank_values
+from modelward.workspace import block_bytes, checkpoint, estimated_bytes
 
 SKETCH_ACCURACY = 10000
 
@@ -28,18 +30,25 @@ def latency_summary(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """``n_batches``, the mean and exact 95th percentile of the time per query, and throughput."""
-    counts = (
-        timed_batches(timings, elapsed_ms, n_queries)
-        .groupBy(*by, *named(value="ms_per_query"))
-        .agg(*named(n="count(*)", queries=F.sum(n_queries), ms=F.sum(elapsed_ms)))
-    )
-    summary = named(
-        n_batches="coalesce(sum(n), 0)",
-        avg_ms_per_query=f"{repeatable_sum('n * value')} / sum(n)",
-        p95_ms_per_query=quantile(Fraction(95, 100)),
-        queries_per_second="try_divide(1000D * sum(queries), sum(ms))",
-    )
-    return rank_values(counts, by).groupBy(*by).agg(*summary)
+    measures = named(value="ms_per_query", queries=quoted(n_queries), ms=quoted(elapsed_ms))
+    batches = timed_batches(timings, elapsed_ms, n_queries).select(*by, *measures)
+    summary = {
+        "n_batches": "coalesce(sum(n), 0)",
+        "avg_ms_per_query": f"{repeatable_sum('n * value')} / sum(n)",
+        "p95_ms_per_query": quantile(Fraction(95, 100)),
+        "queries_per_second": "try_divide(1000D * sum(queries), sum(ms))",
+    }
+    if by or estimated_bytes(batches) <= block_bytes(timings.sparkSession):
+        sizes = named(n="count(*)", queries="sum(queries)", ms="sum(ms)")
+        counts = batches.groupBy(*by, "value").agg(*sizes)
+        return rank_values(counts, by).groupBy(*by).agg(*named(**summary))
+
+    # Times hardly ever tie, so in a large log only those near the percentile are ranked.
+    batches = checkpoint(batches).withColumn("n", F.lit(1))
+    sums = {name: sql for name, sql in summary.items() if name != "p95_ms_per_query"}
+    tail = column_quantiles(batches, ["value"], [0.95])
+    tail = tail.selectExpr("quantiles[0] AS p95_ms_per_query")
+    return side_by_side(batches.agg(*named(**sums)), tail).select(*summary)
 
 
 def sketched_latency(

@@ -7,6 +7,7 @@ import pytest
 
 from modelward.operators import brackets, quantiles
 from modelward.operators.drift import Binning, baseline_bins, quantile_edges
+from modelward.operators.latency import latency_summary
 from modelward.operators.quantiles import column_medians, even_positions, feature_profile, rank_near
 from modelward.workspace import BLOCK_SETTING
 from tests.support.compare import assert_same_rows
@@ -77,6 +78,19 @@ def test_any_quantiles_are_those_of_numpy(sides, values):
         quantiles.column_quantiles(sides[0], COLUMNS, [50])
 
 
+@pytest.mark.parametrize("elapsed_ms", ["tied", "gappy", "void"])
+def test_a_large_timing_log_is_summarised_through_brackets(sides, elapsed_ms, monkeypatch):
+    def noted(*arguments):
+        sketched.append(arguments)
+        return sketch_columns(*arguments)
+
+    sketch_columns, sketched = brackets.sketch_columns, []
+    monkeypatch.setattr(brackets, "sketch_columns", noted)
+    logs = (side.selectExpr("*", "site + 1 AS n_queries") for side in sides)
+    assert_same_rows(*(latency_summary(log, elapsed_ms) for log in logs), tolerance=1e-9)
+    assert len(sketched) == 1
+
+
 def test_only_the_values_in_brackets_are_ranked(sides):
     ranked = rank_near(sides[1], ["smooth"], [], even_positions(10))
     n_ranked, n_values = ranked.selectExpr("count(*)", "sum(n)").head()
