@@ -1,5 +1,6 @@
 """The shared folder for intermediate data, and the size limits that steer physical plans."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,6 +10,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
@@ -221,8 +223,13 @@ def in_tasks(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     A task has one core and a single-threaded BLAS. The driver's has a thread for every core that it
     can see, and is tens of times slower at small problems once it must share those cores.
     """
-    numbers = spark.sparkContext.range(len(steps), numSlices=len(steps))
-    return numbers.map(lambda number: steps[number]()).collect()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield pa.record_batch({"result": [pickle.dumps(steps[number]())]})
+
+    results = spark.range(0, len(steps), 1, len(steps)).mapInArrow(run, "result binary")
+    return [pickle.loads(row.result) for row in results.collect()]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
