@@ -3,8 +3,8 @@
 Each positive of an anchor opens a window of scores, and these windows overlap. Their upper limits
 cut the scores into disjoint slots, so that a row falls into at most one. Every task keeps the best
 few rows of each slot. A window's answer is then the head of its own slot and all lower ones, merged
-in descending order. So the corpus is scanned once for the positives and once for all windows
-together, and it is never shuffled.
+in descending order. So the corpus is scanned once for the positives, where an anchor meets only the
+rows of its own label, and once for all windows together. It is never shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelward.functions.matrices import runs
 from modelward.functions.sql import named
 from modelward.llm.integer_vectors import (
     Finds,
@@ -114,17 +115,20 @@ def _positives(
 ) -> Iterator[pa.RecordBatch]:
     """Kernel for each anchor's best other rows of its own label, all in slot 0."""
     vectors, own_ids = as_matrix(anchors["vector"]), anchors["id"].to_numpy()
-    best, own_labels = Shortlists(len(anchors), k), _label_codes(anchors, anchors)
+    best, by_label = Shortlists(len(anchors), k), dict(runs(_label_codes(anchors, anchors)))
+
+    def finds_among(kin: Shard, own: np.ndarray, floors: np.ndarray) -> Iterator[Finds]:
+        for panel, weights in kin.panels(vectors[own]):
+            lists, scores = own[panel], weights @ kin.postings
+            rows, docs = _cells(scores >= floors[lists, None])
+            is_other = kin.ids[docs] != own_ids[lists[rows]]
+            rows, docs = rows[is_other], docs[is_other]
+            yield lists[rows], kin.ids[docs], scores[rows, docs]
 
     def finds(shard: Shard, floors: np.ndarray) -> Iterator[Finds]:
-        labels = _label_codes(shard.rows, anchors)
-        for panel, weights in shard.panels(vectors):
-            scores = weights @ shard.postings
-            rows, docs = _cells(scores >= floors[panel, None])
-            is_other = shard.ids[docs] != own_ids[panel[rows]]
-            wanted = is_other & (labels[docs] == own_labels[panel[rows]])
-            rows, docs = rows[wanted], docs[wanted]
-            yield panel[rows], shard.ids[docs], scores[rows, docs]
+        for code, places in runs(_label_codes(shard.rows, anchors)):
+            if code in by_label:
+                yield from finds_among(shard.take(places), by_label[code], floors)
 
     for shard in shards(blocks, vectors):
         best.add(finds(shard, shard.comparable(best.floors(shard))))

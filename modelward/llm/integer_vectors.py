@@ -70,6 +70,10 @@ class Shard(NamedTuple):
     postings: np.ndarray
     reach: int
 
+    def take(self, places: np.ndarray) -> "Shard":
+        """The shard of just the rows at some ascending places."""
+        return Shard(self.rows.take(places), self.ids[places], self.postings[:, places], self.reach)
+
     def panels(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The numbers and the vectors of as many probes at a time as may be scored together."""
         step = max(_PANEL_CELLS // max(self.postings.shape), 1)
