@@ -1,10 +1,15 @@
 """Conversions between Arrow columns and NumPy matrices, for use inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
+# How much input array code takes on at a time. Its temporary arrays are many times as large.
+STEP_BYTES = 4 << 20
+
 
 def from_lists(column: pa.Array) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
@@ -38,13 +43,17 @@ def to_binary(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())
 
 
+def slices_of(batch: pa.RecordBatch, max_bytes: int = STEP_BYTES) -> list[pa.RecordBatch]:
+    """Cut a batch, without copying it, into non-empty slices of about ``max_bytes`` at most."""
+    rows = max(1, batch.num_rows * max_bytes // max(batch.nbytes, 1))
+    return [batch.slice(start, rows) for start in range(0, batch.num_rows, rows)]
+
+
 def blocks_of(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup a task's batches into non-empty blocks of about ``max_bytes`` at most."""
     pending, size = [], 0
     for batch in batches:
-        rows = max(1, batch.num_rows * max_bytes // max(batch.nbytes, 1))
-        for start in range(0, batch.num_rows, rows):
-            piece = batch.slice(start, rows)
+        for piece in slices_of(batch, max_bytes):
             if pending and size + piece.nbytes > max_bytes:
                 yield pa.concat_batches(pending)
                 pending, size = [], 0
@@ -54,6 +63,23 @@ def blocks_of(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.
         yield pa.concat_batches(pending)
 
 
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys_of: Callable[[pa.RecordBatch], pa.Array | np.ndarray]
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each key of rows that come in key order, with its rows as a stream. Nothing is held."""
+
+    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
+        last = -np.inf
+        for batch in filter(len, batches):
+            keys = np.asarray(keys_of(batch))
+            if keys[0] < last or np.any(keys[1:] < keys[:-1]):
+                raise ValueError("the rows of a task are not in the order of their keys")
+            last = keys[-1]
+            yield from ((key, batch.slice(at[0], len(at))) for key, at in runs(keys))
+
+    return ((key, map(itemgetter(1), own)) for key, own in groupby(cut(), itemgetter(0)))
+
+
 def runs(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key with the ascending positions at which it occurs."""
     order = np.argsort(keys, kind="stable")

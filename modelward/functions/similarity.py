@@ -61,9 +61,12 @@ class Screen:
         return scores
 
     def best(
-        self, k: int, panels: Iterable[Panel] | None = None
+        self, k: int, panels: Iterable[Panel] | None = None, to_reach: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, columns and scores of each query's best ``k`` pairs; ties go to lower columns."""
+        """Rows, columns and scores of each query's best ``k`` pairs; ties go to lower columns.
+
+        Pairs that are sure to fall short of their query's score ``to_reach`` are left out.
+        """
         floors = np.full((len(self.queries), k), -np.inf, self.left.dtype)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for rows, columns in self.panels() if panels is None else panels:
@@ -77,7 +80,8 @@ class Screen:
             row, column = np.divmod(np.flatnonzero(contenders), len(columns))
             found.append((rows[row], columns[column], upper[row, column]))
         rows, columns, upper = map(np.concatenate, zip(*found))
-        rows, columns = (side[upper >= floors[rows, 0]] for side in (rows, columns))
+        least = floors[:, 0] if to_reach is None else np.maximum(floors[:, 0], to_reach)
+        rows, columns = (side[upper >= least[rows]] for side in (rows, columns))
         scores = self.exact(rows, columns)
         kept = leaders(rows, columns, scores, k)
         return rows[kept], columns[kept], scores[kept]
@@ -109,6 +113,13 @@ def leaders(groups: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     return order[np.arange(len(order)) - np.searchsorted(in_order, in_order) < k]
 
 
+def last_places(groups: np.ndarray, scores: np.ndarray, n_groups: int, k: int) -> np.ndarray:
+    """The lowest score among each group's ``leaders``; minus infinity while it has under ``k``."""
+    lowest = np.where(np.bincount(groups, minlength=n_groups) == k, np.inf, -np.inf)
+    np.minimum.at(lowest, groups, scores)
+    return lowest
+
+
 def copy_groups(vectors: np.ndarray) -> np.ndarray:
     """For each row, the position of the first row identical to it."""
     first: dict[bytes, int] = {}

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import from_lists, runs
-from modelward.functions.similarity import Panel, Screen, copy_groups, leaders, unit_rows
+from modelward.functions.matrices import from_lists, runs, slices_of
+from modelward.functions.similarity import Screen, copy_groups, last_places, leaders, unit_rows
 from modelward.functions.sql import named
 from modelward.functions.vectors import dot
 from modelward.operators.joins import lookup_join, stack
@@ -102,19 +102,25 @@ def best_pairs(
 ) -> Iterator[pa.RecordBatch]:
     """Kernel for the best ``k`` documents; queries that list ``cells`` look only in those."""
     scaled = unit_rows if cosine else np.asarray
-    vectors = scaled(from_lists(queries["embedding"]))
-    best = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
+    slices = slices_of(queries)
+    best = [(np.empty(0, int), np.empty(0, np.int64), np.empty(0))] * len(slices)
     for block in blocks:
         block = contenders(block, k)
-        screen, panels = Screen(vectors, scaled(from_lists(block["embedding"]))), None
-        if "cells" in queries.column_names:
-            panels = _cell_panels(screen, queries["cells"], block["cell_id"].to_numpy())
-        rows, columns, scores = screen.best(k, panels)
-        found = rows, block["doc_id"].to_numpy()[columns], scores
-        merged = [np.concatenate(pair) for pair in zip(best, found)]
-        winners = leaders(*merged, k)
-        best = tuple(column[winners] for column in merged)
-    yield _pairs(queries["q_id"].take(best[0]), *best[1:])
+        docs, ids = scaled(from_lists(block["embedding"])), block["doc_id"].to_numpy()
+        for number, some in enumerate(slices):
+            asking, visits = _visits(some, block)
+            if not len(asking):
+                continue
+            screen = Screen(scaled(from_lists(some["embedding"])[asking]), docs)
+            panels = (panel for visit in visits for panel in screen.panels(*visit))
+            to_reach = last_places(best[number][0], best[number][2], len(some), k)
+            rows, columns, scores = screen.best(k, panels, to_reach[asking])
+            found = asking[rows], ids[columns], scores
+            merged = [np.concatenate(pair) for pair in zip(best[number], found)]
+            winners = leaders(*merged, k)
+            best[number] = tuple(column[winners] for column in merged)
+    for some, (rows, doc_ids, scores) in zip(slices, best):
+        yield _pairs(some["q_id"].take(rows), doc_ids, scores)
 
 
 def contenders(docs: pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -124,11 +130,15 @@ def contenders(docs: pa.RecordBatch, k: int) -> pa.RecordBatch:
     return docs.take(kept[np.argsort(ids[kept])])
 
 
-def _cell_panels(screen: Screen, probed: pa.Array, cell_ids: np.ndarray) -> Iterator[Panel]:
-    members, probers = dict(runs(cell_ids)), pc.list_parent_indices(probed).to_numpy()
-    for cell, visits in runs(probed.flatten().to_numpy()):
-        if cell in members:
-            yield from screen.panels(probers[visits], members[cell])
+def _visits(queries: pa.RecordBatch, docs: pa.RecordBatch) -> tuple[np.ndarray, list[tuple]]:
+    """The queries that look at a block, and which of those look at which of its documents."""
+    if "cells" not in queries.column_names:
+        return np.arange(len(queries)), [(np.arange(len(queries)), np.arange(len(docs)))]
+    members, cells = dict(runs(docs["cell_id"].to_numpy())), queries["cells"].flatten().to_numpy()
+    is_here = np.isin(cells, list(members))
+    visitors = pc.list_parent_indices(queries["cells"]).to_numpy()[is_here]
+    asking, rows = np.unique(visitors, return_inverse=True)
+    return asking, [(rows[visits], members[cell]) for cell, visits in runs(cells[is_here])]
 
 
 def _close_pairs(

@@ -4,11 +4,13 @@ Each block is packed once into a few byte strings and stored in a bucket of its
 row per text are stored in matching buckets, so neither is ever shuffled; only term rows move. These
 are float32 vectors keyed by the 64-bit hash of the term. Those of the most widely used terms are
 broadcast, as far as the limit allows. The others are sent to just the blocks that use them, so the
-vocabulary can be of any size.
+vocabulary can be of any size. A task holds the rows of its block's terms, while those of its texts
+stream through it a few at a time.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import from_binary, pieces, runs, to_binary
+from modelward.functions.matrices import (
+    STEP_BYTES,
+    blocks_of,
+    from_binary,
+    pieces,
+    runs,
+    slices_of,
+    sorted_groups,
+    to_binary,
+)
 from modelward.functions.sql import named
 from modelward.operators.vector_sums import VECTOR_ROWS, sum_by_key, vector_rows
 from modelward.workspace import (
@@ -31,9 +42,10 @@ from modelward.workspace import (
 )
 
 # Blocks, their results and the term rows sent to them all take this form. ``part`` says what a row
-# is: one of a block's packed arrays, the row of a text or of a term, or something else.
+# is: one of a block's packed arrays, the row of a term or of a text, or something else. Tasks
+# receive them in that order.
 BLOCK_ROWS = f"block bigint, part int, {VECTOR_ROWS}"
-PACKED, TEXT, TERM, OTHER = range(4)
+PACKED, TERM, TEXT, OTHER = range(4)
 # A term's row, and the blocks that use the term.
 ADDRESSED_ROWS = f"{VECTOR_ROWS}, blocks array<bigint>"
 
@@ -66,15 +78,30 @@ class Block(NamedTuple):
         """The block's lowest id. Like all its ids, that hashes to the block's bucket."""
         return int(self.item_ids[0])
 
+    def steps(self) -> Iterator["Block"]:
+        """The block's texts, a few at a time and in order. The terms keep their numbers."""
+        for start in range(0, len(self.item_ids), _ROWS_PER_BATCH):
+            own = slice(*np.searchsorted(self.rows, np.int32([start, start + _ROWS_PER_BATCH])))
+            yield self._replace(
+                item_ids=self.item_ids[start : start + _ROWS_PER_BATCH],
+                rows=self.rows[own] - start,
+                columns=self.columns[own],
+                weights=self.weights[own],
+            )
+
     def times(self, per_term: np.ndarray) -> np.ndarray:
         """The block times one row per term, giving one row per text."""
-        return _weighted_sums(self.rows, self.columns, self.weights, per_term, np.float64)
+        product = np.empty((len(self.item_ids), per_term.shape[1]))
+        for rows, sums in _weighted_sums(self.rows, self.columns, self.weights, per_term):
+            product[rows] = sums
+        return product
 
-    def transposed_times(self, per_text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The transposed block times one row per text, giving one row per ``wanted`` term."""
+    def add_transposed(self, per_text: np.ndarray, wanted: np.ndarray, totals: np.ndarray) -> None:
+        """Add the transposed block times one row per text to one row per ``wanted`` term."""
         own = wanted[self.columns]
         columns = (wanted.cumsum() - 1)[self.columns[own]]
-        return _weighted_sums(columns, self.rows[own], self.weights[own], per_text, np.float32)
+        for rows, sums in _weighted_sums(columns, self.rows[own], self.weights[own], per_text):
+            totals[rows] += sums
 
     def as_rows(
         self, part: int, vectors: np.ndarray, keys: np.ndarray | None = None
@@ -86,8 +113,10 @@ class Block(NamedTuple):
             yield _labelled(self.label, part, keys[some], to_binary(vectors[some]))
 
 
-# A kernel takes a block, its terms' rows and its texts' rows, and yields batches.
-Kernel = Callable[[Block, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
+# A block's ``steps``, each with the rows of its texts.
+Steps = Iterator[tuple[Block, np.ndarray]]
+# A kernel takes a block, its terms' rows and its steps, and yields batches.
+Kernel = Callable[[Block, np.ndarray, Steps], Iterable[pa.RecordBatch]]
 
 
 class TermRows(NamedTuple):
@@ -117,7 +146,8 @@ class BlockedMatrix(NamedTuple):
         users = named(item_id="min(item_id)", is_private=f"min({bucket}) = max({bucket})")
         private = entries.groupBy("key").agg(*users).where("is_private").drop("is_private")
         rows = entries.unionByName(private, True).repartition(n_blocks, "item_id")
-        blocks = bucketed_table(rows.mapInArrow(_pack, BLOCK_ROWS), "block", n_blocks)
+        packed = rows.sortWithinPartitions("item_id", "key").mapInArrow(_pack, BLOCK_ROWS)
+        blocks = bucketed_table(packed, "block", n_blocks)
         release(entries)
         return cls(blocks, n_texts, n_blocks)
 
@@ -130,12 +160,14 @@ class BlockedMatrix(NamedTuple):
     ) -> DataFrame:
         """Run ``kernel`` on each block, in the bucket where it lies.
 
-        ``texts`` is an earlier result from ``store``, of which the ``TEXT`` rows are used. A term
-        without a row gets zeros; a side that is not given is a matrix without columns.
+        ``texts`` is an earlier result from ``store``. Its ``TEXT`` rows are used, and along with
+        ``terms`` so are its ``TERM`` rows. A term without a row gets zeros; a side that is not
+        given is a matrix without columns.
         """
-        rows, width, common = self.blocks, 0, None
-        if texts is not None:
-            rows = rows.union(texts.where(f"part = {TEXT}"))
+        rows, width, common, has_texts = self.blocks, 0, None, texts is not None
+        if has_texts:
+            used = [TEXT] if terms is None else [TERM, TEXT]
+            rows = rows.union(texts.where(F.col("part").isin(used)))
         if terms is not None:
             width = terms.width
             common = broadcast(rows.sparkSession, terms.common.to_batches(_ROWS_PER_BATCH))
@@ -143,16 +175,21 @@ class BlockedMatrix(NamedTuple):
                 rows = rows.union(self._sent_to_blocks(terms.routed))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = {PACKED: [], TEXT: [], TERM: list(common.value) if common else []}
-            for batch in batches:
-                for part, positions in runs(batch["part"].to_numpy()):
-                    parts[part].append(batch.take(positions))
-            block = _unpack(parts.pop(PACKED))
-            text_width = sum(len(batch["vector"][0].as_py()) // 4 for batch in parts[TEXT][:1])
-            per_text = _gathered(np.arange(len(block.item_ids)), text_width, parts.pop(TEXT))
-            yield from kernel(block, _gathered(block.keys, width, parts.pop(TERM)), per_text)
-
-        return rows.groupBy("block").applyInArrow(run, schema)
+            parts = sorted_groups(batches, itemgetter("part"))
+            block = _unpack(next(parts)[1])
+            per_term = np.zeros((len(block.keys), width), np.float32)
+            _gather(per_term, block.keys, common.value if common else [])
+            part, own = next(parts, (None, []))
+            if part == TERM:
+                _gather(per_term, block.keys, own)
+                part, own = next(parts, (None, []))
+            bare = ((step, np.empty((len(step.item_ids), 0))) for step in block.steps())
+            yield from kernel(block, per_term, _with_text_rows(block, own) if has_texts else bare)
+
+        # Spark plans no shuffle for this, as all rows already lie in their buckets.
+        placed = rows.repartition(self.n_blocks, "block")
+        in_order = placed.sortWithinPartitions("block", "part", "key")
+        return in_order.groupBy("block").applyInArrow(run, schema)
 
     def store(self, results: DataFrame) -> DataFrame:
         """Write the ``BLOCK_ROWS`` that ``apply`` gives into the buckets of their blocks."""
@@ -165,9 +202,12 @@ class BlockedMatrix(NamedTuple):
         remembers its senders, and so finds its way back without a join.
         """
 
-        def parts(block: Block, _: np.ndarray, per_text: np.ndarray) -> Iterator[pa.RecordBatch]:
+        def parts(block: Block, _: np.ndarray, steps: Steps) -> Iterator[pa.RecordBatch]:
             shared = ~block.is_private
-            return block.as_rows(TERM, block.transposed_times(per_text, shared), block.keys[shared])
+            totals = np.zeros((shared.sum(), width), np.float32)
+            for step, per_text in steps:
+                step.add_transposed(per_text, shared, totals)
+            return block.as_rows(TERM, totals, block.keys[shared])
 
         def total(rows: DataFrame, *lane: str) -> DataFrame:
             by_term = rows.repartition(self.n_blocks, "key", *map(F.expr, lane))
@@ -183,7 +223,7 @@ class BlockedMatrix(NamedTuple):
     def term_rows(self, vectors: DataFrame, n_rows: int, width: int) -> TermRows:
         """Prepare any ``VECTOR_ROWS`` of a measured shape, one per term, for ``apply``."""
 
-        def keys_of(block: Block, *_: np.ndarray) -> Iterator[pa.RecordBatch]:
+        def keys_of(block: Block, *_: object) -> Iterator[pa.RecordBatch]:
             labels = np.full(len(block.keys), block.label)
             yield pa.record_batch({"key": block.keys, "block": labels})
 
@@ -243,26 +283,47 @@ def _labelled(label: int, part: int, keys: np.ndarray, vectors: pa.Array) -> pa.
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack a block's entries, an array to a row. Rows without a weight name its private terms."""
-    if batches := list(filter(len, batches)):
-        table = pa.Table.from_batches(batches)
-        entries = table.drop_null().sort_by([("item_id", "ascending"), ("key", "ascending")])
-        item_ids, rows = np.unique(entries["item_id"].to_numpy(), return_inverse=True)
-        keys, columns = np.unique(entries["key"].to_numpy(), return_inverse=True)
-        is_private = np.isin(keys, table["key"].filter(table["weight"].is_null()).to_numpy())
-        weights = entries["weight"].to_numpy()
-        unit_weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-        block = Block(item_ids, keys, is_private, rows, columns, unit_weights)
-        arrays = [np.asarray(values, kind).tobytes() for values, kind in zip(block, _PACKED_TYPES)]
-        if len(item_ids):
-            yield _labelled(block.label, PACKED, np.arange(len(arrays)), pa.array(arrays))
-
-
-def _unpack(batches: list[pa.RecordBatch]) -> Block:
-    arrays = pa.concat_batches(batches).sort_by("key")["vector"].to_pylist()
+    """Pack a block's sorted entries, an array to a row. Rows without weight name private terms."""
+    entries, private = {name: bytearray() for name in ("item_id", "key", "weight")}, bytearray()
+    for batch in batches:
+        private += batch["key"].filter(batch["weight"].is_null()).to_numpy().tobytes()
+        weighted = batch.drop_null()
+        for name, values in entries.items():
+            values += weighted[name].to_numpy().tobytes()
+    if not entries["item_id"]:
+        return
+    item_ids, rows = _numbered(entries.pop("item_id"))
+    keys, columns = _numbered(entries.pop("key"))
+    weights = np.frombuffer(entries.pop("weight"))
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+    is_private = np.isin(keys, np.frombuffer(private, np.int64))
+    block = Block(item_ids, keys, is_private, rows, columns, weights)
+    for number, (values, kind) in enumerate(zip(block, _PACKED_TYPES)):
+        yield from block.as_rows(PACKED, np.asarray(values, kind)[None], np.int64([number]))
+
+
+def _numbered(packed: bytearray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some 64-bit integers, ascending, and each one's place among them."""
+    values = np.frombuffer(packed, np.int64)
+    distinct = np.sort(pc.unique(values))
+    return distinct, np.int32(np.searchsorted(distinct, values))
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Block:
+    arrays = [array for batch in batches for array in batch["vector"].to_pylist()]
     return Block(*map(np.frombuffer, arrays, _PACKED_TYPES))
 
 
+def _with_text_rows(block: Block, batches: Iterable[pa.RecordBatch]) -> Steps:
+    """Pair a block's steps with the rows of their texts, which come in the order of their ids."""
+
+    def step_numbers(batch: pa.RecordBatch) -> np.ndarray:
+        return np.searchsorted(block.item_ids, batch["key"]) // _ROWS_PER_BATCH
+
+    for step, (_, own) in zip(block.steps(), sorted_groups(batches, step_numbers), strict=True):
+        yield step, np.vstack([from_binary(batch["vector"], np.float32) for batch in own])
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum ``ADDRESSED_ROWS`` that are sorted by key, and join their lists of blocks."""
 
@@ -275,7 +336,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return vector_rows(keys, np.float32(sums)).append_column("blocks", blocks)
 
     unfinished = []
-    for batch in filter(len, batches):
+    for batch in blocks_of(batches, STEP_BYTES):
         rows = pa.concat_batches([*unfinished, batch])
         last_key_start = np.searchsorted(rows["key"], rows["key"][-1].as_py())
         unfinished = [rows[last_key_start:]]
@@ -285,25 +346,24 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield totals(pa.concat_batches(unfinished))
 
 
-def _gathered(keys: np.ndarray, width: int, batches: list[pa.RecordBatch]) -> np.ndarray:
-    """The rows of some ascending keys; zeros for those that the batches lack. Empties the list."""
-    matrix = np.zeros((len(keys), width), np.float32)
-    while batches:
-        if len(batch := batches.pop()):
-            places = np.searchsorted(keys, batch["key"]).clip(max=len(keys) - 1)
-            wanted = keys[places] == batch["key"].to_numpy()
-            matrix[places[wanted]] = from_binary(batch["vector"], np.float32)[wanted]
-    return matrix
+def _gather(matrix: np.ndarray, keys: np.ndarray, batches: Iterable[pa.RecordBatch]) -> None:
+    """Fill in the rows of those of some ascending keys that the batches have."""
+    for some in (some for batch in batches for some in slices_of(batch)):
+        places = np.searchsorted(keys, some["key"]).clip(max=len(keys) - 1)
+        wanted = keys[places] == some["key"].to_numpy()
+        matrix[places[wanted]] = from_binary(some["vector"], np.float32)[wanted]
 
 
 def _weighted_sums(
-    targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, dense: np.ndarray, dtype: type
-) -> np.ndarray:
-    """A sparse matrix times a dense one; rows with equally many entries are done together."""
+    targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, dense: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A sparse matrix times a dense one, as the numbers and values of a few rows at a time.
+
+    Rows with equally many entries are done together, and those without any are left out.
+    """
     order, sizes = np.argsort(targets, kind="stable"), np.bincount(targets)
-    starts, product = sizes.cumsum() - sizes, np.empty((len(sizes), dense.shape[1]), dtype)
-    for size, alike in runs(sizes):
-        for rows in pieces(alike, 128 // size):
+    starts, filled = sizes.cumsum() - sizes, np.flatnonzero(sizes)
+    for size, alike in runs(sizes[filled]):
+        for rows in pieces(filled[alike], 128 // size):
             at = order[starts[rows, None] + np.arange(size)]
-            product[rows] = (weights[at][:, None] @ dense[sources[at]])[:, 0]
-    return product
+            yield rows, (weights[at][:, None] @ dense[sources[at]])[:, 0]

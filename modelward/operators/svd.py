@@ -2,13 +2,13 @@
 
 This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011) with dynamic shifts (Feng,
 Yu, Xie and Tang, 2024), over all documents at every size. The basis has one row per term. The rows
-of terms that several blocks share form a table; the others are rebuilt inside their block from its
-text rows, and show only in the Gram matrix.
+of terms that several blocks share form a table; the others stay in their block's bucket beside its
+text rows, and are never shuffled.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import from_column, from_lists, pieces, to_lists
+from modelward.functions.matrices import (
+    STEP_BYTES,
+    blocks_of,
+    from_column,
+    from_lists,
+    pieces,
+    to_lists,
+)
 from modelward.functions.similarity import norms, unit_rows
 from modelward.functions.vectors import EMBEDDING_WIDTH
 from modelward.operators.components import connected_components, smallest_reachable
@@ -25,10 +32,12 @@ from modelward.operators.joins import lookup_join, sized_checkpoint
 from modelward.operators.sparse_blocks import (
     BLOCK_ROWS,
     OTHER,
+    TERM,
     TEXT,
     Block,
     BlockedMatrix,
     Kernel,
+    Steps,
     TermRows,
 )
 from modelward.operators.split import SEED
@@ -74,8 +83,9 @@ class Decomposition(NamedTuple):
 class _Basis(NamedTuple):
     """The transposed matrix times some stored ``texts`` rows, which spans the current subspace.
 
-    ``shared`` holds its rows that are not private, and ``gram`` the dot products of its columns.
-    ``quotient`` is the Rayleigh quotient of the orthonormal basis that it was computed from.
+    Its private rows are stored with ``texts``, and ``shared`` holds the others. ``gram`` has the
+    dot products of its columns, and ``quotient`` is the Rayleigh quotient of the orthonormal basis
+    that it was computed from.
     """
 
     texts: DataFrame
@@ -117,7 +127,7 @@ def decompose(
     search = partial(_leading_subspace, matrix, n_components, tolerance, seed)
     with short_lived_shuffles(spark):
         (found, basis, rotation), islands = concurrently(spark, search, partial(_islands, matrix))
-    projection = _without_stray_islands(_projection(matrix, basis, rotation), islands)
+    projection = _without_stray_islands(_projection(basis, rotation), islands)
     basis.release()
     keyed = corpus.vocabulary.withColumn("key", F.xxhash64("term"))
     terms = lookup_join(projection, keyed, ["key"]).select(*corpus.vocabulary.columns, "projection")
@@ -133,10 +143,11 @@ def svd_embed(
     zeros to ``width``. A text that projects to nothing gets the zero vector.
     """
 
-    def embed(block: Block, per_term: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
-        unit = unit_rows(block.times(per_term), NEGLIGIBLE)
-        padded = np.pad(np.float32(unit), [(0, 0), (0, width - unit.shape[1])])
-        yield pa.record_batch({"item_id": block.item_ids, "embedding": to_lists(padded)})
+    def embed(_: Block, per_term: np.ndarray, steps: Steps) -> Iterator[pa.RecordBatch]:
+        for step, _ in steps:
+            unit = unit_rows(step.times(per_term), NEGLIGIBLE)
+            padded = np.pad(np.float32(unit), [(0, 0), (0, width - unit.shape[1])])
+            yield pa.record_batch({"item_id": step.item_ids, "embedding": to_lists(padded)})
 
     schema = "item_id bigint, embedding array<float>"
     embedded = matrix.apply(embed, schema, _projection_rows(matrix, terms))
@@ -153,9 +164,12 @@ def component_fit(matrix: BlockedMatrix, terms: DataFrame) -> tuple[np.ndarray,
     that no text has any part in has the residual NaN.
     """
 
-    def project(block: Block, per_term: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
-        image = block.times(per_term)
-        return _with_products(block, np.float32(image), image.T @ image)
+    def project(block: Block, per_term: np.ndarray, steps: Steps) -> Iterator[pa.RecordBatch]:
+        def text_rows(step: Block, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            image = step.times(per_term)
+            return np.float32(image), image.T @ image
+
+        return _with_products(block, steps, text_rows, per_term.shape[1])
 
     with scratch_scope():
         rows = _projection_rows(matrix, terms)
@@ -239,31 +253,52 @@ def _next_basis(
     return _Basis(texts, shared, gram, quotient)
 
 
-def _random_start(block: Block, *_: np.ndarray, width: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _random_start(
+    block: Block, _: np.ndarray, steps: Steps, width: int, seed: int
+) -> Iterator[pa.RecordBatch]:
     generator = np.random.default_rng([seed, block.label % 2**64])
-    per_text = generator.standard_normal((len(block.item_ids), width), np.float32)
-    return _with_products(block, per_text, np.zeros((width, width)))
+
+    def text_rows(step: Block, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        per_text = generator.standard_normal((len(step.item_ids), width), np.float32)
+        return per_text, np.zeros((width, width))
+
+    return _with_products(block, steps, text_rows, width)
 
 
 def _power_step(
-    block: Block, per_term: np.ndarray, per_text: np.ndarray, rotation: np.ndarray, shift: float
+    block: Block, per_term: np.ndarray, steps: Steps, rotation: np.ndarray, shift: float
 ) -> Iterator[pa.RecordBatch]:
     """Text rows whose product with A' is (A'A - shift) V, for the orthonormal basis V."""
-    per_term[block.is_private] = block.transposed_times(per_text, block.is_private)
-    image = block.times(per_term) @ rotation
-    quotient = image.T @ image
-    if shift:
-        image -= per_text @ (shift * rotation)
-    return _with_products(block, np.float32(image), quotient)
+
+    def text_rows(step: Block, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        image = step.times(per_term) @ rotation
+        quotient = image.T @ image
+        if shift:
+            image -= earlier @ (shift * rotation)
+        return np.float32(image), quotient
+
+    return _with_products(block, steps, text_rows, rotation.shape[1])
 
 
 def _with_products(
-    block: Block, per_text: np.ndarray, quotient: np.ndarray
+    block: Block,
+    steps: Steps,
+    text_rows: Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    width: int,
 ) -> Iterator[pa.RecordBatch]:
-    """A block's text rows, then its private terms' Gram matrix beside its part of the quotient."""
-    yield from block.as_rows(TEXT, per_text)
-    private = block.transposed_times(per_text, block.is_private)
-    gram = _gram((private[rows] for rows in pieces(np.arange(len(private)), 4096)), len(quotient))
+    """A block's new text rows, its private terms' rows, and their Gram matrix beside the quotient.
+
+    ``text_rows`` gives the new rows of one step, and that step's part of the quotient.
+    """
+    private = np.zeros((block.is_private.sum(), width), np.float32)
+    quotient = np.zeros((width, width))
+    for step, earlier in steps:
+        per_text, own_part = text_rows(step, earlier)
+        quotient += own_part
+        step.add_transposed(per_text, block.is_private, private)
+        yield from block.as_rows(TEXT, per_text, step.item_ids)
+    yield from block.as_rows(TERM, private, block.keys[block.is_private])
+    gram = _gram((private[rows] for rows in pieces(np.arange(len(private)), 4096)), width)
     yield from block.as_rows(OTHER, np.hstack([gram, quotient]))
 
 
@@ -273,7 +308,7 @@ def _gram(parts: Iterator[np.ndarray], width: int) -> np.ndarray:
 
 
 def _gram_of_rows(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
-    return _gram((from_column(batch["vector"]) for batch in filter(len, batches)), width)
+    return _gram((from_column(some["vector"]) for some in blocks_of(batches, STEP_BYTES)), width)
 
 
 def _partial_gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -309,27 +344,19 @@ def _orthonormalising(gram: np.ndarray, cut: float) -> tuple[np.ndarray, np.ndar
     return rotation[:, kept], stretches[kept]
 
 
-def _projection(matrix: BlockedMatrix, basis: _Basis, rotation: np.ndarray) -> DataFrame:
+def _projection(basis: _Basis, rotation: np.ndarray) -> DataFrame:
     """Every term's row of the leading components, and its squared length as ``leverage``."""
 
-    def rotated(keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-        rows = np.float32(rows @ rotation)
-        columns = {"key": keys, "projection": to_lists(rows), "leverage": norms(rows) ** 2}
-        return pa.record_batch(columns)
-
-    def of_private(block: Block, _: np.ndarray, per_text: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys = block.keys[block.is_private]
-        rows = block.transposed_times(per_text, block.is_private)
-        for some in pieces(np.arange(len(keys)), 4096):
-            yield rotated(keys[some], rows[some])
-
-    def of_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield rotated(batch["key"], from_column(batch["vector"]))
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in blocks_of(batches, STEP_BYTES):
+            rows = np.float32(from_column(some["vector"]) @ rotation)
+            yield pa.record_batch(
+                {"key": some["key"], "projection": to_lists(rows), "leverage": norms(rows) ** 2}
+            )
 
-    private = matrix.apply(of_private, _PROJECTED, texts=basis.texts)
-    shared = basis.shared.table.drop("blocks").mapInArrow(of_shared, _PROJECTED)
-    return checkpoint(private.union(shared))
+    private = basis.texts.where(f"part = {TERM}").select("key", "vector")
+    rows = private.union(basis.shared.table.select("key", "vector"))
+    return checkpoint(rows.mapInArrow(rotate, _PROJECTED))
 
 
 def _islands(matrix: BlockedMatrix) -> DataFrame:
@@ -338,9 +365,12 @@ def _islands(matrix: BlockedMatrix) -> DataFrame:
     An island goes by its lowest key, which has no row.
     """
 
-    def links(block: Block, *_: np.ndarray) -> Iterator[pa.RecordBatch]:
-        first_of_text = block.columns[np.searchsorted(block.rows, block.rows)]
-        roots = smallest_reachable(np.stack([block.columns, first_of_text]), len(block.keys))
+    def links(block: Block, *_: object) -> Iterator[pa.RecordBatch]:
+        roots = np.arange(len(block.keys))
+        for step in block.steps():
+            first_of_text = step.columns[np.searchsorted(step.rows, step.rows)]
+            ends = roots[np.stack([step.columns, first_of_text])]
+            roots = smallest_reachable(ends, len(roots))[roots]
         yield pa.record_batch({"key": block.keys, "root": block.keys[roots]})
 
     with scratch_scope() as keep:

@@ -1,7 +1,8 @@
 """Bring a set of probes to a corpus block by block, so that pairs exist only inside tasks.
 
 A kernel receives some probes and an iterator over corpus blocks, and emits only its findings,
-such as each probe's best few documents.
+such as each probe's best few documents. The blocks are small, but the probes may be as large as a
+broadcast, so a kernel should copy or convert only a slice of them at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import blocks_of
+from modelward.functions.matrices import STEP_BYTES, blocks_of
 from modelward.operators.joins import key_hash, lookup_join, row_bytes, stack, table_bytes
 from modelward.workspace import (
     block_bytes,
@@ -81,12 +82,16 @@ def _part_bytes(side: DataFrame) -> int:
     return max(block_bytes(side.sparkSession), broadcast_bytes(side.sparkSession))
 
 
+def _step_bytes(side: DataFrame) -> int:
+    return min(block_bytes(side.sparkSession), STEP_BYTES)
+
+
 def _swapped(kernel: Kernel) -> Kernel:
     """The kernel for some corpus rows and an iterator over blocks of probes."""
 
     def scan(rows: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own_probes in blocks:
-            yield from kernel(own_probes, iter([rows]))
+            yield from kernel(own_probes, blocks_of([rows], STEP_BYTES))
 
     return scan
 
@@ -96,7 +101,7 @@ def _meet(sent: DataFrame, resting: DataFrame, kernel: Kernel, schema: str) -> D
     spark, rows = sent.sparkSession, sent.toArrow()
     if rows.num_rows == 0:
         return spark.createDataFrame([], schema)
-    shared, limit = broadcast(spark, pa.concat_batches(rows.to_batches())), block_bytes(spark)
+    shared, limit = broadcast(spark, pa.concat_batches(rows.to_batches())), _step_bytes(sent)
     return resting.mapInArrow(lambda own: kernel(shared.value, blocks_of(own, limit)), schema)
 
 
