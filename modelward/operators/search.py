@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import from_lists, runs, slices_of
+from modelward.functions.matrices import from_lists, pieces, runs, slices_of
 from modelward.functions.similarity import Screen, copy_groups, last_places, leaders, unit_rows
 from modelward.functions.sql import named
 from modelward.functions.vectors import dot
@@ -160,9 +160,9 @@ def _count_rivals(
     pairs: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Kernel that counts the documents scoring above, level with, and level but ahead of a pair."""
-    pairs = pairs.sort_by("q_id")
     vectors, marks = from_lists(pairs["embedding"]), pairs["score"].to_numpy()
-    same_query = copy_groups(vectors)
+    by_query = pc.sort_indices(pairs["q_id"]).to_numpy()
+    slices = [(at, copy_groups(vectors[at])) for at in pieces(by_query, len(slices_of(pairs)[0]))]
     above, tied, tied_ahead = np.zeros((3, len(marks)), np.int64)
     for block in blocks:
         block = block.sort_by("doc_id")
@@ -173,21 +173,24 @@ def _count_rivals(
         # Sorted (group, position) keys tell how many copies of a vector lie before a position.
         members = np.sort(group * size + np.arange(size))
         own_place = np.searchsorted(block["doc_id"].to_numpy(), pairs["doc_id"].to_numpy())
-        screen = Screen(vectors, docs[originals])
-        for rows, columns in screen.panels():
-            # The pairs of one query share its bounds; only close calls are scored exactly.
-            distinct, own = np.unique(same_query[rows], return_inverse=True)
-            upper = screen.upper(distinct, columns)
-            lower = upper - screen.slack(distinct[:, None], columns)
-            surely, possibly = lower[own] > marks[rows, None], upper[own] >= marks[rows, None]
-            above[rows] += np.einsum("ij,j->i", surely, copies[columns])
-            row, column = np.divmod(np.flatnonzero(possibly & ~surely), len(columns))
-            row, column = rows[row], columns[column]
-            scores = screen.exact(row, column)
-            first, last = np.searchsorted(members, [column * size, column * size + own_place[row]])
-            np.add.at(above, row, (scores > marks[row]) * copies[column])
-            np.add.at(tied, row, (scores == marks[row]) * copies[column])
-            np.add.at(tied_ahead, row, (scores == marks[row]) * (last - first))
+        docs = docs[originals]
+        for some, same_query in slices:
+            screen = Screen(vectors[some], docs)
+            for rows, columns in screen.panels():
+                # The pairs of one query share its bounds; only close calls are scored exactly.
+                distinct, own = np.unique(same_query[rows], return_inverse=True)
+                upper, own_marks = screen.upper(distinct, columns), marks[some[rows], None]
+                lower = upper - screen.slack(distinct[:, None], columns)
+                surely, possibly = lower[own] > own_marks, upper[own] >= own_marks
+                above[some[rows]] += np.einsum("ij,j->i", surely, copies[columns])
+                row, column = np.divmod(np.flatnonzero(possibly & ~surely), len(columns))
+                scores = screen.exact(rows[row], columns[column])
+                pair, column = some[rows[row]], columns[column]
+                ends = column * size, column * size + own_place[pair]
+                first, last = np.searchsorted(members, ends)
+                np.add.at(above, pair, (scores > marks[pair]) * copies[column])
+                np.add.at(tied, pair, (scores == marks[pair]) * copies[column])
+                np.add.at(tied_ahead, pair, (scores == marks[pair]) * (last - first))
     yield _pairs(
         pairs["q_id"], pairs["doc_id"], marks, above=above, tied=tied, tied_ahead=tied_ahead
     )

@@ -31,3 +31,17 @@ def test_a_search_needs_no_more_memory_for_more_queries():
     kernel, docs = partial(search.best_pairs, k=3), vectors("doc_id", 20)
     few, many = (peak_bytes(kernel, vectors("q_id", n), docs) for n in (6000, 24000))
     assert many < 1.25 * few
+
+
+def test_a_cosine_search_never_converts_all_queries_at_once():
+    kernel, queries = partial(search.best_pairs, k=3, cosine=True), vectors("q_id", 40000)
+    assert peak_bytes(kernel, queries, vectors("doc_id", 8)) < queries.nbytes
+
+
+def test_rivals_are_counted_for_a_slice_of_the_pairs_at_a_time():
+    pairs = vectors("q_id", 24000, doc_id=np.zeros(24000, int), score=np.full(24000, 9.0))[::-1]
+    docs = vectors("doc_id", 20)
+    assert peak_bytes(search._count_rivals, pairs, docs) < 0.75 * pairs.nbytes
+    [counts] = search._count_rivals(pairs, iter([docs[:7], docs[7:]]))
+    left, right = (np.float64(side["embedding"].values).reshape(-1, 384) for side in (pairs, docs))
+    np.testing.assert_array_equal(counts["above"], (left @ right.T > 9).sum(axis=1))
