@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import blocks_of, from_column, from_lists, to_binary, to_lists
+from modelward.functions.matrices import (
+    STEP_BYTES,
+    blocks_of,
+    from_column,
+    from_lists,
+    to_binary,
+    to_lists,
+)
 from modelward.functions.similarity import PANEL_CELLS, Screen, norms, unit_rows
 from modelward.functions.sql import literals, named
 from modelward.functions.vectors import all_zero, content_key
@@ -312,13 +319,22 @@ def _measure(cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch(measured).filter(own.is_valid())
 
 
-def _means(members: DataFrame) -> DataFrame:
-    limit = block_bytes(members.sparkSession)
+def _count_and_sum(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Each cell's count and sum of vectors, handed on whenever the totals outgrow ``max_bytes``."""
+    totals = None
+    for block in blocks_of(batches, min(max_bytes, STEP_BYTES)):
+        counted = np.insert(from_column(block["embedding"]), 0, 1, axis=1)
+        own = sum_by_key(block["cell_id"].to_numpy(), counted)
+        totals = own if totals is None else sum_by_key(*map(np.concatenate, zip(totals, own)))
+        if totals[1].nbytes > max_bytes:
+            yield vector_rows(*totals)
+            totals = None
+    if totals is not None:
+        yield vector_rows(*totals)
+
 
-    def count_and_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, limit):
-            counted = np.insert(from_column(block["embedding"]), 0, 1, axis=1)
-            yield vector_rows(*sum_by_key(block["cell_id"].to_numpy(), counted))
+def _means(members: DataFrame) -> DataFrame:
+    count_and_sum = partial(_count_and_sum, max_bytes=block_bytes(members.sparkSession))
 
     def divide(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         centres = to_lists(sums[:, 1:] / sums[:, :1])

@@ -53,6 +53,8 @@ def scan_corpus(
         return spark.createDataFrame([], schema)
     if probe_bytes <= broadcast_bytes(spark):
         corpus = spread(corpus) if probe_bytes > _COMPUTE_BOUND_BYTES else corpus
+        # A block then holds only a few values, and concerns only a few of the probes.
+        corpus = corpus if routing is None else corpus.sortWithinPartitions(routing[1])
         return _meet(probes, corpus, kernel, schema)
 
     if routing is not None:

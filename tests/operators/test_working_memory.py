@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from modelward.functions.matrices import to_lists
-from modelward.operators import search
+from modelward.operators import cell_index, search
 
 MB = 1 << 20
 
@@ -45,3 +45,15 @@ def test_rivals_are_counted_for_a_slice_of_the_pairs_at_a_time():
     [counts] = search._count_rivals(pairs, iter([docs[:7], docs[7:]]))
     left, right = (np.float64(side["embedding"].values).reshape(-1, 384) for side in (pairs, docs))
     np.testing.assert_array_equal(counts["above"], (left @ right.T > 9).sum(axis=1))
+
+
+def test_cell_sums_are_carried_from_step_to_step():
+    def kernel(_, blocks):
+        return cell_index._count_and_sum(blocks, 32 * MB)
+
+    docs = vectors("doc_id", 20000, cell_id=np.arange(20000) % 5)
+    assert peak_bytes(kernel, docs, docs) < docs.nbytes / 2
+    [sums] = kernel(None, [docs])
+    expected = np.float64(docs["embedding"].values).reshape(-1, 5, 384).sum(axis=0)
+    found = np.array([np.frombuffer(row) for row in sums["vector"].to_pylist()])
+    np.testing.assert_allclose(found, np.insert(expected, 0, 4000, axis=1), rtol=1e-12)
