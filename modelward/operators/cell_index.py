@@ -26,7 +26,7 @@ from modelward.functions.matrices import (
     to_binary,
     to_lists,
 )
-from modelward.functions.similarity import PANEL_CELLS, Screen, norms, unit_rows
+from modelward.functions.similarity import Screen, norms, unit_rows
 from modelward.functions.sql import literals, named
 from modelward.functions.vectors import all_zero, content_key
 from modelward.operators.joins import lookup_join
@@ -221,7 +221,8 @@ def _offer_cells(
     centres, radii = from_lists(cells["centre"]), cells["radius"].to_numpy()
     # The mean of diverse members is short, and would understate how well each of them can score.
     typical = unit_rows(centres) * np.hypot(norms(centres), radii)[:, None]
-    sizes, step = cells["n_docs"].to_numpy(), PANEL_CELLS // len(cells) + 1
+    # Each of the matrices below has a number per query and cell.
+    sizes, step = cells["n_docs"].to_numpy(), STEP_BYTES // radii.nbytes + 1
     for queries in (block.slice(at, step) for block in blocks for at in range(0, len(block), step)):
         promises = unit_rows(from_lists(queries["embedding"])) @ typical.T + REACH * radii
         ranking = np.argsort(-promises, kind="stable")

@@ -57,3 +57,10 @@ def test_cell_sums_are_carried_from_step_to_step():
     expected = np.float64(docs["embedding"].values).reshape(-1, 5, 384).sum(axis=0)
     found = np.array([np.frombuffer(row) for row in sums["vector"].to_pylist()])
     np.testing.assert_allclose(found, np.insert(expected, 0, 4000, axis=1), rtol=1e-12)
+
+
+def test_cells_are_ranked_for_a_few_queries_at_a_time():
+    cells = vectors("cell_id", 500, 8, radius=np.ones(500), n_docs=np.full(500, 500))
+    cells = cells.rename_columns({"embedding": "centre"})
+    kernel = partial(cell_index._offer_cells, slack=0.1, k=3)
+    assert peak_bytes(kernel, cells, vectors("q_id", 9000, 8)) < 48 * MB
