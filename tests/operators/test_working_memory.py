@@ -5,9 +5,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from modelward.functions.matrices import to_lists
-from modelward.operators import cell_index, search
+from modelward.operators import cell_index, search, svd, tfidf
+from modelward.operators.sparse_blocks import BlockedMatrix
 
 MB = 1 << 20
 
@@ -64,3 +66,36 @@ def test_cells_are_ranked_for_a_few_queries_at_a_time():
     cells = cells.rename_columns({"embedding": "centre"})
     kernel = partial(cell_index._offer_cells, slack=0.1, k=3)
     assert peak_bytes(kernel, cells, vectors("q_id", 9000, 8)) < 48 * MB
+
+
+@pytest.fixture(scope="module")
+def tall_corpus(spark):
+    """Made-up texts that fill one block: 2,000 copies each of 20 words."""
+    docs = spark.range(40000).selectExpr("id AS item_id", "concat('w', id % 20) AS text")
+    return docs, tfidf.fit_corpus(docs, "item_id", "text")
+
+
+@pytest.fixture
+def little_memory(monkeypatch):
+    """Makes work on a sparse block fail beyond 56 MB, two input batches included."""
+    apply, limit = BlockedMatrix.apply, 56 * MB
+
+    def apply_within_limit(matrix, kernel, *arguments, **settings):
+        def limited(*block):
+            tracemalloc.start()
+            try:
+                yield from kernel(*block)
+                if (peak := tracemalloc.get_traced_memory()[1]) > limit:
+                    raise MemoryError(f"a block took {peak} bytes")
+            finally:
+                tracemalloc.stop()
+
+        return apply(matrix, limited, *arguments, **settings)
+
+    monkeypatch.setattr(BlockedMatrix, "apply", apply_within_limit)
+
+
+def test_the_svd_streams_the_texts_of_a_block(tall_corpus, little_memory):
+    matrix = BlockedMatrix.of(tall_corpus[1].weights)
+    assert matrix.n_blocks == 1
+    np.testing.assert_allclose(svd.spectrum(matrix).singular_values, [2000**0.5] * 20, rtol=1e-5)
