@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from modelward.functions.matrices import to_lists
+from modelward.functions.similarity import Screen
 from modelward.operators import cell_index, search, svd, tfidf
 from modelward.operators.sparse_blocks import BlockedMatrix
 
@@ -99,3 +100,19 @@ def test_the_svd_streams_the_texts_of_a_block(tall_corpus, little_memory):
     matrix = BlockedMatrix.of(tall_corpus[1].weights)
     assert matrix.n_blocks == 1
     np.testing.assert_allclose(svd.spectrum(matrix).singular_values, [2000**0.5] * 20, rtol=1e-5)
+
+
+def test_later_blocks_rescore_only_what_can_enter_a_deep_list(monkeypatch):
+    def counting(screen, rows, columns):
+        n_scored.append(len(rows))
+        return exact(screen, rows, columns)
+
+    exact, n_scored = Screen.exact, []
+    monkeypatch.setattr(Screen, "exact", counting)
+    queries, docs = vectors("q_id", 3000), vectors("doc_id", 400)
+    blocks = (docs.slice(start, 25) for start in range(0, 400, 25))
+    found = pa.Table.from_batches(search.best_pairs(queries, blocks, 10))
+    left, right = (np.float64(v["embedding"].values).reshape(-1, 384) for v in (queries, docs))
+    np.testing.assert_array_equal(found["doc_id"], np.argsort(-left @ right.T)[:, :10].ravel())
+    # Searched on its own, each of the 16 blocks would have a full list rescored.
+    assert sum(n_scored) < 16 * len(found) / 3
