@@ -116,3 +116,13 @@ def test_later_blocks_rescore_only_what_can_enter_a_deep_list(monkeypatch):
     np.testing.assert_array_equal(found["doc_id"], np.argsort(-left @ right.T)[:, :10].ravel())
     # Searched on its own, each of the 16 blocks would have a full list rescored.
     assert sum(n_scored) < 16 * len(found) / 3
+
+
+def test_texts_are_embedded_a_few_at_a_time(tall_corpus, little_memory):
+    docs, corpus = tall_corpus
+    found = svd.decompose(corpus, n_components=20)
+    embedded = svd.svd_embed(docs, found.matrix, found.terms)
+    groups = embedded.groupBy("text", "embedding").count().collect()
+    assert [row["count"] for row in groups] == [2000] * 20
+    directions = np.array([row.embedding for row in groups])
+    np.testing.assert_allclose(directions @ directions.T, np.eye(20), atol=1e-5)
