@@ -9,7 +9,7 @@ import pytest
 
 from modelward.functions.matrices import to_lists
 from modelward.functions.similarity import Screen
-from modelward.operators import cell_index, search, svd, tfidf
+from modelward.operators import cell_index, search, svd, tfidf, tiles
 from modelward.operators.sparse_blocks import BlockedMatrix
 
 MB = 1 << 20
@@ -126,3 +126,8 @@ def test_texts_are_embedded_a_few_at_a_time(tall_corpus, little_memory):
     assert [row["count"] for row in groups] == [2000] * 20
     directions = np.array([row.embedding for row in groups])
     np.testing.assert_allclose(directions @ directions.T, np.eye(20), atol=1e-5)
+
+
+def test_a_broadcast_corpus_is_also_searched_in_small_blocks():
+    kernel, docs = tiles._swapped(partial(search.best_pairs, k=3)), vectors("doc_id", 40000)
+    assert peak_bytes(kernel, docs, vectors("q_id", 20)) < docs.nbytes / 2
