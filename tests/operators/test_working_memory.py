@@ -131,3 +131,12 @@ def test_texts_are_embedded_a_few_at_a_time(tall_corpus, little_memory):
 def test_a_broadcast_corpus_is_also_searched_in_small_blocks():
     kernel, docs = tiles._swapped(partial(search.best_pairs, k=3)), vectors("doc_id", 40000)
     assert peak_bytes(kernel, docs, vectors("q_id", 20)) < docs.nbytes / 2
+
+
+def test_a_large_partition_reaches_a_kernel_in_small_blocks(spark):
+    def sizes(_, blocks):
+        return (pa.record_batch({"n_bytes": [b.nbytes], "n_rows": [len(b)]}) for b in blocks)
+
+    corpus = spark.range(0, 12000, 1, 1).selectExpr("id", "array_repeat(1F, 384) AS embedding")
+    found = tiles.scan_corpus(spark.range(1), corpus, sizes, "n_bytes long, n_rows long").toPandas()
+    assert found.n_rows.sum() == 12000 and found.n_bytes.max() < 5 * MB
