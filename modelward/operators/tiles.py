@@ -6,12 +6,14 @@ broadcast, so a kernel should copy or convert only a slice of them at a time.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.matrices import STEP_BYTES, blocks_of
+from modelward.functions.matrices import STEP_BYTES, blocks_of, sorted_groups
 from modelward.operators.joins import key_hash, lookup_join, row_bytes, stack, table_bytes
 from modelward.workspace import (
     block_bytes,
@@ -20,6 +22,7 @@ from modelward.workspace import (
     checkpoint,
     scratch_scope,
     shuffle_partitions,
+    split_bytes,
     spread,
 )
 
@@ -80,7 +83,7 @@ def _meet_in_waves(
 
 
 def _part_bytes(side: DataFrame) -> int:
-    """The size of a wave or of one side of a tile: as large as either limit allows."""
+    """The size of a wave or of a tile's corpus rows: as large as either limit allows."""
     return max(block_bytes(side.sparkSession), broadcast_bytes(side.sparkSession))
 
 
@@ -110,38 +113,49 @@ def _meet(sent: DataFrame, resting: DataFrame, kernel: Kernel, schema: str) -> D
 def _scan_tiles(
     probes: DataFrame, corpus: DataFrame, kernel: Kernel, schema: str, routing: tuple[str, str]
 ) -> DataFrame:
-    """Cut the corpus into shards by its routing value, and cogroup each with its visitors."""
-    limit = _part_bytes(probes)
+    """Cut the corpus into shards by its routing value, and stream its visitors past each."""
+    spark, limit, value = probes.sparkSession, _part_bytes(probes), routing[1]
     n_shards = table_bytes(corpus) // limit + 1
     visited = f"explode(array_distinct(transform({routing[0]}, key -> key % {n_shards})))"
     probes = probes.withColumn("_shard", F.expr(visited))
     corpus = corpus.withColumn("_shard", F.expr(f"{routing[1]} % {n_shards}"))
 
-    def lanes(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("_shard").agg(F.ceil(F.sum(row_bytes(side)) / limit).alias(name))
+    def lanes(side: DataFrame, name: str, n_bytes: int) -> DataFrame:
+        return side.groupBy("_shard").agg(F.ceil(F.sum(row_bytes(side)) / n_bytes).alias(name))
 
     # Each shard gets its own grid, so a shard that is hot on either side is cut finer.
-    grids = checkpoint(lanes(probes, "_rows").join(lanes(corpus, "_columns"), "_shard"))
+    streams = lanes(probes, "_rows", max(limit, split_bytes(spark)))
+    grids = checkpoint(streams.join(lanes(corpus, "_columns", limit), "_shard"))
+    extents = grids.selectExpr("sum(_rows * _columns)", "max(_rows)", "max(_columns)").head()
+    n_tiles, n_rows, n_columns = (extent or 1 for extent in extents)
     # Tiles are few for their cost, so they get enough partitions to seldom share one.
-    n_tiles = grids.selectExpr("coalesce(sum(_rows * _columns), 1)").collect()[0][0]
-    n_tasks = min(4 * n_tiles, _TASKS_PER_PARTITION * shuffle_partitions(probes.sparkSession))
+    n_tasks = min(4 * n_tiles, _TASKS_PER_PARTITION * shuffle_partitions(spark))
 
-    def tiled(side: DataFrame, dealt: str, copied: str) -> GroupedData:
+    def tiled(side: DataFrame, dealt: str, copied: str, turn: int) -> DataFrame:
         position = {
             dealt: F.expr(f"pmod({key_hash(side.columns[:1])}, {dealt})"),
             copied: F.expr(f"explode(sequence(0L, {copied} - 1))"),
         }
         placed = lookup_join(side, grids, ["_shard"]).withColumns(position)
-        return placed.repartition(n_tasks, *grids.columns).groupBy(*grids.columns)
-
-    empty = probes.sparkSession.createDataFrame([], schema).limit(0).toArrow()
-
-    def scan_tile(own_probes: pa.Table, own_corpus: pa.Table) -> pa.Table:
-        if not own_probes.num_rows:
-            return empty
-        blocks = blocks_of(own_corpus.to_batches(), 2 * limit)
-        findings = list(kernel(pa.concat_batches(own_probes.to_batches()), blocks))
-        return pa.Table.from_batches(findings) if findings else empty
-
-    tiles = tiled(probes, "_rows", "_columns").cogroup(tiled(corpus, "_columns", "_rows"))
-    return tiles.applyInArrow(scan_tile, schema)
+        tile = f"(_shard * {n_rows}L + _rows) * {n_columns} + _columns"
+        return placed.withColumn("_turn", F.expr(f"2 * ({tile}) + {turn}")).drop(*grids.columns)
+
+    rows = stack(tiled(corpus, "_columns", "_rows", 0), tiled(probes, "_rows", "_columns", 1))
+    rows = rows.repartition(n_tasks, F.expr("_turn div 2")).sortWithinPartitions("_turn", value)
+    columns = [side.drop("_shard").columns for side in (corpus, probes)]
+    return rows.mapInArrow(partial(_scan_turns, kernel=kernel, columns=columns), schema)
+
+
+def _scan_turns(
+    batches: Iterator[pa.RecordBatch], kernel: Kernel, columns: list[list[str]]
+) -> Iterator[pa.RecordBatch]:
+    """Hold the corpus rows of each even ``_turn``, and stream the next turn's probes past them."""
+    held, held_turn = [], None
+    for turn, own in sorted_groups(batches, itemgetter("_turn")):
+        rows = (batch.select(columns[turn % 2]) for batch in own)
+        if turn % 2 == 0:
+            held, held_turn = [], turn
+            held.extend(rows)
+        elif held_turn == turn - 1:
+            for probes in blocks_of(rows, 2 * STEP_BYTES):
+                yield from kernel(probes, blocks_of(held, STEP_BYTES))

@@ -140,3 +140,16 @@ def test_a_large_partition_reaches_a_kernel_in_small_blocks(spark):
     corpus = spark.range(0, 12000, 1, 1).selectExpr("id", "array_repeat(1F, 384) AS embedding")
     found = tiles.scan_corpus(spark.range(1), corpus, sizes, "n_bytes long, n_rows long").toPandas()
     assert found.n_rows.sum() == 12000 and found.n_bytes.max() < 5 * MB
+
+
+def test_tiles_stream_their_probes_and_never_mix():
+    def kernel(probes, blocks):
+        doc_ids = [doc_id for block in blocks for doc_id in block["id"].to_pylist()]
+        yield probes.nbytes, len(probes), doc_ids
+
+    # The first tile is complete, the second has no probes and the third no corpus rows.
+    turns = np.repeat([0, 1, 2, 5], [3, 30000, 2, 4])
+    batches = pa.table(vectors("id", len(turns), _turn=turns)).to_batches(7000)
+    calls = list(tiles._scan_turns(iter(batches), kernel, [["id"], ["id", "embedding"]]))
+    sizes, n_probes, met = zip(*calls)
+    assert max(sizes) < 17 * MB and sum(n_probes) == 30000 and met == ([0, 1, 2],) * len(calls)
