@@ -144,14 +144,13 @@ def _visits(queries: pa.RecordBatch, docs: pa.RecordBatch) -> tuple[np.ndarray,
 def _close_pairs(
     queries: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], min_score: float
 ) -> Iterator[pa.RecordBatch]:
-    vectors = from_lists(queries["embedding"])
-    for block in blocks:
-        screen = Screen(vectors, from_lists(block["embedding"]))
+    for some, block in ((some, block) for block in blocks for some in slices_of(queries)):
+        screen = Screen(from_lists(some["embedding"]), from_lists(block["embedding"]))
         for rows, columns in screen.panels():
             row, column = np.nonzero(screen.upper(rows, columns) >= min_score)
             scores = screen.exact(rows[row], columns[column])
             pairs = _pairs(
-                queries["q_id"].take(rows[row]), block["doc_id"].take(columns[column]), scores
+                some["q_id"].take(rows[row]), block["doc_id"].take(columns[column]), scores
             )
             yield pairs.filter(scores >= min_score)
 

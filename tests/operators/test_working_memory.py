@@ -153,3 +153,9 @@ def test_tiles_stream_their_probes_and_never_mix():
     calls = list(tiles._scan_turns(iter(batches), kernel, [["id"], ["id", "embedding"]]))
     sizes, n_probes, met = zip(*calls)
     assert max(sizes) < 17 * MB and sum(n_probes) == 30000 and met == ([0, 1, 2],) * len(calls)
+
+
+def test_a_similarity_join_needs_no_more_memory_for_more_queries():
+    kernel, docs = partial(search._close_pairs, min_score=50), vectors("doc_id", 20)
+    few, many = (peak_bytes(kernel, vectors("q_id", n), docs) for n in (6000, 24000))
+    assert many < 1.25 * few
