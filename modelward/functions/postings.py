@@ -10,7 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LOOKUPS_PER_STEP = 1 << 21
+from modelward.functions.matrices import STEP_BYTES
+
+# A lookup takes eight bytes in each of several arrays.
+_LOOKUPS_PER_STEP = STEP_BYTES // 8
 
 Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 

@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelward.functions.postings import Entries, Postings
-from modelward.functions.similarity import leaders
+from modelward.functions.matrices import STEP_BYTES, slices_of
+from modelward.functions.postings import Entries, Postings, Scored
+from modelward.functions.similarity import last_places, leaders
 from modelward.functions.sql import named, quoted
 from modelward.functions.text import terms
 from modelward.operators.joins import lookup_join, sized_checkpoint
@@ -115,26 +116,41 @@ def _best_matches(
 ) -> Iterator[pa.RecordBatch]:
     """Kernel that carries each query's best ``k`` from block to block, as the score to beat."""
     asked = pc.unique(queries["terms"].flatten())
-    wanted = _entries(queries, asked)
-    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-
-    def merged(found: tuple[np.ndarray, ...], ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    # Every term of a query brings up to k candidates at once, so slices are shorter than usual.
+    slices = slices_of(queries, STEP_BYTES // (2 * k))
+    wanted = [_entries(some, asked) for some in slices]
+    best = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))] * len(slices)
+    for block in blocks:
+        postings, ids = Postings(_entries(block, asked), len(asked)), block["doc_id"].to_numpy()
+        for number, some in enumerate(slices):
+            best[number] = _improved(best[number], wanted[number], len(some), postings, ids, k)
+    for some, (rows, doc_ids, scores) in zip(slices, best):
+        q_ids = some["q_id"].take(rows).cast(pa.int64())
+        yield pa.record_batch(
+            [q_ids, doc_ids, scores, scores.round(RANKING_DECIMALS)],
+            names=["q_id", "doc_id", "score", "rounded"],
+        )
+
+
+def _improved(
+    best: Scored, queries: Entries, n_queries: int, postings: Postings, ids: np.ndarray, k: int
+) -> Scored:
+    """Some queries' best ``k`` pairs, once they have also met a block of documents."""
+
+    def merged(found: Scored) -> Scored:
         rows, docs, scores = map(np.concatenate, zip(best, (found[0], ids[found[1]], found[2])))
         winners = leaders(rows, docs, scores.round(RANKING_DECIMALS), k)
         return rows[winners], docs[winners], scores[winners]
 
-    for block in blocks:
-        postings, ids = Postings(_entries(block, asked), len(asked)), block["doc_id"].to_numpy()
-        rows, _, scores = merged(postings.heads(wanted, k), ids)
-        floors = np.where(np.bincount(rows, minlength=len(queries)) == k, np.inf, 0)
-        np.minimum.at(floors, rows, scores - 2 * 10.0**-RANKING_DECIMALS)
-        for found in postings.reaching(wanted, floors):
-            best = merged(found, ids)
-    q_ids, scores = queries["q_id"].take(best[0]).cast(pa.int64()), best[2]
-    yield pa.record_batch(
-        [q_ids, best[1], scores, scores.round(RANKING_DECIMALS)],
-        names=["q_id", "doc_id", "score", "rounded"],
-    )
+    rows, _, scores = best
+    # Only the queries that have no score to beat yet need a first guess at one.
+    if (lacking := (np.bincount(rows, minlength=n_queries) < k)[queries.rows]).any():
+        unanswered = Entries(*(column[lacking] for column in queries))
+        rows, _, scores = merged(postings.heads(unanswered, k))
+    floors = last_places(rows, scores, n_queries, k).clip(min=0) - 2 * 10.0**-RANKING_DECIMALS
+    for found in postings.reaching(queries, floors):
+        best = merged(found)
+    return best
 
 
 def _entries(texts: pa.RecordBatch, asked: pa.Array) -> Entries:

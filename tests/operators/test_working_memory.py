@@ -159,3 +159,21 @@ def test_a_similarity_join_needs_no_more_memory_for_more_queries():
     kernel, docs = partial(search._close_pairs, min_score=50), vectors("doc_id", 20)
     few, many = (peak_bytes(kernel, vectors("q_id", n), docs) for n in (6000, 24000))
     assert many < 1.25 * few
+
+
+def test_a_sparse_search_scores_a_bounded_number_of_candidates_at_once():
+    def texts(id_col: str, n_rows: int) -> pa.RecordBatch:
+        rng = np.random.default_rng(n_rows)
+        words = pa.array((rng.integers(100, size=(n_rows, 8)) * 8 + np.arange(8)).ravel())
+        terms = pa.ListArray.from_arrays(np.arange(n_rows + 1) * 8, words.cast("string"))
+        weights = to_lists(rng.dirichlet(np.ones(8), n_rows) ** 0.5)
+        return pa.record_batch({id_col: np.arange(n_rows), "terms": terms, "weights": weights})
+
+    kernel = partial(tfidf._best_matches, k=3)
+    queries, docs = texts("q_id", 20000), texts("doc_id", 300)
+    assert peak_bytes(kernel, queries, docs) < 64 * MB
+    whole, in_blocks = (
+        pa.Table.from_batches(kernel(queries, iter(blocks)))
+        for blocks in ([docs], [docs[200:], docs[:10], docs[10:200]])
+    )
+    assert whole == in_blocks
