@@ -3,7 +3,7 @@
 Each block is packed once into a few byte strings and stored in a bucket of its own. Results with a
 row per text are stored in matching buckets, so neither is ever shuffled; only term rows move. These
 are float32 vectors keyed by the 64-bit hash of the term. Those of the most widely used terms are
-broadcast, as far as the limit allows. The others are sent to just the blocks that use them, so the
+broadcast, up to the size of a block. The others are sent to just the blocks that use them, so the
 vocabulary can be of any size. A task holds the rows of its block's terms, while those of its texts
 stream through it a few at a time.
 """
@@ -57,6 +57,8 @@ _MIN_BLOCKS, _MIN_BLOCK_ENTRIES = 8, 32768
 # A term's row is summed and handed out in two steps when more blocks than this may use it.
 _MAX_FAN_IN = 4096
 _ROWS_PER_BATCH = 2048
+# Terms that about equally many blocks use are dealt into this many grades, to fill a broadcast.
+_GRADES = 8
 _PACKED_TYPES = np.int64, np.int64, np.bool_, np.int32, np.int32, np.float64
 
 
@@ -124,7 +126,7 @@ class TermRows(NamedTuple):
 
     table: DataFrame
     width: int
-    common: pa.Table
+    common: DataFrame
     routed: DataFrame | None
 
 
@@ -169,8 +171,8 @@ class BlockedMatrix(NamedTuple):
             used = [TEXT] if terms is None else [TERM, TEXT]
             rows = rows.union(texts.where(F.col("part").isin(used)))
         if terms is not None:
-            width = terms.width
-            common = broadcast(rows.sparkSession, terms.common.to_batches(_ROWS_PER_BATCH))
+            width, fetched = terms.width, terms.common.toArrow()
+            common = broadcast(rows.sparkSession, fetched.to_batches())
             if terms.routed is not None:
                 rows = rows.union(self._sent_to_blocks(terms.routed))
 
@@ -228,20 +230,22 @@ class BlockedMatrix(NamedTuple):
             yield pa.record_batch({"key": block.keys, "block": labels})
 
         if n_rows <= _broadcast_rows(vectors, width):
-            return TermRows(vectors, width, vectors.toArrow(), None)
+            return TermRows(vectors, width, vectors, None)
         uses = self.apply(keys_of, "key bigint, block bigint")
         users = uses.groupBy("key").agg(*named(blocks="collect_list(block)"))
         return self._by_reach(vectors.join(users, "key"), width)
 
     def _by_reach(self, addressed: DataFrame, width: int) -> TermRows:
-        """Store rows, and fetch those that the most blocks use, as far as they may be broadcast."""
-        reaches = [1 << bit for bit in range(self.n_blocks.bit_length() + 1)]
-        counts = ", ".join(f"count_if(size(blocks) >= {reach})" for reach in reaches)
-        table, found = checkpoint_measuring(addressed, n_rows=f"array({counts})")
-        n_rows = dict(zip(reaches, found.n_rows))
-        least = next(reach for reach in reaches if n_rows[reach] <= _broadcast_rows(table, width))
-        common = table.where(f"size(blocks) >= {least}").drop("blocks").toArrow()
-        routed = table.where(f"size(blocks) < {least}") if n_rows[least] < n_rows[1] else None
+        """Store rows, and pick those that the most blocks use, as far as they may be broadcast."""
+        grade = f"(length(bin(size(blocks))) - 1) * {_GRADES} + pmod(key, {_GRADES}) AS grade"
+        grades = range(self.n_blocks.bit_length() * _GRADES + 1)
+        counts = ", ".join(f"count_if(grade >= {least})" for least in grades)
+        graded = addressed.selectExpr("*", grade)
+        table, (n_rows,) = checkpoint_measuring(graded, n_rows=f"array({counts})")
+        allowed = _broadcast_rows(table, width)
+        least = next(least for least in grades if n_rows[least] <= allowed)
+        common = table.where(f"grade >= {least}").select("key", "vector")
+        routed = table.where(f"grade < {least}") if n_rows[least] < n_rows[0] else None
         return TermRows(table, width, common, routed)
 
     def _sent_to_blocks(self, addressed: DataFrame) -> DataFrame:
@@ -274,7 +278,9 @@ def _block_count(entries: DataFrame, n_entries: int, n_texts: int) -> int:
 
 
 def _broadcast_rows(table: DataFrame, width: int) -> int:
-    return broadcast_bytes(table.sparkSession) // (4 * width + 16)
+    """How many rows may pass through the driver in each pass, to be held by every worker."""
+    spark = table.sparkSession
+    return min(broadcast_bytes(spark), block_bytes(spark)) // (4 * width + 16)
 
 
 def _labelled(label: int, part: int, keys: np.ndarray, vectors: pa.Array) -> pa.RecordBatch:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from modelward.functions.matrices import (
     STEP_BYTES,
     blocks_of,
+    from_binary,
     from_column,
     from_lists,
     pieces,
@@ -42,7 +43,7 @@ from modelward.operators.sparse_blocks import (
 )
 from modelward.operators.split import SEED
 from modelward.operators.tfidf import Corpus
-from modelward.operators.vector_sums import VECTOR_ROWS, collect_sums, vector_rows
+from modelward.operators.vector_sums import VECTOR_ROWS, sum_sorted, vector_rows
 from modelward.workspace import (
     checkpoint,
     concurrently,
@@ -238,19 +239,16 @@ def _next_basis(
     """One pass: ``kernel`` gives new text rows, from which the shared term rows are summed."""
     with scratch_scope() as keep:
         texts = keep(matrix.store(matrix.apply(kernel, BLOCK_ROWS, shared, texts)))
-    partial_bytes = matrix.n_blocks * 8 * width**2
-    of_blocks = texts.where(f"part = {OTHER}").select("key", "vector")
-    shared, (_, products) = concurrently(
-        texts.sparkSession,
-        partial(matrix.shared_rows, texts, width),
-        partial(collect_sums, of_blocks, 2 * partial_bytes),
-    )
-    gram, quotient = np.hsplit(products, 2)
-    gram += _gram_of_rows(shared.common.to_batches(4096), width)
-    if shared.routed is not None:
-        of_routed = shared.routed.mapInArrow(partial(_partial_gram, width=width), VECTOR_ROWS)
-        gram += collect_sums(of_routed, partial_bytes)[1]
-    return _Basis(texts, shared, gram, quotient)
+    shared = matrix.shared_rows(texts, width)
+    products = texts.where(f"part = {OTHER}").select("key", "vector")
+    if matrix.n_blocks > 1:
+        # Tasks add up the parts, always in the same order, and only the total is fetched.
+        rows = shared.table.select("vector")
+        parts = products.union(rows.mapInArrow(partial(_partial_gram, width=width), VECTOR_ROWS))
+        in_order = parts.repartition("key").sortWithinPartitions("key", "vector")
+        products = sum_sorted(in_order, np.float64, vector_rows, VECTOR_ROWS)
+    totals = products.toArrow().sort_by("key")["vector"].combine_chunks()
+    return _Basis(texts, shared, *np.hsplit(from_binary(totals, np.float64), 2))
 
 
 def _random_start(
@@ -307,12 +305,10 @@ def _gram(parts: Iterator[np.ndarray], width: int) -> np.ndarray:
     return sum((part.T @ part for part in precise), np.zeros((width, width)))
 
 
-def _gram_of_rows(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
-    return _gram((from_column(some["vector"]) for some in blocks_of(batches, STEP_BYTES)), width)
-
-
 def _partial_gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    yield vector_rows(np.arange(width), _gram_of_rows(batches, width))
+    """The Gram matrix of some term rows, beside zeros as their part of the quotient."""
+    gram = _gram((from_column(some["vector"]) for some in blocks_of(batches, STEP_BYTES)), width)
+    yield vector_rows(np.arange(width), np.hstack([gram, np.zeros_like(gram)]))
 
 
 def _largest_residual(gram: np.ndarray, quotient: np.ndarray, shift: float, n_wanted: int) -> float:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from modelward import workspace
 from modelward.functions.matrices import to_lists
 from modelward.functions.similarity import Screen
 from modelward.operators import cell_index, search, svd, tfidf, tiles
@@ -177,3 +178,30 @@ def test_a_sparse_search_scores_a_bounded_number_of_candidates_at_once():
         for blocks in ([docs], [docs[200:], docs[:10], docs[10:200]])
     )
     assert whole == in_blocks
+
+
+@pytest.fixture
+def fetched(spark, monkeypatch) -> list[pa.Table]:
+    """Every table that is fetched through Arrow."""
+    frame, tables = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def watched(df):
+        tables.append(table := to_arrow(df))
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", watched)
+    return tables
+
+
+def test_a_pass_fetches_one_total_and_a_block_of_term_rows_at_most(spark, fetched):
+    session = spark.newSession()
+    session.conf.set(workspace.BLOCK_SETTING, 128 << 10)
+    words = "concat('w', id % 149, ' v', id % 151) AS text"
+    corpus = tfidf.fit_corpus(session.range(900).selectExpr("id", words), "id", "text")
+    matrix = BlockedMatrix.of(corpus.weights)
+    terms = corpus.vocabulary.selectExpr("term", "array_repeat(0.5F, 120) AS projection")
+    stretches, _ = svd.component_fit(matrix, terms)
+    np.testing.assert_allclose(stretches**2, [450] * 120, rtol=0.001)
+    common, total = fetched
+    assert matrix.n_blocks > 1 and 64 << 10 < common.nbytes <= 128 << 10 and len(total) == 120
