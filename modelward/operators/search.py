@@ -19,20 +19,28 @@ from modelward.functions.sql import named
 from modelward.functions.vectors import dot
 from modelward.operators.joins import lookup_join, stack
 from modelward.operators.ordering import top_rows
-from modelward.operators.tiles import scan_corpus
+from modelward.operators.tiles import Standing, scan_corpus, standing
 from modelward.workspace import checkpoint
 
 PAIR_SCHEMA = "q_id bigint, doc_id bigint, score double"
 
 
-def top_k(queries: DataFrame, docs: DataFrame, k: int = 3, cosine: bool = False) -> DataFrame:
+def standing_queries(queries: DataFrame) -> DataFrame | Standing:
+    """Prepare fixed queries for many calls of ``top_k``, which then need not fetch them again."""
+    return standing(queries.select("q_id", "embedding"))
+
+
+def top_k(
+    queries: DataFrame | Standing, docs: DataFrame, k: int = 3, cosine: bool = False
+) -> DataFrame:
     """Each query's ``k`` best documents as ``q_id, hit_rank, doc_id, score``.
 
     Vectors count as stored unless ``cosine`` asks to divide them by their lengths. Each task keeps
     only its own best ``k`` per query, so little is shuffled.
     """
-    queries, docs = queries.select("q_id", "embedding"), docs.select("doc_id", "embedding")
-    kernel = partial(best_pairs, k=k, cosine=cosine)
+    if not isinstance(queries, Standing):
+        queries = queries.select("q_id", "embedding")
+    docs, kernel = docs.select("doc_id", "embedding"), partial(best_pairs, k=k, cosine=cosine)
     return rank_hits(scan_corpus(queries, docs, kernel, PAIR_SCHEMA), k)
 
 

@@ -8,8 +8,10 @@ broadcast, so a kernel should copy or convert only a slice of them at a time.
 from collections.abc import Callable, Iterator
 from functools import partial
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,30 @@ Kernel = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.Record
 # With this much probe data, scoring a corpus row costs more than moving it to an idle core.
 _COMPUTE_BOUND_BYTES = 1 << 20
 _TASKS_PER_PARTITION = 8
+# Executors store all waves of standing probes, although a task loads only one.
+_MAX_STANDING_WAVES = 8
+
+
+class Standing(NamedTuple):
+    """Probes of ``n_bytes`` that the executors already have, in ``waves``."""
+
+    waves: list[Broadcast]
+    n_bytes: int
+
+
+def standing(probes: DataFrame) -> DataFrame | Standing:
+    """Broadcast probes once for any number of scans, until the ``scratch_scope`` ends.
+
+    Too many to keep are returned as they are; each scan then sends its smaller side.
+    """
+    n_bytes = table_bytes(probes)
+    if n_bytes >= _MAX_STANDING_WAVES * _part_bytes(probes):
+        return probes
+    return Standing([*filter(None, map(_send, _waves(probes, n_bytes)))], n_bytes)
 
 
 def scan_corpus(
-    probes: DataFrame,
+    probes: DataFrame | Standing,
     corpus: DataFrame,
     kernel: Kernel,
     schema: str,
@@ -51,16 +73,18 @@ def scan_corpus(
     ``routing`` names an integer array column of the probes and an integer column of the corpus. A
     probe then only has to meet the rows whose value it lists, and many probes are sent to those.
     """
-    spark, probe_bytes = probes.sparkSession, table_bytes(probes)
+    spark, is_sent = corpus.sparkSession, isinstance(probes, Standing)
+    probe_bytes = probes.n_bytes if is_sent else table_bytes(probes)
     if probe_bytes == 0:
         return spark.createDataFrame([], schema)
-    if probe_bytes <= broadcast_bytes(spark):
+    if is_sent or probe_bytes <= broadcast_bytes(probes.sparkSession):
         corpus = spread(corpus) if probe_bytes > _COMPUTE_BOUND_BYTES else corpus
         # A block then holds only a few values, and concerns only a few of the probes.
         corpus = corpus if routing is None else corpus.sortWithinPartitions(routing[1])
-        return _meet(probes, corpus, kernel, schema)
-
-    if routing is not None:
+        if not is_sent:
+            return _meet(probes, corpus, kernel, schema)
+        findings = stack(*(_scan_with(wave, corpus, kernel, schema) for wave in probes.waves))
+    elif routing is not None:
         findings = _scan_tiles(probes, corpus, kernel, schema, routing)
     elif probe_bytes <= (corpus_bytes := table_bytes(corpus)):
         findings = _meet_in_waves(probes, probe_bytes, corpus, kernel, schema)
@@ -73,15 +97,19 @@ def _meet_in_waves(
     sent: DataFrame, n_bytes: int, resting: DataFrame, kernel: Kernel, schema: str
 ) -> DataFrame:
     """``_meet`` with one part of a table after another, freeing each broadcast before the next."""
-    n_waves = n_bytes // _part_bytes(sent) + 1
     findings = []
-    for wave in range(n_waves):
+    for wave in _waves(sent, n_bytes):
         with scratch_scope() as keep:
-            part = sent.where(f"pmod({key_hash(sent.columns[:1])}, {n_waves}) = {wave}")
-            findings.append(keep(checkpoint(_meet(part, resting, kernel, schema))))
+            findings.append(keep(checkpoint(_meet(wave, resting, kernel, schema))))
     return stack(*findings)
 
 
+def _waves(sent: DataFrame, n_bytes: int) -> Iterator[DataFrame]:
+    n_waves = n_bytes // _part_bytes(sent) + 1
+    for wave in range(n_waves):
+        yield sent.where(f"pmod({key_hash(sent.columns[:1])}, {n_waves}) = {wave}")
+
+
 def _part_bytes(side: DataFrame) -> int:
     """The size of a wave or of a tile's corpus rows: as large as either limit allows."""
     return max(block_bytes(side.sparkSession), broadcast_bytes(side.sparkSession))
@@ -103,10 +131,21 @@ def _swapped(kernel: Kernel) -> Kernel:
 
 def _meet(sent: DataFrame, resting: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Broadcast one table, and run the kernel on it and each partition of the other."""
-    spark, rows = sent.sparkSession, sent.toArrow()
+    if (shared := _send(sent)) is None:
+        return sent.sparkSession.createDataFrame([], schema)
+    return _scan_with(shared, resting, kernel, schema)
+
+
+def _send(table: DataFrame) -> Broadcast | None:
+    """A table of measured size as one broadcast batch; None if it has no rows."""
+    rows = table.toArrow()
     if rows.num_rows == 0:
-        return spark.createDataFrame([], schema)
-    shared, limit = broadcast(spark, pa.concat_batches(rows.to_batches())), _step_bytes(sent)
+        return None
+    return broadcast(table.sparkSession, pa.concat_batches(rows.to_batches()))
+
+
+def _scan_with(shared: Broadcast, resting: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    limit = _step_bytes(resting)
     return resting.mapInArrow(lambda own: kernel(shared.value, blocks_of(own, limit)), schema)
 
 

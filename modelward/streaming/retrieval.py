@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from modelward.functions.periods import hour_start
 from modelward.operators.embeddings import usable_vectors
 from modelward.operators.latency import sketched_latency, timed_batches
-from modelward.operators.search import rank_hits, ranked_lists, top_k
+from modelward.operators.search import rank_hits, ranked_lists, standing_queries, top_k
 from modelward.plans.inputs import document_vectors, question_vectors
 from modelward.plans.retrieval import GROUND_TRUTH_K, TOP_K
 from modelward.streaming.feeds import Feed, first_arrivals, monitor, read_stream
-from modelward.workspace import output_folder
+from modelward.workspace import output_folder, scratch_scope
 
 __all__ = ["stream_query_retrieval", "stream_corpus_neighbours", "stream_latency_monitor"]
 
@@ -33,15 +33,17 @@ def track_neighbours(
 ) -> Feed:
     """Keep ``neighbours`` current: each standing query's best ``k`` of all documents so far.
 
-    Only the new documents are searched; their best are merged with the stored lists.
+    Only the new documents are searched; their best are merged with the stored lists. The queries
+    are sent to the executors once, so the feed must end before any enclosing ``scratch_scope``.
     """
+    standing = standing_queries(queries)
 
     def best_of_lists(lists: DataFrame) -> DataFrame:
         pairs = lists.selectExpr("q_id", "inline(arrays_zip(doc_ids, scores)) AS (doc_id, score)")
         return ranked_lists(rank_hits(pairs, k))
 
     def best_of_batch(batch: DataFrame, number: int) -> DataFrame:
-        return ranked_lists(top_k(queries, batch, k))
+        return ranked_lists(top_k(standing, batch, k))
 
     return Feed(docs, folder, "neighbours", best_of_batch, best_of_lists, snapshot_every=1)
 
@@ -52,7 +54,8 @@ def stream_corpus_neighbours(
     """Keep the five nearest documents of every standing query current as documents arrive."""
     folder = output_folder(spark, output_dir, "stream_corpus_neighbours")
     docs = usable_vectors(read_stream(spark, data_dir, "doc_vectors", folder))
-    return track_neighbours(question_vectors(spark, data_dir), docs, folder).catch_up()
+    with scratch_scope():
+        return track_neighbours(question_vectors(spark, data_dir), docs, folder).catch_up()
 
 
 def track_latency(timings: DataFrame, folder: str, max_delay: str | None = None) -> Feed:

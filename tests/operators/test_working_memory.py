@@ -12,6 +12,7 @@ from modelward.functions.matrices import to_lists
 from modelward.functions.similarity import Screen
 from modelward.operators import cell_index, search, svd, tfidf, tiles
 from modelward.operators.sparse_blocks import BlockedMatrix
+from modelward.streaming.retrieval import stream_corpus_neighbours
 
 MB = 1 << 20
 
@@ -205,3 +206,8 @@ def test_a_pass_fetches_one_total_and_a_block_of_term_rows_at_most(spark, fetche
     np.testing.assert_allclose(stretches**2, [450] * 120, rtol=0.001)
     common, total = fetched
     assert matrix.n_blocks > 1 and 64 << 10 < common.nbytes <= 128 << 10 and len(total) == 120
+
+
+def test_standing_queries_are_fetched_once_for_all_batches(session, odd_dir, fetched):
+    answered = [row.q_id for row in stream_corpus_neighbours(session, odd_dir).collect()]
+    assert sorted(q_id for table in fetched for q_id in table[0].to_pylist()) == sorted(answered)
