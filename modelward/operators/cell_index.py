@@ -29,10 +29,10 @@ from modelward.functions.matrices import (
 from modelward.functions.similarity import Screen, norms, unit_rows
 from modelward.functions.sql import literals, named
 from modelward.functions.vectors import all_zero, content_key
-from modelward.operators.joins import lookup_join
+from modelward.operators.joins import fits_broadcast, lookup_join
 from modelward.operators.ordering import sum_before, top_rows, with_position
 from modelward.operators.search import PAIR_SCHEMA, best_pairs, rank_hits, ranked_lists, top_k
-from modelward.operators.tiles import scan_corpus
+from modelward.operators.tiles import Routing, scan_corpus
 from modelward.operators.vector_sums import VECTOR_ROWS, sum_by_key, sum_vectors, vector_rows
 from modelward.workspace import block_bytes, checkpoint, release, scratch_scope, spread
 
@@ -123,10 +123,17 @@ def route(queries: DataFrame, index: CellIndex, k: int, slack: float | None = No
     cells until it has ``k`` documents, and beyond that while it stays within
     ``CHEAP_CANDIDATES_PER_HIT``.
     """
-    queries = queries.select("q_id", "embedding")
+    queries, slack = queries.select("q_id", "embedding"), index.slack if slack is None else slack
     with scratch_scope() as keep:
+        # A task that sees all cells and a query's only row has nothing to compare with others.
+        if fits_broadcast(index.cells):
+            schema = f"{queries.schema.toDDL()}, cells array<int>, n_candidates bigint"
+            kernel = partial(_list_cells, slack=slack, k=k)
+            routes = checkpoint(scan_corpus(index.cells, queries, kernel, schema))
+            if routes.selectExpr("count(*) = count(DISTINCT q_id)").head()[0]:
+                return keep(routes)
         visits = named(cells="sort_array(collect_list(cell_id))", n_candidates="sum(n_docs)")
-        chosen = _promising_cells(queries, index, index.slack if slack is None else slack, k)
+        chosen = _promising_cells(queries, index, slack, k)
         lists = chosen.groupBy("q_id").agg(*visits)
         return keep(checkpoint(queries.join(lists.hint("merge"), "q_id")))
 
@@ -144,7 +151,7 @@ def search_cells(routes: DataFrame, index: CellIndex, k: int) -> DataFrame:
         members.select("doc_id", "embedding", "cell_id"),
         partial(best_pairs, k=k),
         PAIR_SCHEMA,
-        routing=("cells", "cell_id"),
+        routing=Routing("cells", "cell_id", _by_likeness(index.cells)),
     )
     return rank_hits(pairs, k)
 
@@ -161,6 +168,29 @@ def probe(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
     )
 
 
+def _by_likeness(cells: DataFrame) -> DataFrame:
+    """Each ``cell_id`` with its ``place`` in an order that keeps the cells of a topic together.
+
+    The next cell is always the one closest in direction to any before it, as in Prim's algorithm.
+    """
+    limit = block_bytes(cells.sparkSession)
+
+    def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_placed = 0
+        for block in blocks_of(batches, limit):
+            directions = np.float32(unit_rows(from_lists(block["centre"])))
+            places, closeness = np.full(len(block), -1), np.full(len(block), -2.0)
+            for place in range(n_placed, n_placed + len(block)):
+                chosen = np.where(places < 0, closeness, -np.inf).argmax()
+                places[chosen] = place
+                closeness = np.maximum(closeness, directions @ directions[chosen])
+            n_placed += len(block)
+            yield pa.record_batch({"cell_id": block["cell_id"], "place": places})
+
+    centres = cells.select("cell_id", "centre").coalesce(1).sortWithinPartitions("cell_id")
+    return centres.mapInArrow(line_up, "cell_id int, place bigint")
+
+
 def _sample(queries: DataFrame) -> np.ndarray:
     """At most ``SAMPLE_SIZE`` vectors, drawn by a hash of their ids. Zero vectors tell nothing."""
     telling, draw = queries.where(~all_zero("embedding")), F.xxhash64("q_id").alias("draw")
@@ -214,10 +244,10 @@ def _promising_cells(queries: DataFrame, index: CellIndex, slack: float, k: int)
     return offers.where(_is_visited(offers.gap, offers.n_before, offers.n_docs, slack, k))
 
 
-def _offer_cells(
+def _rank_cells(
     cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], slack: float, k: int
-) -> Iterator[pa.RecordBatch]:
-    cells = cells.sort_by("cell_id")
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """A few queries at a time, each with the cells' promises and order, and how many it visits."""
     centres, radii = from_lists(cells["centre"]), cells["radius"].to_numpy()
     # The mean of diverse members is short, and would understate how well each of them can score.
     typical = unit_rows(centres) * np.hypot(norms(centres), radii)[:, None]
@@ -230,6 +260,29 @@ def _offer_cells(
         n_before = sizes[ranking].cumsum(axis=1) - sizes[ranking]
         gaps = falling[:, :1] - falling
         n_visited = _is_visited(gaps, n_before, sizes[ranking], slack, k).sum(axis=1)
+        yield queries, promises, ranking, n_visited
+
+
+def _list_cells(
+    cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], slack: float, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Kernel for the rows of ``route``, given all cells."""
+    cells = cells.sort_by("cell_id")
+    for queries, _, ranking, n_visited in _rank_cells(cells, blocks, slack, k):
+        is_visited = np.empty(ranking.shape, bool)
+        np.put_along_axis(is_visited, ranking, np.arange(len(cells)) < n_visited[:, None], axis=1)
+        ids = cells["cell_id"].take(np.nonzero(is_visited)[1])
+        lists = pa.ListArray.from_arrays(np.int32([0, *n_visited.cumsum()]), ids)
+        n_candidates = pa.array(is_visited @ cells["n_docs"].to_numpy())
+        yield queries.append_column("cells", lists).append_column("n_candidates", n_candidates)
+
+
+def _offer_cells(
+    cells: pa.RecordBatch, blocks: Iterator[pa.RecordBatch], slack: float, k: int
+) -> Iterator[pa.RecordBatch]:
+    cells = cells.sort_by("cell_id")
+    sizes = cells["n_docs"].to_numpy()
+    for queries, promises, ranking, n_visited in _rank_cells(cells, blocks, slack, k):
         # The first cell that is not visited is offered too: it may bar cells that other tasks see.
         rows, ranks = np.nonzero(np.arange(len(cells)) <= n_visited[:, None])
         chosen = ranking[rows, ranks]

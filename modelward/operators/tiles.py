@@ -5,10 +5,13 @@ such as each probe's best few documents. The blocks are small, but the probes ma
 broadcast, so a kernel should copy or convert only a slice of them at a time.
 """
 
+import math
+import tempfile
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from operator import itemgetter
-from typing import NamedTuple
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -33,10 +36,23 @@ Kernel = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.Record
 # With this much probe data, scoring a corpus row costs more than moving it to an idle core.
 _COMPUTE_BOUND_BYTES = 1 << 20
 _TASKS_PER_PARTITION = 8
+_TILES_PER_CORE = 4
 # Executors store all waves of standing probes, although a task loads only one.
 _MAX_STANDING_WAVES = 8
 
 
+class Routing(NamedTuple):
+    """A probe only has to meet the corpus rows whose ``value`` is among those it has ``listed``.
+
+    Both name columns. Values are numbered from 0, and few enough to be listed in a plan. ``order``
+    gives each a ``place``, such that values which tend to be listed together are close.
+    """
+
+    listed: str
+    value: str
+    order: DataFrame
+
+
 class Standing(NamedTuple):
     """Probes of ``n_bytes`` that the executors already have, in ``waves``."""
 
@@ -60,7 +76,7 @@ def scan_corpus(
     corpus: DataFrame,
     kernel: Kernel,
     schema: str,
-    routing: tuple[str, str] | None = None,
+    routing: Routing | None = None,
     combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run ``kernel`` so that every probe meets every corpus row exactly once.
@@ -70,8 +86,7 @@ def scan_corpus(
     Beyond it the smaller side is broadcast in waves over the larger, so still nothing is shuffled;
     no kernel call then sees all probes, and ``combine`` is applied to the findings.
 
-    ``routing`` names an integer array column of the probes and an integer column of the corpus. A
-    probe then only has to meet the rows whose value it lists, and many probes are sent to those.
+    With ``routing``, probes beyond the limit are instead sent to the rows whose values they list.
     """
     spark, is_sent = corpus.sparkSession, isinstance(probes, Standing)
     probe_bytes = probes.n_bytes if is_sent else table_bytes(probes)
@@ -80,7 +95,7 @@ def scan_corpus(
     if is_sent or probe_bytes <= broadcast_bytes(probes.sparkSession):
         corpus = spread(corpus) if probe_bytes > _COMPUTE_BOUND_BYTES else corpus
         # A block then holds only a few values, and concerns only a few of the probes.
-        corpus = corpus if routing is None else corpus.sortWithinPartitions(routing[1])
+        corpus = corpus if routing is None else corpus.sortWithinPartitions(routing.value)
         if not is_sent:
             return _meet(probes, corpus, kernel, schema)
         findings = stack(*(_scan_with(wave, corpus, kernel, schema) for wave in probes.waves))
@@ -111,7 +126,7 @@ def _waves(sent: DataFrame, n_bytes: int) -> Iterator[DataFrame]:
 
 
 def _part_bytes(side: DataFrame) -> int:
-    """The size of a wave or of a tile's corpus rows: as large as either limit allows."""
+    """The size of a wave, and the least room in a shard: as large as either limit allows."""
     return max(block_bytes(side.sparkSession), broadcast_bytes(side.sparkSession))
 
 
@@ -149,21 +164,48 @@ def _scan_with(shared: Broadcast, resting: DataFrame, kernel: Kernel, schema: st
     return resting.mapInArrow(lambda own: kernel(shared.value, blocks_of(own, limit)), schema)
 
 
+def _shards(corpus: DataFrame, routing: Routing, max_bytes: int) -> str:
+    """SQL for the array of each value's shard, NULL for a value without rows.
+
+    A probe is copied once per shard that it visits, so shards are filled with values that follow
+    each other in the routing's order. Only a single value can make one exceed ``max_bytes``.
+    """
+    sizes = corpus.groupBy(routing.value).agg(F.sum(row_bytes(corpus)).alias("n_bytes"))
+    placed = sizes.join(routing.order, routing.value, "left")
+    rows = placed.selectExpr("coalesce(place, -1)", routing.value, "n_bytes").collect()
+    shard_of, shard, filled = {}, 0, 0
+    for _, value, n_bytes in sorted(rows):
+        if filled and filled + n_bytes > max_bytes:
+            shard, filled = shard + 1, 0
+        shard_of[value], filled = shard, filled + n_bytes
+    shards = (str(shard_of.get(value, "NULL")) for value in range(max(shard_of, default=0) + 1))
+    return f"CAST(array({', '.join(shards)}) AS array<int>)"
+
+
 def _scan_tiles(
-    probes: DataFrame, corpus: DataFrame, kernel: Kernel, schema: str, routing: tuple[str, str]
+    probes: DataFrame, corpus: DataFrame, kernel: Kernel, schema: str, routing: Routing
 ) -> DataFrame:
-    """Cut the corpus into shards by its routing value, and stream its visitors past each."""
-    spark, limit, value = probes.sparkSession, _part_bytes(probes), routing[1]
-    n_shards = table_bytes(corpus) // limit + 1
-    visited = f"explode(array_distinct(transform({routing[0]}, key -> key % {n_shards})))"
-    probes = probes.withColumn("_shard", F.expr(visited))
-    corpus = corpus.withColumn("_shard", F.expr(f"{routing[1]} % {n_shards}"))
+    """Cut the corpus into shards by its routing value, and stream its visitors past each.
+
+    Each side is copied once per part of the other that it meets. The cores limit the number of
+    parts, so beyond that a larger input makes larger tiles, not more copies.
+    """
+    spark, value = probes.sparkSession, routing.value
+    n_parts = math.ceil(math.sqrt(_TILES_PER_CORE * spark.sparkContext.defaultParallelism))
+    limit = max(_part_bytes(probes), table_bytes(corpus) // n_parts + 1)
+    stream_limit = max(split_bytes(spark), table_bytes(probes) // n_parts + 1)
+    shards = _shards(corpus, routing, limit)
+    visited = f"array_distinct(transform({routing.listed}, key -> get({shards}, key)))"
+    within = f"filter({routing.listed}, key -> get({shards}, key) = _shard)"
+    probes = probes.withColumn("_shard", F.expr(f"explode({visited})"))
+    probes = probes.withColumn(routing.listed, F.expr(within))
+    corpus = corpus.withColumn("_shard", F.expr(f"get({shards}, {value})"))
 
     def lanes(side: DataFrame, name: str, n_bytes: int) -> DataFrame:
         return side.groupBy("_shard").agg(F.ceil(F.sum(row_bytes(side)) / n_bytes).alias(name))
 
     # Each shard gets its own grid, so a shard that is hot on either side is cut finer.
-    streams = lanes(probes, "_rows", max(limit, split_bytes(spark)))
+    streams = lanes(probes, "_rows", stream_limit)
     grids = checkpoint(streams.join(lanes(corpus, "_columns", limit), "_shard"))
     extents = grids.selectExpr("sum(_rows * _columns)", "max(_rows)", "max(_columns)").head()
     n_tiles, n_rows, n_columns = (extent or 1 for extent in extents)
@@ -188,13 +230,27 @@ def _scan_tiles(
 def _scan_turns(
     batches: Iterator[pa.RecordBatch], kernel: Kernel, columns: list[list[str]]
 ) -> Iterator[pa.RecordBatch]:
-    """Hold the corpus rows of each even ``_turn``, and stream the next turn's probes past them."""
-    held, held_turn = [], None
-    for turn, own in sorted_groups(batches, itemgetter("_turn")):
-        rows = (batch.select(columns[turn % 2]) for batch in own)
-        if turn % 2 == 0:
-            held, held_turn = [], turn
-            held.extend(rows)
-        elif held_turn == turn - 1:
-            for probes in blocks_of(rows, 2 * STEP_BYTES):
-                yield from kernel(probes, blocks_of(held, STEP_BYTES))
+    """Run the kernel on the corpus rows of each even ``_turn`` and the probes of the next.
+
+    A tile may be larger than memory, so its corpus rows wait in a temporary file of the task.
+    """
+    with tempfile.TemporaryFile() as file:
+        saved_turn = None
+        for turn, own in sorted_groups(batches, itemgetter("_turn")):
+            rows = (batch.select(columns[turn % 2]) for batch in own)
+            if turn % 2 == 0:
+                _save(blocks_of(rows, STEP_BYTES), file)
+                saved_turn = turn
+            elif saved_turn == turn - 1:
+                for probes in blocks_of(rows, 4 * STEP_BYTES):
+                    file.seek(0)
+                    yield from kernel(probes, iter(pa.ipc.open_stream(file)))
+
+
+def _save(blocks: Iterator[pa.RecordBatch], file: IO[bytes]) -> None:
+    """Write one or more blocks at the start of a file."""
+    first = next(blocks)
+    file.seek(0)
+    with pa.ipc.new_stream(file, first.schema) as writer:
+        for block in chain([first], blocks):
+            writer.write_batch(block)

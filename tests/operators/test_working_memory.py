@@ -13,6 +13,8 @@ from modelward.functions.similarity import Screen
 from modelward.operators import cell_index, search, svd, tfidf, tiles
 from modelward.operators.sparse_blocks import BlockedMatrix
 from modelward.streaming.retrieval import stream_corpus_neighbours
+from tests.support.compare import assert_same_rows
+from tests.support.plans import shuffled_rows
 
 MB = 1 << 20
 
@@ -211,3 +213,17 @@ def test_a_pass_fetches_one_total_and_a_block_of_term_rows_at_most(spark, fetche
 def test_standing_queries_are_fetched_once_for_all_batches(session, odd_dir, fetched):
     answered = [row.q_id for row in stream_corpus_neighbours(session, odd_dir).collect()]
     assert sorted(q_id for table in fetched for q_id in table[0].to_pylist()) == sorted(answered)
+
+
+def test_the_copies_of_a_vector_do_not_multiply_with_the_corpus(spark, cramped, monkeypatch):
+    def hits(session, n_docs: int):
+        docs = vectors("doc_id", n_docs, 64, cell_id=np.arange(n_docs, dtype=np.int32) % 24)
+        members = session.createDataFrame(pa.table(docs))
+        cells = members.where("doc_id < 24").selectExpr("cell_id", "embedding AS centre")
+        routes = members.selectExpr("doc_id AS q_id", "embedding", "sequence(0, 23) AS cells")
+        return cell_index.search_cells(routes, cell_index.CellIndex(cells, members, 0.0), 2)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    small, large = (sum(shuffled_rows(hits(cramped, n_docs))) for n_docs in (720, 2880))
+    assert large <= 4.2 * small
+    assert_same_rows(hits(cramped, 720), hits(spark, 720), tolerance=0)
