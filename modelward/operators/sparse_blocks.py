@@ -1,16 +1,15 @@
 """A text-by-term matrix cut into blocks of texts, and its products with tables of term rows.
 
-Each block is packed once into a few byte strings and stored in a bucket of its own. Results with a
+Each block is packed once into short byte strings and stored in a bucket of its own. Results with a
 row per text are stored in matching buckets, so neither is ever shuffled; only term rows move. These
 are float32 vectors keyed by the 64-bit hash of the term. Those of the most widely used terms are
 broadcast, up to the size of a block. The others are sent to just the blocks that use them, so the
-vocabulary can be of any size. A task holds the rows of its block's terms, while those of its texts
-stream through it a few at a time.
+vocabulary can be of any size. A task holds the rows of its block's terms, while the entries and
+rows of its texts stream through it a few texts at a time.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -42,10 +41,11 @@ from modelward.workspace import (
 )
 
 # Blocks, their results and the term rows sent to them all take this form. ``part`` says what a row
-# is: one of a block's packed arrays, the row of a term or of a text, or something else. Tasks
-# receive them in that order.
+# is: one of a block's packed arrays, the row of a term or of a text, the entries of a step, or
+# something else. Tasks receive them in that order, except that a step's entries, keyed by its last
+# text, directly follow the rows of its texts.
 BLOCK_ROWS = f"block bigint, part int, {VECTOR_ROWS}"
-PACKED, TERM, TEXT, OTHER = range(4)
+PACKED, TERM, TEXT, ENTRIES, OTHER = range(5)
 # A term's row, and the blocks that use the term.
 ADDRESSED_ROWS = f"{VECTOR_ROWS}, blocks array<bigint>"
 
@@ -56,14 +56,15 @@ _ENTRY_BYTES, _ROW_BYTES = 16, 256
 _MIN_BLOCKS, _MIN_BLOCK_ENTRIES = 8, 32768
 # A term's row is summed and handed out in two steps when more blocks than this may use it.
 _MAX_FAN_IN = 4096
-_ROWS_PER_BATCH = 2048
+_TEXTS_PER_STEP, _ROWS_PER_BATCH = 2048, 512
 # Terms that about equally many blocks use are dealt into this many grades, to fill a broadcast.
 _GRADES = 8
-_PACKED_TYPES = np.int64, np.int64, np.bool_, np.int32, np.int32, np.float64
+_PACKED_TYPES = np.int64, np.int64, np.bool_
+_ENTRY = np.dtype([("row", np.int32), ("column", np.int32), ("weight", np.float64)])
 
 
 class Block(NamedTuple):
-    """One block's unit-length rows, with its texts and terms numbered from 0.
+    """One block's texts and terms, both ascending.
 
     A term ``is_private`` if no other block uses it.
     """
@@ -71,52 +72,47 @@ class Block(NamedTuple):
     item_ids: np.ndarray
     keys: np.ndarray
     is_private: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-    weights: np.ndarray
 
     @property
     def label(self) -> int:
         """The block's lowest id. Like all its ids, that hashes to the block's bucket."""
         return int(self.item_ids[0])
 
-    def steps(self) -> Iterator["Block"]:
-        """The block's texts, a few at a time and in order. The terms keep their numbers."""
-        for start in range(0, len(self.item_ids), _ROWS_PER_BATCH):
-            own = slice(*np.searchsorted(self.rows, np.int32([start, start + _ROWS_PER_BATCH])))
-            yield self._replace(
-                item_ids=self.item_ids[start : start + _ROWS_PER_BATCH],
-                rows=self.rows[own] - start,
-                columns=self.columns[own],
-                weights=self.weights[own],
-            )
+    def as_rows(
+        self, part: int, vectors: np.ndarray, keys: np.ndarray | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """A matrix as ``BLOCK_ROWS`` of this block, keyed by position unless ``keys`` are given."""
+        keys = np.arange(len(vectors)) if keys is None else keys
+        for start in range(0, len(keys), _ROWS_PER_BATCH):
+            some = slice(start, start + _ROWS_PER_BATCH)
+            yield _labelled(self.label, part, keys[some], to_binary(vectors[some]))
+
+
+class Step(NamedTuple):
+    """The unit-length rows of a few texts. They and their block's terms are numbered from 0."""
+
+    item_ids: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
 
     def times(self, per_term: np.ndarray) -> np.ndarray:
-        """The block times one row per term, giving one row per text."""
+        """The step times one row per term, giving one row per text."""
         product = np.empty((len(self.item_ids), per_term.shape[1]))
         for rows, sums in _weighted_sums(self.rows, self.columns, self.weights, per_term):
             product[rows] = sums
         return product
 
     def add_transposed(self, per_text: np.ndarray, wanted: np.ndarray, totals: np.ndarray) -> None:
-        """Add the transposed block times one row per text to one row per ``wanted`` term."""
+        """Add the transposed step times one row per text to one row per ``wanted`` term."""
         own = wanted[self.columns]
         columns = (wanted.cumsum() - 1)[self.columns[own]]
         for rows, sums in _weighted_sums(columns, self.rows[own], self.weights[own], per_text):
             totals[rows] += sums
 
-    def as_rows(
-        self, part: int, vectors: np.ndarray, keys: np.ndarray | None = None
-    ) -> Iterator[pa.RecordBatch]:
-        """A matrix as ``BLOCK_ROWS`` of this block, keyed by position unless ``keys`` are given."""
-        keys = np.arange(len(vectors)) if keys is None else keys
-        for start in range(0, len(keys), _ROWS_PER_BATCH):
-            some = slice(start, start + _ROWS_PER_BATCH)
-            yield _labelled(self.label, part, keys[some], to_binary(vectors[some]))
-
 
-# A block's ``steps``, each with the rows of its texts.
-Steps = Iterator[tuple[Block, np.ndarray]]
+# A block's steps in order, each with the rows of its texts.
+Steps = Iterator[tuple[Step, np.ndarray]]
 # A kernel takes a block, its terms' rows and its steps, and yields batches.
 Kernel = Callable[[Block, np.ndarray, Steps], Iterable[pa.RecordBatch]]
 
@@ -166,8 +162,8 @@ class BlockedMatrix(NamedTuple):
         ``terms`` so are its ``TERM`` rows. A term without a row gets zeros; a side that is not
         given is a matrix without columns.
         """
-        rows, width, common, has_texts = self.blocks, 0, None, texts is not None
-        if has_texts:
+        rows, width, common = self.blocks, 0, None
+        if texts is not None:
             used = [TEXT] if terms is None else [TERM, TEXT]
             rows = rows.union(texts.where(F.col("part").isin(used)))
         if terms is not None:
@@ -177,7 +173,7 @@ class BlockedMatrix(NamedTuple):
                 rows = rows.union(self._sent_to_blocks(terms.routed))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = sorted_groups(batches, itemgetter("part"))
+            parts = sorted_groups(batches, lambda batch: np.minimum(batch["part"], TEXT))
             block = _unpack(next(parts)[1])
             per_term = np.zeros((len(block.keys), width), np.float32)
             _gather(per_term, block.keys, common.value if common else [])
@@ -185,12 +181,11 @@ class BlockedMatrix(NamedTuple):
             if part == TERM:
                 _gather(per_term, block.keys, own)
                 part, own = next(parts, (None, []))
-            bare = ((step, np.empty((len(step.item_ids), 0))) for step in block.steps())
-            yield from kernel(block, per_term, _with_text_rows(block, own) if has_texts else bare)
+            yield from kernel(block, per_term, _steps(block, own))
 
         # Spark plans no shuffle for this, as all rows already lie in their buckets.
         placed = rows.repartition(self.n_blocks, "block")
-        in_order = placed.sortWithinPartitions("block", "part", "key")
+        in_order = placed.sortWithinPartitions("block", F.least("part", F.lit(TEXT)), "key", "part")
         return in_order.groupBy("block").applyInArrow(run, schema)
 
     def store(self, results: DataFrame) -> DataFrame:
@@ -289,7 +284,7 @@ def _labelled(label: int, part: int, keys: np.ndarray, vectors: pa.Array) -> pa.
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack a block's sorted entries, an array to a row. Rows without weight name private terms."""
+    """Pack a block's sorted entries, a step to a row. Rows without weight name private terms."""
     entries, private = {name: bytearray() for name in ("item_id", "key", "weight")}, bytearray()
     for batch in batches:
         private += batch["key"].filter(batch["weight"].is_null()).to_numpy().tobytes()
@@ -303,9 +298,14 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = np.frombuffer(entries.pop("weight"))
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
     is_private = np.isin(keys, np.frombuffer(private, np.int64))
-    block = Block(item_ids, keys, is_private, rows, columns, weights)
+    block = Block(item_ids, keys, is_private)
     for number, (values, kind) in enumerate(zip(block, _PACKED_TYPES)):
         yield from block.as_rows(PACKED, np.asarray(values, kind)[None], np.int64([number]))
+    for start in range(0, len(item_ids), _TEXTS_PER_STEP):
+        end = start + _TEXTS_PER_STEP
+        own = slice(*np.searchsorted(rows, np.int32([start, end])))
+        step = np.rec.fromarrays([rows[own] - start, columns[own], weights[own]], _ENTRY)
+        yield from block.as_rows(ENTRIES, step[None], item_ids[:end][-1:])
 
 
 def _numbered(packed: bytearray) -> tuple[np.ndarray, np.ndarray]:
@@ -320,14 +320,18 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Block:
     return Block(*map(np.frombuffer, arrays, _PACKED_TYPES))
 
 
-def _with_text_rows(block: Block, batches: Iterable[pa.RecordBatch]) -> Steps:
-    """Pair a block's steps with the rows of their texts, which come in the order of their ids."""
-
-    def step_numbers(batch: pa.RecordBatch) -> np.ndarray:
-        return np.searchsorted(block.item_ids, batch["key"]) // _ROWS_PER_BATCH
-
-    for step, (_, own) in zip(block.steps(), sorted_groups(batches, step_numbers), strict=True):
-        yield step, np.vstack([from_binary(batch["vector"], np.float32) for batch in own])
+def _steps(block: Block, batches: Iterable[pa.RecordBatch]) -> Steps:
+    """Unpack a block's steps, and pair each with the rows that came before its entries."""
+    item_ids, text_rows = pieces(block.item_ids, _TEXTS_PER_STEP), bytearray()
+    for batch in batches:
+        for part, packed in zip(batch["part"].to_numpy(), batch["vector"].to_pylist()):
+            if part == TEXT:
+                text_rows += packed
+                continue
+            entries = np.frombuffer(packed, _ENTRY)
+            step = Step(next(item_ids), *(entries[name] for name in _ENTRY.names))
+            yield step, np.frombuffer(text_rows, np.float32).reshape(len(step.item_ids), -1)
+            text_rows = bytearray()
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,7 @@ from modelward.operators.sparse_blocks import (
     Block,
     BlockedMatrix,
     Kernel,
+    Step,
     Steps,
     TermRows,
 )
@@ -51,6 +52,7 @@ from modelward.workspace import (
     release,
     scratch_scope,
     short_lived_shuffles,
+    small_batches,
 )
 
 N_COMPONENTS = 258
@@ -107,7 +109,8 @@ def spectrum(
     """The singular values that ``decompose`` finds, without the work on the projection."""
     if matrix.n_texts == 0:
         return Spectrum(np.empty(0))
-    with scratch_scope(), short_lived_shuffles(matrix.blocks.sparkSession):
+    spark = matrix.blocks.sparkSession
+    with scratch_scope(), short_lived_shuffles(spark), small_batches(spark):
         return _leading_subspace(matrix, n_components, tolerance, seed)[0]
 
 
@@ -126,7 +129,7 @@ def decompose(
         no_terms = corpus.vocabulary.selectExpr("*", "CAST(array() AS array<float>) AS projection")
         return Decomposition(matrix, *spectrum(matrix), no_terms)
     search = partial(_leading_subspace, matrix, n_components, tolerance, seed)
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), small_batches(spark):
         (found, basis, rotation), islands = concurrently(spark, search, partial(_islands, matrix))
     projection = _without_stray_islands(_projection(basis, rotation), islands)
     basis.release()
@@ -166,13 +169,13 @@ def component_fit(matrix: BlockedMatrix, terms: DataFrame) -> tuple[np.ndarray,
     """
 
     def project(block: Block, per_term: np.ndarray, steps: Steps) -> Iterator[pa.RecordBatch]:
-        def text_rows(step: Block, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def text_rows(step: Step, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             image = step.times(per_term)
             return np.float32(image), image.T @ image
 
         return _with_products(block, steps, text_rows, per_term.shape[1])
 
-    with scratch_scope():
+    with scratch_scope(), small_batches(terms.sparkSession):
         rows = _projection_rows(matrix, terms)
         squares = lengths = np.zeros(rows.width)
         if matrix.n_texts and rows.width:
@@ -256,7 +259,7 @@ def _random_start(
 ) -> Iterator[pa.RecordBatch]:
     generator = np.random.default_rng([seed, block.label % 2**64])
 
-    def text_rows(step: Block, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def text_rows(step: Step, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         per_text = generator.standard_normal((len(step.item_ids), width), np.float32)
         return per_text, np.zeros((width, width))
 
@@ -268,7 +271,7 @@ def _power_step(
 ) -> Iterator[pa.RecordBatch]:
     """Text rows whose product with A' is (A'A - shift) V, for the orthonormal basis V."""
 
-    def text_rows(step: Block, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def text_rows(step: Step, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         image = step.times(per_term) @ rotation
         quotient = image.T @ image
         if shift:
@@ -281,7 +284,7 @@ def _power_step(
 def _with_products(
     block: Block,
     steps: Steps,
-    text_rows: Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    text_rows: Callable[[Step, np.ndarray], tuple[np.ndarray, np.ndarray]],
     width: int,
 ) -> Iterator[pa.RecordBatch]:
     """A block's new text rows, its private terms' rows, and their Gram matrix beside the quotient.
@@ -361,9 +364,9 @@ def _islands(matrix: BlockedMatrix) -> DataFrame:
     An island goes by its lowest key, which has no row.
     """
 
-    def links(block: Block, *_: object) -> Iterator[pa.RecordBatch]:
+    def links(block: Block, _: np.ndarray, steps: Steps) -> Iterator[pa.RecordBatch]:
         roots = np.arange(len(block.keys))
-        for step in block.steps():
+        for step, _ in steps:
             first_of_text = step.columns[np.searchsorted(step.rows, step.rows)]
             ends = roots[np.stack([step.columns, first_of_text])]
             roots = smallest_reachable(ends, len(roots))[roots]

@@ -22,6 +22,8 @@ BLOCK_SETTING = "spark.modelward.blockBytes"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 1 << 20
 _BLOCKS_PER_SPLIT = 4
 _LARGE_SPLIT_BYTES = 128 << 20
 # Packed values gain nothing from encoding. Parquet would also buffer a hundred at a time.
@@ -203,6 +205,22 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the tasks that run inside feed Python 1 MiB at a time, unless the session sets a size.
+
+    Spark's default is 10,000 rows, however wide they are, and a worker holds several such batches.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan or a micro-batch, ahead of expensive per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ import pytest
 from modelward import workspace
 from modelward.functions.matrices import to_lists
 from modelward.functions.similarity import Screen
-from modelward.operators import cell_index, search, svd, tfidf, tiles
+from modelward.operators import cell_index, search, sparse_blocks, svd, tfidf, tiles
 from modelward.operators.sparse_blocks import BlockedMatrix
 from modelward.streaming.retrieval import stream_corpus_neighbours
 from tests.support.compare import assert_same_rows
@@ -227,3 +227,45 @@ def test_the_copies_of_a_vector_do_not_multiply_with_the_corpus(spark, cramped,
     small, large = (sum(shuffled_rows(hits(cramped, n_docs))) for n_docs in (720, 2880))
     assert large <= 4.2 * small
     assert_same_rows(hits(cramped, 720), hits(spark, 720), tolerance=0)
+
+
+@pytest.fixture
+def small_input(spark, monkeypatch):
+    """Makes a task fail if it is handed over 2 MB at once. Tables are spread over two tasks."""
+
+    def checking(read):
+        def checked(batch):
+            if batch.nbytes > 2 * MB:
+                raise MemoryError(f"a batch took {batch.nbytes} bytes")
+            return batch
+
+        return lambda batches, rule: read(map(checked, batches), rule)
+
+    for module in (cell_index, sparse_blocks, svd, tiles):
+        monkeypatch.setattr(module, "blocks_of", checking(module.blocks_of))
+    monkeypatch.setattr(sparse_blocks, "sorted_groups", checking(sparse_blocks.sorted_groups))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+
+def test_the_svd_streams_the_entries_of_a_block(spark, small_input):
+    texts = spark.range(-10000, 10000).selectExpr("id AS item_id", "explode(array(0, 1, 2)) AS at")
+    weights = texts.selectExpr("*", "concat(at, '/', pmod(item_id, 5)) AS term", "1D AS weight")
+    matrix = BlockedMatrix.of(weights)
+    longest = matrix.blocks.selectExpr("max(length(vector))").head()[0]
+    # Nothing that a task receives in one piece is longer than the list of its ids.
+    assert matrix.n_blocks == 1 and longest == 8 * matrix.n_texts
+    values = svd.spectrum(matrix, n_components=50).singular_values
+    np.testing.assert_allclose(values, [4000**0.5] * 5, rtol=1e-5)
+
+
+@pytest.mark.parametrize("chosen", [None, "8m"])
+def test_small_batches_leave_the_session_as_it_was(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if chosen:
+        session.conf.set(setting, chosen)
+    with pytest.raises(ArithmeticError), workspace.small_batches(session):
+        with workspace.small_batches(session):
+            pass
+        assert session.conf.get(setting) == (chosen or str(MB))
+        raise ArithmeticError
+    assert session.conf.get(setting, None) == chosen
