@@ -12,6 +12,8 @@ import numpy as np
 from modelward.functions.matrices import pieces
 
 PANEL_CELLS = 1 << 21
+# Bounds cannot tell near copies apart, so pairs are scored exactly whenever this many are waiting.
+_MAX_WAITING = 1 << 16
 
 Panel = tuple[np.ndarray, np.ndarray]
 
@@ -69,6 +71,16 @@ class Screen:
         """
         floors = np.full((len(self.queries), k), -np.inf, self.left.dtype)
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        n_waiting = 0
+
+        def settle() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            rows, columns, upper = map(np.concatenate, zip(*found))
+            least = floors[:, 0] if to_reach is None else np.maximum(floors[:, 0], to_reach)
+            rows, columns = (side[upper >= least[rows]] for side in (rows, columns))
+            scores = self.exact(rows, columns)
+            kept = leaders(rows, columns, scores, k)
+            return rows[kept], columns[kept], scores[kept]
+
         for rows, columns in self.panels() if panels is None else panels:
             upper = self.upper(rows, columns)
             peaks = peak_columns(upper, k)
@@ -77,14 +89,12 @@ class Screen:
             contenders = upper >= floors[rows, :1]
             # A zero query ties with every document, and only the first k can win.
             contenders[self.left[rows, -1] == 0, k:] = False
-            row, column = np.divmod(np.flatnonzero(contenders), len(columns))
-            found.append((rows[row], columns[column], upper[row, column]))
-        rows, columns, upper = map(np.concatenate, zip(*found))
-        least = floors[:, 0] if to_reach is None else np.maximum(floors[:, 0], to_reach)
-        rows, columns = (side[upper >= least[rows]] for side in (rows, columns))
-        scores = self.exact(rows, columns)
-        kept = leaders(rows, columns, scores, k)
-        return rows[kept], columns[kept], scores[kept]
+            for some in pieces(np.flatnonzero(contenders), _MAX_WAITING):
+                row, column = np.divmod(some, len(columns))
+                found.append((rows[row], columns[column], upper[row, column]))
+                if (n_waiting := n_waiting + len(some)) > _MAX_WAITING + floors.size:
+                    found, n_waiting = [settle()], 0
+        return settle()
 
 
 def norms(vectors: np.ndarray) -> np.ndarray:

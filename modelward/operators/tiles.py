@@ -27,6 +27,7 @@ from modelward.workspace import (
     checkpoint,
     scratch_scope,
     shuffle_partitions,
+    small_batches,
     split_bytes,
     spread,
 )
@@ -114,7 +115,7 @@ def _meet_in_waves(
     """``_meet`` with one part of a table after another, freeing each broadcast before the next."""
     findings = []
     for wave in _waves(sent, n_bytes):
-        with scratch_scope() as keep:
+        with scratch_scope() as keep, small_batches(resting.sparkSession):
             findings.append(keep(checkpoint(_meet(wave, resting, kernel, schema))))
     return stack(*findings)
 

@@ -11,7 +11,7 @@ from modelward.plans import inputs
 from modelward.plans.inputs import document_vectors, question_vectors
 from modelward.sources.sinks import write_csv, write_report
 from modelward.sources.tables import read_table
-from modelward.workspace import checkpoint, output_folder
+from modelward.workspace import checkpoint, output_folder, scratch_scope, small_batches
 
 __all__ = [
     "retrieval_report",
@@ -127,7 +127,9 @@ def judgement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade exact retrieval at every depth from 1 to 10, to choose how many documents to fetch."""
     queries, docs, truth = _search_inputs(spark, data_dir)
-    return judgements.recall_by_depth(search.top_k(queries, docs, MAX_DEPTH), truth, MAX_DEPTH)
+    with scratch_scope() as keep, small_batches(spark):
+        hits = search.top_k(queries, docs, MAX_DEPTH)
+        return keep(checkpoint(judgements.recall_by_depth(hits, truth, MAX_DEPTH)))
 
 
 def tie_aware_recall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from modelward import workspace
@@ -12,6 +13,7 @@ from modelward.functions.matrices import to_lists
 from modelward.functions.similarity import Screen
 from modelward.operators import cell_index, search, sparse_blocks, svd, tfidf, tiles
 from modelward.operators.sparse_blocks import BlockedMatrix
+from modelward.plans import retrieval
 from modelward.streaming.retrieval import stream_corpus_neighbours
 from tests.support.compare import assert_same_rows
 from tests.support.plans import shuffled_rows
@@ -269,3 +271,31 @@ def test_small_batches_leave_the_session_as_it_was(spark, chosen):
         assert session.conf.get(setting) == (chosen or str(MB))
         raise ArithmeticError
     assert session.conf.get(setting, None) == chosen
+
+
+def test_near_copies_do_not_pile_up_in_a_search():
+    rng, queries = np.random.default_rng(0), vectors("q_id", 3000, 8)
+    copies = np.float32(rng.normal(size=8) + rng.normal(size=(2000, 8)) * 1e-7)
+    docs = pa.record_batch({"doc_id": np.arange(2000), "embedding": to_lists(copies)})
+    assert peak_bytes(partial(search.best_pairs, k=10), queries, docs) < 64 * MB
+    [found] = search.best_pairs(queries[:200], iter([docs]), 10)
+    left = np.float64(queries["embedding"].values).reshape(-1, 1, 8)[:200]
+    ranking = np.argsort(-(left * copies).cumsum(axis=2)[..., -1], kind="stable")
+    np.testing.assert_array_equal(found["doc_id"], ranking[:, :10].ravel())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [MB, 0])
+def test_the_recall_curve_reads_the_corpus_in_small_batches(
+    spark, small_input, tmp_path, broadcast_bytes
+):
+    session, docs = spark.newSession(), pa.table(vectors("doc_id", 4000))
+    session.conf.set(workspace.BROADCAST_SETTING, broadcast_bytes)
+    tables = {
+        "doc_vectors": docs,
+        "query_vectors": docs[:2].rename_columns({"doc_id": "q_id"}),
+        "qa_pairs": pa.table({"q_id": [0, 1], "gt_doc_ids": ["0", "1 4000"]}),
+    }
+    for name, table in tables.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    curve = retrieval.recall_curve(session, str(tmp_path)).collect()
+    assert sorted((row.k, row.recall) for row in curve) == [(k, 0.75) for k in range(1, 11)]
