@@ -131,7 +131,8 @@ def decompose(
     search = partial(_leading_subspace, matrix, n_components, tolerance, seed)
     with short_lived_shuffles(spark), small_batches(spark):
         (found, basis, rotation), islands = concurrently(spark, search, partial(_islands, matrix))
-    projection = _without_stray_islands(_projection(basis, rotation), islands)
+    with small_batches(spark):
+        projection = _without_stray_islands(_projection(basis, rotation), islands)
     basis.release()
     keyed = corpus.vocabulary.withColumn("key", F.xxhash64("term"))
     terms = lookup_join(projection, keyed, ["key"]).select(*corpus.vocabulary.columns, "projection")

@@ -30,7 +30,13 @@ from modelward.plans.retrieval import TOP_K, write_grades
 from modelward.sources.csv_records import quarantined, valid
 from modelward.sources.sinks import load_table, write_report, write_table
 from modelward.sources.tables import read_table
-from modelward.workspace import checkpoint, concurrently, output_folder
+from modelward.workspace import (
+    checkpoint,
+    concurrently,
+    output_folder,
+    scratch_scope,
+    small_batches,
+)
 
 __all__ = [
     "tfidf_weights",
@@ -179,11 +185,12 @@ def _embed(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
 
     learned, asked = concurrently(spark, partial(decompose, corpus), weigh_questions)
     terms = write_table(learned.terms, f"{folder}/terms")
-    return concurrently(
-        spark,
-        partial(write_vectors, guides, "doc_id", learned.matrix, "doc_embeddings"),
-        partial(write_vectors, questions, "q_id", asked, "query_embeddings"),
-    )
+    with scratch_scope(), small_batches(spark):
+        return concurrently(
+            spark,
+            partial(write_vectors, guides, "doc_id", learned.matrix, "doc_embeddings"),
+            partial(write_vectors, questions, "q_id", asked, "query_embeddings"),
+        )
 
 
 def _guides(spark: SparkSession, data_dir: str) -> DataFrame:

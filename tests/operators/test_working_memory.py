@@ -13,7 +13,7 @@ from modelward.functions.matrices import to_lists
 from modelward.functions.similarity import Screen
 from modelward.operators import cell_index, search, sparse_blocks, svd, tfidf, tiles
 from modelward.operators.sparse_blocks import BlockedMatrix
-from modelward.plans import retrieval
+from modelward.plans import retrieval, text
 from modelward.streaming.retrieval import stream_corpus_neighbours
 from tests.support.compare import assert_same_rows
 from tests.support.plans import shuffled_rows
@@ -299,3 +299,21 @@ def test_the_recall_curve_reads_the_corpus_in_small_batches(
         pq.write_table(table, tmp_path / f"{name}.parquet")
     curve = retrieval.recall_curve(session, str(tmp_path)).collect()
     assert sorted((row.k, row.recall) for row in curve) == [(k, 0.75) for k in range(1, 11)]
+
+
+@pytest.fixture
+def wordy_guides(spark, tmp_path):
+    """200 made-up guides with 30 words of their own, and a session that broadcasts no term rows."""
+    session = spark.newSession()
+    session.conf.set(workspace.BROADCAST_SETTING, 0)
+    contents = [" ".join(f"w{doc}x{word}" for word in range(30)) for doc in range(200)]
+    guides = pa.table({"doc_id": range(200), "text": contents})
+    pq.write_table(guides, tmp_path / "guide_docs.parquet")
+    return session, str(tmp_path)
+
+
+def test_a_projection_is_made_and_applied_in_small_batches(wordy_guides, small_input, tmp_path):
+    pq.write_table(pa.table({"q_id": [1], "question": ["w7x3"]}), tmp_path / "qa_pairs.parquet")
+    rows = sorted(text.svd_text_embeddings(*wordy_guides).collect())
+    found = np.array([row.embedding for row in rows])
+    np.testing.assert_allclose(found @ found[:200].T, np.eye(200)[[*range(200), 7]], atol=1e-5)
