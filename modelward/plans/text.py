@@ -144,15 +144,19 @@ def answer_delivered_questions(
         guides, embeddings_dir = _guides(spark, data_dir), folder
         learned = decompose(_corpus(guides))
         terms = write_table(learned.terms, f"{folder}/terms")
-        write_table(_vectors(guides, "doc_id", learned.matrix, terms), f"{folder}/doc_embeddings")
+        with scratch_scope(), small_batches(spark):
+            docs = _vectors(guides, "doc_id", learned.matrix, terms)
+            write_table(docs, f"{folder}/doc_embeddings")
     terms, docs = (load_table(spark, f"{embeddings_dir}/{n}") for n in ("terms", "doc_embeddings"))
 
     records = checkpoint(delivered_questions(spark, data_dir))
     write_table(quarantined(records), f"{folder}/quarantine")
     questions = checkpoint(latest(valid(records), ["q_id"], ["file_id", "line_no"]))
     weights = checkpoint(tfidf(questions, "q_id", "question", terms))
-    vectors = checkpoint(_vectors(questions, "q_id", BlockedMatrix.of(weights), terms))
-    lists = ranked_lists(top_k(vectors.where(~all_zero("embedding")), docs, k), vectors)
+    with scratch_scope() as keep, small_batches(spark):
+        vectors = keep(checkpoint(_vectors(questions, "q_id", BlockedMatrix.of(weights), terms)))
+        hits = top_k(vectors.where(~all_zero("embedding")), docs, k)
+        lists = keep(checkpoint(ranked_lists(hits, vectors)))
     known = weights.groupBy("item_id").count().toDF("q_id", "n_known")
     answers = questions.join(vectors, "q_id").join(lists, "q_id").join(known, "q_id", "left")
     columns = "int(coalesce(n_known, 0)) AS n_known_terms", "embedding", "doc_ids AS top_doc_ids"

@@ -317,3 +317,13 @@ def test_a_projection_is_made_and_applied_in_small_batches(wordy_guides, small_i
     rows = sorted(text.svd_text_embeddings(*wordy_guides).collect())
     found = np.array([row.embedding for row in rows])
     np.testing.assert_allclose(found @ found[:200].T, np.eye(200)[[*range(200), 7]], atol=1e-5)
+
+
+def test_delivered_questions_are_answered_in_small_batches(wordy_guides, small_input, tmp_path):
+    lines = ["q_id,question,answer,gt_doc_ids", *(f"{n},w{n}x3 w{n}x4,," for n in range(200))]
+    file = {"file_id": 1, "store": "origin", "file_path": "delivery_000001/qa.csv"}
+    files = pa.Table.from_pylist([file | {"payload": "\n".join(lines).encode()}])
+    pq.write_table(files, tmp_path / "dataset_files.parquet")
+    answers = text.answer_delivered_questions(*wordy_guides).collect()
+    found = sorted((row.q_id, row.n_known_terms, row.top_doc_ids[0]) for row in answers)
+    assert found == [(n, 2, n) for n in range(200)]
