@@ -34,7 +34,14 @@ from modelward.operators.ordering import sum_before, top_rows, with_position
 from modelward.operators.search import PAIR_SCHEMA, best_pairs, rank_hits, ranked_lists, top_k
 from modelward.operators.tiles import Routing, scan_corpus
 from modelward.operators.vector_sums import VECTOR_ROWS, sum_by_key, sum_vectors, vector_rows
-from modelward.workspace import block_bytes, checkpoint, release, scratch_scope, spread
+from modelward.workspace import (
+    block_bytes,
+    checkpoint,
+    release,
+    scratch_scope,
+    small_batches,
+    spread,
+)
 
 # A cell's promise is the score of a document in the direction of its centre, as long as its
 # outermost member, and moved this many radii towards the query.
@@ -70,7 +77,7 @@ def build_index(docs: DataFrame, unsettled_share: float = 0.045, max_iter: int =
     steps. Seeds are chosen by content, so the cells do not depend on row order, and identical
     vectors always share one.
     """
-    with scratch_scope() as keep:
+    with scratch_scope() as keep, small_batches(docs.sparkSession):
         members, centres = _cluster(docs.select("doc_id", "embedding"), unsettled_share, max_iter)
         members = keep(_with_distances(members, centres))
         index = CellIndex(keep(describe_cells(centres, members)), members, slack=0.0)
@@ -85,7 +92,7 @@ def calibrate(index: CellIndex, queries: DataFrame, k: int) -> CellIndex:
 
     Without any query that is not zero, the slack stays as it is.
     """
-    with scratch_scope():
+    with scratch_scope(), small_batches(queries.sparkSession):
         if not len(sample := _sample(queries)):
             return index
         return index._replace(slack=_needed_slack({TARGET_RECALL: sample}, index, k))
@@ -110,7 +117,7 @@ def _extents(members: DataFrame) -> DataFrame:
 
 def place(docs: DataFrame, index: CellIndex) -> DataFrame:
     """Further documents as ``members`` of the cells with the nearest centres, which do not move."""
-    with scratch_scope() as keep:
+    with scratch_scope() as keep, small_batches(docs.sparkSession):
         centres = index.cells.select("cell_id", "centre")
         unplaced = docs.selectExpr("doc_id", "embedding", "-1 AS cell_id")
         return keep(_with_distances(_reassign(unplaced, centres), centres))
@@ -124,7 +131,7 @@ def route(queries: DataFrame, index: CellIndex, k: int, slack: float | None = No
     ``CHEAP_CANDIDATES_PER_HIT``.
     """
     queries, slack = queries.select("q_id", "embedding"), index.slack if slack is None else slack
-    with scratch_scope() as keep:
+    with scratch_scope() as keep, small_batches(queries.sparkSession):
         # A task that sees all cells and a query's only row has nothing to compare with others.
         if fits_broadcast(index.cells):
             schema = f"{queries.schema.toDDL()}, cells array<int>, n_candidates bigint"

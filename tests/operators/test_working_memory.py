@@ -327,3 +327,14 @@ def test_delivered_questions_are_answered_in_small_batches(wordy_guides, small_i
     answers = text.answer_delivered_questions(*wordy_guides).collect()
     found = sorted((row.q_id, row.n_known_terms, row.top_doc_ids[0]) for row in answers)
     assert found == [(n, 2, n) for n in range(200)]
+
+
+def test_an_index_is_built_tuned_and_consulted_in_small_batches(spark, small_input):
+    one_hot = "transform(sequence(0, 383), at -> float(at = id % 9)) AS embedding"
+    docs = spark.range(0, 4500, 1, 2).selectExpr("id AS doc_id", one_hot)
+    queries = docs.toDF("q_id", "embedding")
+    index = cell_index.calibrate(cell_index.build_index(docs), queries, 3)
+    assert_same_rows(cell_index.place(docs, index), index.members, tolerance=0)
+    own_cells = index.members.selectExpr("doc_id AS q_id", "cell_id")
+    routes = cell_index.route(queries, index, 3).join(own_cells, "q_id")
+    assert routes.where("array_contains(cells, cell_id)").count() == 4500
