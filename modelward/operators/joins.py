@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,9 +70,12 @@ def hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
 
 def keys_with_many_rows(df: DataFrame, on: Sequence[str], min_rows: int) -> list[int]:
     """Like ``hot_keys``, but counted exactly, and only keys with at least ``min_rows``."""
-    least = max(min_rows, df.count() * hot_share(df.sparkSession))
-    sizes = df.groupBy(*named(key=key_hash(on))).count().where(F.col("count") >= least)
-    return sorted(row.key for row in sizes.collect())
+    share, seen = hot_share(df.sparkSession), Observation()
+    sizes = df.groupBy(*named(key=key_hash(on))).agg(*named(n="count(*)"))
+    large = sizes.observe(seen, *named(n_rows="sum(n)")).where(F.col("n") >= min_rows)
+    # No more keys than this can each hold that share.
+    largest = large.orderBy(F.desc("n")).take(round(1 / share))
+    return sorted(row.key for row in largest if row.n >= seen.get["n_rows"] * share)
 
 
 def hot_share(spark: SparkSession) -> float:

@@ -117,12 +117,19 @@ def monitor(figures: DataFrame, folder: str, name: str, key: Sequence[str]) -> F
 
 
 def first_arrivals(
-    stream: DataFrame, id_col: str, event_time: str, max_delay: str | None = None
+    stream: DataFrame,
+    id_col: str,
+    event_time: str,
+    max_delay: str | None = None,
+    may_flood: bool = True,
 ) -> DataFrame:
     """Drop re-sent rows by their id.
 
     By default every row counts however late it is, so every id is remembered. A ``max_delay`` such
     as '45 days' bounds the state instead, and rows later than that are dropped.
+
+    A caller who knows that no id has a large share of the rows clears ``may_flood``. That spares
+    every row a trip through Python, and changes neither the result nor the state.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +137,8 @@ def first_arrivals(
             yield batch.take(np.unique(batch[id_col], return_index=True)[1])
 
     # Streaming deduplication has no map-side step, so a flood of copies would all reach one task.
-    stream = stream.mapInArrow(thin, stream.schema)
+    if may_flood:
+        stream = stream.mapInArrow(thin, stream.schema)
     if max_delay is None:
         return stream.dropDuplicates([id_col])
     mark = f"{event_time}_mark"

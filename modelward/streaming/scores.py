@@ -149,16 +149,23 @@ def match_outcomes(
     log: DataFrame,
     reports: DataFrame,
     folder: str,
-    hot: HotPatients = HotPatients(),
+    hot: HotPatients | None = None,
     max_delay: str | None = None,
 ) -> Feed:
     """Append to ``matched_outcomes`` each pending score with each report of the next 60 days.
 
     Either side waits in the join's state for the other, so ``hot`` must stay the same for the life
-    of the feed.
+    of the feed. Copies share their patient, so a side without hot patients holds no flood of them
+    and is not thinned. Without ``hot`` that is unknown, and both sides are.
     """
-    pending = first_arrivals(_pending(log), "score_id", "scored_at", max_delay).drop("y_true")
-    outcomes = first_arrivals(labelled(reports, LABEL), "report_id", "reported_at", max_delay)
+    many_scores = hot is None or bool(hot.often_scored)
+    many_reports = hot is None or bool(hot.often_reported)
+    hot = hot or HotPatients()
+    pending, outcomes = _pending(log).drop("y_true"), labelled(reports, LABEL)
+    pending = first_arrivals(pending, "score_id", "scored_at", max_delay, may_flood=many_scores)
+    outcomes = first_arrivals(
+        outcomes, "report_id", "reported_at", max_delay, may_flood=many_reports
+    )
     key = ["patient_id"]
     pending, outcomes = salt(pending, outcomes, key, hot.often_scored, hot.lanes, "score_lane")
     outcomes, pending = salt(outcomes, pending, key, hot.often_reported, hot.lanes, "report_lane")

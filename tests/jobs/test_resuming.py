@@ -138,6 +138,17 @@ def test_a_patient_who_becomes_hot_later_is_split(cramped, tmp_path):
         assert len(hot.often_scored) == hot.generation == n_hot
 
 
+def test_copies_match_once_and_null_patients_never(spark, tmp_path):
+    folder, moment = str(tmp_path), datetime(2024, 1, 9)
+    log = [scoring(1, 0, None), scoring(2, 0, 1), (3, "model", None, *scoring(3, 0, None)[3:])]
+    reports = [(*row, moment, moment) for row in ((1, 1, 1), (2, None, 1), (3, 1, None))]
+    for _ in range(2):
+        deliver(tmp_path, "score_log", log * 3)
+        deliver(tmp_path, "outcome_reports", reports * 3)
+    pairs = scores.stream_outcome_matching(spark, folder, folder)
+    assert pairs.collect() == [(1, 1, "model", 1, 1, 0.9, 1)]
+
+
 def test_merging_into_a_changed_snapshot_equals_a_fresh_run(spark, odd_dir, tmp_path):
     tables = odd_tables()
     flipped = [(*row[:11], 1, *row[12:]) for row in tables["patients_shifted"][::2]]

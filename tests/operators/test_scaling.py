@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelward import workspace
 from modelward.operators import sparse_blocks, svd, tiles
 from modelward.operators.components import connected_components
-from modelward.operators.joins import hot_keys, lookup_join, salt
+from modelward.operators.joins import hot_keys, keys_with_many_rows, lookup_join, salt
 from modelward.operators.ordering import RANGE, in_ranges, running_totals
 from modelward.operators.search import top_k
 from modelward.operators.tfidf import fit_corpus
@@ -19,7 +19,7 @@ from modelward.plans import evaluation, fairness, indexing, retrieval, training
 from modelward.plans.inputs import document_vectors, graded_log, question_vectors
 from modelward.sources.tables import read_table
 from modelward.streaming.feeds import read_stream
-from modelward.streaming.scores import track_fairness
+from modelward.streaming.scores import HotPatients, match_outcomes, track_fairness
 from tests.support.compare import assert_same_rows
 
 
@@ -59,6 +59,25 @@ def test_salting_splits_hot_keys_including_null(spark):
     assert max(row["count"] for row in salted.groupBy("key", "lane").count().collect()) < 2000 / 6
 
 
+def test_keys_with_many_rows_are_counted_in_one_scan(cramped):
+    n_read = cramped.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    facts = skewed(cramped)
+    hashes = facts.where("key = 7 OR key IS NULL").selectExpr("xxhash64(key)").distinct()
+    expected = sorted(row[0] for row in hashes.collect())
+    assert keys_with_many_rows(facts.mapInArrow(counted, facts.schema), ["key"], 1) == expected
+    assert n_read.value == 6000
+    assert keys_with_many_rows(facts, ["key"], 2002) == []
+    assert keys_with_many_rows(facts.where("id < 0"), ["key"], 1) == []
+    # Each of these keys holds exactly the share from which one is split.
+    assert len(keys_with_many_rows(facts.selectExpr("id % 16 AS key"), ["key"], 1)) == 16
+
+
 def test_only_a_small_lookup_is_broadcast(spark, cramped, odd_dir, capsys):
     assert "BroadcastHashJoin" in plan_of(fairness.logged_fairness_report(spark, odd_dir), capsys)
     assert "Broadcast" not in plan_of(fairness.logged_fairness_report(cramped, odd_dir), capsys)
@@ -109,6 +128,15 @@ def test_the_fairness_stream_sends_each_batch_to_the_patients(spark, odd_dir, tm
     assert "FileScan" not in plan
 
 
+def test_matching_thins_only_the_sides_that_may_hold_a_flood(spark, odd_dir, tmp_path, capsys):
+    folder = str(tmp_path)
+    sides = [read_stream(spark, odd_dir, name, folder) for name in ("score_log", "outcome_reports")]
+    for hot, n_thinned in ((HotPatients(), 0), (HotPatients([1], (), 4), 1), (None, 2)):
+        match_outcomes(*sides, folder, hot).stream.explain()
+        plan = capsys.readouterr().out
+        assert (plan.count("MapInArrow"), plan.count("StreamingDeduplicate")) == (n_thinned, 2)
+
+
 def test_components_of_a_long_path_and_a_hub(session):
     path = np.random.default_rng(0).permutation(1500).tolist()
     links = [*zip(path, path[1:]), *((9999, n) for n in range(2000, 3000)), (5000, 5000)]
