publish_dataset_release: stop re-reading files and vectors

Symptom: The written CSV files were parsed twice and shuffled twice just to number their rows, and each vector table was scanned seven times.
Evidence: The job read 7.7 M rows to publish 1.9 M. The second CSV parse fed only a sort of rows that were already in order, and the test for finite embeddings ran five times per table.
Fix: with_position can take rows that already ascend and rank only their file splits, so the files are parsed once and their rows stay put. The usable ids are worked out once and reused for the id list, the shards and the left-out list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1001 -> 883 s, shuffle 3.04 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.53 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 176 MB; at 6 GB of input CPU 3560 -> 2776 s, shuffle 18.19 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 28.89 -> 15.31 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 992 -> 901 s, shuffle 3.04 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.53 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 176 MB.

@@ -95,10 +95,27 @@ def _windowed_totals(
     )
 
 
-def with_position(df: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add each row's zero-based ``position`` in its group, and the ``group_size``."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"]).drop("_one")
-    return counted.withColumnsRenamed({"_one_before": "position", "_one_total": "group_size"})
+def with_position(
+    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], run: str | None = None
+) -> DataFrame:
+    """Add each row's zero-based ``position`` in its group, and the ``group_size``.
+
+    Rows that already ascend by the columns ``order`` need not be sorted again. The column ``run``
+    then tells apart the unbroken stretches of a group that are read in one go, such as the splits
+    of sorted files. Only these are ranked, and each row counts on from the start of its own.
+    """
+    if run is None:
+        counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"]).drop("_one")
+        return counted.withColumnsRenamed({"_one_before": "position", "_one_total": "group_size"})
+
+    rows = checkpoint(df.withColumn("position", F.monotonically_increasing_id()))
+    ends = {f"_first_{name}": F.min_by(name, "position") for name in order}
+    ends |= {f"_last_{name}": F.max_by(name, "position") for name in order}
+    runs = rows.groupBy(*by, run).agg(*named(_n="count(*)", _start="min(position)", **ends))
+    totals = running_totals(runs, by, [*ends, run], ["_n"])
+    shifts = totals.select(run, *named(_shift="_n_before - _start", group_size="_n_total"))
+    shifted = rows.join(F.broadcast(shifts), run)
+    return shifted.withColumn("position", F.expr("position + _shift")).drop("_shift")
 
 
 def numbered_in_order(df: DataFrame, order: Sequence[str], number: str) -> tuple[DataFrame, int]:

@@ -247,16 +247,20 @@ def _publish(release: str, name: str, table: DataFrame) -> DataFrame:
         records, is_text = table.selectExpr(*fields), name in FREE_TEXT_TABLES
         return write_csv(records, f"{release}/{name}.csv", [id_col], quote_all=is_text)
     usable = usable_vectors(table)
-    left_out = table.select(id_col).join(usable, id_col, "left_anti")
+    ids = write_embeddings(usable, id_col, f"{release}/{name}.npy", f"{release}/{name}_ids.csv")
+    left_out = sized_checkpoint(table.select(id_col).join(ids, id_col, "left_anti"))
     write_csv(left_out, f"{release}/{name}_left_out.csv", [id_col])
-    return write_embeddings(usable, id_col, f"{release}/{name}.npy", f"{release}/{name}_ids.csv")
+    return ids
 
 
 def _held(release: str, name: str, written: DataFrame) -> DataFrame:
     """``table_name, item_id, row_no, numbers, texts`` for each record in a table's files."""
     if name in RECORD_TABLES:
         (id_col, _), *fields = written.dtypes
-        rows = with_position(written, [], [id_col]).selectExpr("*", "position + 1 AS row_no")
+        # The files are sorted, so each split of one is an unbroken run of ids.
+        split = "xxhash64(_metadata.file_name, _metadata.file_block_start) AS split"
+        rows = with_position(written.selectExpr("*", split), [], [id_col], run="split")
+        rows = rows.selectExpr("*", "position + 1 AS row_no")
         numbers = f"array({', '.join(field for field, kind in fields if kind != 'string')})"
         texts = ", ".join(f"nullif({field}, '')" for field, kind in fields if kind == "string")
     else:

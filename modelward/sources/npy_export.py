@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from modelward.functions.matrices import from_lists
 from modelward.functions.sql import quoted
 from modelward.functions.vectors import EMBEDDING_WIDTH
-from modelward.operators.joins import lookup_join
+from modelward.operators.joins import lookup_join, sized_checkpoint
 from modelward.operators.ordering import numbered_in_order, with_position
 from modelward.sources.folders import move_file, part_files
 from modelward.sources.sinks import replace_folder, write_csv
 from modelward.sources.storage import locate_output, write_one_file
-from modelward.workspace import block_bytes
+from modelward.workspace import block_bytes, checkpoint
 
 
 def write_matrix(
@@ -53,12 +53,13 @@ def write_embeddings(
     is written as one line of text; the line end after the matrix is ignored by .npy readers.
     """
     spark = vectors.sparkSession
-    numbered = with_position(vectors.select(id_col), [], [id_col])
-    numbered = numbered.selectExpr("position + 1 AS row_no", quoted(id_col))
+    # Ranking reads its input twice, and a filter on the vectors would run each time.
+    numbered = with_position(checkpoint(vectors.select(id_col)), [], [id_col])
+    numbered = sized_checkpoint(numbered.selectExpr("position + 1 AS row_no", quoted(id_col)))
     ids = write_csv(numbered, ids_path, order_by=["row_no"])
     shard_rows = max(block_bytes(spark) // (4 * width), 1)
-    n_shards = max(-(-ids.count() // shard_rows), 1)
-    rows = lookup_join(vectors, ids, [id_col]).selectExpr(
+    n_shards = max(-(-numbered.count() // shard_rows), 1)
+    rows = lookup_join(vectors, numbered, [id_col]).selectExpr(
         f"int((row_no - 1) div {shard_rows}) AS shard", "row_no", "embedding"
     )
     by_shard = rows.repartitionById(n_shards, "shard").groupBy("shard")

@@ -6,6 +6,7 @@ from math import inf, isnan, nan
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from modelward.plans import releases, releases_sql
 from modelward.plans.deliveries import delivered_shards
@@ -20,6 +21,7 @@ from tests.support import brute_force as plain
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import Case, odd_tables, write_tables
 from tests.support.outputs import json_records, part_files
+from tests.support.plans import shuffled_rows
 
 # Made-up texts that CSV writers and readers tend to damage.
 AWKWARD_TEXTS = ["a\r\nb\rc\n", ' "x",\\"\\', "#note", '""', "\ufeffé😀\x00\t "]
@@ -88,6 +90,38 @@ def test_a_release_holds_every_record_exactly(spark, cramped, tmp_path):
     }
 
 
+def test_records_are_numbered_in_split_files_without_a_shuffle(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 700)
+    ids = session.range(2000).selectExpr(
+        "CASE WHEN id >= 1200 THEN id WHEN id >= 300 THEN -7 END AS patient_id", "1.5D AS bmi"
+    )
+    held = releases._held(str(tmp_path), "patients", releases._publish(tmp_path, "patients", ids))
+    assert max(shuffled_rows(held), default=0) < 100
+    expected = [None] * 300 + [-7] * 900 + [*range(1200, 2000)]
+    assert sorted(held.select("row_no", "item_id").collect()) == list(enumerate(expected, 1))
+
+
+def test_vectors_are_read_twice_and_keep_null_and_repeated_ids(spark, tmp_path):
+    n_read, good = spark.sparkContext.accumulator(0), [0.5] * 384
+
+    def counted(vector):
+        n_read.add(1)
+        return vector
+
+    rows = [(2, good), (2, None), (3, [nan] * 384), (None, good), (1, good)]
+    table = spark.createDataFrame(rows, "doc_id bigint, embedding array<float>")
+    table = table.withColumn("embedding", F.udf(counted, "array<float>")("embedding"))
+    ids = releases._publish(str(tmp_path), "doc_vectors", table)
+    # One pass picks the usable ids; the other filters again and hands on the three vectors.
+    assert n_read.value <= 2 * len(rows) + 3
+    assert sorted(ids.collect()) == [(1, None), (2, 1), (3, 2)]
+    left_out = part_files(tmp_path / "doc_vectors_left_out.csv")
+    assert [word for part in left_out for word in part.read_text().split()] == ["doc_id", "3"]
+
+
 def test_an_empty_release_and_a_stray_file(spark, empty_dir, tmp_path):
     assert publish_dataset_release(spark, empty_dir, str(tmp_path)).collect() == []
     (tmp_path / "release" / "_stray").touch()
